@@ -1,0 +1,90 @@
+"""Drought stress per state from daily rain, and its acreage-weighted national index.
+
+Stress is the shortfall of recent rain relative to a norm, so positive means drier than usual. Both
+norms are means over the state's whole history, later days included, and so look ahead.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from barloom.features import RollingSum, add_features
+from barloom.functions.time import DAY
+from barloom.functions.values import nan_to_null
+from barloom.operators.asof import asof_join
+from barloom.operators.slices import slice_span
+from barloom.session import broadcast_if_small, materialise
+
+# A seasonal stress nearer to zero than this is floating-point noise from averaging equal sums.
+STRESS_NOISE = 1e-9
+
+
+def _rain_sums(weather: DataFrame, *windows: int) -> DataFrame:
+    """``precip_<n>d`` over the last n rows; null if there are fewer or any rain is missing."""
+    sums = [RollingSum("precip", days, f"precip_{days}d") for days in windows]
+    return add_features(weather.select("symbol", "ts", "precip"), sums, step=DAY).select(
+        F.col("symbol").alias("state_code"),
+        "ts",
+        *(nan_to_null(total.output).alias(total.output) for total in sums),
+    )
+
+
+def rain_stress(weather: DataFrame) -> DataFrame:
+    """Stress from 30 days of rain against the state's mean over all seasons.
+
+    Days without a complete sum, and states where it never rains, have no rows.
+    """
+    sums = materialise(_rain_sums(weather, 30).where(F.col("precip_30d").isNotNull()))
+    baseline = F.col("baseline")
+    baselines = (
+        sums.groupBy("state_code").agg(F.avg("precip_30d").alias("baseline")).where(baseline != 0)
+    )
+    return sums.join(broadcast_if_small(baselines), "state_code").withColumn(
+        "stress", (baseline - F.col("precip_30d")) / baseline
+    )
+
+
+def seasonal_stress(weather: DataFrame) -> DataFrame:
+    """Stress from 90 days of rain against the state's mean for that day of the year."""
+    # This window holds one row per year.
+    same_day = Window.partitionBy("state_code", F.dayofyear("ts"))
+    norm = F.col("climatology")
+    stress = F.try_divide(norm - F.col("precip_90d"), norm)
+    return (
+        _rain_sums(weather, 30, 90)
+        .withColumn("climatology", F.avg("precip_90d").over(same_day))
+        .withColumn("stress", F.when(F.abs(stress) < STRESS_NOISE, 0.0).otherwise(stress))
+    )
+
+
+def with_acreage(
+    stress: DataFrame, acreage: DataFrame, commodity: str = "WHEAT", crop_class: str = "WINTER"
+) -> DataFrame:
+    """Add the ``planted_acres`` last published for each state and day, and its ``released_at``.
+
+    A day is dropped if there is no release yet or the latest one withheld the figure. An older
+    figure would describe a crop that has since been harvested.
+    """
+    releases = acreage.where(
+        (F.col("commodity") == commodity) & (F.col("class_desc") == crop_class)
+    ).select("state_code", F.col("ts").alias("released_at"), "planted_acres")
+    known = asof_join(
+        stress, releases, by=["state_code"], right_time="released_at", span=slice_span(DAY)
+    )
+    return known.where(nan_to_null("planted_acres").isNotNull())
+
+
+def stress_index(weather: DataFrame, acreage: DataFrame) -> DataFrame:
+    """Per day, the mean stress of the states, weighted by the winter wheat acreage known then."""
+    acres = F.col("planted_acres")
+    return (
+        with_acreage(rain_stress(weather), acreage)
+        .groupBy("ts")
+        .agg(
+            F.try_divide(F.sum(F.col("stress") * acres), F.sum(acres)).alias("stress_index"),
+            F.sum(acres).alias("total_acres"),
+            # A state has one row a day, so this is the number of distinct states.
+            F.count("*").alias("n_states"),
+        )
+    )
