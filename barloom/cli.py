@@ -1,0 +1,230 @@
+"""The command line: ``python -m barloom --lake DIR --landing DIR <command>``."""
+
+from __future__ import annotations
+
+import argparse
+import logging
+import signal
+import threading
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from datetime import UTC, datetime, timedelta
+
+from pyspark.sql import DataFrame
+
+from barloom.functions.time import Timeframe, utc
+from barloom.operators.explore import MAX_PAGE_SIZE, page
+from barloom.operators.profile import profile
+from barloom.plans import feeds, models, prices, strategies
+from barloom.plans.gold import Strategy, build_closed_bar, rebuild_gold
+from barloom.plans.health import landing_health
+from barloom.plans.refresh import refresh_lake
+from barloom.session import build_session
+from barloom.sources.landing import Landing
+from barloom.storage import Lake, catalog
+from barloom.streaming import ingest
+from barloom.streaming.feed import JsonFeed
+from barloom.streaming.gas import hourly_gas
+from barloom.streaming.jobs import live_gap_filler, live_strategy
+from barloom.streaming.runner import FLUSH_INTERVAL, LiveJob, shut_down
+from barloom.streaming.vegetation import curve_updater
+
+STRATEGIES: dict[str, Callable[[Lake], Strategy]] = {
+    "bars": lambda lake: strategies.plain_bars(),
+    "momentum": lambda lake: strategies.momentum(),
+    "fx": lambda lake: strategies.fx(),
+    "macro-overlay": strategies.macro_overlay,
+    "gas-overlay": strategies.gas_overlay,
+    "crop-stress": strategies.crop_stress,
+    "ml-signal": strategies.ml_signal,
+}
+
+LOADERS: dict[str, Callable[[Landing, Lake], LiveJob]] = {
+    "candles": lambda landing, lake: ingest.candle_loader(lake, landing.stream("kline_messages")),
+    "candles-filled": live_gap_filler,
+    "quotes": lambda landing, lake: ingest.quote_loader(lake, landing.stream("quote_bars")),
+    "macro": lambda landing, lake: ingest.macro_loader(lake, landing.stream("feed_responses")),
+    "weather": lambda landing, lake: ingest.weather_loader(lake, landing.stream("feed_responses")),
+    "gas": lambda landing, lake: ingest.snapshot_loader(lake, landing.stream("gas_snapshots")),
+    "gas-hours": lambda landing, lake: hourly_gas(lake, landing.stream("gas_snapshots")),
+    "vegetation": lambda landing, lake: curve_updater(
+        lake, landing.stream("pixels"), lambda: landing.read("scenes")
+    ),
+}
+
+
+@dataclass(frozen=True)
+class Commands:
+    """One method per command. A returned frame is printed."""
+
+    lake: Lake
+    options: argparse.Namespace
+
+    @property
+    def landing(self) -> Landing:
+        if not self.options.landing:
+            raise SystemExit("this command needs --landing")
+        files = getattr(self.options, "files_per_batch", None)
+        return Landing(self.lake.spark, self.options.landing, files_per_batch=files)
+
+    def refresh(self) -> DataFrame:
+        """Load every source and rebuild the five feature strategies."""
+        return refresh_lake(self.landing, self.lake, self.options.clock)
+
+    def backfill(self) -> None:
+        """Load one source's history."""
+        lake, read = self.lake, self.landing.read
+        start, clock = self.options.start, self.options.clock
+        match self.options.source:
+            case "exchange":
+                files, pages = read("price_files"), read("price_pages")
+                prices.backfill_exchange(lake, files, pages, start=start, clock=clock)
+            case "broker":
+                prices.backfill_broker(lake, read("price_pages"), read("instruments"), clock=clock)
+            case "datafeed":
+                files, instruments = read("price_files"), read("instruments")
+                prices.backfill_datafeed(lake, files, instruments, start=start, clock=clock)
+            case "macro":
+                feeds.load_macro(lake, read("feed_responses"), clock=clock)
+            case "weather":
+                feeds.load_weather(lake, read("feed_responses"))
+                feeds.build_seasonal_stress(lake)
+            case "acreage":
+                feeds.load_acreage(lake, read("feed_responses"), clock=clock)
+            case "gas":
+                responses, snapshots = read("feed_responses"), read("gas_snapshots")
+                feeds.build_composite_gas(lake, responses, snapshots, clock=clock)
+
+    def splice(self) -> None:
+        """Extend the spliced history from both quote vendors' bronze tables."""
+        prices.splice_vendors(self.lake, self.options.clock)
+
+    def sync(self) -> None:
+        """Insert the broker minutes of the last week that polls have missed."""
+        pages, instruments = self.landing.read("price_pages"), self.landing.read("instruments")
+        prices.sync_broker(self.lake, pages, instruments, clock=self.options.clock)
+
+    def gold(self) -> None:
+        """Rebuild a strategy's gold table, or add only the bar that closed last."""
+        build = build_closed_bar if self.options.last_bar else rebuild_gold
+        build(self.lake, self._strategy(), self.options.clock)
+
+    def train(self) -> DataFrame:
+        """Train and save the direction model on the silver exchange table."""
+        train = models.train_models_by_symbol if self.options.by_symbol else models.train_model
+        return train(self.lake, self.lake.read(catalog.SILVER_EXCHANGE), self.options.clock)
+
+    def stream(self) -> None:
+        """Keep loading one feed as it lands."""
+        self._run(LOADERS[self.options.feed](self.landing, self.lake))
+
+    def live(self) -> None:
+        """Run a strategy live. The model's signals are also published as JSON lines."""
+        strategy, publish = self._strategy(), None
+        if self.options.strategy == "ml-signal":
+            publish = JsonFeed(self.lake.spark, self.lake.feed_path(strategy.name)).publish
+        self._run(live_strategy(self.landing, self.lake, strategy, publish))
+
+    def health(self) -> DataFrame:
+        """Count each source's landed and unreadable payloads."""
+        return landing_health(self.landing, self.options.clock)
+
+    def tables(self) -> DataFrame:
+        """List the stored tables."""
+        return self.lake.summary().orderBy("layer", "table_name")
+
+    def show(self) -> DataFrame:
+        """Print one page of a table."""
+        wanted = self.options
+        order = {"order_by": wanted.order_by, "descending": not wanted.ascending}
+        return page(self._rows(), wanted.page, wanted.size, columns=wanted.columns, **order)
+
+    def profile(self) -> DataFrame:
+        """Print the statistics of a table's columns."""
+        return profile(self._rows(), exact=self.options.exact)
+
+    def compact(self) -> None:
+        """Merge the small files that live jobs leave. Stop those jobs first."""
+        for table in self.lake.stored_tables():
+            print(f"{table.path}: {table.compact()} folders compacted")
+
+    def _strategy(self) -> Strategy:
+        strategy = STRATEGIES[self.options.strategy](self.lake)
+        return replace(strategy, timeframe=self.options.timeframe or strategy.timeframe)
+
+    def _rows(self) -> DataFrame:
+        layer, _, name = self.options.table.partition("/")
+        table = self.lake.table(catalog.find(layer, name))
+        return table.scan(self.options.symbols, self.options.start, self.options.end)
+
+    def _run(self, job: LiveJob) -> None:
+        if self.options.once:
+            job.catch_up()
+            return
+        stop = threading.Event()
+        for request in (signal.SIGINT, signal.SIGTERM):
+            signal.signal(request, lambda *_: stop.set())
+        query = job.start(timedelta(seconds=self.options.every))
+        while not query.awaitTermination(1):
+            if stop.is_set():
+                shut_down(query)
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="barloom", description="Build and explore a lake.")
+    parser.add_argument("--lake", required=True, help="the folder of the lake")
+    parser.add_argument("--landing", help="the folder of the landed tables")
+    parser.add_argument("--clock", type=utc, default=datetime.now(UTC), help="ISO time; now")
+    parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def add(method: Callable) -> argparse.ArgumentParser:
+        command = commands.add_parser(method.__name__, help=method.__doc__)
+        command.set_defaults(method=method)
+        return command
+
+    for method in (Commands.refresh, Commands.splice, Commands.sync):
+        add(method)
+    backfill = add(Commands.backfill)
+    sources = ["exchange", "broker", "datafeed", "macro", "weather", "acreage", "gas"]
+    backfill.add_argument("source", choices=sources)
+    backfill.add_argument(
+        "--start", type=utc, default="2000-01-01", help="where exchange and datafeed history begins"
+    )
+    add(Commands.train).add_argument("--by-symbol", action="store_true")
+
+    gold, live, stream = add(Commands.gold), add(Commands.live), add(Commands.stream)
+    gold.add_argument("--last-bar", action="store_true")
+    stream.add_argument("feed", choices=LOADERS)
+    for command in (gold, live):
+        command.add_argument("strategy", choices=STRATEGIES)
+        command.add_argument("--timeframe", type=Timeframe)
+    for command in (live, stream):
+        command.add_argument("--once", action="store_true", help="stop when caught up")
+        command.add_argument("--every", type=int, default=FLUSH_INTERVAL.seconds, help="seconds")
+        command.add_argument("--files-per-batch", type=int)
+
+    show, statistics = add(Commands.show), add(Commands.profile)
+    for command in (show, statistics):
+        command.add_argument("table", help="such as silver/exchange or gold/momentum/5m")
+        command.add_argument("--symbols", nargs="*", default=[])
+        command.add_argument("--start", type=utc)
+        command.add_argument("--end", type=utc)
+    statistics.add_argument("--exact", action="store_true")
+    show.add_argument("--columns", nargs="*", default=[])
+    show.add_argument("--page", type=int, default=1)
+    show.add_argument("--size", type=int, default=50)
+    show.add_argument("--order-by", default="ts")
+    show.add_argument("--ascending", action="store_true")
+    for method in (Commands.tables, Commands.health, Commands.compact):
+        add(method)
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    lake = Lake(build_session(options.master), options.lake)
+    result = options.method(Commands(lake, options))
+    if result is not None:
+        result.show(MAX_PAGE_SIZE, truncate=60)

@@ -16,6 +16,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from barloom.features.base import Bars, Feature, StatefulFeature, WindowFeature
 from barloom.functions.time import MINUTE
+from barloom.functions.values import quoted
 from barloom.operators.schema import conform
 from barloom.operators.slices import (
     BORROWED,
@@ -65,9 +66,11 @@ def add_features(
         )
     if windowed:
         result = _run_windowed(series.drop(*_outputs(stateful)), windowed)
+        if stored is not None:
+            result = result.where(F.col(SLICE) != _STORED_SLICE)
     if stateful:
         result = _run_stateful(result, _starting_states(series, stateful), stateful)
-    return result.select(*bars.columns, *_outputs(features))
+    return result.selectExpr(*map(quoted, [*bars.columns, *_outputs(features)]))
 
 
 def _inputs(features: Iterable[Feature]) -> list[str]:
@@ -103,7 +106,7 @@ def _run_windowed(series: DataFrame, features: Sequence[WindowFeature]) -> DataF
     return (
         with_lookback(series, ["symbol"], lookback_of(features))
         .withColumns(columns)
-        .where(~F.col(BORROWED) & (F.col(SLICE) != _STORED_SLICE))
+        .where(~F.col(BORROWED))
         .drop(BORROWED)
     )
 

@@ -15,9 +15,13 @@ from pyspark.sql import functions as F
 ColumnOrName = Column | str
 
 
+def quoted(name: str) -> str:
+    """A column name that Spark takes literally, even if it holds dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column(value: ColumnOrName) -> Column:
-    """The column with exactly this name, even if the name holds dots or backticks."""
-    return F.col("`" + value.replace("`", "``") + "`") if isinstance(value, str) else value
+    return F.col(quoted(value)) if isinstance(value, str) else value
 
 
 def is_finite(value: ColumnOrName) -> Column:

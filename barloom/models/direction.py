@@ -18,7 +18,7 @@ from barloom.features import WindowFeature, add_features
 from barloom.functions.time import Timeframe
 from barloom.functions.values import nan_to_null
 from barloom.operators.slices import number_rows, slice_span
-from barloom.session import materialise
+from barloom.session import broadcast_if_small, materialise
 
 N_RETURNS = 5
 RETURNS = tuple(f"f{lag}" for lag in range(N_RETURNS))
@@ -45,6 +45,10 @@ def probability(odds: Column) -> Column:
     return 1 / (1 + F.exp(-odds))
 
 
+def _signal(intercept: Column, weights: Column, returns: Sequence[Column]) -> Column:
+    return nan_to_null(probability(log_odds(intercept, weights, returns)))
+
+
 def _recent_closes(series: WindowSpec, n: int) -> list[Column]:
     return [nan_to_null(F.lag("close", lag).over(series)) for lag in range(n)]
 
@@ -71,8 +75,26 @@ class DirectionSignal(WindowFeature):
         if self.model is None:
             return [F.lit(None)]
         intercept, weights = F.lit(self.model.intercept), F.lit(list(self.model.weights))
-        returns = _returns(_recent_closes(series, N_RETURNS + 1))
-        return [nan_to_null(probability(log_odds(intercept, weights, returns)))]
+        return [_signal(intercept, weights, _Returns().columns(series))]
+
+
+class _Returns(WindowFeature):
+    inputs = ("close",)
+    outputs = RETURNS
+    lookback = N_RETURNS
+
+    def columns(self, series: WindowSpec) -> Sequence[Column]:
+        return _returns(_recent_closes(series, N_RETURNS + 1))
+
+
+def score_by_symbol(bars: DataFrame, models: DataFrame, timeframe: Timeframe | str) -> DataFrame:
+    """Add ``ml_signal`` from each symbol's own ``intercept`` and ``weights``; null without them."""
+    signal = _signal(F.col("intercept"), F.col("weights"), [F.col(name) for name in RETURNS])
+    return (
+        add_features(bars, [_Returns()], step=Timeframe(timeframe).length)
+        .join(broadcast_if_small(models.select("symbol", "intercept", "weights")), "symbol", "left")
+        .select(*bars.columns, signal.alias("ml_signal"))
+    )
 
 
 class _PreviousExample(WindowFeature):

@@ -8,11 +8,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.time import HOUR, MINUTE, elapsed
+from barloom.functions.time import DAY, HOUR, MINUTE, elapsed
 from barloom.functions.values import column
-from barloom.operators.slices import slice_span, with_previous_max, with_time_slice
-
-_MINUTE_SLICE = slice_span(MINUTE)
+from barloom.operators.dedupe import union_all
+from barloom.operators.slices import with_previous_max, with_time_slice
+from barloom.session import materialise
 
 
 def asof_join(
@@ -22,7 +22,7 @@ def asof_join(
     by: Sequence[str],
     right_time: str,
     left_time: str = "ts",
-    span: timedelta = _MINUTE_SLICE,
+    span: timedelta = DAY,
 ) -> DataFrame:
     """Append to each left row the right row of its key with the latest time at or before its own.
 
@@ -41,11 +41,9 @@ def asof_join(
     answers = right.where(F.col(right_time).isNotNull()).select(
         *by, F.col(right_time).alias(left_time), F.struct(*appended).alias("_answer")
     )
-    timeline = questions.unionByName(answers, allowMissingColumns=True)
+    timeline = with_time_slice(union_all([questions, answers]), span, left_time)
     is_question = F.col("_answer").isNull()
-    matches = with_previous_max(
-        with_time_slice(timeline, span, left_time), by, [left_time, is_question], "_answer", "_match"
-    )
+    matches = with_previous_max(timeline, by, [left_time, is_question], "_answer", "_match")
     matches = matches.where(is_question).select(*by, left_time, "_match.*")
     return left.join(matches, [*by, left_time], "left").select(
         *map(column, [*left.columns, *appended])
@@ -61,11 +59,13 @@ def overlay(
     time_as: str,
     age_as: str | None = None,
     at: str = "ts",
+    span: timedelta = DAY,
 ) -> DataFrame:
     """Give the bars of every symbol the latest row of one slow series.
 
     ``columns`` maps the series' columns to their names on the bars. The matched row's time is
-    added as ``time_as`` and, if asked for, its age in hours as ``age_as``.
+    added as ``time_as`` and, if asked for, its age in hours as ``age_as``. A series with many rows
+    a minute is better served by a shorter ``span``.
     """
     slow = series.where(F.col("symbol") == symbol).select(
         F.col("symbol").alias("_series"),
@@ -73,7 +73,7 @@ def overlay(
         *(F.col(old).alias(new) for old, new in columns.items()),
     )
     keyed = bars.withColumn("_series", F.lit(symbol))
-    joined = asof_join(keyed, slow, by=["_series"], left_time=at, right_time=time_as)
+    joined = asof_join(keyed, slow, by=["_series"], left_time=at, right_time=time_as, span=span)
     if age_as:
         joined = joined.withColumn(age_as, elapsed(time_as, at, HOUR))
     return joined.drop("_series")
@@ -88,8 +88,11 @@ def overlay_as_known(
     processed late, or again after a restart, so gets the row that it would have got on time.
     """
     growth = series.select("symbol", F.col("ingested_at").alias("ts"), F.col("ts").alias("end"))
-    reach = overlay(bars, growth, symbol, {"end": "_end"}, time_as="_grown_at", at="ingested_at")
+    # Bars share their starts, but each has a receive time of its own, so the slices are short.
+    reach = overlay(
+        bars, growth, symbol, {"end": "_end"}, time_as="_grown_at", at="ingested_at", span=MINUTE
+    )
     horizon = F.when(F.col("_end").isNotNull(), F.least("ts", "_end"))
-    visible = reach.withColumn("_horizon", horizon).drop("_end", "_grown_at")
+    visible = materialise(reach.withColumn("_horizon", horizon).drop("_end", "_grown_at"))
     joined = overlay(visible, series, symbol, columns, time_as=time_as, at="_horizon")
     return joined.drop("_horizon")

@@ -40,7 +40,8 @@ def resample(minutes: DataFrame, timeframe: Timeframe | str) -> DataFrame:
 def resample_many(minutes: DataFrame, timeframes: Sequence[Timeframe | str]) -> DataFrame:
     """Bars of several lengths from one scan, told apart by a ``timeframe`` column.
 
-    Minutes are aggregated only to the finest lengths; the others are built from those bars.
+    No bar crosses midnight, so one shuffle by symbol and day serves them all. Minutes are then
+    aggregated only to the finest lengths, and the others are built from those bars.
     """
     wanted = sorted({Timeframe(value) for value in timeframes}, key=lambda each: each.length)
     built_from = {
@@ -56,7 +57,7 @@ def resample_many(minutes: DataFrame, timeframes: Sequence[Timeframe | str]) ->
     def aggregate(rows: DataFrame, intervals: Column) -> DataFrame:
         return (
             rows.withColumn("_interval", F.explode(intervals))
-            .groupBy("_interval.timeframe", "symbol", "_interval.ts")
+            .groupBy("_interval.timeframe", "symbol", "_day", "_interval.ts")
             .agg(*bar_values(rows.columns))
         )
 
@@ -65,8 +66,9 @@ def resample_many(minutes: DataFrame, timeframes: Sequence[Timeframe | str]) ->
         return F.when(F.col("timeframe") == base.value, F.array(*intervals))
 
     bases = [base for base in wanted if built_from[base] is base]
-    finest = aggregate(minutes, F.array(*map(interval, bases)))
-    return aggregate(finest, F.coalesce(*map(multiples, bases)))
+    days = minutes.withColumn("_day", Timeframe.D1.start("ts")).repartition("symbol", "_day")
+    finest = aggregate(days, F.array(*map(interval, bases)))
+    return aggregate(finest, F.coalesce(*map(multiples, bases))).drop("_day")
 
 
 def samples_to_bars(samples: DataFrame, timeframe: Timeframe | str) -> DataFrame:

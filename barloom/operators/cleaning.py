@@ -1,4 +1,4 @@
-"""The silver cleaning rules, and a report of how often they apply."""
+"""The silver cleaning rules, and reports on the quality of what vendors deliver."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.values import finite_or_nan, is_infinite, null_to_nan
+from barloom.functions.values import finite_or_nan, is_finite, is_infinite, null_to_nan
 from barloom.operators.dedupe import SERIES_KEY
 
 PRICES = ("open", "high", "low", "close")
@@ -70,3 +70,33 @@ def quality_report(deliveries: DataFrame) -> DataFrame:
         F.count_if(negative_volume).alias("n_negative_volume"),
         F.count_if(~(infinite | missing | invalid_prices | negative_volume)).alias("n_clean"),
     )
+
+
+def revisions(deliveries: DataFrame) -> DataFrame:
+    """The minutes whose latest delivery differs from the first, which is the one that is stored.
+
+    ``repairs`` marks those where the vendor has since replaced an unusable candle with a sound one.
+    """
+    candle = F.struct(*MEASURES)
+    first, latest = F.col("first"), F.col("latest")
+
+    def is_sound(values: Column) -> Column:
+        finite = reduce(operator.and_, (is_finite(null_to_nan(values[name])) for name in MEASURES))
+        return finite & ~_impossible_range(values["high"], values["low"]) & (values["volume"] >= 0)
+
+    return (
+        deliveries.groupBy(*SERIES_KEY)
+        .agg(
+            F.min_by(candle, "ingested_at").alias("first"),
+            F.max_by(candle, "ingested_at").alias("latest"),
+            F.max("ingested_at").alias("last_delivered_at"),
+        )
+        .where(first != latest)
+        .select(
+            *SERIES_KEY,
+            "last_delivered_at",
+            first["close"].alias("stored_close"),
+            latest["close"].alias("latest_close"),
+            (is_sound(latest) & ~is_sound(first)).alias("repairs"),
+        )
+    )

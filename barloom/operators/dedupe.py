@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.values import ColumnOrName, column
+from barloom.functions.values import ColumnOrName, column, quoted
 
 SERIES_KEY = ("symbol", "ts")
 
@@ -22,15 +22,17 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOr
     This is an aggregation and not a window, so copies collapse before the shuffle however many
     of them one key has.
     """
-    values = [name for name in rows.columns if name not in keys]
+    columns = rows.columns
+    values = [name for name in columns if name not in keys]
     if len(order) == 1:
         # Scalar buffers keep this a hash aggregation; a struct buffer would make Spark sort.
-        firsts = [F.min_by(column(name), column(order[0])).alias(name) for name in values]
+        rank = column(order[0])
+        firsts = [F.min_by(quoted(name), rank).alias(name) for name in values]
         winners = rows.groupBy(*keys).agg(*firsts)
     else:
-        first = F.min_by(F.struct(*map(column, values)), F.struct(*order))
+        first = F.min_by(F.struct(*map(quoted, values)), F.struct(*order))
         winners = rows.groupBy(*keys).agg(first.alias("_first")).select(*keys, "_first.*")
-    return winners.select(*map(column, rows.columns))
+    return winners.selectExpr(*map(quoted, columns))
 
 
 def first_arrival(rows: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame:

@@ -63,7 +63,7 @@ def _inside_grid(margin: int) -> Column:
 def _offsets(bits: dict[tuple[int, int], int]) -> Column:
     """A generator of one row of ``dy``, ``dx`` and ``bits`` for each entry."""
     rows = ", ".join(
-        f"named_struct('dy', {dy}, 'dx', {dx}, 'bits', {value}L)" for (dy, dx), value in bits.items()
+        f"named_struct('dy', {dy}, 'dx', {dx}, 'bits', {mask}L)" for (dy, dx), mask in bits.items()
     )
     return F.inline(F.expr(f"array({rows})"))
 

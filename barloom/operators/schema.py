@@ -6,26 +6,31 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import AtomicType, DataType, StructField, StructType
 
 from barloom.functions.time import instant
-from barloom.functions.values import column
+from barloom.functions.values import quoted
 
 
 def conform(rows: DataFrame, schema: StructType | str) -> DataFrame:
     """Cast to ``schema`` in its order, adding missing columns as nulls and dropping extras."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     present = set(rows.columns)
-    return rows.select(
+    return rows.selectExpr(
         *(
-            (column(field.name) if field.name in present else F.lit(None))
-            .cast(field.dataType)
-            .alias(field.name)
+            f"CAST({quoted(field.name) if field.name in present else 'NULL'} "
+            f"AS {_type_sql(field.dataType)}) AS {quoted(field.name)}"
             for field in fields
         )
     )
 
 
+def _type_sql(kind: DataType) -> str:
+    if isinstance(kind, AtomicType):
+        return kind.simpleString()
+    return StructType([StructField("nested", kind)]).toDDL().removeprefix("nested ")
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty frame that the optimiser knows to be empty, so joins with it cost nothing."""
     return conform(spark.range(0).select(), schema).limit(0)

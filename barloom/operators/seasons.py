@@ -82,11 +82,12 @@ def peaks_and_yields(
 ) -> DataFrame:
     """Per area and season, the highest observation on those days and the county's yield."""
     peak = F.max(F.when(F.col("season_day").between(*days), F.col("ndvi")))
+    harvests = yields.withColumnRenamed("year", "season")
     return (
         observations.groupBy("area_id", "season")
         .agg(peak.alias("peak_ndvi"))
         .join(areas.select("area_id", "state_code", "county"), "area_id")
-        .join(yields.withColumnRenamed("year", "season"), ["state_code", "county", "season"], "left")
+        .join(harvests, ["state_code", "county", "season"], "left")
         .select("area_id", "season", "state_code", "county", "peak_ndvi", "yield_bu_acre")
     )
 

@@ -69,8 +69,9 @@ def gold_bars(minutes: DataFrame, strategy: Strategy, clock: datetime) -> DataFr
 
 def rebuild_gold(lake: Lake, strategy: Strategy, clock: datetime) -> Table:
     """Rebuild a gold table from all of its silver source, replacing the bars that match."""
-    table = lake.table(strategy.gold)
-    table.upsert(gold_bars(lake.read(strategy.source), strategy, clock))
+    source, table = lake.table(strategy.source), lake.table(strategy.gold)
+    if source.exists():
+        table.upsert(gold_bars(source.read(), strategy, clock))
     return table
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,7 @@ from barloom.operators.cleaning import clean
 from barloom.operators.dedupe import SERIES_KEY, first_arrival, first_per_key
 from barloom.operators.schema import conform, with_ingested_at
 from barloom.session import in_parallel, materialise
-from barloom.sources.payloads import first_records, unreadable
+from barloom.sources.payloads import first_records_and_failures, unreadable, usable
 from barloom.storage import Lake, Table, TableSpec, catalog
 
 log = logging.getLogger(__name__)
@@ -35,9 +36,8 @@ def store(
     """Insert rows that are unique by key into bronze as they are, and cleaned into silver.
 
     Each table takes what it lacks, so a run that stopped between the two is completed by the next.
-    Returns the rows that were new to bronze.
+    ``rows`` are read several times and should be cheap to compute. Returns those new to bronze.
     """
-    rows = materialise(rows)
     writes = [lambda: lake.table(bronze).insert_new(rows)]
     if silver:
         writes.append(lambda: store_silver(lake, rows, silver))
@@ -48,7 +48,7 @@ def load_deliveries(
     lake: Lake, deliveries: DataFrame, bronze: TableSpec, silver: TableSpec | None = None
 ) -> DataFrame:
     """Store the earliest delivery of each key, by ``ingested_at``; revisions are ignored."""
-    return store(lake, first_arrival(deliveries, bronze.keys), bronze, silver)
+    return store(lake, materialise(first_arrival(deliveries, bronze.keys)), bronze, silver)
 
 
 def report_unreadable(lake: Lake, source: str, decoded: DataFrame) -> None:
@@ -64,11 +64,11 @@ def load_payloads(
     lake: Lake, decoded: DataFrame, bronze: TableSpec, silver: TableSpec | None = None
 ) -> DataFrame:
     """Store the first record of each key from a decoder, and report the unreadable payloads."""
-    decoded = materialise(decoded)
+    kept = materialise(first_records_and_failures(decoded, bronze.keys))
     inserted, _ = in_parallel(
         lake.spark,
-        lambda: store(lake, first_records(decoded, bronze.keys), bronze, silver),
-        lambda: report_unreadable(lake, bronze.name, decoded),
+        lambda: store(lake, usable(kept, bronze.keys), bronze, silver),
+        lambda: report_unreadable(lake, bronze.name, kept),
     )
     return inserted
 
@@ -95,7 +95,7 @@ def ingest_source(
     if not unique.where(F.col("symbol").isNull() | F.col("ts").isNull()).isEmpty():
         raise ValueError(f"every row of the source {name!r} needs a symbol and a time")
 
-    columns = unique.schema.toNullable().toDDL()
-    silver = TableSpec(catalog.SILVER, name, columns)
-    store(lake, unique, TableSpec(catalog.BRONZE, name, columns), silver)
+    bronze = TableSpec(catalog.BRONZE, name, unique.schema.toNullable().toDDL(), large_folders=True)
+    silver = replace(bronze, layer=catalog.SILVER)
+    store(lake, unique, bronze, silver)
     return lake.table(silver)

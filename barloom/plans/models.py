@@ -11,6 +11,7 @@ from barloom.functions.time import Timeframe, instant
 from barloom.models.direction import DirectionModel, training_table
 from barloom.models.training import fit_by_symbol, fit_pooled
 from barloom.operators.bars import in_closed_bars, resample
+from barloom.operators.dedupe import first_per_key
 from barloom.session import materialise
 from barloom.storage import Lake, TableSpec, catalog
 
@@ -52,12 +53,23 @@ def save_model(lake: Lake, model: DirectionModel, clock: datetime) -> None:
     _save(lake, catalog.DIRECTION_MODELS, row, clock)
 
 
-def load_model(lake: Lake) -> DirectionModel | None:
-    """The latest saved model, or None if that training had too little data to fit one."""
-    table = lake.table(catalog.DIRECTION_MODELS)
+def _saved(lake: Lake, spec: TableSpec) -> DataFrame:
+    table = lake.table(spec)
     if not table.exists():
         raise FileNotFoundError(f"no direction model in {table.path}; train or save one first")
-    latest = table.read().orderBy(F.desc("trained_at")).select("intercept", "weights").first()
+    return table.read()
+
+
+def load_model(lake: Lake) -> DirectionModel | None:
+    """The latest saved model, or None if that training had too little data to fit one."""
+    latest = _saved(lake, catalog.DIRECTION_MODELS).orderBy(F.desc("trained_at")).first()
     if latest.intercept is None:
         return None
     return DirectionModel(latest.intercept, tuple(latest.weights))
+
+
+def load_models_by_symbol(lake: Lake) -> DataFrame:
+    """Each symbol's latest saved model."""
+    newest_first = -F.unix_micros("trained_at")
+    saved = _saved(lake, catalog.DIRECTION_MODELS_BY_SYMBOL)
+    return first_per_key(saved, ["symbol"], [newest_first])

@@ -9,13 +9,20 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.time import DAY, MINUTE, Timeframe, instant, shift, utc
+from barloom.functions.time import DAY, MICROSECOND, MINUTE, Timeframe, instant, shift, utc
 from barloom.operators.cleaning import clean
 from barloom.operators.coverage import Spans, high_water_marks
 from barloom.operators.splice import price_offsets, splice
-from barloom.plans.ingest import load_deliveries, load_payloads, report_unreadable, store
+from barloom.plans.ingest import (
+    load_deliveries,
+    load_payloads,
+    report_unreadable,
+    store,
+    store_silver,
+)
 from barloom.session import broadcast_if_small, in_parallel, materialise
 from barloom.sources import broker, datafeed, exchange
+from barloom.sources.payloads import first_records_and_failures, usable
 from barloom.storage import Lake, Table, catalog
 
 VENDORS = (broker.VENDOR, datafeed.VENDOR)
@@ -24,34 +31,37 @@ VENDORS = (broker.VENDOR, datafeed.VENDOR)
 BROKER_HISTORY = timedelta(days=31)
 SYNC_WINDOW = timedelta(days=7)
 
+# A symbol's last stored minute is looked for in this much recent history before all the rest.
+_USUAL_BACKLOG = timedelta(days=31)
+
 
 def _keep_times(decoded: DataFrame, wanted: Column) -> DataFrame:
     """Filter a decoder's records, keeping the markers of unreadable payloads for the report."""
     return decoded.where(wanted | ~F.col("readable"))
 
 
+def _last_closed_minute(clock: datetime) -> datetime:
+    return Timeframe.M1.floor(clock) - MINUTE
+
+
 def _closed_minutes(start: datetime, clock: datetime) -> Column:
-    return F.col("ts").between(instant(start), instant(Timeframe.M1.floor(clock) - MINUTE))
+    """The whole minutes that begin at or after ``start`` and have ended by the clock."""
+    first = Timeframe.M1.floor(utc(start) - MICROSECOND) + MINUTE
+    return F.col("ts").between(instant(first), instant(_last_closed_minute(clock)))
 
 
-def stored_marks(table: Table, symbols: DataFrame, clock: datetime) -> DataFrame:
+def _stored_marks(table: Table, symbols: DataFrame, clock: datetime) -> DataFrame:
     """The high-water mark of each of these symbols in a table; null for one that is not stored."""
-    last_month = utc(clock) - BROKER_HISTORY
-    spans = Spans(
-        symbols.select("symbol")
-        .distinct()
-        .withColumns({"start": instant(last_month), "end": instant(None)})
-    )
+    recently = {"start": instant(utc(clock) - _USUAL_BACKLOG), "end": instant(None)}
+    spans = Spans(symbols.select("symbol").distinct().withColumns(recently))
     marks = high_water_marks(table.latest(1, spans))
     return spans.rows.select("symbol").join(marks, "symbol", "left")
 
 
-def _missing_spans(
-    table: Table, symbols: DataFrame, start: datetime, end: datetime, clock: datetime
-) -> Spans:
-    """For each symbol, from the minute after its last stored one, or else ``start``, to ``end``."""
-    bounds = {"start": F.coalesce("resume_from", instant(start)), "end": instant(end)}
-    return Spans(stored_marks(table, symbols, clock).withColumns(bounds))
+def _spans_to_load(marks: DataFrame, first: datetime, last: datetime) -> Spans:
+    """For each symbol, from the minute after its mark, or else ``first``, through ``last``."""
+    start = F.coalesce("resume_from", instant(first))
+    return Spans(marks.withColumns({"start": start, "end": instant(last + MICROSECOND)}))
 
 
 def load_exchange_bars(lake: Lake, deliveries: DataFrame) -> None:
@@ -87,9 +97,9 @@ def backfill_broker(
     A new symbol starts as far back as the broker serves. Older holes are left to ``sync_broker``.
     """
     decoded = materialise(broker.decode_pages(pages, instruments))
-    start, end = Timeframe.D1.floor(clock) - BROKER_HISTORY, Timeframe.M1.floor(clock)
-    spans = _missing_spans(lake.table(catalog.BRONZE_BROKER), decoded, start, end, clock)
-    wanted = spans.clip(decoded.where(F.col("ts") <= instant(end - MINUTE)))
+    marks = _stored_marks(lake.table(catalog.BRONZE_BROKER), decoded, clock)
+    oldest_served = Timeframe.D1.floor(clock) - BROKER_HISTORY
+    wanted = _spans_to_load(marks, oldest_served, _last_closed_minute(clock)).clip(decoded)
     failures = decoded.where(~F.col("readable"))
     return load_payloads(lake, wanted.unionByName(failures), catalog.BRONZE_BROKER)
 
@@ -103,12 +113,13 @@ def backfill_datafeed(
     """
     listed = datafeed.day_files(files, instruments)
     table = lake.table(catalog.BRONZE_DATAFEED)
-    spans = _missing_spans(table, listed, start, Timeframe.D1.floor(clock), clock)
+    end_of_yesterday = Timeframe.D1.floor(clock) - MINUTE
+    spans = _spans_to_load(_stored_marks(table, listed, clock), start, end_of_yesterday)
     needed = (shift("day", DAY) > F.col("_start")) & (F.col("day") < F.col("_end"))
     sides = materialise(datafeed.decode_sides(spans.attach(listed).where(needed)))
     inserted, _ = in_parallel(
         lake.spark,
-        lambda: store(lake, datafeed.mid_bars(spans.clip(sides)), table.spec),
+        lambda: store(lake, materialise(datafeed.mid_bars(spans.clip(sides))), table.spec),
         lambda: report_unreadable(lake, table.spec.name, sides),
     )
     return inserted
@@ -126,19 +137,21 @@ def sync_broker(
 
     Returns them cleaned. ``fills_hole`` tells a repair from a minute that extends the series.
     """
-    decoded = materialise(
-        _keep_times(
-            broker.decode_pages(pages, instruments), _closed_minutes(utc(clock) - window, clock)
-        )
-    )
-    marks = broadcast_if_small(stored_marks(lake.table(catalog.BRONZE_BROKER), decoded, clock))
-    inserted = load_payloads(lake, decoded, catalog.BRONZE_BROKER, catalog.SILVER_SPLICED)
-    fills_hole = F.coalesce(F.col("ts") < F.col("last_ts"), F.lit(False))
-    return (
-        clean(inserted)
-        .join(marks, "symbol")
-        .select(*inserted.columns, fills_hole.alias("fills_hole"))
+    recent = _closed_minutes(utc(clock) - window, clock)
+    decoded = _keep_times(broker.decode_pages(pages, instruments), recent)
+    kept = materialise(first_records_and_failures(decoded))
+    bronze = lake.table(catalog.BRONZE_BROKER)
+    missing, marks, _ = in_parallel(
+        lake.spark,
+        lambda: bronze.missing(usable(kept).drop("payload_id", "position")),
+        lambda: broadcast_if_small(_stored_marks(bronze, kept, clock)),
+        lambda: report_unreadable(lake, bronze.spec.name, kept),
     )
+    # Bronze says what is missing, so it is written last and a stopped run is simply repeated.
+    store_silver(lake, missing, catalog.SILVER_SPLICED)
+    bronze.insert_new(missing)
+    fills_hole = F.coalesce(F.col("ts") < F.col("last_ts"), F.lit(False)).alias("fills_hole")
+    return clean(missing).join(marks, "symbol").select(*missing.columns, fills_hole)
 
 
 def measure_offsets(

@@ -12,6 +12,7 @@ from barloom.operators.dedupe import SERIES_KEY, union_by_priority
 from barloom.operators.profile import profile
 from barloom.plans import strategies
 from barloom.plans.gold import gold_bars
+from barloom.plans.health import landing_health
 from barloom.queries.inputs import CLOCK, both_vendors, exchange_minutes, lake_with
 from barloom.sources.exchange import decode_messages
 from barloom.sources.landing import Landing
@@ -70,6 +71,11 @@ def feed_latency_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return latency_summary(bar_closings(advancing(arrivals), Timeframe.M5))
 
 
+def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source, how many payloads landed, how many were unreadable, and when the last came."""
+    return landing_health(Landing(spark, data_dir), CLOCK)
+
+
 def lake_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size, symbols and last update of the bronze and silver price tables."""
     minutes = _minutes(spark, data_dir)
@@ -82,7 +88,8 @@ def lake_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         catalog.SILVER_EXCHANGE: minutes,
         catalog.SILVER_SPLICED: union_by_priority([primary, secondary]),
     }
-    return explore.summarise_tables({(spec.layer, spec.name): rows for spec, rows in tables.items()})
+    named = {(spec.layer, spec.name): rows for spec, rows in tables.items()}
+    return explore.summarise_tables(named)
 
 
 def downsample_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barloom.functions.time import HOUR
 from barloom.operators import stress
 from barloom.operators.asof import overlay
+from barloom.operators.cleaning import clean
 from barloom.operators.seasons import stage_dates
 from barloom.plans import feeds
 from barloom.plans.strategies import GAS_NETWORK
@@ -66,6 +68,12 @@ def composite_gas(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.read(catalog.SILVER_GAS).drop("year", "month", "ingested_at")
 
 
+def gas_hourly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly fee candles from all snapshots, late ones included, to hold against the live ones."""
+    hours = feeds.gas_hours(gas_samples(Landing(spark, data_dir)), CLOCK)
+    return clean(hours).drop("ingested_at")
+
+
 def parse_gas_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fee service's own candles, one per network and time."""
     return first_records(gas.decode_candles(_responses(spark, data_dir))).drop("ingested_at")
@@ -96,6 +104,7 @@ def asof_gas_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
         {"price": "gas_price", "avg_gas": "avg_gas"},
         time_as="gas_ts",
         age_as="gas_age_hours",
+        span=HOUR,
     )
 
 

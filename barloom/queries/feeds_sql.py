@@ -108,10 +108,16 @@ GAS_SNAPSHOTS = f"""
 """
 
 _SAMPLE_POINTS = f"SELECT symbol, ts, {each('price AS @')} FROM ({first_arrival(GAS_SNAPSHOTS)})"
+
+GAS_HOURLY_BARS = f"""
+    SELECT * EXCLUDE (ts_close)
+    FROM ({cleaned(closed_bars(_SAMPLE_POINTS, 60, BAR_PRICES), PRICES)})
+"""
+
 _GAS_SOURCES = f"""
     SELECT *, 1 AS priority FROM ({INGEST_GAS_HISTORY})
     UNION ALL BY NAME
-    SELECT *, 2 AS priority FROM ({cleaned(closed_bars(_SAMPLE_POINTS, 60, BAR_PRICES), PRICES)})
+    SELECT *, 2 AS priority FROM ({GAS_HOURLY_BARS})
 """
 
 COMPOSITE_GAS = f"""

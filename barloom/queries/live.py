@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from barloom.operators.dedupe import union_all
 from barloom.operators.schema import conform, no_rows
 from barloom.plans import strategies
-from barloom.plans.gold import Strategy
 from barloom.plans.models import save_model
 from barloom.queries.gold import (
     AVERAGES,
@@ -27,14 +26,14 @@ from barloom.queries.gold import (
 from barloom.queries.inputs import CLOCK, lake_with, new_lake
 from barloom.queries.models import SUPPLIED_MODEL
 from barloom.session import in_parallel
-from barloom.sources import broker, exchange
+from barloom.sources import exchange
 from barloom.sources.landing import SCHEMAS, Landing
-from barloom.storage import Lake, catalog
+from barloom.storage import catalog
 from barloom.streaming import ingest
 from barloom.streaming.feed import JsonFeed
 from barloom.streaming.gas import hourly_gas
-from barloom.streaming.polled import polled_strategy
-from barloom.streaming.pushed import Publisher, gap_filler, pushed_strategy
+from barloom.streaming.jobs import live_gap_filler, live_strategy
+from barloom.streaming.pushed import pushed_strategy
 from barloom.streaming.vegetation import curve_updater, stored_curve
 
 
@@ -42,18 +41,6 @@ def _candles(landing: Landing) -> DataFrame:
     return exchange.decode_messages(landing.stream("kline_messages"))
 
 
-def _run_pushed(
-    landing: Landing, lake: Lake, strategy: Strategy, publish: Publisher | None = None
-) -> None:
-    history = partial(landing.read, "exchange_bars")
-    pushed_strategy(lake, _candles(landing), strategy, history=history, publish=publish).catch_up()
-
-
-def _run_polled(landing: Landing, lake: Lake, strategy: Strategy) -> None:
-    quotes = broker.decode_pages(landing.stream("price_pages"), landing.read("instruments"))
-    polled_strategy(lake, quotes, strategy).catch_up()
-
-
 def stream_ingest_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver table of all closed candles of the push feed."""
     lake = new_lake(spark)
@@ -98,8 +85,8 @@ def poll_weather_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver minutes of the push feed, with its jumps filled from history."""
-    landing, lake = Landing(spark, data_dir), new_lake(spark)
-    gap_filler(lake, _candles(landing), partial(landing.read, "exchange_bars")).catch_up()
+    lake = new_lake(spark)
+    live_gap_filler(Landing(spark, data_dir), lake).catch_up()
     return lake.read(catalog.SILVER_EXCHANGE).drop("ts_close", "ingested_at", "year", "month")
 
 
@@ -134,14 +121,14 @@ def stream_asof_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_vegetation_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored vegetation curves after all tiles have arrived."""
     landing, lake = Landing(spark, data_dir), new_lake(spark)
-    curve_updater(lake, landing.stream("pixels"), landing.read("scenes")).catch_up()
+    curve_updater(lake, landing.stream("pixels"), partial(landing.read, "scenes")).catch_up()
     return stored_curve(lake).drop("year", "month")
 
 
 def live_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
     """The momentum gold table, rebuilt from history and continued by the push feed."""
     lake, strategy = new_lake(spark), strategies.momentum()
-    _run_pushed(Landing(spark, data_dir), lake, strategy)
+    live_strategy(Landing(spark, data_dir), lake, strategy).catch_up()
     return stored_bars(lake, strategy, END, PRICES, VOLUME, AVERAGES, LIVE)
 
 
@@ -150,7 +137,7 @@ def live_gas_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = Landing(spark, data_dir)
     lake = lake_with(landing, catalog.SILVER_GAS)
     strategy = strategies.gas_overlay(lake)
-    _run_pushed(landing, lake, strategy)
+    live_strategy(landing, lake, strategy).catch_up()
     return stored_bars(lake, strategy, PRICES, VOLUME, GAS, AVERAGES, LIVE)
 
 
@@ -160,7 +147,7 @@ def live_ml_signal_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     save_model(lake, SUPPLIED_MODEL, CLOCK)
     strategy = strategies.ml_signal(lake)
     feed = JsonFeed(spark, lake.feed_path(strategy.name))
-    _run_pushed(Landing(spark, data_dir), lake, strategy, feed.publish)
+    live_strategy(Landing(spark, data_dir), lake, strategy, feed.publish).catch_up()
     return feed.read()
 
 
@@ -168,7 +155,7 @@ def live_fx_polled(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly quote gold table as the broker's polls build it."""
     landing = Landing(spark, data_dir)
     lake, strategy = lake_with(landing, catalog.SILVER_SPLICED), strategies.fx()
-    _run_polled(landing, lake, strategy)
+    live_strategy(landing, lake, strategy).catch_up()
     return stored_bars(lake, strategy, END, PRICES, AVERAGES, LIVE)
 
 
@@ -177,7 +164,7 @@ def live_macro_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = Landing(spark, data_dir)
     lake = lake_with(landing, catalog.SILVER_SPLICED, catalog.SILVER_MACRO)
     strategy = strategies.macro_overlay(lake)
-    _run_polled(landing, lake, strategy)
+    live_strategy(landing, lake, strategy).catch_up()
     return stored_bars(lake, strategy, PRICES, AVERAGES, RATE, LIVE)
 
 
@@ -187,5 +174,5 @@ def live_crop_stress(spark: SparkSession, data_dir: str) -> DataFrame:
     sources = (catalog.SILVER_SPLICED, catalog.SILVER_WEATHER, catalog.SILVER_ACREAGE)
     lake = lake_with(landing, *sources)
     strategy = strategies.crop_stress(lake)
-    _run_polled(landing, lake, strategy)
+    live_strategy(landing, lake, strategy).catch_up()
     return stored_bars(lake, strategy, PRICES, STRESS, LIVE)

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.models.direction import N_RETURNS, DirectionModel
+from barloom.models.direction import N_RETURNS, DirectionModel, score_by_symbol
+from barloom.operators.bars import in_closed_bars, resample
 from barloom.plans import models, strategies
 from barloom.plans.gold import gold_bars
 from barloom.queries.gold import PRICES, VOLUME, rebuilt
 from barloom.queries.inputs import CLOCK, exchange_minutes, lake_with, new_lake
+from barloom.session import materialise
 from barloom.sources.landing import Landing
 from barloom.storage import catalog
 
@@ -50,6 +52,16 @@ def score_direction(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("symbol", "ts", "close", "ml_signal")
 
 
+def score_direction_per_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bar's signal under the model that was trained and saved for its own symbol."""
+    lake = new_lake(spark)
+    minutes = in_closed_bars(exchange_minutes(Landing(spark, data_dir)), "5m", CLOCK)
+    bars = materialise(resample(minutes, "5m"))
+    models.train_models_by_symbol(lake, bars, CLOCK)
+    closes = bars.select("symbol", "ts", "close")
+    return score_by_symbol(closes, models.load_models_by_symbol(lake), "5m")
+
+
 def gold_ml_signal(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold table of bars scored by a model that was first trained on the same silver."""
     lake = lake_with(Landing(spark, data_dir), catalog.SILVER_EXCHANGE)

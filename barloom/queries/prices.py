@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from barloom.functions.time import Timeframe, instant, utc
 from barloom.operators import coverage
 from barloom.operators.bars import resample
-from barloom.operators.cleaning import MEASURES, PRICES, quality_report
+from barloom.operators.cleaning import MEASURES, PRICES, quality_report, revisions
 from barloom.operators.dedupe import SERIES_KEY
-from barloom.operators.splice import largest_divergences
+from barloom.operators.splice import largest_divergences, overlap
 from barloom.plans import prices
 from barloom.plans.ingest import ingest_source, load_deliveries
 from barloom.queries.inputs import CLOCK, both_vendors, exchange_minutes, new_lake
@@ -21,6 +21,7 @@ from barloom.storage import TableSpec, catalog
 
 _SILVER_COLUMNS = (*SERIES_KEY, "ts_close", *MEASURES, "year", "month", "ingested_at")
 _QUOTE_COLUMNS = (*SERIES_KEY, *MEASURES, "spread_open", "spread_close")
+_VENDOR_CLOSES = {"primary_close": "broker_close", "secondary_close": "datafeed_close"}
 _BAR_DDL = ", ".join(["symbol string, ts timestamp", *(f"{name} double" for name in MEASURES)])
 
 
@@ -81,16 +82,16 @@ def vendor_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.measure_offsets(new_lake(spark), *both_vendors(Landing(spark, data_dir)), CLOCK)
 
 
+def vendor_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every minute that both vendors price, with the difference between their closes."""
+    return overlap(*both_vendors(Landing(spark, data_dir))).withColumnsRenamed(_VENDOR_CLOSES)
+
+
 def top_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol, the five minutes at which the two vendors' closes lie furthest apart."""
-    return largest_divergences(*both_vendors(Landing(spark, data_dir))).select(
-        "symbol",
-        "place",
-        "ts",
-        F.col("primary_close").alias("broker_close"),
-        F.col("secondary_close").alias("datafeed_close"),
-        "diff",
-    )
+    largest = largest_divergences(*both_vendors(Landing(spark, data_dir)))
+    shown = largest.select("symbol", "place", "ts", *_VENDOR_CLOSES, "diff")
+    return shown.withColumnsRenamed(_VENDOR_CLOSES)
 
 
 def upsert_insert_only(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,6 +146,11 @@ def bar_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_report(Landing(spark, data_dir).read("exchange_bars"))
 
 
+def revised_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored exchange minutes that the vendor has since delivered with other values."""
+    return revisions(Landing(spark, data_dir).read("exchange_bars"))
+
+
 def minute_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges of exchange minutes that were never delivered and should be fetched again."""
     return coverage.find_gaps(Landing(spark, data_dir).read("exchange_bars"))

@@ -45,7 +45,9 @@ BROKER_ENTRIES = f"""
     WHERE ts IS NOT NULL
 """
 
-_BROKER_MARKS = "SELECT symbol, max(ts) AS last_ts FROM quote_bars WHERE vendor = 'broker' GROUP BY 1"
+_BROKER_MARKS = """
+    SELECT symbol, max(ts) AS last_ts FROM quote_bars WHERE vendor = 'broker' GROUP BY symbol
+"""
 
 BACKFILL_BROKER_QUOTES = f"""
     SELECT * EXCLUDE (last_ts)
@@ -65,7 +67,7 @@ SYNC_RECENT_QUOTES = f"""
       )
 """
 
-_OVERLAP = f"""
+VENDOR_OVERLAP = f"""
     WITH closes AS (SELECT * FROM ({FIRST_QUOTES}) WHERE isfinite(close))
     SELECT symbol, ts, b.close AS broker_close, d.close AS datafeed_close, b.close - d.close AS diff
     FROM closes AS b JOIN closes AS d USING (symbol, ts)
@@ -76,14 +78,15 @@ VENDOR_OFFSETS = f"""
     SELECT symbol, count(diff) AS n_overlap, coalesce(median(diff), 0) AS median_offset,
            avg(diff) AS mean_offset
     FROM (SELECT DISTINCT symbol FROM quote_bars WHERE vendor = 'datafeed')
-    LEFT JOIN ({_OVERLAP}) USING (symbol)
+    LEFT JOIN ({VENDOR_OVERLAP}) USING (symbol)
     GROUP BY symbol
 """
 
 TOP_DIVERGENCES = f"""
-    SELECT symbol, row_number() OVER (PARTITION BY symbol ORDER BY abs(diff) DESC, ts)::INT AS place,
+    SELECT symbol,
+           row_number() OVER (PARTITION BY symbol ORDER BY abs(diff) DESC, ts)::INT AS place,
            ts, broker_close, datafeed_close, diff
-    FROM ({_OVERLAP})
+    FROM ({VENDOR_OVERLAP})
     QUALIFY place <= 5
 """
 
@@ -139,6 +142,20 @@ BAR_QUALITY_REPORT = f"""
     GROUP BY symbol
 """
 
+_LATEST_CANDLES = first_of("FROM exchange_bars", "symbol, ts", "ingested_at DESC")
+
+REVISED_MINUTES = f"""
+    SELECT symbol, ts, z.ingested_at AS last_delivered_at, a.close AS stored_close,
+           z.close AS latest_close,
+           list_bool_or([{each("isnan(was.@)", MEASURES)}])
+               AND NOT list_bool_or([{each("isnan(now.@)", MEASURES)}]) AS repairs
+    FROM ({_FIRST_CANDLES}) AS a
+    JOIN ({_LATEST_CANDLES}) AS z USING (symbol, ts)
+    JOIN ({cleaned(_FIRST_CANDLES)}) AS was USING (symbol, ts)
+    JOIN ({cleaned(_LATEST_CANDLES)}) AS now USING (symbol, ts)
+    WHERE list_bool_or([{each("a.@ IS DISTINCT FROM z.@", MEASURES)}])
+"""
+
 MINUTE_GAPS = f"""
     SELECT symbol, earlier + INTERVAL 1 MINUTE AS gap_start, ts - INTERVAL 1 MINUTE AS gap_end,
            ((epoch(ts) - epoch(earlier)) / 60 - 1)::BIGINT AS n_missing

@@ -42,10 +42,6 @@ def _index_and_mask(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
     return mosaic_daily_ndvi(spark, data_dir), eroded_crop_mask(spark, data_dir)
 
 
-def _observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return vegetation.season_observations(*_index_and_mask(spark, data_dir))
-
-
 def vegetation_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each area's mean index by date, with the peak of every year marked."""
     return imagery.vegetation_curve(mosaic_daily_ndvi(spark, data_dir))
@@ -70,9 +66,15 @@ def nearest_scene_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return vegetation.mask_check(*_index_and_mask(spark, data_dir))
 
 
+def season_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The observed mean index of field cores, by season and day of season."""
+    observed = vegetation.season_observations(*_index_and_mask(spark, data_dir))
+    return observed.select("area_id", "scene_date", "season", "season_day", "ndvi")
+
+
 def season_daily_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curve of field cores on a common 365-day grid per season."""
-    return seasons.daily_grid(_observations(spark, data_dir))
+    return seasons.daily_grid(season_observations(spark, data_dir))
 
 
 def vegetation_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,4 +86,4 @@ def season_peak_vs_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each season's spring peak beside the county's official yield."""
     landing = Landing(spark, data_dir)
     areas, yields = landing.read("crop_areas"), crops.county_yields(landing.read("feed_responses"))
-    return seasons.peaks_and_yields(_observations(spark, data_dir), areas, yields)
+    return seasons.peaks_and_yields(season_observations(spark, data_dir), areas, yields)

@@ -28,7 +28,7 @@ CROP_COVER_SHARE = """
     GROUP BY area_id, crop_year
 """
 
-PIXEL_CLASSES = """
+_PIXEL_CLASSES = """
     SELECT area_id, crop_year, y, x, crop_class
     FROM (
         SELECT DISTINCT area_id, crop_year, (3 * y + dy)::INT AS y, (3 * x + dx)::INT AS x,
@@ -40,7 +40,7 @@ PIXEL_CLASSES = """
 """
 
 ERODED_CROP_MASK = f"""
-    WITH wheat AS (FROM ({PIXEL_CLASSES}) WHERE crop_class = 24)
+    WITH wheat AS (FROM ({_PIXEL_CLASSES}) WHERE crop_class = 24)
     SELECT area_id, crop_year, p.y, p.x, count(*) = 25 AS is_core
     FROM wheat AS p JOIN wheat AS near USING (area_id, crop_year)
     WHERE abs(p.y - near.y) + abs(p.x - near.x) <= 3
@@ -92,8 +92,8 @@ NEAREST_SCENE_CHECK = f"""
     ) = 1
 """
 
-_OBSERVATIONS = f"""
-    SELECT area_id, crop_year AS season,
+SEASON_OBSERVATIONS = f"""
+    SELECT area_id, scene_date, crop_year AS season,
            (scene_date - make_date(crop_year - 1, 9, 1))::INT AS season_day, avg(ndvi) AS ndvi
     FROM (
         SELECT *, year(scene_date + INTERVAL 4 MONTH)::INT AS crop_year FROM ({MOSAIC_DAILY_NDVI})
@@ -104,7 +104,7 @@ _OBSERVATIONS = f"""
 """
 
 SEASON_DAILY_GRID = f"""
-    WITH seen AS ({_OBSERVATIONS}),
+    WITH seen AS ({SEASON_OBSERVATIONS}),
     grid AS (
         SELECT area_id, season, unnest(range(365))::INT AS season_day
         FROM (SELECT DISTINCT area_id, season FROM seen)
@@ -136,7 +136,7 @@ SEASON_PEAK_VS_YIELD = f"""
     FROM (
         SELECT area_id, season, season AS year,
                max(ndvi) FILTER (season_day BETWEEN 180 AND 260) AS peak_ndvi
-        FROM ({_OBSERVATIONS}) GROUP BY area_id, season
+        FROM ({SEASON_OBSERVATIONS}) GROUP BY area_id, season
     )
     JOIN crop_areas USING (area_id)
     LEFT JOIN ({PARSE_COUNTY_YIELDS}) USING (state_code, county, year)

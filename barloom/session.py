@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    # Split a hot join key even where that costs the next stage its partitioning.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The default, INT96, has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.checkpoint.compress": "true",
     # Streams checkpoint a few frames in every micro-batch; Spark drops those no longer used.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -42,12 +41,27 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def use_utc(spark: SparkSession) -> SparkSession:
-    """Put a session on UTC, in which all days, months and years of the lake are counted."""
+def prepare(spark: SparkSession) -> SparkSession:
+    """Put any session on UTC, in which the lake counts days, and tune what its owner has not."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    tuning = {
+        # Split a hot join key even where that costs the next stage its partitioning.
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # By default every symbol's folder is listed by a task of its own.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_slots(spark)),
+    }
+    for key, value in tuning.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
     return spark
 
 
+def task_slots(spark: SparkSession) -> int:
+    """A number of tasks that keeps the whole cluster busy."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, spark.sparkContext.defaultParallelism)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 

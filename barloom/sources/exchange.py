@@ -33,6 +33,7 @@ VENDOR = "exchange"
 
 # The leading fields of a candle in archives and pages; five more follow and are not used.
 _FIELDS = ("open_time", "open", "high", "low", "close", "volume", "close_time")
+_CSV_SCHEMA = ", ".join(f"{name} string" for name in (*_FIELDS, *(f"spare_{n}" for n in range(5))))
 # The keys of a pushed candle and what they stand for.
 _PUSH_KEYS = {
     "s": "symbol",
@@ -71,8 +72,7 @@ def decode_archives(files: DataFrame) -> DataFrame:
     texts = decode_files(
         payloads_of(archives, "file_id", "file_path", "content"), _first_member, "text string"
     )
-    schema = ", ".join(f"{name} string" for name in _FIELDS)
-    lines = F.transform(F.split("text", r"\r\n?|\n"), lambda line: F.from_csv(line, schema))
+    lines = F.transform(F.split("text", r"\r\n?|\n"), lambda line: F.from_csv(line, _CSV_SCHEMA))
     in_micros = F.exists(
         "lines", lambda line: integer(line["open_time"]) > _LARGEST_MILLISECOND_TIME
     )

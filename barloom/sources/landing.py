@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.session import use_utc
+from barloom.session import prepare
 
 _PRICES = "open double, high double, low double, close double"
 _BOX = "min_x double, min_y double, max_x double, max_y double"
@@ -53,7 +53,7 @@ class Landing:
     """
 
     def __init__(self, spark: SparkSession, root: str, *, files_per_batch: int | None = None):
-        self.spark = use_utc(spark)
+        self.spark = prepare(spark)
         self.root = str(root).rstrip("/")
         self.files_per_batch = files_per_batch
 

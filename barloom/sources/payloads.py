@@ -11,9 +11,11 @@ JSON values are read as text and typed afterwards, since vendors mix numbers and
 from __future__ import annotations
 
 import lzma
+import operator
 import zipfile
 import zlib
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import reduce
 from typing import Any
 
 import pyarrow as pa
@@ -87,11 +89,11 @@ def json_document(payloads: DataFrame, schema: StructType) -> DataFrame:
     Only flagged bodies are parsed again, to reject the first and keep the second.
     """
     parsed = F.col("_parsed")
-    whole = parsed[_MISFIT].isNull() | _is_json(F.col("body"))
+    whole = F.when(parsed[_MISFIT].isNull() | _is_json(F.col("body")), parsed)
     return (
         payloads.withColumn("_parsed", _parse_object(F.col("body"), schema))
         # Behind a generator, later filters are not pushed down with a copy of the parse each.
-        .select(*_ORIGIN, F.posexplode(F.array(F.when(whole, parsed))).alias("position", "document"))
+        .select(*_ORIGIN, F.posexplode(F.array(whole)).alias("position", "document"))
         .withColumn("readable", F.col("document").isNotNull())
     )
 
@@ -190,6 +192,18 @@ def first_records(decoded: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataF
     return first_arrival(usable(decoded, keys), keys).drop("payload_id", "position")
 
 
+def first_records_and_failures(decoded: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
+    """A decoder's rows cut down to the first record of each key and the unreadable payloads."""
+    failed = ~F.col("readable")
+    has_key = reduce(operator.and_, (F.col(key).isNotNull() for key in keys))
+    marked = (
+        decoded.where(has_key | failed)
+        .withColumn("_failure", F.when(failed, F.col("payload_id")))
+        .withColumn("subject", F.when(failed, F.col("subject")))
+    )
+    return first_arrival(marked, [*keys, "_failure", "subject"]).drop("_failure")
+
+
 def unreadable(decoded: DataFrame) -> DataFrame:
     """One row per payload that could not be read."""
     return decoded.where(~F.col("readable")).select(*_ORIGIN).distinct()

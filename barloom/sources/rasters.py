@@ -15,8 +15,9 @@ from barloom.functions.values import finite_or_null
 from barloom.operators.boxes import BOX, join_intersecting
 from barloom.operators.dedupe import first_per_key
 from barloom.operators.land_cover import CELL_KEY, PIXEL_METRES
-from barloom.session import materialise
+from barloom.session import materialise, task_slots
 
+_ARRIVAL = ("received_at", "file_id")
 _PATH = r"(?:^|/)land_cover/(\d{4})/[^/]+\.asc$"
 _HEADER_LINES = r"\A(?:\s*[A-Za-z_]+[ \t]+\S+[ \t]*\r?\n)+"
 
@@ -74,20 +75,24 @@ def read_land_cover(files: DataFrame, areas: DataFrame) -> DataFrame:
     texts = files.where(F.col("file_path").rlike(_PATH)).withColumn(
         "text", F.col("content").cast("string")
     )
-    overlaps = materialise(join_intersecting(areas.select("area_id", *BOX), materialise(_tiles(texts))))
-    raster_rows = texts.join(overlaps.select("file_id").distinct(), "file_id", "left_semi").select(
-        "file_id",
-        F.posexplode(F.split(F.regexp_replace("text", _HEADER_LINES, ""), "\n")).alias("row", "line"),
+    tiles = materialise(_tiles(texts))
+    overlaps = materialise(join_intersecting(areas.select("area_id", *BOX), tiles))
+    lines = F.split(F.regexp_replace("text", _HEADER_LINES, ""), "\n")
+    raster_rows = (
+        texts.join(overlaps.select("file_id").distinct(), "file_id", "left_semi")
+        .select("file_id", F.posexplode(lines).alias("row", "line"))
+        # A row of text is small, but becomes thousands of pixels.
+        .repartition(task_slots(files.sparkSession), "file_id", "row")
     )
     value = number(F.get("cells", _cell_under("x").cast("int")))
     pixels = (
         overlaps.withColumn("y", F.explode(_shared_pixels("y")))
-        .withColumn("row", F.col("n_rows") - 1 - _cell_under("y"))
+        .withColumn("row", (F.col("n_rows") - 1 - _cell_under("y")).cast("int"))
         .join(raster_rows, ["file_id", "row"])
         .withColumn("cells", F.split(strip(F.col("line")), r"\s+"))
         .withColumn("x", F.explode(_shared_pixels("x")))
         .withColumn("crop_class", F.nullif(value, F.col("no_data")).try_cast("int"))
         .where(F.col("crop_class").isNotNull())
-        .select(*CELL_KEY, "crop_class", "received_at", "file_id")
+        .select(*CELL_KEY, "crop_class", *_ARRIVAL)
     )
-    return first_per_key(pixels, CELL_KEY, ["received_at", "file_id"]).drop("received_at", "file_id")
+    return first_per_key(pixels, CELL_KEY, _ARRIVAL).drop(*_ARRIVAL)

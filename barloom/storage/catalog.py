@@ -52,6 +52,7 @@ BRONZE_WEATHER = TableSpec(
     "weather",
     f"{_SERIES}, temp_max double, temp_min double, precip double, wind_speed_max double, {_STAMP}",
     layout=_BY_YEAR,
+    large_folders=True,
 )
 SILVER_WEATHER = replace(BRONZE_WEATHER, layer=SILVER)
 SILVER_SEASONAL_STRESS = TableSpec(
@@ -61,6 +62,7 @@ SILVER_SEASONAL_STRESS = TableSpec(
     "climatology double, stress double",
     keys=("state_code", "ts"),
     layout=_BY_YEAR,
+    large_folders=True,
 )
 
 BRONZE_ACREAGE = TableSpec(
@@ -77,7 +79,10 @@ BRONZE_GAS_HISTORY = TableSpec(
     BRONZE, "gas_history", f"{_SERIES}, {_PRICES}, {_STAMP}", layout=("symbol", "year")
 )
 BRONZE_GAS_SNAPSHOTS = TableSpec(
-    BRONZE, "gas_snapshots", f"{_SERIES}, price double, {_GAS_AVERAGES}, {_STAMP}"
+    BRONZE,
+    "gas_snapshots",
+    f"{_SERIES}, price double, {_GAS_AVERAGES}, {_STAMP}",
+    large_folders=True,
 )
 SILVER_GAS = TableSpec(
     SILVER, "gas", f"{_SERIES}, {_PRICES}, {_GAS_AVERAGES}, {_STAMP}", layout=("symbol", "year")
@@ -90,6 +95,7 @@ BRONZE_PIXELS = TableSpec(
     keys=("scene_date", "area_id", "scene_id", "y", "x"),
     layout=_BY_MONTH,
     time="scene_date",
+    large_folders=True,
 )
 SILVER_VEGETATION = TableSpec(
     SILVER,
@@ -117,9 +123,10 @@ def unreadable_payloads(source: str) -> TableSpec:
         AUDIT,
         f"unreadable/{source}",
         f"payload_id long, subject string, {_STAMP}",
-        keys=("ingested_at", "payload_id"),
+        keys=("ingested_at", "payload_id", "subject"),
         layout=_BY_MONTH,
         time="ingested_at",
+        large_folders=True,
     )
 
 
@@ -170,4 +177,4 @@ _DECLARED = (
 def find(layer: str, name: str) -> TableSpec:
     """The declared table of this name, or else a series by symbol and time of any shape."""
     declared = (spec for spec in _DECLARED if (spec.layer, spec.name) == (layer, name))
-    return next(declared, TableSpec(layer, name))
+    return next(declared, TableSpec(layer, name, large_folders=layer != GOLD))

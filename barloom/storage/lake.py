@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.session import use_utc
+from barloom.operators.explore import summarise_tables
+from barloom.session import prepare
 from barloom.storage import catalog
 from barloom.storage.folders import Folder
 from barloom.storage.table import Table, TableSpec
@@ -14,11 +15,14 @@ class Lake:
     """Opens the tables below ``root``, which must be reachable from all executors."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = use_utc(spark)
+        self.spark = prepare(spark)
         self.root = str(root).rstrip("/")
+        self._tables: dict[TableSpec, Table] = {}
 
     def table(self, spec: TableSpec) -> Table:
-        return Table(self.spark, f"{self.root}/{spec.layer}/{spec.name}", spec)
+        if spec not in self._tables:
+            self._tables[spec] = Table(self.spark, f"{self.root}/{spec.layer}/{spec.name}", spec)
+        return self._tables[spec]
 
     def read(self, spec: TableSpec) -> DataFrame:
         """The rows that a table holds right now."""
@@ -40,6 +44,11 @@ class Lake:
         tables = (self.table(catalog.find(layer, name)) for layer, name in names)
         return [table for table in tables if table.exists()]
 
+    def summary(self) -> DataFrame:
+        """Per stored table: its layer, name, row count, symbols and last update."""
+        tables = self.stored_tables() or [self.table(catalog.BRONZE_EXCHANGE)]
+        return summarise_tables({(each.spec.layer, each.spec.name): each.read() for each in tables})
+
     def stream_checkpoint(self, job: str) -> str:
         """Where a live job keeps its progress: beside the tables that the progress describes."""
         return f"{self.root}/checkpoints/{job}"

@@ -6,23 +6,22 @@ fall into. A table takes one writer at a time.
 
 from __future__ import annotations
 
-import secrets
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barloom.functions.time import from_micros, instant, utc
-from barloom.functions.values import column
+from barloom.functions.values import quoted
 from barloom.operators.coverage import Spans
 from barloom.operators.dedupe import SERIES_KEY
 from barloom.operators.explore import select_series
 from barloom.operators.schema import conform, no_rows, with_year_month
 from barloom.operators.slices import latest_per_key
-from barloom.session import broadcast_if_small, materialise
+from barloom.session import broadcast_if_small, materialise, task_slots
 from barloom.storage.folders import (
     Folder,
     append_options,
@@ -36,6 +35,7 @@ BY_SYMBOL_AND_MONTH = ("symbol", "year", "month")
 # Up to this many folders are opened by name. Beyond it the table is listed and Spark prunes it.
 MAX_NAMED_FOLDERS = 2_000
 
+_BARE_SERIES = "symbol string, ts timestamp, year int, month int"
 _REWRITES = "_rewrites"
 _STAGED = "_STAGED"
 _APPLIED = "_APPLIED"
@@ -48,6 +48,9 @@ class TableSpec:
     ``columns`` is a DDL string; without it the table takes the shape of what is written to it.
     Every table also stores the ``year`` and ``month`` of its ``time`` column. ``layout`` names the
     folder levels, which must follow from the keys.
+
+    One task writes each folder, which suits a series that the calendar bounds. Where nothing
+    bounds a folder, set ``large_folders``, and Spark splits it by its measured size.
     """
 
     layer: str
@@ -56,6 +59,7 @@ class TableSpec:
     keys: tuple[str, ...] = SERIES_KEY
     layout: tuple[str, ...] = BY_SYMBOL_AND_MONTH
     time: str = "ts"
+    large_folders: bool = False
 
 
 class Table:
@@ -77,7 +81,7 @@ class Table:
     def schema(self) -> StructType:
         if self._schema is None:
             self._schema = self._infer_schema()
-        return self._schema or StructType.fromDDL("symbol string, ts timestamp, year int, month int")
+        return self._schema or StructType.fromDDL(_BARE_SERIES)
 
     def read(self) -> DataFrame:
         return self._open([()])
@@ -102,7 +106,7 @@ class Table:
         """Each symbol's rows inside its own span."""
         named = None
         if self.spec.layout[0] == "symbol":
-            named = self._name_folders(_months_of(spans.rows).select(*self.spec.layout))
+            named = _few(_months_of(spans.rows).select(*self.spec.layout))
         rows = self.read() if named is None else self._open(named)
         return spans.clip(rows.where(_in_months(spans.start, spans.end)))
 
@@ -127,14 +131,22 @@ class Table:
 
     def around(self, rows: DataFrame) -> DataFrame:
         """The stored rows in the folders and the period of ``rows``: all that can share a key."""
-        micros = F.unix_micros(F.col(self.spec.time).cast("timestamp"))
-        first, last = map(from_micros, rows.agg(F.min(micros), F.max(micros)).first())
-        time_type = self.schema[self.spec.time].dataType
-        return self._folders_of(with_year_month(rows, self.spec.time)).where(
-            F.col(self.spec.time).between(
-                instant(first).cast(time_type), instant(last).cast(time_type)
-            )
-        )
+        layout, time = self.spec.layout, self.spec.time
+        rows = with_year_month(rows, time)
+        micros = F.unix_micros(F.col(time).cast("timestamp"))
+        extents = _few(rows.groupBy(*layout).agg(F.min(micros), F.max(micros)))
+        if extents is None:
+            stored, extents = self._folders_of(rows), rows.agg(F.min(micros), F.max(micros)).take(1)
+        else:
+            stored = self._open([extent[:-2] for extent in extents])
+        first = min((extent[-2] for extent in extents), default=None)
+        last = max((extent[-1] for extent in extents), default=None)
+        bounds = (instant(from_micros(at)).cast(self.schema[time].dataType) for at in (first, last))
+        return stored.where(F.col(time).between(*bounds))
+
+    def missing(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is not stored, fixed so that a later write does not change them."""
+        return materialise(rows.join(self.around(rows), list(self.spec.keys), "left_anti"))
 
     def insert_new(self, rows: DataFrame) -> DataFrame:
         """Add the rows whose key is not stored yet, and return them. Stored rows always win.
@@ -144,7 +156,7 @@ class Table:
         rows = self._shape(rows)
         if self.exists():
             self._finish_rewrites()
-            rows = materialise(rows.join(self.around(rows), list(self.spec.keys), "left_anti"))
+            rows = self.missing(rows)
         self._append(rows)
         return rows
 
@@ -159,7 +171,7 @@ class Table:
             return
         self._finish_rewrites()
         rows, keys = materialise(rows), list(self.spec.keys)
-        whole_row = F.struct(*map(column, rows.columns))
+        whole_row = F.struct(*map(quoted, rows.columns))
         changes = materialise(
             rows.join(self.around(rows).select(*keys, whole_row.alias("_stored")), keys, "left")
             .where(~whole_row.eqNullSafe(F.col("_stored")))
@@ -179,7 +191,7 @@ class Table:
         if not self.exists():
             return 0
         self._finish_rewrites()
-        files = self._load(self._folder, [()], F.col("_metadata.file_path").alias("_file"))
+        files = self._load(self._folder, [()], "_metadata.file_path AS _file")
         crowded = materialise(
             files.groupBy(*self.spec.layout)
             .agg(F.count_distinct("_file").alias("_files"))
@@ -210,21 +222,13 @@ class Table:
             schema = schema.add(level, "string" if level == "symbol" else "integer")
         return StructType(sorted(schema, key=lambda field: field.name != "symbol"))
 
-    def _name_folders(self, folders: DataFrame) -> list[tuple] | None:
-        """The distinct rows of ``folders`` as tuples, or None if there are too many to name."""
-        named = folders.distinct().limit(MAX_NAMED_FOLDERS + 1).collect()
-        if len(named) > MAX_NAMED_FOLDERS:
-            return None
-        return [tuple(level for level in row if level is not None) for row in named]
-
     def _folders_of(self, rows: DataFrame) -> DataFrame:
         """All stored rows of the folders that ``rows`` fall into, and of no others."""
         layout = list(self.spec.layout)
-        named = self._name_folders(rows.select(*layout))
-        if named is not None:
+        folders = rows.select(*layout).distinct()
+        if (named := _few(folders)) is not None:
             return self._open(named)
-        folders = broadcast_if_small(rows.select(*layout).distinct())
-        return self.read().join(folders, layout, "left_semi")
+        return self.read().join(broadcast_if_small(folders), layout, "left_semi")
 
     def _open(self, folders: Sequence[tuple]) -> DataFrame:
         """The rows below the given folders, each named by its leading layout values."""
@@ -234,13 +238,13 @@ class Table:
             rows = staged.unionByName(rows.join(staged, list(self.spec.keys), "left_anti"))
         return rows
 
-    def _load(self, root: Folder, folders: Iterable[tuple], *extra: Column) -> DataFrame:
+    def _load(self, root: Folder, folders: Iterable[tuple], *extra: str) -> DataFrame:
         names = sorted({self._folder_name(values) for values in folders})
         paths = [f"{root.path}/{name}" for name in names if root.has(name)]
         if not paths:
             return no_rows(self.spark, self.schema)
         rows = self.spark.read.schema(self.schema).option("basePath", root.path).parquet(*paths)
-        rows = rows.select(*map(column, self.schema.names), *extra)
+        rows = rows.selectExpr(*map(quoted, self.schema.names), *extra)
         if "symbol" in self.spec.layout:
             rows = rows.withColumn("symbol", from_folder_name(F.col("symbol")))
         return rows
@@ -249,16 +253,21 @@ class Table:
         return "/".join(
             f"{level}={symbol_folder_name(value) if level == 'symbol' else value}"
             for level, value in zip(self.spec.layout, values, strict=False)
+            if value is not None
         )
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         layout = self.spec.layout
         if "symbol" in layout:
             rows = rows.withColumn("symbol", to_folder_name(F.col("symbol")))
-        # Rebalancing gives one file per folder, and several tasks to a folder that is very large.
+        if self.spec.large_folders:
+            rows = rows.hint("rebalance", *layout)
+        else:
+            # Opening files is the cost here. Going by bytes alone, Spark would have one task
+            # write a live micro-batch's few rows into the folders of all symbols.
+            rows = rows.repartition(task_slots(self.spark), *layout)
         return (
-            rows.select(*map(column, self.schema.names))
-            .hint("rebalance", *layout)
+            rows.selectExpr(*map(quoted, self.schema.names))
             .sortWithinPartitions(*dict.fromkeys([*layout, *self.spec.keys]))
             .write.partitionBy(*layout)
             .options(**append_options())
@@ -295,6 +304,12 @@ class Table:
             self._swap_in(stage)
 
 
+def _few(folders: DataFrame) -> list[Row] | None:
+    """One row per folder, or None if there are too many to open them by name."""
+    named = folders.take(MAX_NAMED_FOLDERS + 1)
+    return named if len(named) <= MAX_NAMED_FOLDERS else None
+
+
 def _in_months(start: datetime | None, end: datetime | None) -> Column:
     """A test on the folder columns, which Spark cannot derive from a test on the time."""
     month = F.col("year") * 12 + F.col("month")

@@ -17,6 +17,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from barloom.functions.time import HOUR, Timeframe, shift
 from barloom.plans.ingest import store_silver
+from barloom.session import materialise
 from barloom.sources.gas import decode_snapshots
 from barloom.sources.payloads import usable
 from barloom.storage import Lake, catalog
@@ -42,8 +43,9 @@ def hourly_gas(lake: Lake, snapshots: DataFrame) -> LiveJob:
     """
 
     def process(batch: DataFrame, _: int) -> None:
-        if not batch.isEmpty():
-            store_silver(lake, batch, catalog.SILVER_GAS)
+        built = materialise(batch)
+        if not built.isEmpty():
+            store_silver(lake, built, catalog.SILVER_GAS)
 
     candles = (
         _events(usable(decode_snapshots(snapshots)))

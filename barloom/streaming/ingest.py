@@ -16,9 +16,9 @@ from barloom.operators.coverage import high_water_marks
 from barloom.operators.dedupe import SERIES_KEY
 from barloom.plans.ingest import load_payloads, report_unreadable, store, store_silver
 from barloom.plans.prices import load_quote_bars
-from barloom.session import broadcast_if_small
+from barloom.session import broadcast_if_small, materialise
 from barloom.sources import exchange, gas, macro, weather
-from barloom.sources.payloads import usable
+from barloom.sources.payloads import first_records_and_failures, usable
 from barloom.storage import Lake, TableSpec, catalog
 from barloom.streaming.runner import LiveJob
 
@@ -84,13 +84,14 @@ def macro_loader(
     """
 
     def process(batch: DataFrame, _: int) -> None:
-        report_unreadable(lake, catalog.BRONZE_MACRO.name, batch)
-        polled = usable(batch)
+        kept = materialise(first_records_and_failures(batch))
+        report_unreadable(lake, catalog.BRONZE_MACRO.name, kept)
+        polled = usable(kept)
         marks = broadcast_if_small(high_water_marks(lake.read(catalog.SILVER_MACRO)))
         newer = polled.join(marks, "symbol", "left").where(
             F.col("last_ts").isNull() | (F.col("ts") > F.col("last_ts"))
         )
-        store(lake, advancing(newer.select(*polled.columns)), catalog.BRONZE_MACRO)
+        store(lake, materialise(advancing(newer.select(*polled.columns))), catalog.BRONZE_MACRO)
         # Silver is filled from bronze, because half a silver write has already moved the marks.
         kept = lake.table(catalog.BRONZE_MACRO).around(polled)
         store_silver(lake, kept.join(polled, list(SERIES_KEY), "left_semi"), catalog.SILVER_MACRO)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from barloom.session import broadcast_if_small
+from barloom.session import broadcast_if_small, materialise
 
 _MARKS = ("earliest", "previous", "latest")
 
@@ -67,6 +67,7 @@ def split_marks(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``earliest`` and ``latest`` span all times so far. ``previous`` is the latest one before this
     micro-batch, null for a symbol that is new in it.
     """
+    batch = materialise(batch)
     is_mark = F.col("_marks").isNotNull()
     marks = batch.where(is_mark).select("symbol", "_marks.*")
     return batch.where(~is_mark).drop("_marks"), broadcast_if_small(marks)

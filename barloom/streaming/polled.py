@@ -92,11 +92,11 @@ def _due_bars(
     # then, and otherwise by the first page that asks for it.
     has_minutes = known.groupBy("symbol", "earliest", "bar").agg(F.min("arrival").alias("since"))
     at_start_up = (timeframe.end("bar") <= first_minute) & (F.col("since") < started_up)
-    first_page = F.min(F.when(~F.col("starts_up") & (F.col("page") >= F.col("since")), F.col("page")))
+    can_build = ~F.col("starts_up") & (F.col("page") >= F.col("since"))
     builds = (
         has_minutes.join(pages, ["symbol", "bar"], "left")
         .groupBy("symbol", "earliest", "bar", "since")
-        .agg(first_page.alias("first_page"))
+        .agg(F.min(F.when(can_build, F.col("page"))).alias("first_page"))
         .select(
             "symbol",
             "bar",
@@ -106,7 +106,9 @@ def _due_bars(
     )
     builds = materialise(_not_built_yet(lake, strategy, builds, spans))
     visible = known.join(builds, ["symbol", "bar"]).where(F.col("arrival") <= F.col("built"))
-    bars = resample(visible, timeframe).join(builds.withColumnRenamed("bar", "ts"), list(SERIES_KEY))
+    bars = resample(visible, timeframe).join(
+        builds.withColumnRenamed("bar", "ts"), list(SERIES_KEY)
+    )
     return stamp_bars(bars, timeframe, F.col("built.received_at"), F.col("live")).drop("built")
 
 

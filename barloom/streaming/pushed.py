@@ -72,7 +72,8 @@ class _Batch:
             missed = self.missed_minutes(history, from_the_beginning) if history else None
             if missed is not None:
                 minutes.append(missed.withColumn("filled", F.lit(True)))
-            store(lake, union_all(minutes), catalog.BRONZE_EXCHANGE, catalog.SILVER_EXCHANGE)
+            rows = union_all(minutes) if missed is None else materialise(union_all(minutes))
+            store(lake, rows, catalog.BRONZE_EXCHANGE, catalog.SILVER_EXCHANGE)
 
         in_parallel(lake.spark, write, lambda: report_unreadable(lake, "push_feed", self.decoded))
 

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from barloom.operators.schema import no_rows
-from barloom.session import materialise
 from barloom.storage import Lake
 
 FLUSH_INTERVAL = timedelta(seconds=60)
@@ -50,8 +49,7 @@ class LiveJob:
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         # A stateful stream runs in a copy of the session that has adaptive execution turned off.
         # Appending the batch to an empty frame moves the work on it back to the lake's session.
-        rehomed = no_rows(self.lake.spark, batch.schema).union(batch)
-        self.process(materialise(rehomed), batch_id)
+        self.process(no_rows(self.lake.spark, batch.schema).union(batch), batch_id)
 
 
 def shut_down(query: StreamingQuery) -> None:

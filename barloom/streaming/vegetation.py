@@ -2,29 +2,33 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.operators.imagery import IMAGE_KEY, daily_ndvi, image_means
 from barloom.plans.ingest import store
-from barloom.session import broadcast_if_small
+from barloom.session import broadcast_if_small, materialise
 from barloom.storage import Lake, catalog
 from barloom.streaming.runner import LiveJob
 
 
-def curve_updater(lake: Lake, pixels: DataFrame, scenes: DataFrame) -> LiveJob:
+def curve_updater(lake: Lake, pixels: DataFrame, scenes: Callable[[], DataFrame]) -> LiveJob:
     """Store arriving pixels, and recompute the mean of each area and date that they belong to.
 
     Tiles may come in any order and however late. A late tile can displace pixels of its date, so
-    the date is recomputed from all its stored tiles and not adjusted.
+    the date is recomputed from all its stored tiles and not adjusted. ``scenes`` returns the
+    current catalogue, which must list a scene before its pixels land.
     """
 
     def process(batch: DataFrame, _: int) -> None:
-        store(lake, batch.dropDuplicates(list(catalog.BRONZE_PIXELS.keys)), catalog.BRONZE_PIXELS)
-        images = broadcast_if_small(batch.select(*IMAGE_KEY).distinct())
+        arrived = materialise(batch.distinct())
+        store(lake, arrived, catalog.BRONZE_PIXELS)
+        images = broadcast_if_small(arrived.select(*IMAGE_KEY).distinct())
         stored = lake.table(catalog.BRONZE_PIXELS).around(images)
         tiles = stored.join(images, list(IMAGE_KEY), "left_semi")
-        lake.table(catalog.SILVER_VEGETATION).upsert(image_means(daily_ndvi(tiles, scenes)))
+        lake.table(catalog.SILVER_VEGETATION).upsert(image_means(daily_ndvi(tiles, scenes())))
 
     return LiveJob(lake, "vegetation", pixels, process)
 
