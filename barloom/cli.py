@@ -23,9 +23,8 @@ from barloom.session import build_session
 from barloom.sources.landing import Landing
 from barloom.storage import Lake, catalog
 from barloom.streaming import ingest
-from barloom.streaming.feed import JsonFeed
 from barloom.streaming.gas import hourly_gas
-from barloom.streaming.jobs import live_gap_filler, live_strategy
+from barloom.streaming.jobs import live_gap_filler, live_strategies
 from barloom.streaming.runner import FLUSH_INTERVAL, LiveJob, shut_down
 from barloom.streaming.vegetation import curve_updater
 
@@ -105,9 +104,10 @@ class Commands:
         prices.sync_broker(self.lake, pages, instruments, clock=self.options.clock)
 
     def gold(self) -> None:
-        """Rebuild a strategy's gold table, or add only the bar that closed last."""
+        """Rebuild gold tables, or add only the bar that closed last."""
         build = build_closed_bar if self.options.last_bar else rebuild_gold
-        build(self.lake, self._strategy(), self.options.clock)
+        for strategy in self._strategies():
+            build(self.lake, strategy, self.options.clock)
 
     def train(self) -> DataFrame:
         """Train and save the direction model on the silver exchange table."""
@@ -119,11 +119,8 @@ class Commands:
         self._run(LOADERS[self.options.feed](self.landing, self.lake))
 
     def live(self) -> None:
-        """Run a strategy live. The model's signals are also published as JSON lines."""
-        strategy, publish = self._strategy(), None
-        if self.options.strategy == "ml-signal":
-            publish = JsonFeed(self.lake.spark, self.lake.feed_path(strategy.name)).publish
-        self._run(live_strategy(self.landing, self.lake, strategy, publish))
+        """Run strategies that share a price feed live."""
+        self._run(live_strategies(self.landing, self.lake, *self._strategies()))
 
     def health(self) -> DataFrame:
         """Count each source's landed and unreadable payloads."""
@@ -148,9 +145,9 @@ class Commands:
         for table in self.lake.stored_tables():
             print(f"{table.path}: {table.compact()} folders compacted")
 
-    def _strategy(self) -> Strategy:
-        strategy = STRATEGIES[self.options.strategy](self.lake)
-        return replace(strategy, timeframe=self.options.timeframe or strategy.timeframe)
+    def _strategies(self) -> list[Strategy]:
+        chosen = (STRATEGIES[name](self.lake) for name in self.options.strategies)
+        return [replace(s, timeframe=self.options.timeframe or s.timeframe) for s in chosen]
 
     def _rows(self) -> DataFrame:
         layer, _, name = self.options.table.partition("/")
@@ -197,7 +194,7 @@ def build_parser() -> argparse.ArgumentParser:
     gold.add_argument("--last-bar", action="store_true")
     stream.add_argument("feed", choices=LOADERS)
     for command in (gold, live):
-        command.add_argument("strategy", choices=STRATEGIES)
+        command.add_argument("strategies", nargs="+", choices=STRATEGIES)
         command.add_argument("--timeframe", type=Timeframe)
     for command in (live, stream):
         command.add_argument("--once", action="store_true", help="stop when caught up")

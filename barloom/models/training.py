@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.models.direction import N_RETURNS, RETURNS, log_odds, probability
+from barloom.operators.dedupe import union_all
 from barloom.session import MAX_BROADCAST_ROWS, broadcast_if_small, materialise
 
 log = logging.getLogger(__name__)
@@ -28,6 +29,7 @@ MAX_ITERATIONS = 200
 # this small puts the weights about this near to their optimum.
 GRADIENT_TOLERANCE = 1e-5
 
+_NOISE = 1e-12
 _N_COEFFICIENTS = 1 + N_RETURNS
 _SEARCH = (
     "symbol string, trial array<double>, best array<double>, best_loss double, converged boolean"
@@ -97,7 +99,7 @@ def fit_by_symbol(examples: DataFrame) -> DataFrame:
             break
         lookup = F.broadcast(active) if n_active <= MAX_BROADCAST_ROWS else active
         sums = _loss_and_derivatives(train.join(lookup, "symbol"))
-        stepped = sums.join(lookup, "symbol").mapInPandas(_newton_steps, _SEARCH)
+        stepped = _side_by_side(sums, active).mapInPandas(_newton_steps, _SEARCH)
         search = materialise(search.where("converged").unionByName(stepped).hint("rebalance"))
     else:
         log.warning("some direction models had not converged after %d steps", MAX_ITERATIONS)
@@ -112,6 +114,17 @@ def fit_by_symbol(examples: DataFrame) -> DataFrame:
     return scores.join(models, "symbol", "left")
 
 
+def _side_by_side(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Merge two frames of one row per symbol.
+
+    Spark estimates a join by the product of its sides and keeps estimates across checkpoints.
+    Joining here would square the estimate in every step, until the arithmetic took minutes.
+    """
+    stacked = union_all([left, right])
+    values = (F.first(name, ignorenulls=True).alias(name) for name in stacked.columns[1:])
+    return stacked.groupBy("symbol").agg(*values)
+
+
 def _loss_and_derivatives(examples: DataFrame) -> DataFrame:
     """Per symbol, the log loss at its ``trial`` point, the gradient and half of the Hessian."""
     trial, returns = F.col("trial"), [F.col(name) for name in RETURNS]
@@ -148,13 +161,16 @@ def _newton_steps(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         step = np.linalg.solve(hessian, gradient[:, :, None])[:, :, 0]
 
         # Near the optimum a true gain is smaller than the noise of summing the losses.
-        improved = loss <= sums["best_loss"].to_numpy() * (1 + 1e-12)
+        improved = loss <= sums["best_loss"].to_numpy() * (1 + _NOISE)
+        is_flat = np.abs(gradient).max(axis=1) < GRADIENT_TOLERANCE
+        # An extreme return can keep the gradient above its tolerance by floating-point noise alone.
+        is_still = (np.abs(step) <= _NOISE * np.abs(trial)).all(axis=1)
         yield pd.DataFrame(
             {
                 "symbol": sums["symbol"],
                 "trial": list(np.where(improved[:, None], trial - step, (trial + best) / 2)),
                 "best": list(np.where(improved[:, None], trial, best)),
                 "best_loss": np.where(improved, loss, sums["best_loss"]),
-                "converged": improved & (np.abs(gradient).max(axis=1) < GRADIENT_TOLERANCE),
+                "converged": improved & (is_flat | is_still),
             }
         )

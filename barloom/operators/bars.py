@@ -13,7 +13,7 @@ from barloom.functions.values import nan_to_null, null_to_nan
 from barloom.operators.cleaning import PRICES
 
 
-def bar_values(columns: Sequence[str]) -> list[Column]:
+def _bar_values(columns: Sequence[str]) -> list[Column]:
     """The aggregates that make one bar out of finer rows with these columns.
 
     The open and close are those of the first and last row even if NaN, since a substitute would
@@ -31,10 +31,13 @@ def bar_values(columns: Sequence[str]) -> list[Column]:
     return [*values, n_minutes.alias("n_minutes")]
 
 
-def resample(minutes: DataFrame, timeframe: Timeframe | str) -> DataFrame:
-    """One bar per symbol and non-empty interval. The input may also be bars of a finer length."""
+def resample(minutes: DataFrame, timeframe: Timeframe | str, keep: Sequence[str] = ()) -> DataFrame:
+    """One bar per symbol and non-empty interval. The input may also be bars of a finer length.
+
+    Other columns are dropped, but for those in ``keep``, which must not vary within a bar.
+    """
     start = Timeframe(timeframe).start("ts").alias("ts")
-    return minutes.groupBy("symbol", start).agg(*bar_values(minutes.columns))
+    return minutes.groupBy("symbol", start, *keep).agg(*_bar_values(minutes.columns))
 
 
 def resample_many(minutes: DataFrame, timeframes: Sequence[Timeframe | str]) -> DataFrame:
@@ -58,7 +61,7 @@ def resample_many(minutes: DataFrame, timeframes: Sequence[Timeframe | str]) ->
         return (
             rows.withColumn("_interval", F.explode(intervals))
             .groupBy("_interval.timeframe", "symbol", "_day", "_interval.ts")
-            .agg(*bar_values(rows.columns))
+            .agg(*_bar_values(rows.columns))
         )
 
     def multiples(base: Timeframe) -> Column:

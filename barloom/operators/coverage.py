@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.time import MINUTE, elapsed, from_micros, instant, shift
+from barloom.functions.values import quoted
 from barloom.operators.slices import (
     BORROWED,
     slice_span,
@@ -55,7 +56,7 @@ class Spans:
         def overall(extreme: Column, bound: str) -> Column:
             return F.when(F.bool_and(F.col(bound).isNotNull()), F.unix_micros(extreme))
 
-        self.rows = materialise(rows.select("symbol", "start", "end"))
+        self.rows = materialise(rows)
         self.count, start, end = self.rows.agg(
             F.count("*"), overall(F.min("start"), "start"), overall(F.max("end"), "end")
         ).first()
@@ -63,7 +64,7 @@ class Spans:
         self.end: datetime | None = from_micros(end)
 
     def attach(self, rows: DataFrame) -> DataFrame:
-        """Add ``_start`` and ``_end`` to the rows whose symbol has a span, and drop the others."""
+        """The rows whose symbol has a span, with ``_start``, ``_end`` and its other columns."""
         bounds = self.rows.withColumnsRenamed({"start": "_start", "end": "_end"})
         if self.count == 0:
             bounds = bounds.limit(0)
@@ -80,4 +81,4 @@ class Spans:
             rows = rows.where(ts < instant(self.end))
         start, end = F.col("_start"), F.col("_end")
         inside = (start.isNull() | (ts >= start)) & (end.isNull() | (ts < end))
-        return self.attach(rows).where(inside).drop("_start", "_end")
+        return self.attach(rows).where(inside).selectExpr(*map(quoted, rows.columns))

@@ -23,13 +23,17 @@ Transform = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class Strategy:
-    """What a gold table holds. The same definition serves batch rebuilds and live jobs."""
+    """What a gold table holds. The same definition serves batch rebuilds and live jobs.
+
+    Live jobs also write the ``published`` measures of each new bar to the strategy's JSON feed.
+    """
 
     name: str
     source: TableSpec
     timeframe: Timeframe
     features: Sequence[Feature] = ()
     transform: Transform | None = None
+    published: Sequence[str] = ()
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "timeframe", Timeframe(self.timeframe))
@@ -86,18 +90,14 @@ def stored_tail(lake: Lake, strategy: Strategy, ends: DataFrame) -> DataFrame |
     return table.latest(n, Spans(ends.withColumn("start", shift("end", -usual_reach))))
 
 
-def append_bars(lake: Lake, strategy: Strategy, bars: DataFrame) -> DataFrame | None:
-    """Enrich and store new, stamped bars, continuing each symbol's features from stored gold.
-
-    Returns the stored bars, or None if there were none to store.
-    """
+def continue_bars(lake: Lake, strategy: Strategy, bars: DataFrame) -> DataFrame | None:
+    """Enrich new bars, continuing each symbol's features from gold; None if there are no bars."""
     bars = materialise(bars)
     if bars.isEmpty():
         return None
     firsts = bars.groupBy("symbol").agg(F.min("ts").alias("end"))
-    enriched = materialise(strategy.enrich(bars, stored_tail(lake, strategy, firsts)))
-    lake.table(strategy.gold).upsert(enriched)
-    return enriched
+    stored = stored_tail(lake, strategy, firsts) if strategy.features else None
+    return materialise(strategy.enrich(bars, stored))
 
 
 def build_closed_bar(lake: Lake, strategy: Strategy, clock: datetime) -> None:
@@ -113,4 +113,6 @@ def build_closed_bar(lake: Lake, strategy: Strategy, clock: datetime) -> None:
     done = lake.table(strategy.gold).scan(start=start, end=start)
     bars = resample(in_closed_bars(minutes, timeframe, clock), timeframe)
     missing = bars.join(done, "symbol", "left_anti")
-    append_bars(lake, strategy, stamp_bars(missing, timeframe, instant(clock), live=F.lit(True)))
+    stamped = stamp_bars(missing, timeframe, instant(clock), live=F.lit(True))
+    if (enriched := continue_bars(lake, strategy, stamped)) is not None:
+        lake.table(strategy.gold).upsert(enriched)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from barloom.functions.time import DAY, MICROSECOND, MINUTE, Timeframe, instant, shift, utc
 from barloom.operators.cleaning import clean
-from barloom.operators.coverage import Spans, high_water_marks
+from barloom.operators.coverage import Spans
 from barloom.operators.splice import price_offsets, splice
 from barloom.plans.ingest import (
     load_deliveries,
@@ -51,11 +51,7 @@ def _closed_minutes(start: datetime, clock: datetime) -> Column:
 
 
 def _stored_marks(table: Table, symbols: DataFrame, clock: datetime) -> DataFrame:
-    """The high-water mark of each of these symbols in a table; null for one that is not stored."""
-    recently = {"start": instant(utc(clock) - _USUAL_BACKLOG), "end": instant(None)}
-    spans = Spans(symbols.select("symbol").distinct().withColumns(recently))
-    marks = high_water_marks(table.latest(1, spans))
-    return spans.rows.select("symbol").join(marks, "symbol", "left")
+    return table.marks(symbols, expected_since=utc(clock) - _USUAL_BACKLOG)
 
 
 def _spans_to_load(marks: DataFrame, first: datetime, last: datetime) -> Spans:

@@ -94,4 +94,5 @@ def crop_stress(lake: Lake) -> Strategy:
 def ml_signal(lake: Lake, timeframe: Timeframe | str = "5m") -> Strategy:
     """Exchange bars scored by the lake's latest direction model, which must have been saved."""
     signal = DirectionSignal(load_model(lake))
-    return Strategy("ml_signal", catalog.SILVER_EXCHANGE, timeframe, (signal,))
+    published = ("close", *signal.outputs)
+    return Strategy("ml_signal", catalog.SILVER_EXCHANGE, timeframe, [signal], published=published)

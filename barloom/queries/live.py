@@ -26,21 +26,16 @@ from barloom.queries.gold import (
 from barloom.queries.inputs import CLOCK, lake_with, new_lake
 from barloom.queries.models import SUPPLIED_MODEL
 from barloom.session import in_parallel
-from barloom.sources import exchange
 from barloom.sources.landing import SCHEMAS, Landing
 from barloom.storage import catalog
 from barloom.streaming import ingest
-from barloom.streaming.feed import JsonFeed
+from barloom.streaming.emit import feed_of
 from barloom.streaming.gas import hourly_gas
-from barloom.streaming.jobs import live_gap_filler, live_strategy
-from barloom.streaming.pushed import pushed_strategy
+from barloom.streaming.jobs import live_gap_filler, live_strategies, pushed_candles
+from barloom.streaming.pushed import pushed_strategies
 from barloom.streaming.vegetation import curve_updater, stored_curve
 
 
-def _candles(landing: Landing) -> DataFrame:
-    return exchange.decode_messages(landing.stream("kline_messages"))
-
-
 def stream_ingest_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver table of all closed candles of the push feed."""
     lake = new_lake(spark)
@@ -93,7 +88,7 @@ def stream_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-minute bars of the push feed alone, with how late each was complete."""
     lake, strategy = new_lake(spark), strategies.plain_bars()
-    pushed_strategy(lake, _candles(Landing(spark, data_dir)), strategy).catch_up()
+    pushed_strategies(lake, pushed_candles(Landing(spark, data_dir)), strategy).catch_up()
     return stored_bars(lake, strategy, END, PRICES, VOLUME, "n_minutes long", LATENCY)
 
 
@@ -113,7 +108,7 @@ def stream_asof_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
     landing, lake = Landing(spark, data_dir), new_lake(spark)
     strategy = strategies.known_gas(lake)
     hourly_gas(lake, landing.stream("gas_snapshots")).catch_up()
-    pushed_strategy(lake, _candles(landing), strategy).catch_up()
+    pushed_strategies(lake, pushed_candles(landing), strategy).catch_up()
     bars = stored_bars(lake, strategy, "close double, ingested_at timestamp, gas_ts timestamp", GAS)
     return bars.withColumnRenamed("ingested_at", "emitted_at")
 
@@ -128,7 +123,7 @@ def stream_vegetation_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
     """The momentum gold table, rebuilt from history and continued by the push feed."""
     lake, strategy = new_lake(spark), strategies.momentum()
-    live_strategy(Landing(spark, data_dir), lake, strategy).catch_up()
+    live_strategies(Landing(spark, data_dir), lake, strategy).catch_up()
     return stored_bars(lake, strategy, END, PRICES, VOLUME, AVERAGES, LIVE)
 
 
@@ -137,7 +132,7 @@ def live_gas_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = Landing(spark, data_dir)
     lake = lake_with(landing, catalog.SILVER_GAS)
     strategy = strategies.gas_overlay(lake)
-    live_strategy(landing, lake, strategy).catch_up()
+    live_strategies(landing, lake, strategy).catch_up()
     return stored_bars(lake, strategy, PRICES, VOLUME, GAS, AVERAGES, LIVE)
 
 
@@ -146,16 +141,15 @@ def live_ml_signal_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = new_lake(spark)
     save_model(lake, SUPPLIED_MODEL, CLOCK)
     strategy = strategies.ml_signal(lake)
-    feed = JsonFeed(spark, lake.feed_path(strategy.name))
-    live_strategy(Landing(spark, data_dir), lake, strategy, feed.publish).catch_up()
-    return feed.read()
+    live_strategies(Landing(spark, data_dir), lake, strategy).catch_up()
+    return feed_of(lake, strategy).read()
 
 
 def live_fx_polled(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly quote gold table as the broker's polls build it."""
     landing = Landing(spark, data_dir)
     lake, strategy = lake_with(landing, catalog.SILVER_SPLICED), strategies.fx()
-    live_strategy(landing, lake, strategy).catch_up()
+    live_strategies(landing, lake, strategy).catch_up()
     return stored_bars(lake, strategy, END, PRICES, AVERAGES, LIVE)
 
 
@@ -164,7 +158,7 @@ def live_macro_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = Landing(spark, data_dir)
     lake = lake_with(landing, catalog.SILVER_SPLICED, catalog.SILVER_MACRO)
     strategy = strategies.macro_overlay(lake)
-    live_strategy(landing, lake, strategy).catch_up()
+    live_strategies(landing, lake, strategy).catch_up()
     return stored_bars(lake, strategy, PRICES, AVERAGES, RATE, LIVE)
 
 
@@ -174,5 +168,5 @@ def live_crop_stress(spark: SparkSession, data_dir: str) -> DataFrame:
     sources = (catalog.SILVER_SPLICED, catalog.SILVER_WEATHER, catalog.SILVER_ACREAGE)
     lake = lake_with(landing, *sources)
     strategy = strategies.crop_stress(lake)
-    live_strategy(landing, lake, strategy).catch_up()
+    live_strategies(landing, lake, strategy).catch_up()
     return stored_bars(lake, strategy, PRICES, STRESS, LIVE)

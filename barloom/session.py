@@ -21,6 +21,8 @@ RECOMMENDED_SETTINGS = {
     "spark.checkpoint.compress": "true",
     # Streams checkpoint a few frames in every micro-batch; Spark drops those no longer used.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A micro-batch compiles more classes than the default cache holds; the next needs the same.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
@@ -28,6 +30,8 @@ RECOMMENDED_SETTINGS = {
 # Lookups hold a key and a few numbers per row, so this many rows stay in the tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000
 
+_MAX_PARALLEL_JOBS = 8
+
 _materialised: WeakSet[DataFrame] = WeakSet()
 
 
@@ -109,6 +113,6 @@ def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
 def in_parallel(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark jobs side by side and return their results in order."""
     shared_dir(spark)
-    with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=_MAX_PARALLEL_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [job.result() for job in running]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import VariantType
 
 from barloom.functions.parsing import epoch_instant, iso_instant, number
 from barloom.functions.values import null_to_nan
@@ -52,11 +53,13 @@ def decode_snapshots(snapshots: DataFrame) -> DataFrame:
 
 def decode_candles(responses: DataFrame) -> DataFrame:
     """Uncleaned fee candles, timed by ISO text or epoch seconds, or else by their arrival."""
-    schema = json_object("timestamp", "samples", gasPrice=json_object(*PRICES))
+    schema = json_object("samples", timestamp=VariantType(), gasPrice=json_object(*PRICES))
     candle = F.col("record")
-    stamp, prices = candle["timestamp"], candle["gasPrice"]
+    stamp, prices = candle["timestamp"].cast("string"), candle["gasPrice"]
+    is_count = (F.schema_of_variant(candle["timestamp"]) != "STRING") | stamp.rlike(r"^\d+$")
+    seconds = F.when(is_count, number(stamp))
     ts = F.when(stamp.isNull(), F.col("ingested_at")).otherwise(
-        F.coalesce(iso_instant(stamp, zone_required=True), epoch_instant(number(stamp)))
+        F.coalesce(iso_instant(stamp, zone_required=True), epoch_instant(seconds))
     )
     return json_records(feed_payloads(responses, CANDLE_FEED), ["candles"], schema).select(
         *ENVELOPE,

@@ -60,7 +60,9 @@ class Folder:
         return Folder(self._spark, f"{self.path}/{name}")
 
     def has(self, name: str = "") -> bool:
-        """Whether something of this name lies inside; without a name, whether the folder exists."""
+        """Whether the folder exists and holds this name, in which ``*`` stands for any text."""
+        if "*" in name:
+            return bool(self._system.globStatus(self._locate(name)))
         return self._system.exists(self._locate(name))
 
     def names(self) -> list[str]:

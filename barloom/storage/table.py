@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from barloom.functions.time import from_micros, instant, utc
 from barloom.functions.values import quoted
-from barloom.operators.coverage import Spans
+from barloom.operators.coverage import Spans, high_water_marks
 from barloom.operators.dedupe import SERIES_KEY
 from barloom.operators.explore import select_series
 from barloom.operators.schema import conform, no_rows, with_year_month
@@ -34,6 +34,8 @@ BY_SYMBOL_AND_MONTH = ("symbol", "year", "month")
 
 # Up to this many folders are opened by name. Beyond it the table is listed and Spark prunes it.
 MAX_NAMED_FOLDERS = 2_000
+# A period of up to this many months is opened by a pattern for each, whatever the symbols.
+_MAX_NAMED_MONTHS = 3
 
 _BARE_SERIES = "symbol string, ts timestamp, year int, month int"
 _REWRITES = "_rewrites"
@@ -97,9 +99,7 @@ class Table:
 
         The folders of other symbols are not even listed, and those of other months are not read.
         """
-        by_symbol = symbols and self.spec.layout[0] == "symbol"
-        rows = self._open([(symbol,) for symbol in symbols]) if by_symbol else self.read()
-        rows = rows.where(_in_months(start, end))
+        rows = self._period(start, end, symbols)
         return select_series(rows, symbols, start, end, columns, time=self.spec.time)
 
     def between(self, spans: Spans) -> DataFrame:
@@ -107,8 +107,9 @@ class Table:
         named = None
         if self.spec.layout[0] == "symbol":
             named = _few(_months_of(spans.rows).select(*self.spec.layout))
-        rows = self.read() if named is None else self._open(named)
-        return spans.clip(rows.where(_in_months(spans.start, spans.end)))
+        if named is None:
+            return spans.clip(self._period(spans.start, spans.end))
+        return spans.clip(self._open(named).where(_in_months(spans.start, spans.end)))
 
     def latest(self, n: int, spans: Spans) -> DataFrame:
         """Each symbol's last ``n`` rows before the end of its span.
@@ -129,19 +130,31 @@ class Table:
             return recent
         return materialise(latest_per_key(recent.unionByName(self.between(earlier)), ["symbol"], n))
 
+    def marks(self, symbols: DataFrame, expected_since: datetime | None = None) -> DataFrame:
+        """The high-water mark of each ``symbol`` of these rows; null for one that is not stored."""
+        recently = {"start": instant(expected_since), "end": instant(None)}
+        spans = Spans(symbols.select("symbol").distinct().withColumns(recently))
+        stored = high_water_marks(self.latest(1, spans))
+        return spans.rows.select("symbol").join(stored, "symbol", "left")
+
     def around(self, rows: DataFrame) -> DataFrame:
         """The stored rows in the folders and the period of ``rows``: all that can share a key."""
         layout, time = self.spec.layout, self.spec.time
-        rows = with_year_month(rows, time)
         micros = F.unix_micros(F.col(time).cast("timestamp"))
-        extents = _few(rows.groupBy(*layout).agg(F.min(micros), F.max(micros)))
-        if extents is None:
-            stored, extents = self._folders_of(rows), rows.agg(F.min(micros), F.max(micros)).take(1)
+        folders = (
+            with_year_month(rows, time)
+            .groupBy(*layout)
+            .agg(F.min(micros).alias("first"), F.max(micros).alias("last"))
+        )
+        if (named := _few(folders)) is None:
+            folders = materialise(folders)
+            first, last = map(from_micros, folders.agg(F.min("first"), F.max("last")).first())
+            stored = self._keep_folders(self._period(first, last), folders)
         else:
-            stored = self._open([extent[:-2] for extent in extents])
-        first = min((extent[-2] for extent in extents), default=None)
-        last = max((extent[-1] for extent in extents), default=None)
-        bounds = (instant(from_micros(at)).cast(self.schema[time].dataType) for at in (first, last))
+            first = from_micros(min((folder.first for folder in named), default=None))
+            last = from_micros(max((folder.last for folder in named), default=None))
+            stored = self._open([folder[: len(layout)] for folder in named])
+        bounds = (instant(bound).cast(self.schema[time].dataType) for bound in (first, last))
         return stored.where(F.col(time).between(*bounds))
 
     def missing(self, rows: DataFrame) -> DataFrame:
@@ -165,12 +178,11 @@ class Table:
 
         New rows are appended. Only a folder in which a stored row really changes is rewritten.
         """
-        rows = self._shape(rows)
         if not self.exists():
-            self._append(rows)
+            self._append(self._shape(rows))
             return
+        rows, keys = self._shape(materialise(rows)), list(self.spec.keys)
         self._finish_rewrites()
-        rows, keys = materialise(rows), list(self.spec.keys)
         whole_row = F.struct(*map(quoted, rows.columns))
         changes = materialise(
             rows.join(self.around(rows).select(*keys, whole_row.alias("_stored")), keys, "left")
@@ -222,16 +234,34 @@ class Table:
             schema = schema.add(level, "string" if level == "symbol" else "integer")
         return StructType(sorted(schema, key=lambda field: field.name != "symbol"))
 
+    def _period(
+        self, start: datetime | None, end: datetime | None, symbols: Sequence[str] = ()
+    ) -> DataFrame:
+        """The rows in the folders of these months and symbols, listing as little else as can be."""
+        months: list[dict[str, int]] = [{}]
+        if start is not None and end is not None:
+            numbers = range(_month_number(start), _month_number(end) + 1)
+            if len(numbers) <= _MAX_NAMED_MONTHS:
+                months = [{"year": number // 12, "month": number % 12 + 1} for number in numbers]
+        folders = [
+            tuple({"symbol": symbol, **month}.get(level) for level in self.spec.layout)
+            for symbol in symbols or [None]
+            for month in months
+        ]
+        return self._open(folders).where(_in_months(start, end))
+
     def _folders_of(self, rows: DataFrame) -> DataFrame:
         """All stored rows of the folders that ``rows`` fall into, and of no others."""
-        layout = list(self.spec.layout)
-        folders = rows.select(*layout).distinct()
-        if (named := _few(folders)) is not None:
-            return self._open(named)
-        return self.read().join(broadcast_if_small(folders), layout, "left_semi")
+        folders = rows.select(*self.spec.layout).distinct()
+        named = _few(folders)
+        return self._keep_folders(self.read(), folders) if named is None else self._open(named)
+
+    def _keep_folders(self, stored: DataFrame, folders: DataFrame) -> DataFrame:
+        """A join on the folder columns, which Spark uses to skip the other folders at run time."""
+        return stored.join(broadcast_if_small(folders), list(self.spec.layout), "left_semi")
 
     def _open(self, folders: Sequence[tuple]) -> DataFrame:
-        """The rows below the given folders, each named by its leading layout values."""
+        """The rows below the given folders, each named by its layout values; None is any."""
         rows = self._load(self._folder, folders)
         for stage in self._unfinished_rewrites():
             staged = self._load(stage, folders)
@@ -239,8 +269,8 @@ class Table:
         return rows
 
     def _load(self, root: Folder, folders: Iterable[tuple], *extra: str) -> DataFrame:
-        names = sorted({self._folder_name(values) for values in folders})
-        paths = [f"{root.path}/{name}" for name in names if root.has(name)]
+        patterns = sorted({self._pattern(values) for values in folders})
+        paths = [f"{root.path}/{pattern}" for pattern in patterns if root.has(pattern)]
         if not paths:
             return no_rows(self.spark, self.schema)
         rows = self.spark.read.schema(self.schema).option("basePath", root.path).parquet(*paths)
@@ -249,12 +279,14 @@ class Table:
             rows = rows.withColumn("symbol", from_folder_name(F.col("symbol")))
         return rows
 
-    def _folder_name(self, values: tuple) -> str:
-        return "/".join(
-            f"{level}={symbol_folder_name(value) if level == 'symbol' else value}"
+    def _pattern(self, values: tuple) -> str:
+        names = [
+            f"{level}={'*' if value is None else symbol_folder_name(str(value))}"
             for level, value in zip(self.spec.layout, values, strict=False)
-            if value is not None
-        )
+        ]
+        while names and names[-1].endswith("*"):
+            names.pop()
+        return "/".join(names)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         layout = self.spec.layout
@@ -310,14 +342,18 @@ def _few(folders: DataFrame) -> list[Row] | None:
     return named if len(named) <= MAX_NAMED_FOLDERS else None
 
 
+def _month_number(moment: datetime) -> int:
+    return utc(moment).year * 12 + utc(moment).month - 1
+
+
 def _in_months(start: datetime | None, end: datetime | None) -> Column:
     """A test on the folder columns, which Spark cannot derive from a test on the time."""
-    month = F.col("year") * 12 + F.col("month")
+    month_number = F.expr("year * 12 + month - 1")
     test = F.lit(True)
     if start is not None:
-        test &= month >= utc(start).year * 12 + utc(start).month
+        test &= month_number >= _month_number(start)
     if end is not None:
-        test &= month <= utc(end).year * 12 + utc(end).month
+        test &= month_number <= _month_number(end)
     return test
 
 

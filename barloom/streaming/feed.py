@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.functions.values import finite_or_null
+from barloom.functions.values import finite_or_null, quoted
 from barloom.operators.dedupe import SERIES_KEY
 from barloom.operators.schema import no_rows
 from barloom.storage.folders import Folder, append_options
@@ -26,7 +26,7 @@ class JsonFeed:
 
     spark: SparkSession
     path: str
-    measures: Sequence[str] = ("close", "ml_signal")
+    measures: Sequence[str]
 
     def publish(self, bars: DataFrame, batch_id: int) -> None:
         """Write the bars that an earlier attempt at this micro-batch has not written already."""
@@ -50,7 +50,7 @@ class JsonFeed:
             lines = self.spark.read.text(folder.path)
         else:
             lines = no_rows(self.spark, "value string")
-        measures = ", ".join(f"`{name}` double" for name in self.measures)
+        measures = ", ".join(f"{quoted(name)} double" for name in self.measures)
         message = F.from_json("value", f"symbol string, timestamp timestamp, {measures}")
         return lines.select(F.inline(F.array(message)), F.col("value").alias("payload")).toDF(
             *SERIES_KEY, *self.measures, "payload"

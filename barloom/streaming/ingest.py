@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.operators.arrivals import advancing
-from barloom.operators.coverage import high_water_marks
 from barloom.operators.dedupe import SERIES_KEY
 from barloom.plans.ingest import load_payloads, report_unreadable, store, store_silver
 from barloom.plans.prices import load_quote_bars
@@ -87,14 +86,14 @@ def macro_loader(
         kept = materialise(first_records_and_failures(batch))
         report_unreadable(lake, catalog.BRONZE_MACRO.name, kept)
         polled = usable(kept)
-        marks = broadcast_if_small(high_water_marks(lake.read(catalog.SILVER_MACRO)))
+        marks = broadcast_if_small(lake.table(catalog.SILVER_MACRO).marks(polled))
         newer = polled.join(marks, "symbol", "left").where(
             F.col("last_ts").isNull() | (F.col("ts") > F.col("last_ts"))
         )
         store(lake, materialise(advancing(newer.select(*polled.columns))), catalog.BRONZE_MACRO)
         # Silver is filled from bronze, because half a silver write has already moved the marks.
-        kept = lake.table(catalog.BRONZE_MACRO).around(polled)
-        store_silver(lake, kept.join(polled, list(SERIES_KEY), "left_semi"), catalog.SILVER_MACRO)
+        bronze = lake.table(catalog.BRONZE_MACRO).around(polled)
+        store_silver(lake, bronze.join(polled, list(SERIES_KEY), "left_semi"), catalog.SILVER_MACRO)
 
     decoded = macro.decode_releases(responses, last_day=last_day, release=release)
     return LiveJob(lake, "load/macro", decoded, process)

@@ -1,35 +1,36 @@
-"""The built-in live jobs, wired to a landing zone."""
+"""The live price jobs, wired to a landing zone."""
 
 from __future__ import annotations
 
 from functools import partial
 
+from pyspark.sql import DataFrame
+
 from barloom.plans.gold import Strategy
 from barloom.sources import broker, exchange
 from barloom.sources.landing import Landing
 from barloom.storage import Lake, catalog
-from barloom.streaming.polled import polled_strategy
-from barloom.streaming.pushed import Publisher, gap_filler, pushed_strategy
+from barloom.streaming.polled import polled_strategies
+from barloom.streaming.pushed import gap_filler, pushed_strategies
 from barloom.streaming.runner import LiveJob
 
 
+def pushed_candles(landing: Landing) -> DataFrame:
+    return exchange.decode_messages(landing.stream("kline_messages"))
+
+
 def live_gap_filler(landing: Landing, lake: Lake) -> LiveJob:
     """Store the landed push feed, with its jumps filled from the landed history."""
-    candles = exchange.decode_messages(landing.stream("kline_messages"))
-    return gap_filler(lake, candles, partial(landing.read, "exchange_bars"))
-
-
-def live_strategy(
-    landing: Landing, lake: Lake, strategy: Strategy, publish: Publisher | None = None
-) -> LiveJob:
-    """Run a strategy on the feed behind its source: exchange pushes or the broker's polls."""
-    if strategy.source == catalog.SILVER_EXCHANGE:
-        candles = exchange.decode_messages(landing.stream("kline_messages"))
-        history = partial(landing.read, "exchange_bars")
-        return pushed_strategy(lake, candles, strategy, history=history, publish=publish)
-    if strategy.source != catalog.SILVER_SPLICED:
-        raise ValueError(f"no live feed supplies the table {strategy.source.name!r}")
-    if publish:
-        raise ValueError("only strategies on the push feed publish their bars")
-    quotes = broker.decode_pages(landing.stream("price_pages"), landing.read("instruments"))
-    return polled_strategy(lake, quotes, strategy)
+    return gap_filler(lake, pushed_candles(landing), partial(landing.read, "exchange_bars"))
+
+
+def live_strategies(landing: Landing, lake: Lake, *strategies: Strategy) -> LiveJob:
+    """Run strategies on the feed behind their source: exchange pushes or the broker's polls.
+
+    Strategies that share a source belong in one job, which is then that table's only writer.
+    """
+    if strategies and strategies[0].source == catalog.SILVER_SPLICED:
+        quotes = broker.decode_pages(landing.stream("price_pages"), landing.read("instruments"))
+        return polled_strategies(lake, quotes, *strategies)
+    history = partial(landing.read, "exchange_bars")
+    return pushed_strategies(lake, pushed_candles(landing), *strategies, history=history)

@@ -17,7 +17,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from barloom.session import broadcast_if_small, materialise
 
-_MARKS = ("earliest", "previous", "latest")
+_MARKS = ("earliest", "previous")
 
 
 def _extremes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -34,7 +34,7 @@ def _advance(
     for chunk in extremes:
         seen += [int(chunk["at_min"].min()), int(chunk["at_max"].max())]
     state.update((min(seen), max(seen)))
-    yield pd.DataFrame([(*key, min(seen), previous, max(seen))], columns=["symbol", *_MARKS])
+    yield pd.DataFrame([(*key, min(seen), previous)], columns=["symbol", *_MARKS])
 
 
 def with_marks(stream: DataFrame, time: Column) -> DataFrame:
@@ -49,7 +49,7 @@ def with_marks(stream: DataFrame, time: Column) -> DataFrame:
         .groupBy("symbol")
         .applyInPandasWithState(
             _advance,
-            outputStructType="symbol string, earliest long, previous long, latest long",
+            outputStructType="symbol string, earliest long, previous long",
             stateStructType="earliest long, latest long",
             outputMode="append",
             timeoutConf=GroupStateTimeout.NoTimeout,
@@ -64,8 +64,8 @@ def with_marks(stream: DataFrame, time: Column) -> DataFrame:
 def split_marks(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     """A micro-batch's own rows, and a lookup of marks by symbol.
 
-    ``earliest`` and ``latest`` span all times so far. ``previous`` is the latest one before this
-    micro-batch, null for a symbol that is new in it.
+    ``earliest`` is the least time so far. ``previous`` is the greatest before this micro-batch,
+    null for a symbol that is new in it.
     """
     batch = materialise(batch)
     is_mark = F.col("_marks").isNotNull()

@@ -1,28 +1,36 @@
-"""Live strategies on the broker's overlapping polls."""
+"""Live strategies on the broker's overlapping polls.
+
+The rules speak of one page at a time, but a micro-batch may hold days of pages. So every minute
+and every bar is given a *moment* in the arrival order of pages, and a bar takes the minutes whose
+moment is not after its own.
+"""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.time import MINUTE, floor_time, shift
+from barloom.functions.time import MINUTE, Timeframe, floor_time, shift
 from barloom.operators.bars import resample
 from barloom.operators.cleaning import PRICES, clean
 from barloom.operators.coverage import Spans
 from barloom.operators.dedupe import SERIES_KEY, first_arrival
-from barloom.plans.gold import Strategy, append_bars, stamp_bars
+from barloom.plans.gold import Strategy, stamp_bars
 from barloom.plans.ingest import report_unreadable, store
 from barloom.session import in_parallel, materialise
 from barloom.sources.payloads import usable
 from barloom.storage import Lake, catalog
+from barloom.streaming.emit import IS_NEWS, emit_bars, job_name
 from barloom.streaming.marks import split_marks, with_marks
 from barloom.streaming.runner import LiveJob
 
-_LOWEST_ID = -(2**63)
+_BAR_KEY = ["symbol", "bar"]
 
 
-def polled_strategy(lake: Lake, quotes: DataFrame, strategy: Strategy) -> LiveJob:
-    """Run a strategy on decoded broker ``quotes``: store new minutes, and build each bar once.
+def polled_strategies(lake: Lake, quotes: DataFrame, *strategies: Strategy) -> LiveJob:
+    """Run strategies on decoded broker ``quotes``: store new minutes, and build each bar once.
 
     A minute that was still forming when its page was received is ignored, and stored minutes win.
 
@@ -30,110 +38,110 @@ def polled_strategy(lake: Lake, quotes: DataFrame, strategy: Strategy) -> LiveJo
     Each later page builds the bar that ended last, if that has minutes and is not built yet. A bar
     takes the minutes that are stored at that point, and later ones never revise it.
     """
+    name = job_name(strategies, catalog.SILVER_SPLICED)
     ended = shift("ts", MINUTE) <= F.col("ingested_at")
 
-    def process(batch: DataFrame, _: int) -> None:
+    def process(batch: DataFrame, batch_id: int) -> None:
         decoded, marks = split_marks(batch)
         entries = usable(decoded).where(ended)
-        minutes = materialise(first_arrival(entries))
+        minutes, pages, _ = in_parallel(
+            lake.spark,
+            lambda: materialise(first_arrival(entries)),
+            lambda: materialise(_pages(entries, marks)),
+            lambda: report_unreadable(lake, catalog.BRONZE_BROKER.name, decoded),
+        )
         # Bars are fixed before any write, while silver still shows what each page found there.
-        bars = materialise(_due_bars(lake, strategy, entries, minutes, marks))
+        due = in_parallel(
+            lake.spark, *(partial(_due_bars, lake, each, pages, minutes) for each in strategies)
+        )
         in_parallel(
             lake.spark,
-            lambda: append_bars(lake, strategy, bars),
-            lambda: store(lake, minutes, catalog.BRONZE_BROKER, strategy.source),
-            lambda: report_unreadable(lake, catalog.BRONZE_BROKER.name, decoded),
+            lambda: store(lake, minutes, catalog.BRONZE_BROKER, catalog.SILVER_SPLICED),
+            *(
+                partial(emit_bars, lake, strategy, bars, batch_id)
+                for strategy, bars in zip(strategies, due, strict=True)
+            ),
         )
 
-    stream = with_marks(quotes, F.when(ended, F.col("ingested_at")))
-    return LiveJob(lake, f"polled/{strategy.gold.name}", stream, process)
+    return LiveJob(lake, name, with_marks(quotes, F.when(ended, F.col("ingested_at"))), process)
 
 
-def _moment(received_at: Column, page_id: Column) -> Column:
-    """A place in the arrival order of pages."""
-    return F.struct(received_at.alias("received_at"), page_id.alias("page_id"))
+def _moment(received_at: Column | None, page_id: Column | None = None) -> Column:
+    """A place in the arrival order. Nulls sort first: no id means before all pages of that time."""
+    return F.struct(
+        F.lit(received_at).cast("timestamp").alias("received_at"),
+        F.lit(page_id).cast("long").alias("page_id"),
+    )
 
 
-def _page() -> Column:
+def _own_page() -> Column:
     return _moment(F.col("ingested_at"), F.col("payload_id"))
 
 
-def _due_bars(
-    lake: Lake, strategy: Strategy, entries: DataFrame, minutes: DataFrame, marks: DataFrame
-) -> DataFrame:
-    """The stamped bars that this micro-batch's pages build, as if taken one page at a time."""
+def _pages(entries: DataFrame, marks: DataFrame) -> DataFrame:
+    """Per symbol, the moment of each ``page`` and the moment at which it had ``started_up``."""
+    started_up = _moment(shift(floor_time("earliest", MINUTE), MINUTE))
+    pages = entries.select("symbol", _own_page().alias("page")).distinct().join(marks, "symbol")
+    return pages.select("symbol", "page", started_up.alias("started_up"))
+
+
+def _due_bars(lake: Lake, strategy: Strategy, pages: DataFrame, minutes: DataFrame) -> DataFrame:
+    """The stamped bars that these pages build."""
     timeframe = strategy.timeframe
-    first_minute = floor_time("earliest", MINUTE)
-    started_up = _moment(shift(first_minute, MINUTE), F.lit(_LOWEST_ID))
-    pages = materialise(
-        entries.select("symbol", _page().alias("page"))
-        .distinct()
-        .join(marks, "symbol")
-        .select(
-            "symbol",
-            "page",
-            timeframe.last_ended(F.col("page.received_at")).alias("bar"),
-            (F.col("page") < started_up).alias("starts_up"),
-        )
-    )
+    pages = pages.withColumn("bar", timeframe.last_ended(F.col("page.received_at")))
     spans = Spans(
-        pages.groupBy("symbol").agg(
-            F.when(~F.bool_or("starts_up"), F.min("bar")).alias("start"),
+        pages.groupBy("symbol", "started_up").agg(
+            F.when(F.bool_and(F.col("page") > F.col("started_up")), F.min("bar")).alias("start"),
             timeframe.end(F.max("bar")).alias("end"),
         )
     )
+    stored = lake.table(strategy.source).between(spans)
     known = materialise(
-        _with_arrival(lake.table(strategy.source).between(spans), spans.clip(minutes))
-        .join(marks.select("symbol", "earliest"), "symbol")
-        .withColumn("bar", timeframe.start("ts"))
+        _with_arrival(stored, spans.clip(minutes)).withColumn("bar", timeframe.start("ts"))
     )
+    builds = _builds(spans, known, pages, timeframe)
+    if (gold := lake.table(strategy.gold)).exists():
+        running = Spans(spans.rows.where(F.col("start").isNotNull()))
+        built = gold.between(running).select("symbol", F.col("ts").alias("bar"))
+        builds = builds.join(built, _BAR_KEY, "left_anti")
 
-    # A bar can be built from the moment that it has a minute: at start-up if it had ended by
-    # then, and otherwise by the first page that asks for it.
-    has_minutes = known.groupBy("symbol", "earliest", "bar").agg(F.min("arrival").alias("since"))
-    at_start_up = (timeframe.end("bar") <= first_minute) & (F.col("since") < started_up)
-    can_build = ~F.col("starts_up") & (F.col("page") >= F.col("since"))
-    builds = (
-        has_minutes.join(pages, ["symbol", "bar"], "left")
-        .groupBy("symbol", "earliest", "bar", "since")
-        .agg(F.min(F.when(can_build, F.col("page"))).alias("first_page"))
-        .select(
-            "symbol",
-            "bar",
-            F.when(at_start_up, started_up).otherwise(F.col("first_page")).alias("built"),
-            (~at_start_up).alias("live"),
-        )
-    )
-    builds = materialise(_not_built_yet(lake, strategy, builds, spans))
-    visible = known.join(builds, ["symbol", "bar"]).where(F.col("arrival") <= F.col("built"))
-    bars = resample(visible, timeframe).join(
-        builds.withColumnRenamed("bar", "ts"), list(SERIES_KEY)
-    )
-    return stamp_bars(bars, timeframe, F.col("built.received_at"), F.col("live")).drop("built")
+    visible = known.join(builds, _BAR_KEY).where(F.col("arrival") <= F.col("built"))
+    visible = visible.withColumn("built_at", F.col("built.received_at"))
+    bars = resample(visible, timeframe, keep=["bar", "built_at", "live"])
+    stamped = stamp_bars(bars, timeframe, F.col("built_at"), F.col("live"))
+    return materialise(stamped.withColumn(IS_NEWS, F.col("live")).drop("bar", "built_at"))
 
 
 def _with_arrival(stored: DataFrame, polled: DataFrame) -> DataFrame:
-    """Stored and polled minutes as silver will hold them, with the ``arrival`` of each.
+    """Stored and polled minutes as silver will hold them, with the moment of each one's arrival.
 
-    A minute stored before this micro-batch has an arrival of nulls, which sorts first. One that an
-    interrupted attempt at this micro-batch stored has its page's ``ingested_at``, and counts as
-    arriving with that page again.
+    A minute that an interrupted attempt at this micro-batch stored has its page's ``ingested_at``,
+    and counts as arriving with that page again. Any other stored minute was there all along.
     """
     old = stored.select(*SERIES_KEY, F.struct(*PRICES, "ingested_at").alias("old"))
     is_old = F.col("old").isNotNull() & ~F.col("old.ingested_at").eqNullSafe(F.col("ingested_at"))
-    long_ago = _moment(F.lit(None).cast("timestamp"), F.lit(None).cast("long"))
     return old.join(clean(polled), list(SERIES_KEY), "full").select(
         *SERIES_KEY,
         *(F.coalesce(F.col("old")[name], name).alias(name) for name in PRICES),
-        F.when(is_old, long_ago).otherwise(_page()).alias("arrival"),
+        F.when(is_old, _moment(None)).otherwise(_own_page()).alias("arrival"),
     )
 
 
-def _not_built_yet(lake: Lake, strategy: Strategy, builds: DataFrame, spans: Spans) -> DataFrame:
-    """Drop the bars that gold has, except for the symbols that are starting up."""
-    gold = lake.table(strategy.gold)
-    if not gold.exists():
-        return builds
-    running = Spans(spans.rows.where(F.col("start").isNotNull()))
-    built = gold.between(running).select("symbol", F.col("ts").alias("bar"))
-    return builds.join(built, ["symbol", "bar"], "left_anti")
+def _builds(spans: Spans, known: DataFrame, pages: DataFrame, timeframe: Timeframe) -> DataFrame:
+    """Per bar, the moment at which it is ``built``, if any, and whether it is then ``live``.
+
+    Once a bar has a minute, start-up builds it if it had ended by then. Otherwise the first later
+    page that asks for it does.
+    """
+    page, since, started_up = F.col("page"), F.col("since"), F.col("started_up")
+    at_start_up = (since < started_up) & (timeframe.end("bar") < started_up["received_at"])
+    by_page = F.when((page > started_up) & (page >= since), page)
+    return (
+        spans.attach(known.groupBy(*_BAR_KEY).agg(F.min("arrival").alias("since")))
+        .join(pages.drop("started_up"), _BAR_KEY, "left")
+        .groupBy(*_BAR_KEY)
+        .agg(
+            F.min(F.when(at_start_up, started_up).otherwise(by_page)).alias("built"),
+            F.bool_and(~at_start_up).alias("live"),
+        )
+    )

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.time import MINUTE, shift
@@ -13,69 +13,17 @@ from barloom.operators.arrivals import advancing, bar_closings
 from barloom.operators.bars import resample
 from barloom.operators.coverage import Spans
 from barloom.operators.dedupe import SERIES_KEY, first_arrival, union_all
-from barloom.plans.gold import Strategy, append_bars, stored_tail
+from barloom.plans.gold import Strategy, stored_tail
 from barloom.plans.ingest import report_unreadable, store
 from barloom.session import in_parallel, materialise
 from barloom.sources.payloads import usable
 from barloom.storage import Lake, catalog
+from barloom.streaming.emit import IS_NEWS, emit_bars, job_name
 from barloom.streaming.marks import split_marks, with_marks
 from barloom.streaming.runner import LiveJob
 
 # Returns the candles that the history service has delivered so far, repeats included.
 History = Callable[[], DataFrame]
-# Takes the bars that one micro-batch closed and its id. It sees them again if the batch is rerun.
-Publisher = Callable[[DataFrame, int], None]
-
-
-@dataclass(frozen=True)
-class _Batch:
-    """The candles that one micro-batch adds to their series, and each symbol's marks."""
-
-    decoded: DataFrame
-    accepted: DataFrame
-    marks: DataFrame
-
-    @classmethod
-    def of(cls, batch: DataFrame) -> _Batch:
-        decoded, marks = split_marks(batch)
-        previous = F.col("previous")
-        newer = (
-            usable(decoded)
-            .join(marks.select("symbol", "previous"), "symbol")
-            .where(previous.isNull() | (F.col("ts") > previous))
-        )
-        accepted = advancing(newer).withColumn("previous_ts", F.coalesce("previous_ts", previous))
-        return cls(decoded, materialise(accepted.drop("previous")), marks)
-
-    def missed_minutes(self, history: History, from_the_beginning: bool) -> DataFrame | None:
-        """History's minutes between accepted candles and, if asked for, before a symbol's first.
-
-        A symbol's gaps are covered by a single span, less the accepted candles inside it. That is
-        two equi-joins, where matching each gap would be a range join.
-        """
-        previous = F.col("previous_ts")
-        after_gap = F.coalesce(F.col("ts") > shift(previous, MINUTE), F.lit(from_the_beginning))
-        start = F.when(F.bool_and(previous.isNotNull()), shift(F.min(previous), MINUTE))
-        gaps = Spans(
-            self.accepted.where(after_gap)
-            .groupBy("symbol")
-            .agg(start.alias("start"), F.max("ts").alias("end"))
-        )
-        if gaps.count == 0:
-            return None
-        delivered = first_arrival(gaps.clip(history()))
-        return delivered.join(self.accepted, list(SERIES_KEY), "left_anti")
-
-    def store_minutes(self, lake: Lake, history: History | None, from_the_beginning: bool) -> None:
-        def write() -> None:
-            minutes = [self.accepted.withColumn("filled", F.lit(False))]
-            missed = self.missed_minutes(history, from_the_beginning) if history else None
-            if missed is not None:
-                minutes.append(missed.withColumn("filled", F.lit(True)))
-            rows = union_all(minutes) if missed is None else materialise(union_all(minutes))
-            store(lake, rows, catalog.BRONZE_EXCHANGE, catalog.SILVER_EXCHANGE)
-
-        in_parallel(lake.spark, write, lambda: report_unreadable(lake, "push_feed", self.decoded))
 
 
 def gap_filler(lake: Lake, candles: DataFrame, history: History) -> LiveJob:
@@ -85,21 +33,19 @@ def gap_filler(lake: Lake, candles: DataFrame, history: History) -> LiveJob:
     """
 
     def process(batch: DataFrame, _: int) -> None:
-        _Batch.of(batch).store_minutes(lake, history, from_the_beginning=False)
+        _store_minutes(lake, batch, history, from_the_beginning=False)
 
     return LiveJob(lake, "gap_filler", with_marks(candles, F.col("ts")), process)
 
 
-def pushed_strategy(
+def pushed_strategies(
     lake: Lake,
     candles: DataFrame,
-    strategy: Strategy,
-    *,
+    *strategies: Strategy,
     history: History | None = None,
     warm_start: bool = False,
-    publish: Publisher | None = None,
 ) -> LiveJob:
-    """Run a strategy on decoded ``candles``: store minutes, and write each bar as it closes.
+    """Run strategies on decoded ``candles``: store minutes, and write each bar as it closes.
 
     A bar closes with its symbol's first candle at or after its last minute. The open bar waits in
     silver and the features in gold, so a restart in the middle of a bar loses nothing.
@@ -108,52 +54,97 @@ def pushed_strategy(
     minutes, and its gold bars are rebuilt from silver. With ``warm_start`` its stored gold bars
     are kept and continued instead. Bars that ended before that candle are never published.
     """
+    name = job_name(strategies, catalog.SILVER_EXCHANGE)
 
-    def process(rows: DataFrame, batch_id: int) -> None:
-        batch = _Batch.of(rows)
-        batch.store_minutes(lake, history, from_the_beginning=True)
-        spans = _closed_spans(lake, strategy, batch.marks, warm_start)
-        stored = append_bars(lake, strategy, _closed_bars(lake, strategy, batch, spans))
-        if publish and stored is not None:
-            streamed = strategy.timeframe.last_minute("ts") >= F.col("earliest")
-            news = stored.join(batch.marks, "symbol").where(streamed).select(*stored.columns)
-            publish(news, batch_id)
+    def process(batch: DataFrame, batch_id: int) -> None:
+        accepted = _store_minutes(lake, batch, history, from_the_beginning=True)
 
-    return LiveJob(lake, f"pushed/{strategy.gold.name}", with_marks(candles, F.col("ts")), process)
+        def extend(strategy: Strategy) -> None:
+            emit_bars(lake, strategy, _closed_bars(lake, strategy, accepted, warm_start), batch_id)
 
+        in_parallel(lake.spark, *(partial(extend, strategy) for strategy in strategies))
 
-def _closed_spans(lake: Lake, strategy: Strategy, marks: DataFrame, warm_start: bool) -> Spans:
-    """Per symbol, from its first bar that is not built yet to the bar that is still open."""
-    timeframe = strategy.timeframe
-    spans = marks.select(
-        "symbol",
-        timeframe.start(shift("previous", MINUTE)).alias("start"),
-        timeframe.start(shift("latest", MINUTE)).alias("end"),
+    return LiveJob(lake, name, with_marks(candles, F.col("ts")), process)
+
+
+def _store_minutes(
+    lake: Lake, batch: DataFrame, history: History | None, from_the_beginning: bool
+) -> DataFrame:
+    """Store a micro-batch's accepted candles and the minutes they skipped; return the former."""
+    decoded, marks = split_marks(batch)
+    previous = F.col("previous")
+    newer = (
+        usable(decoded)
+        .join(marks.select("symbol", previous), "symbol")
+        .where(previous.isNull() | (F.col("ts") > previous))
     )
-    starting = marks.where(F.col("previous").isNull()).select(
-        "symbol", timeframe.start("earliest").alias("end")
+    accepted = materialise(
+        advancing(newer).withColumn("previous_ts", F.coalesce("previous_ts", previous))
     )
-    if warm_start and (tail := stored_tail(lake, strategy, starting)) is not None:
-        reached = tail.groupBy("symbol").agg(timeframe.end(F.max("ts")).alias("reached"))
-        spans = spans.join(reached, "symbol", "left")
-        spans = spans.withColumn("start", F.coalesce("start", "reached"))
-    return Spans(spans.where(F.col("start").isNull() | (F.col("start") < F.col("end"))))
+
+    def write() -> None:
+        minutes = accepted.withColumn("filled", F.lit(False))
+        if history and (gaps := _gap_spans(accepted, from_the_beginning)).count:
+            delivered = first_arrival(gaps.clip(history())).withColumn("filled", F.lit(True))
+            missed = delivered.join(accepted, list(SERIES_KEY), "left_anti")
+            minutes = union_all([minutes, materialise(missed)])
+        store(lake, minutes, catalog.BRONZE_EXCHANGE, catalog.SILVER_EXCHANGE)
+
+    report = partial(report_unreadable, lake, catalog.BRONZE_EXCHANGE.name, decoded)
+    in_parallel(lake.spark, write, report)
+    return accepted
 
 
-def _closed_bars(lake: Lake, strategy: Strategy, batch: _Batch, spans: Spans) -> DataFrame:
-    """The stamped bars in these spans. One made wholly of history has no latency."""
+def _before_all() -> Column:
+    """The time of the candle before a group of accepted ones; null if the symbol's first is in."""
+    return F.min_by("previous_ts", "ts")
+
+
+def _gap_spans(accepted: DataFrame, from_the_beginning: bool) -> Spans:
+    """Per symbol, one span over all its jumps and, if asked for, the time before its first candle.
+
+    Such a span less the accepted candles takes two equi-joins; each gap by itself, a range join.
+    """
+    jumps = F.coalesce(F.col("ts") > shift("previous_ts", MINUTE), F.lit(from_the_beginning))
+    bounds = (shift(_before_all(), MINUTE).alias("start"), F.max("ts").alias("end"))
+    return Spans(accepted.where(jumps).groupBy("symbol").agg(*bounds))
+
+
+def _closed_spans(lake: Lake, strategy: Strategy, accepted: DataFrame, warm_start: bool) -> Spans:
+    """Per symbol, from its first bar that is not built yet to the bar that is still open."""
+    timeframe = strategy.timeframe
+    spans = accepted.groupBy("symbol").agg(
+        timeframe.start(shift(_before_all(), MINUTE)).alias("start"),
+        timeframe.start(shift(F.max("ts"), MINUTE)).alias("end"),
+        timeframe.start(F.coalesce(_before_all(), F.min("ts"))).alias("streamed_since"),
+        F.max("ingested_at").alias("received_at"),
+    )
+    start = F.col("start")
+    if warm_start:
+        starting = spans.where(start.isNull()).selectExpr("symbol", "streamed_since AS end")
+        if (tail := stored_tail(lake, strategy, starting)) is not None:
+            reached = tail.groupBy("symbol").agg(timeframe.end(F.max("ts")).alias("reached"))
+            spans = spans.join(reached, "symbol", "left")
+            spans = spans.withColumn("start", F.coalesce(start, "reached")).drop("reached")
+    return Spans(spans.where(start.isNull() | (start < F.col("end"))))
+
+
+def _closed_bars(
+    lake: Lake, strategy: Strategy, accepted: DataFrame, warm_start: bool
+) -> DataFrame:
+    """The stamped bars that these candles close. One made wholly of history has no latency."""
     timeframe = strategy.timeframe
-    received = batch.accepted.groupBy("symbol").agg(F.max("ingested_at").alias("received_at"))
+    spans = _closed_spans(lake, strategy, accepted, warm_start)
+    bars = resample(lake.table(strategy.source).between(spans), timeframe)
     return (
-        resample(lake.table(strategy.source).between(spans), timeframe)
-        .join(bar_closings(batch.accepted, timeframe), list(SERIES_KEY), "left")
-        .join(received, "symbol")
-        .withColumns(
-            {
-                "ts_close": timeframe.end("ts"),
-                "ingested_at": F.coalesce("ingested_at", "received_at"),
-                "live": F.coalesce("live", F.lit(False)),
-            }
+        spans.attach(bars)
+        .join(bar_closings(accepted, timeframe), list(SERIES_KEY), "left")
+        .select(
+            *bars.columns,
+            timeframe.end("ts").alias("ts_close"),
+            F.coalesce("ingested_at", "received_at").alias("ingested_at"),
+            F.coalesce("live", F.lit(False)).alias("live"),
+            "latency_ms",
+            (F.col("ts") >= F.col("streamed_since")).alias(IS_NEWS),
         )
-        .drop("received_at")
     )

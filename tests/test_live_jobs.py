@@ -1,14 +1,13 @@
 """Live jobs fed in pieces, restarted after each and crashed once, against their SQL statements."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, timedelta
 from itertools import pairwise
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from barloom.plans import feeds, strategies
 from barloom.plans.gold import gold_bars, rebuild_gold
@@ -21,14 +20,15 @@ from barloom.sources.exchange import decode_messages
 from barloom.sources.landing import Landing
 from barloom.storage import Lake, Table, TableSpec, catalog
 from barloom.streaming import ingest
+from barloom.streaming.emit import feed_of
 from barloom.streaming.feed import JsonFeed
 from barloom.streaming.gas import hourly_gas
-from barloom.streaming.jobs import live_gap_filler, live_strategy
-from barloom.streaming.pushed import pushed_strategy
+from barloom.streaming.jobs import live_gap_filler, live_strategies
+from barloom.streaming.pushed import pushed_strategies
 from barloom.streaming.runner import LiveJob, shut_down
 from barloom.streaming.vegetation import curve_updater, stored_curve
 from tests import unruly_feeds
-from tests.builders import MINUTES, at, data_files, frame, land, push_body, rising_minutes
+from tests.builders import MINUTES, NAN, at, data_files, frame, land, push_body, rising_minutes
 from tests.compare import assert_rows, run_sql, tuples
 
 
@@ -54,11 +54,12 @@ class Replay:
         cuts: Sequence[int] | None = None,
         crash_after: TableSpec | None = None,
     ) -> None:
-        """Land the rows piece by piece. The job dies in the second piece, after one write."""
+        """Land the rows piece by piece. In one of the later ones, the job dies after a write."""
         cuts = cuts or [len(rows) // 3, 2 * len(rows) // 3]
-        for piece, (start, end) in enumerate(pairwise([0, *cuts, len(rows)])):
-            land(self.folder, name, rows[start:end])
-            if crash_after and piece == 1:
+        pieces = [rows[start:end] for start, end in pairwise([0, *cuts, len(rows)])]
+        for piece in pieces:
+            land(self.folder, name, piece)
+            if crash_after and piece is max(pieces[1:], key=len):
                 self._crash(job(), crash_after)
             job().catch_up()
 
@@ -108,32 +109,35 @@ def test_gaps_are_filled_across_restarts(replay, lake):
     replay.assert_holds(lake.read(silver), live_sql.STREAM_GAP_FILL)
 
 
-def test_pushed_features_run_unbroken(replay, lake):
+def test_pushed_strategies_run_unbroken_and_publish_once(replay, lake):
     land(replay.folder, "exchange_bars", unruly_feeds.exchange_history())
-    strategy = strategies.momentum()
+    save_model(lake, SUPPLIED_MODEL, CLOCK)
+    momentum, signal = strategies.momentum(), strategies.ml_signal(lake)
 
     def job():
-        return live_strategy(replay.landing, lake, strategy)
+        return live_strategies(replay.landing, lake, momentum, signal)
 
-    replay.feed("kline_messages", unruly_feeds.push_messages(), job, crash_after=strategy.source)
-    replay.assert_holds(lake.read(strategy.gold), live_sql.LIVE_MOMENTUM)
+    replay.feed("kline_messages", unruly_feeds.push_messages(), job, crash_after=signal.gold)
+    replay.assert_holds(lake.read(momentum.gold), live_sql.LIVE_MOMENTUM)
+    replay.assert_holds(feed_of(lake, signal).read(), live_sql.PUBLISHED_SIGNALS)
 
 
-def test_signals_are_published_once(spark, replay, lake):
-    land(replay.folder, "exchange_bars", unruly_feeds.exchange_history())
-    save_model(lake, SUPPLIED_MODEL, CLOCK)
-    strategy, feed = strategies.ml_signal(lake), JsonFeed(spark, lake.feed_path("signals"))
+def test_strategies_of_one_job_share_a_source(replay, lake):
+    land(replay.folder, "kline_messages", [])
+    with pytest.raises(ValueError, match="must read the table 'exchange'"):
+        live_strategies(replay.landing, lake, strategies.momentum(), strategies.fx())
 
-    def publish_half_and_then_all(bars, batch_id):
-        feed.publish(bars.where(F.col("symbol") == "BUSY"), batch_id)
-        feed.publish(bars, batch_id)
 
-    def job():
-        return live_strategy(replay.landing, lake, strategy, publish_half_and_then_all)
-
-    messages = unruly_feeds.push_messages()
-    replay.feed("kline_messages", messages, job, cuts=[150], crash_after=strategy.gold)
-    replay.assert_holds(feed.read(), live_sql.PUBLISHED_SIGNALS)
+def test_a_half_published_batch_is_completed(spark, lake):
+    feed = JsonFeed(spark, lake.feed_path("closes"), ["close"])
+    rows = [("A", at(), NAN), ('"B"', at(), 1.5)]
+    for published in (rows[:1], rows):
+        feed.publish(frame(spark, "symbol string, ts timestamp, close double", published), 7)
+    lines = [
+        '{"symbol":"A","timestamp":"2024-01-01T00:00:00+00:00","close":null}',
+        '{"symbol":"\\"B\\"","timestamp":"2024-01-01T00:00:00+00:00","close":1.5}',
+    ]
+    assert_rows(feed.read(), [("A", at(), None, lines[0]), ('"B"', at(), 1.5, lines[1])])
 
 
 def test_bars_see_the_overlay_as_it_grows(replay, lake):
@@ -143,7 +147,7 @@ def test_bars_see_the_overlay_as_it_grows(replay, lake):
         land(replay.folder, "gas_snapshots", [row for row in snapshots if start <= row[2] < end])
         land(replay.folder, "kline_messages", [row for row in messages if start <= row[1] < end])
         hourly_gas(lake, replay.landing.stream("gas_snapshots")).catch_up()
-        pushed_strategy(lake, replay.candles(), strategy).catch_up()
+        pushed_strategies(lake, replay.candles(), strategy).catch_up()
     bars = lake.read(strategy.gold).withColumnRenamed("ingested_at", "emitted_at")
     replay.assert_holds(bars, live_sql.STREAM_BARS)
     replay.assert_holds(bars, live_sql.STREAM_ASOF_OVERLAY)
@@ -157,7 +161,7 @@ def test_a_warm_start_continues_stored_gold_in_mid_bar(spark, replay, lake):
     stored = data_files(gold.path)
 
     def job():
-        return pushed_strategy(lake, replay.candles(), strategy, warm_start=True)
+        return pushed_strategies(lake, replay.candles(), strategy, warm_start=True)
 
     messages = [(i, at(i + 1), push_body(minutes[i])) for i in range(122, 140)]
     replay.feed("kline_messages", messages, job, cuts=[1, 10])
@@ -167,21 +171,23 @@ def test_a_warm_start_continues_stored_gold_in_mid_bar(spark, replay, lake):
     assert stored.items() < data_files(gold.path).items()
 
 
-@pytest.mark.parametrize("cuts", [[2, 11, 45], [30]], ids=["cut inside start-up", "cut later"])
-def test_polled_bars_are_built_once(replay, lake, cuts):
+def test_polled_bars_are_built_once(replay, lake):
     land(replay.folder, "instruments", [(code, "broker", code, 1.0) for code in ("OLD", "NEW")])
     land(replay.folder, "quote_bars", unruly_feeds.stored_quotes())
     land(replay.folder, "feed_responses", unruly_feeds.slow_responses())
     store_silver(lake, spliced_minutes(replay.landing), catalog.SILVER_SPLICED)
     feeds.load_macro(lake, replay.landing.read("feed_responses"), clock=CLOCK)
-    strategy = strategies.macro_overlay(lake)
+    macro, fx = strategies.macro_overlay(lake), replace(strategies.fx(), published=["close"])
 
     def job():
-        return live_strategy(replay.landing, lake, strategy)
+        return live_strategies(replay.landing, lake, macro, fx)
 
     pages = unruly_feeds.broker_pages()
-    replay.feed("price_pages", pages, job, cuts=cuts, crash_after=strategy.source)
-    replay.assert_holds(lake.read(strategy.gold), live_sql.LIVE_MACRO_OVERLAY)
+    in_start_up = sum(page[3] < unruly_feeds.moment(5.5) for page in pages)
+    replay.feed("price_pages", pages, job, cuts=[2, in_start_up, 60], crash_after=fx.source)
+    replay.assert_holds(lake.read(macro.gold), live_sql.LIVE_MACRO_OVERLAY)
+    news = f"SELECT symbol, ts FROM ({live_sql.LIVE_FX_POLLED}) WHERE live"
+    replay.assert_holds(feed_of(lake, fx).read(), news)
     assert lake.read(catalog.unreadable_payloads("broker")).count() == 7
 
 

@@ -197,7 +197,8 @@ def test_snapshot_defaults(spark):
 
 def test_fee_candle_times(spark):
     seconds = millis(at(10)) // 1000
-    stamps = [None, seconds, str(seconds + 60), "2024-01-01T00:20:00Z", "2024-01-01T00:30:00", True]
+    stamps = [None, seconds, str(seconds + 60), "2024-01-01T00:20:00Z"]
+    stamps += ["2024-01-01T00:30:00", "1.7e9", "", True, {}]
     candles = [{"timestamp": stamp, "gasPrice": {"low": i}} for i, stamp in enumerate(stamps)]
     candles.insert(0, {"timestamp": seconds, "gasPrice": 7, "samples": 3})
     decoded = gas.decode_candles(responses(spark, "gas_candles", "NET", [{"candles": candles}]))
