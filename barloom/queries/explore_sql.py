@@ -82,7 +82,7 @@ DOWNSAMPLE_SERIES = f"""
     WITH minutes AS (SELECT *, row_number() OVER ({SERIES}) AS row_no FROM ({SILVER_EXCHANGE_BARS}))
     SELECT max_points, symbol, ts, close, stride FROM (
         SELECT *, greatest(
-            (SELECT count(*) // count(DISTINCT symbol) FROM minutes) // max_points, 1
+            (SELECT count(*) // nullif(count(DISTINCT symbol), 0) FROM minutes) // max_points, 1
         ) AS stride
         FROM (SELECT *, unnest([2000, 100]) AS max_points FROM minutes)
     )

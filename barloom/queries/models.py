@@ -57,9 +57,8 @@ def score_direction_per_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = new_lake(spark)
     minutes = in_closed_bars(exchange_minutes(Landing(spark, data_dir)), "5m", CLOCK)
     bars = materialise(resample(minutes, "5m"))
-    models.train_models_by_symbol(lake, bars, CLOCK)
-    closes = bars.select("symbol", "ts", "close")
-    return score_by_symbol(closes, models.load_models_by_symbol(lake), "5m")
+    fitted = models.train_models_by_symbol(lake, bars, CLOCK)
+    return score_by_symbol(bars.select("symbol", "ts", "close"), fitted, "5m")
 
 
 def gold_ml_signal(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -109,6 +109,14 @@ def test_gaps_are_filled_across_restarts(replay, lake):
     replay.assert_holds(lake.read(silver), live_sql.STREAM_GAP_FILL)
 
 
+def test_a_candle_overtaken_before_a_restart_is_ignored(replay, lake):
+    land(replay.folder, "exchange_bars", [])
+    minutes = rising_minutes("A", 4)
+    messages = [(i, at(5 + i), push_body(minutes[m])) for i, m in enumerate([0, 2, 1, 3])]
+    replay.feed("kline_messages", messages, lambda: live_gap_filler(replay.landing, lake), cuts=[2])
+    assert_rows(lake.read(catalog.SILVER_EXCHANGE).select("ts"), [(at(0),), (at(2),), (at(3),)])
+
+
 def test_pushed_strategies_run_unbroken_and_publish_once(replay, lake):
     land(replay.folder, "exchange_bars", unruly_feeds.exchange_history())
     save_model(lake, SUPPLIED_MODEL, CLOCK)

@@ -83,3 +83,11 @@ def test_the_latest_saved_model_is_loaded(spark, lake):
     report = models.train_model(lake, frame(spark, MINUTES, rising_minutes("A")), at(60))
     assert tuples(report.select("n_train", "n_test", "intercept")) == [(4, 2, None)]
     assert models.load_model(lake) is None
+
+
+def test_each_symbol_keeps_its_latest_model(spark, lake):
+    both = frame(spark, MINUTES, rising_minutes("A") + rising_minutes("B"))
+    models.train_models_by_symbol(lake, both, at(45))
+    models.train_models_by_symbol(lake, both.where("symbol = 'A'"), at(60))
+    latest = models.load_models_by_symbol(lake).select("symbol", "trained_at", "n_train")
+    assert_rows(latest, [("A", at(60), 4), ("B", at(45), 2)])
