@@ -151,7 +151,7 @@ class Commands:
 
     def _rows(self) -> DataFrame:
         layer, _, name = self.options.table.partition("/")
-        table = self.lake.table(catalog.find(layer, name))
+        table = self.lake.find(layer, name)
         return table.scan(self.options.symbols, self.options.start, self.options.end)
 
     def _run(self, job: LiveJob) -> None:

@@ -17,6 +17,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from barloom.features.base import Bars, Feature, StatefulFeature, WindowFeature
 from barloom.functions.time import MINUTE
 from barloom.functions.values import quoted
+from barloom.operators.dedupe import union_all
 from barloom.operators.schema import conform
 from barloom.operators.slices import (
     BORROWED,
@@ -50,27 +51,29 @@ def add_features(
 
     To continue series, pass in ``stored`` each symbol's last ``lookback_of(features)`` bars before
     the new ones, with their outputs. The result then equals that of a run over the whole history.
-
-    ``bars`` is read more than once, so materialise it first if it is costly to compute.
     """
     _validate(bars, features)
-    windowed = [feature for feature in features if isinstance(feature, WindowFeature)]
-    stateful = [feature for feature in features if isinstance(feature, StatefulFeature)]
+    windowed, stateful = _by_method(features)
 
-    result = series = with_time_slice(bars, slice_span(step))
+    series = with_time_slice(bars, slice_span(step))
     if stored is not None:
         inputs = bars.select("symbol", "ts", *_inputs(features)).schema
         earlier = conform(stored, _with_outputs(inputs, stateful))
-        series = series.unionByName(
-            earlier.withColumn(SLICE, F.lit(_STORED_SLICE)), allowMissingColumns=True
-        )
+        series = union_all([series, earlier.withColumn(SLICE, F.lit(_STORED_SLICE))])
     if windowed:
-        result = _run_windowed(series.drop(*_outputs(stateful)), windowed)
-        if stored is not None:
-            result = result.where(F.col(SLICE) != _STORED_SLICE)
+        series = _run_windowed(series, windowed)
     if stateful:
-        result = _run_stateful(result, _starting_states(series, stateful), stateful)
-    return result.selectExpr(*map(quoted, [*bars.columns, *_outputs(features)]))
+        series = _run_stateful(series, stateful)
+    new_bars = series.where(f"{SLICE} != {_STORED_SLICE}") if stored is not None else series
+    return new_bars.selectExpr(*map(quoted, [*bars.columns, *_outputs(features)]))
+
+
+def _by_method(features: Sequence[Feature]) -> tuple[list[WindowFeature], list[StatefulFeature]]:
+    """A feature of both kinds stays in the JVM, unless its bars go to Python anyway."""
+    if all(isinstance(feature, WindowFeature) for feature in features):
+        return list(features), []
+    stateful = [feature for feature in features if isinstance(feature, StatefulFeature)]
+    return [feature for feature in features if feature not in stateful], stateful
 
 
 def _inputs(features: Iterable[Feature]) -> list[str]:
@@ -146,24 +149,25 @@ def _starting_states(series: DataFrame, features: Sequence[StatefulFeature]) ->
         keys = slices.select(["symbol", SLICE])
         return keys.append_column("_states", pa.array(before, pa.binary()))
 
-    needed = [name for name in inputs_and_outputs if name in series.columns]
     return (
-        series.select("symbol", "ts", *needed, SLICE)
-        .groupBy("symbol", SLICE)
+        series.groupBy("symbol", SLICE)
         .applyInArrow(summarise, f"symbol string, {SLICE} long, _summaries binary")
         .groupBy("symbol")
         .applyInArrow(chain, f"symbol string, {SLICE} long, _states binary")
     )
 
 
-def _run_stateful(
-    sliced: DataFrame, states: DataFrame, features: Sequence[StatefulFeature]
-) -> DataFrame:
+def _run_stateful(series: DataFrame, features: Sequence[StatefulFeature]) -> DataFrame:
+    """Run every slice from its starting states. Both passes over the bars share one shuffle."""
     inputs = _inputs(features)
+    passed_on = series.drop(*_outputs(features)).schema
+    passed_names = passed_on.names
 
     # Arrow and not pandas, which would merge null and NaN in the columns that only pass through.
     def run(rows: pa.Table, before: pa.Table) -> pa.Table:
-        rows = rows.sort_by("ts")
+        if rows[SLICE][0].as_py() == _STORED_SLICE:
+            return rows.slice(0, 0)
+        rows = rows.select(passed_names).sort_by("ts")
         bars = _arrays(rows, inputs)
         starts = pickle.loads(before["_states"][0].as_py())
         for feature, state in zip(features, starts, strict=True):
@@ -171,8 +175,9 @@ def _run_stateful(
                 rows = rows.append_column(name, pa.array(np.asarray(values, dtype=np.float64)))
         return rows
 
+    series = series.repartition("symbol", SLICE)
     return (
-        sliced.groupBy("symbol", SLICE)
-        .cogroup(states.groupBy("symbol", SLICE))
-        .applyInArrow(run, _with_outputs(sliced.schema, features))
+        series.groupBy("symbol", SLICE)
+        .cogroup(_starting_states(series, features).groupBy("symbol", SLICE))
+        .applyInArrow(run, _with_outputs(passed_on, features))
     )

@@ -18,22 +18,25 @@ from barloom.features.base import (
     frames,
     push,
 )
-from barloom.functions.values import column, null_to_nan
+from barloom.functions.values import column, finite_or_nan
 
 # A skewness nearer to zero than this is floating-point noise from a symmetric window.
 SKEWNESS_NOISE = 1e-6
 
 
-class RollingSum(Rolling, WindowFeature):
+class RollingSum(FrameFeature, WindowFeature):
     """The sum of the last ``window`` values."""
 
     label = "sum"
 
     def columns(self, series: WindowSpec) -> Sequence[Column]:
-        value = null_to_nan(column(self.source).cast("double"))
+        value = finite_or_nan(column(self.source).cast("double"))
         total = F.sum(value).over(series.rowsBetween(-self.lookback, 0))
         return [F.when(F.row_number().over(series) >= self.window, total).otherwise(math.nan)]
 
+    def measure(self, complete: np.ndarray) -> np.ndarray:
+        return complete.sum(axis=1)
+
 
 class Sma(RollingSum):
     """The simple moving average."""
@@ -43,6 +46,9 @@ class Sma(RollingSum):
     def columns(self, series: WindowSpec) -> Sequence[Column]:
         return [total / self.window for total in super().columns(series)]
 
+    def measure(self, complete: np.ndarray) -> np.ndarray:
+        return complete.mean(axis=1)
+
 
 class Entropy(FrameFeature):
     """Shannon entropy in nats, over equal-width bins that span the window's range.

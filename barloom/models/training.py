@@ -1,43 +1,77 @@
 """Fitting the direction model, for all symbols together or for each on its own.
 
 Both minimise the summed log loss plus half the sum of squared weights, on unscaled returns and
-with a free intercept. Examples stay where they are; only sums over them travel.
+with a free intercept, by Newton's method: a step is one aggregation of the examples into 28 sums
+per model, and a few steps reach the optimum. MLlib fits one model at a time, and on inputs as small
+as returns its L-BFGS takes dozens of passes over the examples.
 """
 
 from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterator
 from itertools import combinations_with_replacement
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.models.direction import N_RETURNS, RETURNS, log_odds, probability
 from barloom.operators.dedupe import union_all
-from barloom.session import MAX_BROADCAST_ROWS, broadcast_if_small, materialise
+from barloom.session import (
+    MAX_BROADCAST_BYTES,
+    broadcast_if_small,
+    materialise,
+    measure,
+    size_in_bytes,
+)
 
 log = logging.getLogger(__name__)
 
-MAX_ITERATIONS = 200
+MAX_STEPS = 200
 # The penalty makes the loss at least as curved as a unit parabola in every weight, so a gradient
 # this small puts the weights about this near to their optimum.
 GRADIENT_TOLERANCE = 1e-5
 
 _NOISE = 1e-12
 _N_COEFFICIENTS = 1 + N_RETURNS
-_SEARCH = (
-    "symbol string, trial array<double>, best array<double>, best_loss double, converged boolean"
-)
+# Where the search for one model stands. A point holds the intercept and then the weights.
+_SEARCH = "trial array<double>, best array<double>, best_loss double, converged boolean"
+_SUMS = ["loss", "gradient", "hessian"]
 
 
-def _has_both_labels() -> Column:
-    return F.min("label") < F.max("label")
+def fit_pooled(examples: DataFrame) -> DataFrame:
+    """One row with the model of all symbols and its scores; no model unless both labels occur."""
+    examples, labels = measure(
+        examples.select(*RETURNS, "label", "is_test"),
+        up="count_if(NOT is_test AND label = 1)",
+        down="count_if(NOT is_test AND label = 0)",
+    )
+    intercept = weights = None
+    if labels["up"] and labels["down"]:
+        prior_odds = math.log(labels["up"] / labels["down"])
+        intercept, *weights = _search_pooled(examples.where("NOT is_test"), prior_odds)
+    model = {
+        "intercept": F.lit(intercept).cast("double"),
+        "weights": F.lit(weights).cast("array<double>"),
+    }
+    return examples.withColumns(model).agg(*_scores()).withColumns(model)
+
+
+def fit_by_symbol(examples: DataFrame) -> DataFrame:
+    """One row per symbol with its own model and scores; no model unless it has both labels.
+
+    A fit per group would put a symbol's history in one task, so all symbols step together.
+    """
+    examples = materialise(examples.select("symbol", *RETURNS, "label", "is_test"))
+    models = broadcast_if_small(
+        _search_by_symbol(examples.where("NOT is_test")).selectExpr(
+            "symbol", "best[0] AS intercept", f"slice(best, 2, {N_RETURNS}) AS weights"
+        )
+    )
+    scores = examples.join(models, "symbol", "left").groupBy("symbol").agg(*_scores())
+    return scores.join(models, "symbol", "left")
 
 
 def _scores() -> list[Column]:
@@ -54,64 +88,43 @@ def _scores() -> list[Column]:
     ]
 
 
-def fit_pooled(examples: DataFrame) -> DataFrame:
-    """One row with the model of all symbols and its scores; no model unless both labels occur."""
-    examples = materialise(examples.select(*RETURNS, "label", "is_test"))
-    train = examples.where(~F.col("is_test"))
-    n_train, trainable = train.agg(F.count("*"), _has_both_labels()).first()
-    intercept = weights = None
-    if trainable:
-        # MLlib minimises the mean loss, hence 1 / n. Its default tolerance stops long before the
-        # weights of such small inputs have settled, so it runs until the loss no longer falls.
-        regression = LogisticRegression(
-            regParam=1 / n_train, standardization=False, tol=0.0, maxIter=MAX_ITERATIONS
-        )
-        fitted = regression.fit(train.withColumn("features", array_to_vector(F.array(*RETURNS))))
-        intercept, weights = fitted.intercept, fitted.coefficients.toArray().tolist()
-    model = {
-        "intercept": F.lit(intercept).cast("double"),
-        "weights": F.lit(weights).cast("array<double>"),
-    }
-    return examples.withColumns(model).agg(*_scores()).withColumns(model)
-
+def _search_pooled(train: DataFrame, prior_odds: float) -> list[float]:
+    start = [prior_odds] + [0.0] * N_RETURNS
+    search = pd.DataFrame({"trial": [start], "best": [start], "best_loss": math.inf})
+    terms, sums = _terms(), _sums()
+    for _ in range(MAX_STEPS):
+        at_trial = train.withColumn("trial", F.lit(np.array(search["trial"][0])))
+        search = _newton_step(search.join(at_trial.withColumns(terms).agg(*sums).toPandas()))
+        if search["converged"][0]:
+            break
+    else:
+        log.warning("the direction model had not converged after %d steps", MAX_STEPS)
+    return search["best"][0].tolist()
 
-def fit_by_symbol(examples: DataFrame) -> DataFrame:
-    """One row per symbol with its own model and scores; no model unless it has both labels.
 
-    MLlib fits one model at a time, and a fit per group would put a symbol's history in one task.
-    All symbols therefore take their Newton steps together, one aggregation per step.
-    """
-    examples = materialise(examples.select("symbol", *RETURNS, "label", "is_test"))
-    train = examples.where(~F.col("is_test"))
+def _search_by_symbol(train: DataFrame) -> DataFrame:
     prior_odds = F.log(F.try_divide(F.sum("label"), F.sum(1 - F.col("label"))))
-    start = F.array(prior_odds, *[F.lit(0.0)] * N_RETURNS)
-    search = materialise(
+    search = (
         train.groupBy("symbol")
-        .agg(start.alias("trial"), start.alias("best"), _has_both_labels().alias("trainable"))
-        .where("trainable")
-        .drop("trainable")
-        .withColumns({"best_loss": F.lit(math.inf), "converged": F.lit(False)})
+        .agg(F.array(prior_odds, *[F.lit(0.0)] * N_RETURNS).alias("trial"))
+        .where("trial[0] IS NOT NULL")
+        .selectExpr("*", "trial AS best", "double('inf') AS best_loss", "false AS converged")
     )
-    for _ in range(MAX_ITERATIONS):
-        active = search.where(~F.col("converged"))
-        n_active = active.count()
-        if n_active == 0:
+    terms, sums = _terms(), _sums()
+    for _ in range(MAX_STEPS):
+        search, found = measure(search, open="count_if(NOT converged)", size=size_in_bytes(search))
+        if found["open"] == 0:
             break
-        lookup = F.broadcast(active) if n_active <= MAX_BROADCAST_ROWS else active
-        sums = _loss_and_derivatives(train.join(lookup, "symbol"))
-        stepped = _side_by_side(sums, active).mapInPandas(_newton_steps, _SEARCH)
-        search = materialise(search.where("converged").unionByName(stepped).hint("rebalance"))
-    else:
-        log.warning("some direction models had not converged after %d steps", MAX_ITERATIONS)
-
-    best = F.col("best")
-    models = broadcast_if_small(
-        search.select(
-            "symbol", best[0].alias("intercept"), F.slice(best, 2, N_RETURNS).alias("weights")
+        active = search.where("NOT converged")
+        lookup = F.broadcast(active) if found["size"] <= MAX_BROADCAST_BYTES else active
+        totals = train.join(lookup, "symbol").withColumns(terms).groupBy("symbol").agg(*sums)
+        stepped = _side_by_side(totals, active).mapInPandas(
+            lambda batches: map(_newton_step, batches), f"symbol string, {_SEARCH}"
         )
-    )
-    scores = examples.join(models, "symbol", "left").groupBy("symbol").agg(*_scores())
-    return scores.join(models, "symbol", "left")
+        search = search.where("converged").unionByName(stepped).hint("rebalance")
+    else:
+        log.warning("some direction models had not converged after %d steps", MAX_STEPS)
+    return search
 
 
 def _side_by_side(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -125,52 +138,47 @@ def _side_by_side(left: DataFrame, right: DataFrame) -> DataFrame:
     return stacked.groupBy("symbol").agg(*values)
 
 
-def _loss_and_derivatives(examples: DataFrame) -> DataFrame:
-    """Per symbol, the log loss at its ``trial`` point, the gradient and half of the Hessian."""
-    trial, returns = F.col("trial"), [F.col(name) for name in RETURNS]
-    odds, label = F.col("odds"), F.col("label")
-    loss = F.greatest(odds, F.lit(0.0)) - odds * label + F.log1p(F.exp(-F.abs(odds)))
+def _terms() -> dict[str, Column]:
+    """An example's log loss at its ``trial`` point, and its two derivatives by the log odds."""
+    trial, label = F.col("trial"), F.col("label")
+    odds = log_odds(trial[0], F.slice(trial, 2, N_RETURNS), [F.col(name) for name in RETURNS])
+    return {
+        "loss": F.greatest(odds, F.lit(0.0)) - odds * label + F.log1p(F.exp(-F.abs(odds))),
+        "error": probability(odds) - label,
+        "slope": probability(odds) * probability(-odds),
+    }
+
+
+def _sums() -> list[Column]:
+    """The aggregates of those terms: the loss, the gradient and the upper half of the Hessian."""
     inputs = ["1", *RETURNS]
-    gradient = (f"sum(error * {a})" for a in inputs)
-    hessian = (f"sum(slope * {a} * {b})" for a, b in combinations_with_replacement(inputs, 2))
-    return (
-        examples.withColumn("odds", log_odds(trial[0], F.slice(trial, 2, N_RETURNS), returns))
-        .withColumns(
-            {"error": probability(odds) - label, "slope": probability(odds) * probability(-odds)}
-        )
-        .groupBy("symbol")
-        .agg(
-            F.sum(loss).alias("loss"),
-            F.array(*map(F.expr, gradient)).alias("gradient"),
-            F.array(*map(F.expr, hessian)).alias("hessian"),
-        )
-    )
+    pairs = combinations_with_replacement(inputs, 2)
+    gradient = ", ".join(f"sum(error * {name})" for name in inputs)
+    hessian = ", ".join(f"sum(slope * {left} * {right})" for left, right in pairs)
+    totals = ["sum(loss)", f"array({gradient})", f"array({hessian})"]
+    return [F.expr(total).alias(name) for total, name in zip(totals, _SUMS, strict=True)]
 
 
-def _newton_steps(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Move each symbol's trial point: a Newton step if it lowered the loss, else half-way back."""
+def _newton_step(search: pd.DataFrame) -> pd.DataFrame:
+    """Move each model's trial point: a Newton step if it lowered the loss, else half-way back."""
     penalised = np.array([0.0] + [1.0] * N_RETURNS)
     rows, columns = np.triu_indices(_N_COEFFICIENTS)
-    for sums in batches:
-        trial, best = np.stack(sums["trial"]), np.stack(sums["best"])
-        loss = sums["loss"].to_numpy() + (penalised * trial**2).sum(axis=1) / 2
-        gradient = np.stack(sums["gradient"]) + penalised * trial
-        hessian = np.empty((len(sums), _N_COEFFICIENTS, _N_COEFFICIENTS))
-        hessian[:, rows, columns] = hessian[:, columns, rows] = np.stack(sums["hessian"])
-        hessian += np.diag(penalised + np.finfo(float).eps)
-        step = np.linalg.solve(hessian, gradient[:, :, None])[:, :, 0]
-
-        # Near the optimum a true gain is smaller than the noise of summing the losses.
-        improved = loss <= sums["best_loss"].to_numpy() * (1 + _NOISE)
-        is_flat = np.abs(gradient).max(axis=1) < GRADIENT_TOLERANCE
-        # An extreme return can keep the gradient above its tolerance by floating-point noise alone.
-        is_still = (np.abs(step) <= _NOISE * np.abs(trial)).all(axis=1)
-        yield pd.DataFrame(
-            {
-                "symbol": sums["symbol"],
-                "trial": list(np.where(improved[:, None], trial - step, (trial + best) / 2)),
-                "best": list(np.where(improved[:, None], trial, best)),
-                "best_loss": np.where(improved, loss, sums["best_loss"]),
-                "converged": improved & (is_flat | is_still),
-            }
-        )
+    trial, best = np.stack(search["trial"]), np.stack(search["best"])
+    loss = search["loss"].to_numpy() + (penalised * trial**2).sum(axis=1) / 2
+    gradient = np.stack(search["gradient"]) + penalised * trial
+    hessian = np.empty((len(search), _N_COEFFICIENTS, _N_COEFFICIENTS))
+    hessian[:, rows, columns] = hessian[:, columns, rows] = np.stack(search["hessian"])
+    hessian += np.diag(penalised + np.finfo(float).eps)
+    step = np.linalg.solve(hessian, gradient[:, :, None])[:, :, 0]
+
+    # Near the optimum a true gain is smaller than the noise of summing the losses.
+    improved = loss <= search["best_loss"].to_numpy() * (1 + _NOISE)
+    is_flat = np.abs(gradient).max(axis=1) < GRADIENT_TOLERANCE
+    # An extreme return can keep the gradient above its tolerance by floating-point noise alone.
+    is_still = (np.abs(step) <= _NOISE * np.abs(trial)).all(axis=1)
+    return search.drop(columns=_SUMS).assign(
+        trial=list(np.where(improved[:, None], trial - step, (trial + best) / 2)),
+        best=list(np.where(improved[:, None], trial, best)),
+        best_loss=np.where(improved, loss, search["best_loss"]),
+        converged=improved & (is_flat | is_still),
+    )

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.time import DAY, HOUR, MINUTE, elapsed
-from barloom.functions.values import column
+from barloom.functions.values import quoted
 from barloom.operators.dedupe import union_all
 from barloom.operators.slices import with_previous_max, with_time_slice
-from barloom.session import materialise
+from barloom.session import broadcast_if_small, materialise
 
 
 def asof_join(
@@ -30,8 +30,8 @@ def asof_join(
     none. Apart from ``by``, the two sides must not share column names.
 
     The match is found once per distinct key and time, in time slices of length ``span``, and then
-    joined back. Thousands of symbols that share one overlay so cost one ordered pass, and no key
-    or period ends up in a single task.
+    joined back. Thousands of symbols that share one overlay so cost one ordered pass, no key or
+    period ends up in a single task, and ``left`` is not shuffled if the matches are few.
     """
     appended = [right_time, *(name for name in right.columns if name not in (*by, right_time))]
     if clashes := set(appended) & set(left.columns):
@@ -44,10 +44,9 @@ def asof_join(
     timeline = with_time_slice(union_all([questions, answers]), span, left_time)
     is_question = F.col("_answer").isNull()
     matches = with_previous_max(timeline, by, [left_time, is_question], "_answer", "_match")
-    matches = matches.where(is_question).select(*by, left_time, "_match.*")
-    return left.join(matches, [*by, left_time], "left").select(
-        *map(column, [*left.columns, *appended])
-    )
+    found = matches.where("_answer IS NULL AND _match IS NOT NULL").select(*by, left_time, "_match.*")
+    joined = left.join(broadcast_if_small(found), [*by, left_time], "left")
+    return joined.selectExpr(*map(quoted, [*left.columns, *appended]))
 
 
 def overlay(

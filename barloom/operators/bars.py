@@ -9,26 +9,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.time import Timeframe, instant
-from barloom.functions.values import nan_to_null, null_to_nan
 from barloom.operators.cleaning import PRICES
 
 
-def _bar_values(columns: Sequence[str]) -> list[Column]:
-    """The aggregates that make one bar out of finer rows with these columns.
+def bar_values(columns: Sequence[str], first: str = "ts", last: str = "ts") -> list[Column]:
+    """The aggregates that make one bar out of finer rows, whose times are ``first`` to ``last``.
 
     The open and close are those of the first and last row even if NaN, since a substitute would
     be a price from another time. The high and low skip NaN. The volume is NaN if any part is.
     """
-    values = [
-        F.min_by("open", "ts").alias("open"),
-        null_to_nan(F.max(nan_to_null("high"))).alias("high"),
-        null_to_nan(F.min(nan_to_null("low"))).alias("low"),
-        F.max_by("close", "ts").alias("close"),
-    ]
+    values = {
+        "open": f"min_by(open, {first})",
+        "high": "coalesce(max(nanvl(high, NULL)), double('NaN'))",
+        "low": "coalesce(min(nanvl(low, NULL)), double('NaN'))",
+        "close": f"max_by(close, {last})",
+    }
     if "volume" in columns:
-        values.append(F.sum("volume").alias("volume"))
-    n_minutes = F.sum("n_minutes") if "n_minutes" in columns else F.count("*")
-    return [*values, n_minutes.alias("n_minutes")]
+        values["volume"] = "sum(volume)"
+    values["n_minutes"] = "sum(n_minutes)" if "n_minutes" in columns else "count(*)"
+    return [F.expr(f"{aggregate} AS {name}") for name, aggregate in values.items()]
 
 
 def resample(minutes: DataFrame, timeframe: Timeframe | str, keep: Sequence[str] = ()) -> DataFrame:
@@ -37,7 +36,22 @@ def resample(minutes: DataFrame, timeframe: Timeframe | str, keep: Sequence[str]
     Other columns are dropped, but for those in ``keep``, which must not vary within a bar.
     """
     start = Timeframe(timeframe).start("ts").alias("ts")
-    return minutes.groupBy("symbol", start, *keep).agg(*_bar_values(minutes.columns))
+    return minutes.groupBy("symbol", start, *keep).agg(*bar_values(minutes.columns))
+
+
+def late_bars(minutes: DataFrame, timeframe: Timeframe | str, since: datetime) -> DataFrame:
+    """The bars that hold a minute ingested at or after ``since``, built from all their minutes.
+
+    ``is_new`` tells a bar that consists of such minutes from one that they revise.
+    """
+    is_late = F.col("ingested_at") >= instant(since)
+    lateness = F.bool_and(is_late).alias("is_new"), F.bool_or(is_late).alias("_is_late")
+    return (
+        minutes.groupBy("symbol", Timeframe(timeframe).start("ts").alias("ts"))
+        .agg(*bar_values(minutes.columns), *lateness)
+        .where("_is_late")
+        .drop("_is_late")
+    )
 
 
 def resample_many(minutes: DataFrame, timeframes: Sequence[Timeframe | str]) -> DataFrame:
@@ -61,7 +75,7 @@ def resample_many(minutes: DataFrame, timeframes: Sequence[Timeframe | str]) ->
         return (
             rows.withColumn("_interval", F.explode(intervals))
             .groupBy("_interval.timeframe", "symbol", "_day", "_interval.ts")
-            .agg(*_bar_values(rows.columns))
+            .agg(*bar_values(rows.columns))
         )
 
     def multiples(base: Timeframe) -> Column:
@@ -74,10 +88,14 @@ def resample_many(minutes: DataFrame, timeframes: Sequence[Timeframe | str]) ->
     return aggregate(finest, F.coalesce(*map(multiples, bases))).drop("_day")
 
 
+def as_prices(samples: DataFrame) -> DataFrame:
+    """A series that has one ``price`` per time, with that as its open, high, low and close."""
+    return samples.withColumns(dict.fromkeys(PRICES, F.col("price"))).drop("price")
+
+
 def samples_to_bars(samples: DataFrame, timeframe: Timeframe | str) -> DataFrame:
     """Bars from a series that has one ``price`` per time. No samples, no bar."""
-    points = samples.select("symbol", "ts", *(F.col("price").alias(name) for name in PRICES))
-    return resample(points, timeframe).drop("n_minutes")
+    return resample(as_prices(samples), timeframe).drop("n_minutes")
 
 
 def in_closed_bars(rows: DataFrame, timeframe: Timeframe | str, clock: datetime) -> DataFrame:

@@ -1,15 +1,14 @@
-"""What a series covers: its gaps, its end, and the part of a new download that continues it."""
+"""What a series covers: its gaps, and the end from which a new download continues it."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.time import MINUTE, elapsed, from_micros, instant, shift
-from barloom.functions.values import quoted
+from barloom.functions.time import MINUTE, elapsed, shift
 from barloom.operators.slices import (
     BORROWED,
     slice_span,
@@ -17,7 +16,6 @@ from barloom.operators.slices import (
     with_time_slice,
     within_slice,
 )
-from barloom.session import MAX_BROADCAST_ROWS, materialise
 
 
 def find_gaps(rows: DataFrame, step: timedelta = MINUTE) -> DataFrame:
@@ -43,42 +41,3 @@ def high_water_marks(
     """Per key, the latest time (``last_ts``) and the next one to fetch (``resume_from``)."""
     marks = rows.groupBy(*keys).agg(F.max("ts").alias("last_ts"))
     return marks.withColumn("resume_from", shift("last_ts", step))
-
-
-class Spans:
-    """One half-open period per symbol, as rows of ``symbol``, ``start`` and ``end``.
-
-    A null bound is open. The rows are computed and measured once, so that every use can push
-    the overall bounds down to a scan and knows whether the rows are few enough to broadcast.
-    """
-
-    def __init__(self, rows: DataFrame):
-        def overall(extreme: Column, bound: str) -> Column:
-            return F.when(F.bool_and(F.col(bound).isNotNull()), F.unix_micros(extreme))
-
-        self.rows = materialise(rows)
-        self.count, start, end = self.rows.agg(
-            F.count("*"), overall(F.min("start"), "start"), overall(F.max("end"), "end")
-        ).first()
-        self.start: datetime | None = from_micros(start)
-        self.end: datetime | None = from_micros(end)
-
-    def attach(self, rows: DataFrame) -> DataFrame:
-        """The rows whose symbol has a span, with ``_start``, ``_end`` and its other columns."""
-        bounds = self.rows.withColumnsRenamed({"start": "_start", "end": "_end"})
-        if self.count == 0:
-            bounds = bounds.limit(0)
-        elif self.count <= MAX_BROADCAST_ROWS:
-            bounds = F.broadcast(bounds)
-        return rows.join(bounds, "symbol")
-
-    def clip(self, rows: DataFrame) -> DataFrame:
-        """The rows whose ``ts`` lies in their symbol's span."""
-        ts = F.col("ts")
-        if self.start is not None:
-            rows = rows.where(ts >= instant(self.start))
-        if self.end is not None:
-            rows = rows.where(ts < instant(self.end))
-        start, end = F.col("_start"), F.col("_end")
-        inside = (start.isNull() | (ts >= start)) & (end.isNull() | (ts < end))
-        return self.attach(rows).where(inside).selectExpr(*map(quoted, rows.columns))

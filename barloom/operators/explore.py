@@ -9,12 +9,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.functions.time import MINUTE, instant
-from barloom.functions.values import column, finite_or_null, is_finite
+from barloom.functions.values import column, finite_or_null, is_finite, quoted
 from barloom.operators.dedupe import SERIES_KEY, union_all
 from barloom.operators.ranks import rows_between_ranks
 from barloom.operators.schema import conform
-from barloom.operators.slices import latest_per_key, number_rows, slice_span
-from barloom.session import broadcast_if_small
+from barloom.operators.slices import (
+    ROWS_BEFORE,
+    ROWS_INSIDE,
+    latest_per_key,
+    number_slices,
+    slice_offsets,
+    slice_span,
+    with_time_slice,
+)
+from barloom.session import broadcast_if_small, measure
 
 MAX_PAGE_SIZE = 1_000
 # The least and the most points that a chart may ask for.
@@ -48,7 +56,9 @@ def select_series(
     """
     if symbols:
         rows = rows.where(F.col("symbol").isin(*symbols))
-    return rows.where(_in_period(time, start, end)).select(*map(column, _known(rows, columns)))
+    if start is not None or end is not None:
+        rows = rows.where(_in_period(time, start, end))
+    return rows.selectExpr(*map(quoted, _known(rows, columns))) if columns else rows
 
 
 def _known(rows: DataFrame, columns: Sequence[str]) -> list[str]:
@@ -122,9 +132,13 @@ def downsample(
     """
     if not max_points or any(points not in CHART_POINTS for points in max_points):
         raise ValueError(f"max_points must lie in {CHART_POINTS[0]} to {CHART_POINTS[-1]}")
-    lengths = rows.groupBy("symbol").count()
-    n_symbols, n_rows = lengths.agg(F.count("*"), F.sum("count")).first()
-    average_length = n_rows // n_symbols if n_symbols else 0
+    sliced = with_time_slice(rows, slice_span(step))
+    offsets, total = measure(
+        slice_offsets(sliced, ["symbol"]),
+        rows=f"sum({ROWS_INSIDE})",
+        symbols=f"count_if({ROWS_BEFORE} = 0)",
+    )
+    average_length = total["rows"] // total["symbols"] if total["symbols"] else 0
     levels = [
         F.struct(
             F.lit(points).alias("max_points"),
@@ -133,7 +147,7 @@ def downsample(
         for points in max_points
     ]
     return (
-        number_rows(rows, ["symbol"], slice_span(step))
+        number_slices(sliced, offsets, ["symbol"])
         .select("*", F.inline(F.array(*levels)))
         .where(F.col("row_no") % F.col("stride") == 0)
         .select("max_points", *map(column, rows.columns), "stride")

@@ -37,7 +37,8 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 
 def with_year_month(rows: DataFrame, time: str = "ts") -> DataFrame:
-    return rows.withColumns({"year": F.year(time), "month": F.month(time)})
+    """Add the UTC ``year`` and ``month`` of ``time``, by which tables are laid out."""
+    return rows.withColumns({unit: F.expr(f"{unit}({quoted(time)})") for unit in ("year", "month")})
 
 
 def with_ingested_at(rows: DataFrame, clock: datetime) -> DataFrame:

@@ -123,12 +123,17 @@ def slice_offsets(
     )
 
 
-def number_rows(rows: DataFrame, keys: Sequence[str], span: timedelta) -> DataFrame:
-    """Add ``row_no``, counting each series from 1 by ``ts``, and the series' ``n_rows``."""
-    sliced = with_time_slice(rows, span)
+def number_slices(sliced: DataFrame, offsets: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``number_rows`` for a series whose ``slice_offsets`` are already at hand."""
     row_no = F.col(ROWS_BEFORE) + F.row_number().over(within_slice(keys, "ts"))
     return (
-        sliced.join(slice_offsets(sliced, keys), [*keys, SLICE])
+        sliced.join(offsets, [*keys, SLICE])
         .withColumns({"row_no": row_no, "n_rows": F.col(ROWS_TOTAL)})
         .drop(SLICE, ROWS_BEFORE, ROWS_INSIDE, ROWS_TOTAL)
     )
+
+
+def number_rows(rows: DataFrame, keys: Sequence[str], span: timedelta) -> DataFrame:
+    """Add ``row_no``, counting each series from 1 by ``ts``, and the series' ``n_rows``."""
+    sliced = with_time_slice(rows, span)
+    return number_slices(sliced, slice_offsets(sliced, keys), keys)

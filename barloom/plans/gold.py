@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from barloom.features import Feature, add_features, lookback_of
 from barloom.functions.time import DAY, Timeframe, elapsed_millis, instant, shift
 from barloom.operators.bars import in_closed_bars, resample
-from barloom.operators.coverage import Spans
-from barloom.session import materialise
+from barloom.operators.spans import Spans
+from barloom.session import counted, materialise
 from barloom.storage import Lake, Table, TableSpec, catalog
 
 # Adds columns to the bars of all symbols. It runs anew for every build, and so for every live
@@ -48,8 +48,7 @@ class Strategy:
             bars = self.transform(materialise(bars))
         if not self.features:
             return bars
-        step = self.timeframe.length
-        return add_features(materialise(bars), self.features, step=step, stored=stored)
+        return add_features(bars, self.features, step=self.timeframe.length, stored=stored)
 
 
 def stamp_bars(bars: DataFrame, timeframe: Timeframe, built_at: Column, live: Column) -> DataFrame:
@@ -92,12 +91,12 @@ def stored_tail(lake: Lake, strategy: Strategy, ends: DataFrame) -> DataFrame |
 
 def continue_bars(lake: Lake, strategy: Strategy, bars: DataFrame) -> DataFrame | None:
     """Enrich new bars, continuing each symbol's features from gold; None if there are no bars."""
-    bars = materialise(bars)
-    if bars.isEmpty():
+    bars, n_bars = counted(bars)
+    if n_bars == 0:
         return None
     firsts = bars.groupBy("symbol").agg(F.min("ts").alias("end"))
     stored = stored_tail(lake, strategy, firsts) if strategy.features else None
-    return materialise(strategy.enrich(bars, stored))
+    return strategy.enrich(bars, stored)
 
 
 def build_closed_bar(lake: Lake, strategy: Strategy, clock: datetime) -> None:

@@ -14,20 +14,21 @@ from barloom.functions.values import ColumnOrName
 from barloom.operators.cleaning import clean
 from barloom.operators.dedupe import SERIES_KEY, first_arrival, first_per_key
 from barloom.operators.schema import conform, with_ingested_at
-from barloom.session import in_parallel, materialise
+from barloom.session import counted, in_parallel, materialise, measure
 from barloom.sources.payloads import first_records_and_failures, unreadable, usable
 from barloom.storage import Lake, Table, TableSpec, catalog
 
 log = logging.getLogger(__name__)
 
 
-def store_silver(lake: Lake, rows: DataFrame, silver: TableSpec) -> DataFrame:
-    """Conform, clean and insert rows that are unique by key, and return the inserted ones.
+def _as_silver(rows: DataFrame, silver: TableSpec) -> DataFrame:
+    # Cleaning comes second, so a measure that this source lacks is stored as NaN.
+    return clean(conform(rows, silver.columns) if silver.columns else rows)
 
-    Cleaning comes second, so a measure that this source lacks is stored as NaN.
-    """
-    shaped = conform(rows, silver.columns) if silver.columns else rows
-    return lake.table(silver).insert_new(clean(shaped))
+
+def store_silver(lake: Lake, rows: DataFrame, silver: TableSpec) -> DataFrame:
+    """Conform, clean and insert rows that are unique by key, and return the inserted ones."""
+    return lake.table(silver).insert_new(_as_silver(rows, silver))
 
 
 def store(
@@ -46,15 +47,23 @@ def store(
 
 def load_deliveries(
     lake: Lake, deliveries: DataFrame, bronze: TableSpec, silver: TableSpec | None = None
-) -> DataFrame:
+) -> None:
     """Store the earliest delivery of each key, by ``ingested_at``; revisions are ignored."""
-    return store(lake, materialise(first_arrival(deliveries, bronze.keys)), bronze, silver)
+    rows, raw = first_arrival(deliveries, bronze.keys), lake.table(bronze)
+    if raw.exists():
+        store(lake, materialise(rows), bronze, silver)
+        return
+    # A first load may hold all history, so bronze itself serves as the copy that silver reads.
+    raw.insert_new(rows)
+    if silver:
+        alike = silver.layout == bronze.layout
+        lake.table(silver).insert_new(_as_silver(raw.read(), silver), laid_out=alike)
 
 
 def report_unreadable(lake: Lake, source: str, decoded: DataFrame) -> None:
     """Log and record the payloads that could not be read. They never stop a job."""
-    failures = unreadable(decoded)
-    if n_failures := failures.count():
+    failures, n_failures = counted(unreadable(decoded))
+    if n_failures:
         table = lake.table(catalog.unreadable_payloads(source))
         table.insert_new(failures)
         log.warning("%s: skipped %d unreadable payloads; see %s", source, n_failures, table.path)
@@ -91,11 +100,13 @@ def ingest_source(
     keyed = with_ingested_at(rows, clock).withColumns(
         {"symbol": F.col("symbol").cast("string"), "ts": F.col("ts").cast("timestamp")}
     )
-    unique = materialise(first_per_key(keyed, SERIES_KEY, first_by))
-    if not unique.where(F.col("symbol").isNull() | F.col("ts").isNull()).isEmpty():
+    unique, found = measure(
+        first_per_key(keyed, SERIES_KEY, first_by), keyless="count_if(symbol IS NULL OR ts IS NULL)"
+    )
+    if found["keyless"]:
         raise ValueError(f"every row of the source {name!r} needs a symbol and a time")
 
-    bronze = TableSpec(catalog.BRONZE, name, unique.schema.toNullable().toDDL(), large_folders=True)
+    bronze = TableSpec(catalog.BRONZE, name, unique.schema.toNullable().toDDL())
     silver = replace(bronze, layer=catalog.SILVER)
     store(lake, unique, bronze, silver)
     return lake.table(silver)

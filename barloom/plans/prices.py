@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from barloom.functions.time import DAY, MICROSECOND, MINUTE, Timeframe, instant, shift, utc
 from barloom.operators.cleaning import clean
-from barloom.operators.coverage import Spans
+from barloom.operators.spans import Spans
 from barloom.operators.splice import price_offsets, splice
 from barloom.plans.ingest import (
     load_deliveries,
@@ -139,7 +139,7 @@ def sync_broker(
     bronze = lake.table(catalog.BRONZE_BROKER)
     missing, marks, _ = in_parallel(
         lake.spark,
-        lambda: bronze.missing(usable(kept).drop("payload_id", "position")),
+        lambda: materialise(bronze.missing(usable(kept).drop("payload_id", "position"))),
         lambda: broadcast_if_small(_stored_marks(bronze, kept, clock)),
         lambda: report_unreadable(lake, bronze.spec.name, kept),
     )

@@ -25,7 +25,6 @@ from barloom.queries.gold import (
 )
 from barloom.queries.inputs import CLOCK, lake_with, new_lake
 from barloom.queries.models import SUPPLIED_MODEL
-from barloom.session import in_parallel
 from barloom.sources.landing import SCHEMAS, Landing
 from barloom.storage import catalog
 from barloom.streaming import ingest
@@ -60,7 +59,7 @@ def poll_gas_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze table of polled fee snapshots."""
     lake = new_lake(spark)
     ingest.snapshot_loader(lake, Landing(spark, data_dir).stream("gas_snapshots")).catch_up()
-    return lake.read(catalog.BRONZE_GAS_SNAPSHOTS).drop("year", "month")
+    return lake.read(catalog.BRONZE_GAS_SNAPSHOTS).drop("payload_id", "year", "month")
 
 
 def poll_macro_releases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,9 +94,7 @@ def stream_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_gas_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly fee candles that live snapshots build, with when each was built."""
     lake = new_lake(spark)
-    snapshots = Landing(spark, data_dir).stream("gas_snapshots")
-    jobs = (ingest.snapshot_loader(lake, snapshots), hourly_gas(lake, snapshots))
-    in_parallel(spark, *(job.catch_up for job in jobs))
+    hourly_gas(lake, Landing(spark, data_dir).stream("gas_snapshots")).catch_up()
     return lake.read(catalog.SILVER_GAS).select(
         "symbol", "ts", "open", "high", "low", "close", F.col("ingested_at").alias("built_at")
     )

@@ -5,19 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.functions.time import Timeframe, instant, utc
+from barloom.functions.time import instant, utc
 from barloom.operators import coverage
-from barloom.operators.bars import resample
+from barloom.operators.bars import late_bars, resample
 from barloom.operators.cleaning import MEASURES, PRICES, quality_report, revisions
 from barloom.operators.dedupe import SERIES_KEY
 from barloom.operators.splice import largest_divergences, overlap
 from barloom.plans import prices
 from barloom.plans.ingest import ingest_source, load_deliveries
 from barloom.queries.inputs import CLOCK, both_vendors, exchange_minutes, new_lake
-from barloom.session import materialise
 from barloom.sources import broker, datafeed, exchange
 from barloom.sources.landing import Landing
 from barloom.storage import TableSpec, catalog
+from barloom.storage.layout import BY_SYMBOL_AND_MONTH
 
 _SILVER_COLUMNS = (*SERIES_KEY, "ts_close", *MEASURES, "year", "month", "ingested_at")
 _QUOTE_COLUMNS = (*SERIES_KEY, *MEASURES, "spread_open", "spread_close")
@@ -97,7 +97,8 @@ def top_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_insert_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table after three overlapping loads; ``load_no`` shows which load stored each minute."""
     lake = new_lake(spark)
-    spec = TableSpec(catalog.BRONZE, "loads", f"{_BAR_DDL}, ingested_at timestamp, load_no int")
+    columns = f"{_BAR_DDL}, ingested_at timestamp, load_no int"
+    spec = TableSpec(catalog.BRONZE, "loads", columns, SERIES_KEY, BY_SYMBOL_AND_MONTH)
     fetched = F.col("ingested_at")
     load_no = (
         F.when(fetched < instant("2026-06-01 00:00"), 1)
@@ -115,17 +116,15 @@ def upsert_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``outcome`` shows whether the correction kept, updated or inserted a bar.
     """
-    spec = TableSpec(catalog.GOLD, "corrected/1h", f"{_BAR_DDL}, outcome string")
+    columns = f"{_BAR_DDL}, outcome string"
+    spec = TableSpec(catalog.GOLD, "corrected/1h", columns, SERIES_KEY, BY_SYMBOL_AND_MONTH)
     table = new_lake(spark).table(spec)
-    minutes = materialise(exchange_minutes(Landing(spark, data_dir)))
-    is_late = F.col("ingested_at") >= instant("2026-06-03 06:20")
-    table.upsert(resample(minutes.where(~is_late), "1h").withColumn("outcome", F.lit("kept")))
-
-    by_hour = minutes.withColumn("hour", Timeframe.H1.start("ts"))
-    outcome = F.when(F.bool_and(is_late), "inserted").when(F.bool_or(is_late), "updated")
-    touched = by_hour.groupBy("symbol", "hour").agg(outcome.alias("outcome")).dropna()
-    rebuilt = resample(by_hour.join(touched, ["symbol", "hour"], "left_semi"), "1h")
-    table.upsert(rebuilt.join(touched.withColumnRenamed("hour", "ts"), list(SERIES_KEY)))
+    minutes, first_run = exchange_minutes(Landing(spark, data_dir)), utc("2026-06-03 06:20")
+    early = resample(minutes.where(F.col("ingested_at") < instant(first_run)), "1h")
+    table.upsert(early.withColumn("outcome", F.lit("kept")))
+
+    outcome = F.when(F.col("is_new"), "inserted").otherwise("updated")
+    table.upsert(late_bars(minutes, "1h", first_run).withColumn("outcome", outcome))
     return table.read().drop("year", "month")
 
 

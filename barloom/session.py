@@ -10,8 +10,11 @@ from typing import Any
 from weakref import WeakSet
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
+
+from barloom.functions.values import quoted
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -27,9 +30,10 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
-# Lookups hold a key and a few numbers per row, so this many rows stay in the tens of megabytes.
-MAX_BROADCAST_ROWS = 500_000
+# The most that is ever broadcast, as measured on the rows themselves.
+MAX_BROADCAST_BYTES = 32 << 20
 
+_FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampType)
 _MAX_PARALLEL_JOBS = 8
 
 _materialised: WeakSet[DataFrame] = WeakSet()
@@ -99,15 +103,40 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark a narrow lookup for broadcast once it has been counted and found small.
+def measure(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+    """Materialise ``rows``, and take these SQL aggregates of them in the same pass."""
+    observation = Observation()
+    metrics = (F.expr(f"{aggregate} AS `{name}`") for name, aggregate in aggregates.items())
+    return materialise(rows.observe(observation, *metrics)), observation.get
+
+
+def counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Materialise ``rows`` and count them in the same pass."""
+    rows, found = measure(rows, count="count(*)")
+    return rows, found["count"]
+
+
+def size_in_bytes(rows: DataFrame) -> str:
+    """The SQL aggregate of the room that ``rows`` take: a word per value, and what exceeds it."""
+    fields = rows.schema.fields
+    lengths = [
+        f"coalesce(octet_length(string({quoted(field.name)})), 0)"
+        for field in fields
+        if not isinstance(field.dataType, _FIXED_WIDTH)
+    ]
+    row_size = " + ".join([f"{8 * (len(fields) + 1)}L", *lengths])
+    return f"coalesce(sum({row_size}), 0)"
+
+
+def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Mark a lookup for broadcast once it has been measured and found small.
 
     Spark overestimates anything aggregated from a large table and would shuffle the large side
     to join it. A lookup that really is large goes to a shuffle join, where adaptive execution
     splits hot keys.
     """
-    lookup = materialise(lookup)
-    return F.broadcast(lookup) if lookup.count() <= max_rows else lookup
+    lookup, found = measure(lookup, size=size_in_bytes(lookup))
+    return F.broadcast(lookup) if found["size"] <= max_bytes else lookup
 
 
 def in_parallel(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:

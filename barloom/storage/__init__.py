@@ -1,6 +1,7 @@
 """The lake: partitioned Parquet tables with keyed, repeatable writes."""
 
 from barloom.storage.lake import Lake
-from barloom.storage.table import Table, TableSpec
+from barloom.storage.layout import TableSpec
+from barloom.storage.table import Table
 
 __all__ = ["Lake", "Table", "TableSpec"]

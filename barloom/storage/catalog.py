@@ -1,16 +1,16 @@
 """The tables that the built-in jobs keep.
 
-Minute and gold tables have a folder per symbol and month. That would give a daily series files
-of thirty rows, so slower tables are laid out more coarsely; they still store year and month.
+The exchange's minutes, which people look up by symbol, have a folder per symbol and month. Other
+tables have a folder per month or year for all symbols, so that slow series still fill their files
+and a live micro-batch adds one file and not one per symbol.
 """
 
 from __future__ import annotations
 
 from dataclasses import replace
 
-from barloom.functions.time import Timeframe
-from barloom.storage.folders import symbol_folder_name
-from barloom.storage.table import TableSpec
+from barloom.functions.time import HOUR, Timeframe
+from barloom.storage.layout import BY_MONTH, BY_SYMBOL_AND_MONTH, BY_YEAR, TableSpec, folder_name
 
 BRONZE, SILVER, GOLD, AUDIT, MODELS = "bronze", "silver", "gold", "audit", "models"
 
@@ -18,15 +18,15 @@ _SERIES = "symbol string, ts timestamp"
 _PRICES = "open double, high double, low double, close double"
 _GAS_AVERAGES = "avg_gas double, avg_time double, avg_tx double"
 _STAMP = "ingested_at timestamp"
-_BY_SYMBOL = ("symbol",)
-_BY_YEAR = ("year",)
-_BY_MONTH = ("year", "month")
+# Where live jobs must know which poll brought a row; the id is null for one from elsewhere.
+_POLL_STAMP = f"{_STAMP}, payload_id long"
 
 # ``filled`` is set by live jobs: true for a minute taken from history, false for a pushed one.
 BRONZE_EXCHANGE = TableSpec(
     BRONZE,
     "exchange",
     f"{_SERIES}, ts_close timestamp, {_PRICES}, volume double, {_STAMP}, filled boolean",
+    layout=BY_SYMBOL_AND_MONTH,
 )
 SILVER_EXCHANGE = replace(BRONZE_EXCHANGE, layer=SILVER)
 
@@ -35,24 +35,23 @@ def bronze_quotes(vendor: str) -> TableSpec:
     """The mid bars of one quote vendor."""
     return TableSpec(
         BRONZE,
-        symbol_folder_name(vendor),
+        folder_name(vendor),
         f"{_SERIES}, {_PRICES}, volume double, spread_open double, spread_close double, {_STAMP}",
     )
 
 
 BRONZE_BROKER = bronze_quotes("broker")
 BRONZE_DATAFEED = bronze_quotes("datafeed")
-SILVER_SPLICED = TableSpec(SILVER, "spliced", f"{_SERIES}, {_PRICES}, {_STAMP}")
+SILVER_SPLICED = TableSpec(SILVER, "spliced", f"{_SERIES}, {_PRICES}, {_POLL_STAMP}")
 
-BRONZE_MACRO = TableSpec(BRONZE, "macro", f"{_SERIES}, value double, {_STAMP}", layout=_BY_SYMBOL)
+BRONZE_MACRO = TableSpec(BRONZE, "macro", f"{_SERIES}, value double, {_STAMP}", layout=BY_YEAR)
 SILVER_MACRO = replace(BRONZE_MACRO, layer=SILVER)
 
 BRONZE_WEATHER = TableSpec(
     BRONZE,
     "weather",
     f"{_SERIES}, temp_max double, temp_min double, precip double, wind_speed_max double, {_STAMP}",
-    layout=_BY_YEAR,
-    large_folders=True,
+    layout=BY_YEAR,
 )
 SILVER_WEATHER = replace(BRONZE_WEATHER, layer=SILVER)
 SILVER_SEASONAL_STRESS = TableSpec(
@@ -61,8 +60,7 @@ SILVER_SEASONAL_STRESS = TableSpec(
     "state_code string, ts timestamp, precip_30d double, precip_90d double, "
     "climatology double, stress double",
     keys=("state_code", "ts"),
-    layout=_BY_YEAR,
-    large_folders=True,
+    layout=BY_YEAR,
 )
 
 BRONZE_ACREAGE = TableSpec(
@@ -71,21 +69,18 @@ BRONZE_ACREAGE = TableSpec(
     "state_code string, commodity string, class_desc string, year int, ts timestamp, "
     f"planted_acres double, {_STAMP}",
     keys=("state_code", "commodity", "class_desc", "year"),
-    layout=_BY_YEAR,
+    layout=BY_YEAR,
 )
 SILVER_ACREAGE = replace(BRONZE_ACREAGE, layer=SILVER)
 
 BRONZE_GAS_HISTORY = TableSpec(
-    BRONZE, "gas_history", f"{_SERIES}, {_PRICES}, {_STAMP}", layout=("symbol", "year")
+    BRONZE, "gas_history", f"{_SERIES}, {_PRICES}, {_STAMP}", layout=BY_YEAR
 )
 BRONZE_GAS_SNAPSHOTS = TableSpec(
-    BRONZE,
-    "gas_snapshots",
-    f"{_SERIES}, price double, {_GAS_AVERAGES}, {_STAMP}",
-    large_folders=True,
+    BRONZE, "gas_snapshots", f"{_SERIES}, price double, {_GAS_AVERAGES}, {_POLL_STAMP}"
 )
 SILVER_GAS = TableSpec(
-    SILVER, "gas", f"{_SERIES}, {_PRICES}, {_GAS_AVERAGES}, {_STAMP}", layout=("symbol", "year")
+    SILVER, "gas", f"{_SERIES}, {_PRICES}, {_GAS_AVERAGES}, {_STAMP}", layout=BY_YEAR
 )
 
 BRONZE_PIXELS = TableSpec(
@@ -93,16 +88,14 @@ BRONZE_PIXELS = TableSpec(
     "pixels",
     "area_id long, scene_id long, scene_date date, y int, x int, red int, nir int, scl int",
     keys=("scene_date", "area_id", "scene_id", "y", "x"),
-    layout=_BY_MONTH,
     time="scene_date",
-    large_folders=True,
 )
 SILVER_VEGETATION = TableSpec(
     SILVER,
     "vegetation",
     "area_id long, scene_date date, ndvi double, n_pixels long",
     keys=("scene_date", "area_id"),
-    layout=_BY_YEAR,
+    layout=BY_YEAR,
     time="scene_date",
 )
 
@@ -112,7 +105,7 @@ VENDOR_OFFSETS = TableSpec(
     "symbol string, measured_at timestamp, n_overlap long, median_offset double, "
     "mean_offset double",
     keys=("measured_at", "symbol"),
-    layout=_BY_YEAR,
+    layout=BY_YEAR,
     time="measured_at",
 )
 
@@ -124,10 +117,8 @@ def unreadable_payloads(source: str) -> TableSpec:
         f"unreadable/{source}",
         f"payload_id long, subject string, {_STAMP}",
         keys=("ingested_at", "payload_id", "subject"),
-        layout=_BY_MONTH,
-        time="ingested_at",
-        large_folders=True,
-    )
+            time="ingested_at",
+        )
 
 
 _FITTED_MODEL = (
@@ -135,7 +126,7 @@ _FITTED_MODEL = (
     "positive_rate double, train_accuracy double, test_accuracy double"
 )
 DIRECTION_MODELS = TableSpec(
-    MODELS, "direction", _FITTED_MODEL, keys=("trained_at",), layout=_BY_YEAR, time="trained_at"
+    MODELS, "direction", _FITTED_MODEL, keys=("trained_at",), layout=BY_YEAR, time="trained_at"
 )
 DIRECTION_MODELS_BY_SYMBOL = replace(
     DIRECTION_MODELS,
@@ -147,7 +138,9 @@ DIRECTION_MODELS_BY_SYMBOL = replace(
 
 def gold(name: str, timeframe: Timeframe | str) -> TableSpec:
     """The bars and features of one strategy at one timeframe."""
-    return TableSpec(GOLD, f"{name}/{Timeframe(timeframe).value}")
+    timeframe = Timeframe(timeframe)
+    layout = BY_MONTH if timeframe.length < HOUR else BY_YEAR
+    return TableSpec(GOLD, f"{name}/{timeframe.value}", layout=layout)
 
 
 _DECLARED = (
@@ -174,7 +167,6 @@ _DECLARED = (
 )
 
 
-def find(layer: str, name: str) -> TableSpec:
-    """The declared table of this name, or else a series by symbol and time of any shape."""
-    declared = (spec for spec in _DECLARED if (spec.layer, spec.name) == (layer, name))
-    return next(declared, TableSpec(layer, name, large_folders=layer != GOLD))
+def find(layer: str, name: str) -> TableSpec | None:
+    """The built-in table of this name, if there is one."""
+    return next((spec for spec in _DECLARED if (spec.layer, spec.name) == (layer, name)), None)

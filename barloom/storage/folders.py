@@ -2,36 +2,12 @@
 
 from __future__ import annotations
 
-import re
 import secrets
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
-
-# Symbols of this form name their folder as they are. Any other, such as one that is empty or
-# holds white space or accents, is written in hex after a mark, and so survives every file system.
-_PLAIN_SYMBOL = r"[A-Za-z0-9](?:[A-Za-z0-9_.-]*[A-Za-z0-9])?"
-_HEX_MARK = "~"
-
-
-def symbol_folder_name(symbol: str) -> str:
-    if re.fullmatch(_PLAIN_SYMBOL, symbol):
-        return symbol
-    return _HEX_MARK + symbol.encode().hex().upper()
-
-
-def to_folder_name(symbol: Column) -> Column:
-    """``symbol_folder_name`` as a column expression."""
-    escaped = F.concat(F.lit(_HEX_MARK), F.hex(symbol))
-    return F.when(symbol.rlike(rf"\A{_PLAIN_SYMBOL}\z"), symbol).otherwise(escaped)
-
-
-def from_folder_name(name: Column) -> Column:
-    unescaped = F.unhex(F.substr(name, F.lit(len(_HEX_MARK) + 1))).cast("string")
-    return F.when(name.startswith(_HEX_MARK), unescaped).otherwise(name)
+from pyspark.sql import SparkSession
 
 
 def append_options() -> dict[str, str]:
@@ -59,11 +35,9 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self._spark, f"{self.path}/{name}")
 
-    def has(self, name: str = "") -> bool:
-        """Whether the folder exists and holds this name, in which ``*`` stands for any text."""
-        if "*" in name:
-            return bool(self._system.globStatus(self._locate(name)))
-        return self._system.exists(self._locate(name))
+    def has(self, pattern: str = "") -> bool:
+        """Whether the folder exists and holds something that matches this name or glob."""
+        return bool(self._system.globStatus(self._locate(pattern)))
 
     def names(self) -> list[str]:
         """What lies directly inside, without the hidden entries that Spark ignores too."""
@@ -71,21 +45,9 @@ class Folder:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not _is_hidden(name))
 
-    def any_data_file(self, below: str = "") -> str | None:
-        """The path of one visible file at any depth, found without listing the rest."""
-        if not self.has(below):
-            return None
-        entries = self._system.listStatusIterator(self._locate(below))
-        while entries.hasNext():
-            entry = entries.next()
-            name = entry.getPath().getName()
-            if _is_hidden(name):
-                continue
-            if entry.isFile():
-                return f"{self.path}/{below}{name}"
-            if found := self.any_data_file(f"{below}{name}/"):
-                return found
-        return None
+    def any_data_file(self) -> str | None:
+        """The relative path of one visible file at any depth, found without listing the rest."""
+        return self._file_below("") if self.has() else None
 
     def touch(self, name: str) -> None:
         self._system.createNewFile(self._locate(name))
@@ -98,5 +60,18 @@ class Folder:
         yield self / name
         self._system.delete(self._locate(name), True)
 
+    def _file_below(self, prefix: str) -> str | None:
+        entries = self._system.listStatusIterator(self._locate(prefix))
+        while entries.hasNext():
+            entry = entries.next()
+            name = entry.getPath().getName()
+            if _is_hidden(name):
+                continue
+            if entry.isFile():
+                return prefix + name
+            if found := self._file_below(f"{prefix}{name}/"):
+                return found
+        return None
+
     def _locate(self, name: str = ""):
         return self._new_path(f"{self.path}/{name}")

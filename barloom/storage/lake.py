@@ -8,7 +8,8 @@ from barloom.operators.explore import summarise_tables
 from barloom.session import prepare
 from barloom.storage import catalog
 from barloom.storage.folders import Folder
-from barloom.storage.table import Table, TableSpec
+from barloom.storage.layout import BY_MONTH, TableSpec, layout_of
+from barloom.storage.table import Table
 
 
 class Lake:
@@ -24,6 +25,13 @@ class Lake:
             self._tables[spec] = Table(self.spark, f"{self.root}/{spec.layer}/{spec.name}", spec)
         return self._tables[spec]
 
+    def find(self, layer: str, name: str) -> Table:
+        """The built-in table of this name, or else the series stored there, however laid out."""
+        if not (spec := catalog.find(layer, name)):
+            file = Folder(self.spark, f"{self.root}/{layer}/{name}").any_data_file()
+            spec = TableSpec(layer, name, layout=layout_of(file) if file else BY_MONTH)
+        return self.table(spec)
+
     def read(self, spec: TableSpec) -> DataFrame:
         """The rows that a table holds right now."""
         return self.table(spec).read()
@@ -41,7 +49,7 @@ class Lake:
             for strategy in (root / catalog.GOLD).names()
             for timeframe in (root / catalog.GOLD / strategy).names()
         ]
-        tables = (self.table(catalog.find(layer, name)) for layer, name in names)
+        tables = (self.find(layer, name) for layer, name in names)
         return [table for table in tables if table.exists()]
 
     def summary(self) -> DataFrame:

@@ -7,63 +7,42 @@ fall into. A table takes one writer at a time.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barloom.functions.time import from_micros, instant, utc
+from barloom.functions.time import from_micros, instant
 from barloom.functions.values import quoted
-from barloom.operators.coverage import Spans, high_water_marks
-from barloom.operators.dedupe import SERIES_KEY
+from barloom.operators.coverage import high_water_marks
 from barloom.operators.explore import select_series
 from barloom.operators.schema import conform, no_rows, with_year_month
 from barloom.operators.slices import latest_per_key
-from barloom.session import broadcast_if_small, materialise, task_slots
-from barloom.storage.folders import (
-    Folder,
-    append_options,
-    from_folder_name,
-    symbol_folder_name,
-    to_folder_name,
+from barloom.operators.spans import Span, Spans
+from barloom.session import broadcast_if_small, counted, materialise, measure, task_slots
+from barloom.storage.folders import Folder, append_options
+from barloom.storage.layout import (
+    SYMBOL_FROM_FOLDER,
+    SYMBOL_TO_FOLDER,
+    TableSpec,
+    folder_pattern,
+    folder_test,
+    span_patterns,
 )
 
-BY_SYMBOL_AND_MONTH = ("symbol", "year", "month")
-
 # Up to this many folders are opened by name. Beyond it the table is listed and Spark prunes it.
 MAX_NAMED_FOLDERS = 2_000
-# A period of up to this many months is opened by a pattern for each, whatever the symbols.
-_MAX_NAMED_MONTHS = 3
+# Up to this many symbols are named to the Parquet reader, which then skips the pages of others.
+_MAX_PUSHED_SYMBOLS = 10
 
+_WHOLE_TABLE = ("",)
 _BARE_SERIES = "symbol string, ts timestamp, year int, month int"
 _REWRITES = "_rewrites"
 _STAGED = "_STAGED"
 _APPLIED = "_APPLIED"
 
 
-@dataclass(frozen=True)
-class TableSpec:
-    """Where a table lies in the lake and what it holds.
-
-    ``columns`` is a DDL string; without it the table takes the shape of what is written to it.
-    Every table also stores the ``year`` and ``month`` of its ``time`` column. ``layout`` names the
-    folder levels, which must follow from the keys.
-
-    One task writes each folder, which suits a series that the calendar bounds. Where nothing
-    bounds a folder, set ``large_folders``, and Spark splits it by its measured size.
-    """
-
-    layer: str
-    name: str
-    columns: str | None = None
-    keys: tuple[str, ...] = SERIES_KEY
-    layout: tuple[str, ...] = BY_SYMBOL_AND_MONTH
-    time: str = "ts"
-    large_folders: bool = False
-
-
 class Table:
     """Reads and writes one table. A table that does not exist yet reads as empty."""
 
@@ -72,12 +51,15 @@ class Table:
         self.spec = spec
         self._folder = Folder(spark, path)
         self.path = self._folder.path
+        self._has_rows = False
         self._schema: StructType | None = None
         if spec.columns:
             self._schema = with_year_month(no_rows(spark, spec.columns), spec.time).schema
 
     def exists(self) -> bool:
-        return self._any_data_file() is not None
+        """Whether the table holds any row."""
+        self._has_rows = self._has_rows or self._any_data_file() is not None
+        return self._has_rows
 
     @property
     def schema(self) -> StructType:
@@ -86,7 +68,8 @@ class Table:
         return self._schema or StructType.fromDDL(_BARE_SERIES)
 
     def read(self) -> DataFrame:
-        return self._open([()])
+        """The rows that the table holds right now."""
+        return self._open(_WHOLE_TABLE)
 
     def scan(
         self,
@@ -97,19 +80,20 @@ class Table:
     ) -> DataFrame:
         """Chosen symbols and columns from ``start`` through ``end``; an empty choice means all.
 
-        The folders of other symbols are not even listed, and those of other months are not read.
+        The folders of other symbols are not even listed, and those of other periods are not read.
         """
-        rows = self._period(start, end, symbols)
+        spans = [Span(symbol, start, end) for symbol in symbols or [None]]
+        rows = self._open_spans(spans).where(folder_test(self.spec.layout, start, end))
         return select_series(rows, symbols, start, end, columns, time=self.spec.time)
 
     def between(self, spans: Spans) -> DataFrame:
         """Each symbol's rows inside its own span."""
-        named = None
-        if self.spec.layout[0] == "symbol":
-            named = _few(_months_of(spans.rows).select(*self.spec.layout))
-        if named is None:
-            return spans.clip(self._period(spans.start, spans.end))
-        return spans.clip(self._open(named).where(_in_months(spans.start, spans.end)))
+        in_period = folder_test(self.spec.layout, spans.start, spans.end)
+        rows = self._open_spans(spans.listed).where(in_period)
+        symbols = [span.symbol for span in spans.listed if span.symbol is not None]
+        if len(symbols) <= _MAX_PUSHED_SYMBOLS:
+            rows = select_series(rows, symbols)
+        return spans.clip(rows)
 
     def latest(self, n: int, spans: Spans) -> DataFrame:
         """Each symbol's last ``n`` rows before the end of its span.
@@ -119,16 +103,16 @@ class Table:
         """
         if not self.exists():
             return no_rows(self.spark, self.schema)
-        recent = materialise(latest_per_key(self.between(spans), ["symbol"], n))
-        served = recent.groupBy("symbol").count().where(F.col("count") == n)
+        recent, n_found = counted(latest_per_key(self.between(spans), ["symbol"], n))
+        if n_found == n * spans.count:
+            return recent
+        served = recent.groupBy("symbol").count().where(f"count = {n}")
         earlier = Spans(
-            spans.rows.where(F.col("start").isNotNull())
+            spans.rows.where("start IS NOT NULL")
             .join(served, "symbol", "left_anti")
-            .select("symbol", instant(None).alias("start"), F.col("start").alias("end"))
+            .selectExpr("symbol", "timestamp(NULL) AS start", "start AS end")
         )
-        if earlier.count == 0:
-            return recent
-        return materialise(latest_per_key(recent.unionByName(self.between(earlier)), ["symbol"], n))
+        return latest_per_key(recent.unionByName(self.between(earlier)), ["symbol"], n)
 
     def marks(self, symbols: DataFrame, expected_since: datetime | None = None) -> DataFrame:
         """The high-water mark of each ``symbol`` of these rows; null for one that is not stored."""
@@ -139,79 +123,78 @@ class Table:
 
     def around(self, rows: DataFrame) -> DataFrame:
         """The stored rows in the folders and the period of ``rows``: all that can share a key."""
-        layout, time = self.spec.layout, self.spec.time
-        micros = F.unix_micros(F.col(time).cast("timestamp"))
-        folders = (
-            with_year_month(rows, time)
-            .groupBy(*layout)
-            .agg(F.min(micros).alias("first"), F.max(micros).alias("last"))
-        )
-        if (named := _few(folders)) is None:
-            folders = materialise(folders)
-            first, last = map(from_micros, folders.agg(F.min("first"), F.max("last")).first())
-            stored = self._keep_folders(self._period(first, last), folders)
-        else:
-            first = from_micros(min((folder.first for folder in named), default=None))
-            last = from_micros(max((folder.last for folder in named), default=None))
-            stored = self._open([folder[: len(layout)] for folder in named])
-        bounds = (instant(bound).cast(self.schema[time].dataType) for bound in (first, last))
-        return stored.where(F.col(time).between(*bounds))
+        stored, period = self._folders_of(rows)
+        kind = self.schema[self.spec.time].dataType
+        first, last = instant(period.start).cast(kind), instant(period.end).cast(kind)
+        return stored.where(F.col(self.spec.time).between(first, last))
 
     def missing(self, rows: DataFrame) -> DataFrame:
-        """The rows whose key is not stored, fixed so that a later write does not change them."""
-        return materialise(rows.join(self.around(rows), list(self.spec.keys), "left_anti"))
+        """The rows whose key is not stored at the time of the call."""
+        return rows.join(self.around(rows), list(self.spec.keys), "left_anti")
 
-    def insert_new(self, rows: DataFrame) -> DataFrame:
+    def insert_new(self, rows: DataFrame, *, laid_out: bool = False) -> DataFrame:
         """Add the rows whose key is not stored yet, and return them. Stored rows always win.
 
-        ``rows`` must be unique by key. They are read more than once if the table exists.
+        ``rows`` must be unique by key. They are read twice if the table exists. Rows that come
+        ``laid_out``, straight from a table of the same layout, make a new table without a shuffle.
         """
         rows = self._shape(rows)
-        if self.exists():
-            self._finish_rewrites()
-            rows = self.missing(rows)
-        self._append(rows)
+        if not self.exists():
+            self._append(rows if laid_out else self._by_folder(rows))
+            return rows
+        self._finish_rewrites()
+        rows, n_new = counted(self.missing(rows))
+        if n_new:
+            self._append(self._by_folder(rows))
         return rows
 
-    def upsert(self, rows: DataFrame) -> None:
+    def upsert(self, rows: DataFrame, *, ignoring: Sequence[str] = ()) -> None:
         """Add rows, replacing stored ones of the same key whole. ``rows`` must be unique by key.
 
-        New rows are appended. Only a folder in which a stored row really changes is rewritten.
+        New rows are appended, and only a folder in which a stored row really changes is rewritten.
+        A difference in the ``ignoring`` columns alone is no change.
         """
         if not self.exists():
-            self._append(self._shape(rows))
+            self.insert_new(rows)
             return
         rows, keys = self._shape(materialise(rows)), list(self.spec.keys)
         self._finish_rewrites()
-        whole_row = F.struct(*map(quoted, rows.columns))
-        changes = materialise(
-            rows.join(self.around(rows).select(*keys, whole_row.alias("_stored")), keys, "left")
-            .where(~whole_row.eqNullSafe(F.col("_stored")))
-            .withColumn("_stored", F.col("_stored").isNotNull())
+        content = F.struct(*(quoted(name) for name in rows.columns if name not in ignoring))
+        changes, counts = measure(
+            rows.join(self.around(rows).select(*keys, content.alias("_stored")), keys, "left")
+            .where(~content.eqNullSafe(F.col("_stored")))
+            .withColumn("_stored", F.col("_stored").isNotNull()),
+            replaced="count_if(_stored)",
+            new="count_if(NOT _stored)",
         )
-        replacements = changes.where("_stored").drop("_stored")
-        if not replacements.isEmpty():
-            kept = self._folders_of(replacements).join(replacements, keys, "left_anti")
-            self._rewrite(kept.unionByName(replacements))
-        self._append(changes.where("not _stored").drop("_stored"))
+        if counts["replaced"]:
+            replacements = changes.where("_stored").drop("_stored")
+            stored, _ = self._folders_of(replacements)
+            self._rewrite(stored.join(replacements, keys, "left_anti").unionByName(replacements))
+        if counts["new"]:
+            self._append(self._by_folder(changes.where("NOT _stored")))
 
-    def compact(self, max_files: int = 8) -> int:
-        """Rewrite the folders that hold more than ``max_files`` files, and return their number.
+    def compact(self, max_files: int = 8, small_bytes: int = 32 << 20) -> int:
+        """Rewrite the folders that hold over ``max_files`` small files, and return their number.
 
         Live jobs add a small file to a folder in every micro-batch.
         """
         if not self.exists():
             return 0
         self._finish_rewrites()
-        files = self._load(self._folder, [()], "_metadata.file_path AS _file")
-        crowded = materialise(
-            files.groupBy(*self.spec.layout)
-            .agg(F.count_distinct("_file").alias("_files"))
+        files = self._load(self._folder, _WHOLE_TABLE, "_metadata AS _file")
+        crowded, n_folders = counted(
+            files.where(F.col("_file.file_size") < small_bytes)
+            .groupBy(*self.spec.layout)
+            .agg(
+                F.count_distinct("_file.file_path").alias("_files"),
+                F.min(self.spec.time).alias(self.spec.time),
+            )
             .where(F.col("_files") > max_files)
         )
-        n_folders = crowded.count()
         if n_folders:
-            self._rewrite(self._folders_of(crowded))
+            stored, _ = self._folders_of(crowded)
+            self._rewrite(stored)
         return n_folders
 
     def _shape(self, rows: DataFrame) -> DataFrame:
@@ -222,8 +205,10 @@ class Table:
         return rows
 
     def _any_data_file(self) -> str | None:
-        staged = (stage.any_data_file() for stage in self._unfinished_rewrites())
-        return self._folder.any_data_file() or next(staged, None)
+        for root in (self._folder, *self._unfinished_rewrites()):
+            if file := root.any_data_file():
+                return f"{root.path}/{file}"
+        return None
 
     def _infer_schema(self) -> StructType | None:
         # From one file, because Spark would guess a number for a folder such as symbol=007.
@@ -234,74 +219,68 @@ class Table:
             schema = schema.add(level, "string" if level == "symbol" else "integer")
         return StructType(sorted(schema, key=lambda field: field.name != "symbol"))
 
-    def _period(
-        self, start: datetime | None, end: datetime | None, symbols: Sequence[str] = ()
-    ) -> DataFrame:
-        """The rows in the folders of these months and symbols, listing as little else as can be."""
-        months: list[dict[str, int]] = [{}]
-        if start is not None and end is not None:
-            numbers = range(_month_number(start), _month_number(end) + 1)
-            if len(numbers) <= _MAX_NAMED_MONTHS:
-                months = [{"year": number // 12, "month": number % 12 + 1} for number in numbers]
-        folders = [
-            tuple({"symbol": symbol, **month}.get(level) for level in self.spec.layout)
-            for symbol in symbols or [None]
-            for month in months
+    def _columns(self, symbol: str) -> list[str]:
+        """The table's columns, with this expression for a symbol that names folders."""
+        is_level = "symbol" in self.spec.layout
+        return [
+            f"{symbol} AS symbol" if is_level and name == "symbol" else quoted(name)
+            for name in self.schema.names
         ]
-        return self._open(folders).where(_in_months(start, end))
 
-    def _folders_of(self, rows: DataFrame) -> DataFrame:
-        """All stored rows of the folders that ``rows`` fall into, and of no others."""
-        folders = rows.select(*self.spec.layout).distinct()
-        named = _few(folders)
-        return self._keep_folders(self.read(), folders) if named is None else self._open(named)
+    def _folders_of(self, rows: DataFrame) -> tuple[DataFrame, Span]:
+        """All stored rows of just the folders that ``rows`` fall into, and the period of ``rows``."""
+        layout = self.spec.layout
+        micros = F.expr(f"unix_micros(timestamp({quoted(self.spec.time)}))")
+        folders = (
+            with_year_month(rows, self.spec.time)
+            .groupBy(*layout)
+            .agg(F.min(micros).alias("first"), F.max(micros).alias("last"))
+        )
+        named = folders.take(MAX_NAMED_FOLDERS + 1)
+        if len(named) <= MAX_NAMED_FOLDERS:
+            first = from_micros(min((folder.first for folder in named), default=None))
+            last = from_micros(max((folder.last for folder in named), default=None))
+            stored = self._open([folder_pattern(layout, folder.asDict()) for folder in named])
+            return stored, Span(None, first, last)
+
+        folders, bounds = measure(folders, first="min(first)", last="max(last)")
+        period = Span(None, from_micros(bounds["first"]), from_micros(bounds["last"]))
+        stored = self._open_spans([period]).where(folder_test(layout, period.start, period.end))
+        # Spark uses a join on the folder columns to skip the other folders at run time.
+        return stored.join(broadcast_if_small(folders), list(layout), "left_semi"), period
 
-    def _keep_folders(self, stored: DataFrame, folders: DataFrame) -> DataFrame:
-        """A join on the folder columns, which Spark uses to skip the other folders at run time."""
-        return stored.join(broadcast_if_small(folders), list(self.spec.layout), "left_semi")
+    def _open_spans(self, spans: Iterable[Span]) -> DataFrame:
+        return self._open([each for span in spans for each in span_patterns(self.spec.layout, span)])
 
-    def _open(self, folders: Sequence[tuple]) -> DataFrame:
-        """The rows below the given folders, each named by its layout values; None is any."""
-        rows = self._load(self._folder, folders)
+    def _open(self, patterns: Sequence[str]) -> DataFrame:
+        """The rows in the folders that match any of these globs."""
+        rows = self._load(self._folder, patterns)
         for stage in self._unfinished_rewrites():
-            staged = self._load(stage, folders)
+            staged = self._load(stage, patterns)
             rows = staged.unionByName(rows.join(staged, list(self.spec.keys), "left_anti"))
         return rows
 
-    def _load(self, root: Folder, folders: Iterable[tuple], *extra: str) -> DataFrame:
-        patterns = sorted({self._pattern(values) for values in folders})
-        paths = [f"{root.path}/{pattern}" for pattern in patterns if root.has(pattern)]
-        if not paths:
+    def _load(self, root: Folder, patterns: Sequence[str], *extra: str) -> DataFrame:
+        glob = "{" + ",".join(sorted(set(patterns))) + "}" if all(patterns) else ""
+        if not patterns or not root.has(glob):
             return no_rows(self.spark, self.schema)
-        rows = self.spark.read.schema(self.schema).option("basePath", root.path).parquet(*paths)
-        rows = rows.selectExpr(*map(quoted, self.schema.names), *extra)
-        if "symbol" in self.spec.layout:
-            rows = rows.withColumn("symbol", from_folder_name(F.col("symbol")))
-        return rows
+        reader = self.spark.read.schema(self.schema).option("basePath", root.path)
+        rows = reader.parquet(f"{root.path}/{glob}")
+        return rows.selectExpr(*self._columns(SYMBOL_FROM_FOLDER), *extra)
 
-    def _pattern(self, values: tuple) -> str:
-        names = [
-            f"{level}={'*' if value is None else symbol_folder_name(str(value))}"
-            for level, value in zip(self.spec.layout, values, strict=False)
-        ]
-        while names and names[-1].endswith("*"):
-            names.pop()
-        return "/".join(names)
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        layout = self.spec.layout
-        if "symbol" in layout:
-            rows = rows.withColumn("symbol", to_folder_name(F.col("symbol")))
-        if self.spec.large_folders:
-            rows = rows.hint("rebalance", *layout)
-        else:
+    def _by_folder(self, rows: DataFrame) -> DataFrame:
+        """Bring the rows of each folder together, so that it gets few files."""
+        if "symbol" in self.spec.layout:
             # Opening files is the cost here. Going by bytes alone, Spark would have one task
             # write a live micro-batch's few rows into the folders of all symbols.
-            rows = rows.repartition(task_slots(self.spark), *layout)
+            return rows.repartition(task_slots(self.spark), *self.spec.layout)
+        return rows.hint("rebalance", *self.spec.layout)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return (
-            rows.selectExpr(*map(quoted, self.schema.names))
-            .sortWithinPartitions(*dict.fromkeys([*layout, *self.spec.keys]))
-            .write.partitionBy(*layout)
+            rows.selectExpr(*self._columns(SYMBOL_TO_FOLDER))
+            .sortWithinPartitions(*dict.fromkeys([*self.spec.layout, *self.spec.keys]))
+            .write.partitionBy(*self.spec.layout)
             .options(**append_options())
         )
 
@@ -315,17 +294,17 @@ class Table:
         staged first: readers fall back on the staged copy, and the next writer finishes the swap.
         """
         with (self._folder / _REWRITES).work_folder() as stage:
-            self._writer(rows).mode("append").parquet(stage.path)
+            self._writer(self._by_folder(rows)).mode("append").parquet(stage.path)
             stage.touch(_STAGED)
             self._swap_in(stage)
 
     def _swap_in(self, stage: Folder) -> None:
-        writer = self._writer(self._load(stage, [()])).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.path)
+        writer = self._writer(self._load(stage, _WHOLE_TABLE))
+        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
         stage.touch(_APPLIED)
 
     def _unfinished_rewrites(self) -> list[Folder]:
-        if not self._folder.has(_REWRITES):
+        if not self._folder.has(f"{_REWRITES}/*/{_STAGED}"):
             return []
         rewrites = self._folder / _REWRITES
         stages = (rewrites / name for name in rewrites.names())
@@ -334,32 +313,3 @@ class Table:
     def _finish_rewrites(self) -> None:
         for stage in self._unfinished_rewrites():
             self._swap_in(stage)
-
-
-def _few(folders: DataFrame) -> list[Row] | None:
-    """One row per folder, or None if there are too many to open them by name."""
-    named = folders.take(MAX_NAMED_FOLDERS + 1)
-    return named if len(named) <= MAX_NAMED_FOLDERS else None
-
-
-def _month_number(moment: datetime) -> int:
-    return utc(moment).year * 12 + utc(moment).month - 1
-
-
-def _in_months(start: datetime | None, end: datetime | None) -> Column:
-    """A test on the folder columns, which Spark cannot derive from a test on the time."""
-    month_number = F.expr("year * 12 + month - 1")
-    test = F.lit(True)
-    if start is not None:
-        test &= month_number >= _month_number(start)
-    if end is not None:
-        test &= month_number <= _month_number(end)
-    return test
-
-
-def _months_of(spans: DataFrame) -> DataFrame:
-    """The ``symbol``, ``year`` and ``month`` of each span's folders; nulls for an open span."""
-    first, last = (F.trunc(F.to_date(bound), "month") for bound in ("start", "end"))
-    months = F.when(first <= last, F.sequence(first, last, F.expr("interval 1 month")))
-    starts = spans.select("symbol", F.explode_outer(months).alias("first_day"))
-    return with_year_month(starts, "first_day").drop("first_day")

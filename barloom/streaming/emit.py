@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from barloom.plans.gold import Strategy, continue_bars
+from barloom.session import materialise
 from barloom.storage import Lake, TableSpec
 from barloom.streaming.feed import JsonFeed
 
@@ -32,9 +33,11 @@ def emit_bars(lake: Lake, strategy: Strategy, bars: DataFrame, batch_id: int) ->
     """Enrich stamped bars, publish those that are news, and store them all.
 
     The feed comes first, because a micro-batch that runs again may skip the bars that gold has.
+    A start-up leaves the stored bars alone that it only confirms.
     """
     if (enriched := continue_bars(lake, strategy, bars)) is None:
         return
     if strategy.published:
+        enriched = materialise(enriched)
         feed_of(lake, strategy).publish(enriched.where(IS_NEWS), batch_id)
-    lake.table(strategy.gold).upsert(enriched.drop(IS_NEWS))
+    lake.table(strategy.gold).upsert(enriched.drop(IS_NEWS), ignoring=["ingested_at"])

@@ -1,134 +1,45 @@
-"""Rolling live fee snapshots into hourly candles.
-
-State is kept per network and hour, so a group never holds more than one hour of polls, and it
-expires once no snapshot can ask for that hour any more.
-"""
+"""Rolling live fee snapshots into hourly candles."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from datetime import timedelta
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from barloom.functions.time import HOUR, Timeframe, shift
-from barloom.plans.ingest import store_silver
-from barloom.session import materialise
+from barloom.functions.time import Timeframe
+from barloom.operators.bars import as_prices
+from barloom.operators.requests import bar_parts, build_on_request, last_bar_requests
+from barloom.operators.spans import Spans
+from barloom.plans.ingest import load_payloads, store_silver
+from barloom.session import in_parallel, materialise
 from barloom.sources.gas import decode_snapshots
 from barloom.sources.payloads import usable
 from barloom.storage import Lake, catalog
 from barloom.streaming.runner import LiveJob
 
-# An hour is built during the following one or never.
-_BUILD_WINDOW = 2 * HOUR
-# How far the receive times of snapshots may run backwards from one micro-batch to the next.
-_DISORDER = "1 hour"
-
-# Times are epoch microseconds. A row without a sample time asks for its hour to be built.
-_EVENT = np.dtype([("received", "i8"), ("id", "i8"), ("at", "i8"), ("price", "f8")])
-_NO_SAMPLE = -(2**62)
-_CANDLE = "symbol string, hour long, open double, high double, low double, close double, built long"
-
 
 def hourly_gas(lake: Lake, snapshots: DataFrame) -> LiveJob:
-    """Insert each hour into the silver gas table once, just after it ends.
+    """Store snapshots in bronze, and insert each hour into silver once, just after it ends.
 
     Every snapshot asks for the hour before the one in which it was received. The first that finds
     samples there builds the candle, and its receive time becomes the candle's ``ingested_at``.
-    Later samples do not revise it.
+    Later samples do not revise it. The open hour waits in bronze, so a restart loses nothing.
     """
+    hour = Timeframe.H1
 
     def process(batch: DataFrame, _: int) -> None:
-        built = materialise(batch)
-        if not built.isEmpty():
-            store_silver(lake, built, catalog.SILVER_GAS)
-
-    candles = (
-        _events(usable(decode_snapshots(snapshots)))
-        .withWatermark("ingested_at", _DISORDER)
-        .groupBy("symbol", "hour")
-        .applyInPandasWithState(
-            _roll_up,
-            outputStructType=_CANDLE,
-            stateStructType="built boolean, samples binary",
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.EventTimeTimeout,
+        decoded = materialise(batch)
+        requests = last_bar_requests(usable(decoded), hour)
+        asked_for = requests.groupBy("symbol").agg(
+            F.min("ts").alias("start"), hour.end(F.max("ts")).alias("end")
         )
-        .withColumns({"ts": F.timestamp_micros("hour"), "ingested_at": F.timestamp_micros("built")})
-    )
-    return LiveJob(lake, "hourly_gas", candles, process)
-
-
-def _events(samples: DataFrame) -> DataFrame:
-    """Each snapshot twice: as a sample of its own hour, and as a request for the last hour."""
-
-    def event(hour: Column, at: Column) -> Column:
-        return F.struct(hour.alias("hour"), at.alias("at"))
-
-    sample = event(Timeframe.H1.start("ts"), F.unix_micros("ts"))
-    request = event(Timeframe.H1.last_ended("ingested_at"), F.lit(_NO_SAMPLE))
-    return (
-        samples.select("*", F.inline(F.array(sample, request)))
-        .where(F.col("ingested_at") < shift("hour", _BUILD_WINDOW))
-        .select(
-            "symbol",
-            F.unix_micros("hour").alias("hour"),
-            "ingested_at",
-            F.unix_micros("ingested_at").alias("received"),
-            F.col("payload_id").alias("id"),
-            "at",
-            "price",
+        spans, _ = in_parallel(
+            lake.spark,
+            lambda: Spans(asked_for),
+            lambda: load_payloads(lake, decoded, catalog.BRONZE_GAS_SNAPSHOTS),
         )
-    )
-
-
-def _first_samples(samples: np.ndarray) -> np.ndarray:
-    """The first arrival of each sample time, in time order."""
-    by_arrival = np.sort(samples, order=["received", "id"])
-    return by_arrival[np.unique(by_arrival["at"], return_index=True)[1]]
-
-
-def _arrived_by(events: np.ndarray, moment: np.void) -> np.ndarray:
-    same_time = (events["received"] == moment["received"]) & (events["id"] <= moment["id"])
-    return (events["received"] < moment["received"]) | same_time
-
-
-def _roll_up(
-    key: tuple[str, int], chunks: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    symbol, hour = key
-    if state.hasTimedOut:
-        state.remove()
-        return
-    built, packed = state.getOption or (False, b"")
-    samples, requests = np.frombuffer(packed, _EVENT), np.empty(0, _EVENT)
-    for chunk in chunks:
-        events = np.rec.fromarrays([chunk[name] for name in _EVENT.names], dtype=_EVENT)
-        is_request = events["at"] == _NO_SAMPLE
-        samples = _first_samples(np.concatenate([samples, events[~is_request]]))
-        requests = np.concatenate([requests, events[is_request]])
-        requests = requests[np.unique(requests["id"], return_index=True)[1]]
-
-    for request in () if built else np.sort(requests, order=["received", "id"]):
-        prices = samples["price"][_arrived_by(samples, request)]
-        if len(prices):
-            candle = {
-                "symbol": symbol,
-                "hour": hour,
-                "open": prices[0],
-                "high": np.fmax.reduce(prices),
-                "low": np.fmin.reduce(prices),
-                "close": prices[-1],
-                "built": request["received"],
-            }
-            yield pd.DataFrame([candle])
-            built = True
-            break
+        samples = lake.table(catalog.BRONZE_GAS_SNAPSHOTS).between(spans)
+        hours = build_on_request(bar_parts(as_prices(samples), hour), requests)
+        stamped = hours.withColumn("ingested_at", F.col("built.received_at"))
+        store_silver(lake, materialise(stamped), catalog.SILVER_GAS)
 
-    state.update((built, b"" if built else samples.tobytes()))
-    expiry = int(hour) // 1_000 + _BUILD_WINDOW // timedelta(milliseconds=1)
-    state.setTimeoutTimestamp(max(expiry, state.getCurrentWatermarkMs() + 1))
+    return LiveJob(lake, "hourly_gas", decode_snapshots(snapshots), process)

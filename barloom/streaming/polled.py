@@ -1,33 +1,24 @@
-"""Live strategies on the broker's overlapping polls.
-
-The rules speak of one page at a time, but a micro-batch may hold days of pages. So every minute
-and every bar is given a *moment* in the arrival order of pages, and a bar takes the minutes whose
-moment is not after its own.
-"""
+"""Live strategies on the broker's overlapping polls."""
 
 from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.time import MINUTE, Timeframe, floor_time, shift
-from barloom.operators.bars import resample
-from barloom.operators.cleaning import PRICES, clean
-from barloom.operators.coverage import Spans
-from barloom.operators.dedupe import SERIES_KEY, first_arrival
+from barloom.functions.time import MINUTE, floor_time, shift
+from barloom.operators.dedupe import SERIES_KEY
+from barloom.operators.requests import bar_parts, build_on_request, last_bar_requests, moment
+from barloom.operators.spans import Spans
 from barloom.plans.gold import Strategy, stamp_bars
-from barloom.plans.ingest import report_unreadable, store
+from barloom.plans.ingest import load_payloads
 from barloom.session import in_parallel, materialise
-from barloom.sources.payloads import usable
 from barloom.storage import Lake, catalog
 from barloom.streaming.emit import IS_NEWS, emit_bars, job_name
 from barloom.streaming.marks import split_marks, with_marks
 from barloom.streaming.runner import LiveJob
 
-_BAR_KEY = ["symbol", "bar"]
-
 
 def polled_strategies(lake: Lake, quotes: DataFrame, *strategies: Strategy) -> LiveJob:
     """Run strategies on decoded broker ``quotes``: store new minutes, and build each bar once.
@@ -43,105 +34,51 @@ def polled_strategies(lake: Lake, quotes: DataFrame, *strategies: Strategy) -> L
 
     def process(batch: DataFrame, batch_id: int) -> None:
         decoded, marks = split_marks(batch)
-        entries = usable(decoded).where(ended)
-        minutes, pages, _ = in_parallel(
-            lake.spark,
-            lambda: materialise(first_arrival(entries)),
-            lambda: materialise(_pages(entries, marks)),
-            lambda: report_unreadable(lake, catalog.BRONZE_BROKER.name, decoded),
-        )
-        # Bars are fixed before any write, while silver still shows what each page found there.
-        due = in_parallel(
-            lake.spark, *(partial(_due_bars, lake, each, pages, minutes) for each in strategies)
-        )
-        in_parallel(
+        kept = decoded.where(ended | ~F.col("readable"))
+        pages, _ = in_parallel(
             lake.spark,
-            lambda: store(lake, minutes, catalog.BRONZE_BROKER, catalog.SILVER_SPLICED),
-            *(
-                partial(emit_bars, lake, strategy, bars, batch_id)
-                for strategy, bars in zip(strategies, due, strict=True)
-            ),
+            lambda: materialise(_pages(decoded.where(ended), marks)),
+            lambda: load_payloads(lake, kept, catalog.BRONZE_BROKER, catalog.SILVER_SPLICED),
         )
 
-    return LiveJob(lake, name, with_marks(quotes, F.when(ended, F.col("ingested_at"))), process)
+        def extend(strategy: Strategy) -> None:
+            emit_bars(lake, strategy, _due_bars(lake, strategy, pages), batch_id)
 
+        in_parallel(lake.spark, *(partial(extend, strategy) for strategy in strategies))
 
-def _moment(received_at: Column | None, page_id: Column | None = None) -> Column:
-    """A place in the arrival order. Nulls sort first: no id means before all pages of that time."""
-    return F.struct(
-        F.lit(received_at).cast("timestamp").alias("received_at"),
-        F.lit(page_id).cast("long").alias("page_id"),
-    )
-
-
-def _own_page() -> Column:
-    return _moment(F.col("ingested_at"), F.col("payload_id"))
+    return LiveJob(lake, name, with_marks(quotes, F.when(ended, F.col("ingested_at"))), process)
 
 
 def _pages(entries: DataFrame, marks: DataFrame) -> DataFrame:
-    """Per symbol, the moment of each ``page`` and the moment at which it had ``started_up``."""
-    started_up = _moment(shift(floor_time("earliest", MINUTE), MINUTE))
-    pages = entries.select("symbol", _own_page().alias("page")).distinct().join(marks, "symbol")
-    return pages.select("symbol", "page", started_up.alias("started_up"))
+    """One row per symbol and page, with the time at which that symbol had ``started_up``."""
+    page = ["symbol", "ingested_at", "payload_id"]
+    started_up = shift(floor_time("earliest", MINUTE), MINUTE).alias("started_up")
+    return entries.select(*page).distinct().join(marks, "symbol").select(*page, started_up)
 
 
-def _due_bars(lake: Lake, strategy: Strategy, pages: DataFrame, minutes: DataFrame) -> DataFrame:
-    """The stamped bars that these pages build."""
-    timeframe = strategy.timeframe
-    pages = pages.withColumn("bar", timeframe.last_ended(F.col("page.received_at")))
+def _due_bars(lake: Lake, strategy: Strategy, pages: DataFrame) -> DataFrame:
+    """The stamped bars that these pages build from silver, which already holds their minutes."""
+    timeframe, started_up = strategy.timeframe, F.col("started_up")
+    is_later = F.col("ingested_at") >= started_up
     spans = Spans(
         pages.groupBy("symbol", "started_up").agg(
-            F.when(F.bool_and(F.col("page") > F.col("started_up")), F.min("bar")).alias("start"),
-            timeframe.end(F.max("bar")).alias("end"),
+            F.when(F.bool_and(is_later), timeframe.last_ended(F.min("ingested_at"))).alias("start"),
+            timeframe.start(F.max("ingested_at")).alias("end"),
         )
     )
-    stored = lake.table(strategy.source).between(spans)
-    known = materialise(
-        _with_arrival(stored, spans.clip(minutes)).withColumn("bar", timeframe.start("ts"))
-    )
-    builds = _builds(spans, known, pages, timeframe)
-    if (gold := lake.table(strategy.gold)).exists():
-        running = Spans(spans.rows.where(F.col("start").isNotNull()))
-        built = gold.between(running).select("symbol", F.col("ts").alias("bar"))
-        builds = builds.join(built, _BAR_KEY, "left_anti")
-
-    visible = known.join(builds, _BAR_KEY).where(F.col("arrival") <= F.col("built"))
-    visible = visible.withColumn("built_at", F.col("built.received_at"))
-    bars = resample(visible, timeframe, keep=["bar", "built_at", "live"])
-    stamped = stamp_bars(bars, timeframe, F.col("built_at"), F.col("live"))
-    return materialise(stamped.withColumn(IS_NEWS, F.col("live")).drop("bar", "built_at"))
-
+    parts = materialise(bar_parts(lake.table(strategy.source).between(spans), timeframe))
 
-def _with_arrival(stored: DataFrame, polled: DataFrame) -> DataFrame:
-    """Stored and polled minutes as silver will hold them, with the moment of each one's arrival.
-
-    A minute that an interrupted attempt at this micro-batch stored has its page's ``ingested_at``,
-    and counts as arriving with that page again. Any other stored minute was there all along.
-    """
-    old = stored.select(*SERIES_KEY, F.struct(*PRICES, "ingested_at").alias("old"))
-    is_old = F.col("old").isNotNull() & ~F.col("old.ingested_at").eqNullSafe(F.col("ingested_at"))
-    return old.join(clean(polled), list(SERIES_KEY), "full").select(
-        *SERIES_KEY,
-        *(F.coalesce(F.col("old")[name], name).alias(name) for name in PRICES),
-        F.when(is_old, _moment(None)).otherwise(_own_page()).alias("arrival"),
+    by_start_up = (
+        spans.attach(parts)
+        .where(F.col("_start").isNull() & (timeframe.end("ts") < started_up))
+        .select(*SERIES_KEY, moment(started_up).alias("request"))
     )
+    by_page = last_bar_requests(pages.where(is_later), timeframe)
+    if (gold := lake.table(strategy.gold)).exists():
+        running = Spans(spans.rows.where("start IS NOT NULL"))
+        by_page = by_page.join(gold.between(running), list(SERIES_KEY), "left_anti")
 
-
-def _builds(spans: Spans, known: DataFrame, pages: DataFrame, timeframe: Timeframe) -> DataFrame:
-    """Per bar, the moment at which it is ``built``, if any, and whether it is then ``live``.
-
-    Once a bar has a minute, start-up builds it if it had ended by then. Otherwise the first later
-    page that asks for it does.
-    """
-    page, since, started_up = F.col("page"), F.col("since"), F.col("started_up")
-    at_start_up = (since < started_up) & (timeframe.end("bar") < started_up["received_at"])
-    by_page = F.when((page > started_up) & (page >= since), page)
-    return (
-        spans.attach(known.groupBy(*_BAR_KEY).agg(F.min("arrival").alias("since")))
-        .join(pages.drop("started_up"), _BAR_KEY, "left")
-        .groupBy(*_BAR_KEY)
-        .agg(
-            F.min(F.when(at_start_up, started_up).otherwise(by_page)).alias("built"),
-            F.bool_and(~at_start_up).alias("live"),
-        )
-    )
+    bars = build_on_request(parts, by_start_up.unionByName(by_page))
+    live = F.col("built.payload_id").isNotNull()
+    stamped = stamp_bars(bars, timeframe, F.col("built.received_at"), live)
+    return stamped.withColumn(IS_NEWS, live).drop("built")

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from barloom.functions.time import MINUTE, shift
 from barloom.operators.arrivals import advancing, bar_closings
 from barloom.operators.bars import resample
-from barloom.operators.coverage import Spans
 from barloom.operators.dedupe import SERIES_KEY, first_arrival, union_all
+from barloom.operators.spans import Spans
 from barloom.plans.gold import Strategy, stored_tail
 from barloom.plans.ingest import report_unreadable, store
 from barloom.session import in_parallel, materialise

@@ -1,7 +1,8 @@
 from pyspark.sql import functions as F
 
 from barloom.operators.bars import in_closed_bars, resample, resample_many, samples_to_bars
-from barloom.operators.coverage import Spans, find_gaps
+from barloom.operators.coverage import find_gaps
+from barloom.operators.spans import Spans
 from tests.builders import MINUTES, NAN, at, frame, rising_minutes
 from tests.compare import assert_rows, tuples
 

@@ -44,7 +44,7 @@ def test_a_custom_source_is_cleaned_only_in_silver(spark, lake):
     rows = frame(spark, "symbol string, ts timestamp, level double", [("é", at(), INF)] * 2)
     silver = ingest_source(lake, "levels", rows, at(5))
     assert_rows(silver.read(), [("é", at(), NAN, at(5), 2024, 1)])
-    assert_rows(lake.read(catalog.find("bronze", "levels")).select("level"), [(INF,)])
+    assert_rows(lake.find("bronze", "levels").read().select("level"), [(INF,)])
     assert_rerun_changes_nothing(lake, lambda: ingest_source(lake, "levels", rows, at(9)))
 
 

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from barloom.features import Ema, Entropy, Skewness, Sma, add_features, lookback_of
+from barloom.features import Ema, Entropy, Skewness, Sma, WindowFeature, add_features, lookback_of
 from barloom.operators.slices import latest_per_key
 from barloom.queries.features import RunningPeak
 from tests import brute_force
@@ -59,6 +59,27 @@ def test_features_do_not_depend_on_the_slicing(spark, step):
     assert_rows(add_features(bars, FEATURES, step=step), EXPECTED)
 
 
+@pytest.mark.parametrize("step", [timedelta(milliseconds=30), timedelta(9)])
+def test_window_functions_give_the_same_averages_as_numpy(spark, step):
+    bars = frame(spark, CLOSES, ROWS).repartition(5)
+    assert_rows(add_features(bars, FEATURES[:2], step=step), [row[:5] for row in EXPECTED])
+
+
+class Change(WindowFeature):
+    inputs, outputs, lookback = ("close",), ("change",), 1
+
+    def columns(self, series):
+        return [F.col("close") - F.lag("close").over(series)]
+
+
+def test_both_kinds_of_feature_continue_in_one_run(spark):
+    features = [Change(), Ema("close", 2)]
+    stored = frame(spark, f"{CLOSES}, close_ema_2 double", [("A", at(0), 3.0, 6.0)])
+    bars = frame(spark, CLOSES, [("A", at(1), 9.0), ("A", at(days=99), 2.0), ("B", at(1), 1.0)])
+    continued = add_features(bars, features, stored=stored).drop("ts", "close")
+    assert_rows(continued, [("A", 6.0, 8.0), ("A", -7.0, 4.0), ("B", None, NAN)])
+
+
 def test_stored_bars_continue_a_series_without_drift(spark):
     cut = SERIES[1][110][1]
     newcomer = [("D", cut + timedelta(minutes=i), float(i % 5)) for i in range(15)]

@@ -2,7 +2,15 @@ from types import SimpleNamespace
 
 import pytest
 
-from barloom.session import broadcast_if_small, in_parallel, materialise, scratch_path, shared_dir
+from barloom.session import (
+    broadcast_if_small,
+    counted,
+    in_parallel,
+    materialise,
+    measure,
+    scratch_path,
+    shared_dir,
+)
 
 
 def test_scratch_paths_lie_in_the_configured_folder(spark):
@@ -20,9 +28,19 @@ def test_rows_are_materialised_once(spark):
     assert materialise(rows) is rows
 
 
-@pytest.mark.parametrize(("n_rows", "hinted"), [(5, True), (6, False)])
-def test_only_a_small_lookup_is_broadcast(spark, capsys, n_rows, hinted):
-    broadcast_if_small(spark.range(n_rows), max_rows=5).explain(extended=True)
+def test_rows_are_measured_while_they_are_materialised(spark):
+    rows, found = measure(spark.range(4), top="max(id)", odd="count_if(id % 2 = 1)")
+    assert found == {"top": 3, "odd": 2}
+    assert materialise(rows) is rows
+    assert counted(rows.limit(0))[1] == 0
+
+
+@pytest.mark.parametrize(
+    ("n_rows", "text", "hinted"), [(5, "", True), (6, "", False), (1, "wide" * 25, False)]
+)
+def test_only_a_small_lookup_is_broadcast(spark, capsys, n_rows, text, hinted):
+    lookup = spark.range(n_rows).selectExpr("id", f"'{text}' AS text")
+    broadcast_if_small(lookup, max_bytes=120).explain(extended=True)
     assert ("strategy=broadcast" in capsys.readouterr().out) == hinted
 
 

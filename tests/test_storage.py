@@ -1,35 +1,51 @@
 import shutil
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from barloom.operators.coverage import Spans
+from barloom.operators import spans as spans_module
+from barloom.operators.spans import Spans
 from barloom.storage import Lake, Table, TableSpec, catalog
 from barloom.storage import table as table_module
+from barloom.storage.layout import BY_MONTH, BY_SYMBOL_AND_MONTH, BY_YEAR
 from tests.builders import NAN, at, data_files, frame
 from tests.compare import assert_rows
 
 VALUES = "symbol string, ts timestamp, value double"
-SPEC = TableSpec("silver", "values", VALUES)
+SPEC = TableSpec("silver", "values", VALUES, layout=BY_SYMBOL_AND_MONTH)
 JANUARY, FEBRUARY = at(), at(days=40)
 STORED = [("A", JANUARY, 1.0), ("A", at(1), 2.0), ("B", JANUARY, 5.0)]
 INCOMING = [("A", at(1), NAN), ("A", FEBRUARY, 30.0), ("B", JANUARY, 5.0)]
 
 
 @pytest.fixture(params=["by name", "by pruning"])
-def table(request, spark, lake, monkeypatch):
+def table(request, spark, lake, monkeypatch, layout):
     """A stored table, whose folders are opened in each of the two ways."""
     if request.param == "by pruning":
         monkeypatch.setattr(table_module, "MAX_NAMED_FOLDERS", 0)
-    lake.table(SPEC).insert_new(frame(spark, VALUES, STORED))
-    return lake.table(SPEC)
+        monkeypatch.setattr(spans_module, "MAX_LISTED_SPANS", 0)
+    table = lake.table(replace(SPEC, layout=layout))
+    table.insert_new(frame(spark, VALUES, STORED))
+    return table
+
+
+@pytest.fixture
+def layout():
+    return SPEC.layout
+
+
+every_layout = pytest.mark.parametrize(
+    "layout", [BY_SYMBOL_AND_MONTH, BY_MONTH, BY_YEAR], ids="/".join
+)
 
 
 def content(table: Table):
     return table.read().drop("year", "month")
 
 
+@every_layout
 def test_inserts_never_change_stored_rows(spark, table):
     before = data_files(table.path)
     inserted = table.insert_new(frame(spark, VALUES, INCOMING))
@@ -55,6 +71,21 @@ def test_upserts_rewrite_only_folders_that_change(spark, table):
     assert not list(Path(table.path, "_rewrites").iterdir())
 
 
+@pytest.mark.parametrize("layout", [BY_MONTH])
+def test_a_rewritten_month_keeps_its_other_symbols(spark, table):
+    table.insert_new(frame(spark, VALUES, [("C", FEBRUARY, 0.0)]))
+    before = data_files(table.path)
+    table.upsert(frame(spark, VALUES, INCOMING[:2]))
+    assert_rows(content(table), [STORED[0], *INCOMING, ("C", FEBRUARY, 0.0)])
+    untouched = [str(Path(name).parent) for name in before.keys() & data_files(table.path).keys()]
+    assert untouched == ["year=2024/month=2"]
+
+
+def test_an_ignored_column_alone_replaces_nothing(spark, table):
+    table.upsert(frame(spark, VALUES, INCOMING), ignoring=["value"])
+    assert_rows(content(table), [*STORED, INCOMING[1]])
+
+
 def test_a_stop_while_folders_are_swapped_loses_nothing(spark, table, monkeypatch):
     def stop_half_way(self, stage):
         shutil.rmtree(Path(self.path, "symbol=A"))
@@ -82,6 +113,7 @@ def test_files_left_by_a_killed_write_are_not_committed(spark, lake):
     assert_rows(content(table), [*STORED, INCOMING[1]])
 
 
+@every_layout
 def test_latest_rows_are_found_however_old(spark, table):
     table.insert_new(frame(spark, VALUES, [("A", at(i, days=400), float(i)) for i in range(3)]))
     bounds = [(symbol, at(days=399), at(1, days=400)) for symbol in "ABC"]
@@ -90,14 +122,15 @@ def test_latest_rows_are_found_however_old(spark, table):
     assert_rows(latest, [("A", at(days=400), 0.0), *STORED[1:]])
 
 
-def test_any_symbol_survives_storage(spark, lake):
+@pytest.mark.parametrize("layout", [BY_SYMBOL_AND_MONTH, BY_MONTH], ids="/".join)
+def test_any_symbol_survives_storage(spark, lake, layout):
     symbols = ["007", "7", "1e3", "a", "A", "", " a ", "a/b=c%20", "é☂", "a\n", "~41", "*", "{a,b}"]
     symbols += ["__HIVE_DEFAULT_PARTITION__", "null", ".", "x._COPYING_"]
     rows = [(symbol, at(), 1.0) for symbol in symbols]
-    undeclared = TableSpec("silver", "odd")
+    undeclared = TableSpec("silver", "odd", layout=layout)
     for _ in range(2):
         lake.table(undeclared).insert_new(frame(spark, VALUES, rows))
-    reopened = Lake(spark, lake.root).table(undeclared)
+    reopened = Lake(spark, lake.root).find("silver", "odd")
     assert_rows(content(reopened), rows)
     assert_rows(reopened.scan(symbols[::2], columns=["symbol"]), [(s,) for s in symbols[::2]])
 
