@@ -1,33 +1,34 @@
-"""The command line: ``python -m barloom --lake DIR --landing DIR <command>``."""
+"""What each command does."""
 
 from __future__ import annotations
 
 import argparse
-import logging
 import signal
 import threading
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass, replace
-from datetime import UTC, datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
-from barloom.functions.time import Timeframe, utc
-from barloom.operators.explore import MAX_PAGE_SIZE, page
+from barloom.operators import explore
+from barloom.operators.coverage import find_gaps
 from barloom.operators.profile import profile
 from barloom.plans import feeds, models, prices, strategies
-from barloom.plans.gold import Strategy, build_closed_bar, rebuild_gold
+from barloom.plans.crops import refresh_crops
+from barloom.plans.gold import Strategy, build_closed_bar, rebuild_gold, repair_gold
 from barloom.plans.health import landing_health
 from barloom.plans.refresh import refresh_lake
-from barloom.session import build_session
 from barloom.sources.landing import Landing
-from barloom.storage import Lake, catalog
+from barloom.storage import Lake, Table, catalog
 from barloom.streaming import ingest
 from barloom.streaming.gas import hourly_gas
 from barloom.streaming.jobs import live_gap_filler, live_strategies
-from barloom.streaming.runner import FLUSH_INTERVAL, LiveJob, shut_down
+from barloom.streaming.runner import LiveJob, shut_down
 from barloom.streaming.vegetation import curve_updater
 
+BACKFILLS = ("exchange", "broker", "datafeed", "macro", "weather", "acreage", "gas")
+
 STRATEGIES: dict[str, Callable[[Lake], Strategy]] = {
     "bars": lambda lake: strategies.plain_bars(),
     "momentum": lambda lake: strategies.momentum(),
@@ -61,6 +62,7 @@ class Commands:
 
     @property
     def landing(self) -> Landing:
+        """The landing zone, which only some commands need."""
         if not self.options.landing:
             raise SystemExit("this command needs --landing")
         files = getattr(self.options, "files_per_batch", None)
@@ -70,6 +72,10 @@ class Commands:
         """Load every source and rebuild the five feature strategies."""
         return refresh_lake(self.landing, self.lake, self.options.clock)
 
+    def crops(self) -> DataFrame:
+        """Rebuild the vegetation curves, their anomalies and the comparison with yields."""
+        return refresh_crops(self.landing, self.lake)
+
     def backfill(self) -> None:
         """Load one source's history."""
         lake, read = self.lake, self.landing.read
@@ -104,10 +110,15 @@ class Commands:
         prices.sync_broker(self.lake, pages, instruments, clock=self.options.clock)
 
     def gold(self) -> None:
-        """Rebuild gold tables, or add only the bar that closed last."""
-        build = build_closed_bar if self.options.last_bar else rebuild_gold
+        """Rebuild gold tables, repair them, or add only the bar that closed last."""
+        clock = self.options.clock
         for strategy in self._strategies():
-            build(self.lake, strategy, self.options.clock)
+            if self.options.last_bar:
+                build_closed_bar(self.lake, strategy, clock)
+            elif self.options.since:
+                repair_gold(self.lake, strategy, self.options.since, clock)
+            else:
+                rebuild_gold(self.lake, strategy, clock)
 
     def train(self) -> DataFrame:
         """Train and save the direction model on the silver exchange table."""
@@ -120,7 +131,8 @@ class Commands:
 
     def live(self) -> None:
         """Run strategies that share a price feed live."""
-        self._run(live_strategies(self.landing, self.lake, *self._strategies()))
+        chosen, warm_start = self._strategies(), self.options.warm_start
+        self._run(live_strategies(self.landing, self.lake, *chosen, warm_start=warm_start))
 
     def health(self) -> DataFrame:
         """Count each source's landed and unreadable payloads."""
@@ -130,11 +142,34 @@ class Commands:
         """List the stored tables."""
         return self.lake.summary().orderBy("layer", "table_name")
 
+    def extent(self) -> DataFrame:
+        """Count each symbol's rows in a table, and give their first and last time."""
+        return explore.extent(self._rows()).drop("n_in_range").orderBy("symbol")
+
+    def gaps(self) -> DataFrame:
+        """List the runs of bars that are missing inside each symbol's history."""
+        return find_gaps(self._rows(), self.options.timeframe.length).orderBy("symbol", "gap_start")
+
     def show(self) -> DataFrame:
         """Print one page of a table."""
+        wanted, spec = self.options, self._table().spec
+        return explore.page(
+            self._rows(),
+            wanted.page,
+            wanted.size,
+            order_by=wanted.order_by or spec.time,
+            descending=not wanted.ascending,
+            columns=wanted.columns,
+            keys=spec.keys,
+        )
+
+    def chart(self) -> DataFrame:
+        """Thin the series of the chosen symbols and put them side by side."""
         wanted = self.options
-        order = {"order_by": wanted.order_by, "descending": not wanted.ascending}
-        return page(self._rows(), wanted.page, wanted.size, columns=wanted.columns, **order)
+        curves = explore.chart(
+            self._rows(), wanted.symbols, wanted.measures, wanted.points, rebased=wanted.rebase
+        )
+        return curves.orderBy("ts")
 
     def profile(self) -> DataFrame:
         """Print the statistics of a table's columns."""
@@ -146,13 +181,19 @@ class Commands:
             print(f"{table.path}: {table.compact()} folders compacted")
 
     def _strategies(self) -> list[Strategy]:
+        timeframe, symbols = self.options.timeframe, self.options.symbols
         chosen = (STRATEGIES[name](self.lake) for name in self.options.strategies)
-        return [replace(s, timeframe=self.options.timeframe or s.timeframe) for s in chosen]
+        return [
+            replace(strategy, timeframe=timeframe or strategy.timeframe, symbols=symbols)
+            for strategy in chosen
+        ]
 
-    def _rows(self) -> DataFrame:
+    def _table(self) -> Table:
         layer, _, name = self.options.table.partition("/")
-        table = self.lake.find(layer, name)
-        return table.scan(self.options.symbols, self.options.start, self.options.end)
+        return self.lake.find(layer, name)
+
+    def _rows(self) -> DataFrame:
+        return self._table().scan(self.options.symbols, self.options.start, self.options.end)
 
     def _run(self, job: LiveJob) -> None:
         if self.options.once:
@@ -165,63 +206,3 @@ class Commands:
         while not query.awaitTermination(1):
             if stop.is_set():
                 shut_down(query)
-
-
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="barloom", description="Build and explore a lake.")
-    parser.add_argument("--lake", required=True, help="the folder of the lake")
-    parser.add_argument("--landing", help="the folder of the landed tables")
-    parser.add_argument("--clock", type=utc, default=datetime.now(UTC), help="ISO time; now")
-    parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
-    commands = parser.add_subparsers(required=True, metavar="command")
-
-    def add(method: Callable) -> argparse.ArgumentParser:
-        command = commands.add_parser(method.__name__, help=method.__doc__)
-        command.set_defaults(method=method)
-        return command
-
-    for method in (Commands.refresh, Commands.splice, Commands.sync):
-        add(method)
-    backfill = add(Commands.backfill)
-    sources = ["exchange", "broker", "datafeed", "macro", "weather", "acreage", "gas"]
-    backfill.add_argument("source", choices=sources)
-    backfill.add_argument(
-        "--start", type=utc, default="2000-01-01", help="where exchange and datafeed history begins"
-    )
-    add(Commands.train).add_argument("--by-symbol", action="store_true")
-
-    gold, live, stream = add(Commands.gold), add(Commands.live), add(Commands.stream)
-    gold.add_argument("--last-bar", action="store_true")
-    stream.add_argument("feed", choices=LOADERS)
-    for command in (gold, live):
-        command.add_argument("strategies", nargs="+", choices=STRATEGIES)
-        command.add_argument("--timeframe", type=Timeframe)
-    for command in (live, stream):
-        command.add_argument("--once", action="store_true", help="stop when caught up")
-        command.add_argument("--every", type=int, default=FLUSH_INTERVAL.seconds, help="seconds")
-        command.add_argument("--files-per-batch", type=int)
-
-    show, statistics = add(Commands.show), add(Commands.profile)
-    for command in (show, statistics):
-        command.add_argument("table", help="such as silver/exchange or gold/momentum/5m")
-        command.add_argument("--symbols", nargs="*", default=[])
-        command.add_argument("--start", type=utc)
-        command.add_argument("--end", type=utc)
-    statistics.add_argument("--exact", action="store_true")
-    show.add_argument("--columns", nargs="*", default=[])
-    show.add_argument("--page", type=int, default=1)
-    show.add_argument("--size", type=int, default=50)
-    show.add_argument("--order-by", default="ts")
-    show.add_argument("--ascending", action="store_true")
-    for method in (Commands.tables, Commands.health, Commands.compact):
-        add(method)
-    return parser
-
-
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = build_parser().parse_args(arguments)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    lake = Lake(build_session(options.master), options.lake)
-    result = options.method(Commands(lake, options))
-    if result is not None:
-        result.show(MAX_PAGE_SIZE, truncate=60)

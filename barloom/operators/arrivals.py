@@ -51,7 +51,7 @@ def bar_closings(accepted: DataFrame, timeframe: Timeframe) -> DataFrame:
 def latency_summary(bars: DataFrame) -> DataFrame:
     """Per symbol, how late its bars were: exact range and mean, and sketched quartiles."""
     latency = F.col("latency_ms")
-    quartiles = approximate_quartiles(latency)
+    quartiles = approximate_quartiles("latency_ms")
     return (
         bars.where(latency.isNotNull())
         .groupBy("symbol")
@@ -60,6 +60,6 @@ def latency_summary(bars: DataFrame) -> DataFrame:
             F.min(latency).alias("min_ms"),
             F.max(latency).alias("max_ms"),
             F.avg(latency).alias("mean_ms"),
-            *(value.alias(f"{name}_ms") for name, value in quartiles.items()),
+            *(F.expr(f"{value} AS {name}_ms") for name, value in quartiles.items()),
         )
     )

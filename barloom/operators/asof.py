@@ -8,11 +8,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.time import DAY, HOUR, MINUTE, elapsed
+from barloom.functions.time import DAY, HOUR, MICROSECOND, MINUTE, elapsed, floor_time, shift
 from barloom.functions.values import quoted
-from barloom.operators.dedupe import union_all
+from barloom.operators.dedupe import first_per_key, union_all
 from barloom.operators.slices import with_previous_max, with_time_slice
-from barloom.session import broadcast_if_small, materialise
+from barloom.session import broadcast_if_small
 
 
 def asof_join(
@@ -29,24 +29,21 @@ def asof_join(
     There is no age limit. All appended values come from that one row, and are null if there is
     none. Apart from ``by``, the two sides must not share column names.
 
-    The match is found once per distinct key and time, in time slices of length ``span``, and then
-    joined back. Thousands of symbols that share one overlay so cost one ordered pass, no key or
-    period ends up in a single task, and ``left`` is not shuffled if the matches are few.
+    Both sides are merged into one timeline and walked in slices of length ``span``, so no key ends
+    up in a single task.
     """
     appended = [right_time, *(name for name in right.columns if name not in (*by, right_time))]
     if clashes := set(appended) & set(left.columns):
         raise ValueError(f"both sides of the as-of join have the columns {sorted(clashes)}")
 
-    questions = left.select(*by, left_time).distinct()
-    answers = right.where(F.col(right_time).isNotNull()).select(
+    # A struct sorts by its first field, so the greatest answer so far is the latest one.
+    answers = right.dropna(subset=[*by, right_time]).select(
         *by, F.col(right_time).alias(left_time), F.struct(*appended).alias("_answer")
     )
-    timeline = with_time_slice(union_all([questions, answers]), span, left_time)
-    is_question = F.col("_answer").isNull()
-    matches = with_previous_max(timeline, by, [left_time, is_question], "_answer", "_match")
-    found = matches.where("_answer IS NULL AND _match IS NOT NULL").select(*by, left_time, "_match.*")
-    joined = left.join(broadcast_if_small(found), [*by, left_time], "left")
-    return joined.selectExpr(*map(quoted, [*left.columns, *appended]))
+    timeline = with_time_slice(union_all([left, answers]), span, left_time)
+    is_left = F.col("_answer").isNull()
+    matches = with_previous_max(timeline, by, [left_time, is_left], "_answer", "_match")
+    return matches.where(is_left).selectExpr(*map(quoted, left.columns), "_match.*")
 
 
 def overlay(
@@ -63,19 +60,21 @@ def overlay(
     """Give the bars of every symbol the latest row of one slow series.
 
     ``columns`` maps the series' columns to their names on the bars. The matched row's time is
-    added as ``time_as`` and, if asked for, its age in hours as ``age_as``. A series with many rows
-    a minute is better served by a shorter ``span``.
+    added as ``time_as`` and, if asked for, its age in hours as ``age_as``.
+
+    The match is found once per distinct time and joined back. Thousands of symbols so cost one
+    ordered pass, and their bars are not shuffled as long as the matches are small.
     """
     slow = series.where(F.col("symbol") == symbol).select(
-        F.col("symbol").alias("_series"),
-        F.col("ts").alias(time_as),
-        *(F.col(old).alias(new) for old, new in columns.items()),
+        "symbol", F.col("ts").alias(time_as), *(F.col(old).alias(new) for old, new in columns.items())
+    )
+    times = bars.select(at).distinct().withColumn("symbol", F.lit(symbol))
+    matches = asof_join(times, slow, by=["symbol"], left_time=at, right_time=time_as, span=span)
+    found = broadcast_if_small(matches.dropna(subset=[time_as]).drop("symbol"))
+    joined = bars.join(found, at, "left").selectExpr(
+        *map(quoted, [*bars.columns, time_as, *columns.values()])
     )
-    keyed = bars.withColumn("_series", F.lit(symbol))
-    joined = asof_join(keyed, slow, by=["_series"], left_time=at, right_time=time_as, span=span)
-    if age_as:
-        joined = joined.withColumn(age_as, elapsed(time_as, at, HOUR))
-    return joined.drop("_series")
+    return joined.withColumn(age_as, elapsed(time_as, at, HOUR)) if age_as else joined
 
 
 def overlay_as_known(
@@ -92,6 +91,14 @@ def overlay_as_known(
         bars, growth, symbol, {"end": "_end"}, time_as="_grown_at", at="ingested_at", span=MINUTE
     )
     horizon = F.when(F.col("_end").isNotNull(), F.least("ts", "_end"))
-    visible = materialise(reach.withColumn("_horizon", horizon).drop("_end", "_grown_at"))
+    visible = reach.withColumn("_horizon", horizon).drop("_end", "_grown_at")
     joined = overlay(visible, series, symbol, columns, time_as=time_as, at="_horizon")
     return joined.drop("_horizon")
+
+
+def latest_at_each_step(series: DataFrame, step: timedelta = MINUTE) -> DataFrame:
+    """Thin a dense series to the rows that bars starting at multiples of ``step`` can match."""
+    next_step = floor_time(shift("ts", step - MICROSECOND), step)
+    newest_first = -F.unix_micros("ts")
+    stepped = series.withColumn("_step", next_step)
+    return first_per_key(stepped, ["symbol", "_step"], [newest_first]).drop("_step")

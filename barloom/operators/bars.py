@@ -104,3 +104,8 @@ def in_closed_bars(rows: DataFrame, timeframe: Timeframe | str, clock: datetime)
     The test is a plain bound on ``ts``, so it serves minutes and bars alike and reaches the scan.
     """
     return rows.where(F.col("ts") < instant(Timeframe(timeframe).floor(clock)))
+
+
+def closed_bars(minutes: DataFrame, timeframe: Timeframe | str, clock: datetime) -> DataFrame:
+    """The bars that have ended by the clock."""
+    return resample(in_closed_bars(minutes, timeframe, clock), timeframe)

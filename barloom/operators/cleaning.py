@@ -2,24 +2,32 @@
 
 from __future__ import annotations
 
-import math
-import operator
-from collections.abc import Callable
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.values import finite_or_nan, is_finite, is_infinite, null_to_nan
+from barloom.functions.values import quoted
 from barloom.operators.dedupe import SERIES_KEY
 
 PRICES = ("open", "high", "low", "close")
 MEASURES = (*PRICES, "volume")
 
+# The rules in SQL, over values that are finite or NaN. NaN sorts above every number, so a NaN low
+# under a real high is an impossible range too.
+_IMPOSSIBLE_RANGE = "high < low OR low < 0"
+_NEGATIVE_VOLUME = "volume < 0"
+_NAN, _INFINITY = "double('NaN')", "double('inf')"
+
+
+def _finite_or_nan(rows: DataFrame) -> DataFrame:
+    doubles = {name: quoted(name) for name, dtype in rows.dtypes if dtype == "double"}
+    return rows.withColumns(
+        {name: F.expr(f"if(abs({x}) < {_INFINITY}, {x}, {_NAN})") for name, x in doubles.items()}
+    )
+
 
-def _impossible_range(high: Column, low: Column) -> Column:
-    # NaN sorts above every number, so a NaN low under a real high is caught by the first test.
-    return (high < low) | (low < 0)
+def _any_measure(test: str) -> str:
+    """SQL for whether any measure passes the test, in which ``{0}`` stands for its name."""
+    return " OR ".join(map(test.format, MEASURES))
 
 
 def clean(rows: DataFrame) -> DataFrame:
@@ -32,14 +40,13 @@ def clean(rows: DataFrame) -> DataFrame:
 
     Rules 2 and 3 apply only to tables that have those columns. Cleaning twice changes nothing.
     """
-    doubles = [name for name, dtype in rows.dtypes if dtype == "double"]
-    blanked: dict[str, Column] = {}
+    blanked_if: dict[str, str] = {}
     if set(PRICES) <= set(rows.columns):
-        blanked |= dict.fromkeys(PRICES, _impossible_range(F.col("high"), F.col("low")))
+        blanked_if |= dict.fromkeys(PRICES, _IMPOSSIBLE_RANGE)
     if "volume" in rows.columns:
-        blanked["volume"] = F.col("volume") < 0
-    return rows.withColumns({name: finite_or_nan(name) for name in doubles}).withColumns(
-        {name: F.when(bad, math.nan).otherwise(F.col(name)) for name, bad in blanked.items()}
+        blanked_if["volume"] = _NEGATIVE_VOLUME
+    return _finite_or_nan(rows).withColumns(
+        {name: F.expr(f"if({rule}, {_NAN}, {name})") for name, rule in blanked_if.items()}
     )
 
 
@@ -48,27 +55,29 @@ def quality_report(deliveries: DataFrame) -> DataFrame:
 
     Rules are judged on a minute's first delivery, and a minute may count under several.
     """
-
-    def any_measure(test: Callable[[str], Column]) -> Column:
-        return reduce(operator.or_, map(test, MEASURES))
-
-    infinite = any_measure(is_infinite)
-    missing = any_measure(lambda name: F.isnan(null_to_nan(name)))
-    invalid_prices = _impossible_range(finite_or_nan("high"), finite_or_nan("low"))
-    negative_volume = finite_or_nan("volume") < 0
-
     minutes = deliveries.groupBy(*SERIES_KEY).agg(
         F.count("*").alias("deliveries"),
         *(F.min_by(name, "ingested_at").alias(name) for name in MEASURES),
     )
-    return minutes.groupBy("symbol").agg(
-        F.sum("deliveries").alias("n_deliveries"),
-        F.count("*").alias("n_minutes"),
-        F.count_if(infinite).alias("n_infinite"),
-        F.count_if(missing).alias("n_missing"),
-        F.count_if(invalid_prices).alias("n_invalid_prices"),
-        F.count_if(negative_volume).alias("n_negative_volume"),
-        F.count_if(~(infinite | missing | invalid_prices | negative_volume)).alias("n_clean"),
+    as_delivered = {
+        "infinite": F.expr(_any_measure(f"abs({{0}}) <=> {_INFINITY}")),
+        "missing": F.expr(_any_measure("{0} IS NULL OR isnan({0})")),
+    }
+    faults = {
+        "n_infinite": "infinite",
+        "n_missing": "missing",
+        "n_invalid_prices": _IMPOSSIBLE_RANGE,
+        "n_negative_volume": _NEGATIVE_VOLUME,
+    }
+    counted = {**faults, "n_clean": f"NOT ({' OR '.join(faults.values())})"}
+    return (
+        _finite_or_nan(minutes.withColumns(as_delivered))
+        .groupBy("symbol")
+        .agg(
+            F.sum("deliveries").alias("n_deliveries"),
+            F.count("*").alias("n_minutes"),
+            *(F.expr(f"count_if({test}) AS {name}") for name, test in counted.items()),
+        )
     )
 
 
@@ -78,25 +87,23 @@ def revisions(deliveries: DataFrame) -> DataFrame:
     ``repairs`` marks those where the vendor has since replaced an unusable candle with a sound one.
     """
     candle = F.struct(*MEASURES)
-    first, latest = F.col("first"), F.col("latest")
-
-    def is_sound(values: Column) -> Column:
-        finite = reduce(operator.and_, (is_finite(null_to_nan(values[name])) for name in MEASURES))
-        return finite & ~_impossible_range(values["high"], values["low"]) & (values["volume"] >= 0)
-
-    return (
+    revised = (
         deliveries.groupBy(*SERIES_KEY)
         .agg(
-            F.min_by(candle, "ingested_at").alias("first"),
+            F.min_by(candle, "ingested_at").alias("stored"),
             F.max_by(candle, "ingested_at").alias("latest"),
             F.max("ingested_at").alias("last_delivered_at"),
         )
-        .where(first != latest)
-        .select(
-            *SERIES_KEY,
-            "last_delivered_at",
-            first["close"].alias("stored_close"),
-            latest["close"].alias("latest_close"),
-            (is_sound(latest) & ~is_sound(first)).alias("repairs"),
-        )
+        .where("stored != latest")
+    )
+    is_sound = ~F.expr(_any_measure("isnan({0})"))
+    for version in ("stored", "latest"):
+        cleaned = clean(revised.select("*", f"{version}.*"))
+        revised = cleaned.withColumn(f"{version}_is_sound", is_sound).drop(*MEASURES)
+    return revised.selectExpr(
+        *SERIES_KEY,
+        "last_delivered_at",
+        "stored.close AS stored_close",
+        "latest.close AS latest_close",
+        "latest_is_sound AND NOT stored_is_sound AS repairs",
     )

@@ -185,6 +185,21 @@ def pivot(rows: DataFrame, symbols: Sequence[str], measures: Sequence[str]) -> D
     return select_series(rows, symbols).groupBy("ts").agg(*cells)
 
 
+def chart(
+    rows: DataFrame,
+    symbols: Sequence[str],
+    measures: Sequence[str],
+    max_points: int = 2_000,
+    *,
+    rebased: bool = False,
+) -> DataFrame:
+    """The curves of one chart: thinned, if asked for rebased to their first point, and pivoted."""
+    points = downsample(select_series(rows, symbols, columns=[*SERIES_KEY, *measures]), [max_points])
+    if rebased:
+        return pivot(rebase(points, measures), symbols, [f"{name}_rebased" for name in measures])
+    return pivot(points, symbols, measures)
+
+
 def summarise_tables(tables: Mapping[tuple[str, str], DataFrame]) -> DataFrame:
     """Per layer and table name: the row count, the sorted symbols and the latest ``ingested_at``.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     AtomicType,
@@ -16,7 +16,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from barloom.functions.values import column, finite_or_null
+from barloom.functions.values import quoted
 from barloom.operators.explore import select_series
 from barloom.operators.ranks import exact_quantiles
 
@@ -27,11 +27,15 @@ QUARTILE_ACCURACY = 2_000
 # 2^14 buckets give the distinct-count sketch a standard error of 0.8%.
 _SKETCH_BITS = 14
 
+# The statistics of one column, as SQL expressions by name.
+Statistics = dict[str, str]
 
-def approximate_quartiles(value: Column) -> dict[str, Column]:
+
+def approximate_quartiles(value: str) -> Statistics:
     """The three quartiles, from one sketch that is built on the map side and merged."""
-    found = F.percentile_approx(value, list(QUARTILES.values()), QUARTILE_ACCURACY)
-    return {name: F.get(found, at).cast("double") for at, name in enumerate(QUARTILES)}
+    shares = ", ".join(map(str, QUARTILES.values()))
+    sketch = f"percentile_approx({value}, array({shares}), {QUARTILE_ACCURACY})"
+    return {name: f"double(get({sketch}, {at}))" for at, name in enumerate(QUARTILES)}
 
 
 def profile(
@@ -49,86 +53,77 @@ def profile(
     once; ``exact`` costs a shuffle for each of the two.
     """
     rows = select_series(rows, symbols, start, end)
-    fields = rows.schema.fields
-    if not exact:
-        statistics = _per_column(rows, fields, lambda field: _basics(field) | _sketches(field))
-    else:
-        distinct = _per_column(
-            rows, fields, lambda field: {"n_distinct": F.count_distinct(_comparable(field))}
-        )
+    if exact:
+        key = ["column_name", "dtype"]
+        numbers = _per_column(rows, lambda field: {"value": _number(field)})
         statistics = (
-            _per_column(rows, fields, _basics)
-            .join(distinct, "column_name")
-            .join(_exact_quartiles(rows), "column_name", "left")
+            _per_column(rows, _basics)
+            .join(_per_column(rows, _distinct_count), key)
+            .join(exact_quantiles(numbers, key, "value", QUARTILES), key, "left")
         )
+    else:
+        statistics = _per_column(rows, lambda field: _basics(field) | _sketches(field))
     counts = ["n_values", "null_pct", "n_distinct"]
     ranges = ["min_text", "max_text", "min_value", "max_value"]
     return statistics.select("column_name", "dtype", *counts, *ranges, "mean", "std", *QUARTILES)
 
 
-def _per_column(
-    rows: DataFrame,
-    fields: Sequence[StructField],
-    describe: Callable[[StructField], dict[str, Column]],
-) -> DataFrame:
-    """Evaluate the expressions of all fields side by side, then give each field its own row."""
+def _per_column(rows: DataFrame, describe: Callable[[StructField], Statistics]) -> DataFrame:
+    """Evaluate the expressions of all columns side by side, then give each column its own row."""
     entries = [
         F.struct(
             F.lit(field.name).alias("column_name"),
-            *(value.alias(name) for name, value in describe(field).items()),
+            F.lit(field.dataType.simpleString()).alias("dtype"),
+            *(F.expr(f"{value} AS {name}") for name, value in describe(field).items()),
         )
-        for field in fields
+        for field in rows.schema
     ]
     return rows.select(F.array(*entries).alias("entries")).select(F.inline_outer("entries"))
 
 
-def _is_numeric(field: StructField) -> bool:
-    return isinstance(field.dataType, NumericType)
-
-
-def _number(field: StructField) -> Column:
-    if _is_numeric(field):
-        return finite_or_null(column(field.name).cast("double"))
-    return F.lit(None).cast("double")
+def _number(field: StructField) -> str:
+    """The column's finite values; null for any other, and for a column that is not numeric."""
+    if not isinstance(field.dataType, NumericType):
+        return "double(NULL)"
+    value = f"double({quoted(field.name)})"
+    return f"if(abs({value}) < double('inf'), {value}, NULL)"
 
 
-def _comparable(field: StructField) -> Column:
-    value = column(field.name)
+def _comparable(field: StructField) -> str:
+    value = quoted(field.name)
     if isinstance(field.dataType, BinaryType):
-        return F.hex(value)
-    return value if isinstance(field.dataType, AtomicType) else F.to_json(value)
+        return f"hex({value})"
+    return value if isinstance(field.dataType, AtomicType) else f"to_json({value})"
 
 
-def _text(field: StructField, extreme: Callable[[Column], Column]) -> Column:
-    if _is_numeric(field):
-        return F.lit(None).cast("string")
-    value = extreme(_comparable(field))
+def _text(field: StructField, extreme: str) -> str:
+    if isinstance(field.dataType, NumericType):
+        return "string(NULL)"
+    value = f"{extreme}({_comparable(field)})"
     if isinstance(field.dataType, TimestampType | TimestampNTZType):
-        return F.date_format(value, "yyyy-MM-dd HH:mm:ss.SSSSSS")
-    return value.cast("string")
+        return f"date_format({value}, 'yyyy-MM-dd HH:mm:ss.SSSSSS')"
+    return f"string({value})"
 
 
-def _basics(field: StructField) -> dict[str, Column]:
-    n_values, n_rows, number = F.count(column(field.name)), F.count("*"), _number(field)
+def _basics(field: StructField) -> Statistics:
+    n_values, number = f"count({quoted(field.name)})", _number(field)
     return {
-        "dtype": F.lit(field.dataType.simpleString()),
         "n_values": n_values,
-        "null_pct": F.try_divide((n_rows - n_values) * 100.0, n_rows),
-        "min_text": _text(field, F.min),
-        "max_text": _text(field, F.max),
-        "min_value": F.min(number),
-        "max_value": F.max(number),
-        "mean": F.avg(number),
-        "std": F.stddev_samp(number),
+        "null_pct": f"try_divide((count(*) - {n_values}) * 100D, count(*))",
+        "min_text": _text(field, "min"),
+        "max_text": _text(field, "max"),
+        "min_value": f"min({number})",
+        "max_value": f"max({number})",
+        "mean": f"avg({number})",
+        "std": f"stddev_samp({number})",
     }
 
 
-def _sketches(field: StructField) -> dict[str, Column]:
-    value = _comparable(field)
-    sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _SKETCH_BITS)
-    return {"n_distinct": F.hll_sketch_estimate(sketch), **approximate_quartiles(_number(field))}
+def _distinct_count(field: StructField) -> Statistics:
+    return {"n_distinct": f"count(DISTINCT {_comparable(field)})"}
 
 
-def _exact_quartiles(rows: DataFrame) -> DataFrame:
-    values = _per_column(rows, rows.schema.fields, lambda field: {"value": _number(field)})
-    return exact_quantiles(values, ["column_name"], "value", QUARTILES)
+def _sketches(field: StructField) -> Statistics:
+    value = _comparable(field)
+    sketch = f"hll_sketch_agg(if({value} IS NULL, NULL, xxhash64({value})), {_SKETCH_BITS})"
+    return {"n_distinct": f"hll_sketch_estimate({sketch})", **approximate_quartiles(_number(field))}

@@ -19,12 +19,18 @@ STAGES = ("HEADED", "HARVESTED")
 
 
 def season_of(day: str = "scene_date") -> Column:
+    """The season that a date belongs to."""
     return F.year(day) + (F.month(day) >= FIRST_MONTH).cast("int")
 
 
+def first_day_of(season: Column) -> Column:
+    """The date on which a season begins."""
+    return F.make_date(season - 1, F.lit(FIRST_MONTH), F.lit(1))
+
+
 def align_seasons(rows: DataFrame, day: str = "scene_date") -> DataFrame:
     """Add ``season`` and ``season_day``, which counts from 0 on the season's first day."""
-    first_day = F.make_date(season_of(day) - 1, F.lit(FIRST_MONTH), F.lit(1))
+    first_day = first_day_of(season_of(day))
     return rows.withColumns({"season": season_of(day), "season_day": F.datediff(day, first_day)})
 
 

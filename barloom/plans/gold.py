@@ -1,4 +1,4 @@
-"""Building a strategy's gold table: in full, or one closed bar at a time."""
+"""Building a strategy's gold table: in full, from where it went stale, or bar by bar."""
 
 from __future__ import annotations
 
@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from barloom.features import Feature, add_features, lookback_of
 from barloom.functions.time import DAY, Timeframe, elapsed_millis, instant, shift
-from barloom.operators.bars import in_closed_bars, resample
+from barloom.operators.bars import closed_bars, in_closed_bars, resample
+from barloom.operators.explore import select_series
 from barloom.operators.spans import Spans
 from barloom.session import counted, materialise
 from barloom.storage import Lake, Table, TableSpec, catalog
@@ -25,7 +26,8 @@ Transform = Callable[[DataFrame], DataFrame]
 class Strategy:
     """What a gold table holds. The same definition serves batch rebuilds and live jobs.
 
-    Live jobs also write the ``published`` measures of each new bar to the strategy's JSON feed.
+    It covers the chosen ``symbols`` of its source, or all of them. Live jobs also write the
+    ``published`` measures of each new bar to the strategy's JSON feed.
     """
 
     name: str
@@ -34,14 +36,20 @@ class Strategy:
     features: Sequence[Feature] = ()
     transform: Transform | None = None
     published: Sequence[str] = ()
+    symbols: Sequence[str] = ()
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "timeframe", Timeframe(self.timeframe))
 
     @property
     def gold(self) -> TableSpec:
+        """The table that holds this strategy's bars."""
         return catalog.gold(self.name, self.timeframe)
 
+    def select(self, rows: DataFrame) -> DataFrame:
+        """The rows of the symbols that this strategy covers."""
+        return select_series(rows, self.symbols)
+
     def enrich(self, bars: DataFrame, stored: DataFrame | None = None) -> DataFrame:
         """Run the transform and then the features, continuing from ``stored`` bars if given."""
         if self.transform:
@@ -66,7 +74,7 @@ def stamp_bars(bars: DataFrame, timeframe: Timeframe, built_at: Column, live: Co
 def gold_bars(minutes: DataFrame, strategy: Strategy, clock: datetime) -> DataFrame:
     """A strategy's bars over whole histories: closed bars, transform, features, audit columns."""
     timeframe = strategy.timeframe
-    bars = resample(in_closed_bars(minutes, timeframe, clock), timeframe)
+    bars = closed_bars(strategy.select(minutes), timeframe, clock)
     return stamp_bars(strategy.enrich(bars), timeframe, instant(clock), live=F.lit(False))
 
 
@@ -74,7 +82,7 @@ def rebuild_gold(lake: Lake, strategy: Strategy, clock: datetime) -> Table:
     """Rebuild a gold table from all of its silver source, replacing the bars that match."""
     source, table = lake.table(strategy.source), lake.table(strategy.gold)
     if source.exists():
-        table.upsert(gold_bars(source.read(), strategy, clock))
+        table.upsert(gold_bars(source.scan(strategy.symbols), strategy, clock))
     return table
 
 
@@ -99,19 +107,40 @@ def continue_bars(lake: Lake, strategy: Strategy, bars: DataFrame) -> DataFrame
     return strategy.enrich(bars, stored)
 
 
+def repair_gold(lake: Lake, strategy: Strategy, since: datetime, clock: datetime) -> None:
+    """Bring a gold table that was built at ``since`` up to the clock, late minutes included.
+
+    A late minute changes its own bar and, through the features, those after it. Each symbol is
+    therefore rebuilt from its earliest such bar on, and the result equals that of a full rebuild
+    as long as the overlay tables have only grown at their end.
+    """
+    timeframe, source = strategy.timeframe, lake.table(strategy.source)
+    was_open = F.col("ts") >= instant(timeframe.floor(since))
+    unseen = source.scan(strategy.symbols).where((F.col("ingested_at") >= instant(since)) | was_open)
+    stale = Spans(
+        in_closed_bars(unseen, timeframe, clock)
+        .groupBy("symbol")
+        .agg(timeframe.start(F.min("ts")).alias("start"))
+        .withColumn("end", instant(timeframe.floor(clock)))
+    )
+    bars = resample(source.between(stale), timeframe)
+    stamped = stamp_bars(bars, timeframe, instant(clock), live=F.lit(False))
+    if (enriched := continue_bars(lake, strategy, stamped)) is not None:
+        lake.table(strategy.gold).upsert(enriched, ignoring=["ingested_at"])
+
+
 def build_closed_bar(lake: Lake, strategy: Strategy, clock: datetime) -> None:
     """Build only the bar that closed last, for each symbol that has minutes in it and no bar yet.
 
     This is the job to schedule just after every close. It reads one bar's minutes and a short gold
-    tail, and never revises a bar: minutes that come later wait for the next rebuild.
+    tail, and never revises a bar: minutes that come later wait for ``repair_gold``.
     """
     timeframe = strategy.timeframe
     end = timeframe.floor(clock)
     start = end - timeframe.length
-    minutes = lake.table(strategy.source).scan(start=start, end=end)
-    done = lake.table(strategy.gold).scan(start=start, end=start)
-    bars = resample(in_closed_bars(minutes, timeframe, clock), timeframe)
-    missing = bars.join(done, "symbol", "left_anti")
+    minutes = lake.table(strategy.source).scan(strategy.symbols, start, end)
+    done = lake.table(strategy.gold).scan(strategy.symbols, start, start)
+    missing = closed_bars(minutes, timeframe, clock).join(done, "symbol", "left_anti")
     stamped = stamp_bars(missing, timeframe, instant(clock), live=F.lit(True))
     if (enriched := continue_bars(lake, strategy, stamped)) is not None:
         lake.table(strategy.gold).upsert(enriched)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from barloom.functions.time import Timeframe, instant
 from barloom.models.direction import DirectionModel, training_table
 from barloom.models.training import fit_by_symbol, fit_pooled
-from barloom.operators.bars import in_closed_bars, resample
+from barloom.operators.bars import closed_bars
 from barloom.operators.dedupe import first_per_key
 from barloom.session import materialise
 from barloom.storage import Lake, TableSpec, catalog
@@ -20,7 +20,7 @@ def direction_examples(
     minutes: DataFrame, clock: datetime, timeframe: Timeframe | str = "5m"
 ) -> DataFrame:
     """The training table of the bars that have closed by the clock."""
-    return training_table(resample(in_closed_bars(minutes, timeframe, clock), timeframe), timeframe)
+    return training_table(closed_bars(minutes, timeframe, clock), timeframe)
 
 
 def _save(lake: Lake, spec: TableSpec, models: DataFrame, clock: datetime) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime
 from functools import partial
 
@@ -64,15 +65,19 @@ def refresh_lake(landing: Landing, lake: Lake, clock: datetime) -> DataFrame:
 
     Every step takes only what its table lacks, so a stopped run is finished by running it again.
     """
-    tables = refresh_silver(landing, lake, clock) | refresh_gold(lake, clock)
+    return describe_tables(lake, refresh_silver(landing, lake, clock) | refresh_gold(lake, clock))
 
-    def measure(job: str, spec: TableSpec) -> DataFrame:
+
+def describe_tables(lake: Lake, tables: Mapping[str, TableSpec]) -> DataFrame:
+    """For the table of each job: its layer, row count and time range, measured by reading it."""
+
+    def describe(job: str, spec: TableSpec) -> DataFrame:
         return lake.read(spec).agg(
             F.lit(job).alias("job"),
             F.lit(spec.layer).alias("layer"),
             F.count("*").alias("n_rows"),
-            F.min("ts").alias("first_ts"),
-            F.max("ts").alias("last_ts"),
+            F.min(spec.time).cast("timestamp").alias("first_ts"),
+            F.max(spec.time).cast("timestamp").alias("last_ts"),
         )
 
-    return union_all(in_parallel(lake.spark, *(partial(measure, *item) for item in tables.items())))
+    return union_all(in_parallel(lake.spark, *(partial(describe, *job) for job in tables.items())))

@@ -9,12 +9,11 @@ from barloom.operators.imagery import IMAGE_KEY, masked_means, nearest_dates
 from barloom.operators.seasons import align_seasons, season_of
 
 
-def crop_curve(ndvi: DataFrame, mask: DataFrame, areas: DataFrame, stages: DataFrame) -> DataFrame:
+def crop_means(ndvi: DataFrame, mask: DataFrame, areas: DataFrame, stages: DataFrame) -> DataFrame:
     """Per area and date, the crop's mean index beside its state's stage dates of that year."""
     year = F.year("scene_date")
     return (
-        masked_means(ndvi.where(F.col("ndvi").isNotNull()), mask, year)
-        .where(F.col("ndvi_crop").isNotNull())
+        masked_means(ndvi, mask, year)
         .withColumn("year", year)
         .join(areas.select("area_id", "state_code"), "area_id")
         .join(stages, ["state_code", "year"], "left")
@@ -22,6 +21,12 @@ def crop_curve(ndvi: DataFrame, mask: DataFrame, areas: DataFrame, stages: DataF
     )
 
 
+def crop_curve(ndvi: DataFrame, mask: DataFrame, areas: DataFrame, stages: DataFrame) -> DataFrame:
+    """``crop_means`` on the dates on which some of the crop is visible."""
+    means = crop_means(ndvi.where("ndvi IS NOT NULL"), mask, areas, stages)
+    return means.where("ndvi_crop IS NOT NULL")
+
+
 def mask_check(ndvi: DataFrame, mask: DataFrame, month: int = 5, day: int = 15) -> DataFrame:
     """Greenness with and without the mask, on each year's date nearest to the crop's peak.
 

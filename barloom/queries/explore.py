@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from barloom.functions.time import Timeframe, utc
 from barloom.operators import explore
 from barloom.operators.arrivals import advancing, bar_closings, latency_summary
+from barloom.operators.bars import closed_bars
 from barloom.operators.cleaning import MEASURES
 from barloom.operators.dedupe import SERIES_KEY, union_by_priority
 from barloom.operators.profile import profile
 from barloom.plans import strategies
-from barloom.plans.gold import gold_bars
 from barloom.plans.health import landing_health
 from barloom.queries.inputs import CLOCK, both_vendors, exchange_minutes, lake_with
 from barloom.sources.exchange import decode_messages
@@ -43,8 +43,9 @@ def page_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def last_n_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's latest 20 momentum bars: what its live features start from."""
-    bars = gold_bars(_minutes(spark, data_dir), strategies.momentum(), CLOCK)
-    latest = explore.last_bars(bars, 20)
+    strategy = strategies.momentum()
+    bars = closed_bars(_minutes(spark, data_dir), strategy.timeframe, CLOCK)
+    latest = explore.last_bars(strategy.enrich(bars.select(*SERIES_KEY, "close")), 20)
     return latest.select("symbol", "bar_no", "ts", "close", "close_sma_20", "close_ema_20")
 
 

@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.functions.time import HOUR
 from barloom.operators import stress
-from barloom.operators.asof import overlay
+from barloom.operators.asof import latest_at_each_step, overlay
 from barloom.operators.cleaning import clean
 from barloom.operators.seasons import stage_dates
 from barloom.plans import feeds
@@ -20,7 +19,6 @@ from barloom.queries.inputs import (
     new_lake,
     planted_acreage,
 )
-from barloom.session import materialise
 from barloom.sources import crops, gas
 from barloom.sources.landing import Landing
 from barloom.sources.payloads import first_records
@@ -99,12 +97,11 @@ def asof_gas_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = Landing(spark, data_dir)
     return overlay(
         exchange_minutes(landing).select("symbol", "ts", "close"),
-        materialise(gas_samples(landing, GAS_NETWORK)),
+        latest_at_each_step(gas_samples(landing, GAS_NETWORK)),
         GAS_NETWORK,
         {"price": "gas_price", "avg_gas": "avg_gas"},
         time_as="gas_ts",
         age_as="gas_age_hours",
-        span=HOUR,
     )
 
 

@@ -9,7 +9,7 @@ from barloom.features import Sma
 from barloom.functions.time import HOUR, instant, utc
 from barloom.operators.schema import conform
 from barloom.plans import strategies
-from barloom.plans.gold import Strategy, build_closed_bar, rebuild_gold
+from barloom.plans.gold import Strategy, build_closed_bar, rebuild_gold, repair_gold
 from barloom.plans.refresh import refresh_lake
 from barloom.queries.inputs import CLOCK, exchange_minutes, lake_with, new_lake
 from barloom.session import materialise
@@ -35,6 +35,7 @@ def stored_bars(lake: Lake, strategy: Strategy, *columns: str) -> DataFrame:
 
 
 def rebuilt(lake: Lake, strategy: Strategy, *columns: str) -> DataFrame:
+    """``stored_bars`` after a rebuild at the clock."""
     rebuild_gold(lake, strategy, CLOCK)
     return stored_bars(lake, strategy, *columns)
 
@@ -105,6 +106,20 @@ def incremental_closed_bar(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_bars(lake, strategy, PRICES, VOLUME, AVERAGES, LIVE, LATENCY).where("live")
 
 
+def gold_late_minute_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The momentum table as built at 06:20 and then repaired for all minutes that came later."""
+    lake, strategy = new_lake(spark), strategies.momentum()
+    silver, built_at = lake.table(strategy.source), utc("2026-06-03 06:20")
+    minutes = materialise(exchange_minutes(Landing(spark, data_dir)))
+    is_late = F.col("ingested_at") >= instant(built_at)
+
+    silver.insert_new(minutes.where(~is_late))
+    rebuild_gold(lake, strategy, built_at)
+    silver.insert_new(minutes.where(is_late))
+    repair_gold(lake, strategy, built_at, CLOCK)
+    return stored_bars(lake, strategy, END, PRICES, VOLUME, AVERAGES, LIVE, LATENCY)
+
+
 def refresh_whole_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and time range of every silver and gold table after one refresh of a new lake."""
     return refresh_lake(Landing(spark, data_dir), new_lake(spark), CLOCK)

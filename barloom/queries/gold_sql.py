@@ -16,6 +16,7 @@ from barloom.queries.sql_parts import (
     each,
     first_of,
     sma,
+    table_report,
     with_averages,
     with_entropy,
     with_skewness,
@@ -51,6 +52,9 @@ GOLD_MOMENTUM = f"""
     SELECT *, {_BATCH_AUDIT} FROM ({with_averages(closed_bars(SILVER_EXCHANGE_BARS, 5))})
 """
 
+# A repair must end where a full rebuild does.
+GOLD_LATE_MINUTE_REPAIR = GOLD_MOMENTUM
+
 _QUOTE_HOURS = with_averages(closed_bars(SPLICE_VENDOR_HISTORY, 60, BAR_PRICES))
 
 GOLD_FX = f"SELECT *, {_BATCH_AUDIT} FROM ({_QUOTE_HOURS})"
@@ -105,11 +109,4 @@ _LAKE_TABLES = {
     ("gold_crop_stress", "gold"): GOLD_CROP_STRESS,
 }
 
-REFRESH_WHOLE_LAKE = " UNION ALL ".join(
-    f"""
-    SELECT '{job}' AS job, '{layer}' AS layer, count(*) AS n_rows,
-           min(ts) AS first_ts, max(ts) AS last_ts
-    FROM ({rows})
-    """
-    for (job, layer), rows in _LAKE_TABLES.items()
-)
+REFRESH_WHOLE_LAKE = table_report(_LAKE_TABLES)

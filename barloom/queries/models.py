@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.models.direction import N_RETURNS, DirectionModel, score_by_symbol
-from barloom.operators.bars import in_closed_bars, resample
+from barloom.operators.bars import closed_bars
 from barloom.plans import models, strategies
 from barloom.plans.gold import gold_bars
 from barloom.queries.gold import PRICES, VOLUME, rebuilt
@@ -55,10 +55,10 @@ def score_direction(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_direction_per_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bar's signal under the model that was trained and saved for its own symbol."""
     lake = new_lake(spark)
-    minutes = in_closed_bars(exchange_minutes(Landing(spark, data_dir)), "5m", CLOCK)
-    bars = materialise(resample(minutes, "5m"))
-    fitted = models.train_models_by_symbol(lake, bars, CLOCK)
-    return score_by_symbol(bars.select("symbol", "ts", "close"), fitted, "5m")
+    bars = materialise(closed_bars(exchange_minutes(Landing(spark, data_dir)), "5m", CLOCK))
+    models.train_models_by_symbol(lake, bars, CLOCK)
+    saved = models.load_models_by_symbol(lake)
+    return score_by_symbol(bars.select("symbol", "ts", "close"), saved, "5m")
 
 
 def gold_ml_signal(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -162,3 +162,15 @@ def with_skewness(rows: str, value: str) -> str:
             )
         )
     """
+
+
+def table_report(tables: dict[tuple[str, str], str], time: str = "ts") -> str:
+    """The size and time range of the rows of each job and layer."""
+    return " UNION ALL ".join(
+        f"""
+        SELECT '{job}' AS job, '{layer}' AS layer, count(*) AS n_rows,
+               min({time}) AS first_ts, max({time}) AS last_ts
+        FROM ({rows})
+        """
+        for (job, layer), rows in tables.items()
+    )

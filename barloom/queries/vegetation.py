@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barloom.operators import imagery, land_cover, seasons
 from barloom.plans import vegetation
+from barloom.plans.crops import refresh_crops
+from barloom.queries.inputs import new_lake
 from barloom.sources import crops
 from barloom.sources.landing import Landing
 
@@ -87,3 +89,8 @@ def season_peak_vs_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = Landing(spark, data_dir)
     areas, yields = landing.read("crop_areas"), crops.county_yields(landing.read("feed_responses"))
     return seasons.peaks_and_yields(season_observations(spark, data_dir), areas, yields)
+
+
+def refresh_crop_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size and date range of every stored crop table after one refresh of a new lake."""
+    return refresh_crops(Landing(spark, data_dir), new_lake(spark))

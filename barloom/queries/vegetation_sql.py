@@ -1,6 +1,7 @@
 """The results of ``vegetation`` in SQL."""
 
 from barloom.queries.feeds_sql import CROP_STAGE_DATES, PARSE_COUNTY_YIELDS
+from barloom.queries.sql_parts import table_report
 
 SELECT_SCENES = """
     SELECT area_id, scene_id, acquired_at, cloud_cover
@@ -141,3 +142,14 @@ SEASON_PEAK_VS_YIELD = f"""
     JOIN crop_areas USING (area_id)
     LEFT JOIN ({PARSE_COUNTY_YIELDS}) USING (state_code, county, year)
 """
+
+_IMAGES = f"SELECT DISTINCT area_id, scene_date AS day FROM ({MOSAIC_DAILY_NDVI})"
+_SOWN = "make_date(season - 1, 9, 1)"
+_CROP_TABLES = {
+    ("vegetation", "silver"): _IMAGES,
+    ("crops/curves", "gold"): f"{_IMAGES} JOIN crop_areas USING (area_id)",
+    ("crops/anomaly", "gold"): f"SELECT {_SOWN} + season_day AS day FROM ({VEGETATION_ANOMALY})",
+    ("crops/harvests", "gold"): f"SELECT {_SOWN} AS day FROM ({SEASON_PEAK_VS_YIELD})",
+}
+
+REFRESH_CROP_TABLES = table_report(_CROP_TABLES, "day::TIMESTAMPTZ")

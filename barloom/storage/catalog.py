@@ -98,6 +98,31 @@ SILVER_VEGETATION = TableSpec(
     layout=BY_YEAR,
     time="scene_date",
 )
+GOLD_CROP_CURVES = replace(
+    SILVER_VEGETATION,
+    layer=GOLD,
+    name="crops/curves",
+    columns="area_id long, scene_date date, ndvi_crop double, ndvi_core double, "
+    "headed_date date, harvested_date date",
+)
+GOLD_CROP_ANOMALY = TableSpec(
+    GOLD,
+    "crops/anomaly",
+    "area_id long, day date, season int, season_day int, current_ndvi double, "
+    "baseline_ndvi double, anomaly double",
+    keys=("day", "area_id"),
+    layout=BY_YEAR,
+    time="day",
+)
+GOLD_CROP_HARVESTS = TableSpec(
+    GOLD,
+    "crops/harvests",
+    "area_id long, season int, first_day date, state_code string, county string, "
+    "peak_ndvi double, yield_bu_acre double",
+    keys=("season", "area_id"),
+    layout=BY_YEAR,
+    time="first_day",
+)
 
 VENDOR_OFFSETS = TableSpec(
     AUDIT,
@@ -161,6 +186,9 @@ _DECLARED = (
     SILVER_ACREAGE,
     SILVER_GAS,
     SILVER_VEGETATION,
+    GOLD_CROP_CURVES,
+    GOLD_CROP_ANOMALY,
+    GOLD_CROP_HARVESTS,
     VENDOR_OFFSETS,
     DIRECTION_MODELS,
     DIRECTION_MODELS_BY_SYMBOL,

@@ -6,6 +6,7 @@ fall into. A table takes one writer at a time.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Sequence
 from datetime import datetime
 
@@ -31,6 +32,8 @@ from barloom.storage.layout import (
     span_patterns,
 )
 
+log = logging.getLogger(__name__)
+
 # Up to this many folders are opened by name. Beyond it the table is listed and Spark prunes it.
 MAX_NAMED_FOLDERS = 2_000
 # Up to this many symbols are named to the Parquet reader, which then skips the pages of others.
@@ -63,6 +66,7 @@ class Table:
 
     @property
     def schema(self) -> StructType:
+        """The declared columns, or else those last written or found stored."""
         if self._schema is None:
             self._schema = self._infer_schema()
         return self._schema or StructType.fromDDL(_BARE_SERIES)
@@ -141,11 +145,13 @@ class Table:
         rows = self._shape(rows)
         if not self.exists():
             self._append(rows if laid_out else self._by_folder(rows))
+            log.info("%s: first load stored", self.path)
             return rows
         self._finish_rewrites()
         rows, n_new = counted(self.missing(rows))
         if n_new:
             self._append(self._by_folder(rows))
+        log.info("%s: %d rows inserted", self.path, n_new)
         return rows
 
     def upsert(self, rows: DataFrame, *, ignoring: Sequence[str] = ()) -> None:
@@ -173,6 +179,7 @@ class Table:
             self._rewrite(stored.join(replacements, keys, "left_anti").unionByName(replacements))
         if counts["new"]:
             self._append(self._by_folder(changes.where("NOT _stored")))
+        log.info("%s: %d rows inserted, %d replaced", self.path, counts["new"], counts["replaced"])
 
     def compact(self, max_files: int = 8, small_bytes: int = 32 << 20) -> int:
         """Rewrite the folders that hold over ``max_files`` small files, and return their number.

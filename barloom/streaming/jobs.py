@@ -16,6 +16,7 @@ from barloom.streaming.runner import LiveJob
 
 
 def pushed_candles(landing: Landing) -> DataFrame:
+    """The stream of decoded candles from the landed push feed."""
     return exchange.decode_messages(landing.stream("kline_messages"))
 
 
@@ -24,13 +25,16 @@ def live_gap_filler(landing: Landing, lake: Lake) -> LiveJob:
     return gap_filler(lake, pushed_candles(landing), partial(landing.read, "exchange_bars"))
 
 
-def live_strategies(landing: Landing, lake: Lake, *strategies: Strategy) -> LiveJob:
+def live_strategies(
+    landing: Landing, lake: Lake, *strategies: Strategy, warm_start: bool = False
+) -> LiveJob:
     """Run strategies on the feed behind their source: exchange pushes or the broker's polls.
 
-    Strategies that share a source belong in one job, which is then that table's only writer.
+    Strategies that share a source belong in one job, which is then that table's only writer. With
+    ``warm_start``, strategies on exchange pushes continue their stored gold and do not rebuild it.
     """
     if strategies and strategies[0].source == catalog.SILVER_SPLICED:
         quotes = broker.decode_pages(landing.stream("price_pages"), landing.read("instruments"))
         return polled_strategies(lake, quotes, *strategies)
-    history = partial(landing.read, "exchange_bars")
-    return pushed_strategies(lake, pushed_candles(landing), *strategies, history=history)
+    candles, history = pushed_candles(landing), partial(landing.read, "exchange_bars")
+    return pushed_strategies(lake, candles, *strategies, history=history, warm_start=warm_start)

@@ -42,7 +42,7 @@ def polled_strategies(lake: Lake, quotes: DataFrame, *strategies: Strategy) -> L
         )
 
         def extend(strategy: Strategy) -> None:
-            emit_bars(lake, strategy, _due_bars(lake, strategy, pages), batch_id)
+            emit_bars(lake, strategy, _due_bars(lake, strategy, strategy.select(pages)), batch_id)
 
         in_parallel(lake.spark, *(partial(extend, strategy) for strategy in strategies))
 

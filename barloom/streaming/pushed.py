@@ -60,7 +60,8 @@ def pushed_strategies(
         accepted = _store_minutes(lake, batch, history, from_the_beginning=True)
 
         def extend(strategy: Strategy) -> None:
-            emit_bars(lake, strategy, _closed_bars(lake, strategy, accepted, warm_start), batch_id)
+            bars = _closed_bars(lake, strategy, strategy.select(accepted), warm_start)
+            emit_bars(lake, strategy, bars, batch_id)
 
         in_parallel(lake.spark, *(partial(extend, strategy) for strategy in strategies))
 

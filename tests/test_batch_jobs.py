@@ -1,4 +1,5 @@
 import json
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -6,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barloom.features import Sma
 from barloom.plans import feeds, prices, strategies
-from barloom.plans.gold import Strategy, build_closed_bar, gold_bars, rebuild_gold
+from barloom.plans.gold import Strategy, build_closed_bar, gold_bars, rebuild_gold, repair_gold
 from barloom.plans.ingest import ingest_source, store_silver
 from barloom.plans.refresh import refresh_lake
 from barloom.queries.gold_sql import REFRESH_WHOLE_LAKE
@@ -170,6 +171,34 @@ def test_closed_bars_continue_gold_and_a_rebuild_revises_them(lake):
     assert_rows(gold.read().select(*columns), rebuilt())
 
 
+def test_a_repair_equals_a_rebuild_and_leaves_earlier_months_alone(spark, lake):
+    def store(rows, received):
+        minutes = frame(spark, MINUTES, rows).withColumn("ingested_at", F.lit(received))
+        store_silver(lake, minutes, strategy.source)
+
+    strategy = strategies.momentum("3m")
+    minutes = [("A", at(i - 70), *row[2:]) for i, row in enumerate(rising_minutes("A", 100))]
+    late = [minutes.pop(75), *rising_minutes("NEW", 4)]
+    store(minutes, at())
+    gold = rebuild_gold(lake, strategy, at(20))
+    december = {name: age for name, age in data_files(gold.path).items() if "year=2023" in name}
+
+    store(late, at(25))
+    repair_gold(lake, strategy, at(20), at(29))
+    rebuilt = gold_bars(lake.read(strategy.source), strategy, at(29)).drop("ingested_at")
+    assert_rows(gold.read().select(*rebuilt.columns), tuples(rebuilt))
+    assert december and december.items() < data_files(gold.path).items()
+    assert_rerun_changes_nothing(lake, lambda: repair_gold(lake, strategy, at(20), at(29.5)))
+
+
+def test_a_strategy_covers_only_its_symbols(lake):
+    store_minutes(lake, rising_minutes("A", 10) + rising_minutes("B", 10))
+    strategy = replace(strategies.plain_bars(), symbols=["B"])
+    gold = rebuild_gold(lake, strategy, at(5))
+    build_closed_bar(lake, strategy, at(10))
+    assert_rows(gold.read().select("symbol", "ts"), [("B", at(0)), ("B", at(5))])
+
+
 def test_a_stopped_refresh_is_finished_by_the_next(spark, lake, small_data_dir, monkeypatch):
     landing, insert_new = Landing(spark, small_data_dir), Table.insert_new
 

@@ -22,9 +22,19 @@ def test_from_landing_zone_to_a_page_of_gold(run):
     assert "momentum/15m" in run("tables")
     assert "close_ema_20" in run("show gold/momentum/15m --size 2 --columns ts close_ema_20")
     assert "null_pct" in run("profile silver/exchange --symbols ORBXUQD")
+    assert "n_missing" in run("gaps silver/exchange")
+    assert "ORBXUQD" in run("extent silver/exchange")
+    assert "close_rebased_orbxuqd" in run("chart silver/exchange --symbols ORBXUQD --rebase")
     assert "0 folders compacted" in run("compact")
 
 
+def test_a_result_can_be_written_whole(run, spark, tmp_path):
+    run("crops")
+    assert "peak_ndvi" in run("show gold/crops/harvests")
+    assert run(f"--output {tmp_path}/report tables") == ""
+    assert spark.read.parquet(f"{tmp_path}/report").count() == 4
+
+
 def test_an_unsupported_timeframe_is_a_usage_error(run):
     with pytest.raises(SystemExit):
         run("gold momentum --timeframe 1w")

@@ -5,7 +5,7 @@ from datetime import timedelta
 
 import pytest
 
-from barloom.operators.asof import asof_join, overlay, overlay_as_known
+from barloom.operators.asof import asof_join, latest_at_each_step, overlay, overlay_as_known
 from barloom.operators.boxes import join_intersecting
 from barloom.operators.ranks import exact_median, exact_quantiles
 from barloom.operators.splice import largest_divergences, price_offsets, splice
@@ -46,6 +46,11 @@ def test_overlay_gives_the_age_of_its_row(spark):
     assert_rows(joined.select("rate", "age"), [(None, None), (5.0, 0.0), (5.0, 1.0), (6.0, 0.5)])
 
 
+def test_thinning_keeps_every_row_that_a_minute_can_match(spark):
+    samples = frame(spark, SERIES, [("G", at(minute)) for minute in (0.2, 0.7, 1, 1.1, 1.9, 5.5)])
+    assert_rows(latest_at_each_step(samples), [("G", at(1)), ("G", at(1.9)), ("G", at(5.5))])
+
+
 def test_a_bar_does_not_see_rows_stored_after_it_was_made(spark):
     stamped = f"{SERIES}, ingested_at timestamp"
     slow = [("G", at(0), at(61), 1.0), ("G", at(60), at(140), 2.0), ("G", at(120), at(181), 3.0)]
