@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from barloom.functions.time import DAY, instant
 from barloom.operators.boxes import BOX, join_intersecting
 from barloom.operators.dedupe import first_per_key
+from barloom.session import broadcast_if_small
 
 MAX_CLOUD_COVER = 30.0
 # The scene classes of cloud shadow, likely cloud, cloud, thin cirrus and snow.
@@ -91,7 +92,8 @@ def vegetation_curve(ndvi: DataFrame) -> DataFrame:
 def peak_images(ndvi: DataFrame) -> DataFrame:
     """All pixels of each area's greenest date of each ``year``; a wholly obscured one scores -1."""
     peaks = image_means(ndvi).withColumn("is_peak", _is_greenest()).where("is_peak")
-    return ndvi.join(peaks, list(IMAGE_KEY), "left_semi").withColumn("year", F.year("scene_date"))
+    chosen = broadcast_if_small(peaks.select(*IMAGE_KEY))
+    return ndvi.join(chosen, list(IMAGE_KEY), "left_semi").withColumn("year", F.year("scene_date"))
 
 
 def masked_means(ndvi: DataFrame, mask: DataFrame, crop_year: Column) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from barloom.functions.time import Timeframe
 from barloom.operators.bars import bar_values
 from barloom.operators.dedupe import SERIES_KEY
+from barloom.session import broadcast_if_small
 
 
 def moment(received_at: Column, payload_id: Column | None = None) -> Column:
@@ -50,19 +51,19 @@ def bar_parts(rows: DataFrame, timeframe: Timeframe) -> DataFrame:
 def build_on_request(parts: DataFrame, requests: DataFrame) -> DataFrame:
     """The bars that the ``requests`` build, each with the moment at which it was ``built``.
 
-    ``parts`` is read twice.
+    Both joins have one row per bar on their other side, so a bar may have any number of parts
+    and requests. ``parts`` is read twice.
     """
     key = list(SERIES_KEY)
+    earliest = parts.groupBy(*key).agg(F.min("arrival").alias("since"))
     builds = (
-        parts.groupBy(*key)
-        .agg(F.min("arrival").alias("since"))
-        .join(requests, key)
+        requests.join(broadcast_if_small(earliest), key)
         .where("request >= since")
         .groupBy(*key)
         .agg(F.min("request").alias("built"))
     )
     return (
-        parts.join(builds, key)
+        parts.join(broadcast_if_small(builds), key)
         .where("arrival <= built")
         .groupBy(*key, "built")
         .agg(*bar_values(parts.columns, first="first_ts", last="last_ts"))

@@ -127,7 +127,8 @@ def number_slices(sliced: DataFrame, offsets: DataFrame, keys: Sequence[str]) ->
     """``number_rows`` for a series whose ``slice_offsets`` are already at hand."""
     row_no = F.col(ROWS_BEFORE) + F.row_number().over(within_slice(keys, "ts"))
     return (
-        sliced.join(offsets, [*keys, SLICE])
+        # The window needs this shuffle anyway, so a broadcast would save nothing.
+        sliced.join(offsets.hint("shuffle_hash"), [*keys, SLICE])
         .withColumns({"row_no": row_no, "n_rows": F.col(ROWS_TOTAL)})
         .drop(SLICE, ROWS_BEFORE, ROWS_INSIDE, ROWS_TOTAL)
     )

@@ -11,7 +11,8 @@ from barloom.operators.bars import in_closed_bars, samples_to_bars
 from barloom.operators.stress import seasonal_stress
 from barloom.plans.ingest import load_payloads, store_silver
 from barloom.session import in_parallel
-from barloom.sources import crops, gas, macro, query_results, weather
+from barloom.sources import crops, gas, macro, weather
+from barloom.sources.query_results import SavedQuery, decode_rows
 from barloom.storage import Lake, catalog
 
 GAS_HISTORY_START = datetime(2020, 1, 1, tzinfo=UTC)
@@ -46,25 +47,21 @@ def load_acreage(
     load_payloads(lake, decoded, catalog.BRONZE_ACREAGE, catalog.SILVER_ACREAGE)
 
 
-def decode_gas_history(
-    responses: DataFrame, clock: datetime, start: datetime = GAS_HISTORY_START
-) -> DataFrame:
-    """The hourly fee candles among saved query results, up to the clock."""
-    return query_results.decode_rows(
-        responses,
-        gas.HISTORY_FEED,
-        time_column=gas.HISTORY_TIME_COLUMN,
-        renames=gas.HISTORY_RENAMES,
-        start=start,
-        end=clock,
-    )
+def decode_gas_history(responses: DataFrame, clock: datetime) -> DataFrame:
+    """The hourly fee candles that ``load_gas_history`` reads by default."""
+    return decode_rows(responses, gas.HOURLY_HISTORY, start=GAS_HISTORY_START, end=clock)
 
 
 def load_gas_history(
-    lake: Lake, responses: DataFrame, *, clock: datetime, start: datetime = GAS_HISTORY_START
+    lake: Lake,
+    responses: DataFrame,
+    *,
+    clock: datetime,
+    start: datetime = GAS_HISTORY_START,
+    query: SavedQuery = gas.HOURLY_HISTORY,
 ) -> None:
-    """Store historical hourly fee candles in bronze and in the shared silver gas table."""
-    decoded = decode_gas_history(responses, clock, start)
+    """Store a saved query's hourly fee candles in bronze and in the shared silver gas table."""
+    decoded = decode_rows(responses, query, start=start, end=clock)
     load_payloads(lake, decoded, catalog.BRONZE_GAS_HISTORY, catalog.SILVER_GAS)
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from barloom.functions.parsing import iso_instant, number
 from barloom.operators.cleaning import PRICES
 from barloom.sources.instruments import with_symbols
-from barloom.sources.payloads import ENVELOPE, json_object, json_records, page_payloads
+from barloom.sources.json_bodies import json_object, json_records
+from barloom.sources.payloads import ENVELOPE, page_payloads
 
 VENDOR = "broker"
 

@@ -7,13 +7,8 @@ from pyspark.sql import functions as F
 
 from barloom.functions.parsing import grouped_number, iso_date, non_empty, number, strip
 from barloom.functions.values import finite_or_nan, finite_or_null
-from barloom.sources.payloads import (
-    ENVELOPE,
-    feed_payloads,
-    first_records,
-    json_object,
-    json_records,
-)
+from barloom.sources.json_bodies import json_object, json_records
+from barloom.sources.payloads import ENVELOPE, feed_payloads, first_records
 
 ACREAGE_FEED = "acreage"
 PROGRESS_FEED = "crop_progress"

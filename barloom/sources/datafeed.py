@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from barloom.operators.cleaning import MEASURES, PRICES
 from barloom.operators.dedupe import ARRIVAL, SERIES_KEY
+from barloom.sources.compressed import decode_files
 from barloom.sources.instruments import with_symbols
-from barloom.sources.payloads import ENVELOPE, decode_files, explode_records, payloads_of, usable
+from barloom.sources.payloads import ENVELOPE, explode_records, payloads_of, usable
 
 VENDOR = "datafeed"
 

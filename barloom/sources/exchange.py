@@ -7,7 +7,7 @@ import zipfile
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
+from pyspark.sql.types import ArrayType, BooleanType, StringType
 
 from barloom.functions.parsing import (
     MICROS_PER_SECOND,
@@ -18,16 +18,9 @@ from barloom.functions.parsing import (
     number,
 )
 from barloom.operators.cleaning import MEASURES
-from barloom.sources.payloads import (
-    ENVELOPE,
-    decode_files,
-    explode_records,
-    json_document,
-    json_object,
-    json_rows,
-    page_payloads,
-    payloads_of,
-)
+from barloom.sources.compressed import decode_files
+from barloom.sources.json_bodies import json_document, json_object, json_records
+from barloom.sources.payloads import ENVELOPE, explode_records, page_payloads, payloads_of
 
 VENDOR = "exchange"
 
@@ -90,7 +83,7 @@ def decode_archives(files: DataFrame) -> DataFrame:
 def decode_pages(pages: DataFrame) -> DataFrame:
     """Candles from the exchange's pages among ``price_pages``."""
     fields = F.struct(*(F.get("record", at).alias(name) for at, name in enumerate(_FIELDS)))
-    return json_rows(page_payloads(pages, VENDOR)).select(
+    return json_records(page_payloads(pages, VENDOR), [], ArrayType(StringType())).select(
         *ENVELOPE, *_candle(F.col("subject"), fields, MILLIS_PER_SECOND)
     )
 

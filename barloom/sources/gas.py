@@ -9,21 +9,12 @@ from pyspark.sql.types import VariantType
 from barloom.functions.parsing import epoch_instant, iso_instant, number
 from barloom.functions.values import null_to_nan
 from barloom.operators.cleaning import PRICES
-from barloom.sources.payloads import (
-    ENVELOPE,
-    feed_payloads,
-    json_document,
-    json_object,
-    json_records,
-    payloads_of,
-)
+from barloom.sources.json_bodies import json_document, json_object, json_records
+from barloom.sources.payloads import ENVELOPE, feed_payloads, payloads_of
+from barloom.sources.query_results import SavedQuery
 
 CANDLE_FEED = "gas_candles"
-
-# The saved query that holds the hourly history: its feed, time column and price columns.
-HISTORY_FEED = "gas_query"
-HISTORY_TIME_COLUMN = "timestamp_1h"
-HISTORY_RENAMES = {f"{price}_gwei": price for price in PRICES}
+HOURLY_HISTORY = SavedQuery("gas_query", "timestamp_1h", {f"{name}_gwei": name for name in PRICES})
 
 # A snapshot's network averages and the columns that they become.
 _AVERAGES = {"avgGas": "avg_gas", "avgTime": "avg_time", "avgTx": "avg_tx"}

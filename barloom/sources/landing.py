@@ -35,14 +35,8 @@ SCHEMAS = {
     "land_cover": "area_id long, crop_year int, y int, x int, crop_class int",
 }
 
-# The tables of payloads, which take far longer to decode than to read, with their id columns.
-_PAYLOAD_IDS = {
-    "kline_messages": "message_id",
-    "price_files": "file_id",
-    "price_pages": "page_id",
-    "feed_responses": "response_id",
-    "gas_snapshots": "snapshot_id",
-}
+# The tables of payloads, which take far longer to decode than to read.
+_PAYLOADS = ("kline_messages", "price_files", "price_pages", "feed_responses", "gas_snapshots")
 
 
 class Landing:
@@ -58,13 +52,16 @@ class Landing:
         self.files_per_batch = files_per_batch
 
     def path(self, name: str) -> str:
+        """Where the table of this name lies."""
         return f"{self.root}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
+        """All rows that have landed in a table, under its declared schema."""
         rows = self._files(name)
         return self._spread(rows, name, rows)
 
     def stream(self, name: str) -> DataFrame:
+        """The same rows as a stream, which goes on with the files that land later."""
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
@@ -78,8 +75,8 @@ class Landing:
     def _spread(self, rows: DataFrame, name: str, landed: DataFrame) -> DataFrame:
         """Share payloads among all cores if they lie in too few files to be read in parallel."""
         cores = self.spark.sparkContext.defaultParallelism
-        if name in _PAYLOAD_IDS and len(landed.inputFiles()) < cores:
-            return rows.repartition(cores, F.col(_PAYLOAD_IDS[name]))
+        if name in _PAYLOADS and len(landed.inputFiles()) < cores:
+            return rows.repartition(cores)
         return rows
 
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from barloom.functions.parsing import iso_date, number
 from barloom.functions.values import finite_or_nan
-from barloom.sources.payloads import ENVELOPE, feed_payloads, json_object, json_records
+from barloom.sources.json_bodies import json_object, json_records
+from barloom.sources.payloads import ENVELOPE, feed_payloads
 
 FEED = "macro"
 FIRST_DAY = date(2010, 1, 1)

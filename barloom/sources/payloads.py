@@ -4,58 +4,27 @@ A decoder returns one row per record, with its typed fields and an envelope: ``p
 ``subject``, ``ingested_at``, ``position`` and ``readable``. A payload without records still gives
 one row, with null fields, so that a single pass serves both the load and the report of what could
 not be read. Records that a decoder rejects have a null in their key.
-
-JSON values are read as text and typed afterwards, since vendors mix numbers and quoted numbers.
 """
 
 from __future__ import annotations
 
-import lzma
-import operator
-import zipfile
-import zlib
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from functools import reduce
-from typing import Any
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from barloom.functions.values import ColumnOrName, column
 from barloom.operators.dedupe import SERIES_KEY, first_arrival
 
-ENVELOPE = ("payload_id", "subject", "ingested_at", "position", "readable")
-
-_ORIGIN = ("payload_id", "subject", "ingested_at")
-_MISFIT = "_misfit"
-_JSON_OPTIONS = {"columnNameOfCorruptRecord": _MISFIT, "allowSingleQuotes": "false"}
-
-# What the standard library raises for damaged, encrypted or unsupported compressed files.
-_DAMAGED_FILE = (
-    EOFError,
-    OSError,
-    RuntimeError,
-    ValueError,
-    lzma.LZMAError,
-    zipfile.BadZipFile,
-    zlib.error,
-)
-_DECODED_BATCH_BYTES = 8 << 20
-
-
-def json_object(*texts: str, **nested: DataType) -> StructType:
-    """The schema of a JSON object with the given text values and nested parts."""
-    types = {**dict.fromkeys(texts, StringType()), **nested}
-    return StructType([StructField(name, kind) for name, kind in types.items()])
+# What identifies a payload, and what a decoder adds to that for each record.
+ORIGIN = ("payload_id", "subject", "ingested_at")
+ENVELOPE = (*ORIGIN, "position", "readable")
 
 
 def payloads_of(
     landed: DataFrame, id_column: str, subject: ColumnOrName, body: str = "body"
 ) -> DataFrame:
-    """Landed rows under the column names that the readers below expect."""
+    """Landed rows under the column names that all decoders expect."""
     return landed.select(
         F.col(id_column).alias("payload_id"),
         column(subject).alias("subject"),
@@ -65,39 +34,15 @@ def payloads_of(
 
 
 def feed_payloads(responses: DataFrame, feed: str) -> DataFrame:
+    """The payloads of one feed among ``feed_responses``; the subject is the symbol asked for."""
     return payloads_of(responses.where(F.col("feed") == feed), "response_id", "symbol")
 
 
 def page_payloads(pages: DataFrame, vendor: str) -> DataFrame:
+    """The payloads of one vendor among ``price_pages``; the subject is the vendor's code."""
     return payloads_of(pages.where(F.col("vendor") == vendor), "page_id", "code")
 
 
-def _parse_object(body: Column, schema: StructType) -> Column:
-    flagged = StructType([*schema, StructField(_MISFIT, StringType())])
-    ends_well = F.rtrim(body, F.lit(" \t\r\n")).endswith("}")
-    return F.when(ends_well, F.from_json(body, flagged, _JSON_OPTIONS))
-
-
-def _is_json(body: Column) -> Column:
-    return F.try_parse_json(body).isNotNull()
-
-
-def json_document(payloads: DataFrame, schema: StructType) -> DataFrame:
-    """The envelope and ``document``, the parsed body; null unless the body is a JSON object.
-
-    Spark flags a cut-off body and a value of the wrong kind alike, and returns a part of both.
-    Only flagged bodies are parsed again, to reject the first and keep the second.
-    """
-    parsed = F.col("_parsed")
-    whole = F.when(parsed[_MISFIT].isNull() | _is_json(F.col("body")), parsed)
-    return (
-        payloads.withColumn("_parsed", _parse_object(F.col("body"), schema))
-        # Behind a generator, later filters are not pushed down with a copy of the parse each.
-        .select(*_ORIGIN, F.posexplode(F.array(whole)).alias("position", "document"))
-        .withColumn("readable", F.col("document").isNotNull())
-    )
-
-
 def explode_records(payloads: DataFrame, records: Column) -> DataFrame:
     """One row per element, as ``record``; a null array marks an unreadable payload."""
     return (
@@ -108,80 +53,6 @@ def explode_records(payloads: DataFrame, records: Column) -> DataFrame:
     )
 
 
-def _one_by_one(texts: Column, record: DataType) -> Column:
-    return F.transform(texts, lambda text: F.from_json(text, record, _JSON_OPTIONS))
-
-
-def json_records(payloads: DataFrame, path: Sequence[str], record: StructType) -> DataFrame:
-    """The objects in the array at ``path`` of each body.
-
-    A whole body that does not fit the schema is parsed again element by element, so that one
-    malformed record does not take the others with it.
-    """
-
-    def parse(element: DataType) -> Column:
-        schema: DataType = ArrayType(element)
-        for key in reversed(path):
-            schema = json_object(**{key: schema})
-        return _parse_object(F.col("body"), schema)
-
-    def array_in(document: Column) -> Column:
-        for key in path:
-            document = document[key]
-        return document
-
-    parsed = F.col("_parsed")
-    records = F.when(parsed[_MISFIT].isNull(), array_in(parsed)).when(
-        _is_json(F.col("body")), _one_by_one(array_in(parse(StringType())), record)
-    )
-    return explode_records(payloads.withColumn("_parsed", parse(record)), records)
-
-
-def json_rows(payloads: DataFrame) -> DataFrame:
-    """The inner arrays of bodies that are arrays of arrays."""
-    texts = ArrayType(StringType())
-    records = F.coalesce(
-        F.from_json("body", ArrayType(texts), _JSON_OPTIONS),
-        _one_by_one(F.from_json("body", texts, _JSON_OPTIONS), texts),
-    )
-    ends_well = F.rtrim("body", F.lit(" \t\r\n")).endswith("]")
-    return explode_records(payloads, F.when(ends_well, records))
-
-
-def decode_files(
-    files: DataFrame, decode: Callable[[bytes], Mapping[str, Any]], columns: str
-) -> DataFrame:
-    """Replace each file's binary ``body`` with the ``columns`` that ``decode`` reads from it.
-
-    The columns are null for a damaged file. Output is handed back every few megabytes, so memory
-    does not depend on how many files a task has or how well they were compressed.
-    """
-    decoded = StructType.fromDDL(columns)
-    decoded_type = to_arrow_schema(decoded)
-
-    def read(content: bytes | None) -> pa.RecordBatch:
-        try:
-            values = decode(content or b"")
-        except _DAMAGED_FILE:
-            values = {}
-        return pa.RecordBatch.from_pylist([values], decoded_type)
-
-    def read_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts, size = [], 0
-            for done, content in enumerate(batch["body"], start=1):
-                parts.append(read(content.as_py()))
-                size += parts[-1].nbytes
-                if size >= _DECODED_BATCH_BYTES or done == len(batch):
-                    kept = batch.slice(done - len(parts), len(parts)).drop_columns("body")
-                    (found,) = pa.Table.from_batches(parts).combine_chunks().to_batches()
-                    names = [*kept.column_names, *found.column_names]
-                    yield pa.record_batch([*kept.columns, *found.columns], names=names)
-                    parts, size = [], 0
-
-    return files.mapInArrow(read_all, StructType([*files.drop("body").schema, *decoded]))
-
-
 def usable(decoded: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
     """The records that have their whole key, repeats included, with their arrival order."""
     return decoded.dropna(subset=list(keys)).drop("subject", "readable")
@@ -195,7 +66,7 @@ def first_records(decoded: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataF
 def first_records_and_failures(decoded: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
     """A decoder's rows cut down to the first record of each key and the unreadable payloads."""
     failed = ~F.col("readable")
-    has_key = reduce(operator.and_, (F.col(key).isNotNull() for key in keys))
+    has_key = F.expr(" AND ".join(f"{key} IS NOT NULL" for key in keys))
     marked = (
         decoded.where(has_key | failed)
         .withColumn("_failure", F.when(failed, F.col("payload_id")))
@@ -206,4 +77,4 @@ def first_records_and_failures(decoded: DataFrame, keys: Sequence[str] = SERIES_
 
 def unreadable(decoded: DataFrame) -> DataFrame:
     """One row per payload that could not be read."""
-    return decoded.where(~F.col("readable")).select(*_ORIGIN).distinct()
+    return decoded.where(~F.col("readable")).select(*ORIGIN).distinct()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -10,30 +11,35 @@ from pyspark.sql import functions as F
 
 from barloom.functions.parsing import iso_instant, number
 from barloom.functions.time import instant
-from barloom.sources.payloads import ENVELOPE, feed_payloads, json_object, json_records
+from barloom.sources.json_bodies import json_object, json_records
+from barloom.sources.payloads import ENVELOPE, feed_payloads
+
+
+@dataclass(frozen=True)
+class SavedQuery:
+    """The feed that a query's results land in, their time column, and new names for its numbers."""
+
+    feed: str
+    time_column: str
+    renames: Mapping[str, str]
 
 
 def decode_rows(
-    responses: DataFrame,
-    feed: str,
-    *,
-    time_column: str,
-    renames: Mapping[str, str],
-    start: datetime,
-    end: datetime,
+    responses: DataFrame, query: SavedQuery, *, start: datetime, end: datetime
 ) -> DataFrame:
-    """The result rows from ``start`` through ``end``, with one number per entry of ``renames``.
+    """The query's result rows from ``start`` through ``end``.
 
     A rename never hides a value: where a row already has the new name, that value is kept.
     """
-    schema = json_object(time_column, *renames, *renames.values())
+    renames = query.renames
+    schema = json_object(query.time_column, *renames, *renames.values())
     row, ts = F.col("record"), F.col("ts")
     return (
-        json_records(feed_payloads(responses, feed), ["result", "rows"], schema)
+        json_records(feed_payloads(responses, query.feed), ["result", "rows"], schema)
         .select(
             *ENVELOPE,
             F.col("subject").alias("symbol"),
-            iso_instant(row[time_column]).alias("ts"),
+            iso_instant(row[query.time_column]).alias("ts"),
             *(number(F.coalesce(row[new], row[old])).alias(new) for old, new in renames.items()),
         )
         .withColumn("ts", F.when(ts.between(instant(start), instant(end)), ts))

@@ -8,13 +8,8 @@ from pyspark.sql.types import ArrayType, StringType
 
 from barloom.functions.parsing import iso_date, number
 from barloom.functions.values import finite_or_nan
-from barloom.sources.payloads import (
-    ENVELOPE,
-    explode_records,
-    feed_payloads,
-    json_document,
-    json_object,
-)
+from barloom.sources.json_bodies import json_document, json_object
+from barloom.sources.payloads import ENVELOPE, explode_records, feed_payloads
 
 FEED = "weather"
 

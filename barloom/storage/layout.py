@@ -17,6 +17,9 @@ BY_YEAR: Layout = ("year",)
 BY_MONTH: Layout = ("year", "month")
 BY_SYMBOL_AND_MONTH: Layout = ("symbol", "year", "month")
 
+# The folder patterns that stand for all of a table.
+WHOLE_TABLE = ("",)
+
 # A period of up to this many months is opened by their names. A longer one is listed and pruned.
 _MAX_NAMED_MONTHS = 3
 

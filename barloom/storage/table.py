@@ -10,7 +10,7 @@ import logging
 from collections.abc import Iterable, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,16 +21,9 @@ from barloom.operators.explore import select_series
 from barloom.operators.schema import conform, no_rows, with_year_month
 from barloom.operators.slices import latest_per_key
 from barloom.operators.spans import Span, Spans
-from barloom.session import broadcast_if_small, counted, materialise, measure, task_slots
-from barloom.storage.folders import Folder, append_options
-from barloom.storage.layout import (
-    SYMBOL_FROM_FOLDER,
-    SYMBOL_TO_FOLDER,
-    TableSpec,
-    folder_pattern,
-    folder_test,
-    span_patterns,
-)
+from barloom.session import broadcast_if_small, counted, materialise, measure
+from barloom.storage.files import TableFiles
+from barloom.storage.layout import TableSpec, folder_pattern, folder_test, span_patterns
 
 log = logging.getLogger(__name__)
 
@@ -39,11 +32,7 @@ MAX_NAMED_FOLDERS = 2_000
 # Up to this many symbols are named to the Parquet reader, which then skips the pages of others.
 _MAX_PUSHED_SYMBOLS = 10
 
-_WHOLE_TABLE = ("",)
 _BARE_SERIES = "symbol string, ts timestamp, year int, month int"
-_REWRITES = "_rewrites"
-_STAGED = "_STAGED"
-_APPLIED = "_APPLIED"
 
 
 class Table:
@@ -52,8 +41,8 @@ class Table:
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
         self.spark = spark
         self.spec = spec
-        self._folder = Folder(spark, path)
-        self.path = self._folder.path
+        self._files = TableFiles(spark, path, spec)
+        self.path = self._files.path
         self._has_rows = False
         self._schema: StructType | None = None
         if spec.columns:
@@ -61,19 +50,19 @@ class Table:
 
     def exists(self) -> bool:
         """Whether the table holds any row."""
-        self._has_rows = self._has_rows or self._any_data_file() is not None
+        self._has_rows = self._has_rows or self._files.any_file() is not None
         return self._has_rows
 
     @property
     def schema(self) -> StructType:
         """The declared columns, or else those last written or found stored."""
         if self._schema is None:
-            self._schema = self._infer_schema()
+            self._schema = self._files.infer_schema()
         return self._schema or StructType.fromDDL(_BARE_SERIES)
 
     def read(self) -> DataFrame:
         """The rows that the table holds right now."""
-        return self._open(_WHOLE_TABLE)
+        return self._files.read(self.schema)
 
     def scan(
         self,
@@ -87,13 +76,12 @@ class Table:
         The folders of other symbols are not even listed, and those of other periods are not read.
         """
         spans = [Span(symbol, start, end) for symbol in symbols or [None]]
-        rows = self._open_spans(spans).where(folder_test(self.spec.layout, start, end))
+        rows = self._open_spans(spans, start, end)
         return select_series(rows, symbols, start, end, columns, time=self.spec.time)
 
     def between(self, spans: Spans) -> DataFrame:
         """Each symbol's rows inside its own span."""
-        in_period = folder_test(self.spec.layout, spans.start, spans.end)
-        rows = self._open_spans(spans.listed).where(in_period)
+        rows = self._open_spans(spans.listed, spans.start, spans.end)
         symbols = [span.symbol for span in spans.listed if span.symbol is not None]
         if len(symbols) <= _MAX_PUSHED_SYMBOLS:
             rows = select_series(rows, symbols)
@@ -144,13 +132,13 @@ class Table:
         """
         rows = self._shape(rows)
         if not self.exists():
-            self._append(rows if laid_out else self._by_folder(rows))
+            self._files.append(rows, laid_out=laid_out)
             log.info("%s: first load stored", self.path)
             return rows
-        self._finish_rewrites()
+        self._files.finish_rewrites(self.schema)
         rows, n_new = counted(self.missing(rows))
         if n_new:
-            self._append(self._by_folder(rows))
+            self._files.append(rows)
         log.info("%s: %d rows inserted", self.path, n_new)
         return rows
 
@@ -164,7 +152,7 @@ class Table:
             self.insert_new(rows)
             return
         rows, keys = self._shape(materialise(rows)), list(self.spec.keys)
-        self._finish_rewrites()
+        self._files.finish_rewrites(self.schema)
         content = F.struct(*(quoted(name) for name in rows.columns if name not in ignoring))
         changes, counts = measure(
             rows.join(self.around(rows).select(*keys, content.alias("_stored")), keys, "left")
@@ -176,9 +164,10 @@ class Table:
         if counts["replaced"]:
             replacements = changes.where("_stored").drop("_stored")
             stored, _ = self._folders_of(replacements)
-            self._rewrite(stored.join(replacements, keys, "left_anti").unionByName(replacements))
+            kept = stored.join(replacements, keys, "left_anti")
+            self._files.rewrite(kept.unionByName(replacements))
         if counts["new"]:
-            self._append(self._by_folder(changes.where("NOT _stored")))
+            self._files.append(changes.where("NOT _stored").drop("_stored"))
         log.info("%s: %d rows inserted, %d replaced", self.path, counts["new"], counts["replaced"])
 
     def compact(self, max_files: int = 8, small_bytes: int = 32 << 20) -> int:
@@ -188,8 +177,8 @@ class Table:
         """
         if not self.exists():
             return 0
-        self._finish_rewrites()
-        files = self._load(self._folder, _WHOLE_TABLE, "_metadata AS _file")
+        self._files.finish_rewrites(self.schema)
+        files = self._files.read_with_files(self.schema)
         crowded, n_folders = counted(
             files.where(F.col("_file.file_size") < small_bytes)
             .groupBy(*self.spec.layout)
@@ -201,7 +190,7 @@ class Table:
         )
         if n_folders:
             stored, _ = self._folders_of(crowded)
-            self._rewrite(stored)
+            self._files.rewrite(stored)
         return n_folders
 
     def _shape(self, rows: DataFrame) -> DataFrame:
@@ -211,31 +200,8 @@ class Table:
         self._schema = rows.schema
         return rows
 
-    def _any_data_file(self) -> str | None:
-        for root in (self._folder, *self._unfinished_rewrites()):
-            if file := root.any_data_file():
-                return f"{root.path}/{file}"
-        return None
-
-    def _infer_schema(self) -> StructType | None:
-        # From one file, because Spark would guess a number for a folder such as symbol=007.
-        if not (file := self._any_data_file()):
-            return None
-        schema = self.spark.read.parquet(file).schema
-        for level in self.spec.layout:
-            schema = schema.add(level, "string" if level == "symbol" else "integer")
-        return StructType(sorted(schema, key=lambda field: field.name != "symbol"))
-
-    def _columns(self, symbol: str) -> list[str]:
-        """The table's columns, with this expression for a symbol that names folders."""
-        is_level = "symbol" in self.spec.layout
-        return [
-            f"{symbol} AS symbol" if is_level and name == "symbol" else quoted(name)
-            for name in self.schema.names
-        ]
-
     def _folders_of(self, rows: DataFrame) -> tuple[DataFrame, Span]:
-        """All stored rows of just the folders that ``rows`` fall into, and the period of ``rows``."""
+        """All stored rows of just the folders that ``rows`` fall into, and their period."""
         layout = self.spec.layout
         micros = F.expr(f"unix_micros(timestamp({quoted(self.spec.time)}))")
         folders = (
@@ -247,76 +213,19 @@ class Table:
         if len(named) <= MAX_NAMED_FOLDERS:
             first = from_micros(min((folder.first for folder in named), default=None))
             last = from_micros(max((folder.last for folder in named), default=None))
-            stored = self._open([folder_pattern(layout, folder.asDict()) for folder in named])
-            return stored, Span(None, first, last)
+            patterns = [folder_pattern(layout, folder.asDict()) for folder in named]
+            return self._files.read(self.schema, patterns), Span(None, first, last)
 
         folders, bounds = measure(folders, first="min(first)", last="max(last)")
         period = Span(None, from_micros(bounds["first"]), from_micros(bounds["last"]))
-        stored = self._open_spans([period]).where(folder_test(layout, period.start, period.end))
+        stored = self._open_spans([period], period.start, period.end)
         # Spark uses a join on the folder columns to skip the other folders at run time.
         return stored.join(broadcast_if_small(folders), list(layout), "left_semi"), period
 
-    def _open_spans(self, spans: Iterable[Span]) -> DataFrame:
-        return self._open([each for span in spans for each in span_patterns(self.spec.layout, span)])
-
-    def _open(self, patterns: Sequence[str]) -> DataFrame:
-        """The rows in the folders that match any of these globs."""
-        rows = self._load(self._folder, patterns)
-        for stage in self._unfinished_rewrites():
-            staged = self._load(stage, patterns)
-            rows = staged.unionByName(rows.join(staged, list(self.spec.keys), "left_anti"))
-        return rows
-
-    def _load(self, root: Folder, patterns: Sequence[str], *extra: str) -> DataFrame:
-        glob = "{" + ",".join(sorted(set(patterns))) + "}" if all(patterns) else ""
-        if not patterns or not root.has(glob):
-            return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", root.path)
-        rows = reader.parquet(f"{root.path}/{glob}")
-        return rows.selectExpr(*self._columns(SYMBOL_FROM_FOLDER), *extra)
-
-    def _by_folder(self, rows: DataFrame) -> DataFrame:
-        """Bring the rows of each folder together, so that it gets few files."""
-        if "symbol" in self.spec.layout:
-            # Opening files is the cost here. Going by bytes alone, Spark would have one task
-            # write a live micro-batch's few rows into the folders of all symbols.
-            return rows.repartition(task_slots(self.spark), *self.spec.layout)
-        return rows.hint("rebalance", *self.spec.layout)
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return (
-            rows.selectExpr(*self._columns(SYMBOL_TO_FOLDER))
-            .sortWithinPartitions(*dict.fromkeys([*self.spec.layout, *self.spec.keys]))
-            .write.partitionBy(*self.spec.layout)
-            .options(**append_options())
-        )
-
-    def _append(self, rows: DataFrame) -> None:
-        self._writer(rows).mode("append").parquet(self.path)
-
-    def _rewrite(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the folders that they fall into.
-
-        Spark swaps folders one by one, so a stop can catch one missing. The rows are therefore
-        staged first: readers fall back on the staged copy, and the next writer finishes the swap.
-        """
-        with (self._folder / _REWRITES).work_folder() as stage:
-            self._writer(self._by_folder(rows)).mode("append").parquet(stage.path)
-            stage.touch(_STAGED)
-            self._swap_in(stage)
-
-    def _swap_in(self, stage: Folder) -> None:
-        writer = self._writer(self._load(stage, _WHOLE_TABLE))
-        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
-        stage.touch(_APPLIED)
-
-    def _unfinished_rewrites(self) -> list[Folder]:
-        if not self._folder.has(f"{_REWRITES}/*/{_STAGED}"):
-            return []
-        rewrites = self._folder / _REWRITES
-        stages = (rewrites / name for name in rewrites.names())
-        return [stage for stage in stages if stage.has(_STAGED) and not stage.has(_APPLIED)]
-
-    def _finish_rewrites(self) -> None:
-        for stage in self._unfinished_rewrites():
-            self._swap_in(stage)
+    def _open_spans(
+        self, spans: Iterable[Span], start: datetime | None, end: datetime | None
+    ) -> DataFrame:
+        """All stored rows of the folders of these spans, which lie within ``start`` to ``end``."""
+        layout = self.spec.layout
+        patterns = [pattern for span in spans for pattern in span_patterns(layout, span)]
+        return self._files.read(self.schema, patterns).where(folder_test(layout, start, end))

@@ -34,7 +34,7 @@ def _advance(
     for chunk in extremes:
         seen += [int(chunk["at_min"].min()), int(chunk["at_max"].max())]
     state.update((min(seen), max(seen)))
-    yield pd.DataFrame([(*key, min(seen), previous)], columns=["symbol", *_MARKS])
+    yield pd.DataFrame([(*key, min(seen), previous)], columns=["symbol", *_MARKS], dtype=object)
 
 
 def with_marks(stream: DataFrame, time: Column) -> DataFrame:

@@ -18,7 +18,8 @@ from barloom.queries.inputs import CLOCK, spliced_minutes
 from barloom.queries.models import SUPPLIED_MODEL
 from barloom.sources.exchange import decode_messages
 from barloom.sources.landing import Landing
-from barloom.storage import Lake, Table, TableSpec, catalog
+from barloom.storage import Lake, TableSpec, catalog
+from barloom.storage.files import TableFiles
 from barloom.streaming import ingest
 from barloom.streaming.emit import feed_of
 from barloom.streaming.feed import JsonFeed
@@ -64,15 +65,15 @@ class Replay:
             job().catch_up()
 
     def _crash(self, job: LiveJob, spec: TableSpec) -> None:
-        append = Table._append
+        append = TableFiles.append
 
-        def append_and_die(table, rows):
-            append(table, rows)
-            if table.spec == spec:
+        def append_and_die(files, rows, **options):
+            append(files, rows, **options)
+            if files.path == self.lake.table(spec).path:
                 raise InterruptedError("stopped by the test")
 
         with self.monkeypatch.context() as patch:
-            patch.setattr(Table, "_append", append_and_die)
+            patch.setattr(TableFiles, "append", append_and_die)
             with pytest.raises(StreamingQueryException, match="stopped by the test"):
                 job.catch_up()
 

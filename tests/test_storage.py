@@ -9,6 +9,7 @@ from barloom.operators import spans as spans_module
 from barloom.operators.spans import Spans
 from barloom.storage import Lake, Table, TableSpec, catalog
 from barloom.storage import table as table_module
+from barloom.storage.files import TableFiles
 from barloom.storage.layout import BY_MONTH, BY_SYMBOL_AND_MONTH, BY_YEAR
 from tests.builders import NAN, at, data_files, frame
 from tests.compare import assert_rows
@@ -87,12 +88,12 @@ def test_an_ignored_column_alone_replaces_nothing(spark, table):
 
 
 def test_a_stop_while_folders_are_swapped_loses_nothing(spark, table, monkeypatch):
-    def stop_half_way(self, stage):
+    def stop_half_way(self, stage, schema):
         shutil.rmtree(Path(self.path, "symbol=A"))
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Table, "_swap_in", stop_half_way)
+        patch.setattr(TableFiles, "_swap_in", stop_half_way)
         table.upsert(frame(spark, VALUES, INCOMING))
     assert_rows(content(table), [STORED[0], INCOMING[0], STORED[2]])
 
