@@ -17,7 +17,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("barloom").setLevel(logging.INFO)
-    lake = Lake(build_session(options.master), options.lake)
+    lake = Lake(build_session(options.master), options.lake, symbol_folders=options.symbol_folders)
     result = options.method(Commands(lake, options))
     if result is None:
         return

@@ -22,6 +22,9 @@ def build_parser() -> ArgumentParser:
     parser.add_argument("--clock", type=utc, default=datetime.now(UTC), help="ISO time; now")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     parser.add_argument("--output", help="a new folder for the whole result, as Parquet")
+    parser.add_argument(
+        "--symbol-folders", action="store_true", help="lay out new tables by symbol, year and month"
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(method: Callable) -> ArgumentParser:

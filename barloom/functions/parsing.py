@@ -27,10 +27,12 @@ def strip(text: Column) -> Column:
 
 
 def non_empty(text: Column) -> Column:
+    """The text, or null if it is empty."""
     return F.when(text != "", text)
 
 
 def number(text: Column) -> Column:
+    """A decimal number, which may be padded and have an exponent."""
     return F.when(text.rlike(_NUMBER), text.try_cast("double"))
 
 
@@ -40,10 +42,12 @@ def grouped_number(text: Column) -> Column:
 
 
 def integer(text: Column) -> Column:
+    """A whole number that fits 64 bits."""
     return text.try_cast("long")
 
 
 def iso_date(text: Column) -> Column:
+    """A date written as ``YYYY-MM-DD``."""
     return F.when(text.rlike(f"^{_DATE}$"), text.try_cast("date"))
 
 

@@ -34,10 +34,12 @@ def instant(value: datetime | str | None) -> Column:
 
 
 def shift(time: ColumnOrName, by: timedelta) -> Column:
+    """The instant that lies ``by`` after ``time``."""
     return F.timestamp_micros(F.unix_micros(column(time)) + by // MICROSECOND)
 
 
 def floor_time(time: ColumnOrName, step: timedelta) -> Column:
+    """The latest multiple of ``step`` at or before ``time``, also before the epoch."""
     micros = F.unix_micros(column(time))
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(step // MICROSECOND)))
 
@@ -74,6 +76,7 @@ class Timeframe(Enum):
 
     @property
     def length(self) -> timedelta:
+        """The time that one bar covers."""
         return int(self.value[:-1]) * {"m": MINUTE, "h": HOUR, "d": DAY}[self.value[-1]]
 
     def floor(self, moment: datetime) -> datetime:
@@ -85,9 +88,11 @@ class Timeframe(Enum):
         return floor_time(time, self.length)
 
     def end(self, start: ColumnOrName) -> Column:
+        """The first instant after the bar."""
         return shift(start, self.length)
 
     def last_minute(self, start: ColumnOrName) -> Column:
+        """The start of the bar's last minute."""
         return shift(start, self.length - MINUTE)
 
     def last_ended(self, time: ColumnOrName) -> Column:

@@ -21,6 +21,7 @@ def quoted(name: str) -> str:
 
 
 def column(value: ColumnOrName) -> Column:
+    """The column of this very name, or the given expression."""
     return F.col(quoted(value)) if isinstance(value, str) else value
 
 
@@ -29,22 +30,21 @@ def is_finite(value: ColumnOrName) -> Column:
     return F.abs(column(value)) < math.inf
 
 
-def is_infinite(value: ColumnOrName) -> Column:
-    """True for both infinities, false for anything else."""
-    return F.abs(column(value)).eqNullSafe(math.inf)
-
-
 def finite_or_null(value: ColumnOrName) -> Column:
+    """The value, with NaN and the infinities as null."""
     return F.when(is_finite(value), column(value))
 
 
 def finite_or_nan(value: ColumnOrName) -> Column:
+    """The value, with null and the infinities as NaN."""
     return finite_or_null(value).otherwise(math.nan)
 
 
 def nan_to_null(value: ColumnOrName) -> Column:
+    """The value as aggregates should see it if they are to skip NaN."""
     return F.nanvl(column(value), F.lit(None).cast("double"))
 
 
 def null_to_nan(value: ColumnOrName) -> Column:
+    """The value, with null as NaN."""
     return F.coalesce(column(value), F.lit(math.nan))

@@ -38,10 +38,12 @@ class DirectionModel:
 
 
 def log_odds(intercept: Column, weights: Column, inputs: Sequence[Column]) -> Column:
+    """The intercept plus each input times its entry in the array ``weights``."""
     return sum((weights[at] * value for at, value in enumerate(inputs)), intercept)
 
 
 def probability(odds: Column) -> Column:
+    """The logistic function. Extreme log odds give 0 or 1, never an error."""
     return 1 / (1 + F.exp(-odds))
 
 

@@ -65,9 +65,8 @@ def overlay(
     The match is found once per distinct time and joined back. Thousands of symbols so cost one
     ordered pass, and their bars are not shuffled as long as the matches are small.
     """
-    slow = series.where(F.col("symbol") == symbol).select(
-        "symbol", F.col("ts").alias(time_as), *(F.col(old).alias(new) for old, new in columns.items())
-    )
+    renamed = (F.col(old).alias(new) for old, new in {"ts": time_as, **columns}.items())
+    slow = series.where(F.col("symbol") == symbol).select("symbol", *renamed)
     times = bars.select(at).distinct().withColumn("symbol", F.lit(symbol))
     matches = asof_join(times, slow, by=["symbol"], left_time=at, right_time=time_as, span=span)
     found = broadcast_if_small(matches.dropna(subset=[time_as]).drop("symbol"))

@@ -194,7 +194,8 @@ def chart(
     rebased: bool = False,
 ) -> DataFrame:
     """The curves of one chart: thinned, if asked for rebased to their first point, and pivoted."""
-    points = downsample(select_series(rows, symbols, columns=[*SERIES_KEY, *measures]), [max_points])
+    series = select_series(rows, symbols, columns=[*SERIES_KEY, *measures])
+    points = downsample(series, [max_points])
     if rebased:
         return pivot(rebase(points, measures), symbols, [f"{name}_rebased" for name in measures])
     return pivot(points, symbols, measures)

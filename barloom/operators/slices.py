@@ -33,10 +33,12 @@ def slice_span(step: timedelta) -> timedelta:
 
 
 def with_time_slice(rows: DataFrame, span: timedelta, time: str = "ts") -> DataFrame:
+    """Add ``SLICE``, which names the period of length ``span`` that a row lies in."""
     return rows.withColumn(SLICE, F.unix_micros(floor_time(time, span)))
 
 
 def within_slice(keys: Sequence[str], *order: ColumnOrName) -> WindowSpec:
+    """The ordered window over one slice of one series."""
     return Window.partitionBy(*keys, SLICE).orderBy(*order)
 
 

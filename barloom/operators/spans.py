@@ -50,7 +50,7 @@ class Spans:
         if self.count > MAX_LISTED_SPANS:
             return [Span(None, self.start, self.end)]
         rows = self.rows.selectExpr("symbol", "unix_micros(start)", "unix_micros(end)")
-        return [Span(symbol, *map(from_micros, bounds)) for symbol, *bounds in rows.take(self.count)]
+        return [Span(symbol, *map(from_micros, bounds)) for symbol, *bounds in rows.collect()]
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """The rows whose symbol has a span, with ``_start``, ``_end`` and its other columns."""

@@ -115,8 +115,9 @@ def repair_gold(lake: Lake, strategy: Strategy, since: datetime, clock: datetime
     as long as the overlay tables have only grown at their end.
     """
     timeframe, source = strategy.timeframe, lake.table(strategy.source)
+    is_late = F.col("ingested_at") >= instant(since)
     was_open = F.col("ts") >= instant(timeframe.floor(since))
-    unseen = source.scan(strategy.symbols).where((F.col("ingested_at") >= instant(since)) | was_open)
+    unseen = source.scan(strategy.symbols).where(is_late | was_open)
     stale = Spans(
         in_closed_bars(unseen, timeframe, clock)
         .groupBy("symbol")

@@ -45,19 +45,27 @@ def store(
     return in_parallel(lake.spark, *writes)[0]
 
 
-def load_deliveries(
-    lake: Lake, deliveries: DataFrame, bronze: TableSpec, silver: TableSpec | None = None
+def store_in_bulk(
+    lake: Lake, rows: DataFrame, bronze: TableSpec, silver: TableSpec | None = None
 ) -> None:
-    """Store the earliest delivery of each key, by ``ingested_at``; revisions are ignored."""
-    rows, raw = first_arrival(deliveries, bronze.keys), lake.table(bronze)
+    """``store`` for rows that are costly to compute, and of which bronze keeps all columns."""
+    raw = lake.table(bronze)
     if raw.exists():
         store(lake, materialise(rows), bronze, silver)
         return
     # A first load may hold all history, so bronze itself serves as the copy that silver reads.
     raw.insert_new(rows)
     if silver:
-        alike = silver.layout == bronze.layout
-        lake.table(silver).insert_new(_as_silver(raw.read(), silver), laid_out=alike)
+        table = lake.table(silver)
+        alike = table.spec.layout == raw.spec.layout
+        table.insert_new(_as_silver(raw.read(), silver), laid_out=alike)
+
+
+def load_deliveries(
+    lake: Lake, deliveries: DataFrame, bronze: TableSpec, silver: TableSpec | None = None
+) -> None:
+    """Store the earliest delivery of each key, by ``ingested_at``; revisions are ignored."""
+    store_in_bulk(lake, first_arrival(deliveries, bronze.keys), bronze, silver)
 
 
 def report_unreadable(lake: Lake, source: str, decoded: DataFrame) -> None:

@@ -26,7 +26,7 @@ def _minutes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """This year's closes and volumes of a few symbols, read from the stored silver table."""
-    lake = lake_with(Landing(spark, data_dir), catalog.SILVER_EXCHANGE)
+    lake = lake_with(Landing(spark, data_dir), catalog.SILVER_EXCHANGE, symbol_folders=True)
     return lake.table(catalog.SILVER_EXCHANGE).scan(
         symbols=["ORBXUQD", "LUMQUQD", "NOSUCHUQD"],
         start=utc("2026-01-01 00:00"),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from barloom.functions.time import utc
 from barloom.operators.cleaning import clean
 from barloom.operators.dedupe import first_arrival, union_by_priority
+from barloom.operators.explore import select_series
 from barloom.operators.splice import price_offsets, splice
 from barloom.plans.feeds import decode_gas_history, gas_hours
 from barloom.plans.ingest import store_silver
@@ -24,49 +25,57 @@ from barloom.storage import Lake, TableSpec, catalog
 CLOCK = utc("2026-06-03 10:57:30")
 
 
-def new_lake(spark: SparkSession) -> Lake:
-    return Lake(spark, scratch_path(spark, "lake"))
+def new_lake(spark: SparkSession, *, symbol_folders: bool = False) -> Lake:
+    """An empty lake in the session's shared folder."""
+    return Lake(spark, scratch_path(spark, "lake"), symbol_folders=symbol_folders)
 
 
 def exchange_minutes(landing: Landing) -> DataFrame:
+    """The first delivery of every exchange minute, cleaned."""
     return clean(first_arrival(landing.read("exchange_bars")))
 
 
 def vendor_quotes(landing: Landing, vendor: str) -> DataFrame:
+    """The first delivery of every minute of one quote vendor, uncleaned."""
     return first_arrival(landing.read("quote_bars").where(F.col("vendor") == vendor).drop("vendor"))
 
 
 def both_vendors(landing: Landing) -> tuple[DataFrame, DataFrame]:
+    """The quotes of the primary vendor, which is the broker, and of the secondary."""
     return vendor_quotes(landing, broker.VENDOR), vendor_quotes(landing, datafeed.VENDOR)
 
 
 def spliced_minutes(landing: Landing) -> DataFrame:
+    """Both vendors' quotes as one cleaned history on the broker's price level."""
     primary, secondary = both_vendors(landing)
     return splice(primary, secondary, price_offsets(primary, secondary))
 
 
 def macro_releases(landing: Landing) -> DataFrame:
+    """Every macro observation up to the clock's day, as first published."""
     decoded = macro.decode_releases(landing.read("feed_responses"), last_day=CLOCK.date())
     return first_records(decoded)
 
 
 def daily_weather(landing: Landing) -> DataFrame:
+    """Every state's weather by day, as first delivered."""
     return first_records(weather.decode_days(landing.read("feed_responses")))
 
 
 def planted_acreage(landing: Landing) -> DataFrame:
+    """The annual acreage of every state and crop up to the clock's year, as first published."""
     decoded = crops.decode_acreage(landing.read("feed_responses"), last_year=CLOCK.year)
     return first_records(decoded, catalog.SILVER_ACREAGE.keys)
 
 
 def gas_samples(landing: Landing, *networks: str) -> DataFrame:
-    snapshots = landing.read("gas_snapshots")
-    if networks:
-        snapshots = snapshots.where(F.col("symbol").isin(*networks))
+    """The fee samples of these networks, or of all."""
+    snapshots = select_series(landing.read("gas_snapshots"), networks)
     return first_records(gas.decode_snapshots(snapshots))
 
 
 def gas_candles(landing: Landing) -> DataFrame:
+    """Hourly fee candles from history, and from samples where history has none."""
     history = first_records(decode_gas_history(landing.read("feed_responses"), CLOCK))
     return union_by_priority([history, gas_hours(gas_samples(landing), CLOCK)])
 
@@ -81,9 +90,9 @@ _SILVER_ROWS: dict[TableSpec, Callable[[Landing], DataFrame]] = {
 }
 
 
-def lake_with(landing: Landing, *silver: TableSpec) -> Lake:
+def lake_with(landing: Landing, *silver: TableSpec, symbol_folders: bool = False) -> Lake:
     """A new lake that holds just the silver tables that a job reads."""
-    lake = new_lake(landing.spark)
+    lake = new_lake(landing.spark, symbol_folders=symbol_folders)
 
     def fill(spec: TableSpec) -> None:
         store_silver(lake, _SILVER_ROWS[spec](landing), spec)

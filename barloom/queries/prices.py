@@ -26,8 +26,8 @@ _BAR_DDL = ", ".join(["symbol string, ts timestamp", *(f"{name} double" for name
 
 
 def silver_exchange_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The silver exchange table after loading all delivered candles."""
-    lake = new_lake(spark)
+    """The silver exchange table, by symbol, year and month, after loading all delivered candles."""
+    lake = new_lake(spark, symbol_folders=True)
     prices.load_exchange_bars(lake, Landing(spark, data_dir).read("exchange_bars"))
     return lake.read(catalog.SILVER_EXCHANGE).select(*_SILVER_COLUMNS)
 

@@ -1,8 +1,7 @@
 """The tables that the built-in jobs keep.
 
-The exchange's minutes, which people look up by symbol, have a folder per symbol and month. Other
-tables have a folder per month or year for all symbols, so that slow series still fill their files
-and a live micro-batch adds one file and not one per symbol.
+A folder holds a month or a year of all symbols, so that slow series still fill their files and a
+live micro-batch adds one file and not one per symbol. ``Lake`` can give each symbol its own.
 """
 
 from __future__ import annotations
@@ -10,7 +9,7 @@ from __future__ import annotations
 from dataclasses import replace
 
 from barloom.functions.time import HOUR, Timeframe
-from barloom.storage.layout import BY_MONTH, BY_SYMBOL_AND_MONTH, BY_YEAR, TableSpec, folder_name
+from barloom.storage.layout import BY_MONTH, BY_YEAR, TableSpec, folder_name
 
 BRONZE, SILVER, GOLD, AUDIT, MODELS = "bronze", "silver", "gold", "audit", "models"
 
@@ -26,7 +25,6 @@ BRONZE_EXCHANGE = TableSpec(
     BRONZE,
     "exchange",
     f"{_SERIES}, ts_close timestamp, {_PRICES}, volume double, {_STAMP}, filled boolean",
-    layout=BY_SYMBOL_AND_MONTH,
 )
 SILVER_EXCHANGE = replace(BRONZE_EXCHANGE, layer=SILVER)
 

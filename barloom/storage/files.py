@@ -29,6 +29,7 @@ class TableFiles:
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
         self._spark = spark
         self._spec = spec
+        self._order = list(dict.fromkeys([*spec.layout, *spec.keys]))
         self._root = Folder(spark, path)
         self.path = self._root.path
 
@@ -104,12 +105,13 @@ class TableFiles:
             # Opening files is the cost here. Going by bytes alone, Spark would have one task
             # write a live micro-batch's few rows into the folders of all symbols.
             return rows.repartition(task_slots(self._spark), *self._spec.layout)
-        return rows.hint("rebalance", *self._spec.layout)
+        # Equal ranges share a large folder among tasks, and let readers skip files by their keys.
+        return rows.repartitionByRange(*self._order)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return (
             rows.selectExpr(*self._columns(rows.columns, SYMBOL_TO_FOLDER))
-            .sortWithinPartitions(*dict.fromkeys([*self._spec.layout, *self._spec.keys]))
+            .sortWithinPartitions(*self._order)
             .write.partitionBy(*self._spec.layout)
             .options(**append_options())
         )

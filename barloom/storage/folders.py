@@ -50,6 +50,7 @@ class Folder:
         return self._file_below("") if self.has() else None
 
     def touch(self, name: str) -> None:
+        """Create an empty file of this name."""
         self._system.createNewFile(self._locate(name))
 
     @contextmanager

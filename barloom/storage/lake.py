@@ -2,35 +2,45 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
+from barloom.operators.dedupe import SERIES_KEY
 from barloom.operators.explore import summarise_tables
 from barloom.session import prepare
 from barloom.storage import catalog
 from barloom.storage.folders import Folder
-from barloom.storage.layout import BY_MONTH, TableSpec, layout_of
+from barloom.storage.layout import BY_SYMBOL_AND_MONTH, Layout, TableSpec, layout_of
 from barloom.storage.table import Table
 
 
 class Lake:
-    """Opens the tables below ``root``, which must be reachable from all executors."""
+    """Opens the tables below ``root``, which must be reachable from all executors.
+
+    With ``symbol_folders``, new series tables are laid out by symbol, year and month. That suits a
+    lake that is mostly read one symbol at a time, but every write then opens a file per symbol and
+    month. A table that exists keeps its layout either way.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, *, symbol_folders: bool = False):
         self.spark = prepare(spark)
         self.root = str(root).rstrip("/")
+        self._symbol_folders = symbol_folders
+        self._stored_layouts: dict[str, Layout] = {}
         self._tables: dict[TableSpec, Table] = {}
 
     def table(self, spec: TableSpec) -> Table:
+        """The table that ``spec`` describes, whether or not it holds rows yet."""
+        path = f"{self.root}/{spec.layer}/{spec.name}"
+        spec = replace(spec, layout=self._layout(spec, path))
         if spec not in self._tables:
-            self._tables[spec] = Table(self.spark, f"{self.root}/{spec.layer}/{spec.name}", spec)
+            self._tables[spec] = Table(self.spark, path, spec)
         return self._tables[spec]
 
     def find(self, layer: str, name: str) -> Table:
-        """The built-in table of this name, or else the series stored there, however laid out."""
-        if not (spec := catalog.find(layer, name)):
-            file = Folder(self.spark, f"{self.root}/{layer}/{name}").any_data_file()
-            spec = TableSpec(layer, name, layout=layout_of(file) if file else BY_MONTH)
-        return self.table(spec)
+        """The built-in table of this name, or else whatever series is stored under it."""
+        return self.table(catalog.find(layer, name) or TableSpec(layer, name))
 
     def read(self, spec: TableSpec) -> DataFrame:
         """The rows that a table holds right now."""
@@ -62,4 +72,11 @@ class Lake:
         return f"{self.root}/checkpoints/{job}"
 
     def feed_path(self, name: str) -> str:
+        """Where the JSON feed of this name is published."""
         return f"{self.root}/feeds/{name}"
+
+    def _layout(self, spec: TableSpec, path: str) -> Layout:
+        if path not in self._stored_layouts and (file := Folder(self.spark, path).any_data_file()):
+            self._stored_layouts[path] = layout_of(file)
+        by_symbol = self._symbol_folders and spec.keys == SERIES_KEY
+        return self._stored_layouts.get(path, BY_SYMBOL_AND_MONTH if by_symbol else spec.layout)

@@ -73,7 +73,8 @@ class Table:
     ) -> DataFrame:
         """Chosen symbols and columns from ``start`` through ``end``; an empty choice means all.
 
-        The folders of other symbols are not even listed, and those of other periods are not read.
+        The folders of other periods are not read. Those of other symbols are not even listed; where
+        symbols share a folder, Parquet's statistics rule out the files that hold only others.
         """
         spans = [Span(symbol, start, end) for symbol in symbols or [None]]
         rows = self._open_spans(spans, start, end)
@@ -148,10 +149,11 @@ class Table:
         New rows are appended, and only a folder in which a stored row really changes is rewritten.
         A difference in the ``ignoring`` columns alone is no change.
         """
+        rows = materialise(rows)
         if not self.exists():
             self.insert_new(rows)
             return
-        rows, keys = self._shape(materialise(rows)), list(self.spec.keys)
+        rows, keys = self._shape(rows), list(self.spec.keys)
         self._files.finish_rewrites(self.schema)
         content = F.struct(*(quoted(name) for name in rows.columns if name not in ignoring))
         changes, counts = measure(

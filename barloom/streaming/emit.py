@@ -26,6 +26,7 @@ def job_name(strategies: Sequence[Strategy], source: TableSpec) -> str:
 
 
 def feed_of(lake: Lake, strategy: Strategy) -> JsonFeed:
+    """The JSON feed in which a strategy's new bars are published."""
     return JsonFeed(lake.spark, lake.feed_path(strategy.gold.name), strategy.published)
 
 

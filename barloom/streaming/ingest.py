@@ -54,6 +54,7 @@ def weather_loader(lake: Lake, responses: DataFrame) -> LiveJob:
 
 
 def vendors_of(deliveries: DataFrame) -> list[str]:
+    """The sorted names of the vendors that these quotes come from."""
     found = deliveries.select("vendor").distinct().limit(MAX_VENDORS + 1).collect()
     if len(found) > MAX_VENDORS:
         raise ValueError(f"quotes name more than {MAX_VENDORS} vendors")

@@ -14,7 +14,7 @@ from barloom.operators.bars import resample
 from barloom.operators.dedupe import SERIES_KEY, first_arrival, union_all
 from barloom.operators.spans import Spans
 from barloom.plans.gold import Strategy, stored_tail
-from barloom.plans.ingest import report_unreadable, store
+from barloom.plans.ingest import report_unreadable, store_in_bulk
 from barloom.session import in_parallel, materialise
 from barloom.sources.payloads import usable
 from barloom.storage import Lake, catalog
@@ -88,8 +88,8 @@ def _store_minutes(
         if history and (gaps := _gap_spans(accepted, from_the_beginning)).count:
             delivered = first_arrival(gaps.clip(history())).withColumn("filled", F.lit(True))
             missed = delivered.join(accepted, list(SERIES_KEY), "left_anti")
-            minutes = union_all([minutes, materialise(missed)])
-        store(lake, minutes, catalog.BRONZE_EXCHANGE, catalog.SILVER_EXCHANGE)
+            minutes = union_all([minutes, missed])
+        store_in_bulk(lake, minutes, catalog.BRONZE_EXCHANGE, catalog.SILVER_EXCHANGE)
 
     report = partial(report_unreadable, lake, catalog.BRONZE_EXCHANGE.name, decoded)
     in_parallel(lake.spark, write, report)

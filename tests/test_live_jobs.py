@@ -162,7 +162,8 @@ def test_bars_see_the_overlay_as_it_grows(replay, lake):
     replay.assert_holds(bars, live_sql.STREAM_ASOF_OVERLAY)
 
 
-def test_a_warm_start_continues_stored_gold_in_mid_bar(spark, replay, lake):
+def test_a_warm_start_continues_stored_gold_in_mid_bar(spark, replay):
+    lake = Lake(spark, replay.lake.root, symbol_folders=True)
     strategy = strategies.momentum()
     minutes = [(*row[:5], row[5] - i % 7, row[6]) for i, row in enumerate(rising_minutes("A", 140))]
     store_silver(lake, frame(spark, MINUTES, minutes[:122]), strategy.source)

@@ -10,6 +10,8 @@ from barloom.functions.time import MINUTE
 from barloom.operators.arrivals import advancing
 from barloom.operators.slices import number_rows, slice_span
 from barloom.queries import explore, features, feeds, prices, vegetation
+from barloom.storage import TableSpec
+from barloom.storage.layout import BY_YEAR
 
 
 def plan_of(result, capsys) -> str:
@@ -50,6 +52,13 @@ def test_one_symbol_is_spread_over_tasks(one_long_series, operator):
     assert max(sizes) < 100_000
 
 
+def test_one_folder_of_one_symbol_is_written_by_many_tasks(one_long_series, lake):
+    table = lake.table(TableSpec("bronze", "hot", layout=BY_YEAR))
+    table.insert_new(one_long_series)
+    files = table.read().groupBy(F.input_file_name()).count().collect()
+    assert max(file["count"] for file in files) < 100_000
+
+
 @pytest.mark.parametrize(
     "query",
     [

@@ -116,11 +116,13 @@ def test_a_cut_off_body_gives_no_records(spark):
 def test_a_body_with_anything_behind_it_is_unreadable(spark):
     body = json.dumps({"observations": [{"date": "2024-01-02", "value": "1"}, 5]})
     bodies = [f" {body}\n", body + body, body + "}", f"{body} x", f"[{body}]", body[:-1]]
-    assert failed_ids(macro.decode_releases(responses(spark, "macro", "R", bodies))) == [1, 2, 3, 4, 5]
+    decoded = macro.decode_releases(responses(spark, "macro", "R", bodies))
+    assert failed_ids(decoded) == [1, 2, 3, 4, 5]
 
     body = push_body(MINUTE)
     messages = [(i, at(), body + rest) for i, rest in enumerate(["\n", body, "}", " x"])]
-    assert failed_ids(exchange.decode_messages(frame(spark, "kline_messages", messages))) == [1, 2, 3]
+    decoded = exchange.decode_messages(frame(spark, "kline_messages", messages))
+    assert failed_ids(decoded) == [1, 2, 3]
 
 
 def test_broker_mids_fall_back_on_one_side(spark, instruments):

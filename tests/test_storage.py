@@ -147,6 +147,15 @@ def test_a_scan_opens_only_the_chosen_folders(spark, lake):
     assert_rows(found, [(2.0,)])
 
 
+def test_a_table_keeps_the_layout_that_it_was_created_with(spark, lake):
+    by_month = replace(SPEC, layout=BY_MONTH)
+    Lake(spark, lake.root, symbol_folders=True).table(by_month).upsert(frame(spark, VALUES, STORED))
+    table = lake.table(by_month)
+    table.upsert(frame(spark, VALUES, INCOMING))
+    assert_rows(content(table), [STORED[0], *INCOMING])
+    assert all(name.startswith("symbol=") for name in data_files(table.path))
+
+
 def test_a_missing_table_has_no_rows(lake):
     assert lake.read(SPEC).columns == ["symbol", "ts", "value", "year", "month"]
     assert lake.table(SPEC).scan(["A"], at(), at(1)).isEmpty()
