@@ -6,9 +6,9 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 
+from barloom.features.stress import seasonal_stress
 from barloom.functions.time import Timeframe, instant, utc
 from barloom.operators.bars import in_closed_bars, samples_to_bars
-from barloom.operators.stress import seasonal_stress
 from barloom.plans.ingest import load_payloads, store_silver
 from barloom.session import in_parallel
 from barloom.sources import crops, gas, macro, weather

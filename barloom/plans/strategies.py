@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from barloom.features import Ema, Entropy, Skewness, Sma
+from barloom.features.stress import stress_index
 from barloom.functions.time import Timeframe
 from barloom.models.direction import DirectionSignal
 from barloom.operators.asof import overlay, overlay_as_known
 from barloom.operators.cleaning import PRICES
-from barloom.operators.stress import stress_index
 from barloom.plans.gold import Strategy
 from barloom.plans.models import load_model
 from barloom.session import broadcast_if_small

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.operators import stress
+from barloom.features import stress
 from barloom.operators.asof import latest_at_each_step, overlay
 from barloom.operators.cleaning import clean
 from barloom.operators.seasons import stage_dates

@@ -89,7 +89,10 @@ def decode_pages(pages: DataFrame) -> DataFrame:
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
-    """Closed candles from ``kline_messages``. Forming candles and replies carry no record."""
+    """Closed candles from ``kline_messages``. Forming candles and replies carry no record.
+
+    A message's subject is the symbol that it names, or else the exchange itself.
+    """
     pushed = json_object(*_PUSH_KEYS, x=BooleanType())
     documents = json_document(
         payloads_of(messages, "message_id", F.lit(VENDOR)),
@@ -98,7 +101,9 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     # Spark cannot tell the fields t and T apart by name, but a cast renames them by position.
     candle = F.col("document.data.k").cast(json_object(*_PUSH_KEYS.values(), closed=BooleanType()))
     record = F.col("record")
-    return documents.withColumn("record", candle).select(
+    subject = F.coalesce(record["symbol"], "subject")
+    records = documents.withColumn("record", candle).withColumn("subject", subject)
+    return records.select(
         *ENVELOPE,
         *_candle(F.when(record["closed"], non_empty(record["symbol"])), record, MILLIS_PER_SECOND),
     )

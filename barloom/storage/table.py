@@ -29,8 +29,6 @@ log = logging.getLogger(__name__)
 
 # Up to this many folders are opened by name. Beyond it the table is listed and Spark prunes it.
 MAX_NAMED_FOLDERS = 2_000
-# Up to this many symbols are named to the Parquet reader, which then skips the pages of others.
-_MAX_PUSHED_SYMBOLS = 10
 
 _BARE_SERIES = "symbol string, ts timestamp, year int, month int"
 
@@ -83,8 +81,9 @@ class Table:
     def between(self, spans: Spans) -> DataFrame:
         """Each symbol's rows inside its own span."""
         rows = self._open_spans(spans.listed, spans.start, spans.end)
-        symbols = [span.symbol for span in spans.listed if span.symbol is not None]
-        if len(symbols) <= _MAX_PUSHED_SYMBOLS:
+        if spans.start is None:
+            # Only the symbols narrow a read of all history; Parquet then skips the others' pages.
+            symbols = [span.symbol for span in spans.listed if span.symbol is not None]
             rows = select_series(rows, symbols)
         return spans.clip(rows)
 

@@ -15,15 +15,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from barloom.session import broadcast_if_small, materialise
+from barloom.session import broadcast_if_small, materialise, task_slots
 
 _MARKS = ("earliest", "previous")
 
 
 def _extremes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = pa.table(batch).group_by("symbol").aggregate([("at", "min"), ("at", "max")])
-        yield from found.select(["symbol", "at_min", "at_max"]).to_batches()
+        times = pa.table(batch).select(["symbol", "_at"]).drop_null()
+        found = times.group_by("symbol").aggregate([("_at", "min"), ("_at", "max")])
+        yield from found.select(["symbol", "_at_min", "_at_max"]).to_batches()
 
 
 def _advance(
@@ -32,7 +33,7 @@ def _advance(
     seen = list(state.getOption or ())
     previous = max(seen, default=None)
     for chunk in extremes:
-        seen += [int(chunk["at_min"].min()), int(chunk["at_max"].max())]
+        seen += [int(chunk["_at_min"].min()), int(chunk["_at_max"].max())]
     state.update((min(seen), max(seen)))
     yield pd.DataFrame([(*key, min(seen), previous)], columns=["symbol", *_MARKS], dtype=object)
 
@@ -42,10 +43,11 @@ def with_marks(stream: DataFrame, time: Column) -> DataFrame:
 
     ``split_marks`` takes the two kinds of row apart again.
     """
+    # Both branches read this one shuffle, which costs less than decoding every payload twice.
+    stream = stream.withColumn("_at", F.unix_micros(time))
+    stream = stream.repartition(task_slots(stream.sparkSession))
     marks = (
-        stream.select("symbol", F.unix_micros(time).alias("at"))
-        .dropna()
-        .mapInArrow(_extremes, "symbol string, at_min long, at_max long")
+        stream.mapInArrow(_extremes, "symbol string, _at_min long, _at_max long")
         .groupBy("symbol")
         .applyInPandasWithState(
             _advance,
@@ -70,4 +72,4 @@ def split_marks(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     batch = materialise(batch)
     is_mark = F.col("_marks").isNotNull()
     marks = batch.where(is_mark).select("symbol", "_marks.*")
-    return batch.where(~is_mark).drop("_marks"), broadcast_if_small(marks)
+    return batch.where(~is_mark).drop("_marks", "_at"), broadcast_if_small(marks)

@@ -4,7 +4,8 @@ from itertools import product
 
 import pytest
 
-from barloom.operators import imagery, land_cover, seasons, stress
+from barloom.features import stress
+from barloom.operators import imagery, land_cover, seasons
 from tests.builders import NAN, at, frame
 from tests.compare import assert_rows, tuples
 

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from barloom.features import add_features
-from barloom.models.direction import RETURNS, DirectionModel, DirectionSignal
+from barloom.models.direction import RETURNS, DirectionModel, DirectionSignal, score_by_symbol
 from barloom.models.training import fit_by_symbol, fit_pooled
 from barloom.plans import models, strategies
 from tests.brute_force import logistic_fit
@@ -32,6 +32,15 @@ def test_the_first_weight_meets_the_newest_return(spark):
     assert_rows(scored, [(*row, value) for row, value in zip(rows, signals, strict=True)])
 
 
+def test_a_symbol_without_a_model_has_no_signal(spark):
+    closes = [(symbol, at(5 * i), 2.0**i) for symbol in ("A", "NEW", "UNFIT") for i in range(6)]
+    bars = frame(spark, "symbol string, ts timestamp, close double", closes)
+    fitted = [("A", -1.0, [3.0, 0.0, 0.0, 0.0, -2.0]), ("UNFIT", None, None)]
+    saved = frame(spark, "symbol string, intercept double, weights array<double>", fitted)
+    expected = [(*bar, 0.5 if bar[:2] == ("A", at(25)) else None) for bar in closes]
+    assert_rows(score_by_symbol(bars, saved, "5m"), expected)
+
+
 def samples(kind: str) -> tuple[np.ndarray, np.ndarray]:
     rng = np.random.default_rng(len(kind))
     inputs = rng.normal(size=(500, 5))

@@ -10,8 +10,11 @@ from barloom.functions.time import MINUTE
 from barloom.operators.arrivals import advancing
 from barloom.operators.slices import number_rows, slice_span
 from barloom.queries import explore, features, feeds, prices, vegetation
+from barloom.sources.landing import Landing
 from barloom.storage import TableSpec
 from barloom.storage.layout import BY_YEAR
+from barloom.streaming.jobs import pushed_candles
+from barloom.streaming.marks import with_marks
 
 
 def plan_of(result, capsys) -> str:
@@ -96,3 +99,20 @@ def test_all_timeframes_share_one_shuffle(spark, small_data_dir, capsys):
 def test_filters_do_not_repeat_the_json_parse(spark, small_data_dir, capsys):
     plan = plan_of(explore.feed_latency_quartiles(spark, small_data_dir), capsys)
     assert not re.search(r"Condition :.*from_json", plan)
+
+
+def test_a_live_job_decodes_its_payloads_once(spark, lake, small_data_dir, capsys):
+    marked = with_marks(pushed_candles(Landing(spark, small_data_dir)), F.col("ts"))
+    sink = marked.writeStream.format("noop").trigger(availableNow=True)
+    query = sink.option("checkpointLocation", lake.stream_checkpoint("test")).start()
+    query.awaitTermination()
+    query.explain()
+    assert capsys.readouterr().out.count("Generate posexplode") == 1
+
+
+def test_both_passes_of_a_stateful_feature_share_one_shuffle(one_long_series, capsys):
+    first_bars = one_long_series.where("payload_id < 9")
+    result = add_features(first_bars, [Ema("close", 2), Sma("close", 2)])
+    result.collect()
+    plan = plan_of(result, capsys)
+    assert "ReusedExchange" in plan and "Window" not in plan
