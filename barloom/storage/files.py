@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barloom.functions.values import quoted
@@ -106,7 +107,8 @@ class TableFiles:
             # write a live micro-batch's few rows into the folders of all symbols.
             return rows.repartition(task_slots(self._spark), *self._spec.layout)
         # Equal ranges share a large folder among tasks, and let readers skip files by their keys.
-        return rows.repartitionByRange(*self._order)
+        # The hash scatters the many small folders of early history, which would form one range.
+        return rows.repartitionByRange(F.hash(*self._spec.layout), *self._order)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return (
