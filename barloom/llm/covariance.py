@@ -194,7 +194,7 @@ def _untruncated(inliers: np.ndarray, raw: Ellipsoid, reach: float) -> Ellipsoid
 
 
 def _step(blocks: DataFrame, estimates: DataFrame, width: int) -> DataFrame:
-    """One concentration step for these groups, and the reweighted estimate should it be the last."""
+    """One concentration step for these groups, and the reweighted estimate if it is the last."""
     reach = _consistency(0.5, width) * chi_square_quantile(_REWEIGHTING_QUANTILE, width)
 
     def estimate(bins: pa.Table) -> pa.Table:

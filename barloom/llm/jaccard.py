@@ -2,7 +2,7 @@
 
 1. *Prune.* Copies of a text become one set. A set is dropped if too few of its smallest tokens are
    among the smallest of any other set; by the prefix filter it can have no link.
-2. *Partition.* Each set is measured against the leaders of its min-hash buckets. Those that resemble
+2. *Partition.* Each set is measured against the leaders of its min-hash buckets. Those near
    a leader form a *group*, and those that link to one are already known to be connected.
 3. *Bound.* The token-group matrix stores the union of each group's tokens. A set's overlap with
    that union bounds its overlap with every member.
@@ -297,7 +297,8 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     placed = _partition(alive, similarity)
     contenders = _contenders(alive, placed, similarity)
     links = _open_groups(contenders, _qualifying_groups(contenders, similarity), similarity)
-    roots = _rooted(placed.select("node", "component"), connected_components(links), "component", "root")
+    known = placed.select("node", "component")
+    roots = _rooted(known, connected_components(links), "component", "root")
 
     texts = _rooted(sets.select("node", "digest", "first_id", "size"), roots, "node", "root")
     candidate = F.struct(F.col("first_id").isNull(), "first_id", "digest")

@@ -150,7 +150,7 @@ def _lined_up(sized: DataFrame, seed: int) -> DataFrame:
     stretch_starts = (
         rows.groupBy("source_no", "stretch")
         .agg(F.sum("size").alias("words"))
-        .select("source_no", "stretch", (F.sum("words").over(earlier) - F.col("words")).alias("base"))
+        .withColumn("base", F.sum("words").over(earlier) - F.col("words"))
     )
     inside = Window.partitionBy("source_no", "stretch").orderBy("luck", "row_key", "copy")
     return rows.join(stretch_starts, ["source_no", "stretch"]).withColumn(

@@ -62,12 +62,13 @@ _RUNS_ON_FROM = {
 
 def _kinds(characters: pa.Array) -> np.ndarray:
     tests = [
-        *((pc.is_in(characters, pa.array(list(some))), kind) for some, kind in _NAMED_KINDS.items()),
+        *((pc.is_in(characters, pa.array([*some])), kind) for some, kind in _NAMED_KINDS.items()),
         (pc.utf8_is_space(characters), Kind.BLANK),
         (pc.utf8_is_alpha(characters), Kind.LETTER),
         (pc.utf8_is_numeric(characters), Kind.NUMBER),
     ]
-    return np.select([np.asarray(test) for test, _ in tests], [kind for _, kind in tests], Kind.SIGN)
+    passed, kinds = zip(*tests, strict=True)
+    return np.select(list(map(np.asarray, passed)), kinds, Kind.SIGN)
 
 
 def _step(state: State, kind: Kind) -> State:

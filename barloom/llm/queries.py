@@ -9,7 +9,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barloom.llm import bpe, jaccard, masked_lm, mixing, quality, repeats, toxicity, url_filter, warc
+from barloom.llm import (
+    bpe,
+    jaccard,
+    masked_lm,
+    mixing,
+    quality,
+    repeats,
+    toxicity,
+    url_filter,
+    warc,
+)
 from barloom.llm.columns import text_of
 from barloom.llm.execution import settle
 from barloom.session import scratch_path
@@ -48,7 +58,7 @@ def default_ranks() -> dict[bytes, int]:
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How many words of each document a mix of one and a half corpora takes, and into which shards."""
+    """How many words of each document a mix of 1.5 corpora takes, and into which shards."""
     docs = read_table(spark, sf_dir, "documents")
     described = ("doc_id", "size", "source_size", "target")
     return (
@@ -65,7 +75,7 @@ def is_held_out(doc_id: Column) -> Column:
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's toxicity and offending sentences, learnt from three quarters of the labels."""
+    """Every document's toxicity and offending sentences, learnt from three labels in four."""
     docs, held_out = read_table(spark, sf_dir, "documents"), is_held_out(F.col("doc_id"))
     model = toxicity.train(docs, read_table(spark, sf_dir, "labels").where(~held_out))
     predicted = (F.col("score") >= TOXIC_FROM).cast("int")

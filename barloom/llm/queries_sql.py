@@ -9,7 +9,7 @@ WITH rules(host, path) AS (
     VALUES ('net', '/'), ('example.net', '/en/'), ('example.com', '/de/'), ('org', '/fr/')
 ), addresses AS (
     SELECT page_id,
-           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1), {_UPPER_TO_LOWER}) AS host,
+           regexp_extract(translate(coalesce(url, ''), {_UPPER_TO_LOWER}), '://([^/?#]*)', 1) host,
            regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
     FROM pages
 )
@@ -60,7 +60,8 @@ WITH RECURSIVE placed AS (
     WINDOW five AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
     QUALIFY place <= greatest(n - 4, 1)
 ), sizes AS MATERIALIZED (
-    SELECT doc_id, count(shingle) AS size FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY ALL
+    SELECT doc_id, count(shingle) AS size
+    FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY ALL
 ), links AS MATERIALIZED (
     SELECT a.doc_id AS one, b.doc_id AS other
     FROM shingles a JOIN shingles b USING (shingle)

@@ -17,7 +17,7 @@ ROUTED = "route long, recurs boolean"
 
 
 def routed(fingerprints: np.ndarray, places: np.ndarray) -> dict[str, np.ndarray]:
-    """The columns ``ROUTED`` for one batch; ``places`` differ between a fingerprint's occurrences."""
+    """The ``ROUTED`` columns of a batch; ``places`` tell a fingerprint's occurrences apart."""
     order = np.argsort(fingerprints, kind="stable")
     again = np.flatnonzero(np.diff(fingerprints[order]) == 0)
     later = order[again + 1]

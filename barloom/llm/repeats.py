@@ -17,7 +17,7 @@ No step drops a repeat or invents one. Copies of a whole text are searched once.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -46,7 +46,7 @@ _BASE = 0x9E3779B97F4A7C15
 
 # A run: the text that it is from, where it starts there, its windows, and how far into the first
 # of them the anchor is. Without ``content`` it is already known to repeat as a whole.
-_RUNS = "digest binary, start int, windows int, lead int, recurs boolean, content binary, bucket long"
+_RUNS = "digest binary, start int, windows int, lead int, recurs boolean, content binary"
 _SPAN = pa.struct({"start": pa.int32(), "stop": pa.int32()})
 _SPANS = "array<struct<start: int, stop: int>>"
 
@@ -117,7 +117,8 @@ def _suspects(texts: DataFrame, shape: _Shape) -> DataFrame:
                 yield pa.record_batch(routed(hashes, places) | runs)
 
     anchors = texts.mapInArrow(fingerprint, f"{ROUTED}, digest binary, run long")
-    return recurring(anchors).groupBy("digest").agg(F.sort_array(F.collect_list("run")).alias("runs"))
+    by_text = recurring(anchors).groupBy("digest")
+    return by_text.agg(F.sort_array(F.collect_list("run")).alias("runs"))
 
 
 def _bucketed(
@@ -150,15 +151,20 @@ def _bucketed(
 
 
 def _run_batch(
-    digests: pa.Array, starts: np.ndarray, windows: np.ndarray, leads: np.ndarray, recurs: np.ndarray
+    digests: pa.Array,
+    starts: np.ndarray,
+    windows: np.ndarray,
+    leads: np.ndarray,
+    recurs: np.ndarray,
 ) -> pa.RecordBatch:
     numbers = {"start": starts, "windows": windows, "lead": leads}
     numbers = {name: values.astype(np.int32) for name, values in numbers.items()}
     return pa.record_batch({"digest": digests, **numbers, "recurs": recurs})
 
 
-def _with_buckets(rows: DataFrame, kernel) -> DataFrame:
-    returns = _RUNS.replace("bucket long", "bucket struct<shared: binary, band: int>")
+def _with_buckets(rows: DataFrame, kernel: Callable) -> DataFrame:
+    """Run a kernel that ends in ``_bucketed``, and number the buckets by a hash of their names."""
+    returns = f"{_RUNS}, bucket struct<shared: binary, band: int>"
     return rows.mapInArrow(kernel, returns).withColumn("bucket", F.xxhash64("bucket"))
 
 

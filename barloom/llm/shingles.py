@@ -1,4 +1,4 @@
-"""Texts as sets of 64-bit tokens, one per distinct word shingle, and exact overlaps of such sets."""
+"""Texts as sets of 64-bit tokens, one per distinct word shingle, and their exact overlaps."""
 
 from __future__ import annotations
 

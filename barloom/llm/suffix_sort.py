@@ -37,7 +37,7 @@ class PrefixHashes:
         self._modulus = modulus
 
     def common_extensions(self, left: np.ndarray, right: np.ndarray, depth: int) -> np.ndarray:
-        """For how many bytes, up to ``depth``, the suffixes at ``left`` and ``right`` seem equal."""
+        """For how many bytes, up to ``depth``, the suffixes at these places seem equal."""
         lengths = np.full(len(left), depth)
         differing = np.flatnonzero(self._gap(left, right, depth) != self._gap(left, right, 0))
         left, right = left[differing], right[differing]

@@ -74,7 +74,7 @@ class _Sentences(NamedTuple):
 
 
 def _read_sentences(texts: pa.Array) -> _Sentences:
-    """Cut at line ends and at blanks after ``.``, ``!`` or ``?``; a sentence has a word at least."""
+    """Cut at line ends and at blanks after ``.``, ``!`` or ``?``; every sentence has a word."""
     data, text_offsets = arrays.flat(texts)
     words = arrays.split_words(texts, _SEPARATORS.take)
     blanks = np.flatnonzero(arrays.is_blank(data))
@@ -122,7 +122,8 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             ids, distinct = pd.factorize(features.ravel())
             pairs = pd.unique((ids.reshape(-1, 2)[words.ids] << 32 | words.owners[:, None]).ravel())
             toxic = np.asarray(batch["toxic"][part])[pairs & 0xFFFFFFFF]
-            seen, bad = (np.bincount(of >> 32, minlength=len(distinct)) for of in (pairs, pairs[toxic]))
+            seen = np.bincount(pairs >> 32, minlength=len(distinct))
+            bad = np.bincount(pairs[toxic] >> 32, minlength=len(distinct))
             counts.append(pa.table({"feature": distinct, "seen": seen, "bad": bad}))
         summed = pa.concat_tables(counts).group_by("feature", use_threads=False)
         yield from summed.aggregate([("seen", "sum"), ("bad", "sum")]).to_batches()

@@ -77,7 +77,7 @@ def bloom_filter(entries: DataFrame, blocks: int) -> DataFrame:
 def possible_hits(candidates: DataFrame, bloom: DataFrame, blocks: int) -> DataFrame:
     """The candidates whose ``entry`` may be in the filter, among them all that are."""
     entry = F.col("entry")
-    bits_set = (F.col("words")[word].bitwiseAND(bit) != 0 for word, bit in enumerate(_bits_of(entry)))
+    bits_set = (F.col("words")[at].bitwiseAND(bit) != 0 for at, bit in enumerate(_bits_of(entry)))
     passes = reduce(and_, bits_set, _block_of(entry, blocks) == F.col("block"))
     return candidates.join(F.broadcast(bloom), passes, "left_semi")
 
@@ -154,7 +154,8 @@ def judge_urls(
     hits = possible_hits(candidates, bloom_filter(entries, blocks), blocks).join(exact, "entry")
 
     rule = F.concat("entry.host", "entry.path")
-    ranked = F.struct("as_written", F.length(rule), F.length("entry.host"), "blocks", rule.alias("rule"))
+    lengths = (F.length(rule), F.length("entry.host"))
+    ranked = F.struct("as_written", *lengths, "blocks", rule.alias("rule"))
     best = hits.groupBy("host", "path").agg(F.max(ranked).alias("best"))
     blocked = F.col("best.blocks")
     return carried.restore(

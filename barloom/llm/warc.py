@@ -109,7 +109,8 @@ def _originals(index: DataFrame, min_bytes: int) -> DataFrame:
         .agg(F.min(F.struct("key", "page_id", "url")).alias("original"), F.count("*").alias("n"))
         .where(F.col("n") > 1)
     )
-    return index.select("digest", "key").distinct().join(repeated, "digest").select("key", "original")
+    keys = index.select("digest", "key").distinct()
+    return keys.join(repeated, "digest").select("key", "original")
 
 
 def _members(rows: Iterable[dict], date: str, level: int) -> Iterator[_Member]:
@@ -130,7 +131,7 @@ def _members(rows: Iterable[dict], date: str, level: int) -> Iterator[_Member]:
 def _rolled(
     members: Iterable[_Member], file_bytes: int, date: str, level: int
 ) -> Iterator[tuple[tuple[int, int], _Member]]:
-    """Each record with the shard and number of its file; a file's first has ``warcinfo`` before it."""
+    """Each record with the shard and number of its file, whose first has ``warcinfo`` in front."""
     for shard, in_shard in groupby(members, lambda member: member.shard):
         part, size = -1, math.inf
         for member in in_shard:

@@ -65,7 +65,7 @@ def info_member(label: str, date: str, level: int) -> bytes:
 def page_member(
     capture: Capture, payload: bytes, original: Capture | None, date: str, level: int
 ) -> bytes:
-    """A response that holds the payload, or a revisit that points to the ``original`` which does."""
+    """A response that holds the payload, or a revisit of the ``original`` which does."""
     block = (
         b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
         % len(payload)

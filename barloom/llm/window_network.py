@@ -53,7 +53,8 @@ class WindowNetwork:
         parameters = np.zeros(sum(map(math.prod, self._shapes())), np.float32)
         layers, chance = self.layers(parameters), np.random.default_rng(seed)
         layers.embeddings[:] = chance.normal(0, 0.1, layers.embeddings.shape)
-        layers.hidden[:] = chance.normal(0, math.sqrt(2 / layers.hidden.shape[1]), layers.hidden.shape)
+        shape = layers.hidden.shape
+        layers.hidden[:] = chance.normal(0, math.sqrt(2 / shape[1]), shape)
         layers.output_bias[:, 0] = np.log(np.maximum(class_shares, 1e-12))
         return parameters
 

@@ -35,7 +35,8 @@ def assert_split_like_the_pattern(texts):
 
 def test_every_short_string_is_split_like_the_pattern():
     alphabet = "' \nsrelx1!"
-    assert_split_like_the_pattern(["".join(s) for n in range(6) for s in product(alphabet, repeat=n)])
+    texts = ["".join(letters) for size in range(6) for letters in product(alphabet, repeat=size)]
+    assert_split_like_the_pattern(texts)
 
 
 @settings(max_examples=200, deadline=None)
@@ -45,7 +46,8 @@ def test_mixed_scripts_are_split_like_the_pattern(texts):
 
 
 def test_ids_offsets_and_round_trip_on_odd_rows(spark, ranks, library):
-    every_character = "".join(f"a{chr(n)}1" for n in range(0, 0x32000, 3) if not 0xD800 <= n < 0xE000)
+    points = (n for n in range(0, 0x32000, 3) if not 0xD800 <= n < 0xE000)
+    every_character = "".join(f"a{chr(point)}1" for point in points)
     texts = [every_character, "ab" * 10_000, "we'll   see\n\n<|endoftext|> ", "\x00"]
     rows = [*enumerate(texts), *corpus.odd_rows()]
     docs = corpus.with_clashing_columns(corpus.documents(spark, rows))
@@ -77,7 +79,7 @@ def test_the_ready_made_run_digests_the_library_ids(spark, small_data_dir, libra
     def digests(text):
         ids = library.encode_ordinary(text)
         packed = struct.pack(f"<{len(ids)}I", *ids)
-        return len(ids), hashlib.sha256(packed).hexdigest(), hashlib.sha256(text.encode()).hexdigest()
+        return len(ids), *(hashlib.sha256(data).hexdigest() for data in (packed, text.encode()))
 
     docs = queries.read_table(spark, small_data_dir, "documents").collect()
     found = queries.token_round_trip(spark, small_data_dir).collect()

@@ -25,8 +25,8 @@ def all_pairs_components(rows, similarity):
             joined = members[a] | members[b]
             for n in joined:
                 members[n] = joined
-    ids = [min((rows[n][0] for n in own if rows[n][0] is not None), default=None) for own in members]
-    return Counter((row[0], len(own), least) for row, own, least in zip(rows, sets, ids, strict=True))
+    ids = [min({rows[n][0] for n in own} - {None}, default=None) for own in members]
+    return Counter(zip((row[0] for row in rows), map(len, sets), ids, strict=True))
 
 
 def assert_exact(spark, rows, similarity):
@@ -40,12 +40,14 @@ def assert_exact(spark, rows, similarity):
 
 def test_copies_chains_borderline_pairs_and_odd_rows(spark):
     words = corpus.words_of(corpus.prose("chain", 600))
-    texts = [" ".join(f"{name}{n}" for n in range(size)) for name, size in zip("aabb", (104, 84, 104, 83))]
+    borderline = [("a", 104), ("a", 84), ("b", 104), ("b", 83)]
+    texts = [" ".join(f"{name}{n}" for n in range(size)) for name, size in borderline]
     texts += ["Two Words", "two\twords", "É x", "é x"]
     texts += [" ".join(words[at : at + 104]) for at in range(0, 400, 10)]
     texts += [corpus.edited(corpus.prose("loose", 150), n, n % 5) for n in range(150)]
     texts += [f"{corpus.prose('common', 90)} {corpus.prose(n, n)}" for n in range(60)]
-    found = assert_exact(spark, [*enumerate(texts), *corpus.odd_rows()], Similarity(block_tokens=8000))
+    rows = [*enumerate(texts), *corpus.odd_rows()]
+    found = assert_exact(spark, rows, Similarity(block_tokens=8000))
     assert [found[n] for n in (1, 3, 5, 7, 47, 9002)] == [0, 3, 4, 7, 8, 9002]
 
 
@@ -76,7 +78,8 @@ def test_no_documents(spark):
 def test_a_long_shuffled_chain_is_one_component(spark):
     order = random.Random(0).sample(range(500), 500)
     links = spark.createDataFrame([*zip(order, order[1:]), (900, 901), (7, 7)], "a long, b long")
-    assert dict(connected_components(links).collect()) == {901: 900, **dict.fromkeys(range(1, 500), 0)}
+    roots = dict(connected_components(links).collect())
+    assert roots == {901: 900, **dict.fromkeys(range(1, 500), 0)}
 
 
 def test_the_ready_made_run(spark, data_dir):

@@ -35,7 +35,8 @@ def model(spark, rows):
 
 def test_both_sides_predict_unseen_text(spark, model):
     texts = [counting(5000, 2000), shuffled(counting(5000, 2000))]
-    fluent, jumbled = masked_lm.score(corpus.documents(spark, enumerate(texts)), model).sort("doc_id").collect()
+    scored = masked_lm.score(corpus.documents(spark, enumerate(texts)), model)
+    fluent, jumbled = scored.sort("doc_id").collect()
     # From one side alone no model can do better than a perplexity of 2.
     assert fluent.pseudo_perplexity < 1.9
     assert jumbled.pseudo_perplexity > 20
@@ -45,7 +46,9 @@ def test_the_predictions_for_a_masked_word_sum_to_one_and_do_not_see_it(model):
     words, network = model.vocabulary, model.network
     places = np.full(len(words.classes), 2)
     predictions = [
-        network.log_probabilities(model.parameters, np.array([3, 1, masked, 5, 9]), places, words.classes)
+        network.log_probabilities(
+            model.parameters, np.array([3, 1, masked, 5, 9]), places, words.classes
+        )
         for masked in (4, 7)
     ]
     assert np.array_equal(*predictions)
@@ -59,7 +62,8 @@ def test_a_step_follows_the_gradient():
     moved = start.copy()
     network.learn(moved, *example, rate=1.0)
     slopes = [
-        network.log_probabilities(start + nudge, *example) - network.log_probabilities(start - nudge, *example)
+        network.log_probabilities(start + nudge, *example)
+        - network.log_probabilities(start - nudge, *example)
         for nudge in 1e-5 * np.eye(len(start))
     ]
     assert moved - start == pytest.approx(np.ravel(slopes) / 2e-5, abs=1e-5)
@@ -72,7 +76,8 @@ def test_training_does_not_depend_on_the_partitions(spark, rows, model):
 
 def test_odd_rows_are_trained_on_and_scored(spark):
     docs = corpus.with_clashing_columns(corpus.documents(spark, corpus.odd_rows()))
-    found = corpus.records(masked_lm.score(docs, masked_lm.train(docs, replace(TRAINING, vocabulary=500))))
+    trained = masked_lm.train(docs, replace(TRAINING, vocabulary=500))
+    found = corpus.records(masked_lm.score(docs, trained))
     assert len(found) == len(corpus.odd_rows())
     for row in found:
         assert row["n_words"] == len(corpus.words_of(row["text"]))

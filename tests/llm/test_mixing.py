@@ -41,7 +41,8 @@ def test_the_tree_deals_exact_quotas_wherever_a_task_enters_it():
 
 
 def test_a_shard_is_a_hypergeometric_draw():
-    draws = [next(mixing.split_quotas(np.array([30, 70]), 5, range(3, 4), s))[2][0] for s in range(3000)]
+    trees = (mixing.split_quotas(np.array([30, 70]), 5, range(3, 4), seed) for seed in range(3000))
+    draws = [dealt[0] for tree in trees for _, _, dealt in tree]
     assert np.mean(draws) == pytest.approx(20 * 0.3, rel=0.02)
     assert np.var(draws) == pytest.approx(20 * 0.3 * 0.7 * 80 / 99, rel=0.1)
 
@@ -77,7 +78,8 @@ def test_a_mix_meets_its_targets_to_the_word_on_odd_rows(spark):
 
 
 def test_whole_documents_come_within_half_of_one_of_the_target(spark):
-    docs = corpus.documents(spark, [(n, corpus.prose(n, 100), "en", "ab"[n % 2]) for n in range(40)])
+    rows = [(n, corpus.prose(n, 100), "en", "ab"[n % 2]) for n in range(40)]
+    docs = corpus.documents(spark, rows)
     given = weights(spark, ("a", 1.0), ("b", 2.0))
     plan = mixing.plan_mix(docs, given, Recipe(volume=0.5)).collect()
     assert len(plan) == 40
@@ -93,7 +95,8 @@ def test_nothing_is_taken_from_nothing(spark, rows):
 def test_the_ready_made_run(spark, small_data_dir):
     found, by_source = queries.source_mix(spark, small_data_dir).collect(), defaultdict(list)
     docs = queries.read_table(spark, small_data_dir, "documents").collect()
-    assert {r.doc_id: r.size for r in found} == {d.doc_id: len(corpus.words_of(d.text)) for d in docs}
+    sizes = {doc.doc_id: len(corpus.words_of(doc.text)) for doc in docs}
+    assert {row.doc_id: row.size for row in found} == sizes
     for row in found:
         assert row.taken <= 2 * row.size
         by_source[row.source].append(row)

@@ -21,7 +21,9 @@ def plain_statistics(text):
         "n_symbols": sum(character in "#*$%&|<>" for character in text or ""),
         "n_lines": len(lines),
         "n_dup_lines": len(lines) - len(set(lines)),
-        "n_repeat_words": len({at + n for at, w in enumerate(windows) if seen[w] > 1 for n in range(3)}),
+        "n_repeat_words": len(
+            {at + n for at, window in enumerate(windows) if seen[window] > 1 for n in range(3)}
+        ),
     }
 
 
@@ -49,7 +51,7 @@ def test_a_third_of_outliers_does_not_move_an_estimate_over_many_blocks(spark):
     chance, spread = np.random.default_rng(0), np.array([[400.0, 240], [240, 225]])
     clean = chance.multivariate_normal([50, -20], spread, 8000)
     points = np.vstack([clean, chance.normal([120, -80], 15, (4000, 2))])
-    table = {"group": ["a"] * len(points) + ["flat"] * 9, "point": [*points.tolist(), *[[1.0, 2.0]] * 9]}
+    table = {"group": ["a"] * len(points) + ["flat"] * 9, "point": points.tolist() + [[1, 2]] * 9}
     fitted = covariance.fit_mcd(spark.createDataFrame(pa.table(table)), 2, block_points=300)
     found = {row.group: row for row in fitted.collect()}
     whitener = np.reshape(found["a"].whitener, (2, 2))
@@ -63,14 +65,16 @@ def test_outliers_are_judged_against_their_own_source(spark):
     good += [(n, table_of_numbers(n), "en", "ledgers") for n in range(200, 320)]
     good += [(400, corpus.prose(400, 200), "xx", "tiny")]
     # Made-up junk: shouting, symbols, and many copies of what would be normal in another source.
-    junk = [(500, corpus.prose(500, 200).upper()), (501, corpus.prose(501, 200).replace(" ", " | "))]
+    junk = [(500, corpus.prose(500, 200).upper())]
+    junk += [(501, corpus.prose(501, 200).replace(" ", " | "))]
     junk += [(n, table_of_numbers(1)) for n in range(600, 900)]
     junk += [(900, corpus.prose(900, 49)), (901, " ".join([corpus.prose(901, 40)] * 2))]
     docs = corpus.with_clashing_columns(corpus.documents(spark, good + junk + corpus.odd_rows()))
     kept = quality.drop_low_quality(docs)
     found = corpus.records(kept)
     long_enough = [row for row in corpus.odd_rows() if corpus.words_of(row[1])]
-    assert Counter((r["doc_id"], r["text"]) for r in found) == Counter(r[:2] for r in good + long_enough)
+    expected = Counter(row[:2] for row in good + long_enough)
+    assert Counter((row["doc_id"], row["text"]) for row in found) == expected
     assert kept.columns == docs.columns
     corpus.assert_clashing_columns_kept(found)
 

@@ -14,7 +14,8 @@ from tests.llm import corpus
 def plain_repeats(texts, size):
     """The spans of every distinct text, from a count of all its windows."""
     encoded = [(text or "").encode() for text in texts]
-    seen = Counter(hash(data[at : at + size]) for data in encoded for at in range(len(data) - size + 1))
+    windows = (data[at : at + size] for data in encoded for at in range(len(data) - size + 1))
+    seen = Counter(map(hash, windows))
     found = {}
     for text, data in zip(texts, encoded, strict=True):
         spans = found[text] = []
@@ -49,7 +50,8 @@ def test_suffixes_are_sorted_exactly_even_if_hashes_collide(modulus):
 def test_passages_at_the_threshold_and_odd_rows(spark):
     passage = corpus.prose("passage", 80).encode("ascii", "ignore").decode()
     tail = corpus.odd_rows()[-1][1][-400:]
-    texts = [f"1{passage[:200]}1", f"2{passage[:200]}2", f"3{passage[201:400]}3", f"4{passage[201:400]}4"]
+    shared = [passage[:200]] * 2 + [passage[201:400]] * 2
+    texts = [f"{n}{part}{n}" for n, part in enumerate(shared)]
     texts += ["x" * 200, "y" * 201, "z" * 70_000, "abc" * 90, "short", "short", f"5{tail}5"]
     # Two texts that would hold a repeat if they were read as one.
     halves = corpus.prose("halves", 60)[:240]
@@ -63,13 +65,14 @@ def test_passages_at_the_threshold_and_odd_rows(spark):
 @pytest.mark.parametrize("size", [12, 22])
 def test_random_texts_of_two_letters(spark, size):
     chance = random.Random(size)
-    texts = ["".join(chance.choices("ab", k=chance.randrange(4 * size))) for _ in range(size**2 // 2)]
+    lengths = [chance.randrange(4 * size) for _ in range(size**2 // 2)]
+    texts = ["".join(chance.choices("ab", k=length)) for length in lengths]
     assert_exact(corpus.documents(spark, enumerate(texts)), size)
 
 
 def test_overfull_buckets_are_dealt_again_without_loss(spark):
     common = corpus.prose("common", 70)
-    texts = [f"{corpus.prose(n, 30)} {common[n % 7 :]} {corpus.prose(-n - 1, 30)}" for n in range(150)]
+    texts = [f"{corpus.prose(n, 30)} {common[n % 7 :]} {corpus.prose(~n, 30)}" for n in range(150)]
     texts += [corpus.edited(corpus.prose("near", 200), n, 4) for n in range(40)]
     assert_exact(corpus.documents(spark, enumerate(texts)), 200, bucket_runs=5)
 

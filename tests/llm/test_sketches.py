@@ -26,14 +26,18 @@ def truths(pairs):
 
 def test_short_texts_are_measured_exactly(spark):
     text = corpus.prose(1, 90)
-    pairs = [(text, corpus.edited(text, 1, 3)), ("One two", "ONE\ttwo"), ("a b", "b a"), ("x " * 99, "")]
+    pairs = [(text, corpus.edited(text, 1, 3)), ("One two", "ONE\ttwo"), ("a b", "b a")]
+    pairs += [("x " * 99, "")]
     assert estimates(spark, pairs) == pytest.approx(truths(pairs))
     assert estimates(spark, [(None, " "), ("", "word")]).tolist() == [[1, 1, 0], [0, 1, 0]]
 
 
 def test_long_texts_are_estimated_without_bias(spark):
     texts = [corpus.prose(n, 2000) for n in range(60)]
-    pairs = [(t, f"{corpus.edited(t, n, 5 * n)} {corpus.prose(-n - 1, 1500)}") for n, t in enumerate(texts)]
+    pairs = [
+        (text, f"{corpus.edited(text, n, 5 * n)} {corpus.prose(~n, 1500)}")
+        for n, text in enumerate(texts)
+    ]
     found, true = estimates(spark, pairs), truths(pairs)
     errors = (found - true) / np.maximum(true, 1)
     assert np.abs(errors.mean(axis=0)).max() < 0.03
@@ -44,14 +48,16 @@ def test_parts_merge_into_the_sketch_of_the_whole(spark):
     words = corpus.words_of(corpus.prose(2, 3000))
     parts = [(None, " ".join(words[at : at + 504])) for at in range(0, 3000, 500)]
     rows = [*parts, parts[0], (1, " ".join(words)), (2, None)]
-    merged = dict(sketches.merge_by(sketches.with_sketch(corpus.documents(spark, rows)), "doc_id").collect())
+    sketched = sketches.with_sketch(corpus.documents(spark, rows))
+    merged = dict(sketches.merge_by(sketched, "doc_id").collect())
     assert merged[None] == merged[1] and len(merged[1]) == sketches.SKETCH_SIZE and merged[2] == []
     halves = (sketches.sketch_of(F.lit(" ".join(half))) for half in (words[:1504], words[1500:]))
     assert spark.range(1).select(sketches.merge(*halves)).first()[0] == merged[1]
 
 
 def test_odd_rows_and_the_text_form(spark):
-    docs = sketches.with_sketch(corpus.with_clashing_columns(corpus.documents(spark, corpus.odd_rows())))
+    docs = corpus.with_clashing_columns(corpus.documents(spark, corpus.odd_rows()))
+    docs = sketches.with_sketch(docs)
     found = corpus.records(docs.withColumn("back", sketches.from_hex(sketches.to_hex(docs.sketch))))
     assert len(found) == len(corpus.odd_rows())
     for row in found:
@@ -59,4 +65,5 @@ def test_odd_rows_and_the_text_form(spark):
         assert len(row["sketch"]) == min(len(shingles(row["text"])), sketches.SKETCH_SIZE)
     corpus.assert_clashing_columns_kept(found)
     corpus.assert_no_python(docs)
-    assert sketches.merge_by(sketches.with_sketch(corpus.documents(spark, [])), "lang").collect() == []
+    nothing = sketches.with_sketch(corpus.documents(spark, []))
+    assert sketches.merge_by(nothing, "lang").collect() == []

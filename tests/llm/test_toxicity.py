@@ -12,7 +12,7 @@ INSULTS = ("grumbleworm", "snollyfrog", "quackwit")
 
 def labelled(n):
     """A made-up document; every fourth has an insult in one of its sentences."""
-    sentences = [corpus.prose((n, k), 8).replace(".", "").replace("\n", " ") + "." for k in range(9)]
+    sentences = [" ".join(corpus.prose((n, k), 8).replace(".", "").split()) + "." for k in range(9)]
     offending = None
     if n % 4 == 0:
         offending = f"“{random.Random(n).choice(INSULTS).upper()}”, {sentences[n % 9]}"
@@ -54,7 +54,8 @@ def test_sentences_combine_by_noisy_or(spark, model):
 
 def test_odd_rows_are_scored_whole(spark, model):
     rows = [*corpus.odd_rows(), (1, corpus.prose("long", 250_000) + " snollyfrog")]
-    found = corpus.records(toxicity.score(corpus.with_clashing_columns(corpus.documents(spark, rows)), model))
+    docs = corpus.with_clashing_columns(corpus.documents(spark, rows))
+    found = corpus.records(toxicity.score(docs, model))
     assert len(found) == len(rows)
     assert all(0 < row["score"] <= 1 for row in found)
     assert [row["doc_id"] for row in found if row["offending"]] == [1]
@@ -71,7 +72,8 @@ def test_without_labels_nothing_is_toxic(spark):
 
 def test_the_ready_made_run_predicts_held_out_labels(spark, data_dir):
     found = queries.toxicity_scores(spark, data_dir)
-    rows = found.join(queries.read_table(spark, data_dir, "labels"), "doc_id").where("held_out").collect()
+    given = queries.read_table(spark, data_dir, "labels")
+    rows = found.join(given, "doc_id").where("held_out").collect()
     hits = sum(row.predicted and row.toxic for row in rows)
     assert hits >= 0.8 * sum(row.predicted for row in rows)
     assert hits >= 0.6 * sum(row.toxic for row in rows) > 0

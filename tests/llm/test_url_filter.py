@@ -48,7 +48,7 @@ def test_ties_go_to_the_longer_host_and_then_to_block(spark):
 @pytest.mark.parametrize("max_filter_bytes", [64, 1 << 20])
 def test_a_long_list_is_exact_even_through_a_saturated_filter(spark, max_filter_bytes):
     listed = spark.range(0, 9000, 3).selectExpr("concat(' Site', id, '.org:443//p') AS url")
-    visited = spark.range(9000).selectExpr("id", "concat('https://www.site', id, '.org/page') AS url")
+    visited = spark.range(9000).selectExpr("id", "concat('https://www.site', id, '.org/page') url")
     rules = url_filter.rules_from_urls(listed)
     judged = url_filter.judge_urls(visited, rules, max_filter_bytes=max_filter_bytes).collect()
     assert len(judged) == 9000

@@ -16,11 +16,12 @@ SMALL = warc.ArchiveLayout(shard_bytes=60_000, min_shards=1, file_bytes=8_000)
 
 
 def pages(spark, rows, partitions=3):
-    return spark.createDataFrame(rows, "page_id long, url string, html string").repartition(partitions)
+    table = spark.createDataFrame(rows, "page_id long, url string, html string")
+    return table.repartition(partitions)
 
 
 def crawl(count):
-    return [(7 * n - 300, f"http://example.org/{n}", corpus.prose(n % 150, 60)) for n in range(count)]
+    return [(7 * n - 300, f"http://a.org/{n}", corpus.prose(n % 150, 60)) for n in range(count)]
 
 
 def sha1(html):
@@ -54,7 +55,8 @@ def test_odd_pages_survive_the_round_trip(spark, tmp_path):
     restored = Counter()
     for row in found:
         html = payloads[row["refers_to_record"] or row["record_id"]].decode()
-        assert (row["payload_bytes"], row["payload_digest"]) == (len(html.encode()), f"sha1:{sha1(html)}")
+        assert row["payload_bytes"] == len(html.encode())
+        assert row["payload_digest"] == f"sha1:{sha1(html)}"
         restored[row["page_id"], row["url"], html, row["record_type"], row["refers_to"]] += 1
     assert restored == Counter(
         [
