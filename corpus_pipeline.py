@@ -28,13 +28,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every repeated passage out, recount ``n_chars``, and drop texts that have no word left."""
+    """Cut every repeated passage out, recount ``n_chars``, and drop texts with no word left."""
     cut = repeats.remove_repeats(docs).where(F.col("text").rlike(WORD))
     return cut.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take whole documents to their sources' targets: each never, once or twice, in shuffled order."""
+    """Take whole documents to their sources' targets, each never, once or twice, and shuffle."""
     carried = Carried(docs)
     needed = {name: F.col(name) for name in ("doc_id", "text", "source")}
     recipe = replace(queries.MIX_RECIPE, cut_to_target=False)
