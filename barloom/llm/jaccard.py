@@ -142,7 +142,7 @@ def _rooted(rows: DataFrame, roots: DataFrame, node: str, root: str) -> DataFram
 
 
 def _partition(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each set's ``group``, the ``component`` that it is known to be in, and that one's ``rank``."""
+    """Each set's ``group``, the ``component`` that it is known to be in, and its ``rank``."""
     buckets = sets.select("node", F.explode("bands").alias("band"))
     leaders = buckets.groupBy("band").agg(F.min("node").alias("leader"))
     pairs = buckets.join(leaders, "band").select("node", "leader").distinct()
