@@ -4,24 +4,42 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from itertools import islice
+
+from pyspark.sql import DataFrame
 
 from barloom.cli.arguments import build_parser
 from barloom.cli.commands import Commands
-from barloom.operators.explore import MAX_PAGE_SIZE
+from barloom.functions.values import column
 from barloom.session import build_session
 from barloom.storage import Lake
 
+_ALIGNED_ROWS = 1_000
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, and print its result or write it to ``--output``."""
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("barloom").setLevel(logging.INFO)
-    lake = Lake(build_session(options.master), options.lake, symbol_folders=options.symbol_folders)
+    layout = {"symbol_folders": options.symbol_folders, "buckets": options.buckets}
+    lake = Lake(build_session(options.master), options.lake, **layout)
     result = options.method(Commands(lake, options))
     if result is None:
         return
     if options.output:
         result.write.parquet(options.output)
     else:
-        result.show(MAX_PAGE_SIZE, truncate=60)
+        print_whole(result)
+
+
+def print_whole(result: DataFrame) -> None:
+    """Print every row in full, fetching one partition at a time."""
+    texts = result.select(*(column(name).cast("string") for name in result.columns))
+    rows = (["NULL" if cell is None else cell for cell in row] for row in texts.toLocalIterator())
+    block = [result.columns, *islice(rows, _ALIGNED_ROWS)]
+    while block:
+        widths = [max(map(len, cells)) for cells in zip(result.columns, *block, strict=True)]
+        for row in block:
+            print("  ".join(map(str.ljust, row, widths)).rstrip())
+        block = list(islice(rows, _ALIGNED_ROWS))

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from argparse import ArgumentParser
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from datetime import UTC, datetime
 
-from barloom.cli.commands import BACKFILLS, LOADERS, STRATEGIES, Commands
+from barloom.cli.commands import BACKFILLS, LIVE_STRATEGIES, LOADERS, STRATEGIES, Commands
 from barloom.functions.time import Timeframe, utc
+from barloom.storage.lake import BUCKETS
+from barloom.storage.table import TARGET_FILE_BYTES
 from barloom.streaming.runner import FLUSH_INTERVAL
 
 # Adds the command that runs this method of ``Commands``, and returns its parser.
@@ -25,6 +27,9 @@ def build_parser() -> ArgumentParser:
     parser.add_argument(
         "--symbol-folders", action="store_true", help="lay out new tables by symbol, year and month"
     )
+    parser.add_argument(
+        "--buckets", type=int, default=BUCKETS, help="folders of symbols per period in new gold"
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(method: Callable) -> ArgumentParser:
@@ -40,26 +45,30 @@ def build_parser() -> ArgumentParser:
 
 
 def _add_batch_commands(add: AddCommand) -> None:
-    for method in (Commands.refresh, Commands.crops, Commands.splice, Commands.sync):
+    for method in (Commands.crops, Commands.splice, Commands.sync):
         add(method)
+    add(Commands.refresh).add_argument("--rebuild", action="store_true", help="all gold, in full")
+    add(Commands.rasters).add_argument("folder", help="it holds land_cover/<year>/<tile>.asc")
 
     backfill = add(Commands.backfill)
     backfill.add_argument("source", choices=BACKFILLS)
-    backfill.add_argument(
-        "--start", type=utc, default="2000-01-01", help="where exchange and datafeed history begins"
-    )
+    for command in (backfill, add(Commands.topup)):
+        command.add_argument("--start", type=utc, default="2000-01-01", help="where history begins")
 
-    extent = _with_strategies(add(Commands.gold)).add_mutually_exclusive_group()
+    extent = _with_strategies(add(Commands.gold), STRATEGIES).add_mutually_exclusive_group()
     extent.add_argument("--since", type=utc, help="repair a table that was last built at this time")
     extent.add_argument("--last-bar", action="store_true", help="add only the bar that just closed")
 
     add(Commands.train).add_argument("--by-symbol", action="store_true", help="one model for each")
-    add(Commands.compact)
+    add(Commands.compact).add_argument("--file-mb", type=int, default=TARGET_FILE_BYTES >> 20)
 
 
 def _add_live_commands(add: AddCommand) -> None:
-    live, stream = _with_strategies(add(Commands.live)), add(Commands.stream)
+    live, stream = _with_strategies(add(Commands.live), LIVE_STRATEGIES), add(Commands.stream)
     live.add_argument("--warm-start", action="store_true", help="continue stored exchange gold")
+    live.add_argument("--catch-up", action="store_true", help="first store what an outage missed")
+    live.add_argument("--rebuild", action="store_true", help="first rebuild gold from silver")
+    live.add_argument("--with-feeds", action="store_true", help="also load the overlays' feeds")
     stream.add_argument("feed", choices=LOADERS)
     for command in (live, stream):
         command.add_argument("--once", action="store_true", help="stop when caught up")
@@ -70,7 +79,10 @@ def _add_live_commands(add: AddCommand) -> None:
 def _add_exploring_commands(add: AddCommand) -> None:
     add(Commands.tables)
     add(Commands.health)
-    _with_table(add(Commands.extent))
+    extent, points = _with_table(add(Commands.extent)), _with_table(add(Commands.points))
+    for command in (extent, points):
+        command.add_argument("--series", help="the column that --symbols chooses from; symbol")
+        command.add_argument("--time", help="a column; the table's time")
     _with_table(add(Commands.gaps)).add_argument("--timeframe", type=Timeframe, default="1m")
     _with_table(add(Commands.profile)).add_argument("--exact", action="store_true")
 
@@ -82,13 +94,14 @@ def _add_exploring_commands(add: AddCommand) -> None:
     show.add_argument("--ascending", action="store_true")
 
     chart = _with_table(add(Commands.chart))
-    chart.add_argument("--measures", nargs="+", default=["close"])
-    chart.add_argument("--points", type=int, default=2_000, help="about this many per symbol")
+    for command in (chart, points):
+        command.add_argument("--measures", nargs="+", default=["close"])
+        command.add_argument("--points", type=int, default=2_000, help="about so many per series")
     chart.add_argument("--rebase", action="store_true", help="start every curve at 100")
 
 
-def _with_strategies(command: ArgumentParser) -> ArgumentParser:
-    command.add_argument("strategies", nargs="+", choices=STRATEGIES)
+def _with_strategies(command: ArgumentParser, names: Collection[str]) -> ArgumentParser:
+    command.add_argument("strategies", nargs="+", choices=names)
     command.add_argument("--timeframe", type=Timeframe, help="instead of the strategy's own")
     command.add_argument("--symbols", nargs="*", default=[], help="instead of all")
     return command

@@ -15,16 +15,16 @@ from barloom.operators import explore
 from barloom.operators.coverage import find_gaps
 from barloom.operators.profile import profile
 from barloom.plans import feeds, models, prices, strategies
-from barloom.plans.crops import refresh_crops
+from barloom.plans.crops import load_land_cover, refresh_crops
 from barloom.plans.gold import Strategy, build_closed_bar, rebuild_gold, repair_gold
 from barloom.plans.health import landing_health
-from barloom.plans.refresh import refresh_lake
-from barloom.sources.landing import Landing
+from barloom.plans.refresh import refresh_lake, top_up_vendors
+from barloom.sources.landing import Landing, read_downloads
 from barloom.storage import Lake, Table, catalog
 from barloom.streaming import ingest
 from barloom.streaming.gas import hourly_gas
-from barloom.streaming.jobs import live_gap_filler, live_strategies
-from barloom.streaming.runner import LiveJob, shut_down
+from barloom.streaming.jobs import live_gap_filler, live_strategies, slow_feeds
+from barloom.streaming.runner import LiveJob
 from barloom.streaming.vegetation import curve_updater
 
 BACKFILLS = ("exchange", "broker", "datafeed", "macro", "weather", "acreage", "gas")
@@ -37,6 +37,13 @@ STRATEGIES: dict[str, Callable[[Lake], Strategy]] = {
     "gas-overlay": strategies.gas_overlay,
     "crop-stress": strategies.crop_stress,
     "ml-signal": strategies.ml_signal,
+    "own-ml-signal": strategies.own_ml_signal,
+}
+# These also need to know when each bar was built, which only a live job does.
+LIVE_STRATEGIES = {
+    **STRATEGIES,
+    "known-macro": strategies.known_macro,
+    "known-gas": strategies.known_gas,
 }
 
 LOADERS: dict[str, Callable[[Landing, Lake], LiveJob]] = {
@@ -69,8 +76,18 @@ class Commands:
         return Landing(self.lake.spark, self.options.landing, files_per_batch=files)
 
     def refresh(self) -> DataFrame:
-        """Load every source and rebuild the five feature strategies."""
-        return refresh_lake(self.landing, self.lake, self.options.clock)
+        """Load what has landed and bring the five feature strategies up to date."""
+        wanted = self.options
+        return refresh_lake(self.landing, self.lake, wanted.clock, rebuild=wanted.rebuild)
+
+    def topup(self) -> None:
+        """Carry new broker pages and datafeed files through the splice to the fx gold table."""
+        top_up_vendors(self.landing, self.lake, self.options.clock, start=self.options.start)
+
+    def rasters(self) -> None:
+        """Store the land cover of every area's pixels from a folder of raster tiles."""
+        files = read_downloads(self.lake.spark, self.options.folder)
+        load_land_cover(self.lake, files, self.landing.read("crop_areas"))
 
     def crops(self) -> DataFrame:
         """Rebuild the vegetation curves, their anomalies and the comparison with yields."""
@@ -131,8 +148,15 @@ class Commands:
 
     def live(self) -> None:
         """Run strategies that share a price feed live."""
-        chosen, warm_start = self._strategies(), self.options.warm_start
-        self._run(live_strategies(self.landing, self.lake, *chosen, warm_start=warm_start))
+        wanted, setup = self.options, (self.landing, self.lake, *self._strategies())
+        job = live_strategies(
+            *setup,
+            feeds=slow_feeds(*setup) if wanted.with_feeds else (),
+            warm_start=wanted.warm_start,
+            catch_up_to=wanted.clock if wanted.catch_up else None,
+            rebuild=wanted.rebuild,
+        )
+        self._run(job)
 
     def health(self) -> DataFrame:
         """Count each source's landed and unreadable payloads."""
@@ -143,8 +167,13 @@ class Commands:
         return self.lake.summary().orderBy("layer", "table_name")
 
     def extent(self) -> DataFrame:
-        """Count each symbol's rows in a table, and give their first and last time."""
-        return explore.extent(self._rows()).drop("n_in_range").orderBy("symbol")
+        """Count the rows of each series of a table, and give their first and last time."""
+        return self._curves().bounds().orderBy("series")
+
+    def points(self) -> DataFrame:
+        """Thin the series of any table for a chart, whatever its series and time columns."""
+        thinned = self._curves().points(self.options.measures, self.options.points)
+        return thinned.orderBy("series", "point_no")
 
     def gaps(self) -> DataFrame:
         """List the runs of bars that are missing inside each symbol's history."""
@@ -178,11 +207,11 @@ class Commands:
     def compact(self) -> None:
         """Merge the small files that live jobs leave. Stop those jobs first."""
         for table in self.lake.stored_tables():
-            print(f"{table.path}: {table.compact()} folders compacted")
+            print(f"{table.path}: {table.compact(self.options.file_mb << 20)} folders compacted")
 
     def _strategies(self) -> list[Strategy]:
         timeframe, symbols = self.options.timeframe, self.options.symbols
-        chosen = (STRATEGIES[name](self.lake) for name in self.options.strategies)
+        chosen = (LIVE_STRATEGIES[name](self.lake) for name in self.options.strategies)
         return [
             replace(strategy, timeframe=timeframe or strategy.timeframe, symbols=symbols)
             for strategy in chosen
@@ -195,6 +224,14 @@ class Commands:
     def _rows(self) -> DataFrame:
         return self._table().scan(self.options.symbols, self.options.start, self.options.end)
 
+    def _curves(self) -> explore.Curves:
+        wanted, table = self.options, self._table()
+        series = wanted.series or ("symbol" if "symbol" in table.schema.names else None)
+        symbols = wanted.symbols if series == "symbol" else ()
+        rows = table.scan(symbols) if wanted.time else table.scan(symbols, wanted.start, wanted.end)
+        time = wanted.time or table.spec.time
+        return explore.Curves(rows, series, time, wanted.symbols, wanted.start, wanted.end)
+
     def _run(self, job: LiveJob) -> None:
         if self.options.once:
             job.catch_up()
@@ -202,7 +239,8 @@ class Commands:
         stop = threading.Event()
         for request in (signal.SIGINT, signal.SIGTERM):
             signal.signal(request, lambda *_: stop.set())
-        query = job.start(timedelta(seconds=self.options.every))
-        while not query.awaitTermination(1):
-            if stop.is_set():
-                shut_down(query)
+        running = job.start(timedelta(seconds=self.options.every))
+        while not stop.is_set():
+            if running.query.awaitTermination(1):
+                return
+        running.shut_down()

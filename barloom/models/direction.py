@@ -24,6 +24,8 @@ N_RETURNS = 5
 RETURNS = tuple(f"f{lag}" for lag in range(N_RETURNS))
 TEST_SHARE = Fraction(1, 5)
 
+_OWN_MODEL = "_model"
+
 
 @dataclass(frozen=True)
 class DirectionModel:
@@ -89,14 +91,34 @@ class _Returns(WindowFeature):
         return _returns(_recent_closes(series, N_RETURNS + 1))
 
 
+class OwnDirectionSignal(WindowFeature):
+    """``DirectionSignal`` under the model that ``with_own_model`` has put on each bar.
+
+    ``version`` names the set of models, so that a live job can tell when it has changed.
+    """
+
+    inputs = ("close",)
+    lookback = N_RETURNS
+
+    def __init__(self, version: str = "", output: str = "ml_signal"):
+        self.version = version
+        self.outputs = (output,)
+
+    def columns(self, series: WindowSpec) -> Sequence[Column]:
+        model = F.col(_OWN_MODEL)
+        return [_signal(model["intercept"], model["weights"], _Returns().columns(series))]
+
+
+def with_own_model(bars: DataFrame, models: DataFrame) -> DataFrame:
+    """Give each bar the ``intercept`` and ``weights`` of its symbol, as one working column."""
+    lookup = models.select("symbol", F.struct("intercept", "weights").alias(_OWN_MODEL))
+    return bars.join(lookup, "symbol", "left")
+
+
 def score_by_symbol(bars: DataFrame, models: DataFrame, timeframe: Timeframe | str) -> DataFrame:
     """Add ``ml_signal`` from each symbol's own ``intercept`` and ``weights``; null without them."""
-    signal = _signal(F.col("intercept"), F.col("weights"), [F.col(name) for name in RETURNS])
-    return (
-        add_features(bars, [_Returns()], step=Timeframe(timeframe).length)
-        .join(broadcast_if_small(models.select("symbol", "intercept", "weights")), "symbol", "left")
-        .select(*bars.columns, signal.alias("ml_signal"))
-    )
+    bars, step = with_own_model(bars, broadcast_if_small(models)), Timeframe(timeframe).length
+    return add_features(bars, [OwnDirectionSignal()], step=step).drop(_OWN_MODEL)
 
 
 class _PreviousExample(WindowFeature):

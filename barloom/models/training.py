@@ -29,6 +29,7 @@ from barloom.session import (
 
 log = logging.getLogger(__name__)
 
+# Newton's method needs a handful of steps. A search that has not ended by then has failed.
 MAX_STEPS = 200
 # The penalty makes the loss at least as curved as a unit parabola in every weight, so a gradient
 # this small puts the weights about this near to their optimum.
@@ -41,8 +42,15 @@ _SEARCH = "trial array<double>, best array<double>, best_loss double, converged
 _SUMS = ["loss", "gradient", "hessian"]
 
 
+class ConvergenceError(ArithmeticError):
+    """The search for a model did not reach the optimum."""
+
+
 def fit_pooled(examples: DataFrame) -> DataFrame:
-    """One row with the model of all symbols and its scores; no model unless both labels occur."""
+    """One row with the model of all symbols and its scores; no model unless both labels occur.
+
+    A search that does not converge raises a ``ConvergenceError``.
+    """
     examples, labels = measure(
         examples.select(*RETURNS, "label", "is_test"),
         up="count_if(NOT is_test AND label = 1)",
@@ -62,12 +70,16 @@ def fit_pooled(examples: DataFrame) -> DataFrame:
 def fit_by_symbol(examples: DataFrame) -> DataFrame:
     """One row per symbol with its own model and scores; no model unless it has both labels.
 
-    A fit per group would put a symbol's history in one task, so all symbols step together.
+    A fit per group would put a symbol's history in one task, so all symbols step together. A symbol
+    whose search fails gets no model either, and false in ``converged``; the others are unaffected.
     """
     examples = materialise(examples.select("symbol", *RETURNS, "label", "is_test"))
     models = broadcast_if_small(
         _search_by_symbol(examples.where("NOT is_test")).selectExpr(
-            "symbol", "best[0] AS intercept", f"slice(best, 2, {N_RETURNS}) AS weights"
+            "symbol",
+            "if(converged, best[0], NULL) AS intercept",
+            f"if(converged, slice(best, 2, {N_RETURNS}), NULL) AS weights",
+            "converged",
         )
     )
     scores = examples.join(models, "symbol", "left").groupBy("symbol").agg(*_scores())
@@ -96,10 +108,8 @@ def _search_pooled(train: DataFrame, prior_odds: float) -> list[float]:
         at_trial = train.withColumn("trial", F.lit(np.array(search["trial"][0])))
         search = _newton_step(search.join(at_trial.withColumns(terms).agg(*sums).toPandas()))
         if search["converged"][0]:
-            break
-    else:
-        log.warning("the direction model had not converged after %d steps", MAX_STEPS)
-    return search["best"][0].tolist()
+            return search["best"][0].tolist()
+    raise ConvergenceError(f"the direction model had not converged after {MAX_STEPS} steps")
 
 
 def _search_by_symbol(train: DataFrame) -> DataFrame:
@@ -123,7 +133,7 @@ def _search_by_symbol(train: DataFrame) -> DataFrame:
         )
         search = search.where("converged").unionByName(stepped).hint("rebalance")
     else:
-        log.warning("some direction models had not converged after %d steps", MAX_STEPS)
+        log.warning("symbols that have not converged after %d steps get no model", MAX_STEPS)
     return search
 
 

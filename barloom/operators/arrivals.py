@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.time import DAY, Timeframe, elapsed_millis
+from barloom.functions.time import Timeframe, elapsed_millis
 from barloom.operators.dedupe import first_arrival
 from barloom.operators.profile import approximate_quartiles
-from barloom.operators.slices import with_previous_max, with_time_slice
+from barloom.operators.slices import with_previous_max, with_range_slice
 
 
 def advancing(records: DataFrame) -> DataFrame:
@@ -17,8 +17,9 @@ def advancing(records: DataFrame) -> DataFrame:
     Repeats and overtaken records are dropped. ``previous_ts`` is the time of the record accepted
     before, null for a symbol's first.
     """
-    by_arrival = with_time_slice(first_arrival(records), DAY, "ingested_at")
     order = ["ingested_at", "payload_id", "ts"]
+    # By ranges and not by days: a backlog or a replay is all received at once.
+    by_arrival = with_range_slice(first_arrival(records), ["symbol", *order])
     previous = F.col("previous_ts")
     return (
         with_previous_max(by_arrival, ["symbol"], order, "ts", "previous_ts")

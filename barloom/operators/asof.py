@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from barloom.functions.time import DAY, HOUR, MICROSECOND, MINUTE, elapsed, floor_time, shift
 from barloom.functions.values import quoted
 from barloom.operators.dedupe import first_per_key, union_all
-from barloom.operators.slices import with_previous_max, with_time_slice
+from barloom.operators.slices import with_previous_max, with_range_slice, with_time_slice
 from barloom.session import broadcast_if_small
 
 
@@ -22,7 +22,7 @@ def asof_join(
     by: Sequence[str],
     right_time: str,
     left_time: str = "ts",
-    span: timedelta = DAY,
+    span: timedelta | None = DAY,
 ) -> DataFrame:
     """Append to each left row the right row of its key with the latest time at or before its own.
 
@@ -30,7 +30,7 @@ def asof_join(
     none. Apart from ``by``, the two sides must not share column names.
 
     Both sides are merged into one timeline and walked in slices of length ``span``, so no key ends
-    up in a single task.
+    up in a single task. For times that no calendar bounds, None cuts it into equal ranges instead.
     """
     appended = [right_time, *(name for name in right.columns if name not in (*by, right_time))]
     if clashes := set(appended) & set(left.columns):
@@ -40,7 +40,11 @@ def asof_join(
     answers = right.dropna(subset=[*by, right_time]).select(
         *by, F.col(right_time).alias(left_time), F.struct(*appended).alias("_answer")
     )
-    timeline = with_time_slice(union_all([left, answers]), span, left_time)
+    timeline = union_all([left, answers])
+    if span is None:
+        timeline = with_range_slice(timeline, [*by, left_time])
+    else:
+        timeline = with_time_slice(timeline, span, left_time)
     is_left = F.col("_answer").isNull()
     matches = with_previous_max(timeline, by, [left_time, is_left], "_answer", "_match")
     return matches.where(is_left).selectExpr(*map(quoted, left.columns), "_match.*")
@@ -55,7 +59,7 @@ def overlay(
     time_as: str,
     age_as: str | None = None,
     at: str = "ts",
-    span: timedelta = DAY,
+    span: timedelta | None = DAY,
 ) -> DataFrame:
     """Give the bars of every symbol the latest row of one slow series.
 
@@ -77,7 +81,13 @@ def overlay(
 
 
 def overlay_as_known(
-    bars: DataFrame, series: DataFrame, symbol: str, columns: Mapping[str, str], *, time_as: str
+    bars: DataFrame,
+    series: DataFrame,
+    symbol: str,
+    columns: Mapping[str, str],
+    *,
+    time_as: str,
+    age_as: str | None = None,
 ) -> DataFrame:
     """Like ``overlay``, but a bar sees the series only as far as it reached when the bar was made.
 
@@ -85,13 +95,15 @@ def overlay_as_known(
     processed late, or again after a restart, so gets the row that it would have got on time.
     """
     growth = series.select("symbol", F.col("ingested_at").alias("ts"), F.col("ts").alias("end"))
-    # Bars share their starts, but each has a receive time of its own, so the slices are short.
+    # Bars share their starts, but each has a receive time of its own.
     reach = overlay(
-        bars, growth, symbol, {"end": "_end"}, time_as="_grown_at", at="ingested_at", span=MINUTE
+        bars, growth, symbol, {"end": "_end"}, time_as="_grown_at", at="ingested_at", span=None
     )
     horizon = F.when(F.col("_end").isNotNull(), F.least("ts", "_end"))
     visible = reach.withColumn("_horizon", horizon).drop("_end", "_grown_at")
     joined = overlay(visible, series, symbol, columns, time_as=time_as, at="_horizon")
+    if age_as:
+        joined = joined.withColumn(age_as, elapsed(time_as, "ts", HOUR))
     return joined.drop("_horizon")
 
 

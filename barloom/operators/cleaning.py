@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from barloom.functions.values import quoted
 from barloom.operators.dedupe import SERIES_KEY
@@ -34,16 +35,21 @@ def clean(rows: DataFrame) -> DataFrame:
     """Mark unusable values as NaN. No row is dropped, so the time grid stays whole.
 
     1. Null and infinite values in every double column become NaN.
-    2. All four prices become NaN if the high is below the low, the low is negative, or the low
+    2. All prices become NaN if the high is below the low, the low is negative, or the low
        is NaN while the high is not.
     3. A negative volume becomes NaN.
 
-    Rules 2 and 3 apply only to tables that have those columns. Cleaning twice changes nothing.
+    Rule 2 needs a numeric high and low, and rule 3 a numeric volume. Prices and volumes of any
+    numeric type become doubles, which alone have a NaN. Cleaning twice changes nothing.
     """
+    kinds = {field.name: field.dataType for field in rows.schema}
+    numeric = [name for name in MEASURES if isinstance(kinds.get(name), NumericType)]
+    if others := [name for name in numeric if kinds[name].typeName() != "double"]:
+        rows = rows.withColumns({name: F.col(name).cast("double") for name in others})
     blanked_if: dict[str, str] = {}
-    if set(PRICES) <= set(rows.columns):
-        blanked_if |= dict.fromkeys(PRICES, _IMPOSSIBLE_RANGE)
-    if "volume" in rows.columns:
+    if "high" in numeric and "low" in numeric:
+        blanked_if |= {name: _IMPOSSIBLE_RANGE for name in PRICES if name in numeric}
+    if "volume" in numeric:
         blanked_if["volume"] = _NEGATIVE_VOLUME
     return _finite_or_nan(rows).withColumns(
         {name: F.expr(f"if({rule}, {_NAN}, {name})") for name, rule in blanked_if.items()}

@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, TimestampType
 
 from barloom.functions.values import ColumnOrName, column, quoted
 
@@ -15,18 +16,30 @@ SERIES_KEY = ("symbol", "ts")
 # Arrival order: when a payload was received, then its id, then the position inside it.
 ARRIVAL = ("ingested_at", "payload_id", "position")
 
+_LAST = (1 << 63) - 1
+
+
+def _nulls_last(rows: DataFrame, rank: Column) -> Column:
+    """The same order without nulls, which ``min_by`` would skip."""
+    kind = rows.select(rank).schema[0].dataType
+    if isinstance(kind, TimestampType):
+        return F.coalesce(F.unix_micros(rank), F.lit(_LAST))
+    if isinstance(kind, IntegralType):
+        return F.coalesce(rank, F.lit(_LAST))
+    return F.struct(rank.isNull(), rank)
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """The whole row that sorts first for each key.
 
     This is an aggregation and not a window, so copies collapse before the shuffle however many
-    of them one key has.
+    of them one key has. By a single column, null sorts last.
     """
     columns = rows.columns
     values = [name for name in columns if name not in keys]
     if len(order) == 1:
         # Scalar buffers keep this a hash aggregation; a struct buffer would make Spark sort.
-        rank = column(order[0])
+        rank = _nulls_last(rows, column(order[0]))
         firsts = [F.min_by(quoted(name), rank).alias(name) for name in values]
         winners = rows.groupBy(*keys).agg(*firsts)
     else:

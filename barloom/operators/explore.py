@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,17 +17,21 @@ from barloom.operators.schema import conform
 from barloom.operators.slices import (
     ROWS_BEFORE,
     ROWS_INSIDE,
+    ROWS_TOTAL,
+    SLICE,
     latest_per_key,
     number_slices,
     slice_offsets,
     slice_span,
+    with_range_slice,
     with_time_slice,
+    within_slice,
 )
 from barloom.session import broadcast_if_small, measure
 
-MAX_PAGE_SIZE = 1_000
-# The least and the most points that a chart may ask for.
-CHART_POINTS = range(100, 10_001)
+LEAST_CHART_POINTS = 100
+# The one series of a table that has no column to tell series apart.
+WHOLE_SERIES = "all"
 
 # Pages that end within this many rows come from a top-k; deeper ones from a range partitioning.
 _TOP_K_DEPTH = 10_000
@@ -80,13 +85,13 @@ def page(
 ) -> DataFrame:
     """One page of the filtered, sorted rows, with each row's ``row_no`` and the ``total_rows``.
 
-    An unknown sort column falls back on the first one shown. Nulls come last, and ``keys`` break
+    An unknown sort column falls back on the table's first. Nulls come last, and ``keys`` break
     ties, so successive pages neither overlap nor skip a row.
     """
-    if number < 1 or not 1 <= size <= MAX_PAGE_SIZE:
-        raise ValueError(f"pages count from 1 and hold 1 to {MAX_PAGE_SIZE} rows")
+    if number < 1 or size < 1:
+        raise ValueError("pages count from 1 and hold at least one row")
     shown = _known(rows, columns)
-    sorted_by = order_by if order_by in rows.columns else shown[0]
+    sorted_by = order_by if order_by in rows.columns else rows.columns[0]
     tie_breakers = [key for key in keys if key in rows.columns and key != sorted_by]
     direction = F.desc_nulls_last if descending else F.asc_nulls_last
     order = [direction(column(sorted_by)), *map(F.asc_nulls_last, tie_breakers)]
@@ -122,6 +127,15 @@ def extent(
     )
 
 
+def _with_strides(offsets: DataFrame, max_points: Sequence[int]) -> tuple[DataFrame, list[int]]:
+    """Materialised slice offsets, and the strides that leave an average series so many points."""
+    offsets, total = measure(
+        offsets, rows=f"sum({ROWS_INSIDE})", series=f"count_if({ROWS_BEFORE} = 0)"
+    )
+    average_length = total["rows"] // total["series"] if total["series"] else 0
+    return offsets, [max(1, average_length // points) for points in max_points]
+
+
 def downsample(
     rows: DataFrame, max_points: Sequence[int] = (2_000,), step: timedelta = MINUTE
 ) -> DataFrame:
@@ -130,21 +144,13 @@ def downsample(
     All symbols share a stride, chosen so that a series of average length keeps about that many
     points. Longer series keep more, which leaves the curves of one chart equally dense.
     """
-    if not max_points or any(points not in CHART_POINTS for points in max_points):
-        raise ValueError(f"max_points must lie in {CHART_POINTS[0]} to {CHART_POINTS[-1]}")
+    if not max_points or min(max_points) < LEAST_CHART_POINTS:
+        raise ValueError(f"max_points must be at least {LEAST_CHART_POINTS}")
     sliced = with_time_slice(rows, slice_span(step))
-    offsets, total = measure(
-        slice_offsets(sliced, ["symbol"]),
-        rows=f"sum({ROWS_INSIDE})",
-        symbols=f"count_if({ROWS_BEFORE} = 0)",
-    )
-    average_length = total["rows"] // total["symbols"] if total["symbols"] else 0
+    offsets, strides = _with_strides(slice_offsets(sliced, ["symbol"]), max_points)
     levels = [
-        F.struct(
-            F.lit(points).alias("max_points"),
-            F.lit(max(1, average_length // points)).cast("long").alias("stride"),
-        )
-        for points in max_points
+        F.struct(F.lit(points).alias("max_points"), F.lit(stride).cast("long").alias("stride"))
+        for points, stride in zip(max_points, strides, strict=True)
     ]
     return (
         number_slices(sliced, offsets, ["symbol"])
@@ -154,6 +160,86 @@ def downsample(
     )
 
 
+@dataclass(frozen=True)
+class Curves:
+    """Any table seen as series in time, for charts.
+
+    The column ``series`` tells the series apart, as text; without it the table is one series. A
+    date in the column ``time`` counts as its UTC midnight. ``only``, ``start`` and ``end`` choose
+    series and a period, both of its ends included.
+    """
+
+    rows: DataFrame
+    series: str | None = "symbol"
+    time: str = "ts"
+    only: Sequence[object] = ()
+    start: datetime | None = None
+    end: datetime | None = None
+
+    def bounds(self) -> DataFrame:
+        """Per ``series``, its rows and its first and last time, null if there is no such column."""
+        return (
+            self._chosen([])
+            .groupBy("series")
+            .agg(
+                F.count("*").alias("n_rows"),
+                F.min("point_ts").alias("first_ts"),
+                F.max("point_ts").alias("last_ts"),
+            )
+        )
+
+    def points(self, measures: Sequence[str], max_points: int = 2_000) -> DataFrame:
+        """Every ``stride``-th row of each series, with its ``point_no`` and the series' ``bounds``.
+
+        Rows are ordered by time and then by the measures, null last. The stride is that of
+        ``downsample``. Unknown measures are ignored, and an unknown time column gives no points.
+        """
+        if max_points < 1:
+            raise ValueError("max_points must be at least 1")
+        known = [name for name in dict.fromkeys(measures) if name in self.rows.columns]
+        chosen = self._chosen(known).where(F.lit(self.time in self.rows.columns))
+        values = chosen.columns[2:]
+        order = list(map(F.asc_nulls_last, ["point_ts", *values]))
+        # Any number of rows may share a time, so equal ones are counted and the rest cut by ranges.
+        tallies = chosen.groupBy(*chosen.columns).agg(F.count("*").alias("_n"))
+        sliced = with_range_slice(tallies.withColumn("_key", F.struct("series")), ["_key", *order])
+        offsets = slice_offsets(sliced, ["_key"], F.col("_n"))
+        offsets, (stride,) = _with_strides(offsets, [max_points])
+        bounds = sliced.groupBy("_key").agg(
+            F.min("point_ts").alias("first_ts"), F.max("point_ts").alias("last_ts")
+        )
+        so_far = F.sum("_n").over(within_slice(["_key"], *order))
+        first, last = F.expr(f"(_last - _n) DIV {stride} + 1"), F.expr(f"_last DIV {stride}")
+        return (
+            sliced.join(offsets.hint("shuffle_hash"), ["_key", SLICE])
+            .withColumn("_last", F.col(ROWS_BEFORE) + so_far)
+            .where(first <= last)
+            .withColumn("_nth", F.explode(F.sequence(first, last)))
+            .join(bounds, "_key")
+            .select(
+                "series",
+                (F.col("_nth") * stride).alias("point_no"),
+                "point_ts",
+                *(F.col(value).alias(name) for value, name in zip(values, known, strict=True)),
+                F.lit(stride).cast("long").alias("stride"),
+                F.col(ROWS_TOTAL).alias("n_rows"),
+                "first_ts",
+                "last_ts",
+            )
+        )
+
+    def _chosen(self, measures: Sequence[str]) -> DataFrame:
+        rows, time = self.rows, instant(None)
+        if self.time in rows.columns:
+            rows = select_series(rows, (), self.start, self.end, time=quoted(self.time))
+            time = column(self.time).try_cast("timestamp")
+        series = column(self.series) if self.series else F.lit(WHOLE_SERIES)
+        if self.only:
+            rows = rows.where(series.isin(*self.only))
+        values = (column(name).alias(f"_value_{at}") for at, name in enumerate(measures))
+        return rows.select(series.cast("string").alias("series"), time.alias("point_ts"), *values)
+
+
 def rebase(rows: DataFrame, measures: Sequence[str], level: float = 100.0) -> DataFrame:
     """Add ``<measure>_rebased``: the series scaled so that its first usable value is ``level``.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,8 +22,8 @@ NDVI_EPSILON = 1e-6
 IMAGE_KEY = ("area_id", "scene_date")
 PIXEL_KEY = (*IMAGE_KEY, "y", "x")
 
-# Means that agree to this many places are tied; further digits depend on the order of summing.
-_TIE_PLACES = 12
+# An index is summed in parts of this many bits each, so that billions add up without rounding.
+_PART_BITS, _PARTS = 22, 3
 
 
 def _is_clear(max_cloud_cover: float) -> Column:
@@ -67,10 +68,17 @@ def daily_ndvi(
     return first_per_key(tiles, PIXEL_KEY, ["scene_id"])
 
 
+def _exact_mean(value: Column) -> Column:
+    """A mean that does not depend on the order of summing, so that equal images tie."""
+    scales = [2.0 ** (_PART_BITS * part) for part in range(1, _PARTS + 1)]
+    rounded = [F.lit(0.0), *(F.rint(value * scale) / scale for scale in scales)]
+    return sum(F.avg(finer - coarser) for finer, coarser in pairwise(reversed(rounded)))
+
+
 def image_means(ndvi: DataFrame) -> DataFrame:
     """Per area and date, the mean and number of the visible pixels; null and 0 if there is none."""
     return ndvi.groupBy(*IMAGE_KEY).agg(
-        F.avg("ndvi").alias("ndvi"), F.count("ndvi").alias("n_pixels")
+        _exact_mean(F.col("ndvi")).alias("ndvi"), F.count("ndvi").alias("n_pixels")
     )
 
 
@@ -81,7 +89,7 @@ def _first_of_year(*order: Column) -> Column:
 
 
 def _is_greenest() -> Column:
-    return _first_of_year(F.round(F.coalesce("ndvi", F.lit(-1.0)), _TIE_PLACES).desc())
+    return _first_of_year(F.coalesce("ndvi", F.lit(-1.0)).desc())
 
 
 def vegetation_curve(ndvi: DataFrame) -> DataFrame:

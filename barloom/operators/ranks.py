@@ -12,26 +12,21 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.values import ColumnOrName
 from barloom.operators.slices import (
     ROWS_BEFORE,
     ROWS_INSIDE,
     ROWS_TOTAL,
     SLICE,
     slice_offsets,
+    with_range_slice,
     within_slice,
 )
-from barloom.session import broadcast_if_small, materialise
+from barloom.session import broadcast_if_small
 
 # Maps the size of a group to a rank in it, counted from 1.
 RankRule = Callable[[Column], Column]
 
 
-def _range_slices(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
-    # Range bounds come from a sample, so they are frozen before two plans depend on them.
-    return materialise(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
-
-
 def values_at_ranks(
     rows: DataFrame, keys: Sequence[str], value: str, ranks: Mapping[str, RankRule]
 ) -> DataFrame:
@@ -39,7 +34,7 @@ def values_at_ranks(
     tallies = (
         rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_n"))
     )
-    sliced = _range_slices(tallies, [*keys, value])
+    sliced = with_range_slice(tallies, [*keys, value])
     wanted = {name: rule(F.col(ROWS_TOTAL)) - F.col(ROWS_BEFORE) for name, rule in ranks.items()}
     holders = slice_offsets(sliced, keys, F.col("_n")).where(
         F.exists(F.array(*wanted.values()), lambda rank: rank.between(1, F.col(ROWS_INSIDE)))
@@ -81,7 +76,7 @@ def rows_between_ranks(
     rows: DataFrame, order: Sequence[Column], first: int, last: int
 ) -> DataFrame:
     """The rows at positions ``first`` to ``last`` of the sorted table, with their ``row_no``."""
-    sliced = _range_slices(rows, order)
+    sliced = with_range_slice(rows, order)
     before = F.col(ROWS_BEFORE)
     holders = slice_offsets(sliced, []).where(
         (before < last) & (before + F.col(ROWS_INSIDE) >= first)

@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, DataType, StructField, StructType
+from pyspark.sql.types import AtomicType, DataType, NullType, StructField, StructType
 
 from barloom.functions.time import instant
 from barloom.functions.values import quoted
@@ -31,6 +31,34 @@ def _type_sql(kind: DataType) -> str:
     return StructType([StructField("nested", kind)]).toDDL().removeprefix("nested ")
 
 
+class SchemaConflictError(TypeError):
+    """A write would change the type of a stored column."""
+
+
+def _typed(schema: StructType) -> list[StructField]:
+    """The fields but those of bare nulls, which fit any column."""
+    return [field for field in schema.toNullable() if not isinstance(field.dataType, NullType)]
+
+
+def refuse_type_changes(stored: StructType, incoming: StructType) -> None:
+    """Raise if a column of both differs in type, or in the case of its name."""
+    known = {field.name.lower(): field for field in stored}
+    for field in _typed(incoming):
+        kept = known.get(field.name.lower(), field)
+        if kept.simpleString() != field.simpleString():
+            raise SchemaConflictError(
+                f"the column {kept.name!r} is stored as {kept.dataType.simpleString()}, "
+                f"but the write has {field.name!r} as {field.dataType.simpleString()}"
+            )
+
+
+def widened(stored: StructType, incoming: StructType) -> StructType:
+    """The stored columns followed by the new ones; a change to a stored one is refused."""
+    refuse_type_changes(stored, incoming)
+    added = (field for field in _typed(incoming) if field.name not in stored.names)
+    return StructType([*stored, *(StructField(field.name, field.dataType) for field in added)])
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty frame that the optimiser knows to be empty, so joins with it cost nothing."""
     return conform(spark.range(0).select(), schema).limit(0)

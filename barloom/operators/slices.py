@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from barloom.functions.time import floor_time
 from barloom.functions.values import ColumnOrName
+from barloom.session import counted, is_few, materialise
 
 SLICE = "_slice"
 BORROWED = "_borrowed"
@@ -37,6 +38,19 @@ def with_time_slice(rows: DataFrame, span: timedelta, time: str = "ts") -> DataF
     return rows.withColumn(SLICE, F.unix_micros(floor_time(time, span)))
 
 
+def with_range_slice(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    """Add ``SLICE``, which numbers ranges of ``order`` that hold about equally many rows.
+
+    Unlike periods, they stay even however the rows crowd together in time. The rows are
+    materialised.
+    """
+    rows, _ = counted(rows)
+    if is_few(rows):
+        return rows.withColumn(SLICE, F.lit(0))
+    # Range bounds come from a sample, so they are frozen before two plans depend on them.
+    return materialise(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
+
+
 def within_slice(keys: Sequence[str], *order: ColumnOrName) -> WindowSpec:
     """The ordered window over one slice of one series."""
     return Window.partitionBy(*keys, SLICE).orderBy(*order)

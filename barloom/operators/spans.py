@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
+import math
 from datetime import datetime
-from functools import cached_property
+from functools import reduce
+from itertools import groupby
+from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.time import from_micros, instant
+from barloom.functions.time import HOUR, from_micros, instant
 from barloom.functions.values import quoted
-from barloom.session import MAX_BROADCAST_BYTES, measure, size_in_bytes
+from barloom.session import broadcast_if_small
 
-# Up to this many spans are fetched, to open just their folders. More are treated as one.
-MAX_LISTED_SPANS = 2_000
+# This many spans, those that reach back furthest, are pushed down to scans by their symbols. All
+# others start later, and one bound on the time covers them.
+NAMED_SPANS = 5_000
+# Spans share the bounds of a scan if they reach back about as far, within this factor.
+_REACH_FACTOR = 16
 
 
 class Span(NamedTuple):
@@ -25,47 +32,69 @@ class Span(NamedTuple):
     end: datetime | None = None
 
 
+def _hull(spans: list[Span]) -> Span:
+    starts, ends = [span.start for span in spans], [span.end for span in spans]
+    start = None if None in starts else min(starts, default=None)
+    return Span(None, start, None if None in ends else max(ends, default=None))
+
+
+def _covering(spans: list[Span]) -> Column:
+    """A test that Parquet can apply to its statistics, and that all rows of these spans pass."""
+    test, (_, start, end) = F.lit(True), _hull(spans)
+    if all(span.symbol is not None for span in spans):
+        symbols = ", ".join(f"string(X'{span.symbol.encode().hex()}')" for span in spans)
+        test &= F.expr(f"symbol IN ({symbols})")
+    if start is not None:
+        test &= F.col("ts") >= instant(start)
+    if end is not None:
+        test &= F.col("ts") < instant(end)
+    return test
+
+
 class Spans:
     """One half-open period per symbol, as rows of ``symbol``, ``start`` and ``end``.
 
-    A null bound is open. The rows are computed and measured once, so that every use can push
-    the overall bounds down to a scan and knows whether the rows are small enough to broadcast.
+    A null bound is open. Spans are grouped by how far back they reach, and each group is pushed
+    down with its own symbols and bounds. A new or dormant symbol therefore does not make a scan
+    read the history of the others.
     """
 
     def __init__(self, rows: DataFrame):
-        self.rows, found = measure(
-            rows,
-            count="count(*)",
-            size=size_in_bytes(rows),
-            start="if(every(start IS NOT NULL), unix_micros(min(start)), NULL)",
-            end="if(every(end IS NOT NULL), unix_micros(max(end)), NULL)",
+        rows = rows.where("symbol IS NOT NULL")
+        furthest = rows.orderBy(F.asc_nulls_first("start")).limit(NAMED_SPANS + 1).toArrow()
+        bounds = (
+            map(from_micros, furthest[bound].cast(pa.int64()).to_pylist())
+            for bound in ("start", "end")
         )
-        self.count: int = found["count"]
-        self._is_small = found["size"] <= MAX_BROADCAST_BYTES
-        self.start, self.end = from_micros(found["start"]), from_micros(found["end"])
-
-    @cached_property
-    def listed(self) -> list[Span]:
-        """Each span if there are few, or else a single one that covers them all."""
-        if self.count > MAX_LISTED_SPANS:
-            return [Span(None, self.start, self.end)]
-        rows = self.rows.selectExpr("symbol", "unix_micros(start)", "unix_micros(end)")
-        return [Span(symbol, *map(from_micros, bounds)) for symbol, *bounds in rows.collect()]
+        # By rising start; if there are too many to name, the last stands for all the rest.
+        self.listed = list(map(Span, furthest["symbol"].to_pylist(), *bounds))
+        self.all_named = len(furthest) <= NAMED_SPANS
+        if self.all_named:
+            self.rows = rows.sparkSession.createDataFrame(furthest, rows.schema.toNullable())
+            self._lookup = F.broadcast(self.rows)
+        else:
+            self.listed[-1] = Span(start=self.listed[-1].start)
+            self.rows = self._lookup = broadcast_if_small(rows)
+        _, self.start, self.end = _hull(self.listed)
+
+    def __bool__(self) -> bool:
+        return bool(self.listed)
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """The rows whose symbol has a span, with ``_start``, ``_end`` and its other columns."""
-        bounds = self.rows.withColumnsRenamed({"start": "_start", "end": "_end"})
-        if self.count == 0:
-            bounds = bounds.limit(0)
-        elif self._is_small:
-            bounds = F.broadcast(bounds)
-        return rows.join(bounds, "symbol")
+        bounds = self._lookup.withColumnsRenamed({"start": "_start", "end": "_end"})
+        return rows.join(bounds if self else bounds.limit(0), "symbol")
 
     def clip(self, rows: DataFrame) -> DataFrame:
         """The rows whose ``ts`` lies in their symbol's span."""
-        if self.start is not None:
-            rows = rows.where(F.col("ts") >= instant(self.start))
-        if self.end is not None:
-            rows = rows.where(F.col("ts") < instant(self.end))
+        groups = [list(alike) for _, alike in groupby(self.listed, self._reach)]
+        covered = rows.where(reduce(or_, map(_covering, groups), F.lit(False)))
+        if self.all_named and len({span[1:] for span in self.listed}) == len(groups):
+            return covered
         inside = "(_start IS NULL OR ts >= _start) AND (_end IS NULL OR ts < _end)"
-        return self.attach(rows).where(inside).selectExpr(*map(quoted, rows.columns))
+        return self.attach(covered).where(inside).selectExpr(*map(quoted, rows.columns))
+
+    def _reach(self, span: Span) -> int | None:
+        if span.start is None:
+            return None
+        return math.floor(math.log(1 + (self.listed[-1].start - span.start) / HOUR, _REACH_FACTOR))

@@ -8,14 +8,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.operators import imagery, land_cover, seasons
+from barloom.operators.dedupe import union_all
 from barloom.plans import vegetation
-from barloom.plans.refresh import describe_tables
+from barloom.plans.ingest import report_unreadable
+from barloom.plans.refresh import describe_table
 from barloom.session import in_parallel, materialise
-from barloom.sources import crops
+from barloom.sources import crops, rasters
 from barloom.sources.landing import Landing
 from barloom.storage import Lake, catalog
 
 
+def load_land_cover(lake: Lake, files: DataFrame, areas: DataFrame) -> None:
+    """Store the class of every area's pixels from yearly raster tiles, and report broken tiles."""
+    pixels = rasters.read_land_cover(files, areas)
+    first_day = F.make_date("crop_year", F.lit(1), F.lit(1))
+    table = lake.table(catalog.SILVER_LAND_COVER)
+    table.insert_new(materialise(pixels.withColumn("first_day", first_day)))
+    report_unreadable(lake, table.spec.name, rasters.decode_tiles(files))
+
+
+def stored_curve(lake: Lake) -> DataFrame:
+    """The current curves.
+
+    A date without visible pixels is no part of them. It is stored all the same, so that it can
+    replace the point of a date that a late tile has obscured.
+    """
+    return lake.read(catalog.SILVER_VEGETATION).where(F.col("n_pixels") > 0)
+
+
+def stored_crop_curve(lake: Lake) -> DataFrame:
+    """The current crop curves, likewise without the dates on which none of the crop is visible."""
+    return lake.read(catalog.GOLD_CROP_CURVES).where(F.col("ndvi_crop").isNotNull())
+
+
 def refresh_crops(landing: Landing, lake: Lake) -> DataFrame:
     """Rebuild the crop tables from all landed imagery, and report what each holds afterwards.
 
@@ -42,4 +67,8 @@ def refresh_crops(landing: Landing, lake: Lake) -> DataFrame:
     }
     writes = (partial(lake.table(spec).upsert, rows) for spec, rows in contents.items())
     in_parallel(lake.spark, *writes)
-    return describe_tables(lake, {spec.name: spec for spec in contents})
+    curves = {
+        catalog.SILVER_VEGETATION: stored_curve(lake),
+        catalog.GOLD_CROP_CURVES: stored_crop_curve(lake),
+    }
+    return union_all([describe_table(lake, spec.name, spec, curves.get(spec)) for spec in contents])

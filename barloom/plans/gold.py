@@ -10,15 +10,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.features import Feature, add_features, lookback_of
-from barloom.functions.time import DAY, Timeframe, elapsed_millis, instant, shift
+from barloom.features.first_bar import IS_FIRST, FirstBar
+from barloom.functions.time import DAY, MINUTE, Timeframe, elapsed_millis, instant, shift
 from barloom.operators.bars import closed_bars, in_closed_bars, resample
+from barloom.operators.dedupe import union_all
 from barloom.operators.explore import select_series
 from barloom.operators.spans import Spans
-from barloom.session import counted, materialise
+from barloom.session import broadcast_if_small, counted, materialise
 from barloom.storage import Lake, Table, TableSpec, catalog
 
 # Adds columns to the bars of all symbols. It runs anew for every build, and so for every live
-# micro-batch, and must keep the columns that it is given.
+# micro-batch, and must keep the columns that it is given. Those that it adds with a leading
+# underscore serve the features and are not stored.
 Transform = Callable[[DataFrame], DataFrame]
 
 
@@ -27,7 +30,8 @@ class Strategy:
     """What a gold table holds. The same definition serves batch rebuilds and live jobs.
 
     It covers the chosen ``symbols`` of its source, or all of them. Live jobs also write the
-    ``published`` measures of each new bar to the strategy's JSON feed.
+    ``published`` measures of each new bar to the strategy's JSON feed. ``overlays`` are the tables
+    that the transform reads, which a job can then keep current.
     """
 
     name: str
@@ -37,6 +41,7 @@ class Strategy:
     transform: Transform | None = None
     published: Sequence[str] = ()
     symbols: Sequence[str] = ()
+    overlays: Sequence[TableSpec] = ()
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "timeframe", Timeframe(self.timeframe))
@@ -52,11 +57,15 @@ class Strategy:
 
     def enrich(self, bars: DataFrame, stored: DataFrame | None = None) -> DataFrame:
         """Run the transform and then the features, continuing from ``stored`` bars if given."""
+        given = bars.columns
         if self.transform:
             bars = self.transform(materialise(bars))
-        if not self.features:
-            return bars
-        return add_features(bars, self.features, step=self.timeframe.length, stored=stored)
+        working = [name for name in bars.columns if name.startswith("_") and name not in given]
+        if self.features:
+            features = [*self.features, FirstBar()]
+            bars = add_features(bars, features, step=self.timeframe.length, stored=stored)
+            bars = bars.withColumn(IS_FIRST, F.col(IS_FIRST) == 1)
+        return bars.drop(*working)
 
 
 def stamp_bars(bars: DataFrame, timeframe: Timeframe, built_at: Column, live: Column) -> DataFrame:
@@ -79,13 +88,33 @@ def gold_bars(minutes: DataFrame, strategy: Strategy, clock: datetime) -> DataFr
 
 
 def rebuild_gold(lake: Lake, strategy: Strategy, clock: datetime) -> Table:
-    """Rebuild a gold table from all of its silver source, replacing the bars that match."""
+    """Rebuild a gold table from all of its silver source, replacing the bars that have changed."""
     source, table = lake.table(strategy.source), lake.table(strategy.gold)
     if source.exists():
-        table.upsert(gold_bars(source.scan(strategy.symbols), strategy, clock))
+        bars = gold_bars(source.scan(strategy.symbols), strategy, clock)
+        table.upsert(bars, ignoring=["ingested_at"])
     return table
 
 
+def rebuild_to_last_minute(lake: Lake, strategy: Strategy) -> None:
+    """Rebuild a gold table as far as a live job would have come, whatever the clock says.
+
+    That is each symbol's bars whose last minute its silver has reached, and any later one that is
+    built already. They are stamped with the time at which the symbol's silver was last added to.
+    """
+    source, table = lake.table(strategy.source), lake.table(strategy.gold)
+    if not source.exists():
+        return
+    timeframe, minutes = strategy.timeframe, source.scan(strategy.symbols)
+    reached = minutes.withColumn("end", timeframe.start(shift("ts", MINUTE)))
+    built = table.scan(strategy.symbols).select("symbol", timeframe.end("ts").alias("end"))
+    ends = union_all([reached, built]).groupBy("symbol")
+    ends = ends.agg(F.max("end").alias("_end"), F.max("ingested_at").alias("_built_at"))
+    bars = resample(minutes, timeframe).join(broadcast_if_small(ends), "symbol").where("ts < _end")
+    stamped = stamp_bars(bars, timeframe, F.col("_built_at"), live=F.lit(False))
+    table.upsert(strategy.enrich(stamped.drop("_end", "_built_at")), ignoring=["ingested_at"])
+
+
 def stored_tail(lake: Lake, strategy: Strategy, ends: DataFrame) -> DataFrame | None:
     """For each ``symbol``, the last gold bars before its ``end`` that continuing it takes."""
     table = lake.table(strategy.gold)
@@ -94,7 +123,8 @@ def stored_tail(lake: Lake, strategy: Strategy, ends: DataFrame) -> DataFrame |
     n = max(lookback_of(strategy.features), 1)
     # Room for a long weekend and for thin trading; other symbols are looked up further back.
     usual_reach = 2 * n * strategy.timeframe.length + 4 * DAY
-    return table.latest(n, Spans(ends.withColumn("start", shift("end", -usual_reach))))
+    spans = Spans(ends.withColumn("start", shift("end", -usual_reach)))
+    return table.latest(n, spans, is_first=IS_FIRST)
 
 
 def continue_bars(lake: Lake, strategy: Strategy, bars: DataFrame) -> DataFrame | None:

@@ -4,47 +4,82 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.time import utc
 from barloom.operators.dedupe import union_all
 from barloom.plans.feeds import decode_gas_history
-from barloom.sources import broker, crops, datafeed, exchange, gas, macro, weather
+from barloom.sources import broker, crops, datafeed, exchange, gas, macro, rasters, weather
 from barloom.sources.landing import Landing
 
 
-def landing_health(landing: Landing, clock: datetime) -> DataFrame:
-    """Per source that the lake loads: its payloads, the unreadable ones, and the last of each kind.
+def _named_sources() -> dict[str, tuple[str, Column]]:
+    """Per table of payloads: its id column, and the source that a row says it is from."""
+    path, vendor, feed = F.col("file_path"), F.col("vendor"), F.col("feed")
+    by_path = (
+        F.when(path.rlike("(^|/)klines/"), "exchange_archives")
+        .when(path.rlike("(^|/)datafeed/"), datafeed.VENDOR)
+        .when(path.rlike("(^|/)land_cover/"), "land_cover")
+        .otherwise("other_files")
+    )
+    by_vendor = F.when(vendor == exchange.VENDOR, "exchange_pages").otherwise(vendor)
+    by_feed = F.when(feed == gas.HOURLY_HISTORY.feed, "gas_history").otherwise(feed)
+    return {
+        "price_files": ("file_id", by_path),
+        "price_pages": ("page_id", by_vendor),
+        "feed_responses": ("response_id", by_feed),
+        "kline_messages": ("message_id", F.lit("exchange_push")),
+        "gas_snapshots": ("snapshot_id", F.lit("gas_snapshots")),
+    }
 
-    Payloads that no job would load, such as those of unlisted codes, are not counted.
-    """
+
+def _decoded(landing: Landing, clock: datetime) -> dict[str, list[DataFrame]]:
+    """Per table of payloads, the output of every decoder that reads it."""
     files, pages = landing.read("price_files"), landing.read("price_pages")
     instruments, responses = landing.read("instruments"), landing.read("feed_responses")
-    sources = {
-        "exchange_archives": exchange.decode_archives(files),
-        "exchange_pages": exchange.decode_pages(pages),
-        "exchange_push": exchange.decode_messages(landing.read("kline_messages")),
-        "broker": broker.decode_pages(pages, instruments),
-        "datafeed": datafeed.decode_sides(datafeed.day_files(files, instruments)),
-        "macro": macro.decode_releases(responses),
-        "weather": weather.decode_days(responses),
-        "acreage": crops.decode_acreage(responses, last_year=utc(clock).year),
-        "gas_history": decode_gas_history(responses, clock),
-        "gas_snapshots": gas.decode_snapshots(landing.read("gas_snapshots")),
+    return {
+        "price_files": [
+            exchange.decode_archives(files),
+            datafeed.decode_sides(datafeed.day_files(files, instruments)),
+            rasters.decode_tiles(files),
+        ],
+        "price_pages": [exchange.decode_pages(pages), broker.decode_pages(pages, instruments)],
+        "feed_responses": [
+            macro.decode_releases(responses),
+            weather.decode_days(responses),
+            decode_gas_history(responses, clock),
+            gas.decode_candles(responses),
+            *(crops.decode_reports(responses, feed) for feed in crops.FEEDS),
+        ],
+        "kline_messages": [exchange.decode_messages(landing.read("kline_messages"))],
+        "gas_snapshots": [gas.decode_snapshots(landing.read("gas_snapshots"))],
     }
-    envelopes = [
-        decoded.select(F.lit(name).alias("source"), "payload_id", "ingested_at", "readable")
-        for name, decoded in sources.items()
-    ]
-    readable, received = F.col("readable"), F.col("ingested_at")
+
+
+def landing_health(landing: Landing, clock: datetime) -> DataFrame:
+    """Per source: its payloads, those unreadable or skipped, and when the last of a kind came.
+
+    Every landed payload counts, once however often it landed. It is skipped if no decoder takes it,
+    as with an unlisted code, a Saturday's file or an unknown feed.
+    """
+    sightings, decoded = [], _decoded(landing, clock)
+    for table, (id_column, source) in _named_sources().items():
+        landed = landing.read(table).select(
+            F.col(id_column).alias("payload_id"), source.alias("source"), "received_at"
+        )
+        verdicts = (rows.select("payload_id", "readable") for rows in decoded[table])
+        sightings.append(union_all([landed, *verdicts]).withColumn("table", F.lit(table)))
+
+    readable, received = F.col("readable"), F.col("received_at")
     return (
-        union_all(envelopes)
-        .distinct()
+        union_all(sightings)
+        .groupBy("table", "payload_id")
+        .agg(*(F.min(name).alias(name) for name in ("source", "received_at", "readable")))
         .groupBy("source")
         .agg(
             F.count("*").alias("n_payloads"),
             F.count_if(~readable).alias("n_unreadable"),
+            F.count_if(readable.isNull()).alias("n_skipped"),
             F.max(F.when(readable, received)).alias("last_readable_at"),
             F.max(F.when(~readable, received)).alias("last_unreadable_at"),
         )

@@ -10,12 +10,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.values import ColumnOrName
+from barloom.functions.values import ColumnOrName, column
 from barloom.operators.cleaning import clean
 from barloom.operators.dedupe import SERIES_KEY, first_arrival, first_per_key
 from barloom.operators.schema import conform, with_ingested_at
-from barloom.session import counted, in_parallel, materialise, measure
-from barloom.sources.payloads import first_records_and_failures, unreadable, usable
+from barloom.operators.spans import Span
+from barloom.session import counted, gathered, in_parallel, materialise, measure
+from barloom.sources.payloads import N_UNREADABLE, first_records_and_failures, unreadable, usable
 from barloom.storage import Lake, Table, TableSpec, catalog
 
 log = logging.getLogger(__name__)
@@ -32,16 +33,23 @@ def store_silver(lake: Lake, rows: DataFrame, silver: TableSpec) -> DataFrame:
 
 
 def store(
-    lake: Lake, rows: DataFrame, bronze: TableSpec, silver: TableSpec | None = None
+    lake: Lake,
+    rows: DataFrame,
+    bronze: TableSpec,
+    silver: TableSpec | None = None,
+    *,
+    period: Span | None = None,
 ) -> DataFrame:
     """Insert rows that are unique by key into bronze as they are, and cleaned into silver.
 
     Each table takes what it lacks, so a run that stopped between the two is completed by the next.
-    ``rows`` are read several times and should be cheap to compute. Returns those new to bronze.
+    ``rows`` are read several times and should be cheap to compute; pass their ``period`` if it has
+    been measured. Returns those new to bronze.
     """
-    writes = [lambda: lake.table(bronze).insert_new(rows)]
+    writes = [lambda: lake.table(bronze).insert_new(rows, period=period)]
     if silver:
-        writes.append(lambda: store_silver(lake, rows, silver))
+        cleaned = _as_silver(rows, silver)
+        writes.append(lambda: lake.table(silver).insert_new(cleaned, period=period))
     return in_parallel(lake.spark, *writes)[0]
 
 
@@ -81,13 +89,11 @@ def load_payloads(
     lake: Lake, decoded: DataFrame, bronze: TableSpec, silver: TableSpec | None = None
 ) -> DataFrame:
     """Store the first record of each key from a decoder, and report the unreadable payloads."""
-    kept = materialise(first_records_and_failures(decoded, bronze.keys))
-    inserted, _ = in_parallel(
-        lake.spark,
-        lambda: store(lake, usable(kept, bronze.keys), bronze, silver),
-        lambda: report_unreadable(lake, bronze.name, kept),
-    )
-    return inserted
+    kept, found = gathered(first_records_and_failures(decoded, bronze.keys), failures=N_UNREADABLE)
+    writes = [lambda: store(lake, usable(kept, bronze.keys), bronze, silver)]
+    if found["failures"]:
+        writes.append(lambda: report_unreadable(lake, bronze.name, kept))
+    return in_parallel(lake.spark, *writes)[0]
 
 
 def ingest_source(
@@ -101,20 +107,24 @@ def ingest_source(
     """Run any series through bronze and silver under the table name ``name``; return the silver.
 
     The rows need a ``symbol`` and a ``ts``. Their other columns become the table's, and the doubles
-    among them are cleaned. Of repeated keys, the row that sorts first by ``first_by`` is kept.
+    among them are cleaned. A later load may add columns, but not change the type of one. Of
+    repeated keys, the row that sorts first by ``first_by`` is kept; nulls sort last.
     """
     if missing := [key for key in SERIES_KEY if key not in rows.columns]:
         raise ValueError(f"the source {name!r} lacks the columns {missing}")
     keyed = with_ingested_at(rows, clock).withColumns(
         {"symbol": F.col("symbol").cast("string"), "ts": F.col("ts").cast("timestamp")}
     )
+    order = [part for rank in map(column, first_by) for part in (rank.isNull(), rank)]
     unique, found = measure(
-        first_per_key(keyed, SERIES_KEY, first_by), keyless="count_if(symbol IS NULL OR ts IS NULL)"
+        first_per_key(keyed, SERIES_KEY, order), keyless="count_if(symbol IS NULL OR ts IS NULL)"
     )
     if found["keyless"]:
         raise ValueError(f"every row of the source {name!r} needs a symbol and a time")
 
-    bronze = TableSpec(catalog.BRONZE, name, unique.schema.toNullable().toDDL())
+    bronze = TableSpec(catalog.BRONZE, name)
     silver = replace(bronze, layer=catalog.SILVER)
+    # Cleaning can hide a change of type from silver, which must not take what bronze refuses.
+    lake.table(bronze).validate(unique)
     store(lake, unique, bronze, silver)
     return lake.table(silver)

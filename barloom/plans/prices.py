@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.time import DAY, MICROSECOND, MINUTE, Timeframe, instant, shift, utc
 from barloom.operators.cleaning import clean
+from barloom.operators.coverage import high_water_marks
+from barloom.operators.dedupe import first_arrival, union_all
 from barloom.operators.spans import Spans
 from barloom.operators.splice import price_offsets, splice
 from barloom.plans.ingest import (
@@ -25,8 +26,6 @@ from barloom.sources import broker, datafeed, exchange
 from barloom.sources.payloads import first_records_and_failures, usable
 from barloom.storage import Lake, Table, catalog
 
-VENDORS = (broker.VENDOR, datafeed.VENDOR)
-
 # How far back the broker serves minutes, and how much of that a start-up reads again.
 BROKER_HISTORY = timedelta(days=31)
 SYNC_WINDOW = timedelta(days=7)
@@ -65,6 +64,19 @@ def load_exchange_bars(lake: Lake, deliveries: DataFrame) -> None:
     load_deliveries(lake, deliveries, catalog.BRONZE_EXCHANGE, catalog.SILVER_EXCHANGE)
 
 
+def catch_up_exchange(lake: Lake, deliveries: DataFrame, clock: datetime) -> DataFrame:
+    """Continue every symbol of silver through the last closed minute; return where each now ends.
+
+    Older holes stay, and no new symbol is begun.
+    """
+    silver = lake.table(catalog.SILVER_EXCHANGE)
+    marks = materialise(high_water_marks(silver.read()))
+    spans = _spans_to_load(marks, clock, _last_closed_minute(clock))
+    missed = materialise(first_arrival(spans.clip(deliveries)).withColumn("filled", F.lit(True)))
+    store(lake, missed, catalog.BRONZE_EXCHANGE, catalog.SILVER_EXCHANGE)
+    return high_water_marks(union_all([marks.withColumnRenamed("last_ts", "ts"), missed]))
+
+
 def backfill_exchange(
     lake: Lake, files: DataFrame, pages: DataFrame, *, start: datetime, clock: datetime
 ) -> None:
@@ -155,22 +167,25 @@ def measure_offsets(
 ) -> DataFrame:
     """Measure each symbol's price offset between two vendors, and keep it for audit."""
     offsets = materialise(price_offsets(primary, secondary))
-    lake.table(catalog.VENDOR_OFFSETS).upsert(offsets.withColumn("measured_at", instant(clock)))
+    stamped = offsets.withColumn("measured_at", instant(clock))
+    # The last digits of a mean depend on the order of summing.
+    lake.table(catalog.VENDOR_OFFSETS).upsert(stamped, ignoring=["mean_offset"])
     return offsets
 
 
-def splice_vendors(lake: Lake, clock: datetime) -> None:
-    """Extend the spliced silver history from the bronze tables of the broker and the datafeed."""
+def splice_vendors(lake: Lake, clock: datetime) -> DataFrame:
+    """Extend the spliced silver history from the bronze tables of the broker and the datafeed.
+
+    Offsets are measured anew over all bronze rows, but stored minutes keep the one that they were
+    spliced with. Returns the minutes inserted.
+    """
     primary, secondary = lake.read(catalog.BRONZE_BROKER), lake.read(catalog.BRONZE_DATAFEED)
     offsets = measure_offsets(lake, primary, secondary, clock)
-    lake.table(catalog.SILVER_SPLICED).insert_new(splice(primary, secondary, offsets))
-
-
-def load_quote_bars(lake: Lake, deliveries: DataFrame, vendors: Sequence[str] = VENDORS) -> None:
-    """Store delivered mid bars in the bronze table of each of these vendors."""
+    return lake.table(catalog.SILVER_SPLICED).insert_new(splice(primary, secondary, offsets))
 
-    def load(vendor: str) -> None:
-        own = deliveries.where(F.col("vendor") == vendor).drop("vendor")
-        load_deliveries(lake, own, catalog.bronze_quotes(vendor))
 
-    in_parallel(lake.spark, *(partial(load, vendor) for vendor in vendors))
+def load_quote_bars(lake: Lake, deliveries: DataFrame, vendors: Sequence[str] = ()) -> None:
+    """Store delivered mid bars in the bronze tables of these vendors, or of all, in one write."""
+    if vendors:
+        deliveries = deliveries.where(F.col("vendor").isin(*vendors))
+    load_deliveries(lake, deliveries, catalog.BRONZE_QUOTES)

@@ -2,53 +2,92 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barloom.functions.time import Timeframe, instant, utc
 from barloom.operators.dedupe import union_all
 from barloom.plans import feeds, prices, strategies
-from barloom.plans.gold import rebuild_gold
+from barloom.plans.gold import Strategy, rebuild_gold, repair_gold
 from barloom.session import in_parallel
 from barloom.sources.landing import Landing
 from barloom.storage import Lake, TableSpec, catalog
+from barloom.streaming.runner import LiveJob
+
+_SILVER_JOBS = {
+    "silver_exchange_bars": catalog.SILVER_EXCHANGE,
+    "splice_vendor_history": catalog.SILVER_SPLICED,
+    "ingest_macro_releases": catalog.SILVER_MACRO,
+    "ingest_daily_weather": catalog.SILVER_WEATHER,
+    "ingest_planted_acreage": catalog.SILVER_ACREAGE,
+    "composite_gas": catalog.SILVER_GAS,
+}
+
+
+def _past_rows(clock: datetime) -> dict[TableSpec, Column]:
+    """Per table that a later step reads, the rows that a repair since ``clock`` takes as seen."""
+    received = F.col("ingested_at") < instant(clock)
+    overlaid = F.col("ts") < instant(Timeframe.H1.floor(clock))
+    return {
+        **dict.fromkeys([catalog.SILVER_EXCHANGE, catalog.SILVER_SPLICED], received),
+        **dict.fromkeys([catalog.SILVER_MACRO, catalog.SILVER_GAS], overlaid),
+        # Any new day or figure moves the drought baselines of all history.
+        **dict.fromkeys([catalog.SILVER_WEATHER, catalog.SILVER_ACREAGE], F.lit(True)),
+    }
+
+
+def _past_counts(lake: Lake, clock: datetime) -> dict[str, int]:
+    """The number of ``_past_rows``. As these tables only grow, equal numbers mean equal rows."""
+    names = [
+        lake.read(spec).where(is_past).select(F.lit(spec.name).alias("name"))
+        for spec, is_past in _past_rows(clock).items()
+    ]
+    return dict(union_all(names).groupBy("name").count().collect())
 
 
 def refresh_silver(landing: Landing, lake: Lake, clock: datetime) -> dict[str, TableSpec]:
-    """Load all sources side by side; return the silver table of each job."""
+    """Load all sources side by side; return the silver table of each job.
+
+    Of prices and snapshots, only the files that landed since the last refresh are read. The slow
+    feeds are decoded anew, because which of their rows count depends on the clock.
+    """
     responses = landing.read("feed_responses")
 
+    def load_new(name: str, load: Callable[[Lake, DataFrame], object]) -> None:
+        landed = landing.stream(name, in_pieces=False)
+        LiveJob(lake, f"refresh/{name}", landed, lambda rows, _: load(lake, rows)).catch_up()
+
     def quotes() -> None:
-        prices.load_quote_bars(lake, landing.read("quote_bars"))
+        load_new("quote_bars", prices.load_quote_bars)
         prices.splice_vendors(lake, clock)
 
     def fees() -> None:
-        feeds.build_composite_gas(lake, responses, landing.read("gas_snapshots"), clock=clock)
+        feeds.load_gas_history(lake, responses, clock=clock)
+        load_new("gas_snapshots", feeds.load_gas_snapshots)
+        feeds.roll_up_gas(lake, clock)
 
     in_parallel(
         lake.spark,
         quotes,
         fees,
-        lambda: prices.load_exchange_bars(lake, landing.read("exchange_bars")),
+        lambda: load_new("exchange_bars", prices.load_exchange_bars),
         lambda: feeds.load_macro(lake, responses, clock=clock),
         lambda: feeds.load_weather(lake, responses),
         lambda: feeds.load_acreage(lake, responses, clock=clock),
     )
-    return {
-        "silver_exchange_bars": catalog.SILVER_EXCHANGE,
-        "splice_vendor_history": catalog.SILVER_SPLICED,
-        "ingest_macro_releases": catalog.SILVER_MACRO,
-        "ingest_daily_weather": catalog.SILVER_WEATHER,
-        "ingest_planted_acreage": catalog.SILVER_ACREAGE,
-        "composite_gas": catalog.SILVER_GAS,
-    }
+    return dict(_SILVER_JOBS)
+
 
+def refresh_gold(lake: Lake, clock: datetime, *, rebuild: bool = False) -> dict[str, TableSpec]:
+    """Bring the five feature strategies up to the clock; return the gold table of each job.
 
-def refresh_gold(lake: Lake, clock: datetime) -> dict[str, TableSpec]:
-    """Rebuild the five feature strategies side by side; return the gold table of each job."""
+    A strategy is repaired from the last refresh on. It is rebuilt in full if there was none, if one
+    of its tables has since gained rows that are dated before it, or if ``rebuild`` says so.
+    """
     wanted = [
         strategies.momentum(),
         strategies.fx(),
@@ -56,28 +95,61 @@ def refresh_gold(lake: Lake, clock: datetime) -> dict[str, TableSpec]:
         strategies.gas_overlay(lake),
         strategies.crop_stress(lake),
     ]
-    in_parallel(lake.spark, *(partial(rebuild_gold, lake, strategy, clock) for strategy in wanted))
+    notes = lake.notes("refresh")
+    last = None if rebuild else notes.latest()
+    past = _past_counts(lake, utc(last["clock"])) if last else {}
+
+    def update(strategy: Strategy) -> None:
+        read = [spec.name for spec in (strategy.source, *strategy.overlays)]
+        same_past = last and all(past.get(name) == last["past"].get(name) for name in read)
+        if same_past and lake.table(strategy.gold).exists():
+            repair_gold(lake, strategy, utc(last["clock"]), clock)
+        else:
+            rebuild_gold(lake, strategy, clock)
+
+    note = {"clock": utc(clock).isoformat(), "past": _past_counts(lake, clock)}
+    in_parallel(lake.spark, *(partial(update, strategy) for strategy in wanted))
+    notes.record(note)
     return {f"gold_{strategy.name}": strategy.gold for strategy in wanted}
 
 
-def refresh_lake(landing: Landing, lake: Lake, clock: datetime) -> DataFrame:
+def refresh_lake(
+    landing: Landing, lake: Lake, clock: datetime, *, rebuild: bool = False
+) -> DataFrame:
     """Build bronze and silver, then gold, and report what each job's table holds afterwards.
 
     Every step takes only what its table lacks, so a stopped run is finished by running it again.
     """
-    return describe_tables(lake, refresh_silver(landing, lake, clock) | refresh_gold(lake, clock))
+    tables = refresh_silver(landing, lake, clock) | refresh_gold(lake, clock, rebuild=rebuild)
+    reports = (partial(describe_table, lake, job, spec) for job, spec in tables.items())
+    return union_all(in_parallel(lake.spark, *reports))
 
 
-def describe_tables(lake: Lake, tables: Mapping[str, TableSpec]) -> DataFrame:
-    """For the table of each job: its layer, row count and time range, measured by reading it."""
+def top_up_vendors(landing: Landing, lake: Lake, clock: datetime, *, start: datetime) -> DataFrame:
+    """Carry newly landed broker pages and datafeed files through the splice to the hourly fx gold.
 
-    def describe(job: str, spec: TableSpec) -> DataFrame:
-        return lake.read(spec).agg(
-            F.lit(job).alias("job"),
-            F.lit(spec.layer).alias("layer"),
-            F.count("*").alias("n_rows"),
-            F.min(spec.time).cast("timestamp").alias("first_ts"),
-            F.max(spec.time).cast("timestamp").alias("last_ts"),
-        )
-
-    return union_all(in_parallel(lake.spark, *(partial(describe, *job) for job in tables.items())))
+    Each vendor and symbol resumes after its last bronze minute; one that is new to the datafeed
+    begins at ``start``. Returns the minutes that this run added to the spliced silver table.
+    """
+    pages, files, codes = map(landing.read, ("price_pages", "price_files", "instruments"))
+    in_parallel(
+        lake.spark,
+        lambda: prices.backfill_broker(lake, pages, codes, clock=clock),
+        lambda: prices.backfill_datafeed(lake, files, codes, start=start, clock=clock),
+    )
+    added = prices.splice_vendors(lake, clock)
+    rebuild_gold(lake, strategies.fx(), clock)
+    return added
+
+
+def describe_table(
+    lake: Lake, job: str, spec: TableSpec, rows: DataFrame | None = None
+) -> DataFrame:
+    """The layer, row count and time range of a job's table, or of these ``rows`` of it."""
+    return (lake.read(spec) if rows is None else rows).agg(
+        F.lit(job).alias("job"),
+        F.lit(spec.layer).alias("layer"),
+        F.count("*").alias("n_rows"),
+        F.min(spec.time).cast("timestamp").alias("first_ts"),
+        F.max(spec.time).cast("timestamp").alias("last_ts"),
+    )

@@ -6,17 +6,20 @@ missing table reads as empty and gives null overlay columns.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barloom.features import Ema, Entropy, Skewness, Sma
 from barloom.features.stress import stress_index
 from barloom.functions.time import Timeframe
-from barloom.models.direction import DirectionSignal
+from barloom.models.direction import DirectionSignal, OwnDirectionSignal, with_own_model
 from barloom.operators.asof import overlay, overlay_as_known
 from barloom.operators.cleaning import PRICES
-from barloom.plans.gold import Strategy
-from barloom.plans.models import load_model
-from barloom.session import broadcast_if_small
+from barloom.plans.gold import Strategy, Transform
+from barloom.plans.models import load_model, load_models_by_symbol
+from barloom.session import broadcast_if_small, measure
 from barloom.storage import Lake, catalog
 
 MACRO_SERIES = "TERMSPREAD"
@@ -24,6 +27,7 @@ GAS_NETWORK = "MAIN"
 
 PRICE_AVERAGES = (Sma("close", 20), Ema("close", 20))
 _GAS_PRICES = {price: f"gas_{price}" for price in PRICES}
+_RATE_NAMES = {"columns": {"value": "rate"}, "time_as": "rate_ts", "age_as": "rate_age_hours"}
 
 
 def plain_bars(timeframe: Timeframe | str = "5m") -> Strategy:
@@ -41,19 +45,33 @@ def fx(timeframe: Timeframe | str = "1h") -> Strategy:
     return Strategy("fx", catalog.SILVER_SPLICED, timeframe, PRICE_AVERAGES)
 
 
+def _with_rate(name: str, timeframe: Timeframe | str, add_rate: Transform) -> Strategy:
+    features = (*PRICE_AVERAGES, Entropy("rate", 50), Skewness("rate", 50))
+    source, overlays = catalog.SILVER_SPLICED, [catalog.SILVER_MACRO]
+    return Strategy(name, source, timeframe, features, add_rate, overlays=overlays)
+
+
 def macro_overlay(
     lake: Lake, series: str = MACRO_SERIES, timeframe: Timeframe | str = "1h"
 ) -> Strategy:
     """Spliced bars with the latest released macro rate, its age, and its entropy and skewness."""
 
     def add_rate(bars: DataFrame) -> DataFrame:
-        releases = lake.read(catalog.SILVER_MACRO)
-        return overlay(
-            bars, releases, series, {"value": "rate"}, time_as="rate_ts", age_as="rate_age_hours"
-        )
+        return overlay(bars, lake.read(catalog.SILVER_MACRO), series, **_RATE_NAMES)
 
-    features = (*PRICE_AVERAGES, Entropy("rate", 50), Skewness("rate", 50))
-    return Strategy("macro_overlay", catalog.SILVER_SPLICED, timeframe, features, add_rate)
+    return _with_rate("macro_overlay", timeframe, add_rate)
+
+
+def known_macro(
+    lake: Lake, series: str = MACRO_SERIES, timeframe: Timeframe | str = "1h"
+) -> Strategy:
+    """For live jobs: ``macro_overlay`` from the releases received by a bar's ``built_at``."""
+
+    def add_rate(bars: DataFrame) -> DataFrame:
+        rated = overlay_as_known(bars, lake.read(catalog.SILVER_MACRO), series, **_RATE_NAMES)
+        return rated.withColumn("built_at", F.col("ingested_at"))
+
+    return _with_rate("known_macro", timeframe, add_rate)
 
 
 def gas_overlay(
@@ -65,7 +83,8 @@ def gas_overlay(
         candles = lake.table(catalog.SILVER_GAS).scan([network])
         return overlay(bars, candles, network, _GAS_PRICES, time_as="gas_ts")
 
-    return Strategy("gas_overlay", catalog.SILVER_EXCHANGE, timeframe, PRICE_AVERAGES, add_gas)
+    source, overlays = catalog.SILVER_EXCHANGE, [catalog.SILVER_GAS]
+    return Strategy("gas_overlay", source, timeframe, PRICE_AVERAGES, add_gas, overlays=overlays)
 
 
 def known_gas(
@@ -77,18 +96,20 @@ def known_gas(
         candles = lake.table(catalog.SILVER_GAS).scan([network])
         return overlay_as_known(bars, candles, network, _GAS_PRICES, time_as="gas_ts")
 
-    return Strategy("known_gas", catalog.SILVER_EXCHANGE, timeframe, transform=add_gas)
+    source, overlays = catalog.SILVER_EXCHANGE, [catalog.SILVER_GAS]
+    return Strategy("known_gas", source, timeframe, transform=add_gas, overlays=overlays)
 
 
 def crop_stress(lake: Lake) -> Strategy:
     """Daily spliced bars with that very day's national drought index and its average."""
+    source, overlays = catalog.SILVER_SPLICED, [catalog.SILVER_WEATHER, catalog.SILVER_ACREAGE]
 
     def add_index(bars: DataFrame) -> DataFrame:
-        index = stress_index(lake.read(catalog.SILVER_WEATHER), lake.read(catalog.SILVER_ACREAGE))
+        index = stress_index(*map(lake.read, overlays))
         return bars.join(broadcast_if_small(index), "ts", "left")
 
     features = (*PRICE_AVERAGES, Sma("stress_index", 30, "stress_sma_30"))
-    return Strategy("crop_stress", catalog.SILVER_SPLICED, Timeframe.D1, features, add_index)
+    return Strategy("crop_stress", source, Timeframe.D1, features, add_index, overlays=overlays)
 
 
 def ml_signal(lake: Lake, timeframe: Timeframe | str = "5m") -> Strategy:
@@ -96,3 +117,15 @@ def ml_signal(lake: Lake, timeframe: Timeframe | str = "5m") -> Strategy:
     signal = DirectionSignal(load_model(lake))
     published = ("close", *signal.outputs)
     return Strategy("ml_signal", catalog.SILVER_EXCHANGE, timeframe, [signal], published=published)
+
+
+def own_ml_signal(lake: Lake, timeframe: Timeframe | str = "5m") -> Strategy:
+    """Exchange bars scored by the latest saved model of their own symbol; null if it has none."""
+    models, found = measure(
+        load_models_by_symbol(lake).select("symbol", "intercept", "weights"),
+        version="hex(bit_xor(xxhash64(symbol, intercept, weights)))",
+    )
+    signal = OwnDirectionSignal(found["version"])
+    add_model = partial(with_own_model, models=broadcast_if_small(models))
+    source, published = catalog.SILVER_EXCHANGE, ("close", *signal.outputs)
+    return Strategy("own_ml_signal", source, timeframe, [signal], add_model, published)

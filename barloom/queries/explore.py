@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barloom.functions.time import Timeframe, utc
-from barloom.operators import explore
+from barloom.operators import explore, imagery
 from barloom.operators.arrivals import advancing, bar_closings, latency_summary
 from barloom.operators.bars import closed_bars
 from barloom.operators.cleaning import MEASURES
-from barloom.operators.dedupe import SERIES_KEY, union_by_priority
+from barloom.operators.dedupe import SERIES_KEY, union_all, union_by_priority
 from barloom.operators.profile import profile
 from barloom.plans import strategies
 from barloom.plans.health import landing_health
 from barloom.queries.inputs import CLOCK, both_vendors, exchange_minutes, lake_with
+from barloom.session import in_parallel, materialise
 from barloom.sources.exchange import decode_messages
 from barloom.sources.landing import Landing
 from barloom.sources.payloads import usable
@@ -73,7 +77,7 @@ def feed_latency_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per source, how many payloads landed, how many were unreadable, and when the last came."""
+    """Per source, how many payloads landed, were unreadable or skipped, and when the last came."""
     return landing_health(Landing(spark, data_dir), CLOCK)
 
 
@@ -99,6 +103,25 @@ def downsample_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore.downsample(closes, max_points=(2_000, 100))
 
 
+def chart_any_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart points and time bounds of three tables that have no symbol: curves, pixels, scenes."""
+    landing = Landing(spark, data_dir)
+    scenes = landing.read("scenes")
+    ndvi = materialise(imagery.daily_ndvi(landing.read("pixels"), scenes))
+
+    def points(name: str, curves: explore.Curves, measure: str) -> DataFrame:
+        thinned = curves.points([measure], max_points=100).withColumnRenamed(measure, "value")
+        return thinned.select(F.lit(name).alias("table_name"), "*")
+
+    by_area = partial(explore.Curves, series="area_id", time="scene_date")
+    requests = [
+        ("vegetation_curve", by_area(imagery.vegetation_curve(ndvi)), "ndvi"),
+        ("mosaic_daily_ndvi", by_area(ndvi), "ndvi"),
+        ("scenes", explore.Curves(scenes, series=None, time="acquired_at"), "cloud_cover"),
+    ]
+    return union_all(in_parallel(spark, *(partial(points, *request) for request in requests)))
+
+
 def rebase_to_100(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every symbol's close as an index that starts at 100."""
     rebased = explore.rebase(_minutes(spark, data_dir), ["close"])

@@ -3,6 +3,7 @@
 from barloom.queries.gold_sql import GOLD_MOMENTUM
 from barloom.queries.prices_sql import FIRST_QUOTES, SILVER_EXCHANGE_BARS, SPLICE_VENDOR_HISTORY
 from barloom.queries.sql_parts import MEASURES, SERIES
+from barloom.queries.vegetation_sql import MOSAIC_DAILY_NDVI, VEGETATION_CURVE
 
 SCAN_SERIES = f"""
     SELECT symbol, ts, close, volume FROM ({SILVER_EXCHANGE_BARS})
@@ -111,3 +112,27 @@ PIVOT_SYMBOLS = f"""
     SELECT * FROM {_PIVOT_SIDES[0]}
     FULL JOIN {_PIVOT_SIDES[1]} USING (ts) FULL JOIN {_PIVOT_SIDES[2]} USING (ts)
 """
+
+CHART_ANY_TABLE = f"""
+    WITH points AS (
+        SELECT 'vegetation_curve' AS table_name, area_id::VARCHAR AS series,
+               scene_date::TIMESTAMPTZ AS point_ts, ndvi AS value
+        FROM ({VEGETATION_CURVE})
+        UNION ALL
+        SELECT 'mosaic_daily_ndvi', area_id::VARCHAR, scene_date::TIMESTAMPTZ, ndvi
+        FROM ({MOSAIC_DAILY_NDVI})
+        UNION ALL
+        SELECT 'scenes', 'all', acquired_at, cloud_cover FROM scenes
+    ),
+    strides AS (
+        SELECT table_name, greatest(count(*) // count(DISTINCT series) // 100, 1) AS stride
+        FROM points GROUP BY table_name
+    )
+    SELECT table_name, series,
+           row_number() OVER (own ORDER BY point_ts, value NULLS LAST) AS point_no,
+           point_ts, value, stride, count(*) OVER own AS n_rows,
+           min(point_ts) OVER own AS first_ts, max(point_ts) OVER own AS last_ts
+    FROM points JOIN strides USING (table_name)
+    WINDOW own AS (PARTITION BY table_name, series)
+    QUALIFY point_no % stride = 0
+"""

@@ -7,10 +7,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.operators.dedupe import union_all
-from barloom.operators.schema import conform, no_rows
+from barloom.functions.time import instant, utc
+from barloom.operators.schema import conform
 from barloom.plans import strategies
-from barloom.plans.models import save_model
+from barloom.plans.crops import stored_curve
+from barloom.plans.models import save_model, train_models_by_symbol
+from barloom.plans.prices import load_quote_bars
 from barloom.queries.gold import (
     AVERAGES,
     END,
@@ -23,16 +25,16 @@ from barloom.queries.gold import (
     VOLUME,
     stored_bars,
 )
-from barloom.queries.inputs import CLOCK, lake_with, new_lake
+from barloom.queries.inputs import CLOCK, exchange_minutes, lake_with, new_lake
 from barloom.queries.models import SUPPLIED_MODEL
 from barloom.sources.landing import SCHEMAS, Landing
 from barloom.storage import catalog
 from barloom.streaming import ingest
 from barloom.streaming.emit import feed_of
 from barloom.streaming.gas import hourly_gas
-from barloom.streaming.jobs import live_gap_filler, live_strategies, pushed_candles
+from barloom.streaming.jobs import live_gap_filler, live_strategies, pushed_candles, slow_feeds
 from barloom.streaming.pushed import pushed_strategies
-from barloom.streaming.vegetation import curve_updater, stored_curve
+from barloom.streaming.vegetation import curve_updater
 
 
 def stream_ingest_candles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,14 +47,25 @@ def stream_ingest_candles(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_overlap_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vendor's bronze table, holding the first delivery of each polled minute."""
     lake = new_lake(spark)
-    landing = Landing(spark, data_dir)
-    ingest.quote_loader(lake, landing.stream("quote_bars")).catch_up()
-    tables = [
-        lake.read(catalog.bronze_quotes(vendor)).withColumn("vendor", F.lit(vendor))
-        for vendor in ingest.vendors_of(landing.read("quote_bars"))
-    ]
-    schema = SCHEMAS["quote_bars"]
-    return conform(union_all(tables), schema) if tables else no_rows(spark, schema)
+    ingest.quote_loader(lake, Landing(spark, data_dir).stream("quote_bars")).catch_up()
+    return conform(lake.read(catalog.BRONZE_QUOTES), SCHEMAS["quote_bars"])
+
+
+def compact_live_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bronze quotes after a week of daily saves and a compaction, with their files counted."""
+    lake, deliveries = new_lake(spark), Landing(spark, data_dir).read("quote_bars")
+    first_midnight, days = utc("2026-05-28"), 7
+    save = F.least(F.datediff("ingested_at", instant(first_midnight)) + 1, F.lit(days))
+    for number in range(days + 1):
+        load_quote_bars(lake, deliveries.where(F.greatest(save, F.lit(0)) == number))
+
+    table = lake.table(catalog.BRONZE_QUOTES)
+    before = table.file_count()
+    table.compact(128 << 20)
+    counts = {"files_before": before, "files_after": table.file_count()}
+    return conform(table.read(), SCHEMAS["quote_bars"]).withColumns(
+        {name: F.lit(count).cast("long") for name, count in counts.items()}
+    )
 
 
 def poll_gas_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,6 +137,24 @@ def live_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_bars(lake, strategy, END, PRICES, VOLUME, AVERAGES, LIVE)
 
 
+def live_start_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The momentum gold table of a job that stored nothing after 09:00 and restarts at 10:02."""
+    landing, lake, strategy = Landing(spark, data_dir), new_lake(spark), strategies.momentum()
+    before_the_outage = F.col("ingested_at") < instant("2026-06-03 09:00")
+    lake.table(strategy.source).insert_new(exchange_minutes(landing).where(before_the_outage))
+    live_strategies(landing, lake, strategy, catch_up_to=utc("2026-06-03 10:02")).catch_up()
+    return stored_bars(lake, strategy, PRICES, VOLUME, AVERAGES, LIVE)
+
+
+def live_models_per_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live five-minute bars, each scored by the saved model of its own symbol."""
+    landing, lake = Landing(spark, data_dir), new_lake(spark)
+    train_models_by_symbol(lake, exchange_minutes(landing), CLOCK)
+    strategy = strategies.own_ml_signal(lake)
+    live_strategies(landing, lake, strategy).catch_up()
+    return stored_bars(lake, strategy, PRICES, VOLUME, "ml_signal double", LIVE)
+
+
 def live_gas_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly gold table with fee candles, continued by the push feed."""
     landing = Landing(spark, data_dir)
@@ -159,6 +190,16 @@ def live_macro_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_bars(lake, strategy, PRICES, AVERAGES, RATE, LIVE)
 
 
+def live_strategy_with_slow_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Polled hourly bars with the term spread that the same job had stored when it built them."""
+    landing = Landing(spark, data_dir)
+    lake = lake_with(landing, catalog.SILVER_SPLICED)
+    strategy = strategies.known_macro(lake)
+    feeds = slow_feeds(landing, lake, strategy, last_day=CLOCK.date())
+    live_strategies(landing, lake, strategy, feeds=feeds).catch_up()
+    return stored_bars(lake, strategy, PRICES, AVERAGES, RATE, LIVE, "built_at timestamp")
+
+
 def live_crop_stress(spark: SparkSession, data_dir: str) -> DataFrame:
     """The polled daily gold table with the national drought index."""
     landing = Landing(spark, data_dir)

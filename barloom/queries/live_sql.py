@@ -24,6 +24,8 @@ from barloom.queries.sql_parts import (
     number,
     text,
     with_averages,
+    with_entropy,
+    with_skewness,
 )
 from barloom.queries.vegetation_sql import VEGETATION_CURVE
 
@@ -55,7 +57,7 @@ def _newer_than_all_before(records: str) -> str:
     return first_arrival(newer)
 
 
-_ACCEPTED = cleaned(_newer_than_all_before(_CLOSED_CANDLES))
+ACCEPTED_CANDLES = cleaned(_newer_than_all_before(_CLOSED_CANDLES))
 
 STREAM_INGEST_CANDLES = cleaned(first_arrival(_CLOSED_CANDLES))
 
@@ -70,7 +72,7 @@ POLL_WEATHER_REFRESH = INGEST_DAILY_WEATHER
 STREAM_VEGETATION_CURVE = f"SELECT * EXCLUDE (is_peak) FROM ({VEGETATION_CURVE})"
 
 STREAM_GAP_FILL = f"""
-    WITH accepted AS (SELECT *, lag(ts) OVER ({SERIES}) AS earlier FROM ({_ACCEPTED}))
+    WITH accepted AS (SELECT *, lag(ts) OVER ({SERIES}) AS earlier FROM ({ACCEPTED_CANDLES}))
     SELECT symbol, ts, open, high, low, close, volume, false AS filled FROM accepted
     UNION ALL
     SELECT h.symbol, h.ts, h.open, h.high, h.low, h.close, h.volume, true
@@ -80,7 +82,7 @@ STREAM_GAP_FILL = f"""
 """
 
 _EMITTED_BARS = f"""
-    WITH accepted AS ({_ACCEPTED})
+    WITH accepted AS ({ACCEPTED_CANDLES})
     SELECT b.*, c.ingested_at AS emitted_at
     FROM ({bars("FROM accepted", 5, f"{BAR_VALUES}, count(*) AS n_minutes")}) AS b
     ASOF JOIN accepted AS c ON c.symbol = b.symbol AND c.ts >= b.ts + INTERVAL 4 MINUTE
@@ -127,7 +129,7 @@ STREAM_ASOF_OVERLAY = f"""
 def _pushed_bars(length: int) -> str:
     """The bars of history and stream, with ``live`` and ``is_news`` (not rebuilt at start-up)."""
     return f"""
-        WITH accepted AS ({_ACCEPTED}),
+        WITH accepted AS ({ACCEPTED_CANDLES}),
         reach AS (SELECT symbol, min(ts) AS first_ts, max(ts) AS last_ts FROM accepted GROUP BY 1),
         minutes AS (
             SELECT * EXCLUDE (filled) FROM ({STREAM_GAP_FILL})
@@ -144,14 +146,15 @@ def _pushed_bars(length: int) -> str:
 
 
 def _polled_bars(length: int) -> str:
-    """The bars that polls build, with ``live``. Stored minutes have turn 0, pages 1 and up."""
+    """The bars that polls build, with ``live`` and ``built_at``. Stored minutes have turn 0."""
+    values = f"{BAR_PRICES}, bool_and(live) AS live, min(built_at) AS built_at"
     return f"""
         WITH entries AS (
             SELECT *, {_TURN} AS turn FROM ({cleaned(BROKER_ENTRIES)})
             WHERE ts + INTERVAL 1 MINUTE <= ingested_at
         ),
         pages AS (
-            SELECT DISTINCT symbol, turn,
+            SELECT DISTINCT symbol, turn, ingested_at,
                    {bucket("ingested_at", length)} - INTERVAL {length} MINUTE AS ended,
                    {bucket("ingested_at", 1)} <= min(ingested_at) OVER (PARTITION BY symbol)
                        AS at_start
@@ -167,25 +170,62 @@ def _polled_bars(length: int) -> str:
             FROM ({first_of("FROM delivered", "symbol, ts", "turn, place")})
         ),
         attempts AS (
-            SELECT symbol, max(turn) AS attempt, max(ended) AS ended, false AS live
+            SELECT symbol, max(turn) AS attempt, max(ended) AS ended, false AS live,
+                   max(ingested_at) AS asked_at
             FROM pages WHERE at_start GROUP BY symbol
             UNION ALL
-            SELECT symbol, turn, ended, true FROM pages WHERE NOT at_start
+            SELECT symbol, turn, ended, true, ingested_at FROM pages WHERE NOT at_start
         ),
         builds AS (
-            SELECT symbol, bar_start, min(attempt) AS built, arg_min(live, attempt) AS live
+            SELECT symbol, bar_start, min(attempt) AS built, arg_min(live, attempt) AS live,
+                   min(asked_at) AS built_at
             FROM (SELECT symbol, bar_start, min(turn) AS turn FROM minutes GROUP BY ALL)
             JOIN attempts USING (symbol)
             WHERE turn <= attempt AND (bar_start = ended OR (bar_start < ended AND NOT live))
             GROUP BY symbol, bar_start
         ),
         used AS (FROM minutes JOIN builds USING (symbol, bar_start) WHERE turn <= built)
-        {bars("FROM used", length, f"{BAR_PRICES}, bool_and(live) AS live")}
+        {bars("FROM used", length, values)}
     """
 
 
 LIVE_MOMENTUM = f"SELECT * EXCLUDE (is_news, live), live FROM ({with_averages(_pushed_bars(5))})"
 
+_RESTART = "TIMESTAMPTZ '2026-06-03 10:02:00+00'"
+_SINCE_RESTART = f"FROM ({_CLOSED_CANDLES}) WHERE ingested_at >= {_RESTART}"
+_BARS_AFTER_AN_OUTAGE = f"""
+    WITH source AS ({SILVER_EXCHANGE_BARS}),
+    kept AS (FROM source WHERE ingested_at < TIMESTAMPTZ '2026-06-03 09:00:00+00'),
+    caught_up AS (
+        FROM kept
+        UNION ALL
+        FROM source AS s
+        WHERE ts < {_RESTART} AND ts > (SELECT max(ts) FROM kept WHERE symbol = s.symbol)
+    ),
+    accepted AS (
+        SELECT *, coalesce(lag(ts) OVER ({SERIES}), reached) AS earlier
+        FROM ({cleaned(_newer_than_all_before(_SINCE_RESTART))})
+        LEFT JOIN (SELECT symbol, max(ts) AS reached FROM caught_up GROUP BY 1) USING (symbol)
+        WHERE ts > coalesce(reached, '-infinity')
+    ),
+    minutes AS (
+        FROM caught_up
+        UNION ALL BY NAME
+        SELECT *, minute(ts) % 5 = 4 AS closes FROM accepted
+        UNION ALL BY NAME
+        SELECT h.* FROM accepted AS a
+        JOIN source AS h ON h.symbol = a.symbol AND h.ts > a.earlier AND h.ts < a.ts
+        WHERE a.ts > a.earlier + INTERVAL 1 MINUTE
+    )
+    SELECT b.*
+    FROM ({bars("FROM minutes", 5, f"{BAR_VALUES}, coalesce(bool_or(closes), false) AS live")}) AS b
+    WHERE ts + INTERVAL 4 MINUTE <= (SELECT max(ts) FROM minutes WHERE symbol = b.symbol)
+"""
+
+LIVE_START_CATCH_UP = f"""
+    SELECT * EXCLUDE (ts_close, live), live FROM ({with_averages(_BARS_AFTER_AN_OUTAGE)})
+"""
+
 LIVE_GAS_OVERLAY = f"""
     SELECT * EXCLUDE (ts_close, is_news, live), live
     FROM ({with_averages(with_gas(_pushed_bars(60)))})
@@ -201,10 +241,26 @@ PUBLISHED_SIGNALS = f"""
 
 _POLLED_HOURS = with_averages(_polled_bars(60))
 
-LIVE_FX_POLLED = f"SELECT * EXCLUDE (live), live FROM ({_POLLED_HOURS})"
+LIVE_FX_POLLED = f"SELECT * EXCLUDE (live, built_at), live FROM ({_POLLED_HOURS})"
+
+LIVE_MACRO_OVERLAY = f"""
+    SELECT * EXCLUDE (ts_close, live, built_at), live FROM ({with_rate(_POLLED_HOURS)})
+"""
+
+_HOURS_WITH_KNOWN_RATE = f"""
+    SELECT b.*, r.value AS rate, (epoch(b.ts) - epoch(r.ts)) / 3600 AS rate_age_hours
+    FROM ({_POLLED_HOURS}) AS b
+    LEFT JOIN (FROM ({POLL_MACRO_RELEASES}) WHERE symbol = 'TERMSPREAD') AS r
+        ON r.ingested_at <= b.built_at AND r.ts <= b.ts
+    QUALIFY row_number() OVER (PARTITION BY b.symbol, b.ts ORDER BY r.ts DESC) = 1
+"""
 
-LIVE_MACRO_OVERLAY = f"SELECT * EXCLUDE (ts_close, live), live FROM ({with_rate(_POLLED_HOURS)})"
+LIVE_STRATEGY_WITH_SLOW_FEED = f"""
+    SELECT * EXCLUDE (ts_close, live, built_at), live, built_at
+    FROM ({with_skewness(with_entropy(_HOURS_WITH_KNOWN_RATE, "rate"), "rate")})
+"""
 
 LIVE_CROP_STRESS = f"""
-    SELECT * EXCLUDE (ts_close, live), live FROM ({with_stress_and_averages(_polled_bars(1440))})
+    SELECT * EXCLUDE (ts_close, live, built_at), live
+    FROM ({with_stress_and_averages(_polled_bars(1440))})
 """

@@ -143,11 +143,10 @@ SEASON_PEAK_VS_YIELD = f"""
     LEFT JOIN ({PARSE_COUNTY_YIELDS}) USING (state_code, county, year)
 """
 
-_IMAGES = f"SELECT DISTINCT area_id, scene_date AS day FROM ({MOSAIC_DAILY_NDVI})"
 _SOWN = "make_date(season - 1, 9, 1)"
 _CROP_TABLES = {
-    ("vegetation", "silver"): _IMAGES,
-    ("crops/curves", "gold"): f"{_IMAGES} JOIN crop_areas USING (area_id)",
+    ("vegetation", "silver"): f"SELECT scene_date AS day FROM ({VEGETATION_CURVE})",
+    ("crops/curves", "gold"): f"SELECT scene_date AS day FROM ({CROP_VEGETATION_CURVE})",
     ("crops/anomaly", "gold"): f"SELECT {_SOWN} + season_day AS day FROM ({VEGETATION_ANOMALY})",
     ("crops/harvests", "gold"): f"SELECT {_SOWN} AS day FROM ({SEASON_PEAK_VS_YIELD})",
 }

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 from weakref import WeakSet
 
@@ -19,10 +21,7 @@ from barloom.functions.values import quoted
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    # The default, INT96, has no statistics, so time filters could not skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.checkpoint.compress": "true",
-    # Streams checkpoint a few frames in every micro-batch; Spark drops those no longer used.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A micro-batch compiles more classes than the default cache holds; the next needs the same.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -32,11 +31,16 @@ RECOMMENDED_SETTINGS = {
 
 # The most that is ever broadcast, as measured on the rows themselves.
 MAX_BROADCAST_BYTES = 32 << 20
+# Up to this many rows are quicker to work on in one task than to shuffle.
+FEW_ROWS = 10_000
 
 _FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampType)
 _MAX_PARALLEL_JOBS = 8
 
 _materialised: WeakSet[DataFrame] = WeakSet()
+_few: WeakSet[DataFrame] = WeakSet()
+# The checkpoints made inside the innermost ``temporary_results``.
+_temporary: ContextVar[list[DataFrame] | None] = ContextVar("temporary", default=None)
 
 
 def build_session(
@@ -53,6 +57,8 @@ def prepare(spark: SparkSession) -> SparkSession:
     """Put any session on UTC, in which the lake counts days, and tune what its owner has not."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     tuning = {
+        # The default, INT96, has no statistics, so time filters could not skip row groups.
+        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
         # Split a hot join key even where that costs the next stage its partitioning.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         # By default every symbol's folder is listed by a task of its own.
@@ -100,9 +106,29 @@ def materialise(rows: DataFrame) -> DataFrame:
         shared_dir(rows.sparkSession)
         rows = rows.checkpoint()
         _materialised.add(rows)
+        if (made := _temporary.get()) is not None:
+            made.append(rows)
     return rows
 
 
+@contextmanager
+def temporary_results(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, the checkpoints that ``materialise`` made inside it.
+
+    A job that runs for months cannot wait for Spark to do so, which by default it never does.
+    """
+    made: list[DataFrame] = []
+    outer = _temporary.set(made)
+    try:
+        yield
+    finally:
+        _temporary.reset(outer)
+        for rows in made:
+            own_folder = rows._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+            path = spark._jvm.org.apache.hadoop.fs.Path(own_folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def measure(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
     """Materialise ``rows``, and take these SQL aggregates of them in the same pass."""
     observation = Observation()
@@ -110,9 +136,27 @@ def measure(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict[str,
     return materialise(rows.observe(observation, *metrics)), observation.get
 
 
+def gathered(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+    """``measure`` with a ``count``; rows that prove to be few come back as one partition.
+
+    Spark then groups, orders and joins them without a shuffle, each of which would be a job.
+    """
+    rows, found = measure(rows, count="count(*)", **aggregates)
+    if found["count"] <= FEW_ROWS:
+        rows = rows.coalesce(1)
+        _materialised.add(rows)
+        _few.add(rows)
+    return rows, found
+
+
+def is_few(rows: DataFrame) -> bool:
+    """Whether this very frame came from ``gathered`` as one partition."""
+    return rows in _few
+
+
 def counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Materialise ``rows`` and count them in the same pass."""
-    rows, found = measure(rows, count="count(*)")
+    """The ``gathered`` rows and their number."""
+    rows, found = gathered(rows)
     return rows, found["count"]
 
 
@@ -143,5 +187,6 @@ def in_parallel(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark jobs side by side and return their results in order."""
     shared_dir(spark)
     with ThreadPoolExecutor(max_workers=_MAX_PARALLEL_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        inheriting = (inheritable_thread_target(spark)(job) for job in jobs)
+        running = [pool.submit(copy_context().run, job) for job in inheriting]
         return [job.result() for job in running]

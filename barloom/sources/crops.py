@@ -13,6 +13,7 @@ from barloom.sources.payloads import ENVELOPE, feed_payloads, first_records
 ACREAGE_FEED = "acreage"
 PROGRESS_FEED = "crop_progress"
 YIELD_FEED = "crop_yield"
+FEEDS = (ACREAGE_FEED, PROGRESS_FEED, YIELD_FEED)
 FIRST_ACREAGE_YEAR = 2010
 
 # The month and day on which each crop's acreage is published, always at 16:00 UTC.
@@ -27,7 +28,7 @@ _OTHER_RELEASE_DAY = "07-01"
 _RELEASE_TIME = "16:00:00Z"
 
 
-def _reports(responses: DataFrame, feed: str, *keys: str) -> DataFrame:
+def decode_reports(responses: DataFrame, feed: str, *keys: str) -> DataFrame:
     """The envelope, ``state_code``, ``year``, and the other keys of each record as text."""
     schema = json_object("state_alpha", "year", "Value", *keys)
     return json_records(feed_payloads(responses, feed), ["data"], schema).select(
@@ -54,7 +55,7 @@ def decode_acreage(
 
     Forecasts and other part-year figures are rejected. A withheld figure is NaN.
     """
-    records = _reports(responses, ACREAGE_FEED, "class_desc", "reference_period_desc")
+    records = decode_reports(responses, ACREAGE_FEED, "class_desc", "reference_period_desc")
     year = F.col("year")
     annual = (F.col("reference_period_desc") == "YEAR") & F.col("Value").isNotNull()
     return records.select(
@@ -72,7 +73,7 @@ def weekly_progress(responses: DataFrame, crop: str = "WINTER") -> DataFrame:
 
     ``crop`` is a case-sensitive part of the description. An unusable percentage is null.
     """
-    records = _reports(responses, PROGRESS_FEED, "short_desc", "week_ending")
+    records = decode_reports(responses, PROGRESS_FEED, "short_desc", "week_ending")
     stages = records.where(F.col("short_desc").contains(crop)).withColumns(
         {
             "week_ending": iso_date(F.col("week_ending")),
@@ -86,7 +87,7 @@ def weekly_progress(responses: DataFrame, crop: str = "WINTER") -> DataFrame:
 def county_yields(responses: DataFrame, crop: str = "WINTER") -> DataFrame:
     """A crop's bushels per acre for each county and year: the first usable figure reported."""
     yields = (
-        _reports(responses, YIELD_FEED, "short_desc", "county_name")
+        decode_reports(responses, YIELD_FEED, "short_desc", "county_name")
         .where(F.col("short_desc").contains(crop))
         .select(
             *ENVELOPE,

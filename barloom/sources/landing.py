@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.session import prepare
+from barloom.session import prepare, task_slots
 
 _PRICES = "open double, high double, low double, close double"
 _BOX = "min_x double, min_y double, max_x double, max_y double"
@@ -37,6 +37,8 @@ SCHEMAS = {
 
 # The tables of payloads, which take far longer to decode than to read.
 _PAYLOADS = ("kline_messages", "price_files", "price_pages", "feed_responses", "gas_snapshots")
+# A micro-batch takes this much per task slot, so that a failure repeats only a piece of a backlog.
+BATCH_BYTES_PER_SLOT = 256 << 20
 
 
 class Landing:
@@ -60,11 +62,17 @@ class Landing:
         rows = self._files(name)
         return self._spread(rows, name, rows)
 
-    def stream(self, name: str) -> DataFrame:
-        """The same rows as a stream, which goes on with the files that land later."""
+    def stream(self, name: str, *, in_pieces: bool = True) -> DataFrame:
+        """The same rows as a stream, which goes on with the files that land later.
+
+        A backlog that is not taken ``in_pieces`` is one micro-batch, and may lie in any order.
+        """
         reader = self.spark.readStream.schema(SCHEMAS[name])
-        if self.files_per_batch:
+        if in_pieces and self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        elif in_pieces:
+            size = BATCH_BYTES_PER_SLOT * task_slots(self.spark)
+            reader = reader.option("maxBytesPerTrigger", size)
         # A stream refuses the path of a single file, but takes a pattern that matches one.
         rows = reader.parquet(f"{self.root}/{{{name}}}.parquet")
         return self._spread(rows, name, self._files(name))
@@ -73,9 +81,9 @@ class Landing:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def _spread(self, rows: DataFrame, name: str, landed: DataFrame) -> DataFrame:
-        """Share payloads among all cores if they lie in too few files to be read in parallel."""
+        """Share payloads among all cores if the scan alone would leave some of them idle."""
         cores = self.spark.sparkContext.defaultParallelism
-        if name in _PAYLOADS and len(landed.inputFiles()) < cores:
+        if name in _PAYLOADS and landed.rdd.getNumPartitions() < cores:
             return rows.repartition(cores)
         return rows
 

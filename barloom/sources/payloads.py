@@ -19,6 +19,8 @@ from barloom.operators.dedupe import SERIES_KEY, first_arrival
 # What identifies a payload, and what a decoder adds to that for each record.
 ORIGIN = ("payload_id", "subject", "ingested_at")
 ENVELOPE = (*ORIGIN, "position", "readable")
+# The SQL aggregate that tells whether there is anything to report.
+N_UNREADABLE = "count_if(NOT readable)"
 
 
 def payloads_of(

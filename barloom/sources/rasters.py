@@ -16,8 +16,9 @@ from barloom.operators.boxes import BOX, join_intersecting
 from barloom.operators.dedupe import first_per_key
 from barloom.operators.land_cover import CELL_KEY, PIXEL_METRES
 from barloom.session import materialise, task_slots
+from barloom.sources.payloads import ORIGIN, payloads_of
 
-_ARRIVAL = ("received_at", "file_id")
+_ARRIVAL = ("ingested_at", "payload_id")
 _PATH = r"(?:^|/)land_cover/(\d{4})/[^/]+\.asc$"
 _HEADER_LINES = r"\A(?:\s*[A-Za-z_]+[ \t]+\S+[ \t]*\r?\n)+"
 
@@ -26,24 +27,40 @@ def _header(key: str) -> Column:
     return finite_or_null(number(F.regexp_extract("header", rf"(?im)^\s*{key}\s+(\S+)", 1)))
 
 
-def _tiles(texts: DataFrame) -> DataFrame:
-    """One row per tile with a complete header: its year, box and grid, without its cells."""
-    left, bottom, cell = _header("xllcorner"), _header("yllcorner"), _header("cellsize")
+def _low_edge(axis: str) -> Column:
+    """A header places either the lower left corner or the centre of the cell there."""
+    centre = _header(f"{axis}llcenter")
+    return F.coalesce(_header(f"{axis}llcorner"), centre - _header("cellsize") / 2)
+
+
+def _texts(files: DataFrame) -> DataFrame:
+    tiles = files.where(F.col("file_path").rlike(_PATH))
+    payloads = payloads_of(tiles, "file_id", "file_path", "content")
+    return payloads.withColumn("text", F.col("body").cast("string"))
+
+
+def decode_tiles(files: DataFrame) -> DataFrame:
+    """One row per tile among ``files``: its year, box and grid, without its cells.
+
+    A tile is ``readable`` if its header is complete.
+    """
+    left, bottom, cell = _low_edge("x"), _low_edge("y"), _header("cellsize")
+    has_area = F.expr("cell_size > 0 AND n_rows > 0 AND max_x > min_x AND max_y > min_y")
     return (
-        texts.withColumn("header", F.regexp_extract("text", _HEADER_LINES, 0))
+        _texts(files)
+        .withColumn("header", F.regexp_extract("text", _HEADER_LINES, 0))
         .select(
-            "file_id",
-            "received_at",
-            F.regexp_extract("file_path", _PATH, 1).cast("int").alias("crop_year"),
+            *ORIGIN,
+            F.regexp_extract("subject", _PATH, 1).cast("int").alias("crop_year"),
             left.alias("min_x"),
             bottom.alias("min_y"),
             (left + _header("ncols") * cell).alias("max_x"),
             (bottom + _header("nrows") * cell).alias("max_y"),
-            F.when(cell > 0, cell).alias("cell_size"),
+            cell.alias("cell_size"),
             _header("nrows").try_cast("long").alias("n_rows"),
             _header("nodata_value").alias("no_data"),
         )
-        .dropna(subset=[*BOX, "cell_size"])
+        .withColumn("readable", F.coalesce(has_area, F.lit(False)))
     )
 
 
@@ -72,23 +89,20 @@ def read_land_cover(files: DataFrame, areas: DataFrame) -> DataFrame:
     the raster rows that some area needs are split into cells. Pixels without data have no row.
     Where tiles overlap, the first to arrive with data wins.
     """
-    texts = files.where(F.col("file_path").rlike(_PATH)).withColumn(
-        "text", F.col("content").cast("string")
-    )
-    tiles = materialise(_tiles(texts))
+    texts, tiles = _texts(files), materialise(decode_tiles(files)).where("readable")
     overlaps = materialise(join_intersecting(areas.select("area_id", *BOX), tiles))
     lines = F.split(F.regexp_replace("text", _HEADER_LINES, ""), "\n")
     raster_rows = (
-        texts.join(overlaps.select("file_id").distinct(), "file_id", "left_semi")
-        .select("file_id", F.posexplode(lines).alias("row", "line"))
+        texts.join(overlaps.select("payload_id").distinct(), "payload_id", "left_semi")
+        .select("payload_id", F.posexplode(lines).alias("row", "line"))
         # A row of text is small, but becomes thousands of pixels.
-        .repartition(task_slots(files.sparkSession), "file_id", "row")
+        .repartition(task_slots(files.sparkSession), "payload_id", "row")
     )
     value = number(F.get("cells", _cell_under("x").cast("int")))
     pixels = (
         overlaps.withColumn("y", F.explode(_shared_pixels("y")))
         .withColumn("row", (F.col("n_rows") - 1 - _cell_under("y")).cast("int"))
-        .join(raster_rows, ["file_id", "row"])
+        .join(raster_rows, ["payload_id", "row"])
         .withColumn("cells", F.split(strip(F.col("line")), r"\s+"))
         .withColumn("x", F.explode(_shared_pixels("x")))
         .withColumn("crop_class", F.nullif(value, F.col("no_data")).try_cast("int"))

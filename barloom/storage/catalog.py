@@ -9,7 +9,7 @@ from __future__ import annotations
 from dataclasses import replace
 
 from barloom.functions.time import HOUR, Timeframe
-from barloom.storage.layout import BY_MONTH, BY_YEAR, TableSpec, folder_name
+from barloom.storage.layout import BY_MONTH, BY_YEAR, TableSpec
 
 BRONZE, SILVER, GOLD, AUDIT, MODELS = "bronze", "silver", "gold", "audit", "models"
 
@@ -28,14 +28,20 @@ BRONZE_EXCHANGE = TableSpec(
 )
 SILVER_EXCHANGE = replace(BRONZE_EXCHANGE, layer=SILVER)
 
+_QUOTE = f"{_SERIES}, {_PRICES}, volume double, spread_open double, spread_close double, {_STAMP}"
+# The tables of all quote vendors as one, so that a single write serves any number of them.
+BRONZE_QUOTES = TableSpec(
+    BRONZE,
+    "quotes",
+    f"vendor string, {_QUOTE}",
+    keys=("vendor", "symbol", "ts"),
+    layout=("vendor", *BY_MONTH),
+)
+
 
 def bronze_quotes(vendor: str) -> TableSpec:
     """The mid bars of one quote vendor."""
-    return TableSpec(
-        BRONZE,
-        folder_name(vendor),
-        f"{_SERIES}, {_PRICES}, volume double, spread_open double, spread_close double, {_STAMP}",
-    )
+    return TableSpec(BRONZE, vendor, _QUOTE, part_of=BRONZE_QUOTES)
 
 
 BRONZE_BROKER = bronze_quotes("broker")
@@ -88,6 +94,14 @@ BRONZE_PIXELS = TableSpec(
     keys=("scene_date", "area_id", "scene_id", "y", "x"),
     time="scene_date",
 )
+SILVER_LAND_COVER = TableSpec(
+    SILVER,
+    "land_cover",
+    "area_id long, crop_year int, first_day date, y int, x int, crop_class int",
+    keys=("crop_year", "area_id", "y", "x"),
+    layout=BY_YEAR,
+    time="first_day",
+)
 SILVER_VEGETATION = TableSpec(
     SILVER,
     "vegetation",
@@ -140,8 +154,8 @@ def unreadable_payloads(source: str) -> TableSpec:
         f"unreadable/{source}",
         f"payload_id long, subject string, {_STAMP}",
         keys=("ingested_at", "payload_id", "subject"),
-            time="ingested_at",
-        )
+        time="ingested_at",
+    )
 
 
 _FITTED_MODEL = (
@@ -154,7 +168,7 @@ DIRECTION_MODELS = TableSpec(
 DIRECTION_MODELS_BY_SYMBOL = replace(
     DIRECTION_MODELS,
     name="direction_by_symbol",
-    columns=f"symbol string, {_FITTED_MODEL}",
+    columns=f"symbol string, {_FITTED_MODEL}, converged boolean",
     keys=("trained_at", "symbol"),
 )
 
@@ -163,11 +177,12 @@ def gold(name: str, timeframe: Timeframe | str) -> TableSpec:
     """The bars and features of one strategy at one timeframe."""
     timeframe = Timeframe(timeframe)
     layout = BY_MONTH if timeframe.length < HOUR else BY_YEAR
-    return TableSpec(GOLD, f"{name}/{timeframe.value}", layout=layout)
+    return TableSpec(GOLD, f"{name}/{timeframe.value}", layout=layout, bucketed=True)
 
 
 _DECLARED = (
     BRONZE_EXCHANGE,
+    BRONZE_QUOTES,
     BRONZE_BROKER,
     BRONZE_DATAFEED,
     BRONZE_MACRO,
@@ -183,6 +198,7 @@ _DECLARED = (
     SILVER_SEASONAL_STRESS,
     SILVER_ACREAGE,
     SILVER_GAS,
+    SILVER_LAND_COVER,
     SILVER_VEGETATION,
     GOLD_CROP_CURVES,
     GOLD_CROP_ANOMALY,

@@ -12,8 +12,18 @@ from barloom.functions.values import quoted
 from barloom.operators.schema import no_rows
 from barloom.session import task_slots
 from barloom.storage.folders import Folder, append_options
-from barloom.storage.layout import SYMBOL_FROM_FOLDER, SYMBOL_TO_FOLDER, WHOLE_TABLE, TableSpec
-
+from barloom.storage.layout import (
+    TEXT_FROM_FOLDER,
+    TEXT_LEVELS,
+    TEXT_TO_FOLDER,
+    WHOLE_TABLE,
+    TableSpec,
+    bucket_counts,
+    with_buckets,
+)
+from barloom.storage.notes import Notes
+
+_COLUMNS = "_columns"
 _REWRITES = "_rewrites"
 _STAGED = "_STAGED"
 _APPLIED = "_APPLIED"
@@ -32,6 +42,7 @@ class TableFiles:
         self._spec = spec
         self._order = list(dict.fromkeys([*spec.layout, *spec.keys]))
         self._root = Folder(spark, path)
+        self._schemas = Notes(self._root / _COLUMNS)
         self.path = self._root.path
 
     def any_file(self) -> str | None:
@@ -41,16 +52,23 @@ class TableFiles:
                 return f"{root.path}/{file}"
         return None
 
-    def infer_schema(self) -> StructType | None:
-        """The columns of one file and of its folders, or None if there is no file."""
+    def stored_schema(self) -> StructType | None:
+        """The columns last recorded, or else those of one file and its folders, or else None."""
+        if recorded := self._schemas.latest():
+            return StructType.fromJson(recorded)
         if not (file := self.any_file()):
             return None
         # Left to itself, Spark would guess a number for a folder such as symbol=007.
         schema = self._spark.read.parquet(file).schema
         for level in self._spec.layout:
-            schema = schema.add(level, "string" if level == "symbol" else "integer")
+            if level not in bucket_counts(self._spec.layout):
+                schema = schema.add(level, "string" if level in TEXT_LEVELS else "integer")
         return StructType(sorted(schema, key=lambda field: field.name != "symbol"))
 
+    def record_schema(self, schema: StructType) -> None:
+        """Note all columns of the table. Older files lack the newer ones, which read as null."""
+        self._schemas.record(schema.jsonValue())
+
     def read(self, schema: StructType, patterns: Sequence[str] = WHOLE_TABLE) -> DataFrame:
         """The rows in the folders that match any of these globs. No other folder is listed."""
         rows = self._load(self._root, schema, patterns)
@@ -60,17 +78,19 @@ class TableFiles:
         return rows
 
     def read_with_files(self, schema: StructType) -> DataFrame:
-        """All rows, each with the path and size of its file in the struct ``_file``."""
-        return self._load(self._root, schema, WHOLE_TABLE, "_metadata AS _file")
+        """All rows, each with the ``path`` and ``size`` of its file in the struct ``_file``."""
+        file = "struct(_metadata.file_path AS path, _metadata.file_size AS size) AS _file"
+        return self._load(self._root, schema, WHOLE_TABLE, file)
 
     def append(self, rows: DataFrame, *, laid_out: bool = False) -> None:
         """Add rows, after a shuffle by folder unless they are ``laid_out`` already."""
         self._writer(rows if laid_out else self._by_folder(rows)).mode("append").parquet(self.path)
 
-    def rewrite(self, rows: DataFrame) -> None:
+    def rewrite(self, rows: DataFrame, *, laid_out: bool = False) -> None:
         """Make ``rows`` the whole content of the folders that they fall into."""
+        writer = self._writer(rows if laid_out else self._by_folder(rows))
         with (self._root / _REWRITES).work_folder() as stage:
-            self._writer(self._by_folder(rows)).mode("append").parquet(stage.path)
+            writer.mode("append").parquet(stage.path)
             stage.touch(_STAGED)
             self._swap_in(stage, rows.schema)
 
@@ -99,9 +119,10 @@ class TableFiles:
             return no_rows(self._spark, schema)
         reader = self._spark.read.schema(schema).option("basePath", root.path)
         rows = reader.parquet(f"{root.path}/{glob}")
-        return rows.selectExpr(*self._columns(schema.names, SYMBOL_FROM_FOLDER), *extra)
+        return rows.selectExpr(*self._columns(schema.names, TEXT_FROM_FOLDER), *extra)
 
     def _by_folder(self, rows: DataFrame) -> DataFrame:
+        rows = with_buckets(rows, self._spec.layout)
         if "symbol" in self._spec.layout:
             # Opening files is the cost here. Going by bytes alone, Spark would have one task
             # write a live micro-batch's few rows into the folders of all symbols.
@@ -111,14 +132,37 @@ class TableFiles:
         return rows.repartitionByRange(F.hash(*self._spec.layout), *self._order)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        rows = with_buckets(rows, self._spec.layout)
         return (
-            rows.selectExpr(*self._columns(rows.columns, SYMBOL_TO_FOLDER))
+            rows.selectExpr(*self._columns(rows.columns, TEXT_TO_FOLDER))
             .sortWithinPartitions(*self._order)
             .write.partitionBy(*self._spec.layout)
             .options(**append_options())
         )
 
-    def _columns(self, names: Sequence[str], symbol: str) -> list[str]:
-        """These columns, with the given expression for a symbol that names folders."""
-        converted = {"symbol": f"{symbol} AS symbol"} if "symbol" in self._spec.layout else {}
+    def _columns(self, names: Sequence[str], conversion: str) -> list[str]:
+        """These columns, with the given conversion of each text that names folders."""
+        levels = set(TEXT_LEVELS) & set(self._spec.layout)
+        converted = {level: f"{conversion.format(level)} AS {level}" for level in levels}
         return [converted.get(name, quoted(name)) for name in names]
+
+
+class PartFiles(TableFiles):
+    """The files in one first-level folder of a larger table.
+
+    Rewrites are staged by the whole, so that readers and writers of either find all of them.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
+        super().__init__(spark, path, spec)
+        above, _, self._name = self.path.rpartition("/")
+        self._whole, self._level = TableFiles(spark, above, spec.part_of), spec.part_of.layout[0]
+
+    def rewrite(self, rows: DataFrame, *, laid_out: bool = False) -> None:
+        self._whole.rewrite(rows.withColumn(self._level, F.lit(self._spec.name)), laid_out=laid_out)
+
+    def finish_rewrites(self, schema: StructType) -> None:
+        self._whole.finish_rewrites(StructType(list(schema)).add(self._level, "string"))
+
+    def _unfinished_rewrites(self) -> list[Folder]:
+        return [stage / self._name for stage in self._whole._unfinished_rewrites()]

@@ -5,7 +5,7 @@ from __future__ import annotations
 import secrets
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -53,6 +53,19 @@ class Folder:
         """Create an empty file of this name."""
         self._system.createNewFile(self._locate(name))
 
+    def read_text(self, name: str) -> str:
+        """The content of a small file."""
+        with closing(self._system.open(self._locate(name))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Add a small file, which gets its name only once it is whole."""
+        temporary = self._locate(f".{uuid.uuid4().hex}")
+        with closing(self._system.create(temporary, False)) as stream:
+            stream.write(text.encode())
+        if self.has(name) or not self._system.rename(temporary, self._locate(name)):
+            raise FileExistsError(f"another writer has made {self.path}/{name}")
+
     @contextmanager
     def work_folder(self) -> Iterator[Folder]:
         """A new folder inside this one that is removed after use, unless the work in it fails."""

@@ -11,29 +11,45 @@ from barloom.operators.explore import summarise_tables
 from barloom.session import prepare
 from barloom.storage import catalog
 from barloom.storage.folders import Folder
-from barloom.storage.layout import BY_SYMBOL_AND_MONTH, Layout, TableSpec, layout_of
+from barloom.storage.layout import BY_SYMBOL_AND_MONTH, Layout, TableSpec, bucket_level, layout_of
+from barloom.storage.notes import Notes
 from barloom.storage.table import Table
 
+BUCKETS = 8
+
 
 class Lake:
     """Opens the tables below ``root``, which must be reachable from all executors.
 
     With ``symbol_folders``, new series tables are laid out by symbol, year and month. That suits a
     lake that is mostly read one symbol at a time, but every write then opens a file per symbol and
-    month. A table that exists keeps its layout either way.
+    month. Otherwise new gold tables split each period among ``buckets`` folders of symbols; the
+    more there are, the less a changed bar rewrites. A table that exists keeps its layout.
     """
 
-    def __init__(self, spark: SparkSession, root: str, *, symbol_folders: bool = False):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        *,
+        symbol_folders: bool = False,
+        buckets: int = BUCKETS,
+    ):
         self.spark = prepare(spark)
         self.root = str(root).rstrip("/")
         self._symbol_folders = symbol_folders
+        self._buckets = buckets
         self._stored_layouts: dict[str, Layout] = {}
         self._tables: dict[TableSpec, Table] = {}
 
     def table(self, spec: TableSpec) -> Table:
         """The table that ``spec`` describes, whether or not it holds rows yet."""
-        path = f"{self.root}/{spec.layer}/{spec.name}"
-        spec = replace(spec, layout=self._layout(spec, path))
+        path = f"{self.root}/{spec.folder}"
+        if spec.part_of:
+            whole = self.table(spec.part_of).spec
+            spec = replace(spec, layout=whole.layout[1:], part_of=whole)
+        else:
+            spec = replace(spec, layout=self._layout(spec, path), bucketed=False)
         if spec not in self._tables:
             self._tables[spec] = Table(self.spark, path, spec)
         return self._tables[spec]
@@ -71,6 +87,10 @@ class Lake:
         """Where a live job keeps its progress: beside the tables that the progress describes."""
         return f"{self.root}/checkpoints/{job}"
 
+    def notes(self, job: str) -> Notes:
+        """What a job has noted down for its next run."""
+        return Notes(Folder(self.spark, f"{self.root}/notes/{job}"))
+
     def feed_path(self, name: str) -> str:
         """Where the JSON feed of this name is published."""
         return f"{self.root}/feeds/{name}"
@@ -78,5 +98,8 @@ class Lake:
     def _layout(self, spec: TableSpec, path: str) -> Layout:
         if path not in self._stored_layouts and (file := Folder(self.spark, path).any_data_file()):
             self._stored_layouts[path] = layout_of(file)
-        by_symbol = self._symbol_folders and spec.keys == SERIES_KEY
-        return self._stored_layouts.get(path, BY_SYMBOL_AND_MONTH if by_symbol else spec.layout)
+        if path in self._stored_layouts:
+            return self._stored_layouts[path]
+        if self._symbol_folders and spec.keys in (SERIES_KEY, catalog.BRONZE_QUOTES.keys):
+            return (*spec.keys[: -len(SERIES_KEY)], *BY_SYMBOL_AND_MONTH)
+        return (*spec.layout, bucket_level(self._buckets)) if spec.bucketed else spec.layout

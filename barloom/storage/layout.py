@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from barloom.functions.time import utc
 from barloom.operators.dedupe import SERIES_KEY
 from barloom.operators.spans import Span
@@ -26,20 +30,28 @@ _MAX_NAMED_MONTHS = 3
 # Text of this form names its folder as it is. Any other, such as one that is empty or holds white
 # space or accents, is written in hex after a tilde, and so survives every file system.
 _PLAIN_NAME = r"[A-Za-z0-9](?:[A-Za-z0-9_.-]*[A-Za-z0-9])?"
-SYMBOL_TO_FOLDER = rf"if(symbol RLIKE r'\A{_PLAIN_NAME}\z', symbol, '~' || hex(symbol))"
-SYMBOL_FROM_FOLDER = "if(startswith(symbol, '~'), string(unhex(substr(symbol, 2))), symbol)"
+TEXT_LEVELS = ("vendor", "symbol")
+TEXT_TO_FOLDER = rf"if({{0}} RLIKE r'\A{_PLAIN_NAME}\z', {{0}}, '~' || hex({{0}}))"
+TEXT_FROM_FOLDER = "if(startswith({0}, '~'), string(unhex(substr({0}, 2))), {0})"
+
+# A level such as ``bucket8`` deals the symbols into that many folders by their CRC-32.
+_BUCKET = "bucket"
 
 
 @dataclass(frozen=True)
 class TableSpec:
     """Where a table lies in the lake and what it holds.
 
-    ``columns`` is a DDL string; without it the table takes the shape of what is written to it.
+    ``columns`` is a DDL string; without it the table takes the columns of what is written to it.
     Every table also stores the ``year`` and ``month`` of its ``time`` column. ``layout`` names the
     folder levels, which must follow from the keys. Files are sorted by the keys.
 
     A folder of a period is written by as many tasks as its size asks for. A folder of one symbol
     is written by one task, which suits only series that the calendar bounds, such as minutes.
+
+    A ``bucketed`` table splits each period among a few folders of symbols, so that replacing a row
+    rewrites only a part of it. A table that is ``part_of`` another is the folder of its own name in
+    the other's first level; its rows can be read and written through either.
     """
 
     layer: str
@@ -48,6 +60,32 @@ class TableSpec:
     keys: tuple[str, ...] = SERIES_KEY
     layout: Layout = BY_MONTH
     time: str = "ts"
+    bucketed: bool = False
+    part_of: TableSpec | None = None
+
+    @property
+    def folder(self) -> str:
+        """Where the table lies below the lake's root."""
+        if self.part_of:
+            return f"{self.part_of.folder}/{self.part_of.layout[0]}={folder_name(self.name)}"
+        return f"{self.layer}/{self.name}"
+
+
+def bucket_level(buckets: int) -> str:
+    """The folder level that deals symbols into this many buckets."""
+    return f"{_BUCKET}{buckets}"
+
+
+def bucket_counts(layout: Layout) -> dict[str, int]:
+    """The levels of buckets in a layout, each with its number of buckets."""
+    return {level: int(level[len(_BUCKET) :]) for level in layout if level.startswith(_BUCKET)}
+
+
+def with_buckets(rows: DataFrame, layout: Layout) -> DataFrame:
+    """Add the bucket of each row's symbol, if the layout has buckets."""
+    for level, buckets in bucket_counts(layout).items():
+        rows = rows.withColumn(level, (F.crc32("symbol") % buckets).cast("int"))
+    return rows
 
 
 def folder_name(text: str) -> str:
@@ -62,6 +100,9 @@ def layout_of(file: str) -> Layout:
 
 def folder_pattern(layout: Layout, values: Mapping[str, object]) -> str:
     """The glob of the folders that have these values; it is empty for a whole table."""
+    if (symbol := values.get("symbol")) is not None:
+        code = zlib.crc32(symbol.encode())
+        values = {**values, **{level: code % n for level, n in bucket_counts(layout).items()}}
     names = [
         f"{level}={'*' if values.get(level) is None else folder_name(str(values[level]))}"
         for level in layout

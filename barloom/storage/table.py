@@ -1,12 +1,15 @@
 """A keyed table of plain, partitioned Parquet.
 
 Every write can be repeated, also after a stop half-way, and reads only the folders that its rows
-fall into. A table takes one writer at a time.
+fall into. No write drops a stored column or changes its type: a new column is added, one that the
+rows lack is null in them, and a change of type is refused before anything is written. A table takes
+one writer at a time.
 """
 
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Iterable, Sequence
 from datetime import datetime
 
@@ -14,21 +17,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barloom.functions.time import from_micros, instant
+from barloom.functions.time import DAY, from_micros, instant
 from barloom.functions.values import quoted
 from barloom.operators.coverage import high_water_marks
 from barloom.operators.explore import select_series
-from barloom.operators.schema import conform, no_rows, with_year_month
+from barloom.operators.schema import conform, no_rows, refuse_type_changes, widened, with_year_month
 from barloom.operators.slices import latest_per_key
 from barloom.operators.spans import Span, Spans
-from barloom.session import broadcast_if_small, counted, materialise, measure
-from barloom.storage.files import TableFiles
-from barloom.storage.layout import TableSpec, folder_pattern, folder_test, span_patterns
+from barloom.session import (
+    broadcast_if_small,
+    counted,
+    gathered,
+    is_few,
+    materialise,
+    measure,
+    task_slots,
+)
+from barloom.storage.files import PartFiles, TableFiles
+from barloom.storage.layout import (
+    BY_MONTH,
+    TEXT_LEVELS,
+    TableSpec,
+    folder_pattern,
+    folder_test,
+    span_patterns,
+    with_buckets,
+)
 
 log = logging.getLogger(__name__)
 
 # Up to this many folders are opened by name. Beyond it the table is listed and Spark prunes it.
 MAX_NAMED_FOLDERS = 2_000
+TARGET_FILE_BYTES = 128 << 20
 
 _BARE_SERIES = "symbol string, ts timestamp, year int, month int"
 
@@ -39,12 +59,12 @@ class Table:
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
         self.spark = spark
         self.spec = spec
-        self._files = TableFiles(spark, path, spec)
+        self._files = (PartFiles if spec.part_of else TableFiles)(spark, path, spec)
         self.path = self._files.path
         self._has_rows = False
-        self._schema: StructType | None = None
+        self._declared: StructType | None = None
         if spec.columns:
-            self._schema = with_year_month(no_rows(spark, spec.columns), spec.time).schema
+            self._declared = with_year_month(no_rows(spark, spec.columns), spec.time).schema
 
     def exists(self) -> bool:
         """Whether the table holds any row."""
@@ -53,10 +73,8 @@ class Table:
 
     @property
     def schema(self) -> StructType:
-        """The declared columns, or else those last written or found stored."""
-        if self._schema is None:
-            self._schema = self._files.infer_schema()
-        return self._schema or StructType.fromDDL(_BARE_SERIES)
+        """The declared columns, or else all that have been written."""
+        return self._declared or self._files.stored_schema() or StructType.fromDDL(_BARE_SERIES)
 
     def read(self) -> DataFrame:
         """The rows that the table holds right now."""
@@ -80,30 +98,29 @@ class Table:
 
     def between(self, spans: Spans) -> DataFrame:
         """Each symbol's rows inside its own span."""
-        rows = self._open_spans(spans.listed, spans.start, spans.end)
-        if spans.start is None:
-            # Only the symbols narrow a read of all history; Parquet then skips the others' pages.
-            symbols = [span.symbol for span in spans.listed if span.symbol is not None]
-            rows = select_series(rows, symbols)
-        return spans.clip(rows)
-
-    def latest(self, n: int, spans: Spans) -> DataFrame:
+        return spans.clip(self._open_spans(spans.listed, spans.start, spans.end))
+
+    def latest(self, n: int, spans: Spans, *, is_first: str | None = None) -> DataFrame:
         """Each symbol's last ``n`` rows before the end of its span.
 
         The span is where they are expected. Older history is read only for the symbols that have
         fewer than ``n`` rows there, so a dormant symbol is still found and a busy one costs little.
+        Nor is it read for a young symbol, if a column ``is_first`` marks the first row of each.
         """
         if not self.exists():
             return no_rows(self.spark, self.schema)
         recent, n_found = counted(latest_per_key(self.between(spans), ["symbol"], n))
-        if n_found == n * spans.count:
+        if spans.all_named and n_found == n * len(spans.listed):
             return recent
-        served = recent.groupBy("symbol").count().where(f"count = {n}")
+        is_whole = F.bool_or(is_first) if is_first in recent.columns else F.lit(False)
+        served = recent.groupBy("symbol").agg(((F.count("*") == n) | is_whole).alias("served"))
         earlier = Spans(
             spans.rows.where("start IS NOT NULL")
-            .join(served, "symbol", "left_anti")
+            .join(served.where("served"), "symbol", "left_anti")
             .selectExpr("symbol", "timestamp(NULL) AS start", "start AS end")
         )
+        if not earlier:
+            return recent
         return latest_per_key(recent.unionByName(self.between(earlier)), ["symbol"], n)
 
     def marks(self, symbols: DataFrame, expected_since: datetime | None = None) -> DataFrame:
@@ -115,30 +132,43 @@ class Table:
 
     def around(self, rows: DataFrame) -> DataFrame:
         """The stored rows in the folders and the period of ``rows``: all that can share a key."""
-        stored, period = self._folders_of(rows)
-        kind = self.schema[self.spec.time].dataType
+        stored, period = self._folders_of(rows, self.schema)
+        kind = stored.schema[self.spec.time].dataType
         first, last = instant(period.start).cast(kind), instant(period.end).cast(kind)
         return stored.where(F.col(self.spec.time).between(first, last))
 
-    def missing(self, rows: DataFrame) -> DataFrame:
-        """The rows whose key is not stored at the time of the call."""
-        return rows.join(self.around(rows), list(self.spec.keys), "left_anti")
+    def missing(self, rows: DataFrame, period: Span | None = None) -> DataFrame:
+        """The rows whose key is not stored at the time of the call.
 
-    def insert_new(self, rows: DataFrame, *, laid_out: bool = False) -> DataFrame:
+        Knowing a short ``period`` that they all lie in saves the pass that finds their folders.
+        """
+        if period and period.end - period.start <= DAY and self.spec.layout == BY_MONTH:
+            stored = self.scan(start=period.start, end=period.end)
+        else:
+            stored = self.around(rows)
+        return rows.join(stored, list(self.spec.keys), "left_anti")
+
+    def validate(self, rows: DataFrame) -> None:
+        """Raise the ``SchemaConflictError`` that a write of these rows would."""
+        self._schemas(rows.schema)
+
+    def insert_new(
+        self, rows: DataFrame, *, laid_out: bool = False, period: Span | None = None
+    ) -> DataFrame:
         """Add the rows whose key is not stored yet, and return them. Stored rows always win.
 
         ``rows`` must be unique by key. They are read twice if the table exists. Rows that come
         ``laid_out``, straight from a table of the same layout, make a new table without a shuffle.
+        ``period`` is that of ``missing``.
         """
         rows = self._shape(rows)
         if not self.exists():
             self._files.append(rows, laid_out=laid_out)
             log.info("%s: first load stored", self.path)
             return rows
-        self._files.finish_rewrites(self.schema)
-        rows, n_new = counted(self.missing(rows))
+        rows, n_new = counted(self.missing(rows, period))
         if n_new:
-            self._files.append(rows)
+            self._files.append(rows, laid_out=self._needs_one_task(rows))
         log.info("%s: %d rows inserted", self.path, n_new)
         return rows
 
@@ -148,14 +178,13 @@ class Table:
         New rows are appended, and only a folder in which a stored row really changes is rewritten.
         A difference in the ``ignoring`` columns alone is no change.
         """
-        rows = materialise(rows)
         if not self.exists():
-            self.insert_new(rows)
+            self.insert_new(materialise(rows))
             return
-        rows, keys = self._shape(rows), list(self.spec.keys)
-        self._files.finish_rewrites(self.schema)
-        content = F.struct(*(quoted(name) for name in rows.columns if name not in ignoring))
-        changes, counts = measure(
+        self.validate(rows)
+        rows, keys = self._shape(rows if is_few(rows) else counted(rows)[0]), list(self.spec.keys)
+        content = F.struct(*(quoted(name) for name in self.schema.names if name not in ignoring))
+        changes, counts = gathered(
             rows.join(self.around(rows).select(*keys, content.alias("_stored")), keys, "left")
             .where(~content.eqNullSafe(F.col("_stored")))
             .withColumn("_stored", F.col("_stored").isNotNull()),
@@ -164,49 +193,91 @@ class Table:
         )
         if counts["replaced"]:
             replacements = changes.where("_stored").drop("_stored")
-            stored, _ = self._folders_of(replacements)
+            stored, _ = self._folders_of(replacements, rows.schema)
             kept = stored.join(replacements, keys, "left_anti")
             self._files.rewrite(kept.unionByName(replacements))
         if counts["new"]:
-            self._files.append(changes.where("NOT _stored").drop("_stored"))
+            added = changes.where("NOT _stored").drop("_stored")
+            self._files.append(added, laid_out=self._needs_one_task(changes))
         log.info("%s: %d rows inserted, %d replaced", self.path, counts["new"], counts["replaced"])
 
-    def compact(self, max_files: int = 8, small_bytes: int = 32 << 20) -> int:
-        """Rewrite the folders that hold over ``max_files`` small files, and return their number.
+    def file_count(self) -> int:
+        """The number of data files that hold the table's rows."""
+        if not self.exists():
+            return 0
+        return self._files.read_with_files(self.schema).select("_file").distinct().count()
 
-        Live jobs add a small file to a folder in every micro-batch.
+    def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> int:
+        """Merge the small files that live jobs leave; return the number of folders rewritten.
+
+        A folder is rewritten if it has at least twice the files that its size calls for, so one
+        that fits ``target_bytes`` ends with a single file. No row changes, even after a stop.
         """
         if not self.exists():
             return 0
-        self._files.finish_rewrites(self.schema)
-        files = self._files.read_with_files(self.schema)
-        crowded, n_folders = counted(
-            files.where(F.col("_file.file_size") < small_bytes)
-            .groupBy(*self.spec.layout)
+        schema = self._files.stored_schema()
+        self._files.finish_rewrites(schema)
+        crowded, first = self._crowded_folders(target_bytes)
+        # Merged files are smaller than their parts were, so they may be worth merging again.
+        files, files_before = first["files"], math.inf
+        while 0 < files < files_before:
+            self._merge_files(crowded, schema)
+            crowded, found = self._crowded_folders(target_bytes)
+            files, files_before = found["files"], files
+        return first["count"]
+
+    def _crowded_folders(self, target_bytes: int) -> tuple[DataFrame, dict[str, int]]:
+        """A row of each folder that has too many files, with the number that it should have."""
+        layout = self.spec.layout
+        place = [name for name in self.schema.names if name in (*TEXT_LEVELS, self.spec.time)]
+        any_row = [F.first(quoted(name)).alias(name) for name in place if name not in layout]
+        folders = (
+            with_buckets(self._files.read_with_files(self.schema), layout)
+            .groupBy(*layout, "_file")
+            .agg(*any_row)
+            .groupBy(*layout)
             .agg(
-                F.count_distinct("_file.file_path").alias("_files"),
-                F.min(self.spec.time).alias(self.spec.time),
+                *any_row,
+                F.count("*").alias("_files"),
+                F.ceil(F.sum("_file.size") / target_bytes).alias("_wanted"),
             )
-            .where(F.col("_files") > max_files)
         )
-        if n_folders:
-            stored, _ = self._folders_of(crowded)
-            self._files.rewrite(stored)
-        return n_folders
+        return gathered(folders.where("_files >= 2 * _wanted"), files="coalesce(sum(_files), 0)")
+
+    def _merge_files(self, crowded: DataFrame, schema: StructType) -> None:
+        layout, large = self.spec.layout, crowded.where("_wanted > 1")
+        rows, _ = self._folders_of(crowded.where("_wanted = 1"), schema)
+        merged = with_buckets(rows, layout).repartition(task_slots(self.spark), *layout)
+        if n_files := large.agg(F.sum("_wanted")).first()[0]:
+            rows = with_buckets(self._folders_of(large, schema)[0], layout)
+            merged = merged.unionByName(rows.repartitionByRange(n_files, *layout, *self.spec.keys))
+        self._files.rewrite(merged, laid_out=True)
+
+    def _needs_one_task(self, rows: DataFrame) -> bool:
+        return is_few(rows) and "symbol" not in self.spec.layout
+
+    def _schemas(self, incoming: StructType) -> tuple[StructType, StructType]:
+        """The table's columns before and after a write of this shape, unless it is refused."""
+        stored = self._files.stored_schema() if self.exists() else StructType()
+        schema = widened(stored, self._declared or incoming)
+        refuse_type_changes(schema, incoming)
+        return stored, schema
 
     def _shape(self, rows: DataFrame) -> DataFrame:
+        """Make the table ready for a write of these rows, and give them all of its columns."""
         rows = with_year_month(rows, self.spec.time)
-        if self.spec.columns:
-            return conform(rows, self.schema)
-        self._schema = rows.schema
-        return rows
+        stored, schema = self._schemas(rows.schema)
+        self._files.finish_rewrites(stored)
+        if schema != stored:
+            self._files.record_schema(schema)
+        return conform(rows, schema)
 
-    def _folders_of(self, rows: DataFrame) -> tuple[DataFrame, Span]:
+    def _folders_of(self, rows: DataFrame, schema: StructType) -> tuple[DataFrame, Span]:
         """All stored rows of just the folders that ``rows`` fall into, and their period."""
         layout = self.spec.layout
         micros = F.expr(f"unix_micros(timestamp({quoted(self.spec.time)}))")
         folders = (
-            with_year_month(rows, self.spec.time)
+            with_buckets(with_year_month(rows, self.spec.time), layout)
             .groupBy(*layout)
             .agg(F.min(micros).alias("first"), F.max(micros).alias("last"))
         )
@@ -215,13 +286,15 @@ class Table:
             first = from_micros(min((folder.first for folder in named), default=None))
             last = from_micros(max((folder.last for folder in named), default=None))
             patterns = [folder_pattern(layout, folder.asDict()) for folder in named]
-            return self._files.read(self.schema, patterns), Span(None, first, last)
+            return self._files.read(schema, patterns), Span(None, first, last)
 
         folders, bounds = measure(folders, first="min(first)", last="max(last)")
         period = Span(None, from_micros(bounds["first"]), from_micros(bounds["last"]))
-        stored = self._open_spans([period], period.start, period.end)
+        stored = self._files.read(schema, list(span_patterns(layout, period)))
+        stored = with_buckets(stored.where(folder_test(layout, period.start, period.end)), layout)
         # Spark uses a join on the folder columns to skip the other folders at run time.
-        return stored.join(broadcast_if_small(folders), list(layout), "left_semi"), period
+        inside = stored.join(broadcast_if_small(folders), list(layout), "left_semi")
+        return conform(inside, schema), period
 
     def _open_spans(
         self, spans: Iterable[Span], start: datetime | None, end: datetime | None

@@ -2,29 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from barloom.plans.gold import Strategy, continue_bars
-from barloom.session import materialise
-from barloom.storage import Lake, TableSpec
+from barloom.session import counted
+from barloom.storage import Lake
 from barloom.streaming.feed import JsonFeed
 
 # True for a bar that consumers have yet to hear of; false for one that start-up rebuilds.
 IS_NEWS = "_is_news"
 
 
-def job_name(strategies: Sequence[Strategy], source: TableSpec) -> str:
-    """The name of the job that runs these strategies, which must all read ``source``."""
-    tables = sorted(strategy.gold.name.replace("/", "-") for strategy in strategies)
-    if not tables or len(set(tables)) < len(tables):
-        raise ValueError("a live job needs at least one strategy, and a gold table for each")
-    if any(strategy.source != source for strategy in strategies):
-        raise ValueError(f"all strategies of this job must read the table {source.name!r}")
-    return f"{source.name}/{'+'.join(tables)}"
-
-
 def feed_of(lake: Lake, strategy: Strategy) -> JsonFeed:
     """The JSON feed in which a strategy's new bars are published."""
     return JsonFeed(lake.spark, lake.feed_path(strategy.gold.name), strategy.published)
@@ -39,6 +27,6 @@ def emit_bars(lake: Lake, strategy: Strategy, bars: DataFrame, batch_id: int) ->
     if (enriched := continue_bars(lake, strategy, bars)) is None:
         return
     if strategy.published:
-        enriched = materialise(enriched)
+        enriched, _ = counted(enriched)
         feed_of(lake, strategy).publish(enriched.where(IS_NEWS), batch_id)
     lake.table(strategy.gold).upsert(enriched.drop(IS_NEWS), ignoring=["ingested_at"])

@@ -16,14 +16,11 @@ from barloom.operators.dedupe import SERIES_KEY
 from barloom.plans.ingest import load_payloads, report_unreadable, store, store_silver
 from barloom.plans.prices import load_quote_bars
 from barloom.session import broadcast_if_small, materialise
-from barloom.sources import exchange, gas, macro, weather
+from barloom.sources import crops, exchange, gas, macro, weather
 from barloom.sources.payloads import first_records_and_failures, usable
 from barloom.storage import Lake, TableSpec, catalog
 from barloom.streaming.runner import LiveJob
 
-# Every vendor gets a table of its own; more than this many means that the column holds garbage.
-MAX_VENDORS = 100
-
 
 def payload_loader(
     lake: Lake, decoded: DataFrame, bronze: TableSpec, silver: TableSpec | None = None
@@ -53,19 +50,17 @@ def weather_loader(lake: Lake, responses: DataFrame) -> LiveJob:
     return payload_loader(lake, decoded, catalog.BRONZE_WEATHER, catalog.SILVER_WEATHER)
 
 
-def vendors_of(deliveries: DataFrame) -> list[str]:
-    """The sorted names of the vendors that these quotes come from."""
-    found = deliveries.select("vendor").distinct().limit(MAX_VENDORS + 1).collect()
-    if len(found) > MAX_VENDORS:
-        raise ValueError(f"quotes name more than {MAX_VENDORS} vendors")
-    return sorted(row.vendor for row in found)
+def acreage_loader(lake: Lake, responses: DataFrame, *, last_day: date = date.max) -> LiveJob:
+    """Store the planted acreage of the years up to that of ``last_day`` as it is published."""
+    decoded = crops.decode_acreage(responses, last_year=last_day.year)
+    return payload_loader(lake, decoded, catalog.BRONZE_ACREAGE, catalog.SILVER_ACREAGE)
 
 
 def quote_loader(lake: Lake, deliveries: DataFrame) -> LiveJob:
     """Store each minute of overlapping quote polls once, in its vendor's bronze table."""
 
     def process(batch: DataFrame, _: int) -> None:
-        load_quote_bars(lake, batch, vendors_of(batch))
+        load_quote_bars(lake, batch)
 
     return LiveJob(lake, "load/quotes", deliveries, process)
 

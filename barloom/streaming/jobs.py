@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from barloom.plans.gold import Strategy
+from barloom.plans.prices import sync_broker
 from barloom.sources import broker, exchange
 from barloom.sources.landing import Landing
 from barloom.storage import Lake, catalog
+from barloom.streaming import ingest
+from barloom.streaming.gas import hourly_gas
 from barloom.streaming.polled import polled_strategies
 from barloom.streaming.pushed import gap_filler, pushed_strategies
 from barloom.streaming.runner import LiveJob
@@ -25,16 +31,61 @@ def live_gap_filler(landing: Landing, lake: Lake) -> LiveJob:
     return gap_filler(lake, pushed_candles(landing), partial(landing.read, "exchange_bars"))
 
 
+def slow_feeds(
+    landing: Landing, lake: Lake, *strategies: Strategy, last_day: date = date.max
+) -> list[LiveJob]:
+    """The jobs that fill the built-in overlay tables which these strategies read."""
+
+    def responses() -> DataFrame:
+        return landing.stream("feed_responses")
+
+    loaders = {
+        catalog.SILVER_MACRO: lambda: ingest.macro_loader(lake, responses(), last_day=last_day),
+        catalog.SILVER_ACREAGE: lambda: ingest.acreage_loader(lake, responses(), last_day=last_day),
+        catalog.SILVER_WEATHER: lambda: ingest.weather_loader(lake, responses()),
+        catalog.SILVER_GAS: lambda: hourly_gas(lake, landing.stream("gas_snapshots")),
+    }
+    read = {table for strategy in strategies for table in strategy.overlays}
+    return [loader() for table, loader in loaders.items() if table in read]
+
+
 def live_strategies(
-    landing: Landing, lake: Lake, *strategies: Strategy, warm_start: bool = False
+    landing: Landing,
+    lake: Lake,
+    *strategies: Strategy,
+    feeds: Sequence[LiveJob] = (),
+    warm_start: bool = False,
+    catch_up_to: datetime | None = None,
+    rebuild: bool = False,
 ) -> LiveJob:
     """Run strategies on the feed behind their source: exchange pushes or the broker's polls.
 
-    Strategies that share a source belong in one job, which is then that table's only writer. With
-    ``warm_start``, strategies on exchange pushes continue their stored gold and do not rebuild it.
+    Strategies that share a source belong in one job, which is then that table's only writer. The
+    ``feeds``, usually their ``slow_feeds``, start and stop with it.
+
+    A start rebuilds the gold of the strategies that are new or changed, or with ``rebuild`` of all.
+    With ``warm_start``, a symbol's first push continues its stored gold and does not rebuild it.
+    ``catch_up_to`` is the clock of a start after an outage: the minutes missed up to it are stored
+    first, from the exchange's history or by a sync of the broker's last week.
     """
     if strategies and strategies[0].source == catalog.SILVER_SPLICED:
-        quotes = broker.decode_pages(landing.stream("price_pages"), landing.read("instruments"))
-        return polled_strategies(lake, quotes, *strategies)
-    candles, history = pushed_candles(landing), partial(landing.read, "exchange_bars")
-    return pushed_strategies(lake, candles, *strategies, history=history, warm_start=warm_start)
+        instruments = landing.read("instruments")
+
+        def sync() -> None:
+            sync_broker(lake, landing.read("price_pages"), instruments, clock=catch_up_to)
+
+        quotes = broker.decode_pages(landing.stream("price_pages"), instruments)
+        job = polled_strategies(
+            lake, quotes, *strategies, sync=sync if catch_up_to else None, rebuild=rebuild
+        )
+    else:
+        job = pushed_strategies(
+            lake,
+            pushed_candles(landing),
+            *strategies,
+            history=partial(landing.read, "exchange_bars"),
+            warm_start=warm_start,
+            catch_up_to=catch_up_to,
+            rebuild=rebuild,
+        )
+    return replace(job, feeds=feeds)

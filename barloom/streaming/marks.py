@@ -8,6 +8,7 @@ operator. The rows themselves bypass it, and a busy symbol's never meet in one t
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pandas as pd
 import pyarrow as pa
@@ -15,9 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from barloom.session import broadcast_if_small, materialise, task_slots
+from barloom.session import MAX_BROADCAST_BYTES, gathered, is_few, task_slots
+from barloom.sources.payloads import N_UNREADABLE
 
 _MARKS = ("earliest", "previous")
+# What a row of marks takes besides its symbol.
+_MARK_BYTES = 32
 
 
 def _extremes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,13 +67,30 @@ def with_marks(stream: DataFrame, time: Column) -> DataFrame:
     )
 
 
-def split_marks(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """A micro-batch's own rows, and a lookup of marks by symbol.
+class MarkedBatch(NamedTuple):
+    """A micro-batch's own rows, a lookup of marks by symbol, and whether a payload was unreadable.
 
     ``earliest`` is the least time so far. ``previous`` is the greatest before this micro-batch,
     null for a symbol that is new in it.
     """
-    batch = materialise(batch)
+
+    decoded: DataFrame
+    marks: DataFrame
+    has_failures: bool
+
+
+def split_marks(batch: DataFrame) -> MarkedBatch:
+    """Take a micro-batch of ``with_marks`` apart, measuring it once for all later steps."""
     is_mark = F.col("_marks").isNotNull()
+    batch, found = gathered(
+        batch,
+        failures=N_UNREADABLE,
+        mark_bytes=f"sum(if(_marks IS NULL, 0, {_MARK_BYTES} + octet_length(symbol)))",
+    )
     marks = batch.where(is_mark).select("symbol", "_marks.*")
-    return batch.where(~is_mark).drop("_marks", "_at"), broadcast_if_small(marks)
+    if is_few(batch):
+        # Both sides are in the same single partition already.
+        marks = marks.hint("shuffle_hash")
+    elif found["mark_bytes"] <= MAX_BROADCAST_BYTES:
+        marks = F.broadcast(marks)
+    return MarkedBatch(batch.where(~is_mark).drop("_marks", "_at"), marks, found["failures"] > 0)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,14 +14,21 @@ from barloom.operators.requests import bar_parts, build_on_request, last_bar_req
 from barloom.operators.spans import Spans
 from barloom.plans.gold import Strategy, stamp_bars
 from barloom.plans.ingest import load_payloads
-from barloom.session import in_parallel, materialise
+from barloom.session import counted, in_parallel
 from barloom.storage import Lake, catalog
-from barloom.streaming.emit import IS_NEWS, emit_bars, job_name
+from barloom.streaming.deploy import deploy, job_name
+from barloom.streaming.emit import IS_NEWS, emit_bars
 from barloom.streaming.marks import split_marks, with_marks
 from barloom.streaming.runner import LiveJob
 
 
-def polled_strategies(lake: Lake, quotes: DataFrame, *strategies: Strategy) -> LiveJob:
+def polled_strategies(
+    lake: Lake,
+    quotes: DataFrame,
+    *strategies: Strategy,
+    sync: Callable[[], object] | None = None,
+    rebuild: bool = False,
+) -> LiveJob:
     """Run strategies on decoded broker ``quotes``: store new minutes, and build each bar once.
 
     A minute that was still forming when its page was received is ignored, and stored minutes win.
@@ -28,16 +36,24 @@ def polled_strategies(lake: Lake, quotes: DataFrame, *strategies: Strategy) -> L
     The pages of a symbol's first clock minute start it up: all its ended bars are then rebuilt.
     Each later page builds the bar that ended last, if that has minutes and is not built yet. A bar
     takes the minutes that are stored at that point, and later ones never revise it.
+
+    Every start first runs ``sync``, if given, to repair silver. It then rebuilds the strategies
+    that have changed since the last start, or after a sync or with ``rebuild`` all of them.
     """
     name = job_name(strategies, catalog.SILVER_SPLICED)
     ended = shift("ts", MINUTE) <= F.col("ingested_at")
 
+    def start_up() -> None:
+        if sync:
+            sync()
+        deploy(lake, name, strategies, rebuild=rebuild or sync is not None)
+
     def process(batch: DataFrame, batch_id: int) -> None:
-        decoded, marks = split_marks(batch)
+        decoded, marks, _ = split_marks(batch)
         kept = decoded.where(ended | ~F.col("readable"))
-        pages, _ = in_parallel(
+        (pages, _), _ = in_parallel(
             lake.spark,
-            lambda: materialise(_pages(decoded.where(ended), marks)),
+            lambda: counted(_pages(decoded.where(ended), marks)),
             lambda: load_payloads(lake, kept, catalog.BRONZE_BROKER, catalog.SILVER_SPLICED),
         )
 
@@ -46,7 +62,8 @@ def polled_strategies(lake: Lake, quotes: DataFrame, *strategies: Strategy) -> L
 
         in_parallel(lake.spark, *(partial(extend, strategy) for strategy in strategies))
 
-    return LiveJob(lake, name, with_marks(quotes, F.when(ended, F.col("ingested_at"))), process)
+    marked = with_marks(quotes, F.when(ended, F.col("ingested_at")))
+    return LiveJob(lake, name, marked, process, start_up)
 
 
 def _pages(entries: DataFrame, marks: DataFrame) -> DataFrame:
@@ -64,9 +81,10 @@ def _due_bars(lake: Lake, strategy: Strategy, pages: DataFrame) -> DataFrame:
         pages.groupBy("symbol", "started_up").agg(
             F.when(F.bool_and(is_later), timeframe.last_ended(F.min("ingested_at"))).alias("start"),
             timeframe.start(F.max("ingested_at")).alias("end"),
+            F.max(F.when(~is_later, F.col("ingested_at"))).alias("last_start_up_page"),
         )
     )
-    parts = materialise(bar_parts(lake.table(strategy.source).between(spans), timeframe))
+    parts, _ = counted(bar_parts(lake.table(strategy.source).between(spans), timeframe))
 
     by_start_up = (
         spans.attach(parts)
@@ -80,5 +98,7 @@ def _due_bars(lake: Lake, strategy: Strategy, pages: DataFrame) -> DataFrame:
 
     bars = build_on_request(parts, by_start_up.unionByName(by_page))
     live = F.col("built.payload_id").isNotNull()
-    stamped = stamp_bars(bars, timeframe, F.col("built.received_at"), live)
+    built_at = F.when(live, F.col("built.received_at")).otherwise(F.col("last_start_up_page"))
+    timed = spans.attach(bars).select(*bars.columns, built_at.alias("ingested_at"))
+    stamped = stamp_bars(timed, timeframe, F.col("ingested_at"), live)
     return stamped.withColumn(IS_NEWS, live).drop("built")

@@ -3,22 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.time import MINUTE, shift
+from barloom.functions.time import MINUTE, from_micros, instant, shift
 from barloom.operators.arrivals import advancing, bar_closings
 from barloom.operators.bars import resample
 from barloom.operators.dedupe import SERIES_KEY, first_arrival, union_all
-from barloom.operators.spans import Spans
+from barloom.operators.spans import Span, Spans
 from barloom.plans.gold import Strategy, stored_tail
-from barloom.plans.ingest import report_unreadable, store_in_bulk
-from barloom.session import in_parallel, materialise
+from barloom.plans.ingest import report_unreadable, store, store_in_bulk
+from barloom.plans.prices import catch_up_exchange
+from barloom.session import broadcast_if_small, gathered, in_parallel
 from barloom.sources.payloads import usable
 from barloom.storage import Lake, catalog
-from barloom.streaming.emit import IS_NEWS, emit_bars, job_name
+from barloom.streaming.deploy import deploy, job_name
+from barloom.streaming.emit import IS_NEWS, emit_bars
 from barloom.streaming.marks import split_marks, with_marks
 from barloom.streaming.runner import LiveJob
 
@@ -44,55 +47,90 @@ def pushed_strategies(
     *strategies: Strategy,
     history: History | None = None,
     warm_start: bool = False,
+    catch_up_to: datetime | None = None,
+    rebuild: bool = False,
 ) -> LiveJob:
     """Run strategies on decoded ``candles``: store minutes, and write each bar as it closes.
 
     A bar closes with its symbol's first candle at or after its last minute. The open bar waits in
-    silver and the features in gold, so a restart in the middle of a bar loses nothing.
+    silver and the features in gold, so a restart in the middle of a bar loses nothing. A restart
+    first rebuilds the strategies that have changed since the last start, or with ``rebuild`` all.
 
     A symbol's first candle starts it up. ``history``, which also fills gaps, supplies its earlier
     minutes, and its gold bars are rebuilt from silver. With ``warm_start`` its stored gold bars
     are kept and continued instead. Bars that ended before that candle are never published.
+
+    After an outage, pass the clock as ``catch_up_to``. Every stored symbol is then brought up to it
+    from history, and gold rebuilt, before a candle is read. Candles received earlier are ignored,
+    and a symbol that is not stored begins with its first one.
     """
     name = job_name(strategies, catalog.SILVER_EXCHANGE)
+    if catch_up_to:
+        if history is None:
+            raise ValueError("catching up needs a history")
+        candles = candles.where(F.col("ingested_at") >= instant(catch_up_to))
+    caught_up: DataFrame | None = None
+
+    def start_up() -> None:
+        nonlocal caught_up
+        if catch_up_to:
+            caught_up = broadcast_if_small(catch_up_exchange(lake, history(), catch_up_to))
+        deploy(lake, name, strategies, rebuild=rebuild or catch_up_to is not None)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        accepted = _store_minutes(lake, batch, history, from_the_beginning=True)
+        accepted = _store_minutes(lake, batch, history, caught_up is None, caught_up)
 
         def extend(strategy: Strategy) -> None:
             bars = _closed_bars(lake, strategy, strategy.select(accepted), warm_start)
-            emit_bars(lake, strategy, bars, batch_id)
+            if bars is not None:
+                emit_bars(lake, strategy, bars, batch_id)
 
         in_parallel(lake.spark, *(partial(extend, strategy) for strategy in strategies))
 
-    return LiveJob(lake, name, with_marks(candles, F.col("ts")), process)
+    return LiveJob(lake, name, with_marks(candles, F.col("ts")), process, start_up)
 
 
 def _store_minutes(
-    lake: Lake, batch: DataFrame, history: History | None, from_the_beginning: bool
+    lake: Lake,
+    batch: DataFrame,
+    history: History | None,
+    from_the_beginning: bool,
+    caught_up: DataFrame | None = None,
 ) -> DataFrame:
-    """Store a micro-batch's accepted candles and the minutes they skipped; return the former."""
-    decoded, marks = split_marks(batch)
+    """Store a micro-batch's accepted candles and the minutes they skipped; return the former.
+
+    A symbol's ``last_ts`` in ``caught_up`` counts as a candle that was accepted earlier.
+    """
+    decoded, marks, has_failures = split_marks(batch)
     previous = F.col("previous")
-    newer = (
-        usable(decoded)
-        .join(marks.select("symbol", previous), "symbol")
-        .where(previous.isNull() | (F.col("ts") > previous))
-    )
-    accepted = materialise(
-        advancing(newer).withColumn("previous_ts", F.coalesce("previous_ts", previous))
+    candles = usable(decoded).join(marks.select("symbol", previous), "symbol")
+    if caught_up is not None:
+        candles = candles.join(caught_up.select("symbol", "last_ts"), "symbol", "left")
+        candles = candles.withColumn("previous", F.greatest(previous, "last_ts")).drop("last_ts")
+    newer = advancing(candles.where(previous.isNull() | (F.col("ts") > previous)))
+    newer = newer.withColumn("previous_ts", F.coalesce("previous_ts", previous))
+    jumps = F.coalesce(F.col("ts") > shift("previous_ts", MINUTE), F.lit(from_the_beginning))
+    accepted, found = gathered(
+        newer.withColumn("jumps", jumps),
+        jumps="count_if(jumps)",
+        first="unix_micros(min(ts))",
+        last="unix_micros(max(ts))",
     )
 
     def write() -> None:
-        minutes = accepted.withColumn("filled", F.lit(False))
-        if history and (gaps := _gap_spans(accepted, from_the_beginning)).count:
-            delivered = first_arrival(gaps.clip(history())).withColumn("filled", F.lit(True))
+        tables = (catalog.BRONZE_EXCHANGE, catalog.SILVER_EXCHANGE)
+        pushed = accepted.withColumn("filled", F.lit(False))
+        if history and found["jumps"]:
+            delivered = first_arrival(_gap_spans(accepted).clip(history()))
             missed = delivered.join(accepted, list(SERIES_KEY), "left_anti")
-            minutes = union_all([minutes, missed])
-        store_in_bulk(lake, minutes, catalog.BRONZE_EXCHANGE, catalog.SILVER_EXCHANGE)
+            minutes = union_all([pushed, missed.withColumn("filled", F.lit(True))])
+            store_in_bulk(lake, minutes, *tables)
+        elif found["count"]:
+            period = Span(None, from_micros(found["first"]), from_micros(found["last"]))
+            store(lake, pushed, *tables, period=period)
 
     report = partial(report_unreadable, lake, catalog.BRONZE_EXCHANGE.name, decoded)
-    in_parallel(lake.spark, write, report)
+    in_parallel(lake.spark, write, *([report] if has_failures else []))
     return accepted
 
 
@@ -101,14 +139,13 @@ def _before_all() -> Column:
     return F.min_by("previous_ts", "ts")
 
 
-def _gap_spans(accepted: DataFrame, from_the_beginning: bool) -> Spans:
-    """Per symbol, one span over all its jumps and, if asked for, the time before its first candle.
+def _gap_spans(accepted: DataFrame) -> Spans:
+    """Per symbol, one span over all its ``jumps``, open if its first candle counts as one.
 
     Such a span less the accepted candles takes two equi-joins; each gap by itself, a range join.
     """
-    jumps = F.coalesce(F.col("ts") > shift("previous_ts", MINUTE), F.lit(from_the_beginning))
     bounds = (shift(_before_all(), MINUTE).alias("start"), F.max("ts").alias("end"))
-    return Spans(accepted.where(jumps).groupBy("symbol").agg(*bounds))
+    return Spans(accepted.where("jumps").groupBy("symbol").agg(*bounds))
 
 
 def _closed_spans(lake: Lake, strategy: Strategy, accepted: DataFrame, warm_start: bool) -> Spans:
@@ -132,10 +169,11 @@ def _closed_spans(lake: Lake, strategy: Strategy, accepted: DataFrame, warm_star
 
 def _closed_bars(
     lake: Lake, strategy: Strategy, accepted: DataFrame, warm_start: bool
-) -> DataFrame:
-    """The stamped bars that these candles close. One made wholly of history has no latency."""
+) -> DataFrame | None:
+    """The stamped bars that these candles close, if any. One made of history has no latency."""
     timeframe = strategy.timeframe
-    spans = _closed_spans(lake, strategy, accepted, warm_start)
+    if not (spans := _closed_spans(lake, strategy, accepted, warm_start)):
+        return None
     bars = resample(lake.table(strategy.source).between(spans), timeframe)
     return (
         spans.attach(bars)

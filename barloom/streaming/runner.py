@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 from barloom.operators.schema import no_rows
+from barloom.session import temporary_results
 from barloom.storage import Lake
 
 FLUSH_INTERVAL = timedelta(seconds=60)
@@ -22,39 +23,74 @@ class LiveJob:
     Progress is kept in the lake under ``name``, so a job of the same name goes on where the last
     one stopped. A micro-batch counts as done only when ``process`` has returned, so there are no
     buffered rows that a stop could lose.
+
+    ``start_up`` runs at every start, before anything is read. ``feeds`` are jobs whose tables this
+    one reads. They are caught up at the start, before every micro-batch and at the stop, so a
+    micro-batch sees all of their rows that landed before its own.
     """
 
     lake: Lake
     name: str
     stream: DataFrame
     process: Callable[[DataFrame, int], object]
+    start_up: Callable[[], object] | None = None
+    feeds: Sequence[LiveJob] = ()
 
-    def start(self, every: timedelta | None = FLUSH_INTERVAL) -> StreamingQuery:
+    def start(self, every: timedelta | None = FLUSH_INTERVAL) -> RunningJob:
         """Run a micro-batch at this interval, or with None only until the backlog is done."""
-        writer = self.stream.writeStream.foreachBatch(self._run_batch).option(
-            "checkpointLocation", self.lake.stream_checkpoint(self.name)
-        )
-        if every is None:
-            return writer.trigger(availableNow=True).start()
-        return writer.trigger(processingTime=f"{every.total_seconds()} seconds").start()
+        self.update_feeds()
+        if self.start_up:
+            self.start_up()
+        return RunningJob(self, every)
 
     def catch_up(self) -> None:
         """Process everything that has landed, then stop."""
-        query = self.start(every=None)
+        self.start(every=None).wait()
+
+    def update_feeds(self) -> None:
+        """Store everything that has landed for the ``feeds``."""
+        for feed in self.feeds:
+            feed.catch_up()
+
+
+class RunningJob:
+    """A job that has been started; ``query`` is its Spark streaming query."""
+
+    def __init__(self, job: LiveJob, every: timedelta | None):
+        self._job = job
+        self._idle = threading.Event()
+        self._idle.set()
+        trigger = {"availableNow": True}
+        if every is not None:
+            trigger = {"processingTime": f"{every.total_seconds()} seconds"}
+        writer = job.stream.writeStream.foreachBatch(self._run_batch).trigger(**trigger)
+        self.query = writer.start(checkpointLocation=job.lake.stream_checkpoint(job.name))
+
+    def wait(self) -> None:
+        """Block until the job ends by itself, and raise its error if it failed."""
         try:
-            query.awaitTermination()
+            self.query.awaitTermination()
         finally:
-            query.stop()
+            self.query.stop()
 
-    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # A stateful stream runs in a copy of the session that has adaptive execution turned off.
-        # Appending the batch to an empty frame moves the work on it back to the lake's session.
-        self.process(no_rows(self.lake.spark, batch.schema).union(batch), batch_id)
+    def shut_down(self) -> None:
+        """Finish the running micro-batch, store what has landed by then, and stop.
 
+        What lands later is left to the next start, so this ends however busy the feed is.
+        """
+        self._idle.wait()
+        self.query.stop()
+        self._job.update_feeds()
+        RunningJob(self._job, every=None).wait()
 
-def shut_down(query: StreamingQuery) -> None:
-    """Store everything that has landed, then stop."""
-    try:
-        query.processAllAvailable()
-    finally:
-        query.stop()
+    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        spark = self._job.lake.spark
+        self._idle.clear()
+        try:
+            self._job.update_feeds()
+            with temporary_results(spark):
+                # A stateful stream runs in a copy of the session that has adaptive execution turned
+                # off. Appending the batch to an empty frame moves it back to the lake's session.
+                self._job.process(no_rows(spark, batch.schema).union(batch), batch_id)
+        finally:
+            self._idle.set()

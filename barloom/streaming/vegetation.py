@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from barloom.operators.imagery import IMAGE_KEY, daily_ndvi, image_means
 from barloom.plans.ingest import store
@@ -31,8 +30,3 @@ def curve_updater(lake: Lake, pixels: DataFrame, scenes: Callable[[], DataFrame]
         lake.table(catalog.SILVER_VEGETATION).upsert(image_means(daily_ndvi(tiles, scenes())))
 
     return LiveJob(lake, "vegetation", pixels, process)
-
-
-def stored_curve(lake: Lake) -> DataFrame:
-    """The current curves. A date without visible pixels is stored, but is no part of them."""
-    return lake.read(catalog.SILVER_VEGETATION).where(F.col("n_pixels") > 0)

@@ -53,7 +53,10 @@ def land(folder: Path, name: str, rows: Iterable[Sequence] | pa.Table) -> None:
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
     content = rows if isinstance(rows, pa.Table) else arrow_table(SCHEMAS[name], rows)
-    pq.write_table(content, table / f"part-{len(list(table.iterdir())):04d}.parquet")
+    name = f"part-{len(list(table.iterdir())):04d}.parquet"
+    # A running stream must not see the file before it is whole.
+    pq.write_table(content, table / f".{name}")
+    (table / f".{name}").rename(table / name)
 
 
 def data_files(path: str | Path) -> dict[str, int]:

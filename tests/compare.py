@@ -56,7 +56,8 @@ def _kinds(table: pa.Table) -> list[tuple[str, str]]:
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str | Path, statement: str) -> None:
-    """The same column names, column types and rows as the statement gives."""
+    """The same column names, column types and rows as the statement gives, which has some."""
     found, expected = result.toArrow(), run_sql(data_dir, statement)
+    assert expected.num_rows, "the statement gives no rows, so it would test nothing"
     assert _kinds(found) == _kinds(expected), f"{_kinds(found)} and {_kinds(expected)} differ"
     assert_rows(tuples(found), tuples(expected))

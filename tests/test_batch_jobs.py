@@ -3,13 +3,15 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from barloom.features import Sma
+from barloom.operators.schema import SchemaConflictError
 from barloom.plans import feeds, prices, strategies
 from barloom.plans.gold import Strategy, build_closed_bar, gold_bars, rebuild_gold, repair_gold
 from barloom.plans.ingest import ingest_source, store_silver
-from barloom.plans.refresh import refresh_lake
+from barloom.plans.refresh import refresh_lake, top_up_vendors
 from barloom.queries.gold_sql import REFRESH_WHOLE_LAKE
 from barloom.queries.inputs import CLOCK
 from barloom.sources.landing import Landing
@@ -59,6 +61,30 @@ def test_a_custom_source_needs_its_key(spark, lake, schema, row):
     assert not Path(lake.root).exists()
 
 
+def test_a_custom_source_may_have_any_shape(spark, lake):
+    schema = "symbol string, ts timestamp, high int, low int, volume long, ingested_at timestamp"
+    rows = [("A", at(), 1, 2, -1, None), ("B", at(), 7, 7, 7, None), ("B", at(), 5, 4, 3, at())]
+    silver = ingest_source(lake, "ranges", frame(spark, schema, rows), at())
+    measures = ["high", "low", "volume"]
+    assert_rows(silver.read().select(*measures), [(NAN, NAN, NAN), (5.0, 4.0, 3.0)])
+    assert_rows(lake.find("bronze", "ranges").read().select(*measures), [(1, 2, -1), (5, 4, 3)])
+
+    def load_with_another_type():
+        retyped = frame(spark, schema.replace("long", "int"), [("C", at(), 1, 1, 1, None)])
+        with pytest.raises(SchemaConflictError, match="volume"):
+            ingest_source(lake, "ranges", retyped, at())
+
+    assert_rerun_changes_nothing(lake, load_with_another_type)
+
+
+def test_a_repeated_top_up_changes_no_table(spark, lake, small_data_dir):
+    def top_up():
+        return top_up_vendors(Landing(spark, small_data_dir), lake, CLOCK, start=at())
+
+    assert not top_up().isEmpty()
+    assert_rerun_changes_nothing(lake, top_up)
+
+
 def test_archives_end_and_pages_begin_with_the_clocks_month(spark, lake):
     def candle(minute, price):
         return [millis(at(minute)), price, 1, 2, price, 1, 0, 0, 0, 0, 0, 0]
@@ -202,12 +228,13 @@ def test_a_strategy_covers_only_its_symbols(lake):
 def test_a_stopped_refresh_is_finished_by_the_next(spark, lake, small_data_dir, monkeypatch):
     landing, insert_new = Landing(spark, small_data_dir), Table.insert_new
 
-    def stop_at_some_tables(table, rows):
-        if table.spec in (catalog.SILVER_EXCHANGE, catalog.BRONZE_DATAFEED, catalog.SILVER_GAS):
+    def stop_at_some_tables(table, rows, **options):
+        if table.spec in (catalog.SILVER_EXCHANGE, catalog.BRONZE_QUOTES, catalog.SILVER_GAS):
             raise InterruptedError
-        return insert_new(table, rows)
+        return insert_new(table, rows, **options)
 
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+    stopped = pytest.raises(StreamingQueryException, match="InterruptedError")
+    with monkeypatch.context() as patch, stopped:
         patch.setattr(Table, "insert_new", stop_at_some_tables)
         refresh_lake(landing, lake, CLOCK)
     assert_matches_sql(refresh_lake(landing, lake, CLOCK), small_data_dir, REFRESH_WHOLE_LAKE)

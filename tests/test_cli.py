@@ -1,3 +1,5 @@
+import re
+
 import pytest
 
 from barloom import cli
@@ -25,12 +27,22 @@ def test_from_landing_zone_to_a_page_of_gold(run):
     assert "n_missing" in run("gaps silver/exchange")
     assert "ORBXUQD" in run("extent silver/exchange")
     assert "close_rebased_orbxuqd" in run("chart silver/exchange --symbols ORBXUQD --rebase")
-    assert "0 folders compacted" in run("compact")
+    rows = int(run("extent silver/exchange --symbols ORBXUQD").splitlines()[1].split()[1])
+    whole_chart = run("chart silver/exchange --symbols ORBXUQD --points 100000")
+    assert len(whole_chart.splitlines()) == 1 + rows
+    run("compact")
+    assert set(re.findall(r"(\d+) folders compacted", run("compact"))) == {"0"}
+
+
+def test_long_results_and_long_cells_are_printed_whole(spark, capsys):
+    cli.print_whole(spark.range(2_500).selectExpr("id", "repeat('x', 99) AS text"))
+    assert capsys.readouterr().out.count("x" * 99) == 2_500
 
 
 def test_a_result_can_be_written_whole(run, spark, tmp_path):
     run("crops")
     assert "peak_ndvi" in run("show gold/crops/harvests")
+    assert "ndvi" in run("points silver/vegetation --series area_id --measures ndvi")
     assert run(f"--output {tmp_path}/report tables") == ""
     assert spark.read.parquet(f"{tmp_path}/report").count() == 4
 

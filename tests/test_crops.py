@@ -112,3 +112,17 @@ def test_the_baseline_skips_missing_seasons(spark):
     grid = [(1, 2022, 0, 0.3), (1, 2023, 0, None), (1, 2024, 0, 0.4), (2, 2022, 0, 0.9)]
     expected = [(1, 0, 2024, 0.4, 0.3, 0.1), (2, 0, 2022, 0.9, None, None)]
     assert_rows(seasons.anomaly(frame(spark, OBSERVATIONS, grid)), expected)
+
+
+def test_the_peak_is_the_higher_mean_however_close_and_the_earlier_of_equals(spark):
+    def image(area, month, bands):
+        return [(area, 1, date(2024, month, 1), 0, x, *pixel, 4) for x, pixel in enumerate(bands)]
+
+    varied = [(1000 + 7 * n, 3000 + 13 * n) for n in range(500)]
+    pixels = image(1, 5, [(1000, 3000)]) + image(1, 6, [(1001, 3003)])
+    for month in range(1, 9):
+        pixels += image(2, month, random.Random(month).sample(varied, 500))
+    scenes = frame(spark, "scenes", [(1, at(), 0.0, 0.0, 0.0, 1.0, 1.0)])
+    curve = imagery.vegetation_curve(imagery.daily_ndvi(frame(spark, "pixels", pixels), scenes))
+    peaks = curve.where("is_peak").select("area_id", "scene_date")
+    assert_rows(peaks, [(1, date(2024, 6, 1)), (2, date(2024, 1, 1))])

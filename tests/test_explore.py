@@ -1,8 +1,10 @@
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 
 import pytest
 
+from barloom import session
 from barloom.operators import explore
 from barloom.operators.profile import profile
 from tests.builders import INF, NAN, at, frame
@@ -26,7 +28,8 @@ def test_unknown_names_on_a_page_fall_back(spark):
     found = explore.page(
         table, order_by="nope", descending=False, columns=["what", "close"], symbols=["A"]
     )
-    assert tuples(found) == [(1, 1.0, 2), (2, 2.0, 2)]
+    assert tuples(found) == [(1, 2.0, 2), (2, 1.0, 2)]
+    assert explore.page(table, size=50_000).count() == 3
     with pytest.raises(ValueError, match="pages count from 1"):
         explore.page(table, 0)
 
@@ -41,6 +44,22 @@ def test_one_stride_serves_all_symbols(spark):
         explore.downsample(frame(spark, CLOSES, rows), [99])
 
 
+@pytest.mark.parametrize("few_rows", [session.FEW_ROWS, 0])
+def test_any_table_can_be_charted(spark, monkeypatch, few_rows):
+    monkeypatch.setattr(session, "FEW_ROWS", few_rows)
+    levels = [None, NAN, 3.0, 1.0, 1.0, 1.0, 1.0, 2.0]
+    rows = [(7, date(2024, 1, 1), level) for level in levels]
+    rows += [(None, date(2024, 1, day), 9.0) for day in (2, 3, 4, 5)]
+    curves = explore.Curves(frame(spark, "area int, day date, `a.b` double", rows), "area", "day")
+    expected = [("7", 2 * n + 2, at(), v, 2, 8, at(), at()) for n, v in enumerate([1, 1, 3, None])]
+    expected += [(None, n, at(days=n), 9.0, 2, 4, at(days=1), at(days=4)) for n in (2, 4)]
+    assert sorted(tuples(curves.points(["a.b", "what"], 3)), key=str) == sorted(expected, key=str)
+    assert_rows(replace(curves, start=at(days=3)).bounds(), [(None, 2, at(days=3), at(days=4))])
+    timeless = replace(curves, time="nope", only=[7])
+    assert_rows(timeless.bounds(), [("7", 8, None, None)])
+    assert timeless.points(["a.b"]).isEmpty()
+
+
 def test_the_base_is_the_first_usable_close(spark):
     closes = {"A": [NAN, 0.0, 4.0, 5.0], "B": [0.0, NAN]}
     rows = [(s, at(i), close) for s, series in closes.items() for i, close in enumerate(series)]

@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from barloom.plans import feeds, strategies
+from barloom.plans.crops import stored_curve
 from barloom.plans.gold import gold_bars, rebuild_gold
 from barloom.plans.ingest import store_silver
 from barloom.plans.models import save_model
@@ -26,8 +27,8 @@ from barloom.streaming.feed import JsonFeed
 from barloom.streaming.gas import hourly_gas
 from barloom.streaming.jobs import live_gap_filler, live_strategies
 from barloom.streaming.pushed import pushed_strategies
-from barloom.streaming.runner import LiveJob, shut_down
-from barloom.streaming.vegetation import curve_updater, stored_curve
+from barloom.streaming.runner import LiveJob
+from barloom.streaming.vegetation import curve_updater
 from tests import unruly_feeds
 from tests.builders import MINUTES, NAN, at, data_files, frame, land, push_body, rising_minutes
 from tests.compare import assert_rows, run_sql, tuples
@@ -243,6 +244,14 @@ def test_a_repeat_is_ignored_however_late(replay, lake):
     assert_rows(lake.read(catalog.bronze_quotes("new/vendor")).select("close"), [(4.0,)])
 
 
+def test_any_number_of_vendors_is_stored_from_one_micro_batch(replay, lake):
+    quotes = [("A", f"v{n}", at(), *[float(n)] * 7, at(1)) for n in range(150)]
+    land(replay.folder, "quote_bars", quotes)
+    ingest.quote_loader(lake, replay.landing.stream("quote_bars")).catch_up()
+    assert lake.read(catalog.BRONZE_QUOTES).count() == 150
+    assert_rows(lake.read(catalog.bronze_quotes("v149")).select("close"), [(149.0,)])
+
+
 def test_a_late_tile_revises_or_removes_its_date(replay, lake):
     land(replay.folder, "scenes", [(scene, at(), 0.0, 0.0, 0.0, 1.0, 1.0) for scene in range(9)])
     may, june, other_year = date(2024, 5, 1), date(2024, 6, 1), date(2023, 5, 1)
@@ -263,8 +272,8 @@ def test_a_shutdown_stores_what_has_landed(replay, lake):
     messages = [(i, at(i + 1), push_body(row)) for i, row in enumerate(rising_minutes("A", 4))]
     land(replay.folder, "kline_messages", messages[:1])
     job = ingest.candle_loader(lake, replay.landing.stream("kline_messages"))
-    query = job.start(every=timedelta(seconds=0.5))
+    running = job.start(every=timedelta(seconds=0.5))
     land(replay.folder, "kline_messages", messages[1:])
-    shut_down(query)
-    assert not query.isActive
+    running.shut_down()
+    assert not running.query.isActive
     assert lake.read(catalog.SILVER_EXCHANGE).count() == 4

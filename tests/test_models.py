@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from barloom.features import add_features
+from barloom.models import training
 from barloom.models.direction import RETURNS, DirectionModel, DirectionSignal, score_by_symbol
 from barloom.models.training import fit_by_symbol, fit_pooled
 from barloom.plans import models, strategies
@@ -81,9 +82,20 @@ def test_symbols_are_fitted_independently(spark):
     assert (untrained.weights, untrained.test_accuracy) == (None, None)
 
 
+def test_a_search_that_does_not_converge_gives_no_model(spark, monkeypatch):
+    monkeypatch.setattr(training, "MAX_STEPS", 2)
+    easy = [("easy", *[0.0] * 5, label, False) for label in (0, 1)]
+    examples = frame(spark, EXAMPLES, as_examples("hard", *samples("plain")) + easy)
+    with pytest.raises(training.ConvergenceError):
+        fit_pooled(examples)
+    fitted = fit_by_symbol(examples).select("symbol", "intercept", "converged")
+    assert_rows(fitted, [("hard", None, False), ("easy", 0.0, True)])
+
+
 def test_the_latest_saved_model_is_loaded(spark, lake):
-    with pytest.raises(FileNotFoundError, match="train or save one first"):
-        strategies.ml_signal(lake)
+    for strategy in (strategies.ml_signal, strategies.own_ml_signal):
+        with pytest.raises(FileNotFoundError, match="train or save one first"):
+            strategy(lake)
 
     model = DirectionModel(0.5, (1.0, 2.0, 3.0, 4.0, 5.0))
     models.save_model(lake, model, at())

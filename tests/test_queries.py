@@ -9,8 +9,20 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from barloom.queries import explore, explore_sql, live, live_sql, models, models_sql, prices
+from barloom.queries import (
+    explore,
+    explore_sql,
+    gold,
+    live,
+    live_sql,
+    models,
+    models_sql,
+    prices,
+    prices_sql,
+    sql_parts,
+)
 from tests import brute_force
+from tests.builders import land
 from tests.compare import assert_matches_sql, assert_rows, run_sql, tuples
 
 
@@ -70,8 +82,8 @@ def assert_fitted(report, examples):
     assert test_accuracy == pytest.approx(hits[examples.is_test].mean())
 
 
-def expected_signals(data_dir, model_of):
-    rows = f"SELECT symbol, ts, f0, f1, f2, f3, f4 FROM ({models_sql.BAR_RETURNS})"
+def expected_signals(data_dir, model_of, bar_returns=models_sql.BAR_RETURNS):
+    rows = f"SELECT symbol, ts, f0, f1, f2, f3, f4 FROM ({bar_returns})"
     for symbol, ts, *returns in tuples(run_sql(data_dir, rows)):
         model = model_of(symbol)
         defined = model is not None and None not in returns
@@ -144,11 +156,52 @@ def test_signal_feed_publishes_its_rows_as_json(spark, data_dir):
         assert json.loads(payload) == row
 
 
-def test_feed_health_counts_payloads(spark, data_dir):
+def test_live_bars_are_scored_by_their_own_models(spark, data_dir, examples):
+    best = {symbol: optimum(rows) for symbol, rows in examples.groupby("symbol")}
+    bars = live.live_models_per_symbol(spark, data_dir)
+    others = "ts_close, close_sma_20, close_ema_20"
+    unscored = f"SELECT * EXCLUDE ({others}) FROM ({live_sql.LIVE_MOMENTUM})"
+    assert_matches_sql(bars.drop("ml_signal"), data_dir, unscored)
+    signals = expected_signals(data_dir, best.get, models_sql.with_returns(unscored))
+    assert_rows(bars.select("symbol", "ts", "ml_signal"), signals, tolerance=1e-4)
+
+
+def test_compaction_changes_files_and_no_row(spark, data_dir):
+    quotes = live.compact_live_tables(spark, data_dir)
+    rows = quotes.drop("files_before", "files_after")
+    assert_matches_sql(rows, data_dir, live_sql.STREAM_OVERLAP_DEDUPE)
+    ((before, after),) = tuples(quotes.select("files_before", "files_after").distinct())
+    folders = run_sql(data_dir, "SELECT DISTINCT vendor, date_trunc('month', ts) FROM quote_bars")
+    assert before > after == folders.num_rows
+
+
+def test_a_top_up_adds_minutes_under_the_new_offset_and_keeps_the_stored(spark, data_dir, tmp_path):
+    stored = run_sql(data_dir, prices_sql.SPLICE_VENDOR_HISTORY)
+    quotes = tuples(run_sql(data_dir, prices_sql.FIRST_QUOTES))
+    paged = tuples(run_sql(data_dir, prices_sql.BACKFILL_BROKER_QUOTES))
+    quotes += [(symbol, "broker", *rest) for symbol, *rest in paged]
+    quotes += [(s, "datafeed", *rest, None) for s, *rest in brute_force.datafeed_backfill(data_dir)]
+    land(tmp_path, "stored", stored)
+    land(tmp_path, "quote_bars", quotes)
+    minutes = f"""
+        SELECT *, false AS is_new FROM "stored"
+        UNION ALL
+        SELECT *, true
+        FROM ({prices_sql.SPLICE_VENDOR_HISTORY}) ANTI JOIN "stored" USING (symbol, ts)
+    """
+    values = f"{sql_parts.BAR_PRICES}, count(*) FILTER (is_new) AS n_new_minutes"
+    hours = sql_parts.with_averages(sql_parts.closed_bars(minutes, 60, values))
+    statement = f"SELECT * EXCLUDE (ts_close, n_new_minutes), n_new_minutes FROM ({hours})"
+    assert_matches_sql(gold.top_up_vendor_history(spark, data_dir), tmp_path, statement)
+
+
+def test_feed_health_counts_every_payload(spark, data_dir):
     health = {source: counts for source, *counts in tuples(explore.feed_health(spark, data_dir))}
-    for source, key in (("macro", "observations"), ("weather", "daily"), ("acreage", "data")):
+    keys = {"macro": "observations", "weather": "daily", "gas_candles": "candles"}
+    keys |= dict.fromkeys(["acreage", "crop_progress", "crop_yield"], "data")
+    for source, key in keys.items():
         statement = f"""
-            SELECT count(*), count(*) FILTER (NOT good), max(received_at) FILTER (good),
+            SELECT count(*), count(*) FILTER (NOT good), 0, max(received_at) FILTER (good),
                    max(received_at) FILTER (NOT good)
             FROM (
                 SELECT DISTINCT response_id, received_at,
@@ -157,4 +210,6 @@ def test_feed_health_counts_payloads(spark, data_dir):
             )
         """
         assert [tuple(health[source])] == tuples(run_sql(data_dir, statement))
-    assert len(health) == 10
+    tables = ("price_files", "price_pages", "feed_responses", "kline_messages", "gas_snapshots")
+    landed = sum(run_sql(data_dir, f"SELECT DISTINCT #1 FROM {table}").num_rows for table in tables)
+    assert sum(counts[0] for counts in health.values()) == landed

@@ -43,8 +43,9 @@ def one_long_series(spark):
         lambda rows: add_features(rows, [Ema("close", 20)]),
         lambda rows: number_rows(rows, ["symbol"], slice_span(MINUTE)),
         advancing,
+        lambda rows: advancing(rows.withColumn("ingested_at", F.timestamp_seconds(F.lit(0)))),
     ],
-    ids=["window feature", "stateful feature", "row numbers", "arrival order"],
+    ids=["window feature", "stateful feature", "row numbers", "arrival order", "replay"],
 )
 def test_one_symbol_is_spread_over_tasks(one_long_series, operator):
     result = operator(one_long_series)

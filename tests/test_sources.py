@@ -7,10 +7,12 @@ import pytest
 
 from barloom.functions.time import utc
 from barloom.plans.feeds import decode_gas_history
+from barloom.plans.crops import load_land_cover
 from barloom.sources import broker, crops, datafeed, exchange, gas, macro, weather
 from barloom.sources.landing import read_downloads
 from barloom.sources.payloads import first_records, unreadable
 from barloom.sources.rasters import read_land_cover
+from barloom.storage import catalog
 from tests.builders import (
     NAN,
     UNREADABLE_BODIES,
@@ -250,7 +252,7 @@ def test_a_withheld_percentage_stays_but_a_withheld_yield_does_not(spark):
     assert_rows(yields, [("KS", "É", 2020, 42.5)])
 
 
-def test_raster_tiles_are_clipped_and_regridded(spark):
+def test_raster_tiles_are_clipped_and_regridded(spark, lake):
     grid = [[1, 2, 3], [4, -1, 6]]
     header = ["NCOLS 3", "NROWS 2", "XLLCORNER -35", "YLLCORNER 5", "CELLSIZE 20"]
     lines = [*header, "NODATA_value -1", *(" ".join(map(str, row)) for row in grid)]
@@ -270,3 +272,11 @@ def test_raster_tiles_are_clipped_and_regridded(spark):
         if (value := grid[1 - 10 * y // 20][(10 * x + 40) // 20]) != -1
     ]
     assert_rows(read_land_cover(landed, areas), expected)
+
+    by_centre = tile.replace(b"XLLCORNER -35", b"xllcenter -25")
+    centred = files(spark, ("land_cover/2024/a.asc", by_centre))
+    assert_rows(read_land_cover(centred, areas), expected)
+    load_land_cover(lake, landed, areas)
+    assert lake.read(catalog.SILVER_LAND_COVER).count() == len(expected)
+    reported = lake.read(catalog.unreadable_payloads("land_cover")).select("subject")
+    assert_rows(reported, [(f"land_cover/2024/{name}.asc",) for name in ("broken", "empty")])

@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from barloom.operators import spans as spans_module
+from barloom.operators.schema import SchemaConflictError
 from barloom.operators.spans import Spans
 from barloom.storage import Lake, Table, TableSpec, catalog
 from barloom.storage import table as table_module
 from barloom.storage.files import TableFiles
-from barloom.storage.layout import BY_MONTH, BY_SYMBOL_AND_MONTH, BY_YEAR
+from barloom.storage.layout import BY_MONTH, BY_SYMBOL_AND_MONTH, BY_YEAR, bucket_level
 from tests.builders import NAN, at, data_files, frame
 from tests.compare import assert_rows
 
@@ -26,7 +27,7 @@ def table(request, spark, lake, monkeypatch, layout):
     """A stored table, whose folders are opened in each of the two ways."""
     if request.param == "by pruning":
         monkeypatch.setattr(table_module, "MAX_NAMED_FOLDERS", 0)
-        monkeypatch.setattr(spans_module, "MAX_LISTED_SPANS", 0)
+        monkeypatch.setattr(spans_module, "NAMED_SPANS", 0)
     table = lake.table(replace(SPEC, layout=layout))
     table.insert_new(frame(spark, VALUES, STORED))
     return table
@@ -38,7 +39,7 @@ def layout():
 
 
 every_layout = pytest.mark.parametrize(
-    "layout", [BY_SYMBOL_AND_MONTH, BY_MONTH, BY_YEAR], ids="/".join
+    "layout", [BY_SYMBOL_AND_MONTH, BY_MONTH, BY_YEAR, (*BY_MONTH, bucket_level(4))], ids="/".join
 )
 
 
@@ -167,9 +168,54 @@ def test_compaction_merges_crowded_folders(spark, table):
     extra = [("A", at(2), 3.0), ("A", at(3), 4.0)]
     for row in extra:
         table.insert_new(frame(spark, VALUES, [row]))
-    assert table.compact(max_files=2) == 1
-    assert len(data_files(table.path)) == 2
+    before = data_files(table.path)
+    assert table.compact() == 1
+    after = data_files(table.path)
+    assert len(after) == table.file_count() == 2 and len(before.items() & after.items()) == 1
     assert_rows(content(table), [*STORED, *extra])
+    assert table.compact() == 0 and data_files(table.path) == after
+
+
+def test_a_folder_beyond_the_target_size_is_merged_into_several_files(spark, lake):
+    table = lake.table(replace(SPEC, layout=BY_YEAR, bucketed=True))
+    for low in range(0, 32_000, 4_000):
+        rows = spark.range(low, low + 4_000).selectExpr("'A'", "timestamp(id)", "sin(id)")
+        table.insert_new(rows.toDF("symbol", "ts", "value"))
+    size = sum(Path(table.path, name).stat().st_size for name in data_files(table.path))
+    assert table.compact(size * 2 // 5) == 1
+    assert (table.file_count(), table.read().distinct().count()) == (3, 32_000)
+    assert table.compact(size * 2 // 5) == 0
+
+
+def test_a_vendor_sees_and_finishes_a_compaction_of_all_that_was_stopped(spark, lake, monkeypatch):
+    def stop_half_way(self, stage, schema):
+        shutil.rmtree(Path(self.path, "vendor=broker"))
+        raise InterruptedError
+
+    closes, broker = "symbol string, ts timestamp, close double", lake.table(catalog.BRONZE_BROKER)
+    for row in STORED[:2]:
+        broker.insert_new(frame(spark, closes, [row]))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(TableFiles, "_swap_in", stop_half_way)
+        lake.table(catalog.BRONZE_QUOTES).compact()
+    assert broker.read().count() == 2
+    broker.insert_new(frame(spark, closes, STORED))
+    assert_rows(spark.read.parquet(broker.path).select("symbol", "ts", "close"), STORED)
+
+
+@pytest.mark.parametrize("write", [Table.insert_new, Table.upsert])
+def test_a_write_adds_columns_but_drops_and_retypes_none(spark, lake, write):
+    table = lake.table(TableSpec("gold", "shapes"))
+    table.insert_new(frame(spark, VALUES, STORED[1:]))
+    notes = [("A", at(1), "again"), ("C", at(), "new")]
+    write(table, frame(spark, "symbol string, ts timestamp, note string", notes))
+    before = data_files(table.path)
+    with pytest.raises(SchemaConflictError, match="'value' is stored as double.* as bigint"):
+        write(table, frame(spark, "symbol string, ts timestamp, value long", [("D", at(), 1)]))
+    assert data_files(table.path) == before
+    matched = (None, "again") if write is Table.upsert else (2.0, None)
+    expected = [("A", at(1), *matched), ("B", at(), 5.0, None), ("C", at(), None, "new")]
+    assert_rows(content(Lake(spark, lake.root).find("gold", "shapes")), expected)
 
 
 def test_the_summary_finds_stored_tables(spark, lake):
