@@ -22,6 +22,7 @@ from barloom.queries import (
     sql_parts,
 )
 from tests import brute_force
+from tests.ahead import run_ahead
 from tests.builders import land
 from tests.compare import assert_matches_sql, assert_rows, run_sql, tuples
 
@@ -36,9 +37,17 @@ def stated_queries():
                 yield pytest.param(query, getattr(statements, name.upper()), id=name)
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    def compare(query, statement):
+        assert_matches_sql(query(spark, data_dir), data_dir, statement)
+
+    yield from run_ahead(request, compare)
+
+
 @pytest.mark.parametrize(("query", "statement"), list(stated_queries()))
-def test_query_matches_its_statement(spark, data_dir, query, statement):
-    assert_matches_sql(query(spark, data_dir), data_dir, statement)
+def test_query_matches_its_statement(request, comparisons, query, statement):
+    comparisons[request.node.nodeid].result()
 
 
 def test_exchange_backfill(spark, data_dir):
