@@ -173,14 +173,25 @@ def measure_offsets(
     return offsets
 
 
-def splice_vendors(lake: Lake, clock: datetime) -> DataFrame:
+def splice_vendors(lake: Lake, clock: datetime, since: datetime | None = None) -> DataFrame:
     """Extend the spliced silver history from the bronze tables of the broker and the datafeed.
 
     Offsets are measured anew over all bronze rows, but stored minutes keep the one that they were
     spliced with. Returns the minutes inserted.
+
+    If all rows received before ``since`` are known to be spliced, only the later ones are, and only
+    the symbols that the datafeed has added to are measured.
     """
-    primary, secondary = lake.read(catalog.BRONZE_BROKER), lake.read(catalog.BRONZE_DATAFEED)
-    offsets = measure_offsets(lake, primary, secondary, clock)
+    primary, secondary = histories = [
+        lake.read(table) for table in (catalog.BRONZE_BROKER, catalog.BRONZE_DATAFEED)
+    ]
+    if since:
+        is_new = F.col("ingested_at") >= instant(since)
+        primary, secondary = (materialise(rows.where(is_new)) for rows in histories)
+        ever = {"start": instant(None), "end": instant(None)}
+        shifted = Spans(secondary.select("symbol").distinct().withColumns(ever))
+        histories = [shifted.clip(rows) for rows in histories]
+    offsets = measure_offsets(lake, *histories, clock)
     return lake.table(catalog.SILVER_SPLICED).insert_new(splice(primary, secondary, offsets))
 
 

@@ -49,6 +49,20 @@ def _past_counts(lake: Lake, clock: datetime) -> dict[str, int]:
     return dict(union_all(names).groupBy("name").count().collect())
 
 
+def _splice_new(lake: Lake, clock: datetime) -> None:
+    """Splice the quotes received since the last refresh, or all if some are dated before it."""
+
+    def received_before(moment: datetime | str) -> int:
+        quotes = lake.read(catalog.BRONZE_QUOTES)
+        return quotes.where(F.col("ingested_at") < instant(moment)).count()
+
+    notes = lake.notes("refresh/splice")
+    last, note = notes.latest(), {"clock": utc(clock).isoformat(), "past": received_before(clock)}
+    same_past = last and received_before(last["clock"]) == last["past"]
+    prices.splice_vendors(lake, clock, since=utc(last["clock"]) if same_past else None)
+    notes.record(note)
+
+
 def refresh_silver(landing: Landing, lake: Lake, clock: datetime) -> dict[str, TableSpec]:
     """Load all sources side by side; return the silver table of each job.
 
@@ -63,7 +77,7 @@ def refresh_silver(landing: Landing, lake: Lake, clock: datetime) -> dict[str, T
 
     def quotes() -> None:
         load_new("quote_bars", prices.load_quote_bars)
-        prices.splice_vendors(lake, clock)
+        _splice_new(lake, clock)
 
     def fees() -> None:
         feeds.load_gas_history(lake, responses, clock=clock)
@@ -95,7 +109,7 @@ def refresh_gold(lake: Lake, clock: datetime, *, rebuild: bool = False) -> dict[
         strategies.gas_overlay(lake),
         strategies.crop_stress(lake),
     ]
-    notes = lake.notes("refresh")
+    notes = lake.notes("refresh/gold")
     last = None if rebuild else notes.latest()
     past = _past_counts(lake, utc(last["clock"])) if last else {}
 
