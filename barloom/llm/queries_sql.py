@@ -3,21 +3,30 @@
 _WORD = r"'[^\x20\x09-\x0D]+'"
 _UPPER_TO_LOWER = "'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'"
 
-# The verdict is left out: where no rule fits as written, the canonical form of the URL decides.
-FITTING_URL_RULES = f"""
-WITH rules(host, path) AS (
-    VALUES ('net', '/'), ('example.net', '/en/'), ('example.com', '/de/'), ('org', '/fr/')
+_LONGEST_RULE = """(
+    SELECT max_by(r, length(r.host || r.path)) FROM rules r
+    WHERE ends_with('.' || {host}, '.' || r.host) AND starts_with({path}, r.path)
+)"""
+
+URL_VERDICTS = f"""
+WITH rules(host, path, verdict) AS (
+    VALUES ('net', '/', 'block'), ('example.net', '/en/', 'allow'),
+           ('example.com', '/de/', 'block'), ('org', '/fr/', 'allow')
 ), addresses AS (
     SELECT page_id,
            regexp_extract(translate(coalesce(url, ''), {_UPPER_TO_LOWER}), '://([^/?#]*)', 1) host,
-           regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+           regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path,
+           regexp_replace(host, '^.*@|[.]?(:[0-9]*)?$', '', 'g') AS tidy_host,
+           regexp_replace('/' || path, '/+', '/', 'g') AS tidy_path
     FROM pages
+), fitted AS (
+    SELECT *, {_LONGEST_RULE.format(host="a.host", path="a.path")} AS written,
+           {_LONGEST_RULE.format(host="a.tidy_host", path="a.tidy_path")} AS tidy
+    FROM addresses a
 )
-SELECT a.*, (
-    SELECT max_by(r.host || r.path, length(r.host || r.path)) FROM rules r
-    WHERE ends_with('.' || a.host, '.' || r.host) AND starts_with(a.path, r.path)
-) AS rule
-FROM addresses a
+SELECT page_id, host, path, written.host || written.path AS rule,
+       coalesce(written.verdict, tidy.verdict, 'allow') AS verdict
+FROM fitted
 """
 
 TEXT_STATISTICS = f"""

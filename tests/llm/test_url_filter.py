@@ -72,5 +72,4 @@ def test_no_rules_and_no_pages(spark):
 
 
 def test_the_ready_made_run(spark, data_dir):
-    found = queries.url_verdicts(spark, data_dir).drop("verdict")
-    assert_matches_sql(found, data_dir, queries_sql.FITTING_URL_RULES)
+    assert_matches_sql(queries.url_verdicts(spark, data_dir), data_dir, queries_sql.URL_VERDICTS)
