@@ -5,8 +5,9 @@ from its words and their stems, and the scores are combined by a noisy-or:
 
     P(toxic) = 1 - (1 - leak) * product over sentences of (1 - score)
 
-The leak takes up labels that no sentence explains. Training maximises the likelihood of the
-document labels alone, yet it is the sentences that end up with scores, so they locate the offence.
+The leak takes up labels that no sentence explains, and a sentence without evidence scores exactly
+0, so that length alone never makes a text toxic. Training maximises the likelihood of the document
+labels alone, yet it is the sentences that end up with scores, so they locate the offence.
 """
 
 from __future__ import annotations
@@ -30,8 +31,11 @@ _STEM_LETTERS = 5
 _SENTENCE_ENDS = np.frombuffer(b".!?", np.uint8)
 _SEPARATORS = np.array([byte < 0x80 and not chr(byte).isalnum() for byte in range(256)])
 
-# The log-odds of an ordinary sentence and of the leak before training; both lean towards these.
-_PRIOR_BIAS, _PRIOR_LEAK, _PRIOR_STRENGTH = -8.0, -4.0, 0.25
+# A sentence needs about this much evidence to be as likely toxic as not. Were it learnt, the
+# penalty would trade it for smaller weights.
+_BIAS = -6.0
+# The log-odds of the leak start here and lean back this strongly, which keeps them finite.
+_PRIOR_LEAK, _PRIOR_STRENGTH = -4.0, 0.25
 _STEPS, _LEARNING_RATE = 400, 0.3
 
 
@@ -54,11 +58,10 @@ class Training:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A weight for each of the ascending hashes of features, and the two base log-odds."""
+    """A weight for each of the ascending hashes of features, and the log-odds of the leak."""
 
     features: np.ndarray
     weights: np.ndarray
-    bias: float
     leak: float
 
 
@@ -102,6 +105,11 @@ def _softplus(log_odds: np.ndarray) -> np.ndarray:
     return np.logaddexp(0, log_odds)
 
 
+def _hazard(evidence: np.ndarray) -> np.ndarray:
+    """What a sentence adds to that sum beyond one without evidence."""
+    return _softplus(_BIAS + evidence) - _softplus(_BIAS)
+
+
 def _probability(hazard: np.ndarray) -> np.ndarray:
     return -np.expm1(-hazard)
 
@@ -129,8 +137,8 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield from summed.aggregate([("seen", "sum"), ("bad", "sum")]).to_batches()
 
 
-def _screen(sample: DataFrame, training: Training) -> np.ndarray:
-    """The features that toxic documents have more often than their lengths explain."""
+def _screen(sample: DataFrame, toxic_share: float, training: Training) -> np.ndarray:
+    """The features that toxic documents have more often than their number or length explains."""
     counts, total = settle_measured(
         sample.select(F.make_valid_utf8("text").alias("text"), "toxic")
         .mapInArrow(_document_counts, "feature long, seen_sum long, bad_sum long")
@@ -138,7 +146,7 @@ def _screen(sample: DataFrame, training: Training) -> np.ndarray:
         .agg(F.sum("seen_sum").alias("seen"), F.sum("bad_sum").alias("bad")),
         share="coalesce(sum(bad) / sum(seen), 0)",
     )
-    seen, bad, share = F.col("seen"), F.col("bad"), total["share"]
+    seen, bad, share = F.col("seen"), F.col("bad"), max(total["share"], toxic_share)
 
     def surprise(observed: Column, expected: Column) -> Column:
         return F.coalesce(observed * F.log(F.try_divide(observed, expected)), F.lit(0.0))
@@ -159,12 +167,11 @@ def _bags(sample: DataFrame, features: np.ndarray, training: Training) -> pa.Tab
         sentence = np.searchsorted(read.first_words, word, side="right") - 1
         bounds = np.searchsorted(sentence, read.offsets)
         return arrays.structs(
-            sentences=np.diff(read.offsets),
             sentence=arrays.lists(sentence - np.repeat(read.offsets[:-1], np.diff(bounds)), bounds),
             feature=arrays.lists(places[word, kind], bounds),
         )
 
-    returns = "sentences long, sentence array<long>, feature array<long>"
+    returns = "sentence array<long>, feature array<long>"
     bag = arrays.text_udf(reduce, returns, F.col("text")).alias("bag")
     bags = sample.select(F.xxhash64("doc_id", "text").alias("draw"), "toxic", bag)
     bags = settle(bags.dropDuplicates(["draw"]))
@@ -184,23 +191,19 @@ def _fit(bags: pa.Table, features: np.ndarray, penalty: float) -> ToxicityModel:
     keys = bag_of_entry << 32 | arrays.unlist(bags["sentence"].combine_chunks())[0]
     keys, sentence = np.unique(keys, return_inverse=True)
     bag = keys >> 32
-    # Sentences without any feature all have the same score, so only their number matters.
-    plain = bags["sentences"].to_numpy() - np.bincount(bag, minlength=len(bags))
 
     def gradient(values: np.ndarray) -> np.ndarray:
-        weights, (bias, leak) = values[:-2], values[-2:]
-        hazards = _softplus(bias + np.bincount(sentence, weights[feature], len(bag)))
-        total = _softplus(leak) + plain * _softplus(bias) + np.bincount(bag, hazards, len(bags))
+        weights, leak = values[:-1], values[-1]
+        evidence = np.bincount(sentence, weights[feature], len(bag))
+        total = _softplus(leak) + np.bincount(bag, _hazard(evidence), len(bags))
         pull = np.where(toxic, 1 - 1 / _probability(total), 1.0)
-        by_sentence = pull[bag] * _probability(hazards)
-        by_bias = by_sentence.sum() + (pull @ plain) * _probability(_softplus(bias))
-        by_leak = pull.sum() * _probability(_softplus(leak))
-        priors = _PRIOR_STRENGTH * (values[-2:] - (_PRIOR_BIAS, _PRIOR_LEAK))
+        by_sentence = pull[bag] * _probability(_softplus(_BIAS + evidence))
         by_weight = np.bincount(feature, by_sentence[sentence], len(features)) + penalty
-        return np.append(by_weight, priors + (by_bias, by_leak))
+        by_leak = pull.sum() * _probability(_softplus(leak))
+        return np.append(by_weight, by_leak + _PRIOR_STRENGTH * (leak - _PRIOR_LEAK))
 
     # Every feature starts as a suspect, since a weight of 0 gets next to no gradient.
-    values = np.append(np.full(len(features), -_PRIOR_BIAS / 2), (_PRIOR_BIAS, _PRIOR_LEAK))
+    values = np.append(np.full(len(features), -_BIAS / 2), _PRIOR_LEAK)
     mean, square = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, _STEPS + 1):
         slope = gradient(values)
@@ -208,9 +211,9 @@ def _fit(bags: pa.Table, features: np.ndarray, penalty: float) -> ToxicityModel:
         square += 0.05 * (slope**2 - square)
         direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.95**step)) + 1e-8)
         values -= _LEARNING_RATE * (1 - step / _STEPS) * direction
-        values[:-2] = np.maximum(values[:-2], 0)
-    used = values[:-2] > 0
-    return ToxicityModel(features[used], values[:-2][used], *map(float, values[-2:]))
+        values[:-1] = np.maximum(values[:-1], 0)
+    used = values[:-1] > 0
+    return ToxicityModel(features[used], values[:-1][used], float(values[-1]))
 
 
 def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
@@ -219,8 +222,10 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
     Labels with a null in either column are ignored, an id with contradicting labels is toxic, and a
     repeated row is fitted once. Without usable labels the model finds nothing toxic.
     """
-    sample = settle(_sample(docs, labels, training.max_documents))
-    features = _screen(sample, training)
+    sample, found = settle_measured(
+        _sample(docs, labels, training.max_documents), share="coalesce(avg(int(toxic)), 0)"
+    )
+    features = _screen(sample, found["share"], training)
     return _fit(_bags(sample, features, training), features, training.penalty)
 
 
@@ -239,7 +244,7 @@ def score(docs: DataFrame, model: ToxicityModel, sentence_threshold: float = 0.3
         read = _read_sentences(texts)
         by_spelling = weights[arrays.places_in(model.features, read.features)].sum(axis=1)
         by_sentence = arrays.segment_sums(by_spelling[read.words.ids], read.first_words)
-        hazards = _softplus(model.bias + by_sentence)
+        hazards = _hazard(by_sentence)
         found = np.flatnonzero(_probability(hazards) >= sentence_threshold)
         bounds = np.searchsorted(found, read.offsets)
         starts, stops = read.starts[found], read.stops[found]
