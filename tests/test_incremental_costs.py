@@ -81,8 +81,9 @@ def test_a_steady_micro_batch_is_cheap_and_leaves_no_checkpoints(spark, lake, tm
 
     before = set(shared.glob("*/rdd-*"))
     assert push(0, "A").records_read > HISTORY
-    assert push(5, "A").jobs <= 26
-    assert push(10, "A", "NEW").records_read < HISTORY / 20
+    steady, bars_of_a_month = push(5, "A"), 31 * 24 * 12
+    assert steady.jobs <= 26 and steady.records_read < bars_of_a_month + 100
+    assert push(10, "A", "NEW").records_read < steady.records_read + 100
     assert set(shared.glob("*/rdd-*")) <= before
 
 
