@@ -34,7 +34,8 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop the shuffle files of the actions inside as each one ends.
 
     They would otherwise stay until a garbage collection, and a job of several steps would need
-    disk for all its shuffles instead of for its largest.
+    disk for all its shuffles instead of for its largest. Spark decides this when a frame is made,
+    so the frame that is acted on must itself be made inside.
     """
     before = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
@@ -47,7 +48,7 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
 def settle(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and release the shuffles that made them."""
     with releasing_shuffles(tune(rows.sparkSession)):
-        return materialise(rows)
+        return materialise(rows.select("*"))
 
 
 def settle_measured(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
