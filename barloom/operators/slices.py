@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from barloom.functions.time import floor_time
 from barloom.functions.values import ColumnOrName
-from barloom.session import counted, is_few, materialise
+from barloom.session import counted, is_few, materialise, task_slots
 
 SLICE = "_slice"
 BORROWED = "_borrowed"
@@ -26,6 +26,7 @@ ROWS_TOTAL = "_rows_total"
 
 # Long enough that a 50-row lookback adds under 1%; short enough that a year of minutes makes 64.
 ROWS_PER_SLICE = 8_192
+_RANGES_PER_SLOT = 4
 
 
 def slice_span(step: timedelta) -> timedelta:
@@ -47,8 +48,10 @@ def with_range_slice(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFram
     rows, _ = counted(rows)
     if is_few(rows):
         return rows.withColumn(SLICE, F.lit(0))
+    # Slices are dealt to tasks by their hash, which is even only if there are several per task.
+    ranges = rows.repartitionByRange(_RANGES_PER_SLOT * task_slots(rows.sparkSession), *order)
     # Range bounds come from a sample, so they are frozen before two plans depend on them.
-    return materialise(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
+    return materialise(ranges.withColumn(SLICE, F.spark_partition_id()))
 
 
 def within_slice(keys: Sequence[str], *order: ColumnOrName) -> WindowSpec:

@@ -54,4 +54,4 @@ def test_health_counts_a_payload_once_however_often_it_landed(spark, tmp_path):
     for name in SCHEMAS:
         land(tmp_path, name, polls * 2 if name == "feed_responses" else [])
     health = landing_health(Landing(spark, tmp_path), at())
-    assert_rows(health, [("macro", 8, 7, at(0), at(7))])
+    assert_rows(health, [("macro", 8, 7, 0, at(0), at(7))])
