@@ -12,6 +12,7 @@ labels alone, yet it is the sentences that end up with scores, so they locate th
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -36,6 +37,8 @@ _SEPARATORS = np.array([byte < 0x80 and not chr(byte).isalnum() for byte in rang
 _BIAS = -6.0
 # The log-odds of the leak start here and lean back this strongly, which keeps them finite.
 _PRIOR_LEAK, _PRIOR_STRENGTH = -4.0, 0.25
+# With this many toxic documents, what the screening suggests for a weight counts half.
+_FEW_TOXIC = 300
 _STEPS, _LEARNING_RATE = 400, 0.3
 
 
@@ -46,7 +49,8 @@ class Training:
     The model is fitted to a sample: the ``max_documents`` labelled ids with the smallest hashes,
     and of those as many as hold ``max_entries`` occurrences of features. Features are the up to
     ``max_features`` words and stems that lean most to toxic documents, by a G-test of at least
-    ``min_evidence``. ``penalty`` is the price of a unit of weight, in nats.
+    ``min_evidence``. ``penalty`` is the price, in nats, of moving a weight one unit away from what
+    that test suggests.
     """
 
     max_documents: int = 50_000
@@ -137,14 +141,18 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield from summed.aggregate([("seen", "sum"), ("bad", "sum")]).to_batches()
 
 
-def _screen(sample: DataFrame, toxic_share: float, training: Training) -> np.ndarray:
-    """The features that toxic documents have more often than their number or length explains."""
+def _screen(sample: DataFrame, toxic_share: float, training: Training) -> pa.Table:
+    """Each ``feature`` that toxic documents have unduly often, ascending, with its ``log_odds``.
+
+    Those are the odds that this is no chance, given how many features were tried.
+    """
     counts, total = settle_measured(
         sample.select(F.make_valid_utf8("text").alias("text"), "toxic")
         .mapInArrow(_document_counts, "feature long, seen_sum long, bad_sum long")
         .groupBy("feature")
         .agg(F.sum("seen_sum").alias("seen"), F.sum("bad_sum").alias("bad")),
         share="coalesce(sum(bad) / sum(seen), 0)",
+        tried="count_if(seen > 2) + 1",
     )
     seen, bad, share = F.col("seen"), F.col("bad"), max(total["share"], toxic_share)
 
@@ -153,8 +161,9 @@ def _screen(sample: DataFrame, toxic_share: float, training: Training) -> np.nda
 
     evidence = 2 * (surprise(bad, seen * share) + surprise(seen - bad, seen * (1 - share)))
     leaning = counts.where((bad > seen * share) & (evidence >= training.min_evidence))
-    best = leaning.orderBy(evidence.desc(), "feature").limit(training.max_features)
-    return np.sort(np.array([row.feature for row in best.collect()], np.int64))
+    leaning = leaning.withColumn("log_odds", evidence / 2 - math.log(total["tried"]))
+    best = leaning.orderBy(F.desc("log_odds"), "feature")
+    return best.limit(training.max_features).toArrow().sort_by("feature")
 
 
 def _bags(sample: DataFrame, features: np.ndarray, training: Training) -> pa.Table:
@@ -183,7 +192,7 @@ def _bags(sample: DataFrame, features: np.ndarray, training: Training) -> pa.Tab
     return kept.select("draw", "toxic", "bag.*").toArrow().sort_by("draw")
 
 
-def _fit(bags: pa.Table, features: np.ndarray, penalty: float) -> ToxicityModel:
+def _fit(bags: pa.Table, features: np.ndarray, priors: np.ndarray, penalty: float) -> ToxicityModel:
     """Maximise the penalised likelihood by Adam, keeping the weights non-negative."""
     toxic = bags["toxic"].to_numpy().astype(bool)
     feature, bounds = arrays.unlist(bags["feature"].combine_chunks())
@@ -198,7 +207,8 @@ def _fit(bags: pa.Table, features: np.ndarray, penalty: float) -> ToxicityModel:
         total = _softplus(leak) + np.bincount(bag, _hazard(evidence), len(bags))
         pull = np.where(toxic, 1 - 1 / _probability(total), 1.0)
         by_sentence = pull[bag] * _probability(_softplus(_BIAS + evidence))
-        by_weight = np.bincount(feature, by_sentence[sentence], len(features)) + penalty
+        by_weight = np.bincount(feature, by_sentence[sentence], len(features))
+        by_weight = by_weight + np.where(weights < priors, -penalty, penalty)
         by_leak = pull.sum() * _probability(_softplus(leak))
         return np.append(by_weight, by_leak + _PRIOR_STRENGTH * (leak - _PRIOR_LEAK))
 
@@ -223,10 +233,16 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
     repeated row is fitted once. Without usable labels the model finds nothing toxic.
     """
     sample, found = settle_measured(
-        _sample(docs, labels, training.max_documents), share="coalesce(avg(int(toxic)), 0)"
+        _sample(docs, labels, training.max_documents),
+        toxic="count_if(toxic)",
+        share="coalesce(avg(int(toxic)), 0)",
     )
-    features = _screen(sample, found["share"], training)
-    return _fit(_bags(sample, features, training), features, training.penalty)
+    screened = _screen(sample, found["share"], training)
+    features, log_odds = (screened[name].to_numpy() for name in ("feature", "log_odds"))
+    # With few labels, shrinking towards 0 would drop each insult that was only seen beside others.
+    trust = _FEW_TOXIC / (_FEW_TOXIC + found["toxic"])
+    priors = trust * np.clip(log_odds, 0, -_BIAS / 2)
+    return _fit(_bags(sample, features, training), features, priors, training.penalty)
 
 
 def score(docs: DataFrame, model: ToxicityModel, sentence_threshold: float = 0.3) -> DataFrame:
