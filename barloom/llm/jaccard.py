@@ -2,15 +2,16 @@
 
 1. *Prune.* Copies of a text become one set. A set is dropped if too few of its smallest tokens are
    among the smallest of any other set; by the prefix filter it can have no link.
-2. *Partition.* Each set is measured against the leaders of its min-hash buckets. Those near
-   a leader form a *group*, and those that link to one are already known to be connected.
-3. *Bound.* The token-group matrix stores the union of each group's tokens. A set's overlap with
+2. *Seed.* Each set is measured against the leaders of its min-hash buckets, which finds most links
+   between near copies at once. Sets that share too little with other components are then done.
+3. *Partition.* The others are put into *groups* of similar sets, named by a token typical of them.
+4. *Bound.* The token-group matrix stores the union of each group's tokens. A set's overlap with
    that union bounds its overlap with every member.
-4. *Open.* A set is compared with the members of just those groups whose bound allows a link.
+5. *Open.* A set is compared with the members of just those groups whose bound allows a link.
 
-Min-hashes only shape the groups; no link depends on them. Pairs that are known to be connected are
-never compared, so a group of near copies costs in proportion to its size. For that every known
-component has a *rank*, higher for larger ones, and a set only looks for links to higher ranks.
+Seeds and groups only save work; no link depends on them. Every known component has a *rank*, higher
+for larger ones, and a set only looks for links to higher ranks. The members of a large component of
+near copies therefore open no group at all.
 """
 
 from __future__ import annotations
@@ -26,19 +27,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.llm import arrays
-from barloom.llm.columns import digest_of, text_of
+from barloom.llm.columns import bind, digest_of, text_of
 from barloom.llm.components import connected_components
 from barloom.llm.execution import Carried, settle
 from barloom.llm.recurrence import ROUTED, recurring, routed
 from barloom.llm.shingles import TokenSets, min_hash_bands, overlaps, shingle_sets
+from barloom.session import broadcast_if_small
 
 Sizes = TypeVar("Sizes", np.ndarray, Column)
 
 # Prefixes and probes are one token in this many longer than they need be. As many more must then
 # match, which the chance phrases that unrelated texts share do not achieve.
-_TOKENS_PER_MARGIN = 32
+_PREFIX_MARGIN, _PROBE_MARGIN = 32, 32
 _BAND_ROWS = 2
-_GROUP_PERCENT = 50
 # A set counts as at least this many tokens when blocks are filled, which bounds their rows too.
 _LEAST_WEIGHT = 256
 _RANK_SHIFT = 56
@@ -48,7 +49,7 @@ _RANK_SHIFT = 56
 class Similarity:
     """Two texts link if ``100 * intersection >= percent * union`` of their shingle sets.
 
-    ``bands`` and ``block_tokens`` shape the groups and the tasks; they never change the result.
+    ``bands`` and ``block_tokens`` shape the seeds and the tasks; they never change the result.
     """
 
     shingle_words: int = 5
@@ -65,13 +66,13 @@ class Similarity:
         scaled = size * self.percent + 99
         return F.floor(scaled / 100) if isinstance(size, Column) else scaled // 100
 
-
-def _reaches(percent: int, common: Sizes, size: Sizes, other_size: Sizes) -> Sizes:
-    return 100 * common >= percent * (size + other_size - common)
+    def links(self, common: Sizes, size: Sizes, other_size: Sizes) -> Sizes:
+        """Whether two sets of these sizes link if they have so many tokens in common."""
+        return (100 + self.percent) * common >= self.percent * (size + other_size)
 
 
 def _margin(size: np.ndarray) -> np.ndarray:
-    return 1 + size // _TOKENS_PER_MARGIN
+    return 1 + size // _PREFIX_MARGIN
 
 
 def _chunked_sets(
@@ -141,41 +142,45 @@ def _rooted(rows: DataFrame, roots: DataFrame, node: str, root: str) -> DataFram
     return rows.join(renamed, node, "left").withColumn(root, F.coalesce(root, node))
 
 
-def _partition(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each set's ``group``, the ``component`` that it is known to be in, and its ``rank``."""
+def _seed_components(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``component`` that links to min-hash leaders put each set in, and its ``rank``."""
     buckets = sets.select("node", F.explode("bands").alias("band"))
     leaders = buckets.groupBy("band").agg(F.min("node").alias("leader"))
-    pairs = buckets.join(leaders, "band").select("node", "leader").distinct()
-    own = sets.select("node", "tokens")
-    led = sets.select(F.col("node").alias("leader"), F.col("tokens").alias("others"))
-    measures = (F.size(F.array_intersect("tokens", "others")), F.size("tokens"), F.size("others"))
-    names = ("common", "size", "other_size")
-    pairs = pairs.where(F.col("node") != F.col("leader")).hint("shuffle_hash")
-    measured = settle(
-        pairs.join(own, "node")
+    pairs = buckets.join(leaders, "band").select("node", "leader").where("node != leader")
+    led = sets.selectExpr("node AS leader", "tokens AS others", "size AS other_size")
+    common = F.size(F.array_intersect("tokens", "others")).cast("long")
+    links = (
+        pairs.distinct()
+        .hint("shuffle_hash")
+        .join(sets.select("node", "tokens", "size"), "node")
         .join(led, "leader")
-        .select("node", "leader", *(m.cast("long").alias(n) for m, n in zip(measures, names)))
+        .where(similarity.links(common, F.col("size"), F.col("other_size")))
     )
+    roots = connected_components(links.select("node", "leader"))
+    nodes = _rooted(sets.select("node", "size"), roots, "node", "component")
+    rank = F.shiftleft(F.floor(F.log2(F.count("*"))), _RANK_SHIFT) + F.col("component")
+    return settle(nodes.join(nodes.groupBy("component").agg(rank.alias("rank")), "component"))
 
-    def reaching(percent: int) -> DataFrame:
-        return measured.where(_reaches(percent, *map(F.col, names))).select("node", "leader")
 
-    roots = connected_components(reaching(similarity.percent))
-    near = _rooted(reaching(min(_GROUP_PERCENT, similarity.percent)), roots, "leader", "near")
-    nodes = _rooted(sets.select("node", "size"), roots, "node", "component")
-    nodes = nodes.join(near.groupBy("node").agg(F.min("near").alias("near")), "node", "left")
-    magnitude = F.floor(F.log2(F.count("*")))
-    components = nodes.groupBy("component").agg(
-        F.least(F.min("near"), "component").alias("group"),
-        (F.shiftleft(magnitude, _RANK_SHIFT) + F.col("component")).alias("rank"),
-    )
-    return settle(nodes.drop("near").join(components, "component"))
+def _typical_token(by_holders: Column) -> Column:
+    """The least of a set's tokens that about as many sets hold as hold its median one.
+
+    Near copies agree on it unless an edit removes that very token. Their own edits are too rare to
+    be chosen, and boilerplate too common, so any number of them falls into a handful of groups.
+    """
+
+    def least_near(median: Column) -> Column:
+        alike = F.filter(by_holders, lambda entry: entry["holders"].between(median / 2, median * 2))
+        return F.array_min(alike["token"])
+
+    return bind(F.get(by_holders, F.shiftright(F.size(by_holders), 1))["holders"], least_near)
 
 
 def _contenders(sets: DataFrame, placed: DataFrame, similarity: Similarity) -> DataFrame:
     """The sets that share enough with other components to link to one, and the ``tokens`` shared.
 
-    ``upward`` are those of them that a higher rank has too, the rarest first.
+    ``upward`` are those of them that a higher rank has too, the rarest first. Each set gets its
+    ``group`` here.
     """
     postings = sets.select("node", "tokens").join(placed.hint("shuffle_hash"), "node")
     contested = settle(
@@ -189,13 +194,16 @@ def _contenders(sets: DataFrame, placed: DataFrame, similarity: Similarity) -> D
         sets.select("node", F.explode("tokens").alias("token"))
         .join(contested.hint("shuffle_hash"), "token")
         .groupBy("node")
-        .agg(F.collect_list(F.struct("holders", "token", "top")).alias("shared"))
+        .agg(F.sort_array(F.collect_list(F.struct("holders", "token", "top"))).alias("shared"))
         .join(placed, "node")
         .where(F.size("shared") >= similarity.needed(F.col("size")))
     )
-    upward = F.sort_array(F.filter("shared", lambda entry: entry["top"] > F.col("rank")))
-    tokens = {"tokens": F.col("shared.token"), "upward": upward["token"]}
-    return settle(shared.withColumns(tokens).drop("shared"))
+    described = {
+        "tokens": F.col("shared.token"),
+        "upward": F.filter("shared", lambda entry: entry["top"] > F.col("rank"))["token"],
+        "group": _typical_token(F.col("shared")),
+    }
+    return settle(shared.withColumns(described).drop("shared"))
 
 
 def token_group_matrix(members: DataFrame) -> DataFrame:
@@ -214,7 +222,7 @@ def _qualifying_groups(contenders: DataFrame, similarity: Similarity) -> DataFra
     present. A token that every group has thus costs nothing.
     """
     needed, upward = similarity.needed(F.col("size")), F.size("upward")
-    looked_up = F.least(upward - needed + 1 + F.floor(needed / _TOKENS_PER_MARGIN), upward)
+    looked_up = F.least(upward - needed + 1 + F.floor(needed / _PROBE_MARGIN), upward)
     probes = contenders.where(upward >= needed).select(
         *("node", "rank", "size"),
         (upward - looked_up).alias("assumed"),
@@ -227,7 +235,7 @@ def _qualifying_groups(contenders: DataFrame, similarity: Similarity) -> DataFra
         .where((F.col("top") > F.col("rank")) & fitting)
         .groupBy("node", "size", "assumed", "group")
         .agg(F.count("*").alias("found"), F.min("least").alias("least"))
-        .where(_reaches(similarity.percent, bound, F.col("size"), F.greatest("least", needed)))
+        .where(similarity.links(bound, F.col("size"), F.greatest("least", needed)))
         .select("node", "group")
     )
 
@@ -259,7 +267,7 @@ def _open_groups(contenders: DataFrame, opened: DataFrame, similarity: Similarit
             return pa.table({"first": cell["component"][:0], "second": cell["component"][:0]})
         sets = (TokenSets(*arrays.unlist(side["tokens"])) for side in (asking, members))
         sizes = asking["size"].to_numpy()[:, None], members["size"].to_numpy()
-        firsts = np.concatenate(_spanning(_reaches(similarity.percent, overlaps(*sets), *sizes)))
+        firsts = np.concatenate(_spanning(similarity.links(overlaps(*sets), *sizes)))
         components = np.concatenate([side["component"].to_numpy() for side in (asking, members)])
         joined = np.flatnonzero((firsts < len(asking)) & (firsts != np.arange(len(firsts))))
         return pa.table({"first": components[firsts[joined]], "second": components[joined]})
@@ -282,7 +290,7 @@ def _open_groups(contenders: DataFrame, opened: DataFrame, similarity: Similarit
         return F.explode(F.when(own_side, own).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
 
     return (
-        sides.join(grids, "group")
+        sides.join(broadcast_if_small(grids), "group")
         .withColumn("row", blocks(asks, "rows"))
         .withColumn("column", blocks(~asks, "columns"))
         .groupBy("group", "row", "column")
@@ -294,7 +302,7 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Per distinct text: its ``size``, its ``first_id``, and the ``head`` of its component."""
     sets = _token_sets(docs, similarity)
     alive = sets.where(F.size("tokens") > 0)
-    placed = _partition(alive, similarity)
+    placed = _seed_components(alive, similarity)
     contenders = _contenders(alive, placed, similarity)
     links = _open_groups(contenders, _qualifying_groups(contenders, similarity), similarity)
     known = placed.select("node", "component")
