@@ -38,7 +38,7 @@ Sizes = TypeVar("Sizes", np.ndarray, Column)
 
 # Prefixes and probes are one token in this many longer than they need be. As many more must then
 # match, which the chance phrases that unrelated texts share do not achieve.
-_PREFIX_MARGIN, _PROBE_MARGIN = 32, 32
+_PREFIX_MARGIN, _PROBE_MARGIN = 8, 32
 _BAND_ROWS = 2
 # A set counts as at least this many tokens when blocks are filled, which bounds their rows too.
 _LEAST_WEIGHT = 256
