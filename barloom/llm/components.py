@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.llm.execution import settle
+from barloom.llm.execution import for_hot_keys, settle
 
 
 def _lowest(edges: DataFrame, name: str) -> DataFrame:
@@ -18,7 +18,7 @@ def _lowest(edges: DataFrame, name: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point every edge past its smaller end, to the smallest neighbour of that."""
-    hopped = edges.join(_lowest(edges, "root"), "root", "left")
+    hopped = edges.join(for_hot_keys(_lowest(edges, "root")), "root", "left")
     return hopped.select("node", F.coalesce("lowest", "root").alias("root"))
 
 

@@ -57,6 +57,15 @@ def settle_measured(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, d
         return measure(rows, **aggregates)
 
 
+def for_hot_keys(totals: DataFrame) -> DataFrame:
+    """Make an aggregate fit to be joined back to rows of which very many may share a key.
+
+    Spark splits a hot join key only if both sides come straight from a shuffle. Otherwise it would
+    finish the aggregate in the join's own tasks, and so keep each key in one.
+    """
+    return totals.hint("rebalance")
+
+
 class Carried:
     """A caller's columns under numbered names, so that no working column can clash with them."""
 

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from barloom.llm import arrays
 from barloom.llm.columns import bind, digest_of, text_of
 from barloom.llm.components import connected_components
-from barloom.llm.execution import Carried, settle
+from barloom.llm.execution import Carried, for_hot_keys, settle
 from barloom.llm.recurrence import ROUTED, recurring, routed
 from barloom.llm.shingles import TokenSets, min_hash_bands, overlaps, shingle_sets
 from barloom.session import broadcast_if_small
@@ -145,7 +145,7 @@ def _rooted(rows: DataFrame, roots: DataFrame, node: str, root: str) -> DataFram
 def _seed_components(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``component`` that links to min-hash leaders put each set in, and its ``rank``."""
     buckets = sets.select("node", F.explode("bands").alias("band"))
-    leaders = buckets.groupBy("band").agg(F.min("node").alias("leader"))
+    leaders = for_hot_keys(buckets.groupBy("band").agg(F.min("node").alias("leader")))
     pairs = buckets.join(leaders, "band").select("node", "leader").where("node != leader")
     led = sets.selectExpr("node AS leader", "tokens AS others", "size AS other_size")
     common = F.size(F.array_intersect("tokens", "others")).cast("long")
@@ -159,7 +159,8 @@ def _seed_components(sets: DataFrame, similarity: Similarity) -> DataFrame:
     roots = connected_components(links.select("node", "leader"))
     nodes = _rooted(sets.select("node", "size"), roots, "node", "component")
     rank = F.shiftleft(F.floor(F.log2(F.count("*"))), _RANK_SHIFT) + F.col("component")
-    return settle(nodes.join(nodes.groupBy("component").agg(rank.alias("rank")), "component"))
+    ranks = for_hot_keys(nodes.groupBy("component").agg(rank.alias("rank")))
+    return settle(nodes.join(ranks, "component"))
 
 
 def _typical_token(by_holders: Column) -> Column:
@@ -231,7 +232,7 @@ def _qualifying_groups(contenders: DataFrame, similarity: Similarity) -> DataFra
     fitting = (F.col("most") >= needed) & (similarity.needed(F.col("least")) <= F.col("size"))
     bound = F.col("assumed") + F.col("found")
     return (
-        probes.join(token_group_matrix(contenders), "token")
+        probes.join(for_hot_keys(token_group_matrix(contenders)), "token")
         .where((F.col("top") > F.col("rank")) & fitting)
         .groupBy("node", "size", "assumed", "group")
         .agg(F.count("*").alias("found"), F.min("least").alias("least"))
@@ -273,7 +274,8 @@ def _open_groups(contenders: DataFrame, opened: DataFrame, similarity: Similarit
         return pa.table({"first": components[firsts[joined]], "second": components[joined]})
 
     asking = contenders.drop("group").join(opened, "node").withColumn("asks", F.lit(True))
-    members = contenders.join(opened, "group", "semi").withColumn("asks", F.lit(False))
+    groups = for_hot_keys(opened.select("group").distinct())
+    members = contenders.join(groups, "group", "semi").withColumn("asks", F.lit(False))
     sides = settle(asking.unionByName(members).drop("upward"))
     asks, weight = F.col("asks"), F.greatest(F.size("tokens"), F.lit(_LEAST_WEIGHT))
     grids = sides.groupBy("group").agg(
@@ -304,13 +306,13 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     alive = sets.where(F.size("tokens") > 0)
     placed = _seed_components(alive, similarity)
     contenders = _contenders(alive, placed, similarity)
-    links = _open_groups(contenders, _qualifying_groups(contenders, similarity), similarity)
+    links = _open_groups(contenders, settle(_qualifying_groups(contenders, similarity)), similarity)
     known = placed.select("node", "component")
     roots = _rooted(known, connected_components(links), "component", "root")
 
     texts = _rooted(sets.select("node", "digest", "first_id", "size"), roots, "node", "root")
     candidate = F.struct(F.col("first_id").isNull(), "first_id", "digest")
-    heads = texts.groupBy("root").agg(F.min(candidate).alias("head"))
+    heads = for_hot_keys(texts.groupBy("root").agg(F.min(candidate).alias("head")))
     return settle(texts.join(heads, "root").select("digest", "first_id", "size", "head"))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.llm.columns import text_of
-from barloom.llm.execution import Carried, settle_measured
+from barloom.llm.execution import Carried, for_hot_keys, settle_measured
 from barloom.session import MAX_BROADCAST_BYTES, size_in_bytes
 
 ALLOW, BLOCK = "allow", "block"
@@ -156,7 +156,7 @@ def judge_urls(
     rule = F.concat("entry.host", "entry.path")
     lengths = (F.length(rule), F.length("entry.host"))
     ranked = F.struct("as_written", *lengths, "blocks", rule.alias("rule"))
-    best = hits.groupBy("host", "path").agg(F.max(ranked).alias("best"))
+    best = for_hot_keys(hits.groupBy("host", "path").agg(F.max(ranked).alias("best")))
     blocked = F.col("best.blocks")
     return carried.restore(
         addresses.join(best.hint("shuffle_hash"), ["host", "path"], "left"),

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from barloom.llm.columns import digest_of, text_of
-from barloom.llm.execution import releasing_shuffles, settle_measured, tune
+from barloom.llm.execution import for_hot_keys, releasing_shuffles, settle_measured, tune
 from barloom.llm.ranges import range_of, range_starts, sort_key
 from barloom.llm.warc_records import Capture, info_member, page_member, read_pages
 from barloom.session import task_slots
@@ -110,7 +110,7 @@ def _originals(index: DataFrame, min_bytes: int) -> DataFrame:
         .where(F.col("n") > 1)
     )
     keys = index.select("digest", "key").distinct()
-    return keys.join(repeated, "digest").select("key", "original")
+    return keys.join(for_hot_keys(repeated), "digest").select("key", "original")
 
 
 def _members(rows: Iterable[dict], date: str, level: int) -> Iterator[_Member]:
