@@ -60,10 +60,18 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Add a small file, which gets its name only once it is whole."""
-        temporary = self._locate(f".{uuid.uuid4().hex}")
-        with closing(self._system.create(temporary, False)) as stream:
-            stream.write(text.encode())
-        if self.has(name) or not self._system.rename(temporary, self._locate(name)):
+        with self.adding(name) as path:
+            with closing(self._system.create(self._new_path(path), False)) as stream:
+                stream.write(text.encode())
+
+    @contextmanager
+    def adding(self, name: str) -> Iterator[str]:
+        """A hidden path to write to, which becomes the new entry ``name`` if that succeeds."""
+        temporary = f".{uuid.uuid4().hex}"
+        if self.has(name):
+            raise FileExistsError(f"{self.path}/{name} exists already")
+        yield f"{self.path}/{temporary}"
+        if self.has(name) or not self._system.rename(self._locate(temporary), self._locate(name)):
             raise FileExistsError(f"another writer has made {self.path}/{name}")
 
     @contextmanager
