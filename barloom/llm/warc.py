@@ -3,7 +3,7 @@
 Records are range-sorted by page id into shards of equal size. A task writes a shard as a run of
 files, each under a temporary name until it is complete. Its final name holds its digest, so a
 retried or duplicated task can only put identical bytes in its place. The archive is committed by
-its manifest, a Parquet table that is written last; readers open nothing that it does not list.
+its manifest, a Parquet table that is renamed last; readers open nothing that it does not list.
 
 Tasks open the files through ``pyarrow.fs``, so the folder must be one that it and Spark both reach:
 a shared mount, HDFS or an object store.
@@ -34,6 +34,7 @@ from barloom.llm.execution import for_hot_keys, releasing_shuffles, settle_measu
 from barloom.llm.ranges import range_of, range_starts, sort_key
 from barloom.llm.warc_records import Capture, info_member, page_member, read_pages
 from barloom.session import task_slots
+from barloom.storage.folders import Folder
 
 _MANIFEST = pa.schema(
     {
@@ -190,8 +191,8 @@ def write_warc(pages: DataFrame, folder: str, layout: ArchiveLayout = ArchiveLay
     first copy. A null ``html`` is an empty payload, and other columns are not stored. No pages give
     an empty manifest.
 
-    A folder that already has a manifest is refused. Rows that are equal in all three columns share
-    a shard; nothing else can make one grow.
+    A folder that already has a manifest is refused; a write that failed can simply be repeated.
+    Rows that are equal in all three columns share a shard; nothing else can make one grow.
     """
     _open_folder(folder)
     keyed = _keyed(pages)
@@ -220,9 +221,10 @@ def write_warc(pages: DataFrame, folder: str, layout: ArchiveLayout = ArchiveLay
         .sortWithinPartitions("key", F.col("original").isNull())
         .mapInArrow(write, from_arrow_schema(_MANIFEST))
     )
-    with releasing_shuffles(pages.sparkSession):
-        manifest.write.mode("errorifexists").parquet(f"{folder}/manifest")
-    return read_manifest(pages.sparkSession, folder)
+    spark = pages.sparkSession
+    with Folder(spark, folder).adding("manifest") as temporary, releasing_shuffles(spark):
+        manifest.write.parquet(temporary)
+    return read_manifest(spark, folder)
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:

@@ -94,16 +94,22 @@ def test_files_are_sorted_rolled_listed_and_the_same_in_every_run(spark, tmp_pat
         assert members == entry.records + 1
 
 
-def test_only_the_manifest_commits_an_archive(spark, tmp_path):
+def test_only_the_manifest_commits_an_archive(spark, tmp_path, monkeypatch):
+    def fail(*_):
+        raise InterruptedError("stopped by the test")
+
     leftovers = {".lost.open": b"half a file", "000000-0000-0123456789abcdef.warc.gz": b"stale"}
     for name, content in leftovers.items():
         (tmp_path / name).write_bytes(content)
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(warc, "page_member", fail)
+        warc.write_warc(pages(spark, crawl(5)), str(tmp_path), SMALL)
     with pytest.raises(AnalysisException):
         warc.read_warc(spark, str(tmp_path))
     warc.write_warc(pages(spark, crawl(5)), str(tmp_path), SMALL)
     assert warc.read_warc(spark, str(tmp_path)).count() == 5
     before = contents(tmp_path)
-    with pytest.raises(AnalysisException):
+    with pytest.raises(FileExistsError):
         warc.write_warc(pages(spark, crawl(9)), str(tmp_path), SMALL)
     assert leftovers.items() <= before.items() == contents(tmp_path).items()
 
