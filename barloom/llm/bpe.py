@@ -6,8 +6,6 @@ Both directions are one pass over the rows, without a shuffle.
 from __future__ import annotations
 
 import base64
-import heapq
-from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -18,14 +16,9 @@ from pyspark.sql import functions as F
 from barloom.llm.arrays import cut, flat, lists, offsets_of, structs, text_udf, unlist
 from barloom.llm.columns import text_of
 from barloom.llm.execution import tune, with_fields
+from barloom.llm.pair_merging import TOKEN, PairMerger, Ranks
 from barloom.llm.pretokenise import piece_starts
 
-Ranks = Mapping[bytes, int]
-
-# A task remembers the tokens of this many pieces, of those short enough to be likely to recur.
-_CACHED_PIECES = 500_000
-_CACHED_PIECE_BYTES = 64
-
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """A vocabulary from a file of ``base64-token rank`` lines; executors need no copy of it."""
@@ -34,52 +27,6 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in fields}
 
 
-def merge_pairs(piece: bytes, ranks: Ranks) -> list[int]:
-    """The tokens of one piece: join the neighbours of lowest rank, leftmost first, while any can.
-
-    Candidates wait in a heap, so that a very long piece takes n log n steps.
-    """
-    if piece in ranks:
-        return [ranks[piece]]
-    size = len(piece)
-    # A part is known by its first byte; one that was joined to its left neighbour stops at 0.
-    stop_of, previous = list(range(1, size + 1)), list(range(-1, size))
-    waiting: list[tuple[int, int, int, int]] = []
-
-    def offer(start: int, middle: int, stop: int) -> None:
-        rank = ranks.get(piece[start:stop])
-        if rank is not None:
-            heapq.heappush(waiting, (rank, start, middle, stop))
-
-    for start in range(size - 1):
-        offer(start, start + 1, start + 2)
-    while waiting:
-        _, start, middle, stop = heapq.heappop(waiting)
-        if stop_of[start] == middle and stop_of[middle] == stop:
-            stop_of[start], stop_of[middle], previous[stop] = stop, 0, start
-            if start > 0:
-                offer(previous[start], start, stop)
-            if stop < size:
-                offer(start, stop, stop_of[stop])
-    return [ranks[piece[start:stop]] for start, stop in enumerate(stop_of) if stop]
-
-
-class _PieceCache(dict):
-    """The tokens of recent pieces; looking a new piece up encodes it."""
-
-    def __init__(self, ranks: Ranks) -> None:
-        super().__init__()
-        self._ranks = ranks
-
-    def __missing__(self, piece: bytes) -> tuple[int, ...]:
-        tokens = tuple(merge_pairs(piece, self._ranks))
-        if len(self) >= _CACHED_PIECES:
-            self.clear()
-        if len(piece) <= _CACHED_PIECE_BYTES:
-            self[piece] = tokens
-        return tokens
-
-
 def _spellings(ranks: Ranks) -> pa.Array:
     """The bytes of every token by id; null for an id that is not in use."""
     by_id = {rank: token for token, rank in ranks.items()}
@@ -93,17 +40,15 @@ def encode(docs: DataFrame, ranks: Ranks) -> DataFrame:
     has no tokens, and a byte that is not valid UTF-8 is read as U+FFFD. Rows are encoded one by
     one, so repeated rows repeat.
     """
-    if any(bytes([byte]) not in ranks for byte in range(256)):
-        raise ValueError("a byte-level vocabulary must have a token for each of the 256 bytes")
-    cache = _PieceCache(dict(ranks))
+    merger = PairMerger(ranks)
     token_sizes = pc.binary_length(_spellings(ranks)).fill_null(0).to_numpy()
 
     def tokenise(texts: pa.Array) -> pa.Array:
         data, offsets = flat(texts)
         pieces = cut(data, np.append(piece_starts(data, offsets), len(data))).dictionary_encode()
         distinct = pieces.dictionary.to_numpy(zero_copy_only=False)
-        tokens = pa.array([cache[piece] for piece in distinct], pa.list_(pa.int32()))
-        ids = tokens.take(pieces.indices).flatten().to_numpy()
+        tokens = pa.array(merger.encode(distinct), pa.large_binary())
+        ids = flat(tokens.take(pieces.indices))[0].view(TOKEN)
         starts = offsets_of(token_sizes[ids])[:-1]
         bounds = np.searchsorted(starts, offsets)
         starts = (starts - np.repeat(offsets[:-1], np.diff(bounds))).astype(np.int32)

@@ -1,7 +1,9 @@
 import hashlib
+import random
 import struct
 from itertools import accumulate, product
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import regex
@@ -10,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from barloom.llm import arrays, bpe, queries
+from barloom.llm.pair_merging import TOKEN, PairMerger, merge_pairs
 from barloom.llm.pretokenise import piece_starts
 from tests.llm import corpus
 
@@ -62,9 +65,17 @@ def test_ids_offsets_and_round_trip_on_odd_rows(spark, ranks, library):
         assert row["decoded"] == (row["text"] or "").encode()
 
 
+def test_pieces_merge_together_as_they_do_alone(ranks, library):
+    chance = random.Random(0)
+    words = ["".join(chance.choices("aaeilnrstü", k=chance.randint(1, 70))) for _ in range(3000)]
+    packed = PairMerger(ranks).encode([word.encode() for word in words])
+    for word, tokens in zip(words, packed, strict=True):
+        assert np.frombuffer(tokens, TOKEN).tolist() == library.encode_ordinary(word)
+
+
 def test_a_very_long_piece_is_merged_whole(ranks, library):
     piece = b"a" * 300_001
-    assert library.decode_bytes(bpe.merge_pairs(piece, ranks)) == piece
+    assert library.decode_bytes(merge_pairs(piece, ranks)) == piece
 
 
 def test_no_rows_null_ids_and_unknown_ids(spark, ranks):
