@@ -19,6 +19,8 @@ from barloom.llm.execution import tune, with_fields
 from barloom.llm.pair_merging import TOKEN, PairMerger, Ranks
 from barloom.llm.pretokenise import piece_starts
 
+_ENCODED = "token_ids array<int>, token_offsets array<int>"
+
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """A vocabulary from a file of ``base64-token rank`` lines; executors need no copy of it."""
@@ -27,35 +29,54 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in fields}
 
 
-def _spellings(ranks: Ranks) -> pa.Array:
-    """The bytes of every token by id; null for an id that is not in use."""
-    by_id = {rank: token for token, rank in ranks.items()}
-    return pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.large_binary())
-
-
-def encode(docs: DataFrame, ranks: Ranks) -> DataFrame:
-    """Add ``token_ids``, and ``token_offsets``: where each token starts in the text's UTF-8 bytes.
+class _Codec:
+    """Both directions over Arrow arrays."""
 
-    There are no special tokens; their spellings in a text are ordinary text. A null or empty text
-    has no tokens, and a byte that is not valid UTF-8 is read as U+FFFD. Rows are encoded one by
-    one, so repeated rows repeat.
-    """
-    merger = PairMerger(ranks)
-    token_sizes = pc.binary_length(_spellings(ranks)).fill_null(0).to_numpy()
+    def __init__(self, ranks: Ranks) -> None:
+        self._merger = PairMerger(ranks)
+        by_id = {rank: token for token, rank in ranks.items()}
+        # Null for an id that is not in use.
+        self._spellings = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.large_binary())
+        self._sizes = pc.binary_length(self._spellings).fill_null(0).to_numpy()
 
-    def tokenise(texts: pa.Array) -> pa.Array:
+    def encode(self, texts: pa.Array) -> pa.Array:
         data, offsets = flat(texts)
         pieces = cut(data, np.append(piece_starts(data, offsets), len(data))).dictionary_encode()
         distinct = pieces.dictionary.to_numpy(zero_copy_only=False)
-        tokens = pa.array(merger.encode(distinct), pa.large_binary())
+        tokens = pa.array(self._merger.encode(distinct), pa.large_binary())
         ids = flat(tokens.take(pieces.indices))[0].view(TOKEN)
-        starts = offsets_of(token_sizes[ids])[:-1]
+        starts = offsets_of(self._sizes[ids])[:-1]
         bounds = np.searchsorted(starts, offsets)
         starts = (starts - np.repeat(offsets[:-1], np.diff(bounds))).astype(np.int32)
         return structs(token_ids=lists(ids, bounds), token_offsets=lists(starts, bounds))
 
-    returns = "token_ids array<int>, token_offsets array<int>"
-    return with_fields(docs, text_udf(tokenise, returns, text_of()))
+    def decode(self, token_ids: pa.Array) -> pa.Array:
+        ids, bounds = unlist(token_ids)
+        tokens = self._spellings.take(pa.array(ids, mask=(ids < 0) | (ids >= len(self._sizes))))
+        if tokens.null_count:
+            raise ValueError("the vocabulary lacks a token id that is to be decoded")
+        data, offsets = flat(tokens)
+        return cut(data, offsets[bounds]).cast(pa.binary())
+
+    def round_trip(self, texts: pa.Array) -> pa.Array:
+        token_ids, token_offsets = self.encode(texts).flatten()
+        ids, bounds = unlist(token_ids)
+        return structs(
+            token_ids=token_ids,
+            token_offsets=token_offsets,
+            packed_ids=cut(ids.astype(TOKEN), TOKEN.itemsize * bounds).cast(pa.binary()),
+            decoded=self.decode(token_ids),
+        )
+
+
+def encode(docs: DataFrame, ranks: Ranks) -> DataFrame:
+    """Add ``token_ids``, and ``token_offsets``: where each token starts in the text's UTF-8 bytes.
+
+    There are no special tokens; their spellings in a text are ordinary text. A null or empty text
+    has no tokens, and a byte that is not valid UTF-8 is read as U+FFFD. Rows are encoded one by
+    one, so repeated rows repeat.
+    """
+    return with_fields(docs, text_udf(_Codec(ranks).encode, _ENCODED, text_of()))
 
 
 def decode(rows: DataFrame, ranks: Ranks) -> DataFrame:
@@ -66,14 +87,18 @@ def decode(rows: DataFrame, ranks: Ranks) -> DataFrame:
     vocabulary lacks is an error.
     """
     tune(rows.sparkSession)
-    spellings = _spellings(ranks)
+    codec = _Codec(ranks)
 
     def spell(token_ids: pa.Array) -> pa.Array:
-        ids, bounds = unlist(token_ids)
-        tokens = spellings.take(pa.array(ids, mask=(ids < 0) | (ids >= len(spellings))))
-        if tokens.null_count:
-            raise ValueError("the vocabulary lacks a token id that is to be decoded")
-        data, offsets = flat(tokens)
-        return cut(data, offsets[bounds]).cast(pa.binary())
+        return codec.decode(token_ids)
 
     return rows.withColumn("decoded", F.arrow_udf(spell, "binary")("token_ids"))
+
+
+def round_trip(docs: DataFrame, ranks: Ranks) -> DataFrame:
+    """``encode`` and then ``decode``, in one Python worker per task where chaining them takes two.
+
+    Also adds ``packed_ids``, the ids as little-endian 32-bit numbers.
+    """
+    returns = f"{_ENCODED}, packed_ids binary, decoded binary"
+    return with_fields(docs, text_udf(_Codec(ranks).round_trip, returns, text_of()))

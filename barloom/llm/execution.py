@@ -14,7 +14,7 @@ from barloom.session import materialise, measure
 
 _TUNING = {
     # Documents are long rows; a default batch of them would take most of a worker's memory.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # Split a hot join key even where that costs the next stage its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }

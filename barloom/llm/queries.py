@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -132,25 +130,19 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     return linked.select("doc_id", "n_shingles", "component_id")
 
 
-def _ids_sha256(token_ids: pa.Array) -> pa.Array:
-    packed = (ids.values.to_numpy().astype("<u4") for ids in token_ids)
-    return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
-
-
 def round_trip_digests() -> list[Column]:
-    """For encoded and decoded rows: the number of tokens, and digests of the ids and the bytes."""
+    """For rows of ``bpe.round_trip``: the number of tokens, and digests of ids and bytes."""
     return [
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_ids_sha256, "string")("token_ids").alias("ids_sha256"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     ]
 
 
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of the ids and of what they decode to."""
-    ranks = default_ranks()
-    encoded = bpe.encode(read_table(spark, sf_dir, "documents"), ranks)
-    return bpe.decode(encoded, ranks).select("doc_id", *round_trip_digests())
+    rows = bpe.round_trip(read_table(spark, sf_dir, "documents"), default_ranks())
+    return rows.select("doc_id", *round_trip_digests())
 
 
 def pseudo_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
