@@ -44,8 +44,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row's token ids, with digests of them and of the bytes that they decode to."""
-    ranks = queries.default_ranks()
-    rows = bpe.decode(bpe.encode(docs, ranks), ranks)
+    rows = bpe.round_trip(docs, queries.default_ranks())
     return rows.select("doc_id", "lang", "source", "token_ids", *queries.round_trip_digests())
 
 
