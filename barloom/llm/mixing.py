@@ -225,7 +225,8 @@ def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
     readings = _readings(_lined_up(sized, recipe.seed), block_words, recipe.cut_to_target)
     # Documents that are not taken get blocks that do not exist, to spread them over the join.
     readings = readings.withColumn("block", F.coalesce("block", -1 - F.col("stretch")))
-    dealt = _dealt_blocks(docs, -(-wanted // block_words), recipe)
+    # Spark would size the blocks by the few shard numbers that they come from, and broadcast them.
+    dealt = _dealt_blocks(docs, -(-wanted // block_words), recipe).hint("shuffle_hash")
     return readings.join(dealt, ["source_no", "block"], "left").select(
         *("row_key", "copy", "doc_id", "source", "size", "source_size", "target"),
         *("epoch", "taken", "shard"),
