@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from barloom.llm.arrays import unlist
 from barloom.llm.execution import settle, settle_measured
+from barloom.session import broadcast_if_small
 
 BLOCK_POINTS = 20_000
 
@@ -119,7 +120,7 @@ def search_block(points: np.ndarray) -> Ellipsoid:
 def _blocks(points: DataFrame, block_points: int) -> DataFrame:
     sizes = points.groupBy("group").agg(F.ceil(F.count("*") / block_points).alias("blocks"))
     return (
-        points.join(sizes, "group")
+        points.join(broadcast_if_small(sizes), "group")
         .groupBy("group", F.pmod(F.xxhash64("point"), "blocks").alias("block"))
         .agg(F.flatten(F.sort_array(F.collect_list("point"))).alias("points"))
     )
@@ -226,7 +227,7 @@ def fit_mcd(points: DataFrame, width: int, block_points: int = BLOCK_POINTS) ->
     improving, which it must, as the determinant cannot fall below 1.
     """
     blocks = settle(_blocks(points, block_points))
-    moving, finished = _first_estimates(blocks, width), None
+    moving, finished = settle(_first_estimates(blocks, width)), None
     while True:
         estimates, found = settle_measured(_step(blocks, moving, width), left="count_if(improved)")
         done = estimates.where(~F.col("improved")).select("group", "centre", "whitener")

@@ -168,7 +168,7 @@ def fit_profiles(measured: DataFrame, rules: QualityRules = QualityRules()) -> D
         F.col("scopes")[0].alias("scope"), "count", F.posexplode("scopes").alias("breadth", "group")
     )
     large = choices.groupBy("group").agg(F.sum("count").alias("n"))
-    chosen = settle(
+    chosen = broadcast_if_small(
         choices.join(large.where(F.col("n") >= rules.min_documents), "group")
         .groupBy("scope")
         .agg(F.min_by("group", "breadth").alias("group"))
