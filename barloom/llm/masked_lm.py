@@ -33,14 +33,16 @@ from barloom.llm.window_network import WindowNetwork
 _EDGE = 0
 # Changes are summed as whole multiples of this, so that the order of summing does not matter.
 _QUANTUM = 2.0**-24
+# Words whose counts differ by about 1% enter the vocabulary together or not at all.
+_LEVELS_PER_LOG = 100
 
 
 @dataclass(frozen=True)
 class Training:
     """The size of the model, and how the corpus is passed through it.
 
-    Words beyond the ``vocabulary`` most frequent share their mass equally. An epoch takes ``steps``
-    averaging steps, each over a different part of the corpus, in shards of about ``shard_words``.
+    Up to ``vocabulary`` frequent words are known; the others share their mass equally. An epoch has
+    ``steps`` averaging steps, each over its own part of the corpus, in shards of ``shard_words``.
     """
 
     network: WindowNetwork = WindowNetwork()
@@ -111,6 +113,17 @@ def _classes_of(counts: np.ndarray, shapes: np.ndarray, classes: int) -> np.ndar
     return found
 
 
+def _most_frequent(counted: DataFrame, most: int) -> DataFrame:
+    """The words above the lowest level of frequency that leaves no more than ``most``.
+
+    A top-k would send that many words from every partition to a single task.
+    """
+    level = F.floor(_LEVELS_PER_LOG * F.log("count"))
+    sizes = sorted(counted.groupBy(level).count().collect(), reverse=True)
+    fitting = np.count_nonzero(np.cumsum([size for _, size in sizes]) <= most)
+    return counted.where(level >= sizes[fitting - 1][0]) if fitting else counted.limit(0)
+
+
 def _untrained(texts: DataFrame, training: Training) -> tuple[MaskedModel, int]:
     """The model that predicts every word by its frequency, and the number of words counted."""
     counted, total = settle_measured(
@@ -120,7 +133,7 @@ def _untrained(texts: DataFrame, training: Training) -> tuple[MaskedModel, int]:
         words="coalesce(sum(count), 0)",
         kinds="count(*)",
     )
-    top = counted.orderBy(F.col("count").desc(), "word").limit(training.vocabulary).toArrow()
+    top = _most_frequent(counted, training.vocabulary).toArrow()
     top = top.sort_by([("count", "descending"), ("word", "ascending")])
     hashes, shapes, counts = (top[name].to_numpy() for name in ("word", "shape", "count"))
     # The other words, and one that was never seen, count as a last entry.
@@ -149,7 +162,8 @@ def _examples(texts: pa.Array, model: MaskedModel) -> _Examples:
     own = network.inputs // 2
     data, offsets = arrays.flat(words.spellings)
     firsts, lasts = offsets[:-1], offsets[1:] - 1
-    ends = np.column_stack([firsts, np.minimum(firsts + 1, lasts), np.maximum(lasts - 1, firsts), lasts])
+    inward = np.minimum(lasts - firsts, 1)
+    ends = np.column_stack([firsts, firsts + inward, lasts - inward, lasts])
     affixes = np.ascontiguousarray(data[ends]).view(np.uint32).ravel()
     shared = own + (arrays.scramble(affixes) % np.uint64(network.inputs - own)).astype(np.int64)
     inputs = np.append(model.vocabulary.inputs, own)[entries]
@@ -189,7 +203,9 @@ def _chunks(texts: Iterator[str]) -> Iterator[pa.Array]:
     yield pa.array(pending, pa.string())
 
 
-def _averaged(shards: DataFrame, model: MaskedModel, rate: float, seed: list[int], words: int):
+def _averaged(
+    shards: DataFrame, model: MaskedModel, rate: float, seed: list[int], words: int
+) -> MaskedModel:
     """The model after its copies have each passed one of the shards of about ``words`` words."""
 
     def train_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -202,9 +218,9 @@ def _averaged(shards: DataFrame, model: MaskedModel, rate: float, seed: list[int
         cells = np.flatnonzero(total)
         yield pa.record_batch({"cell": cells, "change": total[cells]})
 
-    summed = shards.mapInArrow(train_copies, "cell long, change long").groupBy("cell").sum("change")
+    by_cell = shards.mapInArrow(train_copies, "cell long, change long").groupBy("cell")
     with releasing_shuffles(shards.sparkSession):
-        cells, changes = (column.to_numpy() for column in summed.toArrow().columns)
+        cells, changes = (column.to_numpy() for column in by_cell.sum("change").toArrow().columns)
     total = np.bincount(cells, changes, len(model.parameters) + 1)
     average = total[:-1] / max(total[-1], 1)
     return replace(model, parameters=model.parameters + average.astype(np.float32))
