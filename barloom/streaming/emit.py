@@ -8,6 +8,7 @@ from barloom.plans.gold import Strategy, continue_bars
 from barloom.session import counted
 from barloom.storage import Lake
 from barloom.streaming.feed import JsonFeed
+from barloom.streaming.runner import current_stream_id
 
 # True for a bar that consumers have yet to hear of; false for one that start-up rebuilds.
 IS_NEWS = "_is_news"
@@ -28,5 +29,6 @@ def emit_bars(lake: Lake, strategy: Strategy, bars: DataFrame, batch_id: int) ->
         return
     if strategy.published:
         enriched, _ = counted(enriched)
-        feed_of(lake, strategy).publish(enriched.where(IS_NEWS), batch_id)
+        news = enriched.where(IS_NEWS)
+        feed_of(lake, strategy).publish(news, batch_id, current_stream_id(lake.spark))
     lake.table(strategy.gold).upsert(enriched.drop(IS_NEWS), ignoring=["ingested_at"])

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +14,20 @@ from barloom.functions.values import finite_or_null, quoted
 from barloom.operators.dedupe import SERIES_KEY
 from barloom.operators.schema import no_rows
 from barloom.storage.folders import Folder, append_options
+from barloom.storage.notes import Notes
 
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ssxxx"
+_BATCH = "batch="
+# Readers of the feed skip a folder whose name begins with an underscore.
+_PUBLISHERS = "_publishers"
+
+
+class _Publisher(NamedTuple):
+    """A stream, the number of its first folder, and its table of what was published before it."""
+
+    stream_id: str | None
+    first_number: int
+    marks: str | None
 
 
 @dataclass(frozen=True)
@@ -21,16 +35,24 @@ class JsonFeed:
     """A folder of lines that each hold a bar's ``symbol``, ``timestamp`` and measures.
 
     JSON has no NaN or infinity, so they are published as null. Every micro-batch has a folder of
-    its own, ``batch=<id>``, which lets consumers read in order.
+    its own, ``batch=<number>``, which lets consumers read in order.
+
+    A stream with a new checkpoint replays its input and counts its micro-batches from 0 again. The
+    feed then numbers on from its last folder, and takes only bars after each symbol's last line.
     """
 
     spark: SparkSession
     path: str
     measures: Sequence[str]
 
-    def publish(self, bars: DataFrame, batch_id: int) -> None:
-        """Write the bars that an earlier attempt at this micro-batch has not written already."""
-        folder = Folder(self.spark, f"{self.path}/batch={batch_id}")
+    def publish(self, bars: DataFrame, batch_id: int, stream_id: str | None = None) -> None:
+        """Write the bars that no earlier stream and no earlier attempt at this micro-batch has."""
+        publisher = self._publisher(stream_id)
+        if publisher.marks:
+            marks = self.spark.read.parquet(f"{self.path}/{publisher.marks}")
+            is_known = (F.col("symbol") == F.col("_symbol")) & (F.col("ts") <= F.col("_last_ts"))
+            bars = bars.join(marks, is_known, "left_anti")
+        folder = Folder(self.spark, f"{self.path}/{_BATCH}{publisher.first_number + batch_id}")
         message = F.struct(
             "symbol",
             F.date_format("ts", _TIME_FORMAT).alias("timestamp"),
@@ -45,6 +67,22 @@ class JsonFeed:
         """All published bars, with the ``payload`` of each as it was written."""
         return self._read(Folder(self.spark, self.path))
 
+    def _publisher(self, stream_id: str | None) -> _Publisher:
+        """Where this stream took the feed over. Only taking it over reads the published lines."""
+        root = Folder(self.spark, self.path)
+        notes = Notes(root / _PUBLISHERS)
+        if (latest := notes.latest()) and latest["stream_id"] == stream_id:
+            return _Publisher(**latest)
+        marks = None
+        if root.any_data_file():
+            marks = f"{_PUBLISHERS}/{uuid.uuid4().hex}"
+            reached = self.read().groupBy("symbol").agg(F.max("ts")).toDF("_symbol", "_last_ts")
+            reached.write.parquet(f"{self.path}/{marks}")
+        used = (int(name.removeprefix(_BATCH)) for name in root.names() if name.startswith(_BATCH))
+        publisher = _Publisher(stream_id, max(used, default=-1) + 1, marks)
+        notes.record(publisher._asdict())
+        return publisher
+
     def _read(self, folder: Folder) -> DataFrame:
         if folder.any_data_file():
             lines = self.spark.read.text(folder.path)

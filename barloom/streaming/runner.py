@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from barloom.operators.schema import no_rows
 from barloom.session import temporary_results
@@ -16,6 +16,11 @@ from barloom.storage import Lake
 FLUSH_INTERVAL = timedelta(seconds=60)
 
 
+def current_stream_id(spark: SparkSession) -> str | None:
+    """Inside a micro-batch, the id that Spark keeps for the stream as long as its checkpoint."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
 @dataclass(frozen=True)
 class LiveJob:
     """A stream and what is done with each of its micro-batches.

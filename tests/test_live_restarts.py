@@ -6,6 +6,7 @@ from dataclasses import replace
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from barloom.features import Sma
 from barloom.models.direction import DirectionModel
@@ -68,6 +69,24 @@ def test_added_strategies_and_symbols_get_their_history_and_nothing_is_published
     assert_rows(feed_of(lake, signal).read().select("symbol", "ts"), published)
 
 
+def test_a_job_with_a_new_checkpoint_continues_the_feed(spark, lake, landing, tmp_path):
+    def run(checkpoint, *rows):
+        push(tmp_path, sorted(rows, key=lambda row: row[1]))
+        replace(live_strategies(landing, lake, strategy), name=checkpoint).catch_up()
+
+    strategy = replace(strategies.momentum(), features=[Sma("close", 2)], published=["close"])
+    a, b = rising_minutes("A", 20), rising_minutes("B", 5)
+    run("lost", *a[:5])
+    run("lost", *a[5:10])
+    run("new", *a[10:15], *b)
+    run("new", *a[15:])
+
+    batch = F.regexp_extract(F.input_file_name(), r"batch=(\d+)", 1).cast("int")
+    published = feed_of(lake, strategy).read().select("symbol", "ts", batch)
+    expected = [("A", 0, 0), ("A", 5, 1), ("A", 10, 2), ("B", 0, 2), ("A", 15, 3)]
+    assert_rows(published, [(symbol, at(minute), number) for symbol, minute, number in expected])
+
+
 def test_a_signature_shows_changed_settings_and_nothing_else(lake):
     def variants():
         momentum = strategies.momentum()
