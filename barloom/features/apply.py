@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from barloom.features.base import Bars, Feature, StatefulFeature, WindowFeature
+from barloom.features.base import Bars, Feature, FrameFeature, StatefulFeature, WindowFeature
 from barloom.functions.time import MINUTE
 from barloom.functions.values import quoted
 from barloom.operators.dedupe import union_all
@@ -53,27 +53,33 @@ def add_features(
     the new ones, with their outputs. The result then equals that of a run over the whole history.
     """
     _validate(bars, features)
-    windowed, stateful = _by_method(features)
+    windowed, framed, stateful = _by_method(features)
 
     series = with_time_slice(bars, slice_span(step))
     if stored is not None:
         inputs = bars.select("symbol", "ts", *_inputs(features)).schema
         earlier = conform(stored, _with_outputs(inputs, stateful))
         series = union_all([series, earlier.withColumn(SLICE, F.lit(_STORED_SLICE))])
-    if windowed:
-        series = _run_windowed(series, windowed)
+    if windowed or framed:
+        series = with_lookback(series, ["symbol"], lookback_of([*windowed, *framed]))
+        series = _run_windowed(series, windowed) if windowed else series
+        series = _run_framed(series, framed) if framed else series
+        series = series.where(~F.col(BORROWED)).drop(BORROWED)
     if stateful:
         series = _run_stateful(series, stateful)
     new_bars = series.where(f"{SLICE} != {_STORED_SLICE}") if stored is not None else series
     return new_bars.selectExpr(*map(quoted, [*bars.columns, *_outputs(features)]))
 
 
-def _by_method(features: Sequence[Feature]) -> tuple[list[WindowFeature], list[StatefulFeature]]:
-    """A feature of both kinds stays in the JVM, unless its bars go to Python anyway."""
-    if all(isinstance(feature, WindowFeature) for feature in features):
-        return list(features), []
+def _by_method(
+    features: Sequence[Feature],
+) -> tuple[list[WindowFeature], list[FrameFeature], list[StatefulFeature]]:
+    """Each feature runs in its cheapest way, unless states must be chained for another anyway."""
+    in_python = [feature for feature in features if not isinstance(feature, WindowFeature)]
+    if all(isinstance(feature, FrameFeature) for feature in in_python):
+        return [feature for feature in features if feature not in in_python], in_python, []
     stateful = [feature for feature in features if isinstance(feature, StatefulFeature)]
-    return [feature for feature in features if feature not in stateful], stateful
+    return [feature for feature in features if feature not in stateful], [], stateful
 
 
 def _inputs(features: Iterable[Feature]) -> list[str]:
@@ -106,18 +112,28 @@ def _run_windowed(series: DataFrame, features: Sequence[WindowFeature]) -> DataF
         for feature in features
         for name, expression in zip(feature.outputs, feature.columns(window), strict=True)
     }
-    return (
-        with_lookback(series, ["symbol"], lookback_of(features))
-        .withColumns(columns)
-        .where(~F.col(BORROWED))
-        .drop(BORROWED)
-    )
+    return series.withColumns(columns)
 
 
 def _arrays(table: pa.Table, names: Iterable[str]) -> Bars:
     return {name: table[name].cast(pa.float64(), safe=False).to_numpy() for name in names}
 
 
+def _run_framed(series: DataFrame, features: Sequence[FrameFeature]) -> DataFrame:
+    """Run every slice from nothing: the bars that it has borrowed fill its first frames."""
+    inputs = _inputs(features)
+
+    def run(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("ts")
+        bars, nothing = _arrays(rows, inputs), dict.fromkeys(inputs, np.empty(0))
+        for feature in features:
+            (values,) = feature.run(feature.start(nothing), bars)
+            rows = rows.append_column(feature.output, pa.array(values))
+        return rows
+
+    return series.groupBy("symbol", SLICE).applyInArrow(run, _with_outputs(series.schema, features))
+
+
 def _starting_states(series: DataFrame, features: Sequence[StatefulFeature]) -> DataFrame:
     """One row per slice with the pickled states of all features before its first bar."""
     inputs = _inputs(features)

@@ -14,7 +14,6 @@ from barloom.functions.time import DAY
 from barloom.functions.values import nan_to_null
 from barloom.operators.asof import asof_join
 from barloom.operators.slices import slice_span
-from barloom.session import broadcast_if_small, materialise
 
 # A seasonal stress nearer to zero than this is floating-point noise from averaging equal sums.
 STRESS_NOISE = 1e-9
@@ -35,13 +34,15 @@ def rain_stress(weather: DataFrame) -> DataFrame:
 
     Days without a complete sum, and states where it never rains, have no rows.
     """
-    sums = materialise(_rain_sums(weather, 30).where(F.col("precip_30d").isNotNull()))
+    # This window holds one row per day, so a century of a state is 36,525 rows.
+    same_state = Window.partitionBy("state_code")
     baseline = F.col("baseline")
-    baselines = (
-        sums.groupBy("state_code").agg(F.avg("precip_30d").alias("baseline")).where(baseline != 0)
-    )
-    return sums.join(broadcast_if_small(baselines), "state_code").withColumn(
-        "stress", (baseline - F.col("precip_30d")) / baseline
+    return (
+        _rain_sums(weather, 30)
+        .dropna(subset=["state_code", "precip_30d"])
+        .withColumn("baseline", F.avg("precip_30d").over(same_state))
+        .where(baseline != 0)
+        .withColumn("stress", (baseline - F.col("precip_30d")) / baseline)
     )
 
 

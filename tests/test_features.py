@@ -65,6 +65,18 @@ def test_window_functions_give_the_same_averages_as_numpy(spark, step):
     assert_rows(add_features(bars, FEATURES[:2], step=step), [row[:5] for row in EXPECTED])
 
 
+@pytest.mark.parametrize("step", [timedelta(milliseconds=30), timedelta(9)])
+def test_fixed_windows_need_only_the_bars_before_each_slice(spark, step):
+    fixed, cut = [FEATURES[1], *FEATURES[3:5]], SERIES[1][110][1]
+    expected = [(*row[:3], row[4], *row[6:8]) for row in EXPECTED]
+    bars = frame(spark, CLOSES, ROWS).repartition(5)
+    assert_rows(add_features(bars, fixed, step=step), expected)
+
+    stored = latest_per_key(bars.where(F.col("ts") < cut), ["symbol"], lookback_of(fixed))
+    continued = add_features(bars.where(F.col("ts") >= cut), fixed, step=step, stored=stored)
+    assert_rows(continued, [row for row in expected if row[1] >= cut])
+
+
 class Change(WindowFeature):
     inputs, outputs, lookback = ("close",), ("change",), 1
 

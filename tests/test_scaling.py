@@ -5,9 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from barloom.features import Ema, Sma, add_features
+from barloom.features import Ema, Entropy, Skewness, Sma, add_features
+from barloom.features.stress import rain_stress
 from barloom.functions.time import MINUTE
 from barloom.operators.arrivals import advancing
+from barloom.operators.asof import asof_join
 from barloom.operators.slices import number_rows, slice_span
 from barloom.queries import explore, features, feeds, prices, vegetation
 from barloom.sources.landing import Landing
@@ -15,6 +17,7 @@ from barloom.storage import TableSpec
 from barloom.storage.layout import BY_YEAR
 from barloom.streaming.jobs import pushed_candles
 from barloom.streaming.marks import with_marks
+from tests.costs import cost_of
 
 
 def plan_of(result, capsys) -> str:
@@ -36,16 +39,24 @@ def one_long_series(spark):
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+def matched_within_one_second(rows):
+    crowded = rows.withColumn("ts", F.timestamp_micros("payload_id"))
+    earlier = crowded.selectExpr("symbol", "ts AS known_at", "close AS known")
+    return asof_join(crowded, earlier, by=["symbol"], right_time="known_at", span=None)
+
+
 @pytest.mark.parametrize(
     "operator",
     [
         lambda rows: add_features(rows, [Sma("close", 20)]),
         lambda rows: add_features(rows, [Ema("close", 20)]),
+        lambda rows: add_features(rows, [Entropy("close", 20)]),
+        matched_within_one_second,
         lambda rows: number_rows(rows, ["symbol"], slice_span(MINUTE)),
         advancing,
         lambda rows: advancing(rows.withColumn("ingested_at", F.timestamp_seconds(F.lit(0)))),
     ],
-    ids=["window feature", "stateful feature", "row numbers", "arrival order", "replay"],
+    ids=["window", "state", "frames", "crowded as-of", "row numbers", "arrival order", "replay"],
 )
 def test_one_symbol_is_spread_over_tasks(one_long_series, operator):
     result = operator(one_long_series)
@@ -111,6 +122,23 @@ def test_a_live_job_decodes_its_payloads_once(spark, lake, small_data_dir, capsy
     assert capsys.readouterr().out.count("Generate posexplode") == 1
 
 
+def test_features_of_a_fixed_window_take_one_python_pass(one_long_series, capsys):
+    measures = [Entropy("close", 50), Skewness("close", 50), Sma("close", 20)]
+    plan = plan_of(add_features(one_long_series, measures), capsys)
+    assert len(re.findall(r"\(\d+\) \w+InArrow", plan)) == 1
+
+
+def test_rain_stress_is_one_lazy_plan(spark, one_long_series):
+    with cost_of(spark) as cost:
+        rain_stress(one_long_series.withColumnRenamed("close", "precip"))
+    assert cost.jobs == 0
+
+
+def test_only_the_peak_dates_are_merged_a_second_time(spark, small_data_dir, capsys):
+    tree = plan_of(vegetation.peak_scene_map(spark, small_data_dir), capsys).partition("\n\n")[0]
+    assert tree.index("Aggregate") < tree.index("LeftSemi")
+
+
 def test_both_passes_of_a_stateful_feature_share_one_shuffle(one_long_series, capsys):
     first_bars = one_long_series.where("payload_id < 9")
     result = add_features(first_bars, [Ema("close", 2), Sma("close", 2)])
