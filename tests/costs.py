@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -15,6 +16,18 @@ class Cost:
     records_read: int = 0
 
 
+def _records_by_stage(spark: SparkSession, job: int) -> dict[int, int]:
+    """A long session forgets skipped stages at once; every stage that ran must still be known."""
+    store, records = spark.sparkContext._jsc.sc().statusStore(), {}
+    for stage in spark.sparkContext.statusTracker().getJobInfo(job).stageIds:
+        with suppress(Py4JJavaError):
+            attempt = store.lastStageAttempt(stage)
+            if attempt.status().name() != "SKIPPED":
+                records[stage] = attempt.inputRecords()
+    assert len(records) >= store.job(job).numCompletedStages()
+    return records
+
+
 @contextmanager
 def cost_of(spark: SparkSession) -> Iterator[Cost]:
     context = spark.sparkContext._jsc.sc()
@@ -23,7 +36,6 @@ def cost_of(spark: SparkSession) -> Iterator[Cost]:
     yield cost
     context.listenerBus().waitUntilEmpty()
     jobs = range(first_job, scheduler.numTotalJobs())
-    tracker, store = spark.sparkContext.statusTracker(), context.statusStore()
-    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    records = {stage: n for job in jobs for stage, n in _records_by_stage(spark, job).items()}
     cost.jobs = len(jobs)
-    cost.records_read = sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+    cost.records_read = sum(records.values())
