@@ -11,7 +11,8 @@
 
 Seeds and groups only save work; no link depends on them. Every known component has a *rank*, higher
 for larger ones, and a set only looks for links to higher ranks. The members of a large component of
-near copies therefore open no group at all.
+near copies therefore open no group at all. To count links, the seeding is left out and every set is
+given a rank of its own, so that each link is found exactly once.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from typing import TypeVar
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from barloom.llm import arrays
@@ -256,23 +257,9 @@ def _spanning(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         of_rows = lowered[lowered]
 
 
-def _open_groups(contenders: DataFrame, opened: DataFrame, similarity: Similarity) -> DataFrame:
-    """Compare each group's members with the sets that opened it, a block of each at a time.
-
-    Returns pairs of components that connect what the links connect, at most one per set and block.
-    """
-
-    def compare(cell: pa.Table) -> pa.Table:
-        asking, members = cell.filter(cell["asks"]), cell.filter(pc.invert(cell["asks"]))
-        if not len(asking) or not len(members):
-            return pa.table({"first": cell["component"][:0], "second": cell["component"][:0]})
-        sets = (TokenSets(*arrays.unlist(side["tokens"])) for side in (asking, members))
-        sizes = asking["size"].to_numpy()[:, None], members["size"].to_numpy()
-        firsts = np.concatenate(_spanning(similarity.links(overlaps(*sets), *sizes)))
-        components = np.concatenate([side["component"].to_numpy() for side in (asking, members)])
-        joined = np.flatnonzero((firsts < len(asking)) & (firsts != np.arange(len(firsts))))
-        return pa.table({"first": components[firsts[joined]], "second": components[joined]})
-
+def _open_groups(contenders: DataFrame, similarity: Similarity) -> GroupedData:
+    """Cells in which a block of a group's members meets a block of the sets that opened it."""
+    opened = settle(_qualifying_groups(contenders, similarity))
     asking = contenders.drop("group").join(opened, "node").withColumn("asks", F.lit(True))
     groups = for_hot_keys(opened.select("group").distinct())
     members = contenders.join(groups, "group", "semi").withColumn("asks", F.lit(False))
@@ -296,17 +283,58 @@ def _open_groups(contenders: DataFrame, opened: DataFrame, similarity: Similarit
         .withColumn("row", blocks(asks, "rows"))
         .withColumn("column", blocks(~asks, "columns"))
         .groupBy("group", "row", "column")
-        .applyInArrow(compare, "first long, second long")
     )
 
 
+def _sides(cell: pa.Table) -> tuple[pa.Table, pa.Table]:
+    return cell.filter(cell["asks"]), cell.filter(pc.invert(cell["asks"]))
+
+
+def _link_matrix(asking: pa.Table, members: pa.Table, similarity: Similarity) -> np.ndarray:
+    sets = (TokenSets(*arrays.unlist(side["tokens"])) for side in (asking, members))
+    sizes = asking["size"].to_numpy()[:, None], members["size"].to_numpy()
+    return similarity.links(overlaps(*sets), *sizes)
+
+
+def _connections(cells: GroupedData, similarity: Similarity) -> DataFrame:
+    """Pairs of components that connect what the links connect, at most one per set and cell."""
+
+    def connect(cell: pa.Table) -> pa.Table:
+        asking, members = _sides(cell)
+        if not len(asking) or not len(members):
+            return pa.table({"first": cell["component"][:0], "second": cell["component"][:0]})
+        firsts = np.concatenate(_spanning(_link_matrix(asking, members, similarity)))
+        components = np.concatenate([side["component"].to_numpy() for side in (asking, members)])
+        joined = np.flatnonzero((firsts < len(asking)) & (firsts != np.arange(len(firsts))))
+        return pa.table({"first": components[firsts[joined]], "second": components[joined]})
+
+    return cells.applyInArrow(connect, "first long, second long")
+
+
+def _partners(cells: GroupedData, similarity: Similarity) -> DataFrame:
+    """Per ``node``, the ``copies`` of all other texts that it links to. No pair leaves its cell."""
+
+    def count(cell: pa.Table) -> pa.Table:
+        asking, members = _sides(cell)
+        if not len(asking) or not len(members):
+            return pa.table({"node": cell["node"][:0], "partners": cell["copies"][:0]})
+        upward = asking["rank"].to_numpy()[:, None] < members["rank"].to_numpy()
+        linked = _link_matrix(asking, members, similarity) & upward
+        totals = [linked @ members["copies"].to_numpy(), asking["copies"].to_numpy() @ linked]
+        nodes = [side["node"].to_numpy() for side in (asking, members)]
+        return pa.table({"node": np.concatenate(nodes), "partners": np.concatenate(totals)})
+
+    by_cell = cells.applyInArrow(count, "node long, partners long")
+    return by_cell.groupBy("node").agg(F.sum("partners").alias("partners"))
+
+
 def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Per distinct text: its ``size``, its ``first_id``, and the ``head`` of its component."""
     sets = _token_sets(docs, similarity)
     alive = sets.where(F.size("tokens") > 0)
     placed = _seed_components(alive, similarity)
-    contenders = _contenders(alive, placed, similarity)
-    links = _open_groups(contenders, settle(_qualifying_groups(contenders, similarity)), similarity)
+    cells = _open_groups(_contenders(alive, placed, similarity), similarity)
+    links = _connections(cells, similarity)
     known = placed.select("node", "component")
     roots = _rooted(known, connected_components(links), "component", "root")
 
@@ -334,6 +362,28 @@ def link_similar(docs: DataFrame, similarity: Similarity = Similarity()) -> Data
     return carried.restore(rows, n_shingles=F.col("size"), component_id=component)
 
 
+def count_links(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """Add ``n_links``: the number of other rows that a row links to, its own copies included.
+
+    Ids play no part, so a repeated row links to its twin. A null text, or one without words, has no
+    links. Copies cost nothing, but every link between different texts is measured: unlike that of
+    ``link_similar``, the work grows with the square of a cluster of near copies, in bounded blocks.
+    """
+    carried = Carried(docs)
+    rows = carried.beside(digest=digest_of(text_of()))
+    copies = settle(rows.groupBy("digest").agg(F.count("*").alias("copies")))
+    sets = _token_sets(docs, similarity)
+    texts = sets.select("node", "digest", "size").join(copies, "digest")
+    placed = texts.select("node", "size", "copies", F.col("node").alias("rank"))
+    contenders = _contenders(sets.where(F.size("tokens") > 0), placed, similarity)
+    partners = _partners(_open_groups(contenders, similarity), similarity)
+
+    others = F.col("copies") - 1 + F.coalesce("partners", F.lit(0))
+    n_links = F.when(F.col("size") > 0, others).otherwise(0).alias("n_links")
+    counts = settle(texts.join(partners, "node", "left").select("digest", n_links))
+    return carried.restore(rows.join(counts.hint("shuffle_hash"), "digest"), "n_links")
+
+
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep one row of each component of ``link_similar``, that with the smallest id, unchanged.
 

@@ -16,15 +16,20 @@ def shingles(text, size):
     return {tuple(words[at : at + size]) for at in range(max(len(words) - size + 1, bool(words)))}
 
 
+def all_links(sets, similarity):
+    for a, b in combinations(range(len(sets)), 2):
+        common = len(sets[a] & sets[b])
+        if common and 100 * common >= similarity.percent * (len(sets[a]) + len(sets[b]) - common):
+            yield a, b
+
+
 def all_pairs_components(rows, similarity):
     sets = [shingles(row[1], similarity.shingle_words) for row in rows]
     members = [{n} for n in range(len(rows))]
-    for a, b in combinations(range(len(rows)), 2):
-        common = len(sets[a] & sets[b])
-        if common and 100 * common >= similarity.percent * (len(sets[a]) + len(sets[b]) - common):
-            joined = members[a] | members[b]
-            for n in joined:
-                members[n] = joined
+    for a, b in all_links(sets, similarity):
+        joined = members[a] | members[b]
+        for n in joined:
+            members[n] = joined
     ids = [min({rows[n][0] for n in own} - {None}, default=None) for own in members]
     return Counter(zip((row[0] for row in rows), map(len, sets), ids, strict=True))
 
@@ -59,6 +64,23 @@ def test_no_link_depends_on_the_min_hashes(spark, percent):
     assert 20 < len(set(found.values())) < 390
 
 
+@pytest.mark.parametrize("similarity", [Similarity(block_tokens=8000), Similarity(1, 45)])
+def test_every_link_is_counted_once(spark, similarity):
+    chance, vocabulary = random.Random(0), [f"w{n}" for n in range(18)]
+    texts = [corpus.edited(corpus.prose("loose", 150), n, n % 5) for n in range(120)]
+    texts += [" ".join(chance.sample(vocabulary, chance.randint(1, 12))) for _ in range(150)]
+    rows = [*enumerate([*texts, *texts[::7], texts[1].swapcase()]), *corpus.odd_rows()]
+    sets = [shingles(row[1], similarity.shingle_words) for row in rows]
+    links = Counter(end for link in all_links(sets, similarity) for end in link)
+    assert len(set(links.values())) > 5
+
+    docs = corpus.with_clashing_columns(corpus.documents(spark, rows))
+    found = corpus.records(jaccard.count_links(docs, similarity))
+    expected = Counter((row[0], links[n]) for n, row in enumerate(rows))
+    assert Counter((row["doc_id"], row["n_links"]) for row in found) == expected
+    corpus.assert_clashing_columns_kept(found)
+
+
 def test_one_row_of_each_component_stays(spark):
     text = corpus.prose(1, 200)
     rows = [(5, text), (3, corpus.edited(text, 1, 1)), (3, corpus.edited(text, 2, 1)), (None, text)]
@@ -71,8 +93,9 @@ def test_one_row_of_each_component_stays(spark):
     corpus.assert_clashing_columns_kept(found)
 
 
-def test_no_documents(spark):
-    assert jaccard.link_similar(corpus.documents(spark, [])).collect() == []
+@pytest.mark.parametrize("operator", [jaccard.link_similar, jaccard.count_links])
+def test_no_documents(spark, operator):
+    assert operator(corpus.documents(spark, [])).collect() == []
 
 
 def test_a_long_shuffled_chain_is_one_component(spark):
