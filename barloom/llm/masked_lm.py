@@ -6,8 +6,11 @@ log-probabilities is the document's pseudo-log-likelihood. The prediction is fac
 
 Counts and training cover every word of every document. Training is local gradient descent with
 averaging: documents are dealt into shards, the shards of one step each train a copy of the network
-in a task, and Spark averages the copies. Only the vocabulary and the parameters, whose sizes are
-settings, are ever collected. Shards depend on the rows alone, so reruns give the same model.
+in a task, and Spark averages the copies. Shards depend on the rows alone, so reruns give the same
+model.
+
+Every word keeps its own count. Tasks carry the frequent words with them; all others stay in a Spark
+table, which is joined to the documents that use them.
 """
 
 from __future__ import annotations
@@ -21,28 +24,32 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.llm import arrays
-from barloom.llm.columns import text_of
-from barloom.llm.execution import releasing_shuffles, settle_measured, with_fields
+from barloom.llm.columns import digest_of, text_of
+from barloom.llm.execution import Carried, releasing_shuffles, settle
 from barloom.llm.window_network import WindowNetwork
+from barloom.llm.word_order import WordOrder
 
 # The input that stands before and after a text.
 _EDGE = 0
 # Changes are summed as whole multiples of this, so that the order of summing does not matter.
 _QUANTUM = 2.0**-24
-# Words whose counts differ by about 1% enter the vocabulary together or not at all.
+# Words whose counts differ by about 1% are carried by the tasks together or not at all.
 _LEVELS_PER_LOG = 100
+# Spark's increasing ids hold the row in these low bits, and the partition above them.
+_ROW_BITS = 33
 
 
 @dataclass(frozen=True)
 class Training:
     """The size of the model, and how the corpus is passed through it.
 
-    Up to ``vocabulary`` frequent words are known; the others share their mass equally. An epoch has
-    ``steps`` averaging steps, each over its own part of the corpus, in shards of ``shard_words``.
+    Tasks carry up to ``vocabulary`` frequent words; the others are looked up by a join. An epoch
+    has ``steps`` averaging steps, each over its own part of the corpus, in shards of
+    ``shard_words``.
     """
 
     network: WindowNetwork = WindowNetwork()
@@ -55,32 +62,43 @@ class Training:
 
 
 class Vocabulary(NamedTuple):
-    """By ascending hash, each word's input, class and log-probability within that class.
+    """By ascending hash, each frequent word's input, rank, class and log-share of that class.
 
-    ``classes`` and ``within`` end with one more entry, for any other word.
+    ``ranks``, ``classes`` and ``within`` end with one more entry, for a word that was never seen.
     """
 
     hashes: np.ndarray
     inputs: np.ndarray
+    ranks: np.ndarray
     classes: np.ndarray
     within: np.ndarray
 
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """All that scoring needs."""
+    """All that scoring needs; ``rare`` has ``word`` and ``rank`` of all beyond the vocabulary."""
 
     vocabulary: Vocabulary
+    order: WordOrder
     network: WindowNetwork
     parameters: np.ndarray
+    rare: DataFrame | None
+
+    def for_tasks(self) -> MaskedModel:
+        """The model without its table, which cannot be sent to a task."""
+        return replace(self, rare=None)
 
 
 class _Examples(NamedTuple):
-    """Texts as one sequence of inputs with edges between them, and the words to predict in it."""
+    """Texts as one sequence of inputs with edges between them, and the words to predict in it.
+
+    The word at each place is given as an entry of ``ranks``, which holds each distinct word once.
+    """
 
     sequence: np.ndarray
     places: np.ndarray
     entries: np.ndarray
+    ranks: np.ndarray
     offsets: np.ndarray
 
 
@@ -103,61 +121,102 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _classes_of(counts: np.ndarray, shapes: np.ndarray, classes: int) -> np.ndarray:
-    """Classes of about equal mass, of words that are alike in shape and frequency."""
-    order = np.argsort(shapes, kind="stable")
-    ordered = counts[order]
-    bands = (ordered.cumsum() - ordered) * (classes - 3) // ordered.sum() + shapes[order]
-    found = np.empty(len(counts), np.int32)
-    found[order] = np.unique(bands, return_inverse=True)[1]
-    return found
+def _ranked(counted: DataFrame) -> DataFrame:
+    """Add each word's ``rank`` by falling shape and count, without ordering them in one task."""
+    ordered = counted.orderBy(F.desc("shape"), F.desc("count"), "word")
+    ordered = settle(ordered.withColumn("id", F.monotonically_increasing_id()))
+    part = F.shiftright("id", _ROW_BITS).cast("int")
+    sizes = dict(ordered.groupBy(part).count().collect())
+    starts = arrays.offsets_of([sizes.get(n, 0) for n in range(max(sizes, default=0) + 1)])
+    rank = F.lit(starts)[part] + F.col("id") % (1 << _ROW_BITS)
+    return ordered.select("word", "shape", "count", rank.alias("rank"))
 
 
-def _most_frequent(counted: DataFrame, most: int) -> DataFrame:
-    """The words above the lowest level of frequency that leaves no more than ``most``.
+def _is_frequent(counted: DataFrame, most: int) -> Column:
+    """Whether a word is above the lowest level of frequency that leaves no more than ``most``.
 
     A top-k would send that many words from every partition to a single task.
     """
     level = F.floor(_LEVELS_PER_LOG * F.log("count"))
     sizes = sorted(counted.groupBy(level).count().collect(), reverse=True)
     fitting = np.count_nonzero(np.cumsum([size for _, size in sizes]) <= most)
-    return counted.where(level >= sizes[fitting - 1][0]) if fitting else counted.limit(0)
+    return level >= sizes[fitting - 1][0] if fitting else F.lit(False)
 
 
 def _untrained(texts: DataFrame, training: Training) -> tuple[MaskedModel, int]:
     """The model that predicts every word by its frequency, and the number of words counted."""
-    counted, total = settle_measured(
+    counted = (
         texts.mapInArrow(_count_words, "word long, shape long, count long")
         .groupBy("word", "shape")
-        .agg(F.sum("count").alias("count")),
-        words="coalesce(sum(count), 0)",
-        kinds="count(*)",
+        .agg(F.sum("count").alias("count"))
+    )
+    ranked, network = _ranked(counted), training.network
+    runs = ranked.groupBy("shape", "count").agg(F.count("*").alias("kinds")).toArrow()
+    runs = runs.sort_by([("shape", "descending"), ("count", "descending")])
+    shapes, counts, kinds = (column.to_numpy() for column in runs.columns)
+    # A word that was never seen comes last, and counts as seen once.
+    order = WordOrder.of(
+        np.append(shapes, 0), np.append(counts, 1), np.append(kinds, 1), network.classes
     )
-    top = _most_frequent(counted, training.vocabulary).toArrow()
-    top = top.sort_by([("count", "descending"), ("word", "ascending")])
-    hashes, shapes, counts = (top[name].to_numpy() for name in ("word", "shape", "count"))
-    # The other words, and one that was never seen, count as a last entry.
-    counts = np.append(counts, total["words"] - counts.sum() + 1)
-    network = training.network
-    classes = _classes_of(counts, np.append(shapes, 0), network.classes)
-    masses = np.bincount(classes, counts, network.classes)
-    within = np.log(counts / masses[classes])
-    within[-1] -= math.log(total["kinds"] - len(hashes) + 1)
-
-    order = np.argsort(hashes)
-    with_other = np.append(order, len(order))
-    vocabulary = Vocabulary(
-        hashes[order], (order + 1).astype(np.int32), classes[with_other], within[with_other]
+
+    frequent = _is_frequent(ranked, training.vocabulary)
+    top = ranked.where(frequent).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
+    hashes = top["word"].to_numpy()
+    by_hash = np.argsort(hashes)
+    ranks = np.append(top["rank"].to_numpy()[by_hash], order.last)
+    inputs, classes = (by_hash + 1).astype(np.int32), order.classes(ranks).astype(np.int32)
+    vocabulary = Vocabulary(hashes[by_hash], inputs, ranks, classes, order.within(ranks))
+
+    masses = order.class_masses()
+    shares = np.pad(masses / masses.sum(), (0, network.classes - len(masses)))
+    rare = ranked.where(~frequent).select("word", "rank")
+    model = MaskedModel(vocabulary, order, network, network.initial(shares, training.seed), rare)
+    return model, int(counts @ kinds)
+
+
+def _keyed_text(*identity: str) -> dict[str, Column]:
+    """The ``text``, and a ``key`` that stands for it together with these columns."""
+    text = F.make_valid_utf8(text_of())
+    named = F.concat_ws(" ", *(F.xxhash64(name).cast("string") for name in identity), text)
+    return {"key": digest_of(named), "text": text}
+
+
+def _rare_words(texts: DataFrame, model: MaskedModel) -> DataFrame:
+    """Per ``key``, as ``rare``: hash and rank in turn of the text's words beyond the vocabulary."""
+    frequent = model.vocabulary.hashes
+
+    def beyond(texts: pa.Array) -> pa.Array:
+        words = arrays.split_words(texts)
+        hashes = arrays.hash_strings(words.spellings).view(np.int64)
+        absent = (arrays.places_in(frequent, hashes) == len(frequent))[words.ids]
+        pairs = np.unique((words.owners[absent] << 32) | words.ids[absent])
+        offsets = np.searchsorted(pairs >> 32, np.arange(len(texts) + 1))
+        return arrays.lists(hashes[pairs & 0xFFFFFFFF], offsets)
+
+    return settle(
+        texts.select("key", arrays.text_udf(beyond, "array<long>", F.col("text")).alias("words"))
+        .dropDuplicates(["key"])
+        .select("key", F.explode("words").alias("word"))
+        .join(model.rare, "word")
+        .repartition("key")
+        .groupBy("key")
+        .agg(F.flatten(F.collect_list(F.array("word", "rank"))).alias("rare"))
     )
-    parameters = network.initial(masses / masses.sum(), training.seed)
-    return MaskedModel(vocabulary, network, parameters), total["words"]
 
 
-def _examples(texts: pa.Array, model: MaskedModel) -> _Examples:
+def _ranks(hashes: np.ndarray, rare: pa.Array, unseen: int) -> np.ndarray:
+    """The ranks that these lists of ``_rare_words`` give to the hashes."""
+    pairs = arrays.unlist(rare)[0].reshape(-1, 2)
+    known, firsts = np.unique(pairs[:, 0], return_index=True)
+    return np.append(pairs[firsts, 1], unseen)[arrays.places_in(known, hashes)]
+
+
+def _examples(texts: pa.Array, rare: pa.Array, model: MaskedModel) -> _Examples:
     words, network = arrays.split_words(texts), model.network
-    entries = arrays.places_in(
-        model.vocabulary.hashes, arrays.hash_strings(words.spellings).view(np.int64)
-    )
+    hashes = arrays.hash_strings(words.spellings).view(np.int64)
+    entries = arrays.places_in(model.vocabulary.hashes, hashes)
+    ranks, absent = model.vocabulary.ranks[entries], entries == len(model.vocabulary.hashes)
+    ranks[absent] = _ranks(hashes[absent], rare, model.order.last)
     # Frequent words have inputs of their own; the others share by their first and last two bytes.
     own = network.inputs // 2
     data, offsets = arrays.flat(words.spellings)
@@ -172,18 +231,18 @@ def _examples(texts: pa.Array, model: MaskedModel) -> _Examples:
     places = np.arange(len(words.ids)) + network.reach * (words.owners + 1)
     sequence = np.full(len(words.ids) + network.reach * (len(texts) + 1), _EDGE)
     sequence[places] = inputs[words.ids]
-    return _Examples(sequence, places, entries[words.ids], words.offsets)
+    return _Examples(sequence, places, words.ids, ranks, words.offsets)
 
 
 def _train_shard(
-    model: MaskedModel, chunks: Iterator[pa.Array], rate: float, seed: list[int]
+    model: MaskedModel, chunks: Iterator[list[pa.Array]], rate: float, seed: list[int]
 ) -> tuple[np.ndarray, int]:
     """How one pass over a shard changes the parameters, and the number of its words."""
     parameters, chance, seen = model.parameters.copy(), np.random.default_rng(seed), 0
-    for texts in chunks:
-        sequence, places, entries, _ = _examples(texts, model)
+    for texts, rare in chunks:
+        sequence, places, entries, ranks, _ = _examples(texts, rare, model)
         order = chance.permutation(len(places))
-        classes = model.vocabulary.classes[entries[order]]
+        classes = model.order.classes(ranks)[entries[order]]
         model.network.learn(parameters, sequence, places[order], classes, rate)
         seen += len(places)
     if not np.isfinite(parameters).all():
@@ -191,29 +250,30 @@ def _train_shard(
     return parameters - model.parameters, seen
 
 
-def _chunks(texts: Iterator[str]) -> Iterator[pa.Array]:
-    """Runs of texts whose bounds depend on the texts alone, not on how Spark batched them."""
+def _chunks(rows: Iterator[dict]) -> Iterator[list[pa.Array]]:
+    """Runs of texts and their rare words, cut by the texts alone and not as Spark batched them."""
+    schema = pa.schema({"text": pa.string(), "rare": pa.list_(pa.int64())})
     pending, size = [], 0
-    for text in texts:
-        pending.append(text)
-        size += len(text) + 1
+    for row in rows:
+        pending.append(row)
+        size += len(row["text"]) + 1
         if size >= arrays.CHUNK_BYTES:
-            yield pa.array(pending, pa.string())
+            yield pa.RecordBatch.from_pylist(pending, schema).columns
             pending, size = [], 0
-    yield pa.array(pending, pa.string())
+    yield pa.RecordBatch.from_pylist(pending, schema).columns
 
 
 def _averaged(
     shards: DataFrame, model: MaskedModel, rate: float, seed: list[int], words: int
 ) -> MaskedModel:
     """The model after its copies have each passed one of the shards of about ``words`` words."""
+    sent = model.for_tasks()
 
     def train_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())
-        total = np.zeros(len(model.parameters) + 1, np.int64)
+        total = np.zeros(len(sent.parameters) + 1, np.int64)
         for shard, own in groupby(rows, lambda row: row["shard"]):
-            chunks = _chunks(row["text"] for row in own)
-            change, seen = _train_shard(model, chunks, rate, [*seed, shard])
+            change, seen = _train_shard(sent, _chunks(own), rate, [*seed, shard])
             total += np.rint(np.append(change, 1.0) * (seen / words / _QUANTUM)).astype(np.int64)
         cells = np.flatnonzero(total)
         yield pa.record_batch({"cell": cells, "change": total[cells]})
@@ -226,21 +286,21 @@ def _averaged(
     return replace(model, parameters=model.parameters + average.astype(np.float32))
 
 
-def train(docs: DataFrame, training: Training = Training()) -> MaskedModel:
-    """Train on every word of ``text``; ``doc_id`` only helps to deal copies to different shards.
-
-    Words are runs of anything but ASCII white space. Repeated rows count as often as they occur. A
-    corpus without words gives a model to which every word is the same, certain, unknown one.
-    """
-    texts = docs.select("doc_id", F.make_valid_utf8(text_of()).alias("text"))
+def _trained(docs: DataFrame, training: Training) -> tuple[MaskedModel, DataFrame]:
+    """The model, and the ``_rare_words`` of the documents by id and text."""
+    texts = docs.withColumns(_keyed_text("doc_id")).select("key", "text")
     model, words = _untrained(texts.select("text"), training)
+    rare = _rare_words(texts, model)
     shards = math.ceil(words / training.steps / training.shard_words)
     all_steps = training.epochs * training.steps if words else 0
     for number in range(all_steps):
         epoch, step = divmod(number, training.steps)
+        draw = F.xxhash64(F.lit(training.seed), F.lit(epoch), "key")
+        due = F.pmod(draw, training.steps) == step
         dealt = (
-            texts.select(F.xxhash64(F.lit(training.seed), F.lit(epoch), "*").alias("draw"), "text")
-            .where(F.pmod("draw", training.steps) == step)
+            texts.where(due)
+            .join(rare.where(due), "key", "left")
+            .select(draw.alias("draw"), "text", "rare")
             .withColumn("shard", F.pmod(F.shiftright("draw", 32), shards).cast("int"))
             .repartitionById(shards, "shard")
             .sortWithinPartitions("shard", "draw")
@@ -248,26 +308,56 @@ def train(docs: DataFrame, training: Training = Training()) -> MaskedModel:
         rate = training.learning_rate * (1 - number / all_steps)
         per_shard = math.ceil(words / training.steps / shards)
         model = _averaged(dealt, model, rate, [training.seed, number], per_shard)
-    return model
+    return model, rare
 
 
-def score(docs: DataFrame, model: MaskedModel) -> DataFrame:
-    """Add ``n_words``, ``pseudo_log_likelihood`` in nats, and ``pseudo_perplexity`` per word.
-
-    The higher the perplexity, the less the text is like the corpus. A null text, or one without
-    words, has likelihood 0 and a null perplexity. Rows are scored one by one, without a shuffle.
-    """
+def _scored(docs: DataFrame, model: MaskedModel, rare: DataFrame, *identity: str) -> DataFrame:
+    sent = model.for_tasks()
 
-    def judge(texts: pa.Array) -> pa.Array:
-        sequence, places, entries, offsets = _examples(texts, model)
-        classes = model.vocabulary.classes[entries]
-        by_word = model.network.log_probabilities(model.parameters, sequence, places, classes)
-        totals = arrays.segment_sums(by_word + model.vocabulary.within[entries], offsets)
+    def judge(texts: pa.Array, rare: pa.Array) -> pa.Array:
+        sequence, places, entries, ranks, offsets = _examples(texts, rare, sent)
+        classes = sent.order.classes(ranks)[entries]
+        by_word = sent.network.log_probabilities(sent.parameters, sequence, places, classes)
+        totals = arrays.segment_sums(by_word + sent.order.within(ranks)[entries], offsets)
         counts = np.diff(offsets)
         perplexity = pa.array(np.exp(-totals / np.maximum(counts, 1)), mask=counts == 0)
         return arrays.structs(
             n_words=counts, pseudo_log_likelihood=totals, pseudo_perplexity=perplexity
         )
 
-    returns = "n_words long, pseudo_log_likelihood double, pseudo_perplexity double"
-    return with_fields(docs, arrays.text_udf(judge, returns, text_of()))
+    def judge_chunks(texts: pa.Array, rare: pa.Array) -> pa.Array:
+        parts = arrays.slices(pc.binary_length(texts).to_numpy(), arrays.CHUNK_BYTES)
+        return pa.concat_arrays([judge(texts[part], rare[part]) for part in parts])
+
+    fields = {"n_words": "long", "pseudo_log_likelihood": "double", "pseudo_perplexity": "double"}
+    returns = ", ".join(map(" ".join, fields.items()))
+    # Declared so only to keep Spark from scoring again below a filter on the result.
+    scores = F.arrow_udf(judge_chunks, returns).asNondeterministic()("text", "rare")
+    carried = Carried(docs)
+    rows = carried.beside(**_keyed_text(*identity)).join(rare, "key", "left")
+    return carried.restore(
+        rows.withColumn("scores", scores), **{name: F.col("scores")[name] for name in fields}
+    )
+
+
+def train(docs: DataFrame, training: Training = Training()) -> MaskedModel:
+    """Train on every word of ``text``; ``doc_id`` only helps to deal copies to different shards.
+
+    Words are runs of anything but ASCII white space. Repeated rows count as often as they occur. A
+    corpus without words gives a model to which every word is the same, certain, unknown one.
+    """
+    return _trained(docs, training)[0]
+
+
+def score(docs: DataFrame, model: MaskedModel) -> DataFrame:
+    """Add ``n_words``, ``pseudo_log_likelihood`` in nats, and ``pseudo_perplexity`` per word.
+
+    The higher the perplexity, the less the text is like the corpus. A null text, or one without
+    words, has likelihood 0 and a null perplexity. Repeated rows repeat.
+    """
+    return _scored(docs, model, _rare_words(docs.withColumns(_keyed_text()), model))
+
+
+def train_and_score(docs: DataFrame, training: Training = Training()) -> DataFrame:
+    """``score(docs, train(docs))``, looking the rare words up once for both."""
+    return _scored(docs, *_trained(docs, training), "doc_id")

@@ -148,5 +148,5 @@ def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 def pseudo_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's score under a masked language model that is trained on them all."""
     docs = read_table(spark, sf_dir, "documents")
-    scored = masked_lm.score(docs, masked_lm.train(docs))
+    scored = masked_lm.train_and_score(docs)
     return scored.select("doc_id", "n_words", "pseudo_log_likelihood", "pseudo_perplexity")

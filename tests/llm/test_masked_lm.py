@@ -90,6 +90,29 @@ def test_odd_rows_are_trained_on_and_scored(spark):
     corpus.assert_clashing_columns_kept(found)
 
 
+def test_words_beyond_the_vocabulary_keep_their_own_counts(spark):
+    docs = corpus.documents(spark, [(n, f"w{n} " * n) for n in range(1, 41)])
+    by_counts = masked_lm.train(docs, replace(TRAINING, vocabulary=5, epochs=0))
+    asked = corpus.documents(spark, [(n, f"w{n}") for n in range(41)])
+    found = masked_lm.score(asked, by_counts).sort("doc_id").collect()
+    counts = np.array([1, *range(1, 41)])
+    expected = np.log(counts / counts.sum())
+    assert [row.pseudo_log_likelihood for row in found] == pytest.approx(expected, abs=1e-5)
+
+
+def test_scores_are_the_same_whether_words_are_carried_or_joined(spark):
+    rows = [(n, corpus.prose(n % 50, 200)) for n in range(60)]
+    docs = corpus.documents(spark, [*rows, rows[0], (None, rows[1][1]), (99, None)])
+    training = replace(TRAINING, network=WindowNetwork(inputs=16))
+    carried = masked_lm.score(docs, masked_lm.train(docs, training))
+    joined = masked_lm.train_and_score(docs, replace(training, vocabulary=30))
+    expected, found = (
+        [row.pseudo_log_likelihood for row in scored.sort("doc_id").collect()]
+        for scored in (carried, joined)
+    )
+    assert found == pytest.approx(expected)
+
+
 def test_no_documents(spark):
     nothing = corpus.documents(spark, [])
     untaught = masked_lm.train(nothing)
