@@ -2,7 +2,8 @@
 
 Every word is masked in turn and predicted from the words on both sides of it; the sum of those
 log-probabilities is the document's pseudo-log-likelihood. The prediction is factored: a
-``WindowNetwork`` gives the word's class, and the corpus counts give the word within its class.
+``WindowNetwork`` gives the word's class and then, fork by fork, the word within that class. Both
+start from the corpus counts and learn from the context.
 
 Counts and training cover every word of every document. Training is local gradient descent with
 averaging: documents are dealt into shards, the shards of one step each train a copy of the network
@@ -37,6 +38,8 @@ from barloom.llm.word_order import WordOrder
 _EDGE = 0
 # Changes are summed as whole multiples of this, so that the order of summing does not matter.
 _QUANTUM = 2.0**-24
+# They are shuffled in this many pieces, each of which is summed by one task.
+_PIECES = 256
 # Words whose counts differ by about 1% are carried by the tasks together or not at all.
 _LEVELS_PER_LOG = 100
 # Spark's increasing ids hold the row in these low bits, and the partition above them.
@@ -62,16 +65,14 @@ class Training:
 
 
 class Vocabulary(NamedTuple):
-    """By ascending hash, each frequent word's input, rank, class and log-share of that class.
+    """By ascending hash, each frequent word's input and its rank in the ``WordOrder``.
 
-    ``ranks``, ``classes`` and ``within`` end with one more entry, for a word that was never seen.
+    ``ranks`` ends with one more entry, for a word that was never seen.
     """
 
     hashes: np.ndarray
     inputs: np.ndarray
     ranks: np.ndarray
-    classes: np.ndarray
-    within: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -164,8 +165,7 @@ def _untrained(texts: DataFrame, training: Training) -> tuple[MaskedModel, int]:
     hashes = top["word"].to_numpy()
     by_hash = np.argsort(hashes)
     ranks = np.append(top["rank"].to_numpy()[by_hash], order.last)
-    inputs, classes = (by_hash + 1).astype(np.int32), order.classes(ranks).astype(np.int32)
-    vocabulary = Vocabulary(hashes[by_hash], inputs, ranks, classes, order.within(ranks))
+    vocabulary = Vocabulary(hashes[by_hash], (by_hash + 1).astype(np.int32), ranks)
 
     masses = order.class_masses()
     shares = np.pad(masses / masses.sum(), (0, network.classes - len(masses)))
@@ -243,7 +243,8 @@ def _train_shard(
         sequence, places, entries, ranks, _ = _examples(texts, rare, model)
         order = chance.permutation(len(places))
         classes = model.order.classes(ranks)[entries[order]]
-        model.network.learn(parameters, sequence, places[order], classes, rate)
+        paths = model.order.paths(ranks).take(entries[order])
+        model.network.learn(parameters, sequence, places[order], classes, rate, paths)
         seen += len(places)
     if not np.isfinite(parameters).all():
         raise FloatingPointError("training diverged; lower the learning rate")
@@ -263,6 +264,17 @@ def _chunks(rows: Iterator[dict]) -> Iterator[list[pa.Array]]:
     yield pa.RecordBatch.from_pylist(pending, schema).columns
 
 
+def _sum_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sums: dict[int, np.ndarray] = {}
+    for batch in batches:
+        values, offsets = arrays.unlist(batch["change"])
+        changes = np.split(values, offsets[1:-1])
+        for piece, change in zip(batch["piece"].to_pylist(), changes, strict=True):
+            sums[piece] = sums.get(piece, 0) + change
+    for piece, total in sums.items():
+        yield pa.record_batch({"piece": [piece], "change": arrays.lists(total, [0, len(total)])})
+
+
 def _averaged(
     shards: DataFrame, model: MaskedModel, rate: float, seed: list[int], words: int
 ) -> MaskedModel:
@@ -275,13 +287,16 @@ def _averaged(
         for shard, own in groupby(rows, lambda row: row["shard"]):
             change, seen = _train_shard(sent, _chunks(own), rate, [*seed, shard])
             total += np.rint(np.append(change, 1.0) * (seen / words / _QUANTUM)).astype(np.int64)
-        cells = np.flatnonzero(total)
-        yield pa.record_batch({"cell": cells, "change": total[cells]})
+        pieces = arrays.lists(total, np.arange(_PIECES + 1) * len(total) // _PIECES)
+        if total.any():
+            yield pa.record_batch({"piece": np.arange(_PIECES), "change": pieces})
 
-    by_cell = shards.mapInArrow(train_copies, "cell long, change long").groupBy("cell")
+    changes = shards.mapInArrow(train_copies, "piece long, change array<long>")
     with releasing_shuffles(shards.sparkSession):
-        cells, changes = (column.to_numpy() for column in by_cell.sum("change").toArrow().columns)
-    total = np.bincount(cells, changes, len(model.parameters) + 1)
+        sums = changes.repartition("piece").mapInArrow(_sum_pieces, changes.schema).toArrow()
+    if not len(sums):
+        return model
+    total = arrays.unlist(sums.sort_by("piece")["change"].combine_chunks())[0]
     average = total[:-1] / max(total[-1], 1)
     return replace(model, parameters=model.parameters + average.astype(np.float32))
 
@@ -316,9 +331,9 @@ def _scored(docs: DataFrame, model: MaskedModel, rare: DataFrame, *identity: str
 
     def judge(texts: pa.Array, rare: pa.Array) -> pa.Array:
         sequence, places, entries, ranks, offsets = _examples(texts, rare, sent)
-        classes = sent.order.classes(ranks)[entries]
-        by_word = sent.network.log_probabilities(sent.parameters, sequence, places, classes)
-        totals = arrays.segment_sums(by_word + sent.order.within(ranks)[entries], offsets)
+        classes, paths = sent.order.classes(ranks)[entries], sent.order.paths(ranks).take(entries)
+        by_word = sent.network.log_probabilities(sent.parameters, sequence, places, classes, paths)
+        totals = arrays.segment_sums(by_word, offsets)
         counts = np.diff(offsets)
         perplexity = pa.array(np.exp(-totals / np.maximum(counts, 1)), mask=counts == 0)
         return arrays.structs(

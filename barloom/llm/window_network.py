@@ -1,4 +1,4 @@
-"""A small network that predicts a masked word's class from the words on both sides of it."""
+"""A small network that predicts a masked word from the words on both sides of it."""
 
 from __future__ import annotations
 
@@ -8,6 +8,9 @@ from typing import NamedTuple
 
 import numpy as np
 
+from barloom.llm.arrays import segment_sums
+from barloom.llm.word_order import Paths
+
 _BATCH = 512
 
 
@@ -19,12 +22,18 @@ class Layers(NamedTuple):
     hidden_bias: np.ndarray
     output: np.ndarray
     output_bias: np.ndarray
+    projection: np.ndarray
+    forks: np.ndarray
 
 
 @dataclass(frozen=True)
 class WindowNetwork:
     """Embeddings of ``reach`` words to each side, one rectified layer, and a softmax over classes.
 
+    Inside its class a word is reached through binary forks: a hierarchical softmax. Each fork adds
+    to its odds by the counts the product of its vector and a projection of the hidden layer. Forks
+    share vectors, as rare inputs share embeddings, but no two words share a path.
+
     Activations are laid out with the examples last, which keeps numpy's reductions vectorised.
     """
 
@@ -41,6 +50,8 @@ class WindowNetwork:
             (self.hidden_width, 1),
             (self.classes, self.hidden_width),
             (self.classes, 1),
+            (self.embedding_width, self.hidden_width),
+            (self.embedding_width, 2 * self.inputs),
         ]
 
     def layers(self, parameters: np.ndarray) -> Layers:
@@ -55,6 +66,7 @@ class WindowNetwork:
         layers.embeddings[:] = chance.normal(0, 0.1, layers.embeddings.shape)
         shape = layers.hidden.shape
         layers.hidden[:] = chance.normal(0, math.sqrt(2 / shape[1]), shape)
+        layers.projection[:] = chance.normal(0, 1 / math.sqrt(shape[0]), layers.projection.shape)
         layers.output_bias[:, 0] = np.log(np.maximum(class_shares, 1e-12))
         return parameters
 
@@ -72,16 +84,55 @@ class WindowNetwork:
         around = np.delete(np.arange(-self.reach, self.reach + 1), self.reach)
         return sequence.take(places[:, None] + around)
 
+    def _at_forks(self, layers: Layers, hidden: np.ndarray, paths: Paths) -> tuple[np.ndarray, ...]:
+        """Per fork passed: the slot of its vector, that vector, the context, and the log-odds."""
+        slots = paths.forks % layers.forks.shape[1]
+        vectors = layers.forks.take(slots, axis=1)
+        projected = np.repeat(layers.projection @ hidden, np.diff(paths.offsets), axis=1)
+        odds = paths.odds + paths.turns * np.einsum("ij,ij->j", vectors, projected)
+        return slots, vectors, projected, odds
+
+    def _learn_forks(
+        self, layers: Layers, hidden: np.ndarray, paths: Paths, step: float
+    ) -> np.ndarray:
+        """Move the forks and the projection, and return the error of the hidden layer."""
+        slots, vectors, projected, odds = self._at_forks(layers, hidden, paths)
+        error = step / 2 * paths.turns * (np.tanh(odds / 2) - 1)
+        vectors *= error
+        by_word = np.zeros((len(vectors), hidden.shape[1]), hidden.dtype)
+        forked = np.flatnonzero(np.diff(paths.offsets))
+        by_word[:, forked] = np.add.reduceat(vectors, paths.offsets[forked], axis=1)
+
+        projected *= -error * np.sqrt(hidden.shape[1] / np.bincount(slots)[slots], dtype=np.float32)
+        for row, change in zip(layers.forks, projected, strict=True):
+            np.add.at(row, slots, change)
+        back = layers.projection.T @ by_word
+        layers.projection[:] -= by_word @ hidden.T
+        return back
+
     def log_probabilities(
-        self, parameters: np.ndarray, sequence: np.ndarray, places: np.ndarray, classes: np.ndarray
+        self,
+        parameters: np.ndarray,
+        sequence: np.ndarray,
+        places: np.ndarray,
+        classes: np.ndarray,
+        paths: Paths | None = None,
     ) -> np.ndarray:
-        """The log-probability of each class, given the inputs around its place in ``sequence``."""
+        """The log-probability of each word, given the inputs around its place in ``sequence``.
+
+        A word is its class and its path; without paths, only the classes are predicted.
+        """
         layers, found = self.layers(parameters), np.empty(len(places))
         for low in range(0, len(places), 2 * _BATCH):
             part = slice(low, low + 2 * _BATCH)
-            logits = self._forward(layers, self._contexts(sequence, places[part]))[2]
+            _, hidden, logits = self._forward(layers, self._contexts(sequence, places[part]))
             chosen = logits[classes[part], np.arange(logits.shape[1])]
             found[part] = chosen - np.log(np.exp(logits, out=logits).sum(axis=0))
+            if paths is not None:
+                own = paths.part(part)
+                odds = self._at_forks(layers, hidden, own)[3]
+                by_fork = np.minimum(odds, 0) - np.log(1 + np.exp(-np.abs(odds)))
+                found[part] += segment_sums(by_fork, own.offsets)
         return found
 
     def learn(
@@ -91,11 +142,13 @@ class WindowNetwork:
         places: np.ndarray,
         classes: np.ndarray,
         rate: float,
+        paths: Paths | None = None,
     ) -> None:
         """Descend the cross-entropy of these examples in their order, changing ``parameters``.
 
         An embedding moves by its summed gradient over the root of its uses in the batch: rare words
-        then learn from few examples, and frequent ones stay stable.
+        then learn from few examples, and frequent ones stay stable. A fork's vector does too, and
+        also over the root of the batch's size, as a word passes many forks.
         """
         layers = self.layers(parameters)
         cells, columns = layers.embeddings.reshape(-1), np.arange(self.embedding_width)
@@ -107,6 +160,9 @@ class WindowNetwork:
             error *= step / error.sum(axis=0)
             error[classes[low : low + _BATCH], np.arange(len(contexts))] -= step
             back = layers.output.T @ error
+            if paths is not None:
+                own = paths.part(slice(low, low + _BATCH))
+                back += self._learn_forks(layers, hidden, own, step)
             back *= hidden > 0
 
             rows = contexts.ravel()

@@ -1,4 +1,4 @@
-"""All words of a corpus in one line, in which a word's rank tells its count and its class."""
+"""All words of a corpus in one line, in which a word's rank tells its count, class and path."""
 
 from __future__ import annotations
 
@@ -9,6 +9,32 @@ import numpy as np
 from barloom.llm import arrays
 
 
+class Paths(NamedTuple):
+    """The forks that lead from a class to each of several words, between each two ``offsets``.
+
+    ``turns`` is -1 or 1 for the branch taken, and ``odds`` its log-odds by the counts alone.
+    """
+
+    offsets: np.ndarray
+    forks: np.ndarray
+    turns: np.ndarray
+    odds: np.ndarray
+
+    def take(self, words: np.ndarray) -> Paths:
+        """The paths of these words, in this order."""
+        starts = self.offsets[words]
+        depths = self.offsets[words + 1] - starts
+        offsets = arrays.offsets_of(depths)
+        steps = np.repeat(starts - offsets[:-1], depths) + np.arange(offsets[-1])
+        return Paths(offsets, *(values.take(steps) for values in self[1:]))
+
+    def part(self, words: slice) -> Paths:
+        """The paths of consecutive words, without copying them."""
+        offsets = self.offsets[words.start : words.stop + 1]
+        steps = slice(offsets[0], offsets[-1])
+        return Paths(offsets - offsets[0], *(values[steps] for values in self[1:]))
+
+
 class WordOrder(NamedTuple):
     """Words by shape and falling count, held as runs of words that are equal in both.
 
@@ -46,7 +72,23 @@ class WordOrder(NamedTuple):
     def class_masses(self) -> np.ndarray:
         return np.diff(self.mass_before(self.bounds))
 
-    def within(self, ranks: np.ndarray) -> np.ndarray:
-        """The logarithm of each word's share of its class."""
-        counts = self.mass_before(ranks + 1) - self.mass_before(ranks)
-        return np.log(counts / self.class_masses()[self.classes(ranks)])
+    def paths(self, ranks: np.ndarray) -> Paths:
+        """Halve each word's class until it is alone; a fork is named by the rank where it cuts."""
+        words = np.argsort(ranks)
+        ranks = ranks[words]
+        classes = self.classes(ranks)
+        low, high = self.bounds[classes], self.bounds[classes + 1]
+        deepest = int((high - low).max(initial=1) - 1).bit_length()
+        forks = np.zeros((deepest, len(ranks)), np.int64)
+        turns, odds = np.zeros((2, *forks.shape), np.float32)
+        below, above = self.mass_before(low), self.mass_before(high)
+        for depth in range(deepest):
+            middle = (low + high) // 2
+            between, right, open_ = self.mass_before(middle), ranks >= middle, middle > low
+            forks[depth], turns[depth] = middle, np.where(right, 1, -1) * open_
+            odds[depth] = np.log((above - between) / np.maximum(between - below, 1))
+            low, high = np.where(right, middle, low), np.where(right, high, middle)
+            below, above = np.where(right, between, below), np.where(right, above, between)
+        taken = turns.T != 0
+        steps = (values.T[taken] for values in (forks, turns, odds * turns))
+        return Paths(arrays.offsets_of(taken.sum(axis=1)), *steps).take(np.argsort(words))

@@ -8,6 +8,7 @@ import pytest
 
 from barloom.llm import masked_lm, queries
 from barloom.llm.window_network import WindowNetwork
+from barloom.llm.word_order import WordOrder
 from tests.llm import corpus
 
 TRAINING = masked_lm.Training(steps=2, shard_words=60_000)
@@ -43,16 +44,14 @@ def test_both_sides_predict_unseen_text(spark, model):
 
 
 def test_the_predictions_for_a_masked_word_sum_to_one_and_do_not_see_it(model):
-    words, network = model.vocabulary, model.network
-    places = np.full(len(words.classes), 2)
+    ranks, network = np.arange(model.order.last + 1), model.network
+    words = (np.full(len(ranks), 2), model.order.classes(ranks), model.order.paths(ranks))
     predictions = [
-        network.log_probabilities(
-            model.parameters, np.array([3, 1, masked, 5, 9]), places, words.classes
-        )
+        network.log_probabilities(model.parameters, np.array([3, 1, masked, 5, 9]), *words)
         for masked in (4, 7)
     ]
     assert np.array_equal(*predictions)
-    assert np.exp(predictions[0] + words.within).sum() == pytest.approx(1, abs=1e-5)
+    assert np.exp(predictions[0]).sum() == pytest.approx(1, abs=1e-5)
 
 
 def test_a_step_follows_the_gradient():
@@ -69,6 +68,34 @@ def test_a_step_follows_the_gradient():
     assert moved - start == pytest.approx(np.ravel(slopes) / 2e-5, abs=1e-5)
 
 
+def test_a_step_follows_the_gradient_through_the_forks():
+    network, chance = WindowNetwork(1, 6, 3, 5, 4), np.random.default_rng(0)
+    start = chance.normal(0, 0.5, len(network.initial(np.ones(4), 0)))
+    order, word = WordOrder.of(np.zeros(2), np.array([5, 1]), np.array([3, 8]), 4), np.array([3])
+    example = (np.array([1, 2, 3]), np.array([1]), order.classes(word))
+    moved, paths = start.copy(), order.paths(word)
+    network.learn(moved, *example, 1.0, paths)
+    slopes = [
+        network.log_probabilities(start + nudge, *example, paths)
+        - network.log_probabilities(start - nudge, *example, paths)
+        for nudge in 1e-5 * np.eye(len(start))
+    ]
+    assert network.layers(moved - start).forks.any()
+    assert moved - start == pytest.approx(np.ravel(slopes) / 2e-5, abs=1e-5)
+
+
+def test_context_chooses_between_the_words_of_one_class(spark, rows):
+    # Four classes leave one for each shape, and all these words have the same shape.
+    training = replace(TRAINING, network=WindowNetwork(classes=4), vocabulary=0)
+    trained = masked_lm.train(corpus.documents(spark, rows), training)
+    texts = [counting(5000, 2000), shuffled(counting(5000, 2000))]
+    scored = masked_lm.score(corpus.documents(spark, enumerate(texts)), trained)
+    fluent, jumbled = scored.sort("doc_id").collect()
+    # The counts alone give both a perplexity of 20.
+    assert fluent.pseudo_perplexity < 5
+    assert jumbled.pseudo_perplexity > 20
+
+
 def test_training_does_not_depend_on_the_partitions(spark, rows, model):
     again = masked_lm.train(corpus.documents(spark, rows[::-1], partitions=7), TRAINING)
     assert np.array_equal(again.parameters, model.parameters)
