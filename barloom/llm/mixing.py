@@ -240,7 +240,12 @@ def mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) -> DataF
     Each shard lies in one partition, in its shuffled order. The text of a document that is cut to
     the target ends with its last taken word.
     """
-    plan = plan_mix(docs, weights, recipe).where(F.col("taken") > 0)
+    return mix_by_plan(docs, plan_mix(docs, weights, recipe))
+
+
+def mix_by_plan(docs: DataFrame, plan: DataFrame, *kept: str) -> DataFrame:
+    """``mix`` for a ``plan_mix`` of these same documents; ``kept`` names more columns of it."""
+    plan = plan.where(F.col("taken") > 0)
     carried = Carried(docs)
     rows = carried.beside(row_key=_row_key(docs)).dropDuplicates(["row_key"])
     shards = rows.join(plan, "row_key").repartition("shard")
@@ -249,6 +254,6 @@ def mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) -> DataF
     first_words = F.array_join(F.slice(words, 1, F.col("taken").cast("int")), "")
     return carried.restore(
         shards.sortWithinPartitions("shard", "shuffle_key"),
-        *("shard", "epoch", "taken"),
+        *("shard", "epoch", "taken", *kept),
         text=F.when(F.col("taken") < F.col("size"), first_words).otherwise(text),
     )

@@ -18,7 +18,7 @@ from barloom.llm import (
     url_filter,
     warc,
 )
-from barloom.llm.columns import text_of
+from barloom.llm.columns import text_of, words_in
 from barloom.llm.execution import settle
 from barloom.session import scratch_path
 
@@ -56,14 +56,24 @@ def default_ranks() -> dict[bytes, int]:
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How many words of each document a mix of 1.5 corpora takes, and into which shards."""
+    """How many words of each document a mix of 1.5 corpora holds, and in which shards.
+
+    The words are counted in the mixed texts; a document that is not among them has none.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    described = ("doc_id", "size", "source_size", "target")
-    return (
-        mixing.plan_mix(docs, weights_in_turn(docs), MIX_RECIPE)
-        .groupBy("row_key", "copy", "source", *described)
-        .agg(F.sum("taken").alias("taken"), F.sort_array(F.collect_list("shard")).alias("shards"))
-        .select(*described, "taken", "source", "shards")
+    plan = settle(mixing.plan_mix(docs, weights_in_turn(docs), MIX_RECIPE))
+    identity, described = ["row_key", "copy"], ("doc_id", "size", "source_size", "target")
+    mixed = mixing.mix_by_plan(docs, plan, *identity)
+    counted = mixed.groupBy(*identity).agg(
+        F.sum(F.size(words_in(text_of()))).alias("taken"),
+        F.sort_array(F.collect_list("shard")).alias("shards"),
+    )
+    every = plan.select(*identity, "source", *described).distinct()
+    return every.join(counted, identity, "left").select(
+        *described,
+        F.coalesce("taken", F.lit(0)).alias("taken"),
+        "source",
+        F.coalesce("shards", F.array()).alias("shards"),
     )
 
 

@@ -1,3 +1,4 @@
+import re
 from collections import Counter, defaultdict
 from itertools import groupby
 
@@ -92,6 +93,25 @@ def test_nothing_is_taken_from_nothing(spark, rows):
     assert mixing.mix(corpus.documents(spark, rows), weights(spark, ("web", 1.0))).collect() == []
 
 
+def test_the_ready_made_run_counts_the_words_of_the_shuffled_texts(spark, tmp_path):
+    rows = [(n, corpus.prose(n, 5 + n % 40), "en", "abc"[n % 3]) for n in range(90)]
+    rows += corpus.odd_rows()
+    corpus.documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    run = queries.source_mix(spark, str(tmp_path))
+    found = run.collect()
+    executed = run._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"Sort \[shard#.*shuffle_key#", executed)
+
+    docs, planned = queries.read_table(spark, str(tmp_path), "documents"), defaultdict(list)
+    for row in mixing.plan_mix(docs, queries.weights_in_turn(docs), queries.MIX_RECIPE).collect():
+        planned[row.doc_id, bytes(row.row_key), row.copy] += [row] if row.taken else []
+    assert len(found) == len(rows)
+    assert Counter((row.doc_id, row.taken, *row.shards) for row in found) == Counter(
+        (doc_id, sum(row.taken for row in own), *sorted(row.shard for row in own))
+        for (doc_id, *_), own in planned.items()
+    )
+
+
 def test_the_ready_made_run(spark, small_data_dir):
     found, by_source = queries.source_mix(spark, small_data_dir).collect(), defaultdict(list)
     docs = queries.read_table(spark, small_data_dir, "documents").collect()
