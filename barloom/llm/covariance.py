@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barloom.functions.values import quoted
 from barloom.llm.arrays import unlist
 from barloom.llm.execution import settle, settle_measured
 from barloom.session import broadcast_if_small
@@ -119,9 +120,10 @@ def search_block(points: np.ndarray) -> Ellipsoid:
 
 def _blocks(points: DataFrame, block_points: int) -> DataFrame:
     sizes = points.groupBy("group").agg(F.ceil(F.count("*") / block_points).alias("blocks"))
+    draw = F.xxhash64(*(quoted(name) for name in points.columns if name != "group"))
     return (
         points.join(broadcast_if_small(sizes), "group")
-        .groupBy("group", F.pmod(F.xxhash64("point"), "blocks").alias("block"))
+        .groupBy("group", F.pmod(draw, "blocks").alias("block"))
         .agg(F.flatten(F.sort_array(F.collect_list("point"))).alias("points"))
     )
 
@@ -137,7 +139,8 @@ def _first_estimates(blocks: DataFrame, width: int) -> DataFrame:
         return pa.array([_raw_fields(estimate) for estimate in found])
 
     returns = "raw_centre array<double>, raw_whitener array<double>, log_determinant double"
-    first = blocks.where(F.col("block") == 0)
+    lowest = blocks.groupBy("group").agg(F.min("block").alias("block"))
+    first = blocks.join(broadcast_if_small(lowest), ["group", "block"], "left_semi")
     return first.select("group", F.arrow_udf(search, returns)("points").alias("raw")).select(
         "group", "raw.*"
     )
@@ -225,6 +228,9 @@ def fit_mcd(points: DataFrame, width: int, block_points: int = BLOCK_POINTS) ->
     Returns ``group``, ``centre`` and ``whitener``, the latter row by row: a point's Mahalanobis
     distance is the length of ``whitener @ (point - centre)``. Each group is stepped until it stops
     improving, which it must, as the determinant cannot fall below 1.
+
+    Rows are dealt to blocks by all their columns. Where many points may be equal, add a column that
+    tells them apart, or they will all share one block.
     """
     blocks = settle(_blocks(points, block_points))
     moving, finished = settle(_first_estimates(blocks, width)), None

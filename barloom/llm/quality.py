@@ -173,7 +173,8 @@ def fit_profiles(measured: DataFrame, rules: QualityRules = QualityRules()) -> D
         .groupBy("scope")
         .agg(F.min_by("group", "breadth").alias("group"))
     )
-    members = points.select(F.explode("scopes").alias("group"), "point")
+    identity = F.xxhash64("scopes", "text_hash").alias("identity")
+    members = points.select(F.explode("scopes").alias("group"), "point", identity)
     return chosen.join(fit_mcd(members.join(chosen, "group", "left_semi"), _WIDTH), "group")
 
 

@@ -60,6 +60,31 @@ def test_a_third_of_outliers_does_not_move_an_estimate_over_many_blocks(spark):
     assert found["flat"].centre == pytest.approx([1, 2])
 
 
+def test_groups_whose_points_leave_blocks_empty_are_estimated(spark):
+    table = {"group": list("abcde") * 80, "point": [[float(n), 2.0] for n in range(5)] * 80}
+    fitted = covariance.fit_mcd(spark.createDataFrame(pa.table(table)), 2, block_points=10)
+    found = {row.group: row.centre for row in fitted.collect()}
+    assert found == {group: pytest.approx([n, 2]) for n, group in enumerate("abcde")}
+
+
+def test_texts_of_one_template_are_spread_over_blocks_and_judged(spark, monkeypatch):
+    dealt, deal = [], covariance._blocks
+
+    def recording(*arguments):
+        dealt.append(deal(*arguments))
+        return dealt[-1]
+
+    monkeypatch.setattr(covariance, "_blocks", recording)
+    # Made up for the test: one form letter with many serial numbers, and one shouted text.
+    letter, count = corpus.prose(0, 60), covariance.BLOCK_POINTS + 1000
+    rows = [(n, f"{letter} {n:06}") for n in range(count)] + [(-1, letter.upper())]
+    kept = quality.drop_low_quality(corpus.documents(spark, rows)).select("doc_id")
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(count))
+    sizes = [len(row.points) // quality._WIDTH for row in dealt[0].collect()]
+    assert sum(sizes) == len(rows)
+    assert max(sizes) <= covariance.BLOCK_POINTS
+
+
 def test_outliers_are_judged_against_their_own_source(spark):
     good = [(n, corpus.prose(n, 60 + 3 * n)) for n in range(150)]
     good += [(n, table_of_numbers(n), "en", "ledgers") for n in range(200, 320)]
