@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from copy import copy
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -83,6 +84,12 @@ class Carried:
         """One of the hidden columns."""
         return F.col(self._hidden[name])
 
+    def without(self, name: str) -> Carried:
+        """The same columns but one, which an operator has used up."""
+        rest = copy(self)
+        rest._hidden = {own: alias for own, alias in self._hidden.items() if own != name}
+        return rest
+
     def restore(self, rows: DataFrame, *kept: str, **computed: Column) -> DataFrame:
         """The caller's columns and then the outputs, which take the place of their namesakes."""
         outputs = {**{name: F.col(name) for name in kept}, **computed}

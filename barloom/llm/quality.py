@@ -12,9 +12,7 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,14 +20,9 @@ from barloom.llm import arrays
 from barloom.llm.columns import bind, text_of
 from barloom.llm.covariance import chi_square_quantile, fit_mcd
 from barloom.llm.execution import Carried, settle, with_fields
+from barloom.llm.text_counts import STATISTICS, count_texts
 from barloom.session import broadcast_if_small
 
-SYMBOLS = "#*$%&|<>"
-_BLANKS = " \t\n\v\f\r"
-_CHARACTER_COUNTS = ("n_symbols", "n_capitals", "n_digits", "n_punctuation")
-_REPETITION_COUNTS = ("n_lines", "n_dup_lines", "n_repeat_words")
-STATISTICS = ("n_words", "word_chars", *_CHARACTER_COUNTS, *_REPETITION_COUNTS)
-
 # The shares that describe a document: the count, what it is a share of, and the share by which two
 # good documents may well differ even where nearly all have none. That is the share's unit.
 _SHARES = (
@@ -59,63 +52,8 @@ class QualityRules:
     min_documents: int = 100
 
 
-def _character_classes(characters: pa.Array) -> np.ndarray:
-    """An index into ``_CHARACTER_COUNTS``; beyond it come other word characters, then blanks."""
-    tests = [
-        pc.is_in(characters, pa.array(list(SYMBOLS))),
-        pc.utf8_is_upper(characters),
-        pc.utf8_is_numeric(characters),
-        pc.match_substring_regex(characters, r"[^\pL\pM\x20\x09-\x0D]"),
-        pc.invert(pc.is_in(characters, pa.array(list(_BLANKS)))),
-    ]
-    return np.select(list(map(np.asarray, tests)), range(len(tests)), len(tests))
-
-
-def _character_counts(texts: pa.Array) -> dict[str, np.ndarray]:
-    classes = arrays.classify(arrays.code_points(arrays.flat(texts)[0]), _character_classes)
-    offsets = arrays.offsets_of(pc.utf8_length(texts).to_numpy())
-    masks = {name: classes == code for code, name in enumerate(_CHARACTER_COUNTS)}
-    masks = {"word_chars": classes <= len(_CHARACTER_COUNTS), **masks}
-    return {name: arrays.segment_sums(mask, offsets) for name, mask in masks.items()}
-
-
-def _pair_ids(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """Small numbers that are equal exactly where the pairs are."""
-    return pd.factorize(arrays.scramble((first.astype(np.int64) << 32) | second))[0]
-
-
-def _line_counts(texts: pa.Array) -> dict[str, np.ndarray]:
-    lines = pc.split_pattern(texts, "\n")
-    coded = lines.flatten().dictionary_encode()
-    has_word = pc.binary_length(pc.ascii_ltrim(coded.dictionary, _BLANKS)).to_numpy() > 0
-    ids = coded.indices.to_numpy()
-    owners = pc.list_parent_indices(lines).to_numpy()[has_word[ids]]
-    distinct = np.unique(_pair_ids(owners, ids[has_word[ids]]), return_index=True)[1]
-    counts, firsts = (np.bincount(of, minlength=len(texts)) for of in (owners, owners[distinct]))
-    return {"n_lines": counts, "n_dup_lines": counts - firsts}
-
-
-def _repeated_words(words: arrays.Words) -> np.ndarray:
-    owners = words.owners
-    own_ids = _pair_ids(owners, words.ids)
-    # Only a window of three words that each recur in their text can recur itself.
-    recurs = np.bincount(own_ids)[own_ids] > 1
-    firsts = np.flatnonzero(recurs[:-2] & recurs[1:-1] & recurs[2:] & (owners[:-2] == owners[2:]))
-    windows = _pair_ids(_pair_ids(own_ids[firsts], own_ids[firsts + 1]), own_ids[firsts + 2])
-    repeated = firsts[np.bincount(windows)[windows] > 1]
-    covered = np.zeros(len(owners), bool)
-    covered[repeated[:, None] + np.arange(3)] = True
-    return arrays.segment_sums(covered, words.offsets)
-
-
 def _statistics(texts: pa.Array) -> pa.Array:
-    words = arrays.split_words(texts)
-    return arrays.structs(
-        n_words=words.counts,
-        **_character_counts(texts),
-        **_line_counts(texts),
-        n_repeat_words=_repeated_words(words),
-    )
+    return arrays.structs(**count_texts(texts, arrays.split_words(texts)))
 
 
 def with_statistics(docs: DataFrame) -> DataFrame:
