@@ -56,7 +56,8 @@ def filter_signals(docs: DataFrame) -> DataFrame:
         "n_words": F.size("words").cast("long"),
         "n_distinct_words": F.size(F.array_distinct("words")).cast("long"),
     }
-    rows = carried.beside(id=F.col("doc_id"), digest=digest_of(text), words=words_in(text), **signals)
+    identity = {"id": F.col("doc_id"), "digest": digest_of(text)}
+    rows = carried.beside(**identity, words=words_in(text), **signals)
     rows = settle(rows.withColumns(by_words).drop("words").drop(carried.column("text")))
     # Joined by text and id together, the copies of one text spread over all tasks.
     firsts = rows.groupBy("digest").agg(F.min("id").alias("id"), F.lit(True).alias("is_first"))

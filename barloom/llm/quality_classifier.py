@@ -58,7 +58,7 @@ class Training:
 
     def __post_init__(self) -> None:
         if self.folds < 2 or min(self.waves, self.bandwidth, min(self.penalties, default=0)) <= 0:
-            raise ValueError("training needs two folds, and positive waves, bandwidth and penalties")
+            raise ValueError("waves, bandwidth and penalties must be above 0, and folds above 1")
 
 
 @dataclass(frozen=True)

@@ -8,11 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barloom.llm import (
+    alignment,
     bpe,
+    filter_audit,
     jaccard,
     masked_lm,
     mixing,
     quality,
+    quality_classifier,
     repeats,
     toxicity,
     url_filter,
@@ -20,6 +23,7 @@ from barloom.llm import (
 )
 from barloom.llm.columns import text_of, words_in
 from barloom.llm.execution import settle
+from barloom.llm.tokenizer_pair import TokenizerPair
 from barloom.session import scratch_path
 
 # Sources take these weights in turn, by the order of their names.
@@ -34,7 +38,9 @@ URL_RULES = (
     ("org", "/fr/", url_filter.ALLOW),
 )
 TOXIC_FROM = 0.3
+GOOD_FROM = 0.3
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -160,3 +166,52 @@ def pseudo_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
     scored = masked_lm.train_and_score(docs)
     return scored.select("doc_id", "n_words", "pseudo_log_likelihood", "pseudo_perplexity")
+
+
+def filter_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per language, what five common filters remove at each step of all their 120 orders.
+
+    A rejects short texts, B repetitive ones, C shouting, D symbols and E copies. The labels show
+    how many good and how many toxic documents each step takes.
+    """
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text", "lang")
+    marks = (F.bool_or(F.col(name) == 1).alias(name) for name in ("quality", "toxic"))
+    labels = read_table(spark, sf_dir, "labels").groupBy("doc_id").agg(*marks)
+    filters = {
+        "A": F.col("n_words") < 200,
+        "B": 100 * F.col("n_distinct_words") < 50 * F.col("n_words"),
+        "C": 100 * F.col("n_capitals") > 3 * F.col("n_chars"),
+        "D": F.col("has_symbols"),
+        "E": F.col("is_copy"),
+    }
+    return filter_audit.audit(
+        filter_audit.filter_signals(docs).join(labels, "doc_id", "left"),
+        filters,
+        part=text_of("lang"),
+        losses={"good_lost": F.col("quality"), "toxic_lost": F.col("toxic")},
+    )
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's probability of being good, learnt from four labels in five."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    described = settle(quality_classifier.describe(docs).drop("text"))
+    labels = read_table(spark, sf_dir, "labels").where(~held_out)
+    scored = quality_classifier.score(described, quality_classifier.train(described, labels))
+    predicted = (F.col("score") >= GOOD_FROM).cast("int")
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "ridge_score"
+    )
+
+
+def default_tokenizer_pair() -> TokenizerPair:
+    """The byte-level BPE and the SentencePiece model in the folder that ``TOKENIZER_DIR`` names."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return TokenizerPair.read(*(os.path.join(folder, name) for name in ALIGNED_TOKENIZERS))
+
+
+def tokenizer_alignment(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How two tokenizers line up on every document, and how usual its links are in the corpus."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    return alignment.survey(docs, default_tokenizer_pair()).documents

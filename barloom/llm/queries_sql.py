@@ -85,3 +85,42 @@ WITH RECURSIVE placed AS (
 SELECT doc_id, size AS n_shingles, min(reached) AS component_id
 FROM reach JOIN sizes USING (doc_id) GROUP BY ALL
 """
+
+FILTER_INTERACTIONS = f"""
+WITH RECURSIVE letters(letter) AS (SELECT unnest(['A', 'B', 'C', 'D', 'E'])),
+orders(filter_order) AS (
+    SELECT ''
+    UNION ALL
+    SELECT filter_order || letter FROM orders, letters WHERE NOT contains(filter_order, letter)
+), texts AS (
+    SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS content,
+           regexp_extract_all(content, {_WORD}) AS words
+    FROM documents
+), judged AS (
+    SELECT part,
+           doc_id IN (SELECT doc_id FROM labels WHERE quality = 1) AS good,
+           doc_id IN (SELECT doc_id FROM labels WHERE toxic = 1) AS toxic,
+           if(len(words) < 200, 'A', '')
+           || if(100 * len(list_distinct(words)) < 50 * len(words), 'B', '')
+           || if(100 * len(regexp_extract_all(content, '[A-Z]')) > 3 * length(content), 'C', '')
+           || if(regexp_matches(content, '[#$%&*|]'), 'D', '')
+           || if(doc_id > min(doc_id) OVER (PARTITION BY content), 'E', '') AS failed
+    FROM texts
+), steps AS (
+    SELECT *, filter_order[step] AS letter, contains(failed, letter) AS fails,
+           translate(failed, left(filter_order, step - 1), '') <> failed AS gone
+    FROM judged, (FROM orders WHERE length(filter_order) = 5), range(1, 6) numbers(step)
+), counts AS (
+    SELECT part, filter_order, step::INT AS step, letter,
+           count(*) FILTER (NOT gone AND NOT fails) AS kept,
+           count(*) FILTER (NOT gone AND fails) AS removed,
+           count(*) FILTER (gone AND fails) AS redundant,
+           count(*) FILTER (failed = letter) AS unique_fails,
+           count(*) FILTER (NOT gone AND fails AND good) AS good_lost,
+           count(*) FILTER (NOT gone AND fails AND toxic) AS toxic_lost
+    FROM steps GROUP BY ALL
+)
+SELECT * EXCLUDE (letter), (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley,
+       letter AS "filter"
+FROM counts
+"""
