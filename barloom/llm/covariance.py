@@ -9,14 +9,15 @@ Groups are cut into random blocks. A search from many starts on one block gives
 Each step over the whole group then sums the points' moments by distance, block by block, so that no
 task holds more than a block and the nearest half can be read from the sums.
 
-The identity is added to every covariance. Points should therefore come in units below which a
-difference does not matter; a coordinate that is constant in most of a group then does no harm.
+A coordinate that is constant in half of a group would give a determinant of 0, and make any other
+value infinitely far. Only such a coordinate gets a floor under its variance, of up to one unit, so
+its unit should be a difference that does not matter. The units of the others play no part.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -40,10 +41,14 @@ _TAIL_REFINEMENTS = 2
 # Squared distances are summed in bins that are 5% wide.
 _BINS_PER_LOG = 20
 _LEAST_DISTANCE = 1e-6
+# This share of its squared interquartile range is added to a variance, against exact dependence.
+_RELATIVE_RIDGE = 1e-4
+# The floor fades by this power of the share of a half that equal values can fill.
+_FLOOR_FADING = 4
 
 _ESTIMATES = (
     "group string, raw_centre array<double>, raw_whitener array<double>, log_determinant double, "
-    "centre array<double>, whitener array<double>"
+    "centre array<double>, whitener array<double>, floor array<double>, count long"
 )
 
 
@@ -77,44 +82,69 @@ class Ellipsoid(NamedTuple):
     whitener: np.ndarray
 
     @classmethod
-    def of(cls, moments: np.ndarray, inflation: float = 1.0) -> Ellipsoid:
+    def of(cls, moments: np.ndarray, floor: np.ndarray, inflation: float = 1.0) -> Ellipsoid:
         """From the summed outer products of points that have a 1 before their coordinates."""
         centre = moments[0, 1:] / moments[0, 0]
         covariance = moments[1:, 1:] / moments[0, 0] - np.outer(centre, centre)
-        root = np.linalg.cholesky(inflation * covariance + np.eye(len(centre)))
+        root = np.linalg.cholesky(inflation * covariance + np.diag(floor))
         return cls(centre, np.linalg.inv(root))
 
     @property
     def log_determinant(self) -> float:
         return -2 * float(np.log(np.diag(self.whitener)).sum())
 
+    @property
+    def covariance(self) -> np.ndarray:
+        root = np.linalg.inv(self.whitener)
+        return root @ root.T
+
     def squared_distances(self, points: np.ndarray) -> np.ndarray:
         return np.square((points - self.centre) @ self.whitener.T).sum(axis=1)
 
 
+def shrink(chain: Sequence[Ellipsoid], shares: Sequence[float], doubt: float) -> Ellipsoid:
+    """The mean and covariance of a mixture of estimates, with ``doubt`` added to each variance."""
+    centre = np.average([one.centre for one in chain], axis=0, weights=shares)
+    spreads = [one.covariance + np.outer(one.centre - centre, one.centre - centre) for one in chain]
+    covariance = np.average(spreads, axis=0, weights=shares) + doubt * np.eye(len(centre))
+    return Ellipsoid(centre, np.linalg.inv(np.linalg.cholesky(covariance)))
+
+
+def variance_floor(points: np.ndarray) -> np.ndarray:
+    """What is added to each variance: 1 if half the points tie in it, else next to nothing."""
+    ties = np.array([np.unique(values, return_counts=True)[1].max() for values in points.T])
+    lower, upper = np.quantile(points, [0.25, 0.75], axis=0)
+    flatness = np.minimum(2 * ties / len(points), 1) ** _FLOOR_FADING
+    return flatness + _RELATIVE_RIDGE * np.square(upper - lower)
+
+
 def _moments(points: np.ndarray) -> np.ndarray:
     padded = np.column_stack([np.ones(len(points)), points])
     return padded.T @ padded
 
 
-def _concentrate(points: np.ndarray, estimate: Ellipsoid, steps: float) -> Ellipsoid:
+def _concentrate(
+    points: np.ndarray, floor: np.ndarray, estimate: Ellipsoid, steps: float
+) -> Ellipsoid:
     half = len(points) // 2
     while steps > 0:
         nearest = np.argpartition(estimate.squared_distances(points), half)[: half + 1]
-        before, estimate = estimate, Ellipsoid.of(_moments(points[nearest]))
+        before, estimate = estimate, Ellipsoid.of(_moments(points[nearest]), floor)
         settled = abs(before.log_determinant - estimate.log_determinant) < _TOLERANCE
         steps = 0 if settled else steps - 1
     return estimate
 
 
-def search_block(points: np.ndarray) -> Ellipsoid:
+def search_block(points: np.ndarray, floor: np.ndarray) -> Ellipsoid:
     """The best estimate that concentration finds from the median and from small random subsets."""
-    chance, width = np.random.default_rng(0), points.shape[1]
-    starts = [Ellipsoid(np.median(points, axis=0), np.eye(width))]
-    starts += [Ellipsoid.of(_moments(chance.choice(points, width + 1))) for _ in range(_STARTS)]
-    tried = [_concentrate(points, start, _FIRST_STEPS) for start in starts]
+    chance, median = np.random.default_rng(0), np.median(points, axis=0)
+    deviations = np.sqrt(np.median(np.square(points - median), axis=0) + floor)
+    subsets = (chance.choice(points, len(median) + 1) for _ in range(_STARTS))
+    starts = [Ellipsoid(median, np.diag(1 / deviations))]
+    starts += [Ellipsoid.of(_moments(subset), floor) for subset in subsets]
+    tried = [_concentrate(points, floor, start, _FIRST_STEPS) for start in starts]
     finalists = sorted(tried, key=lambda estimate: estimate.log_determinant)[:_FINALISTS]
-    finished = (_concentrate(points, finalist, math.inf) for finalist in finalists)
+    finished = (_concentrate(points, floor, finalist, math.inf) for finalist in finalists)
     return min(finished, key=lambda estimate: estimate.log_determinant)
 
 
@@ -134,15 +164,28 @@ def _matrices(column: pa.Array, width: int) -> list[np.ndarray]:
 
 
 def _first_estimates(blocks: DataFrame, width: int) -> DataFrame:
-    def search(points: pa.Array) -> pa.Array:
-        found = map(search_block, _matrices(points, width))
+    """Per group: its ``floor`` from all blocks, and a raw estimate from the lowest one."""
+
+    def floors(points: pa.Array) -> pa.Array:
+        return pa.array(list(map(variance_floor, _matrices(points, width))))
+
+    def search(points: pa.Array, floor: pa.Array) -> pa.Array:
+        found = map(search_block, _matrices(points, width), unlist(floor)[0].reshape(-1, width))
         return pa.array([_raw_fields(estimate) for estimate in found])
 
+    mean_floor = F.array(*(F.avg(F.col("floor")[axis]) for axis in range(width)))
+    lowest = (
+        blocks.withColumn("floor", F.arrow_udf(floors, "array<double>")("points"))
+        .groupBy("group")
+        .agg(F.min("block").alias("block"), mean_floor.alias("floor"))
+    )
     returns = "raw_centre array<double>, raw_whitener array<double>, log_determinant double"
-    lowest = blocks.groupBy("group").agg(F.min("block").alias("block"))
-    first = blocks.join(broadcast_if_small(lowest), ["group", "block"], "left_semi")
-    return first.select("group", F.arrow_udf(search, returns)("points").alias("raw")).select(
-        "group", "raw.*"
+    return (
+        blocks.join(broadcast_if_small(lowest), ["group", "block"])
+        .withColumn("raw", F.arrow_udf(search, returns)("points", "floor"))
+        .select("group", "floor", "raw.*")
+        # One block's determinant is no yardstick for the first step over all of them.
+        .withColumn("log_determinant", F.lit(math.inf))
     )
 
 
@@ -170,30 +213,32 @@ def _moments_by_distance(blocks: DataFrame, estimates: DataFrame, width: int) ->
                     {
                         "group": [row["group"]] * len(used),
                         "before": [row["log_determinant"]] * len(used),
+                        "floor": [row["floor"]] * len(used),
                         "bin": used,
                         "moments": [_moments(points[bins == one]).ravel() for one in used],
                     }
                 )
 
     sums = ", ".join(f"sum(moments[{cell}])" for cell in range((width + 1) ** 2))
+    binned = "group string, before double, floor array<double>, bin double, moments array<double>"
     return (
         blocks.join(estimates, "group")
-        .mapInArrow(bin_up, "group string, before double, bin double, moments array<double>")
-        .groupBy("group", "before", "bin")
+        .mapInArrow(bin_up, binned)
+        .groupBy("group", "before", "floor", "bin")
         .agg(F.expr(f"array({sums})").alias("moments"))
     )
 
 
-def _untruncated(inliers: np.ndarray, raw: Ellipsoid, reach: float) -> Ellipsoid:
+def _untruncated(inliers: np.ndarray, floor: np.ndarray, raw: Ellipsoid, reach: float) -> Ellipsoid:
     """The estimate from the moments of the points within ``reach``, widened for the cut-off tail.
 
     How much tail that is depends on the spread, so the two are refined in turn.
     """
-    width, final = len(raw.centre), Ellipsoid.of(inliers)
+    width, final = len(raw.centre), Ellipsoid.of(inliers, floor)
     for _ in range(_TAIL_REFINEMENTS):
         spread = np.square(raw.whitener @ np.linalg.inv(final.whitener)).sum() / width
-        inside = chi_square_cdf(reach / spread, width)
-        final = Ellipsoid.of(inliers, _consistency(max(inside, _REWEIGHTING_QUANTILE), width))
+        inside = max(chi_square_cdf(reach / spread, width), _REWEIGHTING_QUANTILE)
+        final = Ellipsoid.of(inliers, floor, _consistency(inside, width))
     return final
 
 
@@ -202,18 +247,20 @@ def _step(blocks: DataFrame, estimates: DataFrame, width: int) -> DataFrame:
     reach = _consistency(0.5, width) * chi_square_quantile(_REWEIGHTING_QUANTILE, width)
 
     def estimate(bins: pa.Table) -> pa.Table:
-        bins = bins.sort_by("bin")
+        bins, floor = bins.sort_by("bin"), np.array(bins["floor"][0].as_py())
         moments = np.reshape(bins["moments"].to_pylist(), (-1, width + 1, width + 1))
         counts = moments[:, 0, 0]
         room = counts.sum() // 2 + 1 - (counts.cumsum() - counts)
-        raw = Ellipsoid.of(np.tensordot(np.clip(room / counts, 0, 1), moments, 1))
+        raw = Ellipsoid.of(np.tensordot(np.clip(room / counts, 0, 1), moments, 1), floor)
         inliers = (room > 0) | (bins["bin"].to_numpy() <= _BINS_PER_LOG * math.log(reach))
-        final = _untruncated(moments[inliers].sum(axis=0), raw, reach)
+        final = _untruncated(moments[inliers].sum(axis=0), floor, raw, reach)
         row = {
             "group": bins["group"][0].as_py(),
             **_raw_fields(raw),
             "centre": final.centre,
             "whitener": final.whitener.ravel(),
+            "floor": floor,
+            "count": round(counts.sum()),
             "improved": bins["before"][0].as_py() - raw.log_determinant >= _TOLERANCE,
         }
         return pa.Table.from_pylist([row])
@@ -225,9 +272,9 @@ def _step(blocks: DataFrame, estimates: DataFrame, width: int) -> DataFrame:
 def fit_mcd(points: DataFrame, width: int, block_points: int = BLOCK_POINTS) -> DataFrame:
     """The reweighted MCD estimate of each ``group`` of ``point`` arrays with ``width`` numbers.
 
-    Returns ``group``, ``centre`` and ``whitener``, the latter row by row: a point's Mahalanobis
-    distance is the length of ``whitener @ (point - centre)``. Each group is stepped until it stops
-    improving, which it must, as the determinant cannot fall below 1.
+    Returns ``group``, its ``count`` of points, ``centre`` and ``whitener``, the latter row by row:
+    a point's Mahalanobis distance is the length of ``whitener @ (point - centre)``. Each group is
+    stepped until it stops improving, which it must, as the determinant has a positive floor.
 
     Rows are dealt to blocks by all their columns. Where many points may be equal, add a column that
     tells them apart, or they will all share one block.
@@ -236,7 +283,7 @@ def fit_mcd(points: DataFrame, width: int, block_points: int = BLOCK_POINTS) ->
     moving, finished = settle(_first_estimates(blocks, width)), None
     while True:
         estimates, found = settle_measured(_step(blocks, moving, width), left="count_if(improved)")
-        done = estimates.where(~F.col("improved")).select("group", "centre", "whitener")
+        done = estimates.where(~F.col("improved")).select("group", "count", "centre", "whitener")
         finished = done if finished is None else finished.union(done)
         if not found["left"]:
             return finished

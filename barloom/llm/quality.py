@@ -4,6 +4,9 @@ Two fixed rules reject what is too short or too repetitive to judge. Every other
 vector of transformed statistics. The typical vector and its spread are estimated robustly for each
 language and source, and a document is rejected if its Mahalanobis distance from them is improbable.
 Thresholds thus adapt: digits that are normal in one source are junk in another.
+
+Every language and source has its own estimate, however small it is. The fewer its documents, the
+more that leans on the estimate of its language, which leans on that of the corpus in the same way.
 """
 
 from __future__ import annotations
@@ -18,13 +21,14 @@ from pyspark.sql import functions as F
 
 from barloom.llm import arrays
 from barloom.llm.columns import bind, text_of
-from barloom.llm.covariance import chi_square_quantile, fit_mcd
+from barloom.llm.covariance import Ellipsoid, chi_square_quantile, fit_mcd, shrink
 from barloom.llm.execution import Carried, settle, with_fields
 from barloom.llm.text_counts import STATISTICS, count_texts
 from barloom.session import broadcast_if_small
 
 # The shares that describe a document: the count, what it is a share of, and the share by which two
-# good documents may well differ even where nearly all have none. That is the share's unit.
+# good documents may well differ even where nearly all have none. That is the share's unit, which
+# matters only in a group where so many documents tie in the share that it has no spread.
 _SHARES = (
     ("n_symbols", "word_chars", 0.002),
     ("n_capitals", "word_chars", 0.01),
@@ -42,14 +46,14 @@ _WIDTH = len(_SHARES) + 1
 class QualityRules:
     """The two fixed rules, and how improbable a document must be to be an outlier.
 
-    A language and source with fewer than ``min_documents`` distinct documents is judged with its
-    whole language, and a language with as few with the whole corpus.
+    A language counts in the estimate of each of its sources like ``prior_documents`` more documents
+    of that source, and so does the corpus in the estimate of a language.
     """
 
     min_words: int = 50
     max_repeated_percent: int = 50
     outlier_probability: float = 1e-3
-    min_documents: int = 100
+    prior_documents: float = 50
 
 
 def _statistics(texts: pa.Array) -> pa.Array:
@@ -89,31 +93,54 @@ def _scopes() -> Column:
     return F.array(F.to_json(F.array(lang, source)), F.to_json(F.array(lang)), F.lit("[]"))
 
 
+def _profile(levels: list[dict], prior_documents: float) -> dict[str, object]:
+    """Blend the estimates of a source, its language and the corpus, given in that order."""
+    shares, rest = [], 1.0
+    for level in levels[:-1]:
+        shares.append(rest * level["count"] / (level["count"] + prior_documents))
+        rest -= shares[-1]
+    shares.append(rest)
+    chain = [
+        Ellipsoid(np.array(level["centre"]), np.reshape(level["whitener"], (_WIDTH, _WIDTH)))
+        for level in levels
+    ]
+    # The corpus has nothing to lean on, and half of a tiny one looks far tighter than it is.
+    centre, whitener = shrink(chain, shares, doubt=(_WIDTH / levels[-1]["count"]) ** 2)
+    words = math.exp(np.dot(shares, [level["log_words"] for level in levels]))
+    return {"centre": centre, "whitener": whitener.ravel(), "typical_words": words}
+
+
 def fit_profiles(measured: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Estimate what is typical of each language and source, from all rows of ``with_statistics``.
 
     Only documents that pass the fixed rules count, and copies count once per source, so that a
     large group of them cannot make itself the norm. Null is a language, and a source, like any
-    other. A corpus that is too small altogether gives no profile.
+    other. No documents give no profile.
     """
+
+    def blend(chains: pa.Array) -> pa.Array:
+        return pa.array([_profile(levels, rules.prior_documents) for levels in chains.to_pylist()])
+
     points = settle(
         measured.where(~_base_failed(rules))
-        .select(_scopes().alias("scopes"), _point().alias("point"), "text_hash")
+        .select(_scopes().alias("scopes"), _point().alias("point"), "n_words", "text_hash")
         .distinct()
     )
-    choices = points.groupBy("scopes").count()
-    choices = choices.select(
-        F.col("scopes")[0].alias("scope"), "count", F.posexplode("scopes").alias("breadth", "group")
-    )
-    large = choices.groupBy("group").agg(F.sum("count").alias("n"))
-    chosen = broadcast_if_small(
-        choices.join(large.where(F.col("n") >= rules.min_documents), "group")
+    identity = F.xxhash64("scopes", "text_hash").alias("identity")
+    members = points.select(F.explode("scopes").alias("group"), "point", "n_words", identity)
+    lengths = members.groupBy("group").agg(F.avg(F.log("n_words")).alias("log_words"))
+    level = F.struct("breadth", "count", "centre", "whitener", "log_words")
+    returns = "centre array<double>, whitener array<double>, typical_words double"
+    return (
+        points.select("scopes")
+        .distinct()
+        .select(F.col("scopes")[0].alias("scope"), F.posexplode("scopes").alias("breadth", "group"))
+        .join(fit_mcd(members, _WIDTH).join(lengths, "group"), "group")
         .groupBy("scope")
-        .agg(F.min_by("group", "breadth").alias("group"))
+        .agg(F.sort_array(F.collect_list(level)).alias("levels"))
+        .withColumn("profile", F.arrow_udf(blend, returns)("levels"))
+        .select("scope", "profile.*")
     )
-    identity = F.xxhash64("scopes", "text_hash").alias("identity")
-    members = points.select(F.explode("scopes").alias("group"), "point", identity)
-    return chosen.join(fit_mcd(members.join(chosen, "group", "left_semi"), _WIDTH), "group")
 
 
 def _distance() -> Column:
@@ -124,7 +151,10 @@ def _distance() -> Column:
 
         return F.sqrt(sum(F.pow(coordinate(row), 2) for row in range(_WIDTH)))
 
-    return bind(F.zip_with("point", "centre", lambda value, centre: value - centre), length)
+    # The statistics of a text vary inversely with its length, so a short one gets more room.
+    certainty = F.sqrt(F.least(F.col("n_words") / F.col("typical_words"), F.lit(1.0)))
+    gap = F.zip_with("point", "centre", lambda value, centre: value - centre)
+    return certainty * bind(gap, length)
 
 
 def judge(
@@ -132,11 +162,13 @@ def judge(
 ) -> DataFrame:
     """To rows of ``with_statistics`` add ``base_failed``, Mahalanobis ``distance`` and ``kept``.
 
+    For a text that is shorter than is typical of its kind, the covariance is widened in proportion.
     The distance is null where the fixed rules fail, as they do for null and empty texts, and where
     there is no profile; such a document is judged by the fixed rules alone. Repeated rows repeat.
     """
     carried = Carried(measured)
-    rows = carried.beside(base_failed=_base_failed(rules), point=_point(), scope=_scopes()[0])
+    place = {"point": _point(), "scope": _scopes()[0], "n_words": F.col("n_words")}
+    rows = carried.beside(base_failed=_base_failed(rules), **place)
     rows = rows.join(broadcast_if_small(profiles), "scope", "left")
     rows = rows.withColumn("distance", F.when(~F.col("base_failed"), _distance()))
     limit = math.sqrt(chi_square_quantile(1 - rules.outlier_probability, _WIDTH))

@@ -1,9 +1,11 @@
+import json
 import random
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from barloom.llm import covariance, quality, queries, queries_sql
 from tests.compare import assert_matches_sql
@@ -60,6 +62,69 @@ def test_a_third_of_outliers_does_not_move_an_estimate_over_many_blocks(spark):
     assert found["flat"].centre == pytest.approx([1, 2])
 
 
+def plain_mcd(points):
+    """The reweighted MCD estimate in three dimensions, by the textbook: many starts, no floor."""
+
+    def distances(subset):
+        gaps = points - subset.mean(axis=0)
+        return np.einsum("ij,jk,ik->i", gaps, np.linalg.inv(np.cov(subset.T)), gaps)
+
+    chance, halves = np.random.default_rng(0), []
+    for _ in range(30):
+        half = chance.choice(points, 8, replace=False)
+        for _ in range(40):
+            half = points[np.argsort(distances(half))[: len(points) // 2 + 1]]
+        halves.append(half)
+    raw = distances(min(halves, key=lambda half: np.linalg.det(np.cov(half.T))))
+    # The 97.5% quantile of chi-square, and the consistency factors for 50% and 97.5% of a normal.
+    return np.sqrt(distances(points[raw / 2.457 <= 9.348]) / 1.078)
+
+
+def test_distances_match_a_plain_estimate_at_the_small_scale_of_real_statistics(spark):
+    chance, spread = np.random.default_rng(1), [[0.06, 0, 0], [0, 0.02, 0.02], [0, 0.02, 0.03]]
+    clean = chance.multivariate_normal([16, 1.3, 2.4], spread, 3000)
+    points = np.vstack([clean, chance.normal([15, 3, 1], 0.4, (700, 3))])
+    table = pa.table({"group": ["a"] * len(points), "point": points.tolist()})
+    fitted = covariance.fit_mcd(spark.createDataFrame(table), 3, block_points=1000).first()
+    found = np.linalg.norm((points - fitted.centre) @ np.reshape(fitted.whitener, (3, 3)).T, axis=1)
+    # The textbook's factor ignores the outliers, which makes its distances 2% short here, and two
+    # searches end in slightly different halves.
+    assert found == pytest.approx(plain_mcd(points), rel=0.06, abs=0.03)
+    assert np.mean(found[: len(clean)] ** 2) == pytest.approx(3, rel=0.04)
+
+
+def measured_rows(spark, capitals, stops, sources):
+    """Statistics of made-up texts of a thousand words that differ in just these two counts."""
+    alike = dict.fromkeys(quality.STATISTICS, 0) | {"n_words": 1000, "n_lines": 9, "lang": "en"}
+    differing = {"n_capitals": capitals, "n_punctuation": stops, "source": sources}
+    table = pa.table(differing | {"text_hash": np.arange(len(stops))})
+    literals = {name: F.lit(value) for name, value in alike.items() if name not in differing}
+    return spark.createDataFrame(table).withColumns(literals | {"word_chars": F.lit(10_000)})
+
+
+def test_a_document_that_only_breaks_a_correlation_is_rejected_by_the_covariance(spark):
+    chance = np.random.default_rng(2)
+    sentences = chance.integers(100, 300, 800)
+    capitals, stops = [120, *sentences + chance.integers(-9, 9, 800)], [280, *sentences]
+    measured = measured_rows(spark, capitals, stops, ["web"] * len(stops))
+    profiles = quality.fit_profiles(measured)
+    uncorrelated = profiles.withColumn("whitener", F.lit(np.eye(quality._WIDTH).ravel().tolist()))
+    for by, rejected in ((profiles, [0]), (uncorrelated, [])):
+        found = quality.judge(measured, by).where("NOT kept").collect()
+        assert [row.text_hash for row in found] == rejected
+
+
+def test_a_source_leaves_its_language_gradually_as_it_grows(spark):
+    sizes = {"web": 3000, "a": 1, "b": 25, "c": 99, "d": 100, "e": 450}
+    sources = [name for name, size in sizes.items() for _ in range(size)]
+    capitals = [100 if source == "web" else 10_000 for source in sources]
+    profiles = quality.fit_profiles(measured_rows(spark, capitals, [0] * len(sources), sources))
+    centres = {json.loads(row.scope)[1]: row.centre[2] for row in profiles.collect()}
+    language, own = centres.pop("web"), np.arcsin(1) / np.arcsin(0.1)
+    moved = {name: (centre - language) / (own - language) for name, centre in centres.items()}
+    assert moved == pytest.approx({name: sizes[name] / (sizes[name] + 50) for name in centres})
+
+
 def test_groups_whose_points_leave_blocks_empty_are_estimated(spark):
     table = {"group": list("abcde") * 80, "point": [[float(n), 2.0] for n in range(5)] * 80}
     fitted = covariance.fit_mcd(spark.createDataFrame(pa.table(table)), 2, block_points=10)
@@ -81,7 +146,8 @@ def test_texts_of_one_template_are_spread_over_blocks_and_judged(spark, monkeypa
     kept = quality.drop_low_quality(corpus.documents(spark, rows)).select("doc_id")
     assert sorted(row.doc_id for row in kept.collect()) == list(range(count))
     sizes = [len(row.points) // quality._WIDTH for row in dealt[0].collect()]
-    assert sum(sizes) == len(rows)
+    # Every document is a point of its source, of its language and of the corpus.
+    assert sum(sizes) == 3 * len(rows)
     assert max(sizes) <= covariance.BLOCK_POINTS
 
 
