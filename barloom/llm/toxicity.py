@@ -21,7 +21,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.llm import arrays
@@ -47,15 +47,14 @@ class Training:
     """The bounds and penalties of a fit.
 
     The model is fitted to a sample: the ``max_documents`` labelled ids with the smallest hashes,
-    and of those as many as hold ``max_entries`` occurrences of features. Features are the up to
-    ``max_features`` words and stems that lean most to toxic documents, by a G-test of at least
-    ``min_evidence``. ``penalty`` is the price, in nats, of moving a weight one unit away from what
-    that test suggests.
+    and of those as many as hold ``max_entries`` occurrences of features; a text that is too long
+    for the room left is passed over. Features are all words and stems that lean to toxic documents,
+    by a G-test of at least ``min_evidence``. ``penalty`` is the price, in nats, of moving a weight
+    one unit away from what that test suggests.
     """
 
     max_documents: int = 50_000
     max_entries: int = 2_000_000
-    max_features: int = 20_000
     min_evidence: float = 10.83
     penalty: float = 0.5
 
@@ -162,8 +161,7 @@ def _screen(sample: DataFrame, toxic_share: float, training: Training) -> pa.Tab
     evidence = 2 * (surprise(bad, seen * share) + surprise(seen - bad, seen * (1 - share)))
     leaning = counts.where((bad > seen * share) & (evidence >= training.min_evidence))
     leaning = leaning.withColumn("log_odds", evidence / 2 - math.log(total["tried"]))
-    best = leaning.orderBy(F.desc("log_odds"), "feature")
-    return best.limit(training.max_features).toArrow().sort_by("feature")
+    return leaning.select("feature", "log_odds").toArrow().sort_by("feature")
 
 
 def _bags(sample: DataFrame, features: np.ndarray, training: Training) -> pa.Table:
@@ -185,9 +183,12 @@ def _bags(sample: DataFrame, features: np.ndarray, training: Training) -> pa.Tab
     bags = sample.select(F.xxhash64("doc_id", "text").alias("draw"), "toxic", bag)
     bags = settle(bags.dropDuplicates(["draw"]))
     sizes = bags.select("draw", F.size("bag.feature").alias("entries"))
-    sizes = sizes.orderBy("draw").limit(training.max_documents)
-    held = F.sum("entries").over(Window.partitionBy(F.lit(0)).orderBy("draw"))
-    fitting = sizes.withColumn("held", held).where(F.col("held") <= training.max_entries)
+    room, draws = training.max_entries, []
+    for draw, entries in sizes.orderBy("draw").limit(training.max_documents).collect():
+        if entries <= room:
+            room -= entries
+            draws.append(draw)
+    fitting = sample.sparkSession.createDataFrame(pa.table({"draw": pa.array(draws, pa.int64())}))
     kept = bags.join(F.broadcast(fitting), "draw", "left_semi")
     return kept.select("draw", "toxic", "bag.*").toArrow().sort_by("draw")
 

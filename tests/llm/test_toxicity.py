@@ -1,13 +1,17 @@
 import math
 import random
+import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from barloom.llm import queries, toxicity
+from barloom.llm import arrays, queries, toxicity
 from tests.llm import corpus
 
 # Made-up insults for the test.
 INSULTS = ("grumbleworm", "snollyfrog", "quackwit")
+SAMPLE = "doc_id long, text string, toxic boolean"
 
 
 def labelled(n):
@@ -52,6 +56,34 @@ def test_sentences_combine_by_noisy_or(spark, model):
     assert together == pytest.approx(leak + 2 * (rude - leak) + (fine - leak))
 
 
+def test_a_loop_over_sentences_and_words_gives_the_scores(spark, model):
+    weights = dict(zip(model.features.tolist(), model.weights, strict=True))
+
+    def weight(word):
+        whole, stem = arrays.hash_strings(pa.array([word, word[:5]])).view(np.int64).tolist()
+        return weights.get(whole, 0) + weights.get(~stem, 0)
+
+    def harmless(log_odds):
+        return 1 / (1 + math.exp(log_odds))
+
+    docs = corpus.documents(spark, [labelled(n)[:2] for n in range(2000, 2020)])
+    for row in toxicity.score(docs, model).collect():
+        clean = harmless(model.leak)
+        for sentence in re.split(r"(?<=[.!?])\s", row.text.lower()):
+            evidence = sum(map(weight, re.findall(r"\w+", sentence)))
+            clean *= harmless(toxicity._BIAS + evidence) / harmless(toxicity._BIAS)
+        assert row.score == pytest.approx(1 - clean)
+
+
+def test_texts_too_long_for_the_sample_leave_the_others_in_it(spark):
+    # Made-up spam, of which any one text exceeds the bound on the sample.
+    spam = [(n, "quackwit. " * 3_000, True) for n in range(500, 540)]
+    rows = [labelled(n) for n in range(300)] + spam
+    sample = spark.createDataFrame([(*row[:2], bool(row[2])) for row in rows], SAMPLE)
+    features = arrays.hash_strings(pa.array(["quackwit"])).view(np.int64)
+    assert len(toxicity._bags(sample, features, toxicity.Training(max_entries=2_000))) == 300
+
+
 def test_odd_rows_are_scored_whole(spark, model):
     rows = [*corpus.odd_rows(), (1, corpus.prose("long", 250_000) + " snollyfrog")]
     docs = corpus.with_clashing_columns(corpus.documents(spark, rows))
