@@ -29,11 +29,14 @@ from barloom.llm.columns import BLANK, WORD, digest_of, text_of, uniform, words_
 from barloom.llm.execution import Carried, settle
 from barloom.session import broadcast_if_small, task_slots
 
-# numpy draws from fewer than a billion items; a larger mix gets longer blocks.
-_MAX_BLOCKS = 900_000_000
 # The documents of a source that one task lines up.
 _STRETCH_ROWS = 1_000
 _FEISTEL_ROUNDS = 4
+# By default JSON would cut times to the millisecond, and so take different rows for one.
+_WHOLE_TIMES = {
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
 
 
 @dataclass(frozen=True)
@@ -74,6 +77,20 @@ def share_out(total: float, weights: np.ndarray, limits: np.ndarray) -> np.ndarr
     return shares
 
 
+def hypergeometric(chance: np.random.Generator, counts: np.ndarray, wanted: int) -> np.ndarray:
+    """How many of each kind a draw of ``wanted`` items holds; numpy's stops at a billion items.
+
+    Tossing a coin for every item gives a uniform subset of about the right size. Further tosses
+    add what is missing or put back the excess, each leaving about the root of the error before it.
+    No item is ever treated unlike another, so the final subset is exactly uniform.
+    """
+    taken = np.zeros_like(counts)
+    while missing := wanted - int(taken.sum()):
+        pool = counts - taken if missing > 0 else taken
+        taken = taken + np.sign(missing) * chance.binomial(pool, abs(missing) / pool.sum())
+    return taken
+
+
 def split_quotas(
     quotas: np.ndarray, shards: int, wanted: range, seed: int
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -92,7 +109,7 @@ def split_quotas(
             return
         middle = (low + high) // 2
         room = middle * total // shards - low * total // shards
-        left = np.random.default_rng([seed, low, high]).multivariate_hypergeometric(counts, room)
+        left = hypergeometric(np.random.default_rng([seed, low, high]), counts, room)
         yield from descend(low, middle, before, left)
         yield from descend(middle, high, before + left, counts - left)
 
@@ -119,7 +136,7 @@ def permute(places: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> np.ndarr
 
 def _row_key(docs: DataFrame) -> Column:
     others = [F.col(quoted(name)) for name in docs.columns if name != "text"]
-    return digest_of(F.to_json(F.struct(F.sha2("text", 256).alias("text"), *others)))
+    return digest_of(F.to_json(F.struct(F.sha2("text", 256).alias("text"), *others), _WHOLE_TIMES))
 
 
 def _targets(sized: DataFrame, weights: DataFrame, recipe: Recipe) -> pa.Table:
@@ -218,8 +235,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
         .withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
     )
     sources = _targets(sized, weights, recipe)
-    wanted = sources["wanted"].to_numpy()
-    block_words = max(recipe.block_words, math.ceil(wanted.sum() / _MAX_BLOCKS))
+    wanted, block_words = sources["wanted"].to_numpy(), recipe.block_words
     by_source = docs.sparkSession.createDataFrame(sources).withColumnRenamed("source", "of")
     sized = sized.join(broadcast_if_small(by_source), F.col("source").eqNullSafe(F.col("of")))
     readings = _readings(_lined_up(sized, recipe.seed), block_words, recipe.cut_to_target)

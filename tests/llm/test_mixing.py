@@ -48,6 +48,21 @@ def test_a_shard_is_a_hypergeometric_draw():
     assert np.var(draws) == pytest.approx(20 * 0.3 * 0.7 * 80 / 99, rel=0.1)
 
 
+def test_trillions_of_blocks_are_drawn_exactly_and_fairly():
+    counts, chance = np.array([3, 0, 7]) * 10**12, np.random.default_rng(0)
+    draws = np.array([mixing.hypergeometric(chance, counts, 5 * 10**12) for _ in range(3000)])
+    assert (draws.sum(axis=1) == 5 * 10**12).all() and not draws[:, 1].any()
+    variance = 5e12 * 0.3 * 0.7 * 0.5
+    assert draws[:, 0].mean() == pytest.approx(1.5e12, abs=4 * np.sqrt(variance / 3000))
+    assert draws[:, 0].var() == pytest.approx(variance, rel=0.1)
+
+
+def test_rows_that_differ_by_a_microsecond_keep_their_own_values(spark):
+    columns = ["1L AS doc_id", "'a b' AS text", "'web' AS source", "timestamp_micros(id) AS seen"]
+    mixed = mixing.mix(spark.range(2).selectExpr(*columns), weights(spark, ("web", 1.0)))
+    assert sorted(row.seen.microsecond for row in mixed.collect()) == [0, 1]
+
+
 def test_a_mix_meets_its_targets_to_the_word_on_odd_rows(spark):
     rows = [(n, corpus.prose(n, 5 + n % 40), "en", "hot" if n % 4 else "rare") for n in range(3000)]
     rows += [(5000, "never taken", "en", "unweighted"), *corpus.odd_rows()]
