@@ -2,6 +2,9 @@
 
 Each stage takes the session, its predecessor's documents and the folder of the tables. ``run``
 stores every stage's output in the shared folder, so that a lost executor costs one stage's tasks.
+
+All stages take texts of any length whole, and give an empty table for an empty one. The first four
+return the columns that they are given, extra ones included, whatever those are called.
 """
 
 from __future__ import annotations
@@ -18,23 +21,40 @@ from barloom.session import scratch_path
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what is too short, repetitive or unlike its kind; null and empty texts are too short."""
+    """Drop what is too short, repetitive or unlike its kind.
+
+    Null and empty texts are too short, and null is a language and a source like any other. Equal
+    texts of one source, and so repeated rows, all stay or all go.
+    """
     return quality.drop_low_quality(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of copies and near copies."""
+    """Keep the document with the smallest id of every group of copies and near copies.
+
+    Of rows that tie for that id, repeated ones included, one stays. A null or empty text is like
+    no other, and stays once for its id.
+    """
     return jaccard.drop_near_duplicates(docs)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every repeated passage out, recount ``n_chars``, and drop texts with no word left."""
+    """Cut every repeated passage out, recount ``n_chars``, and drop texts with no word left.
+
+    Null and empty texts therefore go. No occurrence of a passage is spared, so rows that repeat a
+    text of a passage's length or more all go too.
+    """
     cut = repeats.remove_repeats(docs).where(F.col("text").rlike(WORD))
     return cut.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take whole documents to their sources' targets, each never, once or twice, and shuffle."""
+    """Take whole documents to their sources' targets, each never, once or twice, and shuffle.
+
+    Null and empty texts are never taken, null is a source, and a repeated row is a document of its
+    own. The columns stay those of documents, so a shard shows only as a run of rows in one file;
+    ``mixing.mix`` also gives its number.
+    """
     carried = Carried(docs)
     needed = {name: F.col(name) for name in ("doc_id", "text", "source")}
     recipe = replace(queries.MIX_RECIPE, cut_to_target=False)
@@ -43,7 +63,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every row's token ids, with digests of them and of the bytes that they decode to."""
+    """Every row's token ids, with digests of them and of the bytes that they decode to.
+
+    A null or empty text has no tokens, and repeated rows repeat. Of the given columns, only
+    ``doc_id``, ``lang`` and ``source`` are kept.
+    """
     rows = bpe.round_trip(docs, queries.default_ranks())
     return rows.select("doc_id", "lang", "source", "token_ids", *queries.round_trip_digests())
 
