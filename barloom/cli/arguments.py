@@ -56,6 +56,7 @@ def _add_batch_commands(add: AddCommand) -> None:
         command.add_argument("--start", type=utc, default="2000-01-01", help="where history begins")
 
     extent = _with_strategies(add(Commands.gold), STRATEGIES).add_mutually_exclusive_group()
+    extent.add_argument("--update", action="store_true", help="rebuild only what has gone stale")
     extent.add_argument("--since", type=utc, help="repair a table that was last built at this time")
     extent.add_argument("--last-bar", action="store_true", help="add only the bar that just closed")
 
@@ -69,6 +70,7 @@ def _add_live_commands(add: AddCommand) -> None:
     live.add_argument("--catch-up", action="store_true", help="first store what an outage missed")
     live.add_argument("--rebuild", action="store_true", help="first rebuild gold from silver")
     live.add_argument("--with-feeds", action="store_true", help="also load the overlays' feeds")
+    live.add_argument("--revise", action="store_true", help="correct bars for late history")
     stream.add_argument("feed", choices=LOADERS)
     for command in (live, stream):
         command.add_argument("--once", action="store_true", help="stop when caught up")
@@ -77,7 +79,7 @@ def _add_live_commands(add: AddCommand) -> None:
 
 
 def _add_exploring_commands(add: AddCommand) -> None:
-    add(Commands.tables)
+    add(Commands.tables).add_argument("--with-symbols", action="store_true", help="scan for them")
     add(Commands.health)
     extent, points = _with_table(add(Commands.extent)), _with_table(add(Commands.points))
     for command in (extent, points):

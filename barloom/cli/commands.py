@@ -19,12 +19,13 @@ from barloom.plans.crops import load_land_cover, refresh_crops
 from barloom.plans.gold import Strategy, build_closed_bar, rebuild_gold, repair_gold
 from barloom.plans.health import landing_health
 from barloom.plans.refresh import refresh_lake, top_up_vendors
+from barloom.plans.updates import update_gold
 from barloom.sources.landing import Landing, read_downloads
 from barloom.storage import Lake, Table, catalog
 from barloom.streaming import ingest
 from barloom.streaming.gas import hourly_gas
-from barloom.streaming.jobs import live_gap_filler, live_strategies, slow_feeds
-from barloom.streaming.runner import LiveJob
+from barloom.streaming.jobs import live_gap_filler, live_lake, live_revising, slow_feeds
+from barloom.streaming.runner import LiveJob, LiveJobs
 from barloom.streaming.vegetation import curve_updater
 
 BACKFILLS = ("exchange", "broker", "datafeed", "macro", "weather", "acreage", "gas")
@@ -127,11 +128,13 @@ class Commands:
         prices.sync_broker(self.lake, pages, instruments, clock=self.options.clock)
 
     def gold(self) -> None:
-        """Rebuild gold tables, repair them, or add only the bar that closed last."""
+        """Rebuild gold tables, update or repair them, or add only the bar that closed last."""
         clock = self.options.clock
         for strategy in self._strategies():
             if self.options.last_bar:
                 build_closed_bar(self.lake, strategy, clock)
+            elif self.options.update:
+                update_gold(self.lake, strategy, clock)
             elif self.options.since:
                 repair_gold(self.lake, strategy, self.options.since, clock)
             else:
@@ -147,24 +150,26 @@ class Commands:
         self._run(LOADERS[self.options.feed](self.landing, self.lake))
 
     def live(self) -> None:
-        """Run strategies that share a price feed live."""
+        """Run strategies live, side by side if they read different price feeds."""
         wanted, setup = self.options, (self.landing, self.lake, *self._strategies())
-        job = live_strategies(
-            *setup,
-            feeds=slow_feeds(*setup) if wanted.with_feeds else (),
-            warm_start=wanted.warm_start,
-            catch_up_to=wanted.clock if wanted.catch_up else None,
-            rebuild=wanted.rebuild,
-        )
-        self._run(job)
+        overlays = slow_feeds(*setup) if wanted.with_feeds else ()
+        shared = {"feeds": overlays, "rebuild": wanted.rebuild}
+        if wanted.revise and (wanted.warm_start or wanted.catch_up):
+            raise SystemExit("--revise reads all history itself; drop --warm-start and --catch-up")
+        if wanted.revise:
+            self._run(live_revising(*setup, **shared))
+        else:
+            clock = wanted.clock if wanted.catch_up else None
+            self._run(live_lake(*setup, warm_start=wanted.warm_start, catch_up_to=clock, **shared))
 
     def health(self) -> DataFrame:
         """Count each source's landed and unreadable payloads."""
         return landing_health(self.landing, self.options.clock)
 
     def tables(self) -> DataFrame:
-        """List the stored tables."""
-        return self.lake.summary().orderBy("layer", "table_name")
+        """List the stored tables, from their files' footers."""
+        listed = self.lake.summary() if self.options.with_symbols else self.lake.inventory()
+        return listed.orderBy("layer", "table_name")
 
     def extent(self) -> DataFrame:
         """Count the rows of each series of a table, and give their first and last time."""
@@ -232,7 +237,7 @@ class Commands:
         time = wanted.time or table.spec.time
         return explore.Curves(rows, series, time, wanted.symbols, wanted.start, wanted.end)
 
-    def _run(self, job: LiveJob) -> None:
+    def _run(self, job: LiveJob | LiveJobs) -> None:
         if self.options.once:
             job.catch_up()
             return
@@ -240,7 +245,5 @@ class Commands:
         for request in (signal.SIGINT, signal.SIGTERM):
             signal.signal(request, lambda *_: stop.set())
         running = job.start(timedelta(seconds=self.options.every))
-        while not stop.is_set():
-            if running.query.awaitTermination(1):
-                return
+        running.wait(until=stop.is_set)
         running.shut_down()

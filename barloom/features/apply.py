@@ -10,7 +10,7 @@ from datetime import timedelta
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -43,6 +43,7 @@ def add_features(
     *,
     step: timedelta = MINUTE,
     stored: DataFrame | None = None,
+    short: bool = False,
 ) -> DataFrame:
     """Append the outputs of ``features`` to bars that are unique by ``symbol`` and ``ts``.
 
@@ -51,22 +52,22 @@ def add_features(
 
     To continue series, pass in ``stored`` each symbol's last ``lookback_of(features)`` bars before
     the new ones, with their outputs. The result then equals that of a run over the whole history.
+
+    Series that are known to be ``short`` are not sliced, which saves passes and changes no value.
     """
     _validate(bars, features)
     windowed, framed, stateful = _by_method(features)
 
-    series = with_time_slice(bars, slice_span(step))
+    series = bars.withColumn(SLICE, F.lit(0)) if short else with_time_slice(bars, slice_span(step))
     if stored is not None:
         inputs = bars.select("symbol", "ts", *_inputs(features)).schema
         earlier = conform(stored, _with_outputs(inputs, stateful))
         series = union_all([series, earlier.withColumn(SLICE, F.lit(_STORED_SLICE))])
-    if windowed or framed:
-        series = with_lookback(series, ["symbol"], lookback_of([*windowed, *framed]))
-        series = _run_windowed(series, windowed) if windowed else series
-        series = _run_framed(series, framed) if framed else series
-        series = series.where(~F.col(BORROWED)).drop(BORROWED)
-    if stateful:
-        series = _run_stateful(series, stateful)
+    if short:
+        series = _run_windowed(series, windowed, Window.partitionBy("symbol").orderBy("ts"))
+        series = _run_whole(series, [*framed, *stateful]) if framed or stateful else series
+    else:
+        series = _run_sliced(series, windowed, framed, stateful)
     new_bars = series.where(f"{SLICE} != {_STORED_SLICE}") if stored is not None else series
     return new_bars.selectExpr(*map(quoted, [*bars.columns, *_outputs(features)]))
 
@@ -105,8 +106,23 @@ def _validate(bars: DataFrame, features: Sequence[Feature]) -> None:
         raise ValueError(f"feature outputs need names of their own: {taken}")
 
 
-def _run_windowed(series: DataFrame, features: Sequence[WindowFeature]) -> DataFrame:
-    window = within_slice(["symbol"], "ts")
+def _run_sliced(
+    series: DataFrame,
+    windowed: Sequence[WindowFeature],
+    framed: Sequence[FrameFeature],
+    stateful: Sequence[StatefulFeature],
+) -> DataFrame:
+    if windowed or framed:
+        series = with_lookback(series, ["symbol"], lookback_of([*windowed, *framed]))
+        series = _run_windowed(series, windowed, within_slice(["symbol"], "ts"))
+        series = _run_framed(series, framed) if framed else series
+        series = series.where(~F.col(BORROWED)).drop(BORROWED)
+    return _run_stateful(series, stateful) if stateful else series
+
+
+def _run_windowed(
+    series: DataFrame, features: Sequence[WindowFeature], window: WindowSpec
+) -> DataFrame:
     columns = {
         name: expression.cast("double")
         for feature in features
@@ -119,6 +135,32 @@ def _arrays(table: pa.Table, names: Iterable[str]) -> Bars:
     return {name: table[name].cast(pa.float64(), safe=False).to_numpy() for name in names}
 
 
+def _run_whole(series: DataFrame, features: Sequence[StatefulFeature]) -> DataFrame:
+    """Run each symbol in one go, from the state that its stored bars give."""
+    inputs, outputs = _inputs(features), _outputs(features)
+
+    def run(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("ts")
+        n_stored = np.count_nonzero(rows[SLICE].to_numpy() == _STORED_SLICE)
+        if n_stored == len(rows):
+            return rows[:0]
+        stored = _arrays(rows[:n_stored], [*inputs, *outputs])
+        rows = rows[n_stored:].drop_columns(outputs)
+        return _with_values(rows, features, [feature.start(stored) for feature in features])
+
+    schema = _with_outputs(series.drop(*outputs).schema.toNullable(), features)
+    return conform(series, schema).groupBy("symbol").applyInArrow(run, schema)
+
+
+def _with_values(rows: pa.Table, features: Sequence[StatefulFeature], states: Sequence) -> pa.Table:
+    """Append the outputs for these ordered bars, given each feature's state before the first."""
+    bars = _arrays(rows, _inputs(features))
+    for feature, state in zip(features, states, strict=True):
+        for name, values in zip(feature.outputs, feature.run(state, bars), strict=True):
+            rows = rows.append_column(name, pa.array(np.asarray(values, dtype=np.float64)))
+    return rows
+
+
 def _run_framed(series: DataFrame, features: Sequence[FrameFeature]) -> DataFrame:
     """Run every slice from nothing: the bars that it has borrowed fill its first frames."""
     inputs = _inputs(features)
@@ -175,7 +217,6 @@ def _starting_states(series: DataFrame, features: Sequence[StatefulFeature]) ->
 
 def _run_stateful(series: DataFrame, features: Sequence[StatefulFeature]) -> DataFrame:
     """Run every slice from its starting states. Both passes over the bars share one shuffle."""
-    inputs = _inputs(features)
     passed_on = series.drop(*_outputs(features)).schema
     passed_names = passed_on.names
 
@@ -183,13 +224,8 @@ def _run_stateful(series: DataFrame, features: Sequence[StatefulFeature]) -> Dat
     def run(rows: pa.Table, before: pa.Table) -> pa.Table:
         if rows[SLICE][0].as_py() == _STORED_SLICE:
             return rows.slice(0, 0)
-        rows = rows.select(passed_names).sort_by("ts")
-        bars = _arrays(rows, inputs)
         starts = pickle.loads(before["_states"][0].as_py())
-        for feature, state in zip(features, starts, strict=True):
-            for name, values in zip(feature.outputs, feature.run(state, bars), strict=True):
-                rows = rows.append_column(name, pa.array(np.asarray(values, dtype=np.float64)))
-        return rows
+        return _with_values(rows.select(passed_names).sort_by("ts"), features, starts)
 
     series = series.repartition("symbol", SLICE)
     return (

@@ -28,6 +28,13 @@ def advancing(records: DataFrame) -> DataFrame:
     )
 
 
+def advancing_beyond(records: DataFrame) -> DataFrame:
+    """``advancing`` for records whose symbols have already come as far as ``previous``, or null."""
+    previous = F.col("previous")
+    newer = advancing(records.where(previous.isNull() | (F.col("ts") > previous)))
+    return newer.withColumn("previous_ts", F.coalesce("previous_ts", previous)).drop("previous")
+
+
 def bar_closings(accepted: DataFrame, timeframe: Timeframe) -> DataFrame:
     """For each bar that accepted candles close: ``ingested_at``, ``latency_ms`` and ``live``.
 

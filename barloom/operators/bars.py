@@ -12,21 +12,25 @@ from barloom.functions.time import Timeframe, instant
 from barloom.operators.cleaning import PRICES
 
 
-def bar_values(columns: Sequence[str], first: str = "ts", last: str = "ts") -> list[Column]:
+def bar_values(
+    columns: Sequence[str], first: str = "ts", last: str = "ts", over: str = ""
+) -> list[Column]:
     """The aggregates that make one bar out of finer rows, whose times are ``first`` to ``last``.
 
     The open and close are those of the first and last row even if NaN, since a substitute would
     be a price from another time. The high and low skip NaN. The volume is NaN if any part is.
+
+    With an SQL window clause as ``over``, they give the bar so far on every row.
     """
     values = {
-        "open": f"min_by(open, {first})",
-        "high": "coalesce(max(nanvl(high, NULL)), double('NaN'))",
-        "low": "coalesce(min(nanvl(low, NULL)), double('NaN'))",
-        "close": f"max_by(close, {last})",
+        "open": f"min_by(open, {first}) {over}",
+        "high": f"coalesce(max(nanvl(high, NULL)) {over}, double('NaN'))",
+        "low": f"coalesce(min(nanvl(low, NULL)) {over}, double('NaN'))",
+        "close": f"max_by(close, {last}) {over}",
     }
     if "volume" in columns:
-        values["volume"] = "sum(volume)"
-    values["n_minutes"] = "sum(n_minutes)" if "n_minutes" in columns else "count(*)"
+        values["volume"] = f"sum(volume) {over}"
+    values["n_minutes"] = f"{'sum(n_minutes)' if 'n_minutes' in columns else 'count(*)'} {over}"
     return [F.expr(f"{aggregate} AS {name}") for name, aggregate in values.items()]
 
 

@@ -1,8 +1,8 @@
-"""Looking at stored series: filters, pages, extents, chart preparation and a table overview."""
+"""Looking at stored series: filters, pages, extents and chart preparation."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from barloom.functions.time import MINUTE, instant
 from barloom.functions.values import column, finite_or_null, is_finite, quoted
-from barloom.operators.dedupe import SERIES_KEY, union_all
+from barloom.operators.dedupe import SERIES_KEY
 from barloom.operators.ranks import rows_between_ranks
-from barloom.operators.schema import conform
 from barloom.operators.slices import (
     ROWS_BEFORE,
     ROWS_INSIDE,
@@ -285,25 +284,3 @@ def chart(
     if rebased:
         return pivot(rebase(points, measures), symbols, [f"{name}_rebased" for name in measures])
     return pivot(points, symbols, measures)
-
-
-def summarise_tables(tables: Mapping[tuple[str, str], DataFrame]) -> DataFrame:
-    """Per layer and table name: the row count, the sorted symbols and the latest ``ingested_at``.
-
-    Empty tables are not listed.
-    """
-    per_symbol = [
-        conform(rows, "symbol string, ingested_at timestamp")
-        .groupBy(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "symbol")
-        .agg(F.count("*").alias("n_rows"), F.max("ingested_at").alias("last_update"))
-        for (layer, name), rows in tables.items()
-    ]
-    return (
-        union_all(per_symbol)
-        .groupBy("layer", "table_name")
-        .agg(
-            F.sum("n_rows").alias("n_rows"),
-            F.sort_array(F.collect_list("symbol")).alias("symbols"),
-            F.max("last_update").alias("last_update"),
-        )
-    )

@@ -28,12 +28,18 @@ RankRule = Callable[[Column], Column]
 
 
 def values_at_ranks(
-    rows: DataFrame, keys: Sequence[str], value: str, ranks: Mapping[str, RankRule]
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    ranks: Mapping[str, RankRule],
+    times: str | None = None,
 ) -> DataFrame:
-    """Per key, one column for each entry of ``ranks``: the non-null value at that rank."""
-    tallies = (
-        rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_n"))
-    )
+    """Per key, one column for each entry of ``ranks``: the non-null value at that rank.
+
+    A row stands for as many equal ones as its column ``times`` says, if that is given.
+    """
+    tally = (F.sum(times) if times else F.count("*")).alias("_n")
+    tallies = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(tally)
     sliced = with_range_slice(tallies, [*keys, value])
     wanted = {name: rule(F.col(ROWS_TOTAL)) - F.col(ROWS_BEFORE) for name, rule in ranks.items()}
     holders = slice_offsets(sliced, keys, F.col("_n")).where(
@@ -53,10 +59,12 @@ def values_at_ranks(
     )
 
 
-def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """Per key, the middle value, or the mean of the middle two."""
+def exact_median(
+    rows: DataFrame, keys: Sequence[str], value: str, name: str, times: str | None = None
+) -> DataFrame:
+    """Per key, the middle value, or the mean of the middle two; a row may count ``times``."""
     middle = {"_lower": lambda n: F.ceil(n / 2), "_upper": lambda n: F.floor(n / 2) + 1}
-    return values_at_ranks(rows, keys, value, middle).select(
+    return values_at_ranks(rows, keys, value, middle, times).select(
         *keys, (F.col("_lower") / 2 + F.col("_upper") / 2).alias(name)
     )
 

@@ -5,15 +5,21 @@ Both inputs hold at most one row per symbol and time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.values import is_finite
+from barloom.functions.values import (
+    ColumnOrName,
+    finite_or_null,
+    is_finite,
+    nan_to_null,
+    null_to_nan,
+)
 from barloom.operators.cleaning import PRICES, clean
 from barloom.operators.dedupe import SERIES_KEY, union_by_priority
 from barloom.operators.ranks import exact_median
 from barloom.operators.slices import top_per_key
-from barloom.session import broadcast_if_small, materialise
+from barloom.session import broadcast_if_small, counted
 
 
 def overlap(primary: DataFrame, secondary: DataFrame) -> DataFrame:
@@ -29,19 +35,34 @@ def overlap(primary: DataFrame, secondary: DataFrame) -> DataFrame:
     )
 
 
-def price_offsets(primary: DataFrame, secondary: DataFrame) -> DataFrame:
-    """Per symbol of the secondary vendor, how far its closes lie below the primary's.
+def month_of(time: ColumnOrName) -> Column:
+    """The start of the period by which ``difference_counts`` are kept."""
+    return F.date_trunc("month", time)
 
-    The exact median is the offset to use, since a few bad ticks drag the mean; it is 0 where the
-    vendors never overlap. It is taken over all history, so it looks ahead.
+
+def difference_counts(primary: DataFrame, secondary: DataFrame) -> DataFrame:
+    """Per symbol and month ``ts``, the number ``n`` of the secondary's rows with each ``diff``.
+
+    Rows outside the ``overlap`` count under NaN. Prices move in ticks, so the counts are far fewer
+    than the rows. Those of different months can be made at different times and simply stacked.
     """
-    diffs = materialise(overlap(primary, secondary).select("symbol", "diff"))
-    totals = (
-        diffs.unionByName(secondary.select("symbol"), allowMissingColumns=True)
-        .groupBy("symbol")
-        .agg(F.count("diff").alias("n_overlap"), F.avg("diff").alias("mean_offset"))
+    closes = primary.select(*SERIES_KEY, F.col("close").alias("primary_close"))
+    diff = null_to_nan(finite_or_null("primary_close") - finite_or_null("close"))
+    return (
+        secondary.join(closes, list(SERIES_KEY), "left")
+        .groupBy("symbol", month_of("ts").alias("ts"), diff.alias("diff"))
+        .agg(F.count("*").alias("n"))
     )
-    return totals.join(exact_median(diffs, ["symbol"], "diff", "median"), "symbol", "left").select(
+
+
+def offsets_from_counts(counts: DataFrame) -> DataFrame:
+    """The ``price_offsets`` of the rows that these ``difference_counts`` stand for."""
+    counts, _ = counted(counts.select("symbol", nan_to_null("diff").alias("diff"), "n"))
+    n_overlap = F.sum(F.when(F.col("diff").isNotNull(), F.col("n")).otherwise(0))
+    mean = F.try_divide(F.sum(F.col("diff") * F.col("n")), n_overlap)
+    totals = counts.groupBy("symbol").agg(n_overlap.alias("n_overlap"), mean.alias("mean_offset"))
+    medians = exact_median(counts, ["symbol"], "diff", "median", times="n")
+    return totals.join(medians, "symbol", "left").select(
         "symbol",
         "n_overlap",
         F.coalesce("median", F.lit(0.0)).alias("median_offset"),
@@ -49,6 +70,15 @@ def price_offsets(primary: DataFrame, secondary: DataFrame) -> DataFrame:
     )
 
 
+def price_offsets(primary: DataFrame, secondary: DataFrame) -> DataFrame:
+    """Per symbol of the secondary vendor, how far its closes lie below the primary's.
+
+    The exact median is the offset to use, since a few bad ticks drag the mean; it is 0 where the
+    vendors never overlap. It is taken over all history, so it looks ahead.
+    """
+    return offsets_from_counts(difference_counts(primary, secondary))
+
+
 def largest_divergences(primary: DataFrame, secondary: DataFrame, n: int = 5) -> DataFrame:
     """Per symbol, the ``n`` times of greatest disagreement, with their ``place``."""
     order = [F.abs("diff").desc(), F.col("ts")]

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 from barloom.features.stress import seasonal_stress
 from barloom.functions.time import Timeframe, instant, utc
 from barloom.operators.bars import in_closed_bars, samples_to_bars
+from barloom.operators.spans import Spans
 from barloom.plans.ingest import load_payloads, store_silver
+from barloom.plans.updates import BarBookmark
 from barloom.session import in_parallel
 from barloom.sources import crops, gas, macro, weather
 from barloom.sources.query_results import SavedQuery, decode_rows
@@ -77,9 +79,17 @@ def gas_hours(samples: DataFrame, clock: datetime) -> DataFrame:
 
 
 def roll_up_gas(lake: Lake, clock: datetime) -> None:
-    """Add to the silver gas table the hours that only the stored snapshots cover."""
-    hours = gas_hours(lake.read(catalog.BRONZE_GAS_SNAPSHOTS), clock)
-    store_silver(lake, hours, catalog.SILVER_GAS)
+    """Add to the silver gas table the hours that only the stored snapshots cover.
+
+    Each network's samples are read from the first hour that is new to this job.
+    """
+    source, silver = catalog.BRONZE_GAS_SNAPSHOTS, catalog.SILVER_GAS
+    bookmark = BarBookmark(lake, silver.folder, source, timeframe=Timeframe.H1, clock=clock)
+    if not lake.table(silver).exists() or (stale := bookmark.stale_bars()) is None:
+        store_silver(lake, gas_hours(lake.read(source), clock), silver)
+    elif spans := Spans(stale):
+        store_silver(lake, gas_hours(lake.table(source).between(spans), clock), silver)
+    bookmark.advance()
 
 
 def build_composite_gas(

@@ -16,12 +16,12 @@ from barloom.operators.bars import closed_bars, in_closed_bars, resample
 from barloom.operators.dedupe import union_all
 from barloom.operators.explore import select_series
 from barloom.operators.spans import Spans
-from barloom.session import broadcast_if_small, counted, materialise
+from barloom.session import broadcast_if_small, counted, is_few, materialise
 from barloom.storage import Lake, Table, TableSpec, catalog
 
 # Adds columns to the bars of all symbols. It runs anew for every build, and so for every live
-# micro-batch, and must keep the columns that it is given. Those that it adds with a leading
-# underscore serve the features and are not stored.
+# micro-batch, and must leave the rows and columns that it is given as they are. Those that it adds
+# with a leading underscore serve the features and are not stored.
 Transform = Callable[[DataFrame], DataFrame]
 
 
@@ -32,6 +32,10 @@ class Strategy:
     It covers the chosen ``symbols`` of its source, or all of them. Live jobs also write the
     ``published`` measures of each new bar to the strategy's JSON feed. ``overlays`` are the tables
     that the transform reads, which a job can then keep current.
+
+    A new overlay row makes every bar stale, unless the transform reads only the ``overlay_series``,
+    and those only up to each bar's start. If it reads them ``as_known`` when a bar was built, live
+    bars wait until all overlay rows that have landed are stored.
     """
 
     name: str
@@ -42,6 +46,8 @@ class Strategy:
     published: Sequence[str] = ()
     symbols: Sequence[str] = ()
     overlays: Sequence[TableSpec] = ()
+    overlay_series: Sequence[str] = ()
+    as_known: bool = False
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "timeframe", Timeframe(self.timeframe))
@@ -57,13 +63,13 @@ class Strategy:
 
     def enrich(self, bars: DataFrame, stored: DataFrame | None = None) -> DataFrame:
         """Run the transform and then the features, continuing from ``stored`` bars if given."""
-        given = bars.columns
+        given, short = bars.columns, is_few(bars)
         if self.transform:
             bars = self.transform(materialise(bars))
         working = [name for name in bars.columns if name.startswith("_") and name not in given]
         if self.features:
-            features = [*self.features, FirstBar()]
-            bars = add_features(bars, features, step=self.timeframe.length, stored=stored)
+            features, step = [*self.features, FirstBar()], self.timeframe.length
+            bars = add_features(bars, features, step=step, stored=stored, short=short)
             bars = bars.withColumn(IS_FIRST, F.col(IS_FIRST) == 1)
         return bars.drop(*working)
 

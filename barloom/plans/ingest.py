@@ -15,7 +15,7 @@ from barloom.operators.cleaning import clean
 from barloom.operators.dedupe import SERIES_KEY, first_arrival, first_per_key
 from barloom.operators.schema import conform, with_ingested_at
 from barloom.operators.spans import Span
-from barloom.session import counted, gathered, in_parallel, materialise, measure
+from barloom.session import counted, gathered, in_parallel, materialise, measure, part_of
 from barloom.sources.payloads import N_UNREADABLE, first_records_and_failures, unreadable, usable
 from barloom.storage import Lake, Table, TableSpec, catalog
 
@@ -53,6 +53,15 @@ def store(
     return in_parallel(lake.spark, *writes)[0]
 
 
+def store_new(lake: Lake, rows: DataFrame, bronze: TableSpec, silver: TableSpec) -> None:
+    """``store`` for rows that neither table can hold yet, which must be called only once."""
+    in_parallel(
+        lake.spark,
+        lambda: lake.table(bronze).append(rows),
+        lambda: lake.table(silver).append(part_of(rows, _as_silver(rows, silver))),
+    )
+
+
 def store_in_bulk(
     lake: Lake, rows: DataFrame, bronze: TableSpec, silver: TableSpec | None = None
 ) -> None:

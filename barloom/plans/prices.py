@@ -12,8 +12,9 @@ from barloom.functions.time import DAY, MICROSECOND, MINUTE, Timeframe, instant,
 from barloom.operators.cleaning import clean
 from barloom.operators.coverage import high_water_marks
 from barloom.operators.dedupe import first_arrival, union_all
+from barloom.operators.schema import no_rows
 from barloom.operators.spans import Spans
-from barloom.operators.splice import price_offsets, splice
+from barloom.operators.splice import difference_counts, month_of, offsets_from_counts, splice
 from barloom.plans.ingest import (
     load_deliveries,
     load_payloads,
@@ -25,6 +26,7 @@ from barloom.session import broadcast_if_small, in_parallel, materialise
 from barloom.sources import broker, datafeed, exchange
 from barloom.sources.payloads import first_records_and_failures, usable
 from barloom.storage import Lake, Table, catalog
+from barloom.storage.bookmarks import Bookmark
 
 # How far back the broker serves minutes, and how much of that a start-up reads again.
 BROKER_HISTORY = timedelta(days=31)
@@ -104,7 +106,12 @@ def backfill_broker(
 
     A new symbol starts as far back as the broker serves. Older holes are left to ``sync_broker``.
     """
-    decoded = materialise(broker.decode_pages(pages, instruments))
+    return resume_broker(lake, broker.decode_pages(pages, instruments), clock=clock)
+
+
+def resume_broker(lake: Lake, decoded: DataFrame, *, clock: datetime) -> DataFrame:
+    """``backfill_broker`` for pages that are decoded already."""
+    decoded = materialise(decoded)
     marks = _stored_marks(lake.table(catalog.BRONZE_BROKER), decoded, clock)
     oldest_served = Timeframe.D1.floor(clock) - BROKER_HISTORY
     wanted = _spans_to_load(marks, oldest_served, _last_closed_minute(clock)).clip(decoded)
@@ -162,37 +169,48 @@ def sync_broker(
     return clean(missing).join(marks, "symbol").select(*missing.columns, fills_hole)
 
 
-def measure_offsets(
-    lake: Lake, primary: DataFrame, secondary: DataFrame, clock: datetime
-) -> DataFrame:
-    """Measure each symbol's price offset between two vendors, and keep it for audit."""
-    offsets = materialise(price_offsets(primary, secondary))
+def save_offsets(lake: Lake, offsets: DataFrame, clock: datetime) -> DataFrame:
+    """Keep measured price offsets for audit, and return them materialised."""
+    offsets = materialise(offsets)
     stamped = offsets.withColumn("measured_at", instant(clock))
     # The last digits of a mean depend on the order of summing.
     lake.table(catalog.VENDOR_OFFSETS).upsert(stamped, ignoring=["mean_offset"])
     return offsets
 
 
-def splice_vendors(lake: Lake, clock: datetime, since: datetime | None = None) -> DataFrame:
-    """Extend the spliced silver history from the bronze tables of the broker and the datafeed.
+def _whole_months(spans: Spans) -> Spans:
+    last_month = month_of(shift("end", -MICROSECOND))
+    bounds = {"start": month_of("start"), "end": last_month + F.make_ym_interval(months=F.lit(1))}
+    return Spans(spans.rows.withColumns(bounds))
 
-    Offsets are measured anew over all bronze rows, but stored minutes keep the one that they were
-    spliced with. Returns the minutes inserted.
 
-    If all rows received before ``since`` are known to be spliced, only the later ones are, and only
-    the symbols that the datafeed has added to are measured.
+def splice_vendors(lake: Lake, clock: datetime) -> DataFrame:
+    """Splice the quotes that bronze has gained since the last splice; return the minutes inserted.
+
+    The offset of each symbol with new quotes is measured anew, exactly, over all its bronze rows.
+    That takes stored counts of the differences, of which only the changed months are counted
+    again. Stored minutes keep the offset that they were spliced with.
     """
-    primary, secondary = histories = [
-        lake.read(table) for table in (catalog.BRONZE_BROKER, catalog.BRONZE_DATAFEED)
-    ]
-    if since:
-        is_new = F.col("ingested_at") >= instant(since)
-        primary, secondary = (materialise(rows.where(is_new)) for rows in histories)
-        ever = {"start": instant(None), "end": instant(None)}
-        shifted = Spans(secondary.select("symbol").distinct().withColumns(ever))
-        histories = [shifted.clip(rows) for rows in histories]
-    offsets = measure_offsets(lake, *histories, clock)
-    return lake.table(catalog.SILVER_SPLICED).insert_new(splice(primary, secondary, offsets))
+    silver, counts = lake.table(catalog.SILVER_SPLICED), lake.table(catalog.VENDOR_DIFFERENCES)
+    bookmark = Bookmark(lake, silver.spec.folder, [catalog.BRONZE_QUOTES])
+    if silver.exists() and not bookmark.has_changed(catalog.BRONZE_QUOTES):
+        return no_rows(lake.spark, silver.schema)
+    new = months = ever = None
+    if silver.exists() and (changed := bookmark.spans(catalog.BRONZE_QUOTES)) is not None:
+        new = Spans(changed)
+        months = _whole_months(new)
+        ever = Spans(new.rows.withColumns({"start": instant(None), "end": instant(None)}))
+
+    def within(spans: Spans | None, *tables: Table) -> list[DataFrame]:
+        return [table.read() if spans is None else table.between(spans) for table in tables]
+
+    vendors = lake.table(catalog.BRONZE_BROKER), lake.table(catalog.BRONZE_DATAFEED)
+    # Bronze only grows, so a recount replaces every stored count of its month.
+    counts.upsert(difference_counts(*within(months, *vendors)))
+    offsets = save_offsets(lake, offsets_from_counts(*within(ever, counts)), clock)
+    inserted = silver.insert_new(splice(*within(new, *vendors), offsets))
+    bookmark.advance()
+    return inserted
 
 
 def load_quote_bars(lake: Lake, deliveries: DataFrame, vendors: Sequence[str] = ()) -> None:

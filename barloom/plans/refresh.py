@@ -1,22 +1,29 @@
-"""Bringing a whole lake up to date from the landing zone."""
+"""Bringing a whole lake up to date from the landing zone, at the cost of what is new.
+
+Each landed file is taken in once (``intake``). Every later step has a bookmark in the changes of
+the tables that it reads, and works on those spans alone. A step moves its bookmark only when it is
+done, so a run that stops anywhere is finished by the next.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.time import Timeframe, instant, utc
+from barloom.functions.time import MINUTE, Timeframe, shift
 from barloom.operators.dedupe import union_all
 from barloom.plans import feeds, prices, strategies
-from barloom.plans.gold import Strategy, rebuild_gold, repair_gold
+from barloom.plans.ingest import load_payloads
+from barloom.plans.intake import END_OF_TIME, Intake
+from barloom.plans.updates import update_gold
 from barloom.session import in_parallel
+from barloom.sources import broker, crops, macro
 from barloom.sources.landing import Landing
 from barloom.storage import Lake, TableSpec, catalog
-from barloom.streaming.runner import LiveJob
+from barloom.storage.footers import table_statistics
 
 _SILVER_JOBS = {
     "silver_exchange_bars": catalog.SILVER_EXCHANGE,
@@ -28,115 +35,78 @@ _SILVER_JOBS = {
 }
 
 
-def _past_rows(clock: datetime) -> dict[TableSpec, Column]:
-    """Per table that a later step reads, the rows that a repair since ``clock`` takes as seen."""
-    received = F.col("ingested_at") < instant(clock)
-    overlaid = F.col("ts") < instant(Timeframe.H1.floor(clock))
-    return {
-        **dict.fromkeys([catalog.SILVER_EXCHANGE, catalog.SILVER_SPLICED], received),
-        **dict.fromkeys([catalog.SILVER_MACRO, catalog.SILVER_GAS], overlaid),
-        # Any new day or figure moves the drought baselines of all history.
-        **dict.fromkeys([catalog.SILVER_WEATHER, catalog.SILVER_ACREAGE], F.lit(True)),
-    }
-
-
-def _past_counts(lake: Lake, clock: datetime) -> dict[str, int]:
-    """The number of ``_past_rows``. As these tables only grow, equal numbers mean equal rows."""
-    names = [
-        lake.read(spec).where(is_past).select(F.lit(spec.name).alias("name"))
-        for spec, is_past in _past_rows(clock).items()
-    ]
-    return dict(union_all(names).groupBy("name").count().collect())
-
-
-def _splice_new(lake: Lake, clock: datetime) -> None:
-    """Splice the quotes received since the last refresh, or all if some are dated before it."""
-
-    def received_before(moment: datetime | str) -> int:
-        quotes = lake.read(catalog.BRONZE_QUOTES)
-        return quotes.where(F.col("ingested_at") < instant(moment)).count()
-
-    notes = lake.notes("refresh/splice")
-    last, note = notes.latest(), {"clock": utc(clock).isoformat(), "past": received_before(clock)}
-    same_past = last and received_before(last["clock"]) == last["past"]
-    prices.splice_vendors(lake, clock, since=utc(last["clock"]) if same_past else None)
-    notes.record(note)
-
-
 def refresh_silver(landing: Landing, lake: Lake, clock: datetime) -> dict[str, TableSpec]:
-    """Load all sources side by side; return the silver table of each job.
-
-    Of prices and snapshots, only the files that landed since the last refresh are read. The slow
-    feeds are decoded anew, because which of their rows count depends on the clock.
-    """
-    responses = landing.read("feed_responses")
+    """Load the new files of all sources side by side; return the silver table of each job."""
 
-    def load_new(name: str, load: Callable[[Lake, DataFrame], object]) -> None:
-        landed = landing.stream(name, in_pieces=False)
-        LiveJob(lake, f"refresh/{name}", landed, lambda rows, _: load(lake, rows)).catch_up()
+    def intake(source: str, feed: str | None = None) -> Intake:
+        return Intake(landing, lake, f"refresh/{feed or source}", source)
 
     def quotes() -> None:
-        load_new("quote_bars", prices.load_quote_bars)
-        _splice_new(lake, clock)
+        intake("quote_bars").load_files(partial(prices.load_quote_bars, lake))
+        prices.splice_vendors(lake, clock)
 
     def fees() -> None:
-        feeds.load_gas_history(lake, responses, clock=clock)
-        load_new("gas_snapshots", feeds.load_gas_snapshots)
+        # History goes in first and so wins an hour.
+        intake("feed_responses", "gas_history").load_records(
+            partial(feeds.decode_gas_history, clock=END_OF_TIME),
+            lambda due: load_payloads(lake, due, catalog.BRONZE_GAS_HISTORY, catalog.SILVER_GAS),
+            due_at=F.col("ts"),
+            clock=clock,
+        )
+        intake("gas_snapshots").load_files(partial(feeds.load_gas_snapshots, lake))
         feeds.roll_up_gas(lake, clock)
 
+    def releases() -> None:
+        intake("feed_responses", "macro").load_records(
+            macro.decode_releases,
+            lambda due: load_payloads(lake, due, catalog.BRONZE_MACRO, catalog.SILVER_MACRO),
+            due_at=Timeframe.D1.start("ts"),
+            clock=clock,
+        )
+
+    def acreage() -> None:
+        intake("feed_responses", "acreage").load_records(
+            partial(crops.decode_acreage, last_year=END_OF_TIME.year),
+            lambda due: load_payloads(lake, due, catalog.BRONZE_ACREAGE, catalog.SILVER_ACREAGE),
+            due_at=F.date_trunc("year", "ts"),
+            clock=clock,
+            keys=catalog.BRONZE_ACREAGE.keys,
+        )
+
     in_parallel(
         lake.spark,
         quotes,
         fees,
-        lambda: load_new("exchange_bars", prices.load_exchange_bars),
-        lambda: feeds.load_macro(lake, responses, clock=clock),
-        lambda: feeds.load_weather(lake, responses),
-        lambda: feeds.load_acreage(lake, responses, clock=clock),
+        lambda: intake("exchange_bars").load_files(partial(prices.load_exchange_bars, lake)),
+        lambda: intake("feed_responses", "weather").load_files(partial(feeds.load_weather, lake)),
+        releases,
+        acreage,
     )
     return dict(_SILVER_JOBS)
 
 
 def refresh_gold(lake: Lake, clock: datetime, *, rebuild: bool = False) -> dict[str, TableSpec]:
-    """Bring the five feature strategies up to the clock; return the gold table of each job.
-
-    A strategy is repaired from the last refresh on. It is rebuilt in full if there was none, if one
-    of its tables has since gained rows that are dated before it, or if ``rebuild`` says so.
-    """
-    wanted = [
-        strategies.momentum(),
-        strategies.fx(),
-        strategies.macro_overlay(lake),
-        strategies.gas_overlay(lake),
-        strategies.crop_stress(lake),
-    ]
-    notes = lake.notes("refresh/gold")
-    last = None if rebuild else notes.latest()
-    past = _past_counts(lake, utc(last["clock"])) if last else {}
-
-    def update(strategy: Strategy) -> None:
-        read = [spec.name for spec in (strategy.source, *strategy.overlays)]
-        same_past = last and all(past.get(name) == last["past"].get(name) for name in read)
-        if same_past and lake.table(strategy.gold).exists():
-            repair_gold(lake, strategy, utc(last["clock"]), clock)
-        else:
-            rebuild_gold(lake, strategy, clock)
-
-    note = {"clock": utc(clock).isoformat(), "past": _past_counts(lake, clock)}
-    in_parallel(lake.spark, *(partial(update, strategy) for strategy in wanted))
-    notes.record(note)
+    """Run ``update_gold`` for the five feature strategies; return the gold table of each job."""
+    wanted = strategies.feature_strategies(lake)
+    updates = (partial(update_gold, lake, strategy, clock, rebuild=rebuild) for strategy in wanted)
+    in_parallel(lake.spark, *updates)
     return {f"gold_{strategy.name}": strategy.gold for strategy in wanted}
 
 
 def refresh_lake(
     landing: Landing, lake: Lake, clock: datetime, *, rebuild: bool = False
 ) -> DataFrame:
-    """Build bronze and silver, then gold, and report what each job's table holds afterwards.
+    """Update bronze and silver, then gold, and report what each job's table holds afterwards.
 
-    Every step takes only what its table lacks, so a stopped run is finished by running it again.
+    The report is read back from the tables' footers: their rows, time range and last update.
     """
+
+    def report(job: str, spec: TableSpec) -> DataFrame:
+        names = F.lit(job).alias("job"), F.lit(spec.layer).alias("layer")
+        return table_statistics(lake.table(spec)).select(*names, "*")
+
     tables = refresh_silver(landing, lake, clock) | refresh_gold(lake, clock, rebuild=rebuild)
-    reports = (partial(describe_table, lake, job, spec) for job, spec in tables.items())
-    return union_all(in_parallel(lake.spark, *reports))
+    return union_all([report(job, spec) for job, spec in tables.items()])
 
 
 def top_up_vendors(landing: Landing, lake: Lake, clock: datetime, *, start: datetime) -> DataFrame:
@@ -144,15 +114,24 @@ def top_up_vendors(landing: Landing, lake: Lake, clock: datetime, *, start: date
 
     Each vendor and symbol resumes after its last bronze minute; one that is new to the datafeed
     begins at ``start``. Returns the minutes that this run added to the spliced silver table.
+
+    A page is decoded by one top-up only. After listing a code whose pages have landed already, run
+    ``prices.backfill_broker``, which reads them all.
     """
-    pages, files, codes = map(landing.read, ("price_pages", "price_files", "instruments"))
-    in_parallel(
-        lake.spark,
-        lambda: prices.backfill_broker(lake, pages, codes, clock=clock),
-        lambda: prices.backfill_datafeed(lake, files, codes, start=start, clock=clock),
-    )
+    files, codes = landing.read("price_files"), landing.read("instruments")
+
+    def pages() -> None:
+        Intake(landing, lake, "topup/price_pages", "price_pages").load_records(
+            partial(broker.decode_pages, instruments=codes),
+            partial(prices.resume_broker, lake, clock=clock),
+            due_at=shift("ts", MINUTE),
+            clock=Timeframe.M1.floor(clock),
+        )
+
+    days = partial(prices.backfill_datafeed, lake, files, codes, start=start, clock=clock)
+    in_parallel(lake.spark, pages, days)
     added = prices.splice_vendors(lake, clock)
-    rebuild_gold(lake, strategies.fx(), clock)
+    update_gold(lake, strategies.fx(), clock)
     return added
 
 

@@ -6,6 +6,7 @@ missing table reads as empty and gives null overlay columns.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -45,10 +46,15 @@ def fx(timeframe: Timeframe | str = "1h") -> Strategy:
     return Strategy("fx", catalog.SILVER_SPLICED, timeframe, PRICE_AVERAGES)
 
 
-def _with_rate(name: str, timeframe: Timeframe | str, add_rate: Transform) -> Strategy:
+def _with_rate(name: str, series: str, timeframe: Timeframe | str, add_rate: Transform) -> Strategy:
     features = (*PRICE_AVERAGES, Entropy("rate", 50), Skewness("rate", 50))
-    source, overlays = catalog.SILVER_SPLICED, [catalog.SILVER_MACRO]
-    return Strategy(name, source, timeframe, features, add_rate, overlays=overlays)
+    reads = {"overlays": [catalog.SILVER_MACRO], "overlay_series": [series]}
+    return Strategy(name, catalog.SILVER_SPLICED, timeframe, features, add_rate, **reads)
+
+
+def _with_gas(name: str, network: str, timeframe: Timeframe | str, add_gas: Transform) -> Strategy:
+    reads = {"overlays": [catalog.SILVER_GAS], "overlay_series": [network]}
+    return Strategy(name, catalog.SILVER_EXCHANGE, timeframe, transform=add_gas, **reads)
 
 
 def macro_overlay(
@@ -59,7 +65,7 @@ def macro_overlay(
     def add_rate(bars: DataFrame) -> DataFrame:
         return overlay(bars, lake.read(catalog.SILVER_MACRO), series, **_RATE_NAMES)
 
-    return _with_rate("macro_overlay", timeframe, add_rate)
+    return _with_rate("macro_overlay", series, timeframe, add_rate)
 
 
 def known_macro(
@@ -71,7 +77,7 @@ def known_macro(
         rated = overlay_as_known(bars, lake.read(catalog.SILVER_MACRO), series, **_RATE_NAMES)
         return rated.withColumn("built_at", F.col("ingested_at"))
 
-    return _with_rate("known_macro", timeframe, add_rate)
+    return replace(_with_rate("known_macro", series, timeframe, add_rate), as_known=True)
 
 
 def gas_overlay(
@@ -83,8 +89,7 @@ def gas_overlay(
         candles = lake.table(catalog.SILVER_GAS).scan([network])
         return overlay(bars, candles, network, _GAS_PRICES, time_as="gas_ts")
 
-    source, overlays = catalog.SILVER_EXCHANGE, [catalog.SILVER_GAS]
-    return Strategy("gas_overlay", source, timeframe, PRICE_AVERAGES, add_gas, overlays=overlays)
+    return replace(_with_gas("gas_overlay", network, timeframe, add_gas), features=PRICE_AVERAGES)
 
 
 def known_gas(
@@ -96,8 +101,7 @@ def known_gas(
         candles = lake.table(catalog.SILVER_GAS).scan([network])
         return overlay_as_known(bars, candles, network, _GAS_PRICES, time_as="gas_ts")
 
-    source, overlays = catalog.SILVER_EXCHANGE, [catalog.SILVER_GAS]
-    return Strategy("known_gas", source, timeframe, transform=add_gas, overlays=overlays)
+    return replace(_with_gas("known_gas", network, timeframe, add_gas), as_known=True)
 
 
 def crop_stress(lake: Lake) -> Strategy:
@@ -112,6 +116,11 @@ def crop_stress(lake: Lake) -> Strategy:
     return Strategy("crop_stress", source, Timeframe.D1, features, add_index, overlays=overlays)
 
 
+def feature_strategies(lake: Lake) -> list[Strategy]:
+    """The five built-in strategies that need no model."""
+    return [momentum(), fx(), macro_overlay(lake), gas_overlay(lake), crop_stress(lake)]
+
+
 def ml_signal(lake: Lake, timeframe: Timeframe | str = "5m") -> Strategy:
     """Exchange bars scored by the lake's latest direction model, which must have been saved."""
     signal = DirectionSignal(load_model(lake))

@@ -12,11 +12,12 @@ from barloom.operators import explore, imagery
 from barloom.operators.arrivals import advancing, bar_closings, latency_summary
 from barloom.operators.bars import closed_bars
 from barloom.operators.cleaning import MEASURES
-from barloom.operators.dedupe import SERIES_KEY, union_all, union_by_priority
+from barloom.operators.dedupe import SERIES_KEY, union_all
 from barloom.operators.profile import profile
 from barloom.plans import strategies
 from barloom.plans.health import landing_health
-from barloom.queries.inputs import CLOCK, both_vendors, exchange_minutes, lake_with
+from barloom.plans.prices import load_exchange_bars, load_quote_bars, splice_vendors
+from barloom.queries.inputs import CLOCK, exchange_minutes, lake_with, new_lake
 from barloom.session import in_parallel, materialise
 from barloom.sources.exchange import decode_messages
 from barloom.sources.landing import Landing
@@ -82,19 +83,16 @@ def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lake_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size, symbols and last update of the bronze and silver price tables."""
-    minutes = _minutes(spark, data_dir)
-    primary, secondary = both_vendors(Landing(spark, data_dir))
-    # Cleaning and shifting change prices only, which the summary does not look at.
-    tables = {
-        catalog.BRONZE_EXCHANGE: minutes,
-        catalog.BRONZE_BROKER: primary,
-        catalog.BRONZE_DATAFEED: secondary,
-        catalog.SILVER_EXCHANGE: minutes,
-        catalog.SILVER_SPLICED: union_by_priority([primary, secondary]),
-    }
-    named = {(spec.layer, spec.name): rows for spec, rows in tables.items()}
-    return explore.summarise_tables(named)
+    """The size, symbols and last update of the stored bronze and silver price tables."""
+    landing, lake = Landing(spark, data_dir), new_lake(spark)
+
+    def load_quotes() -> None:
+        load_quote_bars(lake, landing.read("quote_bars"))
+        splice_vendors(lake, CLOCK)
+
+    in_parallel(spark, load_quotes, lambda: load_exchange_bars(lake, landing.read("exchange_bars")))
+    bronze = [catalog.BRONZE_EXCHANGE, catalog.BRONZE_BROKER, catalog.BRONZE_DATAFEED]
+    return lake.summary([*bronze, catalog.SILVER_EXCHANGE, catalog.SILVER_SPLICED])
 
 
 def downsample_series(spark: SparkSession, data_dir: str) -> DataFrame:

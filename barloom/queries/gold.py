@@ -12,6 +12,7 @@ from barloom.plans import strategies
 from barloom.plans.gold import Strategy, build_closed_bar, rebuild_gold, repair_gold
 from barloom.plans.prices import load_quote_bars, splice_vendors
 from barloom.plans.refresh import refresh_lake, top_up_vendors
+from barloom.plans.updates import update_gold
 from barloom.queries.inputs import CLOCK, exchange_minutes, lake_with, new_lake
 from barloom.session import materialise
 from barloom.sources.landing import Landing
@@ -123,7 +124,7 @@ def gold_late_minute_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_whole_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and time range of every silver and gold table after one refresh of a new lake."""
-    return refresh_lake(Landing(spark, data_dir), new_lake(spark), CLOCK)
+    return refresh_lake(Landing(spark, data_dir), new_lake(spark), CLOCK).drop("last_update")
 
 
 def top_up_vendor_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +135,7 @@ def top_up_vendor_history(spark: SparkSession, data_dir: str) -> DataFrame:
     landing, lake, strategy = Landing(spark, data_dir), new_lake(spark), strategies.fx()
     load_quote_bars(lake, landing.read("quote_bars"))
     splice_vendors(lake, CLOCK)
-    rebuild_gold(lake, strategy, CLOCK)
+    update_gold(lake, strategy, CLOCK)
 
     added = top_up_vendors(landing, lake, CLOCK, start=utc("2026-01-01"))
     by_hour = added.groupBy("symbol", strategy.timeframe.start("ts").alias("ts")).count()

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.functions.time import instant, utc
+from barloom.functions.values import nan_to_null
+from barloom.operators.dedupe import union_all
 from barloom.operators.schema import conform
 from barloom.plans import strategies
 from barloom.plans.crops import stored_curve
@@ -17,6 +19,7 @@ from barloom.queries.gold import (
     AVERAGES,
     END,
     GAS,
+    KEY,
     LATENCY,
     LIVE,
     PRICES,
@@ -32,7 +35,15 @@ from barloom.storage import catalog
 from barloom.streaming import ingest
 from barloom.streaming.emit import feed_of
 from barloom.streaming.gas import hourly_gas
-from barloom.streaming.jobs import live_gap_filler, live_strategies, pushed_candles, slow_feeds
+from barloom.streaming.jobs import (
+    FEED_INTERVALS,
+    live_gap_filler,
+    live_lake,
+    live_revising,
+    live_strategies,
+    pushed_candles,
+    slow_feeds,
+)
 from barloom.streaming.pushed import pushed_strategies
 from barloom.streaming.vegetation import curve_updater
 
@@ -208,3 +219,59 @@ def live_crop_stress(spark: SparkSession, data_dir: str) -> DataFrame:
     strategy = strategies.crop_stress(lake)
     live_strategies(landing, lake, strategy).catch_up()
     return stored_bars(lake, strategy, PRICES, STRESS, LIVE)
+
+
+def live_late_minute_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of the scored bars that was published while history filled in late minutes."""
+    lake = new_lake(spark)
+    save_model(lake, SUPPLIED_MODEL, CLOCK)
+    strategy = strategies.ml_signal(lake)
+    live_revising(Landing(spark, data_dir), lake, strategy).catch_up()
+    columns = (KEY, "revision int, published_at timestamp", PRICES, VOLUME, "ml_signal double")
+    return conform(lake.read(catalog.publications(strategy.gold)), ", ".join(columns))
+
+
+def _output_report(job: str, rows: DataFrame, measure: str, *, has_live: bool = False) -> DataFrame:
+    """Per symbol of a job's output: its size and time range, and the mean of one measure."""
+    return (
+        conform(rows, f"{KEY}, {LIVE}, {measure} double")
+        .groupBy(F.lit(job).alias("job"), "symbol")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
+            F.when(F.lit(has_live), F.count_if("live")).alias("n_live"),
+            F.avg(nan_to_null(measure)).alias("mean_value"),
+        )
+    )
+
+
+def live_whole_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of six strategies and three slow feeds has stored after all ran on one lake."""
+    landing = Landing(spark, data_dir)
+    lake = lake_with(landing, catalog.SILVER_SPLICED, catalog.SILVER_ACREAGE)
+    save_model(lake, SUPPLIED_MODEL, CLOCK)
+    signal = strategies.ml_signal(lake)
+    averaged = {
+        "live_momentum": strategies.momentum(),
+        "live_gas_overlay": strategies.gas_overlay(lake),
+        "live_fx_polled": strategies.fx(),
+        "live_macro_overlay": strategies.macro_overlay(lake),
+        "live_crop_stress": strategies.crop_stress(lake),
+    }
+    tables = (catalog.SILVER_MACRO, catalog.SILVER_WEATHER, catalog.SILVER_GAS)
+    polled = {table: FEED_INTERVALS[table] for table in tables}
+    feeds = slow_feeds(landing, lake, *averaged.values(), last_day=CLOCK.date(), intervals=polled)
+    live_lake(landing, lake, signal, *averaged.values(), feeds=feeds).catch_up()
+    return union_all(
+        [
+            *(
+                _output_report(job, lake.read(strategy.gold), "close_ema_20", has_live=True)
+                for job, strategy in averaged.items()
+            ),
+            _output_report("live_ml_signal_feed", feed_of(lake, signal).read(), "ml_signal"),
+            _output_report("poll_macro_releases", lake.read(catalog.SILVER_MACRO), "value"),
+            _output_report("poll_weather_refresh", lake.read(catalog.BRONZE_WEATHER), "precip"),
+            _output_report("stream_gas_hourly", lake.read(catalog.SILVER_GAS), "close"),
+        ]
+    )

@@ -12,6 +12,7 @@ from barloom.queries.prices_sql import (
 from barloom.queries.sql_parts import (
     BAR_PRICES,
     BAR_VALUES,
+    MEASURES,
     PRICES,
     SERIES,
     bars,
@@ -264,3 +265,85 @@ LIVE_CROP_STRESS = f"""
     SELECT * EXCLUDE (ts_close, live, built_at), live
     FROM ({with_stress_and_averages(_polled_bars(1440))})
 """
+
+_ARRIVALS = f"""
+    SELECT symbol, ts, {each("@", MEASURES)}, ingested_at, false AS filled FROM accepted
+    UNION ALL
+    SELECT symbol, ts, {each("@", MEASURES)}, ingested_at, true FROM ({SILVER_EXCHANGE_BARS})
+"""
+
+# Every bar is built anew, with all bars before it, whenever any of them gains a minute.
+LIVE_LATE_MINUTE_REPAIR = f"""
+    WITH accepted AS MATERIALIZED ({ACCEPTED_CANDLES}),
+    minutes AS MATERIALIZED (
+        SELECT *, {bucket("ts", 5)} AS bar
+        FROM ({first_of(_ARRIVALS, "symbol, ts", "ingested_at, filled")})
+    ),
+    firsts AS (
+        SELECT b.symbol, bar, greatest(born, a.ingested_at) AS published_at
+        FROM (SELECT symbol, bar, min(ingested_at) AS born FROM minutes GROUP BY ALL) AS b
+        ASOF JOIN accepted AS a ON a.symbol = b.symbol AND a.ts >= bar + INTERVAL 4 MINUTE
+        WHERE bar + INTERVAL 4 MINUTE >= (SELECT min(ts) FROM accepted WHERE symbol = b.symbol)
+    ),
+    looks AS MATERIALIZED (
+        SELECT row_number() OVER () AS look, * FROM (
+            FROM firsts
+            UNION
+            SELECT f.symbol, f.bar, ingested_at FROM firsts AS f JOIN minutes AS m
+                ON m.symbol = f.symbol AND m.bar <= f.bar AND ingested_at > published_at
+        )
+    ),
+    seen AS (
+        SELECT look AS symbol, m.bar AS ts, count(*) AS n_minutes,
+               {BAR_VALUES.replace("BY ts", "BY m.ts")}
+        FROM looks AS l JOIN minutes AS m
+            ON m.symbol = l.symbol AND m.bar <= l.bar AND ingested_at <= published_at
+        GROUP BY look, m.bar
+        QUALIFY row_number() OVER (PARTITION BY look ORDER BY m.bar DESC) <= 6
+    ),
+    scored AS (
+        SELECT *, {SUPPLIED_SIGNAL} AS ml_signal,
+               (n_minutes, list(close) OVER ({SERIES} ROWS 5 PRECEDING EXCLUDE CURRENT ROW))
+                   AS state
+        FROM ({with_returns("FROM seen")})
+    )
+    SELECT symbol, ts,
+           (row_number() OVER (PARTITION BY symbol, ts ORDER BY published_at) - 1)::INT AS revision,
+           * EXCLUDE (symbol, ts)
+    FROM (
+        SELECT l.symbol, ts, published_at, {each("@", MEASURES)}, ml_signal
+        FROM looks AS l JOIN scored AS s ON s.symbol = look AND ts = bar
+        QUALIFY state IS DISTINCT FROM
+            lag(state) OVER (PARTITION BY l.symbol, ts ORDER BY published_at)
+    )
+"""
+
+
+def _output_report(job: str, rows: str, measure: str, n_live: str = "NULL::BIGINT") -> str:
+    return f"""
+        SELECT '{job}' AS job, symbol, count(*) AS n_rows, min(ts) AS first_ts, max(ts) AS last_ts,
+               {n_live} AS n_live, avg({measure}) FILTER (NOT isnan({measure})) AS mean_value
+        FROM ({rows}) GROUP BY symbol
+    """
+
+
+_AVERAGED = {
+    "live_momentum": LIVE_MOMENTUM,
+    "live_gas_overlay": with_averages(_pushed_bars(60)),
+    "live_fx_polled": _POLLED_HOURS,
+    "live_macro_overlay": _POLLED_HOURS,
+    "live_crop_stress": with_averages(_polled_bars(1440)),
+}
+
+LIVE_WHOLE_LAKE = " UNION ALL ".join(
+    [
+        *(
+            _output_report(job, rows, "close_ema_20", "count(*) FILTER (live)")
+            for job, rows in _AVERAGED.items()
+        ),
+        _output_report("live_ml_signal_feed", PUBLISHED_SIGNALS, "ml_signal"),
+        _output_report("poll_macro_releases", POLL_MACRO_RELEASES, "value"),
+        _output_report("poll_weather_refresh", POLL_WEATHER_REFRESH, "precip"),
+        _output_report("stream_gas_hourly", STREAM_GAS_HOURLY, "close"),
+    ]
+)

@@ -10,7 +10,7 @@ from barloom.operators import coverage
 from barloom.operators.bars import late_bars, resample
 from barloom.operators.cleaning import MEASURES, PRICES, quality_report, revisions
 from barloom.operators.dedupe import SERIES_KEY
-from barloom.operators.splice import largest_divergences, overlap
+from barloom.operators.splice import largest_divergences, overlap, price_offsets
 from barloom.plans import prices
 from barloom.plans.ingest import ingest_source, load_deliveries
 from barloom.queries.inputs import CLOCK, both_vendors, exchange_minutes, new_lake
@@ -79,7 +79,8 @@ def splice_vendor_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vendor_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and the mean price offset between the two vendors, as saved for audit."""
-    return prices.measure_offsets(new_lake(spark), *both_vendors(Landing(spark, data_dir)), CLOCK)
+    offsets = price_offsets(*both_vendors(Landing(spark, data_dir)))
+    return prices.save_offsets(new_lake(spark), offsets, CLOCK)
 
 
 def vendor_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

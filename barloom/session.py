@@ -61,6 +61,8 @@ def prepare(spark: SparkSession) -> SparkSession:
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
         # Split a hot join key even where that costs the next stage its partitioning.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # Rows that were counted and put into one partition stay there, whatever Spark estimates.
+        "spark.sql.maxSinglePartitionBytes": str(2**63 - 1),
         # By default every symbol's folder is listed by a task of its own.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_slots(spark)),
     }
@@ -142,11 +144,24 @@ def gathered(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict[str
     Spark then groups, orders and joins them without a shuffle, each of which would be a job.
     """
     rows, found = measure(rows, count="count(*)", **aggregates)
-    if found["count"] <= FEW_ROWS:
+    return stored_rows(rows, found["count"]), found
+
+
+def stored_rows(rows: DataFrame, count: int) -> DataFrame:
+    """Treat so many rows, which lie in files that will not change, as ``gathered`` would."""
+    if count <= FEW_ROWS:
         rows = rows.coalesce(1)
-        _materialised.add(rows)
         _few.add(rows)
-    return rows, found
+    _materialised.add(rows)
+    return rows
+
+
+def part_of(whole: DataFrame, part: DataFrame) -> DataFrame:
+    """Some of the rows or columns of a frame, which are as materialised and as few as it is."""
+    for known in (_materialised, _few):
+        if whole in known:
+            known.add(part)
+    return part
 
 
 def is_few(rows: DataFrame) -> bool:

@@ -77,6 +77,10 @@ class Landing:
         rows = reader.parquet(f"{self.root}/{{{name}}}.parquet")
         return self._spread(rows, name, self._files(name))
 
+    def file_marker(self, name: str) -> int:
+        """A number that changes when a file of this table lands. It takes one listing."""
+        return hash(frozenset(self._files(name).inputFiles()))
+
     def _files(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 

@@ -6,12 +6,15 @@ live micro-batch adds one file and not one per symbol. ``Lake`` can give each sy
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from barloom.functions.time import HOUR, Timeframe
 from barloom.storage.layout import BY_MONTH, BY_YEAR, TableSpec
 
 BRONZE, SILVER, GOLD, AUDIT, MODELS = "bronze", "silver", "gold", "audit", "models"
+# What jobs keep for their own later runs.
+WORK = "work"
 
 _SERIES = "symbol string, ts timestamp"
 _PRICES = "open double, high double, low double, close double"
@@ -26,7 +29,7 @@ BRONZE_EXCHANGE = TableSpec(
     "exchange",
     f"{_SERIES}, ts_close timestamp, {_PRICES}, volume double, {_STAMP}, filled boolean",
 )
-SILVER_EXCHANGE = replace(BRONZE_EXCHANGE, layer=SILVER)
+SILVER_EXCHANGE = replace(BRONZE_EXCHANGE, layer=SILVER, tracked=True)
 
 _QUOTE = f"{_SERIES}, {_PRICES}, volume double, spread_open double, spread_close double, {_STAMP}"
 # The tables of all quote vendors as one, so that a single write serves any number of them.
@@ -36,20 +39,21 @@ BRONZE_QUOTES = TableSpec(
     f"vendor string, {_QUOTE}",
     keys=("vendor", "symbol", "ts"),
     layout=("vendor", *BY_MONTH),
+    tracked=True,
 )
 
 
 def bronze_quotes(vendor: str) -> TableSpec:
     """The mid bars of one quote vendor."""
-    return TableSpec(BRONZE, vendor, _QUOTE, part_of=BRONZE_QUOTES)
+    return TableSpec(BRONZE, vendor, _QUOTE, part_of=BRONZE_QUOTES, tracked=True)
 
 
 BRONZE_BROKER = bronze_quotes("broker")
 BRONZE_DATAFEED = bronze_quotes("datafeed")
-SILVER_SPLICED = TableSpec(SILVER, "spliced", f"{_SERIES}, {_PRICES}, {_POLL_STAMP}")
+SILVER_SPLICED = TableSpec(SILVER, "spliced", f"{_SERIES}, {_PRICES}, {_POLL_STAMP}", tracked=True)
 
 BRONZE_MACRO = TableSpec(BRONZE, "macro", f"{_SERIES}, value double, {_STAMP}", layout=BY_YEAR)
-SILVER_MACRO = replace(BRONZE_MACRO, layer=SILVER)
+SILVER_MACRO = replace(BRONZE_MACRO, layer=SILVER, tracked=True)
 
 BRONZE_WEATHER = TableSpec(
     BRONZE,
@@ -81,10 +85,13 @@ BRONZE_GAS_HISTORY = TableSpec(
     BRONZE, "gas_history", f"{_SERIES}, {_PRICES}, {_STAMP}", layout=BY_YEAR
 )
 BRONZE_GAS_SNAPSHOTS = TableSpec(
-    BRONZE, "gas_snapshots", f"{_SERIES}, price double, {_GAS_AVERAGES}, {_POLL_STAMP}"
+    BRONZE,
+    "gas_snapshots",
+    f"{_SERIES}, price double, {_GAS_AVERAGES}, {_POLL_STAMP}",
+    tracked=True,
 )
 SILVER_GAS = TableSpec(
-    SILVER, "gas", f"{_SERIES}, {_PRICES}, {_GAS_AVERAGES}, {_STAMP}", layout=BY_YEAR
+    SILVER, "gas", f"{_SERIES}, {_PRICES}, {_GAS_AVERAGES}, {_STAMP}", layout=BY_YEAR, tracked=True
 )
 
 BRONZE_PIXELS = TableSpec(
@@ -145,6 +152,17 @@ VENDOR_OFFSETS = TableSpec(
     layout=BY_YEAR,
     time="measured_at",
 )
+# Per symbol and month, how often the two vendors' closes differ by each amount.
+VENDOR_DIFFERENCES = TableSpec(
+    WORK, "vendor_differences", f"{_SERIES}, diff double, n long", keys=("symbol", "ts", "diff")
+)
+# Per symbol, the first and the latest candle that the revising live job has accepted.
+PUSHED_REACH = TableSpec(WORK, "pushed_reach", f"{_SERIES}, last_ts timestamp", layout=BY_YEAR)
+
+
+def waiting_records(job: str, keys: Sequence[str]) -> TableSpec:
+    """The records that a job has decoded before they were due."""
+    return TableSpec(WORK, f"waiting/{job}", keys=("due_at", *keys), time="due_at")
 
 
 def unreadable_payloads(source: str) -> TableSpec:
@@ -180,6 +198,12 @@ def gold(name: str, timeframe: Timeframe | str) -> TableSpec:
     return TableSpec(GOLD, f"{name}/{timeframe.value}", layout=layout, bucketed=True)
 
 
+def publications(bars: TableSpec) -> TableSpec:
+    """Every version of the bars of a gold table that has been published as a revision."""
+    keys = (*bars.keys, "revision")
+    return TableSpec(AUDIT, f"publications/{bars.name}", keys=keys, layout=bars.layout)
+
+
 _DECLARED = (
     BRONZE_EXCHANGE,
     BRONZE_QUOTES,

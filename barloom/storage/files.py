@@ -77,10 +77,22 @@ class TableFiles:
             rows = staged.unionByName(rows.join(staged, list(self._spec.keys), "left_anti"))
         return rows
 
-    def read_with_files(self, schema: StructType) -> DataFrame:
-        """All rows, each with the ``path`` and ``size`` of its file in the struct ``_file``."""
-        file = "struct(_metadata.file_path AS path, _metadata.file_size AS size) AS _file"
-        return self._load(self._root, schema, WHOLE_TABLE, file)
+    def listing(self) -> DataFrame:
+        """Every data ``file`` with its ``folder``, both from below the table, and its ``size``."""
+        if not self._root.has():
+            return no_rows(self._spark, "file string, folder string, size long")
+        reader = self._spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        levels = len(self._spec.layout)
+        below = F.substring_index("path", "/", -levels - 1)
+        return reader.load(self.path).select(
+            below.alias("file"),
+            F.substring_index(below, "/", levels).alias("folder"),
+            F.col("length").alias("size"),
+        )
+
+    def is_settled(self) -> bool:
+        """Whether the listed files hold just the table's rows, as no rewrite is unfinished."""
+        return not self._unfinished_rewrites()
 
     def append(self, rows: DataFrame, *, laid_out: bool = False) -> None:
         """Add rows, after a shuffle by folder unless they are ``laid_out`` already."""
@@ -111,15 +123,13 @@ class TableFiles:
         stages = (rewrites / name for name in rewrites.names())
         return [stage for stage in stages if stage.has(_STAGED) and not stage.has(_APPLIED)]
 
-    def _load(
-        self, root: Folder, schema: StructType, patterns: Sequence[str], *extra: str
-    ) -> DataFrame:
+    def _load(self, root: Folder, schema: StructType, patterns: Sequence[str]) -> DataFrame:
         glob = "{" + ",".join(sorted(set(patterns))) + "}" if all(patterns) else ""
         if not patterns or not root.has(glob):
             return no_rows(self._spark, schema)
         reader = self._spark.read.schema(schema).option("basePath", root.path)
         rows = reader.parquet(f"{root.path}/{glob}")
-        return rows.selectExpr(*self._columns(schema.names, TEXT_FROM_FOLDER), *extra)
+        return rows.selectExpr(*self._columns(schema.names, TEXT_FROM_FOLDER))
 
     def _by_folder(self, rows: DataFrame) -> DataFrame:
         rows = with_buckets(rows, self._spec.layout)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import secrets
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
@@ -31,10 +32,16 @@ class Folder:
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         self.path = path.rstrip("/")
         self._system = self._new_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._own_entry: str | None = None
 
     def __truediv__(self, name: str) -> Folder:
         return Folder(self._spark, f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The folder's address with its scheme, as other libraries need it."""
+        return self._system.makeQualified(self._locate()).toUri().toASCIIString()
+
     def has(self, pattern: str = "") -> bool:
         """Whether the folder exists and holds something that matches this name or glob."""
         return bool(self._system.globStatus(self._locate(pattern)))
@@ -45,6 +52,17 @@ class Folder:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not _is_hidden(name))
 
+    def count_numbered(self, suffix: str = "") -> int:
+        """How many entries are named 0, 1, 2 and so on, found by bisection and not by listing."""
+
+        def is_missing(number: int) -> bool:
+            return not self._system.exists(self._locate(f"{number}{suffix}"))
+
+        bound = 0
+        while not is_missing(bound):
+            bound = 2 * bound + 1
+        return bisect_left(range(bound), True, (bound + 1) // 2, key=is_missing)
+
     def any_data_file(self) -> str | None:
         """The relative path of one visible file at any depth, found without listing the rest."""
         return self._file_below("") if self.has() else None
@@ -65,14 +83,21 @@ class Folder:
                 stream.write(text.encode())
 
     @contextmanager
-    def adding(self, name: str) -> Iterator[str]:
-        """A hidden path to write to, which becomes the new entry ``name`` if that succeeds."""
+    def adding(self, name: str, *, superseding: bool = False) -> Iterator[str]:
+        """A hidden path to write to, which becomes the new entry ``name`` if that succeeds.
+
+        A ``superseding`` entry then removes the last one that this very object added in that way.
+        """
         temporary = f".{uuid.uuid4().hex}"
         if self.has(name):
             raise FileExistsError(f"{self.path}/{name} exists already")
         yield f"{self.path}/{temporary}"
         if self.has(name) or not self._system.rename(self._locate(temporary), self._locate(name)):
             raise FileExistsError(f"another writer has made {self.path}/{name}")
+        if superseding:
+            if self._own_entry is not None:
+                self._system.delete(self._locate(self._own_entry), True)
+            self._own_entry = name
 
     @contextmanager
     def work_folder(self) -> Iterator[Folder]:

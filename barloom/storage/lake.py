@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from barloom.operators.dedupe import SERIES_KEY
-from barloom.operators.explore import summarise_tables
+from barloom.operators.dedupe import SERIES_KEY, union_all
+from barloom.operators.schema import conform
 from barloom.session import prepare
 from barloom.storage import catalog
+from barloom.storage.changes import Changes
 from barloom.storage.folders import Folder
+from barloom.storage.footers import table_statistics
 from barloom.storage.layout import BY_SYMBOL_AND_MONTH, Layout, TableSpec, bucket_level, layout_of
 from barloom.storage.notes import Notes
 from barloom.storage.table import Table
@@ -51,7 +55,8 @@ class Lake:
         else:
             spec = replace(spec, layout=self._layout(spec, path), bucketed=False)
         if spec not in self._tables:
-            self._tables[spec] = Table(self.spark, path, spec)
+            changes = Changes(self.spark, f"{self.root}/changes/{(spec.part_of or spec).folder}")
+            self._tables[spec] = Table(self.spark, path, spec, changes)
         return self._tables[spec]
 
     def find(self, layer: str, name: str) -> Table:
@@ -78,15 +83,35 @@ class Lake:
         tables = (self.find(layer, name) for layer, name in names)
         return [table for table in tables if table.exists()]
 
-    def summary(self) -> DataFrame:
-        """Per stored table: its layer, name, row count, symbols and last update."""
-        tables = self.stored_tables() or [self.table(catalog.BRONZE_EXCHANGE)]
-        return summarise_tables({(each.spec.layer, each.spec.name): each.read() for each in tables})
+    def inventory(self, specs: Sequence[TableSpec] = ()) -> DataFrame:
+        """The ``table_statistics`` of these tables, or of all, by ``layer`` and ``table_name``.
+
+        They come from the files' footers. A table without rows is not listed.
+        """
+        return self._by_table(specs, table_statistics).where("n_rows > 0")
+
+    def summary(self, specs: Sequence[TableSpec] = ()) -> DataFrame:
+        """The row counts and last updates of ``inventory``, with each table's sorted ``symbols``.
+
+        Footers do not list those, so that one column is scanned.
+        """
+
+        def symbols_of(table: Table) -> DataFrame:
+            distinct = conform(table.read(), "symbol string").distinct()
+            return distinct.agg(F.sort_array(F.collect_list("symbol")).alias("symbols"))
+
+        names = ["layer", "table_name"]
+        listed = self.inventory(specs).join(self._by_table(specs, symbols_of), names)
+        return listed.select(*names, "n_rows", "symbols", "last_update")
 
     def stream_checkpoint(self, job: str) -> str:
         """Where a live job keeps its progress: beside the tables that the progress describes."""
         return f"{self.root}/checkpoints/{job}"
 
+    def state_path(self, name: str) -> str:
+        """Where a live job keeps a state that it can seed again from its tables."""
+        return f"{self.root}/state/{name}"
+
     def notes(self, job: str) -> Notes:
         """What a job has noted down for its next run."""
         return Notes(Folder(self.spark, f"{self.root}/notes/{job}"))
@@ -95,6 +120,16 @@ class Lake:
         """Where the JSON feed of this name is published."""
         return f"{self.root}/feeds/{name}"
 
+    def _by_table(
+        self, specs: Sequence[TableSpec], describe: Callable[[Table], DataFrame]
+    ) -> DataFrame:
+        def named(table: Table) -> DataFrame:
+            layer, name = F.lit(table.spec.layer), F.lit(table.spec.name)
+            return describe(table).select(layer.alias("layer"), name.alias("table_name"), "*")
+
+        tables = list(map(self.table, specs)) or self.stored_tables()
+        return union_all(list(map(named, tables or [self.table(catalog.BRONZE_EXCHANGE)])))
+
     def _layout(self, spec: TableSpec, path: str) -> Layout:
         if path not in self._stored_layouts and (file := Folder(self.spark, path).any_data_file()):
             self._stored_layouts[path] = layout_of(file)

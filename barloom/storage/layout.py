@@ -52,6 +52,9 @@ class TableSpec:
     A ``bucketed`` table splits each period among a few folders of symbols, so that replacing a row
     rewrites only a part of it. A table that is ``part_of`` another is the folder of its own name in
     the other's first level; its rows can be read and written through either.
+
+    A ``tracked`` series notes the span of each symbol in every write, so that the jobs which read
+    it can take in just that. Of any other table they learn only that it was written to.
     """
 
     layer: str
@@ -62,6 +65,7 @@ class TableSpec:
     time: str = "ts"
     bucketed: bool = False
     part_of: TableSpec | None = None
+    tracked: bool = False
 
     @property
     def folder(self) -> str:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-from bisect import bisect_left
 from typing import Any
 
 from barloom.storage.folders import Folder
@@ -25,10 +24,4 @@ class Notes:
         self._folder.write_text(f"{self._count()}.json", json.dumps(note))
 
     def _count(self) -> int:
-        def is_missing(number: int) -> bool:
-            return not self._folder.has(f"{number}.json")
-
-        bound = 0
-        while not is_missing(bound):
-            bound = 2 * bound + 1
-        return bisect_left(range(bound), True, (bound + 1) // 2, key=is_missing)
+        return self._folder.count_numbered(".json")

@@ -1,6 +1,6 @@
 """A keyed table of plain, partitioned Parquet.
 
-Every write can be repeated, also after a stop half-way, and reads only the folders that its rows
+A keyed write can be repeated, also after a stop half-way, and reads only the folders that its rows
 fall into. No write drops a stored column or changes its type: a new column is added, one that the
 rows lack is null in them, and a change of type is refused before anything is written. A table takes
 one writer at a time.
@@ -13,7 +13,7 @@ import math
 from collections.abc import Iterable, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,10 +33,11 @@ from barloom.session import (
     measure,
     task_slots,
 )
+from barloom.storage.changes import Changes
 from barloom.storage.files import PartFiles, TableFiles
+from barloom.storage.folders import Folder
 from barloom.storage.layout import (
     BY_MONTH,
-    TEXT_LEVELS,
     TableSpec,
     folder_pattern,
     folder_test,
@@ -49,6 +50,8 @@ log = logging.getLogger(__name__)
 # Up to this many folders are opened by name. Beyond it the table is listed and Spark prunes it.
 MAX_NAMED_FOLDERS = 2_000
 TARGET_FILE_BYTES = 128 << 20
+# A compaction rewrites this many folders at a time, which also bounds its staged copy.
+FOLDERS_PER_MERGE = 1_000
 
 _BARE_SERIES = "symbol string, ts timestamp, year int, month int"
 
@@ -56,9 +59,10 @@ _BARE_SERIES = "symbol string, ts timestamp, year int, month int"
 class Table:
     """Reads and writes one table. A table that does not exist yet reads as empty."""
 
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
+    def __init__(self, spark: SparkSession, path: str, spec: TableSpec, changes: Changes):
         self.spark = spark
         self.spec = spec
+        self.changes = changes
         self._files = (PartFiles if spec.part_of else TableFiles)(spark, path, spec)
         self.path = self._files.path
         self._has_rows = False
@@ -71,6 +75,11 @@ class Table:
         self._has_rows = self._has_rows or self._files.any_file() is not None
         return self._has_rows
 
+    @property
+    def uri(self) -> str:
+        """The table's folder with its scheme."""
+        return Folder(self.spark, self.path).uri
+
     @property
     def schema(self) -> StructType:
         """The declared columns, or else all that have been written."""
@@ -163,15 +172,26 @@ class Table:
         """
         rows = self._shape(rows)
         if not self.exists():
+            self.changes.record()
             self._files.append(rows, laid_out=laid_out)
             log.info("%s: first load stored", self.path)
             return rows
         rows, n_new = counted(self.missing(rows, period))
         if n_new:
+            self._announce(rows)
             self._files.append(rows, laid_out=self._needs_one_task(rows))
         log.info("%s: %d rows inserted", self.path, n_new)
         return rows
 
+    def append(self, rows: DataFrame) -> None:
+        """Add rows whose keys the caller knows to be new, without reading any stored row.
+
+        Unlike the other writes, this one must not be repeated. ``rows`` may be read twice.
+        """
+        shaped = self._shape(rows)
+        self._announce(shaped)
+        self._files.append(shaped, laid_out=self._needs_one_task(rows))
+
     def upsert(self, rows: DataFrame, *, ignoring: Sequence[str] = ()) -> None:
         """Add rows, replacing stored ones of the same key whole. ``rows`` must be unique by key.
 
@@ -191,6 +211,8 @@ class Table:
             replaced="count_if(_stored)",
             new="count_if(NOT _stored)",
         )
+        if counts["count"]:
+            self._announce(changes)
         if counts["replaced"]:
             replacements = changes.where("_stored").drop("_stored")
             stored, _ = self._folders_of(replacements, rows.schema)
@@ -201,17 +223,24 @@ class Table:
             self._files.append(added, laid_out=self._needs_one_task(changes))
         log.info("%s: %d rows inserted, %d replaced", self.path, counts["new"], counts["replaced"])
 
+    def files(self) -> DataFrame:
+        """Every data ``file``, its ``folder`` and its ``size``. None of them is opened."""
+        return self._files.listing()
+
+    def is_settled(self) -> bool:
+        """Whether ``files`` hold just the table's rows, which a stopped rewrite can prevent."""
+        return self._files.is_settled()
+
     def file_count(self) -> int:
         """The number of data files that hold the table's rows."""
-        if not self.exists():
-            return 0
-        return self._files.read_with_files(self.schema).select("_file").distinct().count()
+        return self.files().count()
 
     def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> int:
         """Merge the small files that live jobs leave; return the number of folders rewritten.
 
         A folder is rewritten if it has at least twice the files that its size calls for, so one
         that fits ``target_bytes`` ends with a single file. No row changes, even after a stop.
+        The rows of other folders are not read.
         """
         if not self.exists():
             return 0
@@ -227,31 +256,29 @@ class Table:
         return first["count"]
 
     def _crowded_folders(self, target_bytes: int) -> tuple[DataFrame, dict[str, int]]:
-        """A row of each folder that has too many files, with the number that it should have."""
-        layout = self.spec.layout
-        place = [name for name in self.schema.names if name in (*TEXT_LEVELS, self.spec.time)]
-        any_row = [F.first(quoted(name)).alias(name) for name in place if name not in layout]
-        folders = (
-            with_buckets(self._files.read_with_files(self.schema), layout)
-            .groupBy(*layout, "_file")
-            .agg(*any_row)
-            .groupBy(*layout)
-            .agg(
-                *any_row,
-                F.count("*").alias("_files"),
-                F.ceil(F.sum("_file.size") / target_bytes).alias("_wanted"),
-            )
-        )
-        return gathered(folders.where("_files >= 2 * _wanted"), files="coalesce(sum(_files), 0)")
+        """Each ``folder`` that has too many ``files``, with the number that is ``wanted``."""
+        wanted = F.ceil(F.sum("size") / target_bytes).alias("wanted")
+        folders = self.files().groupBy("folder").agg(F.count("*").alias("files"), wanted)
+        return gathered(folders.where("files >= 2 * wanted"), files="coalesce(sum(files), 0)")
 
     def _merge_files(self, crowded: DataFrame, schema: StructType) -> None:
-        layout, large = self.spec.layout, crowded.where("_wanted > 1")
-        rows, _ = self._folders_of(crowded.where("_wanted = 1"), schema)
-        merged = with_buckets(rows, layout).repartition(task_slots(self.spark), *layout)
-        if n_files := large.agg(F.sum("_wanted")).first()[0]:
-            rows = with_buckets(self._folders_of(large, schema)[0], layout)
-            merged = merged.unionByName(rows.repartitionByRange(n_files, *layout, *self.spec.keys))
-        self._files.rewrite(merged, laid_out=True)
+        layout, left = self.spec.layout, crowded
+
+        def rows_of(folders: list[Row]) -> DataFrame:
+            return with_buckets(self._files.read(schema, [one.folder for one in folders]), layout)
+
+        while some := left.orderBy("folder").take(FOLDERS_PER_MERGE):
+            small = [one for one in some if one.wanted == 1]
+            merged = rows_of(small).repartition(task_slots(self.spark), *layout)
+            if large := [one for one in some if one.wanted > 1]:
+                n_files = sum(one.wanted for one in large)
+                ranges = rows_of(large).repartitionByRange(n_files, *layout, *self.spec.keys)
+                merged = merged.unionByName(ranges)
+            self._files.rewrite(merged, laid_out=True)
+            left = crowded.where(F.col("folder") > some[-1].folder)
+
+    def _announce(self, rows: DataFrame) -> None:
+        self.changes.record(rows if self.spec.tracked else None)
 
     def _needs_one_task(self, rows: DataFrame) -> bool:
         return is_few(rows) and "symbol" not in self.spec.layout

@@ -2,15 +2,11 @@
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Mapping, Sequence
-from dataclasses import is_dataclass
-from datetime import date, timedelta
+from collections.abc import Sequence
 from functools import partial
-from types import CodeType, FunctionType
 
-from barloom.features import Feature
 from barloom.plans.gold import Strategy, rebuild_to_last_minute
+from barloom.plans.settings import signature
 from barloom.session import in_parallel, temporary_results
 from barloom.storage import Lake, TableSpec
 
@@ -28,35 +24,6 @@ def job_name(strategies: Sequence[Strategy], source: TableSpec) -> str:
     return f"strategies/{source.name}"
 
 
-def _settings(value: object) -> object:
-    """What can be seen of a value's settings, in a form that is the same in every process."""
-    match value:
-        case None | str() | bytes() | int() | float() | date() | timedelta():
-            return repr(value)
-        case list() | tuple():
-            return list(map(_settings, value))
-        case set() | frozenset():
-            return sorted(map(repr, map(_settings, value)))
-        case Mapping():
-            return _settings(list(value.items()))
-        case partial():
-            return _settings([value.func, value.args, value.keywords])
-        case CodeType():
-            return _settings([value.co_code, value.co_consts, value.co_names])
-        case FunctionType():
-            captured = (cell.cell_contents for cell in value.__closure__ or ())
-            others = [each for each in captured if each is not value]
-            return _settings([value.__code__, value.__defaults__, others])
-    has_settings = isinstance(value, Feature) or is_dataclass(value)
-    return [type(value).__qualname__, has_settings and _settings(getattr(value, "__dict__", {}))]
-
-
-def signature(strategy: Strategy) -> str:
-    """A digest of the symbols, the features and the code and plain values of the transform."""
-    settings = _settings([set(strategy.symbols), strategy.features, strategy.transform])
-    return hashlib.sha256(repr(settings).encode()).hexdigest()
-
-
 def deploy(lake: Lake, name: str, strategies: Sequence[Strategy], *, rebuild: bool = False) -> None:
     """Rebuild from silver each strategy that the job's last start did not run just as it is now.
 

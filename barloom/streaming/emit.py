@@ -19,6 +19,13 @@ def feed_of(lake: Lake, strategy: Strategy) -> JsonFeed:
     return JsonFeed(lake.spark, lake.feed_path(strategy.gold.name), strategy.published)
 
 
+def publish_news(lake: Lake, strategy: Strategy, enriched: DataFrame, batch_id: int) -> None:
+    """Write the bars that are news to the strategy's feed, if it has one."""
+    if strategy.published:
+        news = enriched.where(IS_NEWS)
+        feed_of(lake, strategy).publish(news, batch_id, current_stream_id(lake.spark))
+
+
 def emit_bars(lake: Lake, strategy: Strategy, bars: DataFrame, batch_id: int) -> None:
     """Enrich stamped bars, publish those that are news, and store them all.
 
@@ -29,6 +36,5 @@ def emit_bars(lake: Lake, strategy: Strategy, bars: DataFrame, batch_id: int) ->
         return
     if strategy.published:
         enriched, _ = counted(enriched)
-        news = enriched.where(IS_NEWS)
-        feed_of(lake, strategy).publish(news, batch_id, current_stream_id(lake.spark))
+    publish_news(lake, strategy, enriched, batch_id)
     lake.table(strategy.gold).upsert(enriched.drop(IS_NEWS), ignoring=["ingested_at"])

@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import ClassVar, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,20 +45,22 @@ class JsonFeed:
     path: str
     measures: Sequence[str]
 
+    # Whole numbers that tell the lines of one bar apart.
+    _counters: ClassVar[tuple[str, ...]] = ()
+
     def publish(self, bars: DataFrame, batch_id: int, stream_id: str | None = None) -> None:
         """Write the bars that no earlier stream and no earlier attempt at this micro-batch has."""
         publisher = self._publisher(stream_id)
         if publisher.marks:
-            marks = self.spark.read.parquet(f"{self.path}/{publisher.marks}")
-            is_known = (F.col("symbol") == F.col("_symbol")) & (F.col("ts") <= F.col("_last_ts"))
-            bars = bars.join(marks, is_known, "left_anti")
+            bars = self._beyond(bars, self.spark.read.parquet(f"{self.path}/{publisher.marks}"))
         folder = Folder(self.spark, f"{self.path}/{_BATCH}{publisher.first_number + batch_id}")
         message = F.struct(
             "symbol",
             F.date_format("ts", _TIME_FORMAT).alias("timestamp"),
+            *self._counters,
             *(finite_or_null(name).alias(name) for name in self.measures),
         )
-        lines = bars.join(self._read(folder), list(SERIES_KEY), "left_anti").select(
+        lines = bars.join(self._read(folder), [*SERIES_KEY, *self._counters], "left_anti").select(
             F.to_json(message, {"ignoreNullFields": "false"})
         )
         lines.hint("rebalance").write.options(**append_options()).mode("append").text(folder.path)
@@ -73,23 +75,47 @@ class JsonFeed:
         notes = Notes(root / _PUBLISHERS)
         if (latest := notes.latest()) and latest["stream_id"] == stream_id:
             return _Publisher(**latest)
+        used = [int(name.removeprefix(_BATCH)) for name in root.names() if name.startswith(_BATCH)]
         marks = None
         if root.any_data_file():
             marks = f"{_PUBLISHERS}/{uuid.uuid4().hex}"
-            reached = self.read().groupBy("symbol").agg(F.max("ts")).toDF("_symbol", "_last_ts")
-            reached.write.parquet(f"{self.path}/{marks}")
-        used = (int(name.removeprefix(_BATCH)) for name in root.names() if name.startswith(_BATCH))
+            self._marks(root / f"{_BATCH}{max(used)}").write.parquet(f"{self.path}/{marks}")
         publisher = _Publisher(stream_id, max(used, default=-1) + 1, marks)
         notes.record(publisher._asdict())
         return publisher
 
+    def _marks(self, last: Folder) -> DataFrame:
+        """What a new stream must know of the published lines, whose ``last`` folder is given."""
+        return self.read().groupBy("symbol").agg(F.max("ts")).toDF("_symbol", "_last_ts")
+
+    def _beyond(self, bars: DataFrame, marks: DataFrame) -> DataFrame:
+        is_known = (F.col("symbol") == F.col("_symbol")) & (F.col("ts") <= F.col("_last_ts"))
+        return bars.join(marks, is_known, "left_anti")
+
     def _read(self, folder: Folder) -> DataFrame:
         if folder.any_data_file():
             lines = self.spark.read.text(folder.path)
         else:
             lines = no_rows(self.spark, "value string")
-        measures = ", ".join(f"{quoted(name)} double" for name in self.measures)
-        message = F.from_json("value", f"symbol string, timestamp timestamp, {measures}")
+        fields = [f"{name} int" for name in self._counters]
+        fields += [f"{quoted(name)} double" for name in self.measures]
+        message = F.from_json("value", f"symbol string, timestamp timestamp, {', '.join(fields)}")
         return lines.select(F.inline(F.array(message)), F.col("value").alias("payload")).toDF(
-            *SERIES_KEY, *self.measures, "payload"
+            *SERIES_KEY, *self._counters, *self.measures, "payload"
         )
+
+
+class RevisionFeed(JsonFeed):
+    """A feed in which a bar has a line for each ``revision``; a consumer keeps the highest.
+
+    Any old bar may come again, so it is up to the job to remember what it has published. A new
+    stream is held only against the last folder, which a stop may have kept the job from noting.
+    """
+
+    _counters = ("revision",)
+
+    def _marks(self, last: Folder) -> DataFrame:
+        return self._read(last).select(*SERIES_KEY, *self._counters)
+
+    def _beyond(self, bars: DataFrame, marks: DataFrame) -> DataFrame:
+        return bars.join(marks, marks.columns, "left_anti")

@@ -2,23 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 
+from barloom.functions.time import DAY, HOUR, MINUTE
 from barloom.plans.gold import Strategy
 from barloom.plans.prices import sync_broker
 from barloom.sources import broker, exchange
 from barloom.sources.landing import Landing
-from barloom.storage import Lake, catalog
+from barloom.storage import Lake, TableSpec, catalog
 from barloom.streaming import ingest
 from barloom.streaming.gas import hourly_gas
 from barloom.streaming.polled import polled_strategies
 from barloom.streaming.pushed import gap_filler, pushed_strategies
-from barloom.streaming.runner import LiveJob
+from barloom.streaming.revising import revising_strategies
+from barloom.streaming.runner import LiveJob, LiveJobs
+
+# How often the feed of each overlay table looks for new files.
+FEED_INTERVALS = {
+    catalog.SILVER_MACRO: HOUR,
+    catalog.SILVER_ACREAGE: DAY,
+    catalog.SILVER_WEATHER: 6 * HOUR,
+    catalog.SILVER_GAS: MINUTE,
+}
 
 
 def pushed_candles(landing: Landing) -> DataFrame:
@@ -32,21 +42,27 @@ def live_gap_filler(landing: Landing, lake: Lake) -> LiveJob:
 
 
 def slow_feeds(
-    landing: Landing, lake: Lake, *strategies: Strategy, last_day: date = date.max
+    landing: Landing,
+    lake: Lake,
+    *strategies: Strategy,
+    last_day: date = date.max,
+    intervals: Mapping[TableSpec, timedelta] = FEED_INTERVALS,
 ) -> list[LiveJob]:
-    """The jobs that fill the built-in overlay tables which these strategies read."""
-
-    def responses() -> DataFrame:
-        return landing.stream("feed_responses")
-
+    """The jobs that fill those tables of ``intervals`` which the strategies read as overlays."""
     loaders = {
-        catalog.SILVER_MACRO: lambda: ingest.macro_loader(lake, responses(), last_day=last_day),
-        catalog.SILVER_ACREAGE: lambda: ingest.acreage_loader(lake, responses(), last_day=last_day),
-        catalog.SILVER_WEATHER: lambda: ingest.weather_loader(lake, responses()),
-        catalog.SILVER_GAS: lambda: hourly_gas(lake, landing.stream("gas_snapshots")),
+        catalog.SILVER_MACRO: partial(ingest.macro_loader, last_day=last_day),
+        catalog.SILVER_ACREAGE: partial(ingest.acreage_loader, last_day=last_day),
+        catalog.SILVER_WEATHER: ingest.weather_loader,
+        catalog.SILVER_GAS: hourly_gas,
     }
+
+    def feed(table: TableSpec) -> LiveJob:
+        source = "gas_snapshots" if table == catalog.SILVER_GAS else "feed_responses"
+        job = loaders[table](lake, landing.stream(source))
+        return replace(job, every=intervals[table], landed=partial(landing.file_marker, source))
+
     read = {table for strategy in strategies for table in strategy.overlays}
-    return [loader() for table, loader in loaders.items() if table in read]
+    return [feed(table) for table in intervals if table in read]
 
 
 def live_strategies(
@@ -61,7 +77,7 @@ def live_strategies(
     """Run strategies on the feed behind their source: exchange pushes or the broker's polls.
 
     Strategies that share a source belong in one job, which is then that table's only writer. The
-    ``feeds``, usually their ``slow_feeds``, start and stop with it.
+    ``feeds``, usually their ``slow_feeds``, run beside it, and each micro-batch waits for them.
 
     A start rebuilds the gold of the strategies that are new or changed, or with ``rebuild`` of all.
     With ``warm_start``, a symbol's first push continues its stored gold and does not rebuild it.
@@ -89,3 +105,42 @@ def live_strategies(
             rebuild=rebuild,
         )
     return replace(job, feeds=feeds)
+
+
+def live_lake(
+    landing: Landing,
+    lake: Lake,
+    *strategies: Strategy,
+    feeds: Sequence[LiveJob] = (),
+    **start_up: object,
+) -> LiveJobs:
+    """Run strategies of any sources, and these ``feeds``, side by side on one lake.
+
+    There is one job for each price feed, so every minute is stored once however many strategies
+    read it. A job waits for the slow feeds only if one of its strategies reads them ``as_known``.
+    ``start_up`` holds the other options of ``live_strategies``.
+    """
+    jobs = []
+    for source in dict.fromkeys(strategy.source for strategy in strategies):
+        own = [strategy for strategy in strategies if strategy.source == source]
+        awaited = feeds if any(strategy.as_known for strategy in own) else ()
+        jobs.append(live_strategies(landing, lake, *own, feeds=awaited, **start_up))
+    return LiveJobs(jobs, feeds)
+
+
+def live_revising(
+    landing: Landing,
+    lake: Lake,
+    *strategies: Strategy,
+    feeds: Sequence[LiveJob] = (),
+    rebuild: bool = False,
+) -> LiveJob:
+    """Run exchange strategies on pushes and history together, revising bars for late minutes.
+
+    It takes the place of ``live_strategies`` on the exchange's tables. Each micro-batch takes all
+    files that have landed, because pieces of the two tables would not end at the same instant.
+    """
+    candles = exchange.decode_messages(landing.stream("kline_messages", in_pieces=False))
+    deliveries = landing.stream("exchange_bars", in_pieces=False)
+    job = revising_strategies(lake, candles, deliveries, *strategies, rebuild=rebuild)
+    return replace(job, feeds=feeds)

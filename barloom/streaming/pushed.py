@@ -5,23 +5,23 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import datetime
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.time import MINUTE, from_micros, instant, shift
-from barloom.operators.arrivals import advancing, bar_closings
-from barloom.operators.bars import resample
+from barloom.operators.arrivals import advancing_beyond
 from barloom.operators.dedupe import SERIES_KEY, first_arrival, union_all
 from barloom.operators.spans import Span, Spans
-from barloom.plans.gold import Strategy, stored_tail
-from barloom.plans.ingest import report_unreadable, store, store_in_bulk
+from barloom.plans.gold import Strategy
+from barloom.plans.ingest import report_unreadable, store, store_in_bulk, store_new
 from barloom.plans.prices import catch_up_exchange
-from barloom.session import broadcast_if_small, gathered, in_parallel
+from barloom.session import broadcast_if_small, counted, gathered, in_parallel
 from barloom.sources.payloads import usable
 from barloom.storage import Lake, catalog
 from barloom.streaming.deploy import deploy, job_name
-from barloom.streaming.emit import IS_NEWS, emit_bars
+from barloom.streaming.live_bars import BarStep, bar_state, before_all
 from barloom.streaming.marks import split_marks, with_marks
 from barloom.streaming.runner import LiveJob
 
@@ -36,7 +36,7 @@ def gap_filler(lake: Lake, candles: DataFrame, history: History) -> LiveJob:
     """
 
     def process(batch: DataFrame, _: int) -> None:
-        _store_minutes(lake, batch, history, from_the_beginning=False)
+        _store_minutes(lake, _accept(batch, from_the_beginning=False), history)
 
     return LiveJob(lake, "gap_filler", with_marks(candles, F.col("ts")), process)
 
@@ -52,9 +52,10 @@ def pushed_strategies(
 ) -> LiveJob:
     """Run strategies on decoded ``candles``: store minutes, and write each bar as it closes.
 
-    A bar closes with its symbol's first candle at or after its last minute. The open bar waits in
-    silver and the features in gold, so a restart in the middle of a bar loses nothing. A restart
-    first rebuilds the strategies that have changed since the last start, or with ``rebuild`` all.
+    A bar closes with its symbol's first candle at or after its last minute. The open bar and the
+    features wait in keyed state (``live_bars``), which silver and gold can seed again, so a restart
+    in the middle of a bar loses nothing. A restart first rebuilds the strategies that have changed
+    since the last start, or with ``rebuild`` all.
 
     A symbol's first candle starts it up. ``history``, which also fills gaps, supplies its earlier
     minutes, and its gold bars are rebuilt from silver. With ``warm_start`` its stored gold bars
@@ -70,6 +71,7 @@ def pushed_strategies(
             raise ValueError("catching up needs a history")
         candles = candles.where(F.col("ingested_at") >= instant(catch_up_to))
     caught_up: DataFrame | None = None
+    kept = [(strategy, bar_state(lake, strategy)) for strategy in strategies]
 
     def start_up() -> None:
         nonlocal caught_up
@@ -78,112 +80,90 @@ def pushed_strategies(
         deploy(lake, name, strategies, rebuild=rebuild or catch_up_to is not None)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        accepted = _store_minutes(lake, batch, history, caught_up is None, caught_up)
+        accepted = _accept(batch, caught_up is None, caught_up)
+        begin = partial(BarStep, lake, accepted=accepted.candles, batch_id=batch_id)
+        steps = in_parallel(lake.spark, *(partial(begin, *each) for each in kept))
+        are_new = any(step.vouches_for_minutes for step in steps)
+        minutes = _store_minutes(lake, accepted, history, are_new=are_new)
+        finish = partial(BarStep.finish, minutes=minutes, warm_start=warm_start)
+        in_parallel(lake.spark, *(partial(finish, step) for step in steps))
 
-        def extend(strategy: Strategy) -> None:
-            bars = _closed_bars(lake, strategy, strategy.select(accepted), warm_start)
-            if bars is not None:
-                emit_bars(lake, strategy, bars, batch_id)
+    return LiveJob(lake, name, with_marks(candles, F.col("ts")), process, start_up)
 
-        in_parallel(lake.spark, *(partial(extend, strategy) for strategy in strategies))
 
-    return LiveJob(lake, name, with_marks(candles, F.col("ts")), process, start_up)
+class _Accepted(NamedTuple):
+    """A micro-batch's accepted candles, their period, and its payloads if any was unreadable."""
 
+    candles: DataFrame
+    period: Span | None
+    has_jumps: bool
+    with_failures: DataFrame | None
 
-def _store_minutes(
-    lake: Lake,
-    batch: DataFrame,
-    history: History | None,
-    from_the_beginning: bool,
-    caught_up: DataFrame | None = None,
-) -> DataFrame:
-    """Store a micro-batch's accepted candles and the minutes they skipped; return the former.
+
+def _accept(
+    batch: DataFrame, from_the_beginning: bool, caught_up: DataFrame | None = None
+) -> _Accepted:
+    """Find the candles that move their symbol forward, and mark those that ``jumps`` lead to.
 
     A symbol's ``last_ts`` in ``caught_up`` counts as a candle that was accepted earlier.
     """
     decoded, marks, has_failures = split_marks(batch)
-    previous = F.col("previous")
-    candles = usable(decoded).join(marks.select("symbol", previous), "symbol")
+    candles = usable(decoded).join(marks.select("symbol", "previous"), "symbol")
     if caught_up is not None:
         candles = candles.join(caught_up.select("symbol", "last_ts"), "symbol", "left")
-        candles = candles.withColumn("previous", F.greatest(previous, "last_ts")).drop("last_ts")
-    newer = advancing(candles.where(previous.isNull() | (F.col("ts") > previous)))
-    newer = newer.withColumn("previous_ts", F.coalesce("previous_ts", previous))
+        candles = candles.withColumn("previous", F.greatest("previous", "last_ts")).drop("last_ts")
     jumps = F.coalesce(F.col("ts") > shift("previous_ts", MINUTE), F.lit(from_the_beginning))
     accepted, found = gathered(
-        newer.withColumn("jumps", jumps),
+        advancing_beyond(candles).withColumns({"jumps": jumps, "filled": F.lit(False)}),
         jumps="count_if(jumps)",
         first="unix_micros(min(ts))",
         last="unix_micros(max(ts))",
     )
+    period = Span(None, from_micros(found["first"]), from_micros(found["last"]))
+    return _Accepted(
+        accepted,
+        period if found["count"] else None,
+        found["jumps"] > 0,
+        decoded if has_failures else None,
+    )
 
-    def write() -> None:
-        tables = (catalog.BRONZE_EXCHANGE, catalog.SILVER_EXCHANGE)
-        pushed = accepted.withColumn("filled", F.lit(False))
-        if history and found["jumps"]:
-            delivered = first_arrival(_gap_spans(accepted).clip(history()))
-            missed = delivered.join(accepted, list(SERIES_KEY), "left_anti")
-            minutes = union_all([pushed, missed.withColumn("filled", F.lit(True))])
-            store_in_bulk(lake, minutes, *tables)
-        elif found["count"]:
-            period = Span(None, from_micros(found["first"]), from_micros(found["last"]))
-            store(lake, pushed, *tables, period=period)
-
-    report = partial(report_unreadable, lake, catalog.BRONZE_EXCHANGE.name, decoded)
-    in_parallel(lake.spark, write, *([report] if has_failures else []))
-    return accepted
-
-
-def _before_all() -> Column:
-    """The time of the candle before a group of accepted ones; null if the symbol's first is in."""
-    return F.min_by("previous_ts", "ts")
-
-
-def _gap_spans(accepted: DataFrame) -> Spans:
-    """Per symbol, one span over all its ``jumps``, open if its first candle counts as one.
 
-    Such a span less the accepted candles takes two equi-joins; each gap by itself, a range join.
+def _store_minutes(
+    lake: Lake, accepted: _Accepted, history: History | None, *, are_new: bool = False
+) -> DataFrame:
+    """Store the accepted candles and the minutes that they skipped, and return them all."""
+    tables = (catalog.BRONZE_EXCHANGE, catalog.SILVER_EXCHANGE)
+
+    def write() -> DataFrame:
+        minutes, period = accepted.candles, accepted.period
+        if period is None:
+            return minutes
+        if history and accepted.has_jumps:
+            minutes, period = _with_skipped(minutes, history()), None
+            if not lake.table(catalog.BRONZE_EXCHANGE).exists():
+                store_in_bulk(lake, minutes, *tables)
+                return minutes
+            minutes, _ = counted(minutes)
+        if are_new:
+            store_new(lake, minutes, *tables)
+        else:
+            store(lake, minutes, *tables, period=period)
+        return minutes
+
+    def report() -> None:
+        if accepted.with_failures is not None:
+            report_unreadable(lake, catalog.BRONZE_EXCHANGE.name, accepted.with_failures)
+
+    return in_parallel(lake.spark, write, report)[0]
+
+
+def _with_skipped(accepted: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Add the delivered minutes that the candles' ``jumps`` have left out.
+
+    Each symbol gets one span over all its jumps, open if its first candle counts as one. Such a
+    span less the accepted candles takes two equi-joins; each gap by itself, a range join.
     """
-    bounds = (shift(_before_all(), MINUTE).alias("start"), F.max("ts").alias("end"))
-    return Spans(accepted.where("jumps").groupBy("symbol").agg(*bounds))
-
-
-def _closed_spans(lake: Lake, strategy: Strategy, accepted: DataFrame, warm_start: bool) -> Spans:
-    """Per symbol, from its first bar that is not built yet to the bar that is still open."""
-    timeframe = strategy.timeframe
-    spans = accepted.groupBy("symbol").agg(
-        timeframe.start(shift(_before_all(), MINUTE)).alias("start"),
-        timeframe.start(shift(F.max("ts"), MINUTE)).alias("end"),
-        timeframe.start(F.coalesce(_before_all(), F.min("ts"))).alias("streamed_since"),
-        F.max("ingested_at").alias("received_at"),
-    )
-    start = F.col("start")
-    if warm_start:
-        starting = spans.where(start.isNull()).selectExpr("symbol", "streamed_since AS end")
-        if (tail := stored_tail(lake, strategy, starting)) is not None:
-            reached = tail.groupBy("symbol").agg(timeframe.end(F.max("ts")).alias("reached"))
-            spans = spans.join(reached, "symbol", "left")
-            spans = spans.withColumn("start", F.coalesce(start, "reached")).drop("reached")
-    return Spans(spans.where(start.isNull() | (start < F.col("end"))))
-
-
-def _closed_bars(
-    lake: Lake, strategy: Strategy, accepted: DataFrame, warm_start: bool
-) -> DataFrame | None:
-    """The stamped bars that these candles close, if any. One made of history has no latency."""
-    timeframe = strategy.timeframe
-    if not (spans := _closed_spans(lake, strategy, accepted, warm_start)):
-        return None
-    bars = resample(lake.table(strategy.source).between(spans), timeframe)
-    return (
-        spans.attach(bars)
-        .join(bar_closings(accepted, timeframe), list(SERIES_KEY), "left")
-        .select(
-            *bars.columns,
-            timeframe.end("ts").alias("ts_close"),
-            F.coalesce("ingested_at", "received_at").alias("ingested_at"),
-            F.coalesce("live", F.lit(False)).alias("live"),
-            "latency_ms",
-            (F.col("ts") >= F.col("streamed_since")).alias(IS_NEWS),
-        )
-    )
+    bounds = (shift(before_all(), MINUTE).alias("start"), F.max("ts").alias("end"))
+    spans = Spans(accepted.where("jumps").groupBy("symbol").agg(*bounds))
+    missed = first_arrival(spans.clip(deliveries)).join(accepted, list(SERIES_KEY), "left_anti")
+    return union_all([accepted, missed.withColumn("filled", F.lit(True))])

@@ -1,20 +1,25 @@
-"""Starting and stopping live jobs."""
+"""Starting and stopping live jobs, alone or side by side."""
 
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Sequence
+import time
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from barloom.operators.schema import no_rows
-from barloom.session import temporary_results
+from barloom.session import in_parallel, temporary_results
 from barloom.storage import Lake
 
 FLUSH_INTERVAL = timedelta(seconds=60)
 
+_WATCH_SECONDS = 0.2
+
 
 def current_stream_id(spark: SparkSession) -> str | None:
     """Inside a micro-batch, the id that Spark keeps for the stream as long as its checkpoint."""
@@ -23,15 +28,16 @@ def current_stream_id(spark: SparkSession) -> str | None:
 
 @dataclass(frozen=True)
 class LiveJob:
-    """A stream and what is done with each of its micro-batches.
+    """A stream, what is done with each of its micro-batches, and the interval between those.
 
     Progress is kept in the lake under ``name``, so a job of the same name goes on where the last
     one stopped. A micro-batch counts as done only when ``process`` has returned, so there are no
     buffered rows that a stop could lose.
 
     ``start_up`` runs at every start, before anything is read. ``feeds`` are jobs whose tables this
-    one reads. They are caught up at the start, before every micro-batch and at the stop, so a
-    micro-batch sees all of their rows that landed before its own.
+    one reads. They run beside it at their own intervals, and each of its micro-batches first has
+    them store what has landed since. A feed is spared that while its ``landed``, a cheap sign of
+    its input such as the number of files, stays the same.
     """
 
     lake: Lake
@@ -40,62 +46,186 @@ class LiveJob:
     process: Callable[[DataFrame, int], object]
     start_up: Callable[[], object] | None = None
     feeds: Sequence[LiveJob] = ()
+    every: timedelta = FLUSH_INTERVAL
+    landed: Callable[[], object] | None = None
 
-    def start(self, every: timedelta | None = FLUSH_INTERVAL) -> RunningJob:
-        """Run a micro-batch at this interval, or with None only until the backlog is done."""
-        self.update_feeds()
-        if self.start_up:
-            self.start_up()
-        return RunningJob(self, every)
+    def start(self, every: timedelta | None = None) -> RunningJobs:
+        """Keep running, at this interval or else the job's own."""
+        return LiveJobs([self]).start(every)
 
     def catch_up(self) -> None:
         """Process everything that has landed, then stop."""
-        self.start(every=None).wait()
+        LiveJobs([self]).catch_up()
+
+
+@dataclass(frozen=True)
+class LiveJobs:
+    """Jobs that start and stop together, each as a streaming query on its own trigger.
+
+    No two may write the same table. ``feeds`` store their backlog before the ``jobs`` start up, and
+    then run beside them; a job waits only for the feeds that it names itself. A feed that is named
+    several times runs once.
+    """
+
+    jobs: Sequence[LiveJob]
+    feeds: Sequence[LiveJob] = ()
 
-    def update_feeds(self) -> None:
-        """Store everything that has landed for the ``feeds``."""
-        for feed in self.feeds:
-            feed.catch_up()
+    def __post_init__(self) -> None:
+        names = [job.name for job in (*self.jobs, *self.all_feeds)]
+        if not self.jobs or len(set(names)) < len(names):
+            raise ValueError(f"jobs that run together need a name each, but have {names}")
+        if any(feed.feeds for feed in self.all_feeds):
+            raise ValueError("a feed cannot wait for feeds of its own")
+
+    @property
+    def all_feeds(self) -> list[LiveJob]:
+        """The ``feeds`` and those of the jobs, once each."""
+        named = (*self.feeds, *(feed for job in self.jobs for feed in job.feeds))
+        return list({feed.name: feed for feed in named}.values())
+
+    def start(self, every: timedelta | None = None) -> RunningJobs:
+        """Keep all running. ``every`` replaces the interval of the jobs, but not of the feeds."""
+        running = RunningJobs(self)
+        running.keep_running(every)
+        return running
 
+    def catch_up(self) -> None:
+        """Process everything that has landed, then stop."""
+        RunningJobs(self).shut_down()
 
-class RunningJob:
-    """A job that has been started; ``query`` is its Spark streaming query."""
 
-    def __init__(self, job: LiveJob, every: timedelta | None):
-        self._job = job
+class _Stream:
+    """The successive streaming queries of one job, of which at most one runs at a time."""
+
+    def __init__(self, job: LiveJob, feeds: Sequence[_Stream] = ()):
+        self.job = job
+        self.query: StreamingQuery | None = None
+        self._feeds = feeds
+        self._every: timedelta | None = None
+        self._flushed: object = None
+        self._switching = threading.RLock()
+        self._takes_batches = False
         self._idle = threading.Event()
         self._idle.set()
-        trigger = {"availableNow": True}
-        if every is not None:
-            trigger = {"processingTime": f"{every.total_seconds()} seconds"}
-        writer = job.stream.writeStream.foreachBatch(self._run_batch).trigger(**trigger)
-        self.query = writer.start(checkpointLocation=job.lake.stream_checkpoint(job.name))
-
-    def wait(self) -> None:
-        """Block until the job ends by itself, and raise its error if it failed."""
-        try:
-            self.query.awaitTermination()
-        finally:
-            self.query.stop()
-
-    def shut_down(self) -> None:
-        """Finish the running micro-batch, store what has landed by then, and stop.
 
-        What lands later is left to the next start, so this ends however busy the feed is.
-        """
-        self._idle.wait()
-        self.query.stop()
-        self._job.update_feeds()
-        RunningJob(self._job, every=None).wait()
+    def keep_running(self, every: timedelta) -> None:
+        with self._switching:
+            self._every = every
+            self._launch(processingTime=f"{every.total_seconds()} seconds")
+
+    def flush(self) -> None:
+        """Process what has landed by now, without waiting for the next trigger."""
+        with self._switching:
+            landed = self.job.landed() if self.job.landed else None
+            if landed is not None and landed == self._flushed:
+                return
+            every = self._every
+            self.halt()
+            self._launch(availableNow=True)
+            try:
+                self.query.awaitTermination()
+            finally:
+                self.halt()
+            self._flushed = landed
+            if every is not None:
+                self.keep_running(every)
+
+    def halt(self) -> None:
+        """Stop between two micro-batches, as Spark would not wait for the Python side of one."""
+        with self._switching:
+            self._every, self._takes_batches = None, False
+            self._idle.wait()
+            if self.query is not None:
+                self.query.stop()
+
+    def has_ended(self) -> bool:
+        """Whether the query has ended, other than to be switched; its error is raised."""
+        with self._switching:
+            if not self.query.isActive and (error := self.query.exception()):
+                raise error
+            return not self.query.isActive
+
+    def _launch(self, **trigger: object) -> None:
+        self._takes_batches = True
+        writer = self.job.stream.writeStream.foreachBatch(self._run_batch).trigger(**trigger)
+        self.query = writer.start(checkpointLocation=self.job.lake.stream_checkpoint(self.job.name))
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
-        spark = self._job.lake.spark
+        spark = self.job.lake.spark
         self._idle.clear()
         try:
-            self._job.update_feeds()
+            if not self._takes_batches:
+                raise InterruptedError(f"{self.job.name} is stopping; this batch will come again")
+            for feed in self._feeds:
+                feed.flush()
             with temporary_results(spark):
                 # A stateful stream runs in a copy of the session that has adaptive execution turned
                 # off. Appending the batch to an empty frame moves it back to the lake's session.
-                self._job.process(no_rows(spark, batch.schema).union(batch), batch_id)
+                self.job.process(no_rows(spark, batch.schema).union(batch), batch_id)
         finally:
             self._idle.set()
+
+
+class RunningJobs:
+    """Jobs that have started up. If one of them fails, ``wait`` stops them all."""
+
+    def __init__(self, group: LiveJobs):
+        self._spark = group.jobs[0].lake.spark
+        feeds = {feed.name: _Stream(feed) for feed in group.all_feeds}
+        self._feeds = list(feeds.values())
+        self._jobs = [_Stream(job, [feeds[feed.name] for feed in job.feeds]) for job in group.jobs]
+        self._start_up(self._feeds)
+        self._each(_Stream.flush, self._feeds)
+        self._start_up(self._jobs)
+
+    @property
+    def query(self) -> StreamingQuery:
+        """The Spark streaming query of the first job."""
+        return self._jobs[0].query
+
+    @property
+    def queries(self) -> dict[str, StreamingQuery]:
+        """The current Spark streaming query of every job and feed, by its name."""
+        return {stream.job.name: stream.query for stream in (*self._jobs, *self._feeds)}
+
+    def keep_running(self, every: timedelta | None = None) -> None:
+        """Put every feed on its own trigger, and the jobs on this one or else on theirs."""
+        try:
+            for stream in self._feeds:
+                stream.keep_running(stream.job.every)
+            for stream in self._jobs:
+                stream.keep_running(stream.job.every if every is None else every)
+        except BaseException:
+            self._halt()
+            raise
+
+    def wait(self, until: Callable[[], bool] = lambda: False) -> None:
+        """Block until the condition holds. A query that ends first takes the others with it."""
+        try:
+            while not until():
+                if any(stream.has_ended() for stream in (*self._jobs, *self._feeds)):
+                    raise RuntimeError("a streaming query was stopped from outside")
+                time.sleep(_WATCH_SECONDS)
+        except BaseException:
+            self._halt()
+            raise
+
+    def shut_down(self) -> None:
+        """Finish the running micro-batches, store what has landed by then, and stop.
+
+        What lands later is left to the next start, so this ends however busy the feeds are.
+        """
+        self._halt()
+        self._each(_Stream.flush, self._feeds)
+        self._each(_Stream.flush, self._jobs)
+
+    def _halt(self) -> None:
+        # The jobs go first, because their micro-batches may still restart a feed.
+        for stream in (*self._jobs, *self._feeds):
+            stream.halt()
+
+    def _start_up(self, streams: Iterable[_Stream]) -> None:
+        in_parallel(self._spark, *(one.job.start_up for one in streams if one.job.start_up))
+
+    def _each(self, action: Callable[[_Stream], None], streams: Iterable[_Stream]) -> None:
+        in_parallel(self._spark, *(partial(action, stream) for stream in streams))

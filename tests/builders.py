@@ -6,9 +6,12 @@ import io
 import json
 import lzma
 import math
+import os
 import struct
+import time
 import zipfile
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -54,6 +57,8 @@ def land(folder: Path, name: str, rows: Iterable[Sequence] | pa.Table) -> None:
     table.mkdir(parents=True, exist_ok=True)
     content = rows if isinstance(rows, pa.Table) else arrow_table(SCHEMAS[name], rows)
     name = f"part-{len(list(table.iterdir())):04d}.parquet"
+    # Streams order files by their modification times, which are coarser than a write is long.
+    time.sleep(0.01)
     # A running stream must not see the file before it is whole.
     pq.write_table(content, table / f".{name}")
     (table / f".{name}").rename(table / name)
@@ -65,6 +70,23 @@ def data_files(path: str | Path) -> dict[str, int]:
     return {str(file.relative_to(path)): file.stat().st_mtime_ns for file in files}
 
 
+@contextmanager
+def unreadable_files(*folders: str | Path) -> Iterator[None]:
+    """Deliberately corrupt the present files for a while, so that reading one would fail."""
+    contents = {file: file.read_bytes() for one in folders for file in Path(one).rglob("*.parquet")}
+
+    def overwrite(file: Path, content: bytes) -> None:
+        times = file.stat()
+        file.write_bytes(content)
+        os.utime(file, ns=(times.st_atime_ns, times.st_mtime_ns))
+
+    for file, content in contents.items():
+        overwrite(file, bytes(len(content)))
+    yield
+    for file, content in contents.items():
+        overwrite(file, content)
+
+
 def rising_minutes(symbol: str, count: int = 60) -> list[tuple]:
     return [(symbol, at(i), 10.0 + i, 12.0 + i, 9.0 + i, 11.0 + i, 2.0) for i in range(count)]
 

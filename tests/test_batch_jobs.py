@@ -237,4 +237,5 @@ def test_a_stopped_refresh_is_finished_by_the_next(spark, lake, small_data_dir,
     with monkeypatch.context() as patch, stopped:
         patch.setattr(Table, "insert_new", stop_at_some_tables)
         refresh_lake(landing, lake, CLOCK)
-    assert_matches_sql(refresh_lake(landing, lake, CLOCK), small_data_dir, REFRESH_WHOLE_LAKE)
+    report = refresh_lake(landing, lake, CLOCK).drop("last_update")
+    assert_matches_sql(report, small_data_dir, REFRESH_WHOLE_LAKE)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barloom.operators import spans as spans_module
 from barloom.operators.spans import Spans
-from barloom.plans import refresh, strategies
+from barloom.plans import refresh, strategies, updates
 from barloom.plans.gold import gold_bars, rebuild_gold, repair_gold, stored_tail
 from barloom.plans.ingest import store_silver
 from barloom.sources.landing import Landing
@@ -81,8 +81,8 @@ def test_a_steady_micro_batch_is_cheap_and_leaves_no_checkpoints(spark, lake, tm
 
     before = set(shared.glob("*/rdd-*"))
     assert push(0, "A").records_read > HISTORY
-    steady, bars_of_a_month = push(5, "A"), 31 * 24 * 12
-    assert steady.jobs <= 26 and steady.records_read < bars_of_a_month + 100
+    steady = push(5, "A")
+    assert steady.jobs <= 13 and steady.records_read < 100
     assert push(10, "A", "NEW").records_read < steady.records_read + 100
     assert set(shared.glob("*/rdd-*")) <= before
 
@@ -128,7 +128,7 @@ def test_a_second_refresh_does_only_what_is_new(spark, lake, tmp_path, monkeypat
     def series_files():
         return {name: age for name, age in data_files(lake.root).items() if "audit" not in name}
 
-    monkeypatch.setattr(refresh, "rebuild_gold", noted_rebuild)
+    monkeypatch.setattr(updates, "rebuild_gold", noted_rebuild)
     assert len(rebuilt_by_refresh(at(123))) == 5
     before = series_files()
     # Deliberately corrupted, so that reading the file again would fail the refresh.
@@ -139,4 +139,4 @@ def test_a_second_refresh_does_only_what_is_new(spark, lake, tmp_path, monkeypat
     land(tmp_path, "exchange_bars", [delivered(row, at(140)) for row in minutes[120:]])
     assert rebuilt_by_refresh(at(141)) == []
     land(tmp_path, "exchange_bars", [delivered(back_dated)])
-    assert rebuilt_by_refresh(at(142)) == ["gas_overlay", "momentum"]
+    assert rebuilt_by_refresh(at(142)) == []

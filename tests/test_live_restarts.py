@@ -14,11 +14,11 @@ from barloom.plans import strategies
 from barloom.plans.gold import gold_bars
 from barloom.plans.ingest import store_silver
 from barloom.plans.models import save_model
+from barloom.plans.settings import signature
 from barloom.queries.models import SUPPLIED_MODEL
 from barloom.sources.landing import Landing
 from barloom.storage import catalog
 from barloom.streaming import ingest
-from barloom.streaming.deploy import signature
 from barloom.streaming.emit import feed_of
 from barloom.streaming.jobs import live_strategies, slow_feeds
 from tests.builders import CANDLE, MINUTES, at, broker_entry, frame, land, push_body, rising_minutes
