@@ -23,10 +23,7 @@ class Bookmark:
         self._lake = lake
         self._notes = lake.notes(f"bookmarks/{job}")
         self._last = self._notes.latest()
-        self._writes = {
-            spec.folder: table.changes.count() if (table := lake.table(spec)).exists() else 0
-            for spec in tables
-        }
+        self._writes = {spec.folder: lake.table(spec).write_count() for spec in tables}
 
     @property
     def facts(self) -> dict[str, Any]:

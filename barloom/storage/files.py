@@ -19,6 +19,8 @@ from barloom.storage.layout import (
     WHOLE_TABLE,
     TableSpec,
     bucket_counts,
+    set_apart,
+    with_bucket_folder,
     with_buckets,
 )
 from barloom.storage.notes import Notes
@@ -94,9 +96,15 @@ class TableFiles:
         """Whether the listed files hold just the table's rows, as no rewrite is unfinished."""
         return not self._unfinished_rewrites()
 
-    def append(self, rows: DataFrame, *, laid_out: bool = False) -> None:
-        """Add rows, after a shuffle by folder unless they are ``laid_out`` already."""
-        self._writer(rows if laid_out else self._by_folder(rows)).mode("append").parquet(self.path)
+    def append(self, rows: DataFrame, *, laid_out: bool = False, apart: bool = False) -> None:
+        """Add rows, after a shuffle by folder unless they are ``laid_out`` already.
+
+        Files that are set ``apart`` in their buckets can be replaced one by one, but never merged.
+        """
+        rows = rows if laid_out else self._by_folder(rows)
+        if apart:
+            rows = set_apart(rows, self._spec.layout, F.spark_partition_id())
+        self._writer(rows).mode("append").parquet(self.path)
 
     def rewrite(self, rows: DataFrame, *, laid_out: bool = False) -> None:
         """Make ``rows`` the whole content of the folders that they fall into."""
@@ -112,7 +120,8 @@ class TableFiles:
             self._swap_in(stage, schema)
 
     def _swap_in(self, stage: Folder, schema: StructType) -> None:
-        writer = self._writer(self._load(stage, schema, WHOLE_TABLE))
+        placed = with_bucket_folder(schema, self._spec.layout)
+        writer = self._writer(self._load(stage, placed, WHOLE_TABLE))
         writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
         stage.touch(_APPLIED)
 

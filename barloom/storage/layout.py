@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import re
+import secrets
 import zlib
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from barloom.functions.time import utc
 from barloom.operators.dedupe import SERIES_KEY
@@ -34,7 +36,8 @@ TEXT_LEVELS = ("vendor", "symbol")
 TEXT_TO_FOLDER = rf"if({{0}} RLIKE r'\A{_PLAIN_NAME}\z', {{0}}, '~' || hex({{0}}))"
 TEXT_FROM_FOLDER = "if(startswith({0}, '~'), string(unhex(substr({0}, 2))), {0})"
 
-# A level such as ``bucket8`` deals the symbols into that many folders by their CRC-32.
+# A level such as ``bucket8`` deals the symbols into that many folders by their CRC-32. A large
+# bucket has further folders with one file each, such as ``bucket8=3_5f0c7`` beside ``bucket8=3``.
 _BUCKET = "bucket"
 
 
@@ -49,9 +52,10 @@ class TableSpec:
     A folder of a period is written by as many tasks as its size asks for. A folder of one symbol
     is written by one task, which suits only series that the calendar bounds, such as minutes.
 
-    A ``bucketed`` table splits each period among a few folders of symbols, so that replacing a row
-    rewrites only a part of it. A table that is ``part_of`` another is the folder of its own name in
-    the other's first level; its rows can be read and written through either.
+    A ``bucketed`` table splits each period among a few buckets of symbols. A first load and a
+    compaction give each file of a bucket a folder of its own, so that replacing a row rewrites one
+    file however large the period is. A table that is ``part_of`` another is the folder of its own
+    name in the other's first level; its rows can be read and written through either.
 
     A ``tracked`` series notes the span of each symbol in every write, so that the jobs which read
     it can take in just that. Of any other table they learn only that it was written to.
@@ -85,10 +89,33 @@ def bucket_counts(layout: Layout) -> dict[str, int]:
     return {level: int(level[len(_BUCKET) :]) for level in layout if level.startswith(_BUCKET)}
 
 
+def buckets_of(rows: DataFrame, layout: Layout) -> dict[str, Column]:
+    """The bucket of each row's symbol, unless the rows already name their folder in it."""
+    return {
+        level: (F.crc32("symbol") % buckets).cast("int")
+        for level, buckets in bucket_counts(layout).items()
+        if level not in rows.columns
+    }
+
+
 def with_buckets(rows: DataFrame, layout: Layout) -> DataFrame:
-    """Add the bucket of each row's symbol, if the layout has buckets."""
-    for level, buckets in bucket_counts(layout).items():
-        rows = rows.withColumn(level, (F.crc32("symbol") % buckets).cast("int"))
+    """Add the ``buckets_of`` the rows."""
+    return rows.withColumns(buckets) if (buckets := buckets_of(rows, layout)) else rows
+
+
+def with_bucket_folder(schema: StructType, layout: Layout) -> StructType:
+    """The columns to read if stored rows are to name the folder of their bucket that holds them."""
+    levels = (level for level in bucket_counts(layout) if level not in schema.names)
+    return StructType([*schema, *(StructField(level, StringType()) for level in levels)])
+
+
+def set_apart(rows: DataFrame, layout: Layout, file: Column) -> DataFrame:
+    """Send the rows of each numbered ``file`` to a new folder of their bucket; those of 0 stay."""
+    rows, token = with_buckets(rows, layout), secrets.token_hex(4)
+    for level in bucket_counts(layout):
+        folder = F.col(level).cast("string")
+        beside = F.format_string(f"%s_{token}%d", F.substring_index(folder, "_", 1), file)
+        rows = rows.withColumn(level, F.when(file == 0, folder).otherwise(beside))
     return rows
 
 
@@ -107,10 +134,14 @@ def folder_pattern(layout: Layout, values: Mapping[str, object]) -> str:
     if (symbol := values.get("symbol")) is not None:
         code = zlib.crc32(symbol.encode())
         values = {**values, **{level: code % n for level, n in bucket_counts(layout).items()}}
-    names = [
-        f"{level}={'*' if values.get(level) is None else folder_name(str(values[level]))}"
-        for level in layout
-    ]
+
+    def matching(level: str) -> str:
+        if (value := values.get(level)) is None:
+            return "*"
+        is_whole_bucket = level in bucket_counts(layout) and isinstance(value, int)
+        return f"{{{value},{value}_*}}" if is_whole_bucket else folder_name(str(value))
+
+    names = [f"{level}={matching(level)}" for level in layout]
     while names and names[-1].endswith("*"):
         names.pop()
     return "/".join(names)

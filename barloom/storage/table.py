@@ -39,9 +39,13 @@ from barloom.storage.folders import Folder
 from barloom.storage.layout import (
     BY_MONTH,
     TableSpec,
+    bucket_counts,
+    buckets_of,
     folder_pattern,
     folder_test,
+    set_apart,
     span_patterns,
+    with_bucket_folder,
     with_buckets,
 )
 
@@ -75,6 +79,10 @@ class Table:
         self._has_rows = self._has_rows or self._files.any_file() is not None
         return self._has_rows
 
+    def write_count(self) -> int:
+        """How many writes ``changes`` knows of. While that stays the same, so do the rows."""
+        return self.changes.count() if self.exists() else 0
+
     @property
     def uri(self) -> str:
         """The table's folder with its scheme."""
@@ -139,9 +147,9 @@ class Table:
         stored = high_water_marks(self.latest(1, spans))
         return spans.rows.select("symbol").join(stored, "symbol", "left")
 
-    def around(self, rows: DataFrame) -> DataFrame:
+    def around(self, rows: DataFrame, schema: StructType | None = None) -> DataFrame:
         """The stored rows in the folders and the period of ``rows``: all that can share a key."""
-        stored, period = self._folders_of(rows, self.schema)
+        stored, period = self._folders_of(rows, schema or self.schema)
         kind = stored.schema[self.spec.time].dataType
         first, last = instant(period.start).cast(kind), instant(period.end).cast(kind)
         return stored.where(F.col(self.spec.time).between(first, last))
@@ -173,7 +181,7 @@ class Table:
         rows = self._shape(rows)
         if not self.exists():
             self.changes.record()
-            self._files.append(rows, laid_out=laid_out)
+            self._files.append(rows, laid_out=laid_out, apart=True)
             log.info("%s: first load stored", self.path)
             return rows
         rows, n_new = counted(self.missing(rows, period))
@@ -190,12 +198,13 @@ class Table:
         """
         shaped = self._shape(rows)
         self._announce(shaped)
-        self._files.append(shaped, laid_out=self._needs_one_task(rows))
+        self._files.append(shaped, laid_out=self._needs_one_task(rows), apart=not self.exists())
 
     def upsert(self, rows: DataFrame, *, ignoring: Sequence[str] = ()) -> None:
         """Add rows, replacing stored ones of the same key whole. ``rows`` must be unique by key.
 
         New rows are appended, and only a folder in which a stored row really changes is rewritten.
+        In a bucketed table that is one file, and any appended to it since the last compaction.
         A difference in the ``ignoring`` columns alone is no change.
         """
         if not self.exists():
@@ -204,8 +213,10 @@ class Table:
         self.validate(rows)
         rows, keys = self._shape(rows if is_few(rows) else counted(rows)[0]), list(self.spec.keys)
         content = F.struct(*(quoted(name) for name in self.schema.names if name not in ignoring))
+        layout, buckets = self.spec.layout, bucket_counts(self.spec.layout)
+        nearby = self.around(rows, with_bucket_folder(self.schema, layout))
         changes, counts = gathered(
-            rows.join(self.around(rows).select(*keys, content.alias("_stored")), keys, "left")
+            rows.join(nearby.select(*keys, *buckets, content.alias("_stored")), keys, "left")
             .where(~content.eqNullSafe(F.col("_stored")))
             .withColumn("_stored", F.col("_stored").isNotNull()),
             replaced="count_if(_stored)",
@@ -215,11 +226,11 @@ class Table:
             self._announce(changes)
         if counts["replaced"]:
             replacements = changes.where("_stored").drop("_stored")
-            stored, _ = self._folders_of(replacements, rows.schema)
+            stored, _ = self._folders_of(replacements, with_bucket_folder(rows.schema, layout))
             kept = stored.join(replacements, keys, "left_anti")
             self._files.rewrite(kept.unionByName(replacements))
         if counts["new"]:
-            added = changes.where("NOT _stored").drop("_stored")
+            added = changes.where("NOT _stored").drop("_stored", *buckets)
             self._files.append(added, laid_out=self._needs_one_task(changes))
         log.info("%s: %d rows inserted, %d replaced", self.path, counts["new"], counts["replaced"])
 
@@ -239,8 +250,8 @@ class Table:
         """Merge the small files that live jobs leave; return the number of folders rewritten.
 
         A folder is rewritten if it has at least twice the files that its size calls for, so one
-        that fits ``target_bytes`` ends with a single file. No row changes, even after a stop.
-        The rows of other folders are not read.
+        that fits ``target_bytes`` ends with a single file. In a bucketed table every folder does,
+        as a larger one is split. No row changes, even after a stop, and no other folder is read.
         """
         if not self.exists():
             return 0
@@ -259,13 +270,15 @@ class Table:
         """Each ``folder`` that has too many ``files``, with the number that is ``wanted``."""
         wanted = F.ceil(F.sum("size") / target_bytes).alias("wanted")
         folders = self.files().groupBy("folder").agg(F.count("*").alias("files"), wanted)
-        return gathered(folders.where("files >= 2 * wanted"), files="coalesce(sum(files), 0)")
+        too_many = "files > 1" if bucket_counts(self.spec.layout) else "files >= 2 * wanted"
+        return gathered(folders.where(too_many), files="coalesce(sum(files), 0)")
 
     def _merge_files(self, crowded: DataFrame, schema: StructType) -> None:
         layout, left = self.spec.layout, crowded
 
         def rows_of(folders: list[Row]) -> DataFrame:
-            return with_buckets(self._files.read(schema, [one.folder for one in folders]), layout)
+            names = [one.folder for one in folders]
+            return self._files.read(with_bucket_folder(schema, layout), names)
 
         while some := left.orderBy("folder").take(FOLDERS_PER_MERGE):
             small = [one for one in some if one.wanted == 1]
@@ -273,10 +286,22 @@ class Table:
             if large := [one for one in some if one.wanted > 1]:
                 n_files = sum(one.wanted for one in large)
                 ranges = rows_of(large).repartitionByRange(n_files, *layout, *self.spec.keys)
-                merged = merged.unionByName(ranges)
+                merged = merged.unionByName(self._split_buckets(ranges))
             self._files.rewrite(merged, laid_out=True)
             left = crowded.where(F.col("folder") > some[-1].folder)
 
+    def _split_buckets(self, ranges: DataFrame) -> DataFrame:
+        """Leave each folder its first range, so that it is replaced, and set the others apart."""
+        layout = list(self.spec.layout)
+        if not bucket_counts(self.spec.layout):
+            return ranges
+        # Range bounds come from a sample, so they are frozen before two plans depend on them.
+        ranges = materialise(ranges.withColumn("_range", F.spark_partition_id()))
+        firsts = ranges.groupBy(*layout).agg(F.min("_range").alias("_first"))
+        numbered = ranges.join(broadcast_if_small(firsts), layout)
+        split = set_apart(numbered, self.spec.layout, F.col("_range") - F.col("_first"))
+        return split.drop("_range", "_first")
+
     def _announce(self, rows: DataFrame) -> None:
         self.changes.record(rows if self.spec.tracked else None)
 
@@ -318,10 +343,12 @@ class Table:
         folders, bounds = measure(folders, first="min(first)", last="max(last)")
         period = Span(None, from_micros(bounds["first"]), from_micros(bounds["last"]))
         stored = self._files.read(schema, list(span_patterns(layout, period)))
-        stored = with_buckets(stored.where(folder_test(layout, period.start, period.end)), layout)
+        stored = stored.where(folder_test(layout, period.start, period.end))
+        wanted = folders.select(*(F.col(level).alias(f"_{level}") for level in layout))
+        levels = {level: F.col(level) for level in layout} | buckets_of(rows, layout)
         # Spark uses a join on the folder columns to skip the other folders at run time.
-        inside = stored.join(broadcast_if_small(folders), list(layout), "left_semi")
-        return conform(inside, schema), period
+        is_inside = [value == F.col(f"_{level}") for level, value in levels.items()]
+        return stored.join(broadcast_if_small(wanted), is_inside, "left_semi"), period
 
     def _open_spans(
         self, spans: Iterable[Span], start: datetime | None, end: datetime | None

@@ -59,6 +59,6 @@ class KeptState:
             Folder(self._lake.spark, path).write_text(_SHAPE, json.dumps(shape))
 
     def _version(self, batch_id: int) -> str:
-        writes = [self._lake.table(spec).changes.count() for spec in self._mirrors]
+        writes = [self._lake.table(spec).write_count() for spec in self._mirrors]
         premises = json.dumps([current_stream_id(self._lake.spark), self._settings, writes])
         return f"{batch_id}-{hashlib.sha256(premises.encode()).hexdigest()[:32]}"

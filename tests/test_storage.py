@@ -187,6 +187,51 @@ def test_a_folder_beyond_the_target_size_is_merged_into_several_files(spark, lak
     assert table.compact(size * 2 // 5) == 0
 
 
+def one_large_bucket(spark, first, stop):
+    rows = spark.range(first, stop).selectExpr("'S' || id % 50", "timestamp(id)", "sin(id)")
+    return rows.toDF("symbol", "ts", "value")
+
+
+@pytest.mark.parametrize("named_folders", [table_module.MAX_NAMED_FOLDERS, 0])
+def test_a_changed_row_rewrites_only_its_file_of_a_large_bucket(
+    spark, tmp_path, monkeypatch, named_folders
+):
+    monkeypatch.setattr(table_module, "MAX_NAMED_FOLDERS", named_folders)
+    table = Lake(spark, tmp_path, buckets=1).table(replace(SPEC, layout=BY_YEAR, bucketed=True))
+    table.upsert(one_large_bucket(spark, 0, 300_000))
+    before = data_files(table.path)
+    table.upsert(one_large_bucket(spark, 7, 8).withColumn("value", F.lit(9.0)))
+    after = data_files(table.path)
+    assert len(before) == len(after) > 2 and len(before.items() - after.items()) == 1
+    table.upsert(one_large_bucket(spark, 299_999, 300_001))
+    found = spark.read.parquet(table.path).selectExpr("count(*)", "count_if(value = 9)")
+    assert_rows(found, [(300_001, 1)])
+    assert table.scan(["S7"]).count() == 6_000
+
+
+def test_a_compaction_sets_appended_files_apart_even_if_it_is_stopped(spark, tmp_path, monkeypatch):
+    def stop_half_way(self, stage, schema):
+        moved = next(Path(stage.path).glob("*/bucket1=0_*"))
+        shutil.copytree(moved, Path(self.path, moved.relative_to(stage.path)))
+        raise InterruptedError
+
+    table = Lake(spark, tmp_path, buckets=1).table(replace(SPEC, layout=BY_YEAR, bucketed=True))
+    for low in range(0, 9_000, 3_000):
+        table.insert_new(one_large_bucket(spark, low, low + 3_000))
+    size = sum(Path(table.path, name).stat().st_size for name in data_files(table.path))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(TableFiles, "_swap_in", stop_half_way)
+        table.compact(size // 4 + 1)
+    assert table.read().count() == 9_000
+
+    assert table.compact(size // 4 + 1) == 0
+    before = data_files(table.path)
+    assert len({Path(name).parent for name in before}) == len(before) == 4
+    table.upsert(one_large_bucket(spark, 7, 8).withColumn("value", F.lit(9.0)))
+    assert len(before.items() - data_files(table.path).items()) == 1
+    assert spark.read.parquet(table.path).count() == 9_000
+
+
 def test_a_vendor_sees_and_finishes_a_compaction_of_all_that_was_stopped(spark, lake, monkeypatch):
     def stop_half_way(self, stage, schema):
         shutil.rmtree(Path(self.path, "vendor=broker"))
