@@ -104,7 +104,8 @@ class BarStep:
 
     def _of_symbols(self, rows: DataFrame, progress: DataFrame) -> DataFrame:
         # Spark would move a semi-join to before the rows are put into one partition.
-        return rows.join(self._lookup(progress.select("symbol")), "symbol")
+        joined = rows.join(self._lookup(progress.select("symbol")), "symbol")
+        return joined.coalesce(1) if self._is_small else joined
 
     def _bars(self, minutes: DataFrame, warm_start: bool) -> DataFrame:
         """All open bars, and the stamped bars that close. One made of history has no latency."""
