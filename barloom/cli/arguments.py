@@ -57,7 +57,6 @@ def _add_batch_commands(add: AddCommand) -> None:
 
     extent = _with_strategies(add(Commands.gold), STRATEGIES).add_mutually_exclusive_group()
     extent.add_argument("--update", action="store_true", help="rebuild only what has gone stale")
-    extent.add_argument("--since", type=utc, help="repair a table that was last built at this time")
     extent.add_argument("--last-bar", action="store_true", help="add only the bar that just closed")
 
     add(Commands.train).add_argument("--by-symbol", action="store_true", help="one model for each")

@@ -16,7 +16,7 @@ from barloom.operators.coverage import find_gaps
 from barloom.operators.profile import profile
 from barloom.plans import feeds, models, prices, strategies
 from barloom.plans.crops import load_land_cover, refresh_crops
-from barloom.plans.gold import Strategy, build_closed_bar, rebuild_gold, repair_gold
+from barloom.plans.gold import Strategy, build_closed_bar, rebuild_gold
 from barloom.plans.health import landing_health
 from barloom.plans.refresh import refresh_lake, top_up_vendors
 from barloom.plans.updates import update_gold
@@ -128,15 +128,13 @@ class Commands:
         prices.sync_broker(self.lake, pages, instruments, clock=self.options.clock)
 
     def gold(self) -> None:
-        """Rebuild gold tables, update or repair them, or add only the bar that closed last."""
+        """Rebuild gold tables, update them, or add only the bar that closed last."""
         clock = self.options.clock
         for strategy in self._strategies():
             if self.options.last_bar:
                 build_closed_bar(self.lake, strategy, clock)
             elif self.options.update:
                 update_gold(self.lake, strategy, clock)
-            elif self.options.since:
-                repair_gold(self.lake, strategy, self.options.since, clock)
             else:
                 rebuild_gold(self.lake, strategy, clock)
 

@@ -11,11 +11,10 @@ from barloom.operators import imagery, land_cover, seasons
 from barloom.operators.dedupe import union_all
 from barloom.plans import vegetation
 from barloom.plans.ingest import report_unreadable
-from barloom.plans.refresh import describe_table
 from barloom.session import in_parallel, materialise
 from barloom.sources import crops, rasters
 from barloom.sources.landing import Landing
-from barloom.storage import Lake, catalog
+from barloom.storage import Lake, TableSpec, catalog
 
 
 def load_land_cover(lake: Lake, files: DataFrame, areas: DataFrame) -> None:
@@ -71,4 +70,15 @@ def refresh_crops(landing: Landing, lake: Lake) -> DataFrame:
         catalog.SILVER_VEGETATION: stored_curve(lake),
         catalog.GOLD_CROP_CURVES: stored_crop_curve(lake),
     }
-    return union_all([describe_table(lake, spec.name, spec, curves.get(spec)) for spec in contents])
+    return union_all([_describe(lake, spec, curves.get(spec)) for spec in contents])
+
+
+def _describe(lake: Lake, spec: TableSpec, rows: DataFrame | None) -> DataFrame:
+    """The layer, row count and time range of a table, or of these ``rows`` of it."""
+    return (lake.read(spec) if rows is None else rows).agg(
+        F.lit(spec.name).alias("job"),
+        F.lit(spec.layer).alias("layer"),
+        F.count("*").alias("n_rows"),
+        F.min(spec.time).cast("timestamp").alias("first_ts"),
+        F.max(spec.time).cast("timestamp").alias("last_ts"),
+    )

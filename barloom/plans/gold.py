@@ -1,4 +1,4 @@
-"""Building a strategy's gold table: in full, from where it went stale, or bar by bar."""
+"""Building a strategy's gold table: in full, or bar by bar."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from barloom.features import Feature, add_features, lookback_of
 from barloom.features.first_bar import IS_FIRST, FirstBar
 from barloom.functions.time import DAY, MINUTE, Timeframe, elapsed_millis, instant, shift
-from barloom.operators.bars import closed_bars, in_closed_bars, resample
+from barloom.operators.bars import closed_bars, resample
 from barloom.operators.dedupe import union_all
 from barloom.operators.explore import select_series
 from barloom.operators.spans import Spans
@@ -143,34 +143,11 @@ def continue_bars(lake: Lake, strategy: Strategy, bars: DataFrame) -> DataFrame
     return strategy.enrich(bars, stored)
 
 
-def repair_gold(lake: Lake, strategy: Strategy, since: datetime, clock: datetime) -> None:
-    """Bring a gold table that was built at ``since`` up to the clock, late minutes included.
-
-    A late minute changes its own bar and, through the features, those after it. Each symbol is
-    therefore rebuilt from its earliest such bar on, and the result equals that of a full rebuild
-    as long as the overlay tables have only grown at their end.
-    """
-    timeframe, source = strategy.timeframe, lake.table(strategy.source)
-    is_late = F.col("ingested_at") >= instant(since)
-    was_open = F.col("ts") >= instant(timeframe.floor(since))
-    unseen = source.scan(strategy.symbols).where(is_late | was_open)
-    stale = Spans(
-        in_closed_bars(unseen, timeframe, clock)
-        .groupBy("symbol")
-        .agg(timeframe.start(F.min("ts")).alias("start"))
-        .withColumn("end", instant(timeframe.floor(clock)))
-    )
-    bars = resample(source.between(stale), timeframe)
-    stamped = stamp_bars(bars, timeframe, instant(clock), live=F.lit(False))
-    if (enriched := continue_bars(lake, strategy, stamped)) is not None:
-        lake.table(strategy.gold).upsert(enriched, ignoring=["ingested_at"])
-
-
 def build_closed_bar(lake: Lake, strategy: Strategy, clock: datetime) -> None:
     """Build only the bar that closed last, for each symbol that has minutes in it and no bar yet.
 
     This is the job to schedule just after every close. It reads one bar's minutes and a short gold
-    tail, and never revises a bar: minutes that come later wait for ``repair_gold``.
+    tail, and never revises a bar: minutes that come later wait for ``updates.update_gold``.
     """
     timeframe = strategy.timeframe
     end = timeframe.floor(clock)

@@ -133,16 +133,3 @@ def top_up_vendors(landing: Landing, lake: Lake, clock: datetime, *, start: date
     added = prices.splice_vendors(lake, clock)
     update_gold(lake, strategies.fx(), clock)
     return added
-
-
-def describe_table(
-    lake: Lake, job: str, spec: TableSpec, rows: DataFrame | None = None
-) -> DataFrame:
-    """The layer, row count and time range of a job's table, or of these ``rows`` of it."""
-    return (lake.read(spec) if rows is None else rows).agg(
-        F.lit(job).alias("job"),
-        F.lit(spec.layer).alias("layer"),
-        F.count("*").alias("n_rows"),
-        F.min(spec.time).cast("timestamp").alias("first_ts"),
-        F.max(spec.time).cast("timestamp").alias("last_ts"),
-    )

@@ -9,7 +9,7 @@ from barloom.features import Sma
 from barloom.functions.time import HOUR, instant, utc
 from barloom.operators.schema import conform
 from barloom.plans import strategies
-from barloom.plans.gold import Strategy, build_closed_bar, rebuild_gold, repair_gold
+from barloom.plans.gold import Strategy, build_closed_bar, rebuild_gold
 from barloom.plans.prices import load_quote_bars, splice_vendors
 from barloom.plans.refresh import refresh_lake, top_up_vendors
 from barloom.plans.updates import update_gold
@@ -116,9 +116,9 @@ def gold_late_minute_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     is_late = F.col("ingested_at") >= instant(built_at)
 
     silver.insert_new(minutes.where(~is_late))
-    rebuild_gold(lake, strategy, built_at)
+    update_gold(lake, strategy, built_at)
     silver.insert_new(minutes.where(is_late))
-    repair_gold(lake, strategy, built_at, CLOCK)
+    update_gold(lake, strategy, CLOCK)
     return stored_bars(lake, strategy, END, PRICES, VOLUME, AVERAGES, LIVE, LATENCY)
 
 

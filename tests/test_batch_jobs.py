@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from barloom.features import Sma
 from barloom.operators.schema import SchemaConflictError
 from barloom.plans import feeds, prices, strategies
-from barloom.plans.gold import Strategy, build_closed_bar, gold_bars, rebuild_gold, repair_gold
+from barloom.plans.gold import Strategy, build_closed_bar, gold_bars, rebuild_gold
 from barloom.plans.ingest import ingest_source, store_silver
 from barloom.plans.refresh import refresh_lake, top_up_vendors
+from barloom.plans.updates import update_gold
 from barloom.queries.gold_sql import REFRESH_WHOLE_LAKE
 from barloom.queries.inputs import CLOCK
 from barloom.sources.landing import Landing
@@ -206,15 +207,15 @@ def test_a_repair_equals_a_rebuild_and_leaves_earlier_months_alone(spark, lake):
     minutes = [("A", at(i - 70), *row[2:]) for i, row in enumerate(rising_minutes("A", 100))]
     late = [minutes.pop(75), *rising_minutes("NEW", 4)]
     store(minutes, at())
-    gold = rebuild_gold(lake, strategy, at(20))
+    gold = update_gold(lake, strategy, at(20))
     december = {name: age for name, age in data_files(gold.path).items() if "year=2023" in name}
 
     store(late, at(25))
-    repair_gold(lake, strategy, at(20), at(29))
+    update_gold(lake, strategy, at(29))
     rebuilt = gold_bars(lake.read(strategy.source), strategy, at(29)).drop("ingested_at")
     assert_rows(gold.read().select(*rebuilt.columns), tuples(rebuilt))
     assert december and december.items() < data_files(gold.path).items()
-    assert_rerun_changes_nothing(lake, lambda: repair_gold(lake, strategy, at(20), at(29.5)))
+    assert_rerun_changes_nothing(lake, lambda: update_gold(lake, strategy, at(29.5)))
 
 
 def test_a_strategy_covers_only_its_symbols(lake):

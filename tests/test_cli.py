@@ -21,7 +21,9 @@ def test_from_landing_zone_to_a_page_of_gold(run):
     run("backfill exchange --start 2026-02-01")
     run("stream candles --once")
     run("gold momentum --timeframe 15m")
+    run("gold momentum --timeframe 15m --update")
     assert "momentum/15m" in run("tables")
+    assert "ORBXUQD" in run("tables --with-symbols")
     assert "close_ema_20" in run("show gold/momentum/15m --size 2 --columns ts close_ema_20")
     assert "null_pct" in run("profile silver/exchange --symbols ORBXUQD")
     assert "n_missing" in run("gaps silver/exchange")
@@ -50,3 +52,8 @@ def test_a_result_can_be_written_whole(run, spark, tmp_path):
 def test_an_unsupported_timeframe_is_a_usage_error(run):
     with pytest.raises(SystemExit):
         run("gold momentum --timeframe 1w")
+
+
+def test_one_command_runs_strategies_of_both_price_feeds_with_their_slow_feed(run):
+    run("live bars macro-overlay --with-feeds --once")
+    assert {"bars/5m", "macro_overlay/1h", "macro"} <= set(run("tables").split())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barloom.operators import spans as spans_module
 from barloom.operators.spans import Spans
 from barloom.plans import refresh, strategies, updates
-from barloom.plans.gold import gold_bars, rebuild_gold, repair_gold, stored_tail
+from barloom.plans.gold import gold_bars, rebuild_gold, stored_tail
 from barloom.plans.ingest import store_silver
 from barloom.sources.landing import Landing
 from barloom.storage import Lake, catalog
@@ -95,12 +95,12 @@ def test_a_late_minute_rewrites_one_bucket_and_a_rebuild_none(spark, lake):
     strategy = strategies.momentum()
     late, *minutes = (row for symbol in "ABCDEF" for row in rising_minutes(symbol, 10))
     store(minutes, at())
-    gold = rebuild_gold(lake, strategy, at(10))
+    gold = updates.update_gold(lake, strategy, at(10))
     before = data_files(gold.path)
     assert data_files(rebuild_gold(lake, strategy, at(11)).path) == before
 
     store([late], at(12))
-    repair_gold(lake, strategy, at(11), at(13))
+    updates.update_gold(lake, strategy, at(13))
     changed = {Path(name).parent for name in before.keys() ^ data_files(gold.path).keys()}
     assert len(changed) == 1 < len(before)
 
