@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from barloom.llm import sketches
+from barloom.llm import likeness, sketches
 from tests.llm import corpus
 
 
@@ -67,3 +67,24 @@ def test_odd_rows_and_the_text_form(spark):
     corpus.assert_no_python(docs)
     nothing = sketches.with_sketch(corpus.documents(spark, []))
     assert sketches.merge_by(nothing, "lang").collect() == []
+
+
+def test_likeness_to_an_edit_and_to_the_next_document_is_near_the_true_one(spark):
+    def shortened(docs):
+        kept = F.left("text", (F.length("text") * 0.7).cast("int"))
+        return likeness.compare_versions(likeness.in_a_ring(docs).withColumn("edited", kept))
+
+    texts = [f"{corpus.prose(n // 2, 50)} {corpus.prose(n, 10 * n)}" for n in range(30)]
+    found = shortened(corpus.documents(spark, enumerate(texts))).sort("doc_id").collect()
+    edits, following = [text[: int(len(text) * 0.7)] for text in texts], texts[1:] + texts[:1]
+    for name, others in (("near_edited", edits), ("near_next", following)):
+        true = truths(zip(texts, others, strict=True))[:, 0]
+        assert [row[name] for row in found[:7]] == pytest.approx(true[:7])
+        assert [row[name] for row in found] == pytest.approx(true, abs=0.12)
+
+    odd = shortened(corpus.with_clashing_columns(corpus.documents(spark, corpus.odd_rows())))
+    corpus.assert_no_python(odd)
+    rows = odd.collect()
+    assert len(rows) == len(corpus.odd_rows())
+    assert sorted(row.doc_id for row in rows if row.near_next == 1) == [9001, 9002, 9006]
+    assert shortened(corpus.documents(spark, [])).collect() == []
