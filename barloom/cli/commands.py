@@ -209,7 +209,10 @@ class Commands:
 
     def compact(self) -> None:
         """Merge the small files that live jobs leave. Stop those jobs first."""
-        for table in self.lake.stored_tables():
+        stored = self.lake.stored_tables()
+        gold = (table.spec for table in stored if table.spec.layer == catalog.GOLD)
+        published = (self.lake.table(catalog.publications(spec)) for spec in gold)
+        for table in (*stored, *filter(Table.exists, published)):
             print(f"{table.path}: {table.compact(self.options.file_mb << 20)} folders compacted")
 
     def _strategies(self) -> list[Strategy]:

@@ -84,6 +84,8 @@ def roll_up_gas(lake: Lake, clock: datetime) -> None:
     Each network's samples are read from the first hour that is new to this job.
     """
     source, silver = catalog.BRONZE_GAS_SNAPSHOTS, catalog.SILVER_GAS
+    if not lake.table(source).exists():
+        return
     bookmark = BarBookmark(lake, silver.folder, source, timeframe=Timeframe.H1, clock=clock)
     if not lake.table(silver).exists() or (stale := bookmark.stale_bars()) is None:
         store_silver(lake, gas_hours(lake.read(source), clock), silver)

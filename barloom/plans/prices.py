@@ -193,7 +193,8 @@ def splice_vendors(lake: Lake, clock: datetime) -> DataFrame:
     """
     silver, counts = lake.table(catalog.SILVER_SPLICED), lake.table(catalog.VENDOR_DIFFERENCES)
     bookmark = Bookmark(lake, silver.spec.folder, [catalog.BRONZE_QUOTES])
-    if silver.exists() and not bookmark.has_changed(catalog.BRONZE_QUOTES):
+    is_current = silver.exists() and not bookmark.has_changed(catalog.BRONZE_QUOTES)
+    if is_current or not lake.table(catalog.BRONZE_QUOTES).exists():
         return no_rows(lake.spark, silver.schema)
     new = months = ever = None
     if silver.exists() and (changed := bookmark.spans(catalog.BRONZE_QUOTES)) is not None:
