@@ -163,7 +163,10 @@ def split_words(texts: pa.Array, separates: Callable[[np.ndarray], np.ndarray] =
 
 def places_in(known: np.ndarray, values: np.ndarray) -> np.ndarray:
     """The index of each value in the sorted array ``known``, or ``len(known)`` if it is absent."""
-    places = np.searchsorted(known, values)
+    # Looked up in ascending order, the values find most of their path in the cache.
+    order = np.argsort(values, axis=None)
+    places = np.empty(values.shape, np.intp)
+    places.put(order, np.searchsorted(known, values.take(order)))
     if len(known):
         places[known.take(places, mode="clip") != values] = len(known)
     return places

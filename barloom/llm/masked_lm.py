@@ -19,7 +19,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from itertools import groupby
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -44,6 +44,8 @@ _PIECES = 256
 _LEVELS_PER_LOG = 100
 # Spark's increasing ids hold the row in these low bits, and the partition above them.
 _ROW_BITS = 33
+# A word is hashed, looked up and given its path once per chunk, so chunks are larger than usual.
+_CHUNK_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -189,7 +191,8 @@ def _rare_words(texts: DataFrame, model: MaskedModel) -> DataFrame:
         words = arrays.split_words(texts)
         hashes = arrays.hash_strings(words.spellings).view(np.int64)
         absent = (arrays.places_in(frequent, hashes) == len(frequent))[words.ids]
-        pairs = np.unique((words.owners[absent] << 32) | words.ids[absent])
+        pairs = np.sort((words.owners[absent] << 32) | words.ids[absent])
+        pairs = pairs[np.diff(pairs, prepend=-1) != 0]
         offsets = np.searchsorted(pairs >> 32, np.arange(len(texts) + 1))
         return arrays.lists(hashes[pairs & 0xFFFFFFFF], offsets)
 
@@ -229,7 +232,7 @@ def _examples(texts: pa.Array, rare: pa.Array, model: MaskedModel) -> _Examples:
     inputs = np.where(inputs < own, inputs, shared)
 
     places = np.arange(len(words.ids)) + network.reach * (words.owners + 1)
-    sequence = np.full(len(words.ids) + network.reach * (len(texts) + 1), _EDGE)
+    sequence = np.full(len(words.ids) + network.reach * (len(texts) + 1), _EDGE, np.int32)
     sequence[places] = inputs[words.ids]
     return _Examples(sequence, places, words.ids, ranks, words.offsets)
 
@@ -251,17 +254,23 @@ def _train_shard(
     return parameters - model.parameters, seen
 
 
-def _chunks(rows: Iterator[dict]) -> Iterator[list[pa.Array]]:
+def _pieces_of_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        starts = np.flatnonzero(np.diff(batch["shard"].to_numpy(), prepend=-1))
+        yield from (batch[low:high] for low, high in pairwise([*starts.tolist(), len(batch)]))
+
+
+def _chunks(pieces: Iterator[pa.RecordBatch]) -> Iterator[list[pa.Array]]:
     """Runs of texts and their rare words, cut by the texts alone and not as Spark batched them."""
-    schema = pa.schema({"text": pa.string(), "rare": pa.list_(pa.int64())})
-    pending, size = [], 0
-    for row in rows:
-        pending.append(row)
-        size += len(row["text"]) + 1
-        if size >= arrays.CHUNK_BYTES:
-            yield pa.RecordBatch.from_pylist(pending, schema).columns
-            pending, size = [], 0
-    yield pa.RecordBatch.from_pylist(pending, schema).columns
+    pending: list[pa.RecordBatch] = []
+    for piece in pieces:
+        rows = pa.concat_batches([*pending, piece.select(["text", "rare"])])
+        ends, low = arrays.offsets_of(pc.binary_length(rows["text"]).to_numpy() + 1), 0
+        while (high := int(np.searchsorted(ends, ends[low] + _CHUNK_BYTES))) <= len(rows):
+            yield rows[low:high].columns
+            low = high
+        pending = [rows[low:]]
+    yield from (rest.columns for rest in pending)
 
 
 def _sum_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -282,10 +291,9 @@ def _averaged(
     sent = model.for_tasks()
 
     def train_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
         total = np.zeros(len(sent.parameters) + 1, np.int64)
-        for shard, own in groupby(rows, lambda row: row["shard"]):
-            change, seen = _train_shard(sent, _chunks(own), rate, [*seed, shard])
+        for shard, own in groupby(_pieces_of_shards(batches), lambda rows: rows["shard"][0]):
+            change, seen = _train_shard(sent, _chunks(own), rate, [*seed, shard.as_py()])
             total += np.rint(np.append(change, 1.0) * (seen / words / _QUANTUM)).astype(np.int64)
         pieces = arrays.lists(total, np.arange(_PIECES + 1) * len(total) // _PIECES)
         if total.any():
@@ -341,7 +349,7 @@ def _scored(docs: DataFrame, model: MaskedModel, rare: DataFrame, *identity: str
         )
 
     def judge_chunks(texts: pa.Array, rare: pa.Array) -> pa.Array:
-        parts = arrays.slices(pc.binary_length(texts).to_numpy(), arrays.CHUNK_BYTES)
+        parts = arrays.slices(pc.binary_length(texts).to_numpy(), _CHUNK_BYTES)
         return pa.concat_arrays([judge(texts[part], rare[part]) for part in parts])
 
     fields = {"n_words": "long", "pseudo_log_likelihood": "double", "pseudo_perplexity": "double"}

@@ -9,11 +9,31 @@ from typing import NamedTuple
 import numpy as np
 
 from barloom.llm.arrays import segment_sums
-from barloom.llm.word_order import Paths
+from barloom.llm.word_order import Paths, Routes
 
 _BATCH = 512
 
 
+def _in_pairs(rows: np.ndarray) -> np.ndarray:
+    """A view with each two columns as one complex number, which halves the steps of a sum."""
+    return rows if rows.shape[1] % 2 else rows.view(np.result_type(rows.dtype, np.complex64))
+
+
+def _add_to_rows(table: np.ndarray, places: np.ndarray, changes: np.ndarray) -> None:
+    """Add each row of changes to the row at its place; numpy is quick only column by column."""
+    for column, change in zip(_in_pairs(table).T, _in_pairs(changes).T, strict=True):
+        np.add.at(column, places, change)
+
+
+def _scale_rows(rows: np.ndarray, factors: np.ndarray) -> None:
+    """Multiply in place, in one long loop and not a short one for each row."""
+    rows *= factors.repeat(rows.shape[1]).reshape(rows.shape)
+
+
+def _root_of_uses(places: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.bincount(places).take(places).astype(np.float32))
+
+
 class Layers(NamedTuple):
     """Views into one flat vector of parameters."""
 
@@ -35,6 +55,7 @@ class WindowNetwork:
     share vectors, as rare inputs share embeddings, but no two words share a path.
 
     Activations are laid out with the examples last, which keeps numpy's reductions vectorised.
+    Embeddings and fork vectors are rows, so that looking one up touches one line of the cache.
     """
 
     reach: int = 2
@@ -51,7 +72,7 @@ class WindowNetwork:
             (self.classes, self.hidden_width),
             (self.classes, 1),
             (self.embedding_width, self.hidden_width),
-            (self.embedding_width, 2 * self.inputs),
+            (2 * self.inputs, self.embedding_width),
         ]
 
     def layers(self, parameters: np.ndarray) -> Layers:
@@ -81,15 +102,16 @@ class WindowNetwork:
         return embedded, hidden, logits
 
     def _contexts(self, sequence: np.ndarray, places: np.ndarray) -> np.ndarray:
-        around = np.delete(np.arange(-self.reach, self.reach + 1), self.reach)
+        around = [*range(-self.reach, 0), *range(1, self.reach + 1)]
         return sequence.take(places[:, None] + around)
 
     def _at_forks(self, layers: Layers, hidden: np.ndarray, paths: Paths) -> tuple[np.ndarray, ...]:
         """Per fork passed: the slot of its vector, that vector, the context, and the log-odds."""
-        slots = paths.forks % layers.forks.shape[1]
-        vectors = layers.forks.take(slots, axis=1)
-        projected = np.repeat(layers.projection @ hidden, np.diff(paths.offsets), axis=1)
-        odds = paths.odds + paths.turns * np.einsum("ij,ij->j", vectors, projected)
+        slots = (paths.forks % len(layers.forks)).astype(np.intp)
+        vectors = layers.forks.take(slots, axis=0)
+        projected = (hidden.T @ layers.projection.T).repeat(np.diff(paths.offsets), axis=0)
+        products = (vectors * projected) @ np.ones(self.embedding_width, vectors.dtype)
+        odds = paths.odds + paths.turns * products
         return slots, vectors, projected, odds
 
     def _learn_forks(
@@ -98,16 +120,15 @@ class WindowNetwork:
         """Move the forks and the projection, and return the error of the hidden layer."""
         slots, vectors, projected, odds = self._at_forks(layers, hidden, paths)
         error = step / 2 * paths.turns * (np.tanh(odds / 2) - 1)
-        vectors *= error
-        by_word = np.zeros((len(vectors), hidden.shape[1]), hidden.dtype)
+        _scale_rows(vectors, error)
+        by_word = np.zeros((hidden.shape[1], self.embedding_width), hidden.dtype)
         forked = np.flatnonzero(np.diff(paths.offsets))
-        by_word[:, forked] = np.add.reduceat(vectors, paths.offsets[forked], axis=1)
+        _in_pairs(by_word)[forked] = np.add.reduceat(_in_pairs(vectors), paths.offsets[forked])
 
-        projected *= -error * np.sqrt(hidden.shape[1] / np.bincount(slots)[slots], dtype=np.float32)
-        for row, change in zip(layers.forks, projected, strict=True):
-            np.add.at(row, slots, change)
-        back = layers.projection.T @ by_word
-        layers.projection[:] -= by_word @ hidden.T
+        _scale_rows(projected, error * -math.sqrt(hidden.shape[1]) / _root_of_uses(slots))
+        _add_to_rows(layers.forks, slots, projected)
+        back = layers.projection.T @ by_word.T
+        layers.projection[:] -= (hidden @ by_word).T
         return back
 
     def log_probabilities(
@@ -116,7 +137,7 @@ class WindowNetwork:
         sequence: np.ndarray,
         places: np.ndarray,
         classes: np.ndarray,
-        paths: Paths | None = None,
+        paths: Routes | None = None,
     ) -> np.ndarray:
         """The log-probability of each word, given the inputs around its place in ``sequence``.
 
@@ -142,7 +163,7 @@ class WindowNetwork:
         places: np.ndarray,
         classes: np.ndarray,
         rate: float,
-        paths: Paths | None = None,
+        paths: Routes | None = None,
     ) -> None:
         """Descend the cross-entropy of these examples in their order, changing ``parameters``.
 
@@ -151,7 +172,6 @@ class WindowNetwork:
         also over the root of the batch's size, as a word passes many forks.
         """
         layers = self.layers(parameters)
-        cells, columns = layers.embeddings.reshape(-1), np.arange(self.embedding_width)
         for low in range(0, len(places), _BATCH):
             contexts = self._contexts(sequence, places[low : low + _BATCH])
             embedded, hidden, logits = self._forward(layers, contexts)
@@ -167,8 +187,8 @@ class WindowNetwork:
 
             rows = contexts.ravel()
             by_row = (back.T @ layers.hidden).reshape(len(rows), -1)
-            by_row *= (-len(contexts) / np.sqrt(np.bincount(rows)[rows], dtype=np.float32))[:, None]
-            np.add.at(cells, (rows[:, None] * len(columns) + columns).ravel(), by_row.ravel())
+            _scale_rows(by_row, -len(contexts) / _root_of_uses(rows))
+            _add_to_rows(layers.embeddings, rows, by_row)
             layers.output[:] -= error @ hidden.T
             layers.output_bias[:, 0] -= error.sum(axis=1)
             layers.hidden[:] -= back @ embedded

@@ -8,31 +8,54 @@ import numpy as np
 
 from barloom.llm import arrays
 
+_WORDS_AT_ONCE = 2_048
+# A step is one small record, as fetching paths waits mostly for memory. Its branch is twice the
+# fork's name and 1 for the right side; names wrap around beyond two billion words.
+_STEP = np.dtype([("branch", np.uint32), ("odds", np.float32)])
 
-class Paths(NamedTuple):
-    """The forks that lead from a class to each of several words, between each two ``offsets``.
 
-    ``turns`` is -1 or 1 for the branch taken, and ``odds`` its log-odds by the counts alone.
-    """
+class Paths(NamedTuple):
+    """The ``steps`` from a class to each of several words, between each two ``offsets``."""
 
     offsets: np.ndarray
-    forks: np.ndarray
-    turns: np.ndarray
-    odds: np.ndarray
+    steps: np.ndarray
+
+    @property
+    def forks(self) -> np.ndarray:
+        return self.steps["branch"] >> 1
+
+    @property
+    def turns(self) -> np.ndarray:
+        """-1 or 1 for the branch taken."""
+        return 2 * (self.steps["branch"] & 1).astype(np.float32) - 1
+
+    @property
+    def odds(self) -> np.ndarray:
+        """The log-odds of that branch by the counts alone."""
+        return self.steps["odds"]
 
     def take(self, words: np.ndarray) -> Paths:
         """The paths of these words, in this order."""
         starts = self.offsets[words]
         depths = self.offsets[words + 1] - starts
         offsets = arrays.offsets_of(depths)
-        steps = np.repeat(starts - offsets[:-1], depths) + np.arange(offsets[-1])
-        return Paths(offsets, *(values.take(steps) for values in self[1:]))
+        places = np.repeat(starts - offsets[:-1], depths) + np.arange(offsets[-1])
+        return Paths(offsets, self.steps.take(places))
+
+
+class Routes(NamedTuple):
+    """A sequence of words, each given by the number of its path, which many may share."""
+
+    paths: Paths
+    words: np.ndarray
+
+    def take(self, words: np.ndarray) -> Routes:
+        """These of the words, in this order."""
+        return Routes(self.paths, self.words.take(words))
 
     def part(self, words: slice) -> Paths:
-        """The paths of consecutive words, without copying them."""
-        offsets = self.offsets[words.start : words.stop + 1]
-        steps = slice(offsets[0], offsets[-1])
-        return Paths(offsets - offsets[0], *(values[steps] for values in self[1:]))
+        """The paths of a few consecutive words. Spelt out only now, they stay in the cache."""
+        return self.paths.take(self.words[words])
 
 
 class WordOrder(NamedTuple):
@@ -72,23 +95,26 @@ class WordOrder(NamedTuple):
     def class_masses(self) -> np.ndarray:
         return np.diff(self.mass_before(self.bounds))
 
-    def paths(self, ranks: np.ndarray) -> Paths:
+    def paths(self, ranks: np.ndarray) -> Routes:
         """Halve each word's class until it is alone; a fork is named by the rank where it cuts."""
-        words = np.argsort(ranks)
-        ranks = ranks[words]
+        ranks, words = np.unique(ranks, return_inverse=True)
+        blocks = np.split(ranks, range(_WORDS_AT_ONCE, len(ranks), _WORDS_AT_ONCE))
+        depths, steps = map(np.concatenate, zip(*map(self._descend, blocks), strict=True))
+        return Routes(Paths(arrays.offsets_of(depths), steps), words)
+
+    def _descend(self, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's number of steps, and all those steps."""
         classes = self.classes(ranks)
         low, high = self.bounds[classes], self.bounds[classes + 1]
         deepest = int((high - low).max(initial=1) - 1).bit_length()
-        forks = np.zeros((deepest, len(ranks)), np.int64)
-        turns, odds = np.zeros((2, *forks.shape), np.float32)
+        steps, taken = (np.empty((len(ranks), deepest), kind) for kind in (_STEP, bool))
         below, above = self.mass_before(low), self.mass_before(high)
         for depth in range(deepest):
-            middle = (low + high) // 2
-            between, right, open_ = self.mass_before(middle), ranks >= middle, middle > low
-            forks[depth], turns[depth] = middle, np.where(right, 1, -1) * open_
-            odds[depth] = np.log((above - between) / np.maximum(between - below, 1))
+            middle = (low + high) >> 1
+            between, right = self.mass_before(middle), ranks >= middle
+            odds = np.log((above - between) / np.maximum(between - below, 1), dtype=np.float32)
+            steps["branch"][:, depth], taken[:, depth] = 2 * middle + right, middle > low
+            steps["odds"][:, depth] = np.where(right, odds, -odds)
             low, high = np.where(right, middle, low), np.where(right, high, middle)
             below, above = np.where(right, between, below), np.where(right, above, between)
-        taken = turns.T != 0
-        steps = (values.T[taken] for values in (forks, turns, odds * turns))
-        return Paths(arrays.offsets_of(taken.sum(axis=1)), *steps).take(np.argsort(words))
+        return taken.sum(axis=1), steps.take(np.flatnonzero(taken))

@@ -4,9 +4,10 @@ from collections import Counter
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from barloom.llm import masked_lm, queries
+from barloom.llm import arrays, masked_lm, queries
 from barloom.llm.window_network import WindowNetwork
 from barloom.llm.word_order import WordOrder
 from tests.llm import corpus
@@ -54,6 +55,40 @@ def test_the_predictions_for_a_masked_word_sum_to_one_and_do_not_see_it(model):
     assert np.exp(predictions[0]).sum() == pytest.approx(1, abs=1e-5)
 
 
+def plain_log_probability(model, around, rank):
+    """One word's probability from its neighbours' inputs: its class, then fork by fork."""
+    layers, order = model.network.layers(model.parameters.astype(float)), model.order
+    hidden = layers.hidden @ layers.embeddings[around].ravel() + layers.hidden_bias[:, 0]
+    hidden = np.maximum(hidden, 0)
+    odds = np.exp(layers.output @ hidden + layers.output_bias[:, 0])
+    number = sum(bound <= rank for bound in order.bounds) - 1
+    probability, (low, high) = odds[number] / odds.sum(), order.bounds[number : number + 2]
+    while high - low > 1:
+        middle = (low + high) // 2
+        left, right = np.diff(order.mass_before([low, middle, high]))
+        fork = layers.forks[middle % len(layers.forks)]
+        right *= np.exp(fork @ layers.projection @ hidden)
+        probability *= (left if rank < middle else right) / (left + right)
+        low, high = (low, middle) if rank < middle else (middle, high)
+    return math.log(probability)
+
+
+def test_a_loop_over_the_words_gives_a_trained_models_scores(spark, rows):
+    training = replace(TRAINING, network=WindowNetwork(classes=6))
+    trained = masked_lm.train(corpus.documents(spark, rows[:300]), training)
+    assert trained.network.layers(trained.parameters).forks.any()
+    known = trained.vocabulary
+    for row in masked_lm.score(corpus.documents(spark, rows[300:305]), trained).collect():
+        hashes = arrays.hash_strings(pa.array(row.text.split())).view(np.int64)
+        entries = [known.hashes.tolist().index(code) for code in hashes]
+        inputs = np.array([0, 0, *known.inputs[entries], 0, 0])
+        expected = sum(
+            plain_log_probability(trained, inputs[[at, at + 1, at + 3, at + 4]], rank)
+            for at, rank in enumerate(known.ranks[entries])
+        )
+        assert row.pseudo_log_likelihood == pytest.approx(expected, rel=1e-4)
+
+
 def test_a_step_follows_the_gradient():
     network, chance = WindowNetwork(1, 6, 3, 5, 4), np.random.default_rng(0)
     start = chance.normal(0, 0.5, len(network.initial(np.ones(4), 0)))
