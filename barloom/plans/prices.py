@@ -192,12 +192,13 @@ def splice_vendors(lake: Lake, clock: datetime) -> DataFrame:
     again. Stored minutes keep the offset that they were spliced with.
     """
     silver, counts = lake.table(catalog.SILVER_SPLICED), lake.table(catalog.VENDOR_DIFFERENCES)
-    bookmark = Bookmark(lake, silver.spec.folder, [catalog.BRONZE_QUOTES])
-    is_current = silver.exists() and not bookmark.has_changed(catalog.BRONZE_QUOTES)
-    if is_current or not lake.table(catalog.BRONZE_QUOTES).exists():
+    bronze = (catalog.BRONZE_QUOTES, catalog.BRONZE_BROKER, catalog.BRONZE_DATAFEED)
+    quotes, *vendors = map(lake.table, bronze)
+    bookmark = Bookmark(lake, silver.spec.folder, bronze)
+    if not quotes.exists() or (silver.exists() and not bookmark.has_changed(*bronze)):
         return no_rows(lake.spark, silver.schema)
     new = months = ever = None
-    if silver.exists() and (changed := bookmark.spans(catalog.BRONZE_QUOTES)) is not None:
+    if silver.exists() and (changed := bookmark.spans(*bronze)) is not None:
         new = Spans(changed)
         months = _whole_months(new)
         ever = Spans(new.rows.withColumns({"start": instant(None), "end": instant(None)}))
@@ -205,7 +206,6 @@ def splice_vendors(lake: Lake, clock: datetime) -> DataFrame:
     def within(spans: Spans | None, *tables: Table) -> list[DataFrame]:
         return [table.read() if spans is None else table.between(spans) for table in tables]
 
-    vendors = lake.table(catalog.BRONZE_BROKER), lake.table(catalog.BRONZE_DATAFEED)
     # Bronze only grows, so a recount replaces every stored count of its month.
     counts.upsert(difference_counts(*within(months, *vendors)))
     offsets = save_offsets(lake, offsets_from_counts(*within(ever, counts)), clock)

@@ -6,7 +6,9 @@ from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from barloom.operators.dedupe import union_all
 from barloom.storage.lake import Lake
 from barloom.storage.layout import TableSpec
 
@@ -16,7 +18,8 @@ class Bookmark:
 
     A job does its work and then calls ``advance``. If it stops before, the next run is shown the
     same changes again, together with any newer ones. Every job has a bookmark of its own, so jobs
-    that share a table need not run together.
+    that share a table need not run together. Writes count under the table that they were made
+    through, so a job that reads a table with parts names both the whole and those parts.
     """
 
     def __init__(self, lake: Lake, job: str, tables: Sequence[TableSpec]):
@@ -24,28 +27,39 @@ class Bookmark:
         self._notes = lake.notes(f"bookmarks/{job}")
         self._last = self._notes.latest()
         self._writes = {spec.folder: lake.table(spec).write_count() for spec in tables}
+        self._finished = {
+            spec.folder: lake.table(spec).changes.finished(self._writes[spec.folder])
+            for spec in tables
+        }
 
     @property
     def facts(self) -> dict[str, Any]:
         """What the last finished run noted about itself; empty before the first."""
         return self._last["facts"] if self._last else {}
 
-    def has_changed(self, spec: TableSpec) -> bool:
-        """Whether the table may hold rows that the job has not seen. This runs no Spark job."""
-        return self._seen(spec) != self._writes[spec.folder]
+    def has_changed(self, *specs: TableSpec) -> bool:
+        """Whether these tables may hold rows that the job has not seen. This runs no Spark job."""
+        return any(self._seen(spec) != self._writes[spec.folder] for spec in specs)
 
-    def spans(self, spec: TableSpec) -> DataFrame | None:
+    def spans(self, *specs: TableSpec) -> DataFrame | None:
         """Per ``symbol``, the ``start`` and ``end`` of those rows, or None if not known."""
-        seen, written = self._seen(spec), self._writes[spec.folder]
-        if seen is None or seen > written:
+        unseen = list(map(self._unseen, specs))
+        if any(spans is None for spans in unseen):
             return None
-        return self._lake.table(spec).changes.spans(range(seen, written))
+        bounds = F.min("start").alias("start"), F.max("end").alias("end")
+        return union_all(unseen).groupBy("symbol").agg(*bounds)
 
     def advance(self, **facts: Any) -> None:
-        """Mark these changes as taken in, and leave ``facts`` for the next run."""
-        note = {"writes": self._writes, "facts": facts}
+        """Mark the finished writes as taken in, and leave ``facts`` for the next run."""
+        note = {"writes": self._finished, "facts": facts}
         if note != self._last:
             self._notes.record(note)
 
     def _seen(self, spec: TableSpec) -> int | None:
         return self._last["writes"].get(spec.folder) if self._last else None
+
+    def _unseen(self, spec: TableSpec) -> DataFrame | None:
+        seen, written = self._seen(spec), self._writes[spec.folder]
+        if seen is None or seen > written:
+            return None
+        return self._lake.table(spec).changes.spans(range(seen, written))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +13,7 @@ from barloom.operators.schema import no_rows
 from barloom.storage.folders import Folder, append_options
 
 _SPANS = "symbol string, start timestamp, end timestamp"
+_FINISHED = ".finished"
 
 
 class Changes:
@@ -18,8 +22,8 @@ class Changes:
     Writes are numbered from 0. One that may have touched anything, such as a first load, is an
     empty file in the place of a folder of spans. No reader of the real table depends on any of it.
 
-    A write is recorded before its rows are stored. A stop in between leaves a span in which nothing
-    has changed, which costs a little work; the other order would leave a change that nobody sees.
+    A write is recorded before its rows are stored, so that no stop can leave a change that nobody
+    sees. It is marked as finished afterwards, so that a job which runs meanwhile will look again.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -27,25 +31,31 @@ class Changes:
         self._folder = Folder(spark, path)
 
     def count(self) -> int:
-        """The number of writes so far."""
+        """The number of writes that have begun."""
         return self._folder.count_numbered()
 
-    def record(self, rows: DataFrame | None = None) -> None:
-        """Announce a write of these rows of a series, or with None one of any rows."""
+    def finished(self, count: int) -> int:
+        """How many of the first ``count`` writes are over; with one writer, all but the last."""
+        return count - 1 if count and not self._folder.has(f"{count - 1}{_FINISHED}") else count
+
+    @contextmanager
+    def recording(self, rows: DataFrame | None = None) -> Iterator[None]:
+        """Surround a write of these rows of a series, or with None one of any rows."""
         name = str(self.count())
         if rows is None:
             self._folder.touch(name)
-            return
-        bounds = F.min("ts").alias("start"), shift(F.max("ts"), MICROSECOND).alias("end")
-        with self._folder.adding(name) as path:
-            rows.groupBy("symbol").agg(*bounds).write.options(**append_options()).parquet(path)
+        else:
+            bounds = F.min("ts").alias("start"), shift(F.max("ts"), MICROSECOND).alias("end")
+            with self._folder.adding(name) as path:
+                rows.groupBy("symbol").agg(*bounds).write.options(**append_options()).parquet(path)
+        yield
+        self._folder.touch(name + _FINISHED)
 
     def spans(self, writes: range) -> DataFrame | None:
-        """Per ``symbol``, the ``start`` and ``end`` of these writes, or None if not known."""
+        """Each ``symbol``, ``start`` and ``end`` of these writes, or None if one has no bounds."""
         if not all(self._folder.has(f"{number}/*.parquet") for number in writes):
             return None
         if not writes:
             return no_rows(self._spark, _SPANS)
         paths = (f"{self._folder.path}/{number}" for number in writes)
-        spans = self._spark.read.schema(_SPANS).parquet(*paths).groupBy("symbol")
-        return spans.agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        return self._spark.read.schema(_SPANS).parquet(*paths)

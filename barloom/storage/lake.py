@@ -55,7 +55,7 @@ class Lake:
         else:
             spec = replace(spec, layout=self._layout(spec, path), bucketed=False)
         if spec not in self._tables:
-            changes = Changes(self.spark, f"{self.root}/changes/{(spec.part_of or spec).folder}")
+            changes = Changes(self.spark, f"{self.root}/changes/{spec.folder}")
             self._tables[spec] = Table(self.spark, path, spec, changes)
         return self._tables[spec]
 

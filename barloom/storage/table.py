@@ -11,6 +11,7 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import AbstractContextManager
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -180,14 +181,14 @@ class Table:
         """
         rows = self._shape(rows)
         if not self.exists():
-            self.changes.record()
-            self._files.append(rows, laid_out=laid_out, apart=True)
+            with self.changes.recording():
+                self._files.append(rows, laid_out=laid_out, apart=True)
             log.info("%s: first load stored", self.path)
             return rows
         rows, n_new = counted(self.missing(rows, period))
         if n_new:
-            self._announce(rows)
-            self._files.append(rows, laid_out=self._needs_one_task(rows))
+            with self._recording(rows):
+                self._files.append(rows, laid_out=self._needs_one_task(rows))
         log.info("%s: %d rows inserted", self.path, n_new)
         return rows
 
@@ -197,8 +198,8 @@ class Table:
         Unlike the other writes, this one must not be repeated. ``rows`` may be read twice.
         """
         shaped = self._shape(rows)
-        self._announce(shaped)
-        self._files.append(shaped, laid_out=self._needs_one_task(rows), apart=not self.exists())
+        with self._recording(shaped):
+            self._files.append(shaped, laid_out=self._needs_one_task(rows), apart=not self.exists())
 
     def upsert(self, rows: DataFrame, *, ignoring: Sequence[str] = ()) -> None:
         """Add rows, replacing stored ones of the same key whole. ``rows`` must be unique by key.
@@ -223,15 +224,12 @@ class Table:
             new="count_if(NOT _stored)",
         )
         if counts["count"]:
-            self._announce(changes)
-        if counts["replaced"]:
-            replacements = changes.where("_stored").drop("_stored")
-            stored, _ = self._folders_of(replacements, with_bucket_folder(rows.schema, layout))
-            kept = stored.join(replacements, keys, "left_anti")
-            self._files.rewrite(kept.unionByName(replacements))
-        if counts["new"]:
-            added = changes.where("NOT _stored").drop("_stored", *buckets)
-            self._files.append(added, laid_out=self._needs_one_task(changes))
+            with self._recording(changes):
+                if counts["replaced"]:
+                    self._replace(changes.where("_stored").drop("_stored"))
+                if counts["new"]:
+                    added = changes.where("NOT _stored").drop("_stored", *buckets)
+                    self._files.append(added, laid_out=self._needs_one_task(changes))
         log.info("%s: %d rows inserted, %d replaced", self.path, counts["new"], counts["replaced"])
 
     def files(self) -> DataFrame:
@@ -302,8 +300,14 @@ class Table:
         split = set_apart(numbered, self.spec.layout, F.col("_range") - F.col("_first"))
         return split.drop("_range", "_first")
 
-    def _announce(self, rows: DataFrame) -> None:
-        self.changes.record(rows if self.spec.tracked else None)
+    def _replace(self, replacements: DataFrame) -> None:
+        """Put rows in the place of stored ones. In a bucketed table they name their folder."""
+        stored, _ = self._folders_of(replacements, replacements.schema)
+        kept = stored.join(replacements, list(self.spec.keys), "left_anti")
+        self._files.rewrite(kept.unionByName(replacements))
+
+    def _recording(self, rows: DataFrame) -> AbstractContextManager[None]:
+        return self.changes.recording(rows if self.spec.tracked else None)
 
     def _needs_one_task(self, rows: DataFrame) -> bool:
         return is_few(rows) and "symbol" not in self.spec.layout

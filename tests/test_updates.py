@@ -2,6 +2,7 @@
 
 import json
 from dataclasses import replace
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,9 +13,11 @@ from barloom.plans import feeds, prices, refresh, strategies
 from barloom.plans.gold import gold_bars
 from barloom.plans.ingest import store_silver
 from barloom.plans.updates import update_gold
+from barloom.session import in_parallel
 from barloom.sources.landing import Landing
 from barloom.storage import Lake, Table, TableSpec, catalog
 from barloom.storage.bookmarks import Bookmark
+from barloom.storage.files import TableFiles
 from tests.builders import (
     CANDLE,
     MINUTES,
@@ -81,6 +84,32 @@ def test_each_job_sees_every_write_until_it_advances(lake):
     assert not changes("eager")[0].has_changed(SILVER)
 
 
+def test_an_update_during_a_write_does_not_pass_it(lake, monkeypatch):
+    def update_and_append(files, rows, append=TableFiles.append, **options):
+        if files.path == lake.table(SILVER).path:
+            update_gold(lake, strategy, at(60))
+        append(files, rows, **options)
+
+    strategy, minutes = strategies.plain_bars(), rising_minutes("A")
+    store(lake, minutes[7:])
+    monkeypatch.setattr(TableFiles, "append", update_and_append)
+    store(lake, minutes[:7])
+    update_gold(lake, strategy, at(60))
+    assert_equals_a_rebuild(lake, strategy, at(60))
+
+
+def test_two_vendors_can_be_written_at_once_and_both_are_spliced(spark, lake):
+    both = quotes(spark, "broker", 0, 2).union(quotes(spark, "datafeed", 0, 2))
+    prices.load_quote_bars(lake, both)
+    prices.splice_vendors(lake, at())
+    writes = (
+        partial(lake.table(catalog.bronze_quotes(vendor)).append, quotes(spark, vendor, n, n + 1))
+        for vendor, n in (("broker", 5), ("datafeed", -5))
+    )
+    in_parallel(spark, *writes)
+    assert_rows(prices.splice_vendors(lake, at()).select("ts"), [(at(hours=-5),), (at(hours=5),)])
+
+
 def test_a_back_dated_minute_rebuilds_one_symbol_from_its_bar_on(spark, lake):
     strategy, a = strategies.momentum("3m"), rising_minutes("A", 93)
     late = a.pop(77)
