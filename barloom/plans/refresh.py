@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.time import MINUTE, Timeframe, shift
+from barloom.functions.time import MINUTE, Timeframe, shift, utc
 from barloom.operators.dedupe import union_all
 from barloom.plans import feeds, prices, strategies
 from barloom.plans.ingest import load_payloads
@@ -115,8 +115,8 @@ def top_up_vendors(landing: Landing, lake: Lake, clock: datetime, *, start: date
     Each vendor and symbol resumes after its last bronze minute; one that is new to the datafeed
     begins at ``start``. Returns the minutes that this run added to the spliced silver table.
 
-    A page is decoded by one top-up only. After listing a code whose pages have landed already, run
-    ``prices.backfill_broker``, which reads them all.
+    A page is decoded by one top-up only, and with nothing new no row is read. After listing a code
+    whose payloads have landed already, run the backfills of ``prices``, which look at them all.
     """
     files, codes = landing.read("price_files"), landing.read("instruments")
 
@@ -128,8 +128,19 @@ def top_up_vendors(landing: Landing, lake: Lake, clock: datetime, *, start: date
             clock=Timeframe.M1.floor(clock),
         )
 
-    days = partial(prices.backfill_datafeed, lake, files, codes, start=start, clock=clock)
-    in_parallel(lake.spark, pages, days)
+    def day_files() -> None:
+        notes, period = lake.notes("topup/days"), [str(utc(start)), str(utc(clock).date())]
+
+        def backfill(*_: DataFrame) -> None:
+            prices.backfill_datafeed(lake, files, codes, start=start, clock=clock)
+            notes.record(period)
+
+        # A day's bid and ask files may land apart, so new files only say that there is work.
+        Intake(landing, lake, "topup/price_files", "price_files").load_files(backfill)
+        if notes.latest() != period:
+            backfill()
+
+    in_parallel(lake.spark, pages, day_files)
     added = prices.splice_vendors(lake, clock)
     update_gold(lake, strategies.fx(), clock)
     return added

@@ -24,6 +24,7 @@ from tests.builders import (
     at,
     broker_entry,
     data_files,
+    day_file,
     frame,
     land,
     rising_minutes,
@@ -259,6 +260,24 @@ def test_a_waiting_minute_is_taken_in_although_no_page_has_landed(spark, lake, t
         assert_rows(added.select("ts"), [(at(minute),) for minute in minutes])
 
 
+def test_day_files_are_taken_when_both_sides_have_landed_and_the_day_is_over(spark, lake, tmp_path):
+    def top_up(side, clock):
+        paths = [f"datafeed/Q/2024/00/0{day}/{side}_candles_min_1.bi5" for day in "12" if side]
+        if paths:
+            content = day_file([(0, 1, 1, 1, 1, 0.0)])
+            land(tmp_path, "price_files", [(hash(path), path, at(), content) for path in paths])
+        return tuples(refresh.top_up_vendors(Landing(spark, tmp_path), lake, clock, start=at()))
+
+    land(tmp_path, "instruments", [("Q", "datafeed", "Q", 1.0)])
+    land(tmp_path, "price_pages", [])
+    assert top_up("BID", at(days=1)) == []
+    assert [row[1] for row in top_up("ASK", at(days=1))] == [at()]
+    with cost_of(spark) as idle:
+        assert top_up(None, at(1, days=1)) == []
+    assert idle.records_read == 0
+    assert [row[1] for row in top_up(None, at(days=2))] == [at(days=1)]
+
+
 def test_fee_hours_are_rolled_up_when_they_close_or_come_late(spark, lake):
     def roll_up(minutes, clock):
         samples = [("MAIN", at(minute), float(minute)) for minute in minutes]
