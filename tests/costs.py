@@ -14,16 +14,20 @@ from pyspark.sql import SparkSession
 class Cost:
     jobs: int = 0
     records_read: int = 0
+    records_shuffled: int = 0
 
 
-def _records_by_stage(spark: SparkSession, job: int) -> dict[int, int]:
-    """A long session forgets skipped stages at once; every stage that ran must still be known."""
+def _records_by_stage(spark: SparkSession, job: int) -> dict[int, tuple[int, int]]:
+    """The records that each stage read from its sources, and those that it wrote to a shuffle.
+
+    A long session forgets skipped stages at once; every stage that ran must still be known.
+    """
     store, records = spark.sparkContext._jsc.sc().statusStore(), {}
     for stage in spark.sparkContext.statusTracker().getJobInfo(job).stageIds:
         with suppress(Py4JJavaError):
             attempt = store.lastStageAttempt(stage)
             if attempt.status().name() != "SKIPPED":
-                records[stage] = attempt.inputRecords()
+                records[stage] = attempt.inputRecords(), attempt.shuffleWriteRecords()
     assert len(records) >= store.job(job).numCompletedStages()
     return records
 
@@ -38,4 +42,5 @@ def cost_of(spark: SparkSession) -> Iterator[Cost]:
     jobs = range(first_job, scheduler.numTotalJobs())
     records = {stage: n for job in jobs for stage, n in _records_by_stage(spark, job).items()}
     cost.jobs = len(jobs)
-    cost.records_read = sum(records.values())
+    cost.records_read = sum(read for read, _ in records.values())
+    cost.records_shuffled = sum(shuffled for _, shuffled in records.values())
