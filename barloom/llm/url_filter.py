@@ -1,23 +1,26 @@
 """Allowing and blocking pages by a list of URL prefixes, in built-in functions only.
 
 A URL can only fit a listed entry that is a suffix of its host followed by a prefix of its path.
-Those candidates are probed against a blocked Bloom filter of the list, which is small enough to
-send to every executor however long the list is. Only the possible hits are shuffled, into an exact
-hash join that removes the false positives.
+Those candidates are probed, within the page's row, against a blocked Bloom filter of the list, which
+is small enough to send to every executor however long the list is. A page without a possible hit
+is done then and is never shuffled. The others go to an exact hash join, which removes the false
+positives.
 """
 
 from __future__ import annotations
 
 import math
 import string
+from collections.abc import Callable
 from functools import reduce
 from operator import and_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.llm.columns import text_of
-from barloom.llm.execution import Carried, for_hot_keys, settle_measured
+from barloom.llm.execution import Carried, for_hot_keys, settle, settle_measured
 from barloom.session import MAX_BROADCAST_BYTES, size_in_bytes
 
 ALLOW, BLOCK = "allow", "block"
@@ -68,18 +71,35 @@ def _bits_of(entry: Column) -> list[Column]:
 
 
 def bloom_filter(entries: DataFrame, blocks: int) -> DataFrame:
-    """The non-empty blocks of a filter over the column ``entry``: at most ``blocks`` rows."""
+    """A filter over the column ``entry``: one row, with the ``words`` of so many blocks."""
     entry = F.col("entry")
     words = F.array(*map(F.bit_or, _bits_of(entry)))
-    return entries.groupBy(_block_of(entry, blocks).alias("block")).agg(words.alias("words"))
+    used = entries.groupBy(_block_of(entry, blocks).alias("id")).agg(words.alias("words"))
+    every = entries.sparkSession.range(blocks).join(used, "id", "left")
+    empty = F.array_repeat(F.lit(0).cast("long"), _BLOCK_WORDS)
+    block = F.struct("id", F.coalesce("words", empty).alias("words"))
+    return settle(every.agg(F.flatten(F.sort_array(F.collect_list(block))["words"]).alias("words")))
+
+
+def _may_be_listed(entry: Column, words: Column, blocks: int) -> Column:
+    first = (_block_of(entry, blocks) * _BLOCK_WORDS).cast("int")
+    bits_set = (words[first + at].bitwiseAND(bit) != 0 for at, bit in enumerate(_bits_of(entry)))
+    return reduce(and_, bits_set)
+
+
+def _probed(rows: DataFrame, bloom: DataFrame, keeps: Callable[[Column], Column]) -> DataFrame:
+    """The rows that a test of the filter's words ``keeps``.
+
+    A lambda may not hold a subquery, so the words are given a name. Spark puts them back in the
+    place of that name, and no row ever carries them.
+    """
+    named = rows.withColumn("bloom_words", bloom.scalar())
+    return named.where(keeps(F.col("bloom_words"))).drop("bloom_words")
 
 
 def possible_hits(candidates: DataFrame, bloom: DataFrame, blocks: int) -> DataFrame:
     """The candidates whose ``entry`` may be in the filter, among them all that are."""
-    entry = F.col("entry")
-    bits_set = (F.col("words")[at].bitwiseAND(bit) != 0 for at, bit in enumerate(_bits_of(entry)))
-    passes = reduce(and_, bits_set, _block_of(entry, blocks) == F.col("block"))
-    return candidates.join(F.broadcast(bloom), passes, "left_semi")
+    return _probed(candidates, bloom, lambda words: _may_be_listed(F.col("entry"), words, blocks))
 
 
 def _entries(rules: DataFrame) -> DataFrame:
@@ -91,29 +111,41 @@ def _entries(rules: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(addresses: DataFrame, host_labels: list[int], path_lengths: list[int]) -> DataFrame:
-    """The entries that an address would fit, of the shapes that occur in the list."""
+def _forms() -> Column:
+    """A row's ``host`` and ``path`` as written, and in canonical form if that differs."""
     host, path = F.col("host"), F.col("path")
     tidy = (part.alias(name) for name, part in canonical(host, path).items())
-    forms = F.array_distinct(F.array(F.struct(host, path), F.struct(*tidy)))
-    suffixes = F.transform(
-        F.lit(sorted(host_labels)).cast("array<int>"),
-        lambda labels: F.call_function("substring_index", F.col("form.host"), F.lit("."), -labels),
-    )
-    prefixes = F.transform(
-        F.lit(sorted(path_lengths)).cast("array<int>"), lambda size: F.left("form.path", size)
-    )
-    return (
-        addresses.select(host, path, F.explode(forms).alias("form"))
-        .withColumn("suffix", F.explode(F.array_distinct(suffixes)))
-        .withColumn("prefix", F.explode(F.array_distinct(prefixes)))
-        .select(
-            host,
-            path,
-            (F.col("form") == F.struct(host, path)).alias("as_written"),
-            F.struct(F.col("suffix").alias("host"), F.col("prefix").alias("path")).alias("entry"),
+    return F.array_distinct(F.array(F.struct(host, path), F.struct(*tidy)))
+
+
+class _Shapes(NamedTuple):
+    """The numbers of labels in the listed hosts, and the lengths of the listed paths."""
+
+    host_labels: list[int]
+    path_lengths: list[int]
+
+    def entries(self, form: Column) -> Column:
+        """The distinct entries of these shapes that an address would fit."""
+
+        def cuts(sizes: list[int], cut: Callable[[Column], Column]) -> Column:
+            return F.array_distinct(F.transform(F.lit(sorted(sizes)).cast("array<int>"), cut))
+
+        def suffix(labels: Column) -> Column:
+            return F.call_function("substring_index", form["host"], F.lit("."), -labels)
+
+        def below(host: Column) -> Column:
+            paths = cuts(self.path_lengths, lambda size: F.left(form["path"], size))
+            return F.transform(paths, lambda path: F.struct(host.alias("host"), path.alias("path")))
+
+        return F.flatten(F.transform(cuts(self.host_labels, suffix), below))
+
+    def candidates(self, addresses: DataFrame) -> DataFrame:
+        """One row for each ``entry`` that an address would fit, ``as_written`` or canonically."""
+        return addresses.select("host", "path", F.explode(_forms()).alias("form")).select(
+            *("host", "path"),
+            (F.col("form") == F.struct("host", "path")).alias("as_written"),
+            F.explode(self.entries(F.col("form"))).alias("entry"),
         )
-    )
 
 
 def judge_urls(
@@ -135,6 +167,7 @@ def judge_urls(
     does a null URL, or one without ``://``, whose host and path are empty. Repeated rows repeat.
 
     The filter never exceeds ``max_filter_bytes``: a longer list only lets more candidates through.
+    ``pages`` are read once for those with a possible hit and once for those without.
     """
     entries = _entries(rules)
     entries, listed = settle_measured(
@@ -146,20 +179,28 @@ def judge_urls(
     )
     filter_bytes = min(listed["count"] * bits_per_entry / 8, max_filter_bytes)
     blocks = max(1, math.floor(filter_bytes / _BLOCK_BYTES))
+    bloom = bloom_filter(entries, blocks)
+    shapes = _Shapes(listed["host_labels"], listed["path_lengths"])
+
+    def may_hit(words: Column) -> Column:
+        fitted = F.flatten(F.transform(_forms(), shapes.entries))
+        return F.exists(fitted, lambda entry: _may_be_listed(entry, words, blocks))
 
     carried = Carried(pages)
     addresses = carried.beside(**host_and_path(text_of("url")))
-    candidates = _candidates(addresses, listed["host_labels"], listed["path_lengths"])
     exact = entries.hint("broadcast" if listed["size"] <= MAX_BROADCAST_BYTES else "shuffle_hash")
-    hits = possible_hits(candidates, bloom_filter(entries, blocks), blocks).join(exact, "entry")
+    hits = possible_hits(shapes.candidates(addresses), bloom, blocks).join(exact, "entry")
 
     rule = F.concat("entry.host", "entry.path")
     lengths = (F.length(rule), F.length("entry.host"))
     ranked = F.struct("as_written", *lengths, "blocks", rule.alias("rule"))
     best = for_hot_keys(hits.groupBy("host", "path").agg(F.max(ranked).alias("best")))
+    suspects = _probed(addresses, bloom, may_hit)
+    checked = suspects.join(best.hint("shuffle_hash"), ["host", "path"], "left")
+    unlisted = _probed(addresses, bloom, lambda words: ~may_hit(words))
     blocked = F.col("best.blocks")
     return carried.restore(
-        addresses.join(best.hint("shuffle_hash"), ["host", "path"], "left"),
+        checked.unionByName(unlisted, allowMissingColumns=True),
         "host",
         "path",
         rule=F.when(F.col("best.as_written"), F.col("best.rule")),

@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from barloom.llm import queries, queries_sql, url_filter
 from tests.compare import assert_matches_sql, assert_rows
+from tests.costs import cost_of
 from tests.llm import corpus
 
 RULE = "host string, path string, verdict string"
@@ -64,6 +65,19 @@ def test_the_filter_passes_all_that_is_listed_and_little_else(spark):
     assert len(passed) - 10_000 < 90_000 * 0.005
 
 
+def test_pages_without_a_possible_hit_are_not_shuffled(spark):
+    url = "IF(id % 3 = 0, NULL, concat('https://site', id, '.org/page'))"
+    visited = spark.range(30_000).selectExpr("id", f"{url} AS url", "rand(0) AS weight")
+    rules = spark.createDataFrame([("site7.org", "/", "block")], RULE)
+    judged = url_filter.judge_urls(visited, rules)
+    with cost_of(spark) as cost:
+        found = judged.collect()
+    assert sorted(row.id for row in found) == list(range(30_000))
+    assert [row.id for row in found if row.verdict == "block"] == [7]
+    assert cost.records_shuffled < 10
+    assert "bloom_words" not in judged._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_no_rules_and_no_pages(spark):
     none = spark.createDataFrame([], RULE)
     judged = url_filter.judge_urls(pages(spark, ["http://a.net/"]), none, default="block")
