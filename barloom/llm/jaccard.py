@@ -5,9 +5,11 @@
 2. *Seed.* Each set is measured against the leaders of its min-hash buckets, which finds most links
    between near copies at once. Sets that share too little with other components are then done.
 3. *Partition.* The others are put into *groups* of similar sets, named by a token typical of them.
-4. *Bound.* The token-group matrix stores the union of each group's tokens. A set's overlap with
-   that union bounds its overlap with every member.
-5. *Open.* A set is compared with the members of just those groups whose bound allows a link.
+   Sets that also have far rarer tokens, such as the fields of a form letter, form *subgroups* by
+   those. The union of all such fields would bound nothing.
+4. *Bound.* The token-group matrix stores the union of each group's tokens, and apart from it that
+   of each subgroup's. A set's overlap with those unions bounds its overlap with every member.
+5. *Open.* A set is compared with just those groups and subgroups whose bound allows a link.
 
 Seeds and groups only save work; no link depends on them. Every known component has a *rank*, higher
 for larger ones, and a set only looks for links to higher ranks. The members of a large component of
@@ -41,6 +43,8 @@ Sizes = TypeVar("Sizes", np.ndarray, Column)
 # match, which the chance phrases that unrelated texts share do not achieve.
 _PREFIX_MARGIN, _PROBE_MARGIN = 8, 32
 _BAND_ROWS = 2
+# A token is rare in a set if its median token has at least this many times the holders.
+_RARITY = 8
 # A set counts as at least this many tokens when blocks are filled, which bounds their rows too.
 _LEAST_WEIGHT = 256
 _RANK_SHIFT = 56
@@ -164,6 +168,10 @@ def _seed_components(sets: DataFrame, similarity: Similarity) -> DataFrame:
     return settle(nodes.join(ranks, "component"))
 
 
+def _median_holders(by_holders: Column) -> Column:
+    return F.get(by_holders, F.shiftright(F.size(by_holders), 1))["holders"]
+
+
 def _typical_token(by_holders: Column) -> Column:
     """The least of a set's tokens that about as many sets hold as hold its median one.
 
@@ -175,44 +183,85 @@ def _typical_token(by_holders: Column) -> Column:
         alike = F.filter(by_holders, lambda entry: entry["holders"].between(median / 2, median * 2))
         return F.array_min(alike["token"])
 
-    return bind(F.get(by_holders, F.shiftright(F.size(by_holders), 1))["holders"], least_near)
+    return bind(_median_holders(by_holders), least_near)
+
+
+def _rare_bundles(by_holders: Column) -> Column:
+    """The bundles of the tokens that set a member apart from its group.
+
+    Every holder of such a bundle may look the member up. It gets none if they add up to more than
+    its group has members, as it is then cheaper to compare it with those.
+    """
+
+    def rare_beside(median: Column) -> Column:
+        def if_cheaper(bundles: Column) -> Column:
+            lookups = F.aggregate(bundles["holders"], F.lit(0).cast("long"), lambda a, b: a + b)
+            return F.when(lookups <= median, bundles["bundle"]).otherwise(F.array())
+
+        rare = F.filter(by_holders, lambda entry: entry["holders"] * _RARITY <= median)
+        bundled = F.transform(rare, lambda entry: entry.dropFields("token", "top"))
+        return bind(F.array_distinct(bundled), if_cheaper)
+
+    return bind(_median_holders(by_holders), rare_beside)
 
 
 def _contenders(sets: DataFrame, placed: DataFrame, similarity: Similarity) -> DataFrame:
     """The sets that share enough with other components to link to one, and the ``tokens`` shared.
 
-    ``upward`` are those of them that a higher rank has too, the rarest first. Each set gets its
-    ``group`` here.
+    Tokens that the very same sets hold, such as the shingles around one word, are a *bundle*, which
+    the matrix stores once. ``upward`` has the bundle of each token that a higher rank has too, the
+    rarest first. Each set gets its ``group`` and its ``common`` bundles here, and if it has
+    ``rare`` ones, a ``subgroup``.
     """
     postings = sets.select("node", "tokens").join(placed.hint("shuffle_hash"), "node")
     contested = settle(
-        postings.select(F.explode("tokens").alias("token"), "rank")
+        postings.select(F.explode("tokens").alias("token"), "node", "rank")
         .groupBy("token")
-        .agg(F.min("rank").alias("low"), F.max("rank").alias("top"), F.count("*").alias("holders"))
+        .agg(
+            F.min("rank").alias("low"),
+            F.max("rank").alias("top"),
+            F.count("*").alias("holders"),
+            F.bit_xor(F.xxhash64("node")).alias("bundle"),
+        )
         .where(F.col("low") < F.col("top"))
         .drop("low")
     )
+    posting = F.struct("holders", "bundle", "token", "top")
     shared = (
         sets.select("node", F.explode("tokens").alias("token"))
         .join(contested.hint("shuffle_hash"), "token")
         .groupBy("node")
-        .agg(F.sort_array(F.collect_list(F.struct("holders", "token", "top"))).alias("shared"))
+        .agg(F.sort_array(F.collect_list(posting)).alias("shared"))
         .join(placed, "node")
         .where(F.size("shared") >= similarity.needed(F.col("size")))
     )
     described = {
         "tokens": F.col("shared.token"),
-        "upward": F.filter("shared", lambda entry: entry["top"] > F.col("rank"))["token"],
+        "upward": F.filter("shared", lambda entry: entry["top"] > F.col("rank"))["bundle"],
         "group": _typical_token(F.col("shared")),
+        "rare": _rare_bundles(F.col("shared")),
+    }
+    divided = {
+        "common": F.array_except("shared.bundle", "rare"),
+        "subgroup": F.when(F.size("rare") > 0, F.xxhash64("group", "rare")),
     }
-    return settle(shared.withColumns(described).drop("shared"))
+    return settle(shared.withColumns(described).withColumns(divided).drop("shared"))
 
 
 def token_group_matrix(members: DataFrame) -> DataFrame:
-    """The union of each group's tokens, with the top rank and the sizes of those that hold each."""
+    """Each group's and subgroup's bundles, with the top rank and the sizes of their holders there.
+
+    The ``subgroup`` is null for the common bundles, which stand for all members of the ``group``.
+    """
+
+    def listed(bundles: str, subgroup: Column) -> DataFrame:
+        entry = subgroup.alias("subgroup"), F.explode(bundles).alias("bundle")
+        return members.select("group", "rank", "size", *entry)
+
     return (
-        members.select("group", "rank", "size", F.explode("tokens").alias("token"))
-        .groupBy("token", "group")
+        listed("rare", F.col("subgroup"))
+        .union(listed("common", F.lit(None)))
+        .groupBy("bundle", "group", "subgroup")
         .agg(F.max("rank").alias("top"), F.min("size").alias("least"), F.max("size").alias("most"))
     )
 
@@ -221,25 +270,45 @@ def _qualifying_groups(contenders: DataFrame, similarity: Similarity) -> DataFra
     """The groups with which a set's overlap may be enough for a link to a higher rank.
 
     Only the set's rarest tokens are looked up in the matrix; the bound takes all the rest as
-    present. A token that every group has thus costs nothing.
+    present. A token that every group has thus costs nothing. Where a group's common tokens are not
+    enough, those subgroups qualify in its place whose rare ones make up the difference.
     """
     needed, upward = similarity.needed(F.col("size")), F.size("upward")
     looked_up = F.least(upward - needed + 1 + F.floor(needed / _PROBE_MARGIN), upward)
     probes = contenders.where(upward >= needed).select(
         *("node", "rank", "size"),
         (upward - looked_up).alias("assumed"),
-        F.explode(F.slice("upward", 1, looked_up.cast("int"))).alias("token"),
+        F.explode(F.slice("upward", 1, looked_up.cast("int"))).alias("bundle"),
     )
+    probes = settle(probes.groupBy(probes.columns).agg(F.count("*").alias("weight")))
+    matrix = settle(token_group_matrix(contenders))
     fitting = (F.col("most") >= needed) & (similarity.needed(F.col("least")) <= F.col("size"))
-    bound = F.col("assumed") + F.col("found")
-    return (
-        probes.join(for_hot_keys(token_group_matrix(contenders)), "token")
-        .where((F.col("top") > F.col("rank")) & fitting)
-        .groupBy("node", "size", "assumed", "group")
-        .agg(F.count("*").alias("found"), F.min("least").alias("least"))
-        .where(similarity.links(bound, F.col("size"), F.greatest("least", needed)))
-        .select("node", "group")
+
+    def overlaps_with(unions: DataFrame) -> DataFrame:
+        return (
+            probes.join(unions, "bundle")
+            .where((F.col("top") > F.col("rank")) & fitting)
+            .groupBy("node", "size", "assumed", "group", "subgroup")
+            .agg(F.sum("weight").alias("found"), F.min("least").alias("least"))
+        )
+
+    def may_link(found: Column) -> Column:
+        bound = F.col("assumed") + found
+        return similarity.links(bound, F.col("size"), F.greatest("least", needed))
+
+    found = F.col("found")
+    groups = settle(
+        overlaps_with(matrix.where("subgroup IS NULL")).select(
+            "node", "group", found.alias("in_common"), may_link(found).alias("opens")
+        )
+    )
+    subgroups = (
+        overlaps_with(matrix.where("subgroup IS NOT NULL"))
+        .join(groups, ["node", "group"], "left")
+        .fillna({"in_common": 0, "opens": False})
+        .where(~F.col("opens") & may_link(found + F.col("in_common")))
     )
+    return groups.where("opens").select("node", "group").union(subgroups.select("node", "subgroup"))
 
 
 def _spanning(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -262,8 +331,9 @@ def _open_groups(contenders: DataFrame, similarity: Similarity) -> GroupedData:
     opened = settle(_qualifying_groups(contenders, similarity))
     asking = contenders.drop("group").join(opened, "node").withColumn("asks", F.lit(True))
     groups = for_hot_keys(opened.select("group").distinct())
-    members = contenders.join(groups, "group", "semi").withColumn("asks", F.lit(False))
-    sides = settle(asking.unionByName(members).drop("upward"))
+    homes = contenders.withColumn("group", F.explode(F.array_compact(F.array("group", "subgroup"))))
+    members = homes.join(groups, "group", "semi").withColumn("asks", F.lit(False))
+    sides = settle(asking.unionByName(members).drop("upward", "common", "rare", "subgroup"))
     asks, weight = F.col("asks"), F.greatest(F.size("tokens"), F.lit(_LEAST_WEIGHT))
     grids = sides.groupBy("group").agg(
         *(

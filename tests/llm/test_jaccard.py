@@ -3,6 +3,7 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from barloom.llm import jaccard, queries, queries_sql
 from barloom.llm.components import connected_components
@@ -81,6 +82,50 @@ def test_every_link_is_counted_once(spark, similarity):
     corpus.assert_clashing_columns_kept(found)
 
 
+def form_letters(count):
+    """Made-up letters of one template, about 0.55 alike; every 50th nearly repeats the last."""
+    chance, template = random.Random(count), corpus.words_of(corpus.prose("form", 200))
+    letters = []
+    for number in range(count):
+        is_copy = number % 50 == 49
+        words = list(letters[-1] if is_copy else template)
+        for place in chance.sample(range(8, 200, 16), chance.randint(1, 6) if is_copy else 12):
+            words[place] = f"field{chance.randrange(40)}"
+        letters.append(words)
+    return [(number, " ".join(words)) for number, words in enumerate(letters)]
+
+
+@pytest.fixture
+def without_seeds(monkeypatch):
+    def each_alone(sets, similarity):
+        return sets.selectExpr("node", "size", "node AS component", "node AS rank")
+
+    monkeypatch.setattr(jaccard, "_seed_components", each_alone)
+
+
+def test_the_matrix_alone_finds_and_counts_all_links_among_form_letters(spark, without_seeds):
+    rows, template = form_letters(500), corpus.words_of(corpus.prose("form", 200))
+    for filled in range(0, 200, 5):
+        words = rows[filled % 3][1].split()[:filled] + template[filled:]
+        rows.append((1000 + filled, " ".join(words)))
+    assert 400 < len(set(assert_exact(spark, rows, Similarity()).values())) < 500
+
+    sets = [shingles(text, 5) for _, text in rows]
+    links = Counter(end for link in all_links(sets, Similarity()) for end in link)
+    counted = jaccard.count_links(corpus.documents(spark, rows)).select("doc_id", "n_links")
+    assert dict(counted.collect()) == {row[0]: links[n] for n, row in enumerate(rows)}
+
+
+def test_form_letters_are_not_compared_with_each_other(spark, without_seeds):
+    similarity, count = Similarity(), 2000
+    sets = jaccard._token_sets(corpus.documents(spark, form_letters(count)), similarity)
+    contenders = jaccard._contenders(sets, jaccard._seed_components(sets, similarity), similarity)
+    pairs = (F.count_if("asks") * F.count_if(~F.col("asks"))).alias("pairs")
+    cells = jaccard._open_groups(contenders, similarity).agg(pairs)
+    assert contenders.count() == count
+    assert 0 < cells.agg(F.sum("pairs")).first()[0] < count
+
+
 def test_one_row_of_each_component_stays(spark):
     text = corpus.prose(1, 200)
     rows = [(5, text), (3, corpus.edited(text, 1, 1)), (3, corpus.edited(text, 2, 1)), (None, text)]
