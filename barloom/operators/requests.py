@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.time import Timeframe
+from barloom.functions.time import Timeframe, instant
 from barloom.operators.bars import bar_values
 from barloom.operators.dedupe import SERIES_KEY
 from barloom.session import broadcast_if_small
@@ -48,6 +48,20 @@ def bar_parts(rows: DataFrame, timeframe: Timeframe) -> DataFrame:
     )
 
 
+def merge_parts(parts: DataFrame, before: Column) -> DataFrame:
+    """Make one part, which was there all along, of all that a bar had received ``before`` a time.
+
+    No request from that time on can tell the difference.
+    """
+    is_recent = F.col("arrival.received_at") >= before
+    arrival = F.when(is_recent, F.col("arrival")).otherwise(moment(instant(None)))
+    return parts.groupBy(*SERIES_KEY, arrival.alias("arrival")).agg(
+        *bar_values(parts.columns, first="first_ts", last="last_ts"),
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+    )
+
+
 def build_on_request(parts: DataFrame, requests: DataFrame) -> DataFrame:
     """The bars that the ``requests`` build, each with the moment at which it was ``built``.
 

@@ -13,7 +13,7 @@ from barloom.features import Feature, add_features, lookback_of
 from barloom.features.first_bar import IS_FIRST, FirstBar
 from barloom.functions.time import DAY, MINUTE, Timeframe, elapsed_millis, instant, shift
 from barloom.operators.bars import closed_bars, resample
-from barloom.operators.dedupe import union_all
+from barloom.operators.dedupe import SERIES_KEY, union_all
 from barloom.operators.explore import select_series
 from barloom.operators.spans import Spans
 from barloom.session import broadcast_if_small, counted, is_few, materialise
@@ -57,6 +57,16 @@ class Strategy:
         """The table that holds this strategy's bars."""
         return catalog.gold(self.name, self.timeframe)
 
+    @property
+    def tail_length(self) -> int:
+        """How many of a symbol's last bars continuing it takes; one shows that it has begun."""
+        return max(lookback_of(self.features), 1)
+
+    def as_tail(self, tails: Sequence[DataFrame]) -> DataFrame:
+        """Built bars from several places, with just the columns that continuing them takes."""
+        used = {name for one in self.features for name in (*one.inputs, *one.outputs)}
+        return union_all([tail.drop(*set(tail.columns) - {*SERIES_KEY, *used}) for tail in tails])
+
     def select(self, rows: DataFrame) -> DataFrame:
         """The rows of the symbols that this strategy covers."""
         return select_series(rows, self.symbols)
@@ -121,15 +131,20 @@ def rebuild_to_last_minute(lake: Lake, strategy: Strategy) -> None:
     table.upsert(strategy.enrich(stamped.drop("_end", "_built_at")), ignoring=["ingested_at"])
 
 
-def stored_tail(lake: Lake, strategy: Strategy, ends: DataFrame) -> DataFrame | None:
-    """For each ``symbol``, the last gold bars before its ``end`` that continuing it takes."""
-    table = lake.table(strategy.gold)
+def stored_tail(
+    lake: Lake, strategy: Strategy, ends: DataFrame, *, or_later: bool = False
+) -> DataFrame | None:
+    """For each ``symbol``, the last gold bars before its ``end`` that continuing it takes.
+
+    With ``or_later`` they are its last bars of all, and the end only says where to expect them.
+    """
+    table, n = lake.table(strategy.gold), strategy.tail_length
     if not table.exists():
         return None
-    n = max(lookback_of(strategy.features), 1)
     # Room for a long weekend and for thin trading; other symbols are looked up further back.
     usual_reach = 2 * n * strategy.timeframe.length + 4 * DAY
-    spans = Spans(ends.withColumn("start", shift("end", -usual_reach)))
+    end = instant(None) if or_later else F.col("end")
+    spans = Spans(ends.withColumns({"start": shift("end", -usual_reach), "end": end}))
     return table.latest(n, spans, is_first=IS_FIRST)
 
 

@@ -46,11 +46,21 @@ def store(
     ``rows`` are read several times and should be cheap to compute; pass their ``period`` if it has
     been measured. Returns those new to bronze.
     """
+    return _store_in_layers(lake, rows, bronze, silver, period)[0]
+
+
+def _store_in_layers(
+    lake: Lake,
+    rows: DataFrame,
+    bronze: TableSpec,
+    silver: TableSpec | None,
+    period: Span | None = None,
+) -> list[DataFrame]:
     writes = [lambda: lake.table(bronze).insert_new(rows, period=period)]
     if silver:
         cleaned = _as_silver(rows, silver)
         writes.append(lambda: lake.table(silver).insert_new(cleaned, period=period))
-    return in_parallel(lake.spark, *writes)[0]
+    return in_parallel(lake.spark, *writes)
 
 
 def store_new(lake: Lake, rows: DataFrame, bronze: TableSpec, silver: TableSpec) -> None:
@@ -98,8 +108,15 @@ def load_payloads(
     lake: Lake, decoded: DataFrame, bronze: TableSpec, silver: TableSpec | None = None
 ) -> DataFrame:
     """Store the first record of each key from a decoder, and report the unreadable payloads."""
+    return load_in_layers(lake, decoded, bronze, silver)[0]
+
+
+def load_in_layers(
+    lake: Lake, decoded: DataFrame, bronze: TableSpec, silver: TableSpec | None
+) -> list[DataFrame]:
+    """``load_payloads`` that returns the rows new to bronze, and then those new to silver."""
     kept, found = gathered(first_records_and_failures(decoded, bronze.keys), failures=N_UNREADABLE)
-    writes = [lambda: store(lake, usable(kept, bronze.keys), bronze, silver)]
+    writes = [lambda: _store_in_layers(lake, usable(kept, bronze.keys), bronze, silver)]
     if found["failures"]:
         writes.append(lambda: report_unreadable(lake, bronze.name, kept))
     return in_parallel(lake.spark, *writes)[0]

@@ -1,11 +1,10 @@
-"""The last steps of every live strategy: features, the feed and the gold table."""
+"""Telling a live strategy's consumers of its new bars."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from barloom.plans.gold import Strategy, continue_bars
-from barloom.session import counted
+from barloom.plans.gold import Strategy
 from barloom.storage import Lake
 from barloom.streaming.feed import JsonFeed
 from barloom.streaming.runner import current_stream_id
@@ -24,17 +23,3 @@ def publish_news(lake: Lake, strategy: Strategy, enriched: DataFrame, batch_id:
     if strategy.published:
         news = enriched.where(IS_NEWS)
         feed_of(lake, strategy).publish(news, batch_id, current_stream_id(lake.spark))
-
-
-def emit_bars(lake: Lake, strategy: Strategy, bars: DataFrame, batch_id: int) -> None:
-    """Enrich stamped bars, publish those that are news, and store them all.
-
-    The feed comes first, because a micro-batch that runs again may skip the bars that gold has.
-    A start-up leaves the stored bars alone that it only confirms.
-    """
-    if (enriched := continue_bars(lake, strategy, bars)) is None:
-        return
-    if strategy.published:
-        enriched, _ = counted(enriched)
-    publish_news(lake, strategy, enriched, batch_id)
-    lake.table(strategy.gold).upsert(enriched.drop(IS_NEWS), ignoring=["ingested_at"])

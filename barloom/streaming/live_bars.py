@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.features import lookback_of
 from barloom.functions.time import MINUTE, instant, shift
 from barloom.operators.arrivals import bar_closings
 from barloom.operators.bars import resample
@@ -157,16 +156,11 @@ class BarStep:
                 tails.append(counted(seeds)[0])
         return tails
 
-    def _as_tail(self, tails: list[DataFrame]) -> DataFrame:
-        """Closed bars from several places, with just the columns that continuing them takes."""
-        used = {name for one in self._strategy.features for name in (*one.inputs, *one.outputs)}
-        return union_all([tail.drop(*set(tail.columns) - {*SERIES_KEY, *used}) for tail in tails])
-
     def _close(self, bars: DataFrame, tails: list[DataFrame]) -> DataFrame:
         """Enrich, publish and store the closed bars, and return them."""
         strategy, stored = self._strategy, None
         if tails:
-            stored = self._of_symbols(self._as_tail(tails), self._progress)
+            stored = self._of_symbols(strategy.as_tail(tails), self._progress)
         closed = part_of(bars, bars.where(f"NOT {_IS_OPEN}").drop(_IS_OPEN))
         enriched, _ = counted(strategy.enrich(closed, stored))
         publish_news(self._lake, strategy, enriched, self._batch_id)
@@ -181,8 +175,8 @@ class BarStep:
         rows = bars.where(_IS_OPEN).select(*_BAR, _IS_OPEN)
         if tails:
             # One closed bar is kept in any case, to show that a symbol without an open one is warm.
-            n = max(lookback_of(self._strategy.features), 1)
-            closed = latest_per_key(self._as_tail(tails), ["symbol"], n)
+            n = self._strategy.tail_length
+            closed = latest_per_key(self._strategy.as_tail(tails), ["symbol"], n)
             rows = union_all([rows, closed.withColumn(_IS_OPEN, F.lit(False))])
         if self._has_cold and self._filled:
             rows = rows.join(self._stored_ahead(), "symbol", "left_anti")

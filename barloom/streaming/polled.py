@@ -9,16 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.time import MINUTE, floor_time, shift
-from barloom.operators.dedupe import SERIES_KEY
-from barloom.operators.requests import bar_parts, build_on_request, last_bar_requests, moment
-from barloom.operators.spans import Spans
-from barloom.plans.gold import Strategy, stamp_bars
-from barloom.plans.ingest import load_payloads
+from barloom.plans.gold import Strategy
+from barloom.plans.ingest import load_in_layers
 from barloom.session import counted, in_parallel
 from barloom.storage import Lake, catalog
 from barloom.streaming.deploy import deploy, job_name
-from barloom.streaming.emit import IS_NEWS, emit_bars
 from barloom.streaming.marks import split_marks, with_marks
+from barloom.streaming.polled_bars import PollStep, poll_state
 from barloom.streaming.runner import LiveJob
 
 
@@ -42,6 +39,7 @@ def polled_strategies(
     """
     name = job_name(strategies, catalog.SILVER_SPLICED)
     ended = shift("ts", MINUTE) <= F.col("ingested_at")
+    states = [(strategy, poll_state(lake, strategy)) for strategy in strategies]
 
     def start_up() -> None:
         if sync:
@@ -51,16 +49,13 @@ def polled_strategies(
     def process(batch: DataFrame, batch_id: int) -> None:
         decoded, marks, _ = split_marks(batch)
         kept = decoded.where(ended | ~F.col("readable"))
-        (pages, _), _ = in_parallel(
+        steps = [PollStep(lake, strategy, state, batch_id) for strategy, state in states]
+        (pages, _), (_, inserted) = in_parallel(
             lake.spark,
             lambda: counted(_pages(decoded.where(ended), marks)),
-            lambda: load_payloads(lake, kept, catalog.BRONZE_BROKER, catalog.SILVER_SPLICED),
+            lambda: load_in_layers(lake, kept, catalog.BRONZE_BROKER, catalog.SILVER_SPLICED),
         )
-
-        def extend(strategy: Strategy) -> None:
-            emit_bars(lake, strategy, _due_bars(lake, strategy, strategy.select(pages)), batch_id)
-
-        in_parallel(lake.spark, *(partial(extend, strategy) for strategy in strategies))
+        in_parallel(lake.spark, *(partial(step.finish, pages, inserted) for step in steps))
 
     marked = with_marks(quotes, F.when(ended, F.col("ingested_at")))
     return LiveJob(lake, name, marked, process, start_up)
@@ -71,34 +66,3 @@ def _pages(entries: DataFrame, marks: DataFrame) -> DataFrame:
     page = ["symbol", "ingested_at", "payload_id"]
     started_up = shift(floor_time("earliest", MINUTE), MINUTE).alias("started_up")
     return entries.select(*page).distinct().join(marks, "symbol").select(*page, started_up)
-
-
-def _due_bars(lake: Lake, strategy: Strategy, pages: DataFrame) -> DataFrame:
-    """The stamped bars that these pages build from silver, which already holds their minutes."""
-    timeframe, started_up = strategy.timeframe, F.col("started_up")
-    is_later = F.col("ingested_at") >= started_up
-    spans = Spans(
-        pages.groupBy("symbol", "started_up").agg(
-            F.when(F.bool_and(is_later), timeframe.last_ended(F.min("ingested_at"))).alias("start"),
-            timeframe.start(F.max("ingested_at")).alias("end"),
-            F.max(F.when(~is_later, F.col("ingested_at"))).alias("last_start_up_page"),
-        )
-    )
-    parts, _ = counted(bar_parts(lake.table(strategy.source).between(spans), timeframe))
-
-    by_start_up = (
-        spans.attach(parts)
-        .where(F.col("_start").isNull() & (timeframe.end("ts") < started_up))
-        .select(*SERIES_KEY, moment(started_up).alias("request"))
-    )
-    by_page = last_bar_requests(pages.where(is_later), timeframe)
-    if (gold := lake.table(strategy.gold)).exists():
-        running = Spans(spans.rows.where("start IS NOT NULL"))
-        by_page = by_page.join(gold.between(running), list(SERIES_KEY), "left_anti")
-
-    bars = build_on_request(parts, by_start_up.unionByName(by_page))
-    live = F.col("built.payload_id").isNotNull()
-    built_at = F.when(live, F.col("built.received_at")).otherwise(F.col("last_start_up_page"))
-    timed = spans.attach(bars).select(*bars.columns, built_at.alias("ingested_at"))
-    stamped = stamp_bars(timed, timeframe, F.col("ingested_at"), live)
-    return stamped.withColumn(IS_NEWS, live).drop("built")
