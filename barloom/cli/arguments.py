@@ -50,9 +50,10 @@ def _add_batch_commands(add: AddCommand) -> None:
     add(Commands.refresh).add_argument("--rebuild", action="store_true", help="all gold, in full")
     add(Commands.rasters).add_argument("folder", help="it holds land_cover/<year>/<tile>.asc")
 
-    backfill = add(Commands.backfill)
+    backfill, topup = add(Commands.backfill), add(Commands.topup)
     backfill.add_argument("source", choices=BACKFILLS)
-    for command in (backfill, add(Commands.topup)):
+    topup.add_argument("source", nargs="?", choices=("quotes", "exchange"), default="quotes")
+    for command in (backfill, topup):
         command.add_argument("--start", type=utc, default="2000-01-01", help="where history begins")
 
     extent = _with_strategies(add(Commands.gold), STRATEGIES).add_mutually_exclusive_group()

@@ -18,7 +18,8 @@ from barloom.plans import feeds, models, prices, strategies
 from barloom.plans.crops import load_land_cover, refresh_crops
 from barloom.plans.gold import Strategy, build_closed_bar, rebuild_gold
 from barloom.plans.health import landing_health
-from barloom.plans.refresh import refresh_lake, top_up_vendors
+from barloom.plans.refresh import refresh_lake
+from barloom.plans.topup import top_up_exchange, top_up_vendors
 from barloom.plans.updates import update_gold
 from barloom.sources.landing import Landing, read_downloads
 from barloom.storage import Lake, Table, catalog
@@ -82,8 +83,12 @@ class Commands:
         return refresh_lake(self.landing, self.lake, wanted.clock, rebuild=wanted.rebuild)
 
     def topup(self) -> None:
-        """Carry new broker pages and datafeed files through the splice to the fx gold table."""
-        top_up_vendors(self.landing, self.lake, self.options.clock, start=self.options.start)
+        """Carry new quote payloads through to the fx gold, or the exchange's to momentum."""
+        setup, start = (self.landing, self.lake, self.options.clock), self.options.start
+        if self.options.source == "exchange":
+            top_up_exchange(*setup, start=start, built=[strategies.momentum()])
+        else:
+            top_up_vendors(*setup, start=start)
 
     def rasters(self) -> None:
         """Store the land cover of every area's pixels from a folder of raster tiles."""

@@ -22,7 +22,7 @@ from barloom.plans.ingest import (
     store,
     store_silver,
 )
-from barloom.session import broadcast_if_small, in_parallel, materialise
+from barloom.session import broadcast_if_small, counted, in_parallel, materialise
 from barloom.sources import broker, datafeed, exchange
 from barloom.sources.payloads import first_records_and_failures, usable
 from barloom.storage import Lake, Table, catalog
@@ -99,6 +99,12 @@ def backfill_exchange(
     )
 
 
+def load_exchange_records(lake: Lake, decoded: DataFrame, *, start: datetime) -> None:
+    """Store the candles from ``start`` on of archives or pages that are decoded already."""
+    wanted = _keep_times(decoded, F.col("ts") >= instant(start))
+    load_payloads(lake, wanted, catalog.BRONZE_EXCHANGE, catalog.SILVER_EXCHANGE)
+
+
 def backfill_broker(
     lake: Lake, pages: DataFrame, instruments: DataFrame, *, clock: datetime
 ) -> DataFrame:
@@ -140,6 +146,34 @@ def backfill_datafeed(
     return inserted
 
 
+def resume_datafeed(
+    lake: Lake, files: DataFrame, instruments: DataFrame, *, start: datetime, clock: datetime
+) -> None:
+    """``backfill_datafeed`` for newly landed files, which will not be offered again.
+
+    A day's two sides may land apart, or before the day is over. Files of days that reach beyond
+    their symbol's last stored minute are therefore kept, compressed, and join later runs for as
+    long as that holds. The result is that of a backfill over all files that were ever offered.
+    """
+    bronze, pending = lake.table(catalog.BRONZE_DATAFEED), lake.table(catalog.PENDING_DAY_FILES)
+
+    def unfinished_days(symbols: DataFrame) -> Spans:
+        bounds = Timeframe.D1.start("resume_from").alias("start"), instant(None).alias("end")
+        return Spans(_stored_marks(bronze, symbols, clock).select("symbol", *bounds))
+
+    offered = files
+    if pending.exists():
+        waiting = pending.between(unfinished_days(pending.read()))
+        offered = files.unionByName(waiting.select(*files.columns))
+    backfill_datafeed(lake, offered, instruments, start=start, clock=clock)
+
+    listed = datafeed.as_landed(datafeed.day_files(files, instruments))
+    left = unfinished_days(listed).clip(listed)
+    left, n_left = counted(left.dropDuplicates(list(pending.spec.keys)))
+    if n_left:
+        pending.insert_new(left)
+
+
 def sync_broker(
     lake: Lake,
     pages: DataFrame,

@@ -13,14 +13,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.time import MINUTE, Timeframe, shift, utc
+from barloom.functions.time import Timeframe
 from barloom.operators.dedupe import union_all
 from barloom.plans import feeds, prices, strategies
 from barloom.plans.ingest import load_payloads
 from barloom.plans.intake import END_OF_TIME, Intake
 from barloom.plans.updates import update_gold
 from barloom.session import in_parallel
-from barloom.sources import broker, crops, macro
+from barloom.sources import crops, macro
 from barloom.sources.landing import Landing
 from barloom.storage import Lake, TableSpec, catalog
 from barloom.storage.footers import table_statistics
@@ -107,40 +107,3 @@ def refresh_lake(
 
     tables = refresh_silver(landing, lake, clock) | refresh_gold(lake, clock, rebuild=rebuild)
     return union_all([report(job, spec) for job, spec in tables.items()])
-
-
-def top_up_vendors(landing: Landing, lake: Lake, clock: datetime, *, start: datetime) -> DataFrame:
-    """Carry newly landed broker pages and datafeed files through the splice to the hourly fx gold.
-
-    Each vendor and symbol resumes after its last bronze minute; one that is new to the datafeed
-    begins at ``start``. Returns the minutes that this run added to the spliced silver table.
-
-    A page is decoded by one top-up only, and with nothing new no row is read. After listing a code
-    whose payloads have landed already, run the backfills of ``prices``, which look at them all.
-    """
-    files, codes = landing.read("price_files"), landing.read("instruments")
-
-    def pages() -> None:
-        Intake(landing, lake, "topup/price_pages", "price_pages").load_records(
-            partial(broker.decode_pages, instruments=codes),
-            partial(prices.resume_broker, lake, clock=clock),
-            due_at=shift("ts", MINUTE),
-            clock=Timeframe.M1.floor(clock),
-        )
-
-    def day_files() -> None:
-        notes, period = lake.notes("topup/days"), [str(utc(start)), str(utc(clock).date())]
-
-        def backfill(*_: DataFrame) -> None:
-            prices.backfill_datafeed(lake, files, codes, start=start, clock=clock)
-            notes.record(period)
-
-        # A day's bid and ask files may land apart, so new files only say that there is work.
-        Intake(landing, lake, "topup/price_files", "price_files").load_files(backfill)
-        if notes.latest() != period:
-            backfill()
-
-    in_parallel(lake.spark, pages, day_files)
-    added = prices.splice_vendors(lake, clock)
-    update_gold(lake, strategies.fx(), clock)
-    return added

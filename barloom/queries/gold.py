@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.features import Sma
-from barloom.functions.time import HOUR, instant, utc
+from barloom.functions.time import DAY, HOUR, instant, utc
 from barloom.operators.schema import conform
 from barloom.plans import strategies
 from barloom.plans.gold import Strategy, build_closed_bar, rebuild_gold
 from barloom.plans.prices import load_quote_bars, splice_vendors
-from barloom.plans.refresh import refresh_lake, top_up_vendors
+from barloom.plans.refresh import refresh_lake
+from barloom.plans.topup import top_up_exchange, top_up_vendors
 from barloom.plans.updates import update_gold
 from barloom.queries.inputs import CLOCK, exchange_minutes, lake_with, new_lake
 from barloom.session import materialise
@@ -141,3 +142,14 @@ def top_up_vendor_history(spark: SparkSession, data_dir: str) -> DataFrame:
     by_hour = added.groupBy("symbol", strategy.timeframe.start("ts").alias("ts")).count()
     bars = stored_bars(lake, strategy, PRICES, AVERAGES).join(by_hour, ["symbol", "ts"], "left")
     return bars.withColumn("n_new_minutes", F.coalesce("count", F.lit(0))).drop("count")
+
+
+def top_up_exchange_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The momentum gold table after two daily top-ups from the exchange's archives and pages.
+
+    The second one opens no payload again, and builds only the bars of the day between them.
+    """
+    landing, lake, strategy = Landing(spark, data_dir), new_lake(spark), strategies.momentum()
+    for clock in (CLOCK - DAY, CLOCK):
+        top_up_exchange(landing, lake, clock, start=utc("2026-02-01"), built=[strategy])
+    return stored_bars(lake, strategy, END, PRICES, VOLUME, AVERAGES)

@@ -53,6 +53,14 @@ def day_files(files: DataFrame, instruments: DataFrame) -> DataFrame:
     return with_symbols(named, instruments.where((scale > 0) & ~F.isnan(scale)), VENDOR)
 
 
+def as_landed(files: DataFrame) -> DataFrame:
+    """Rows of ``day_files`` as they had landed, with their ``symbol`` and their day as ``ts``."""
+    return files.selectExpr(
+        *("symbol", "day AS ts", "payload_id AS file_id", "subject AS file_path"),
+        *("ingested_at AS received_at", "body AS content"),
+    )
+
+
 def _read_records(content: bytes) -> dict[str, np.ndarray]:
     stream = lzma.LZMADecompressor()
     packed = stream.decompress(content)

@@ -156,6 +156,13 @@ VENDOR_OFFSETS = TableSpec(
 VENDOR_DIFFERENCES = TableSpec(
     WORK, "vendor_differences", f"{_SERIES}, diff double, n long", keys=("symbol", "ts", "diff")
 )
+# The datafeed's files that were landed before their day, ``ts``, could be stored to its end.
+PENDING_DAY_FILES = TableSpec(
+    WORK,
+    "pending_day_files",
+    f"{_SERIES}, file_id long, file_path string, received_at timestamp, content binary",
+    keys=("symbol", "ts", "file_id", "file_path"),
+)
 # Per symbol, the first and the latest candle that the revising live job has accepted.
 PUSHED_REACH = TableSpec(WORK, "pushed_reach", f"{_SERIES}, last_ts timestamp", layout=BY_YEAR)
 

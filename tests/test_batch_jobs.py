@@ -11,7 +11,8 @@ from barloom.operators.schema import SchemaConflictError
 from barloom.plans import feeds, prices, strategies
 from barloom.plans.gold import Strategy, build_closed_bar, gold_bars, rebuild_gold
 from barloom.plans.ingest import ingest_source, store_silver
-from barloom.plans.refresh import refresh_lake, top_up_vendors
+from barloom.plans.refresh import refresh_lake
+from barloom.plans.topup import top_up_vendors
 from barloom.plans.updates import update_gold
 from barloom.queries.gold_sql import REFRESH_WHOLE_LAKE
 from barloom.queries.inputs import CLOCK

@@ -12,6 +12,7 @@ from barloom.operators.splice import price_offsets
 from barloom.plans import feeds, prices, refresh, strategies
 from barloom.plans.gold import gold_bars
 from barloom.plans.ingest import store_silver
+from barloom.plans.topup import top_up_vendors
 from barloom.plans.updates import update_gold
 from barloom.session import in_parallel
 from barloom.sources.landing import Landing
@@ -208,7 +209,7 @@ def test_a_top_up_reads_as_much_after_ten_times_the_history(spark, tmp_path):
             body = json.dumps({"prices": [broker_entry(at(hours=hour), 50.0)]})
             with unreadable_files(folder / "price_pages.parquet"), cost_of(spark) as cost:
                 land(folder, "price_pages", [(hour, "broker", "Q", at(5, hours=hour), body)])
-                refresh.top_up_vendors(Landing(spark, folder), lake, at(hours=hour + 1), start=at())
+                top_up_vendors(Landing(spark, folder), lake, at(hours=hour + 1), start=at())
         assert_equals_a_rebuild(lake, strategies.fx(), at(hours=212))
         assert_rows(written_at(lake, strategies.fx(), at(hours=212)).agg(F.count("*")), [(10,)])
         return cost.records_read
@@ -256,7 +257,7 @@ def test_a_waiting_minute_is_taken_in_although_no_page_has_landed(spark, lake, t
     body = json.dumps({"prices": [broker_entry(at(minute), 50.0) for minute in range(3)]})
     land(tmp_path, "price_pages", [(1, "broker", "Q", at(3), body)])
     for clock, minutes in ((2.5, [0, 1]), (3, [2]), (4, [])):
-        added = refresh.top_up_vendors(Landing(spark, tmp_path), lake, at(clock), start=at())
+        added = top_up_vendors(Landing(spark, tmp_path), lake, at(clock), start=at())
         assert_rows(added.select("ts"), [(at(minute),) for minute in minutes])
 
 
@@ -266,7 +267,7 @@ def test_day_files_are_taken_when_both_sides_have_landed_and_the_day_is_over(spa
         if paths:
             content = day_file([(0, 1, 1, 1, 1, 0.0)])
             land(tmp_path, "price_files", [(hash(path), path, at(), content) for path in paths])
-        return tuples(refresh.top_up_vendors(Landing(spark, tmp_path), lake, clock, start=at()))
+        return tuples(top_up_vendors(Landing(spark, tmp_path), lake, clock, start=at()))
 
     land(tmp_path, "instruments", [("Q", "datafeed", "Q", 1.0)])
     land(tmp_path, "price_pages", [])
