@@ -35,7 +35,7 @@ from barloom.llm.components import connected_components
 from barloom.llm.execution import Carried, for_hot_keys, settle
 from barloom.llm.recurrence import ROUTED, recurring, routed
 from barloom.llm.shingles import TokenSets, min_hash_bands, overlaps, shingle_sets
-from barloom.session import broadcast_if_small
+from barloom.session import broadcast_if_small, task_slots
 
 Sizes = TypeVar("Sizes", np.ndarray, Column)
 
@@ -45,6 +45,8 @@ _PREFIX_MARGIN, _PROBE_MARGIN = 8, 32
 _BAND_ROWS = 2
 # A token is rare in a set if its median token has at least this many times the holders.
 _RARITY = 8
+# A token with more holders stays in its group's union, which bounds the look-ups of any one key.
+_MOST_RARE_HOLDERS = 1_024
 # A set counts as at least this many tokens when blocks are filled, which bounds their rows too.
 _LEAST_WEIGHT = 256
 _RANK_SHIFT = 56
@@ -198,7 +200,8 @@ def _rare_bundles(by_holders: Column) -> Column:
             lookups = F.aggregate(bundles["holders"], F.lit(0).cast("long"), lambda a, b: a + b)
             return F.when(lookups <= median, bundles["bundle"]).otherwise(F.array())
 
-        rare = F.filter(by_holders, lambda entry: entry["holders"] * _RARITY <= median)
+        most = F.least(median / _RARITY, F.lit(_MOST_RARE_HOLDERS))
+        rare = F.filter(by_holders, lambda entry: entry["holders"] <= most)
         bundled = F.transform(rare, lambda entry: entry.dropFields("token", "top"))
         return bind(F.array_distinct(bundled), if_cheaper)
 
@@ -284,7 +287,7 @@ def _qualifying_groups(contenders: DataFrame, similarity: Similarity) -> DataFra
     matrix = settle(token_group_matrix(contenders))
     fitting = (F.col("most") >= needed) & (similarity.needed(F.col("least")) <= F.col("size"))
 
-    def overlaps_with(unions: DataFrame) -> DataFrame:
+    def overlaps_of(probes: DataFrame, unions: DataFrame) -> DataFrame:
         return (
             probes.join(unions, "bundle")
             .where((F.col("top") > F.col("rank")) & fitting)
@@ -298,12 +301,15 @@ def _qualifying_groups(contenders: DataFrame, similarity: Similarity) -> DataFra
 
     found = F.col("found")
     groups = settle(
-        overlaps_with(matrix.where("subgroup IS NULL")).select(
+        overlaps_of(probes, matrix.where("subgroup IS NULL")).select(
             "node", "group", found.alias("in_common"), may_link(found).alias("opens")
         )
     )
+    # This join gives far more rows than it reads, so Spark would leave it too few tasks.
+    tasks, fields = task_slots(probes.sparkSession), matrix.where("subgroup IS NOT NULL")
+    spread = (side.repartition(tasks, "bundle").hint("merge") for side in (probes, fields))
     subgroups = (
-        overlaps_with(matrix.where("subgroup IS NOT NULL"))
+        overlaps_of(*spread)
         .join(groups, ["node", "group"], "left")
         .fillna({"in_common": 0, "opens": False})
         .where(~F.col("opens") & may_link(found + F.col("in_common")))
