@@ -79,7 +79,7 @@ def _add_live_commands(add: AddCommand) -> None:
 
 
 def _add_exploring_commands(add: AddCommand) -> None:
-    add(Commands.tables).add_argument("--with-symbols", action="store_true", help="scan for them")
+    add(Commands.tables).add_argument("--with-symbols", action="store_true", help="list them too")
     add(Commands.health)
     extent, points = _with_table(add(Commands.extent)), _with_table(add(Commands.points))
     for command in (extent, points):

@@ -1,9 +1,11 @@
-"""The size and time range of a table from its Parquet footers, which executors read."""
+"""The size, time range and symbols of a table from its Parquet metadata, which executors read."""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import islice
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -11,13 +13,21 @@ import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from barloom.functions.values import column
+from barloom.operators.schema import conform, no_rows
 from barloom.session import task_slots
+from barloom.storage.layout import TEXT_FROM_FOLDER, with_levels
 from barloom.storage.table import Table
 
 _STAMP = "ingested_at"
 _FACTS = ("n_rows", "first", "last", "updated")
+_SYMBOL = "symbol"
+# A column chunk with no encodings but these takes all its values from its dictionary page.
+_DICTIONARY_ENCODINGS = {"PLAIN_DICTIONARY", "RLE_DICTIONARY", "RLE", "BIT_PACKED"}
+# Reads are buffered, so that asking for a chunk's first page does not fetch all of them.
+_BUFFER_BYTES = 64 << 10
 
 
 def _open_folder(uri: str) -> tuple[FileSystem, str]:
@@ -32,9 +42,13 @@ def _can_open(uri: str) -> bool:
     return True
 
 
+def _place_of(footer: pq.FileMetaData, name: str) -> int:
+    return [footer.schema.column(at).path for at in range(footer.num_columns)].index(name)
+
+
 def _stated_bounds(footer: pq.FileMetaData, name: str) -> list[int] | None:
     """The least and greatest raw value in each row group, or None if one does not state them."""
-    place = [footer.schema.column(at).path for at in range(footer.num_columns)].index(name)
+    place = _place_of(footer, name)
     if footer.schema.column(place).physical_type == "INT96":
         return None
     bounds = []
@@ -58,25 +72,65 @@ def _time_range(file: pq.ParquetFile, name: str) -> tuple[int | None, int | None
     return found["min"], found["max"]
 
 
-def _from_footers(table: Table) -> DataFrame:
-    uri, time = table.uri, table.spec.time
+def _group_symbols(file: pq.ParquetFile, group: int) -> pa.Array:
+    """A row group's symbols: from its statistics, its dictionary page, or else its values."""
+    chunk = file.metadata.row_group(group).column(_place_of(file.metadata, _SYMBOL))
+    stated = chunk.statistics
+    if stated is not None and stated.has_min_max and stated.min_raw == stated.max_raw:
+        return pa.array([stated.min], pa.string())
+    read = partial(file.iter_batches, row_groups=[group], columns=[_SYMBOL], use_threads=False)
+    if set(chunk.encodings) <= _DICTIONARY_ENCODINGS:
+        found = [first[_SYMBOL].dictionary for first in islice(read(batch_size=1), 1)]
+    else:
+        found = [batch[_SYMBOL].unique().dictionary_decode() for batch in read()]
+    return pa.chunked_array(found, pa.string()).unique()
 
-    def read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = _open_folder(uri)
 
-        def facts(name: str) -> tuple[int | None, ...]:
-            with system.open_input_file(f"{root}/{name}") as source:
-                file = pq.ParquetFile(source, coerce_int96_timestamp_unit="us")
-                _, updated = _time_range(file, _STAMP)
-                return file.metadata.num_rows, *_time_range(file, time), updated
+def _file_symbols(file: pq.ParquetFile) -> Iterator[pa.RecordBatch]:
+    if _SYMBOL in file.schema_arrow.names:
+        for group in range(file.num_row_groups):
+            yield pa.record_batch({_SYMBOL: _group_symbols(file, group)})
 
-        for batch in batches:
-            columns = zip(*map(facts, batch["file"].to_pylist()), strict=True)
-            yield pa.record_batch([pa.array(values, pa.int64()) for values in columns], _FACTS)
+
+def _has_footers(table: Table) -> bool:
+    return table.exists() and table.is_settled() and _can_open(table.uri)
+
+
+def _of_each_file(
+    table: Table, describe: Callable[[pq.ParquetFile], Iterator[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """The rows that ``describe`` gives for the table's files, which the executors share out."""
+    uri = table.uri
+
+    def describe_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = _open_folder(uri)
+        for name in (name for batch in batches for name in batch["file"].to_pylist()):
+            with system.open_input_file(f"{root}/{name}") as source:
+                footer = pq.read_metadata(source)
+                file = pq.ParquetFile(
+                    source,
+                    metadata=footer,
+                    read_dictionary=[one for one in footer.schema.names if one == _SYMBOL],
+                    buffer_size=_BUFFER_BYTES,
+                    pre_buffer=False,
+                    coerce_int96_timestamp_unit="us",
+                )
+                yield from describe(file)
 
     # Spark sizes tasks by the bytes of the files, of which hardly any are read here.
     names = table.files().select("file").coalesce(task_slots(table.spark))
-    return names.mapInArrow(read_footers, ", ".join(f"{name} long" for name in _FACTS))
+    return names.mapInArrow(describe_all, schema)
+
+
+def _from_footers(table: Table) -> DataFrame:
+    time = table.spec.time
+
+    def facts(file: pq.ParquetFile) -> Iterator[pa.RecordBatch]:
+        _, updated = _time_range(file, _STAMP)
+        values = file.metadata.num_rows, *_time_range(file, time), updated
+        yield pa.record_batch([pa.array([value], pa.int64()) for value in values], _FACTS)
+
+    return _of_each_file(table, facts, ", ".join(f"{name} long" for name in _FACTS))
 
 
 def _from_rows(table: Table) -> DataFrame:
@@ -93,10 +147,30 @@ def table_statistics(table: Table) -> DataFrame:
     No row of the table is read, unless pyarrow cannot reach its file system, or a stopped rewrite
     has left files that readers do not see. The answer is the same either way.
     """
-    has_footers = table.exists() and table.is_settled() and _can_open(table.uri)
-    return (_from_footers(table) if has_footers else _from_rows(table)).agg(
+    return (_from_footers(table) if _has_footers(table) else _from_rows(table)).agg(
         F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows"),
         F.timestamp_micros(F.min("first")).alias("first_ts"),
         F.timestamp_micros(F.max("last")).alias("last_ts"),
         F.timestamp_micros(F.max("updated")).alias("last_update"),
     )
+
+
+def table_symbols(table: Table) -> DataFrame:
+    """Each ``symbol`` that a table holds, once; none if it has no such column.
+
+    They are the names of its folders, if it is laid out by symbol. Otherwise a row group of one
+    symbol names it in the footer, and any other in the dictionary page at the start of its column.
+    The values of that column are read only where the dictionary overflowed, or where
+    ``table_statistics`` would read rows too.
+    """
+    declared = f"{_SYMBOL} string"
+    if _SYMBOL not in table.schema.names:
+        return no_rows(table.spark, declared)
+    if _SYMBOL in table.spec.layout and table.is_settled():
+        named = with_levels(table.files(), [_SYMBOL])
+        symbols = named.selectExpr(f"{TEXT_FROM_FOLDER.format(_SYMBOL)} AS {_SYMBOL}")
+    elif _has_footers(table) and table.schema[_SYMBOL].dataType == StringType():
+        symbols = _of_each_file(table, _file_symbols, declared)
+    else:
+        symbols = conform(table.read(), declared)
+    return symbols.dropna().distinct()

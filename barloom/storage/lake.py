@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.operators.dedupe import SERIES_KEY, union_all
-from barloom.operators.schema import conform
 from barloom.session import prepare
 from barloom.storage import catalog
 from barloom.storage.changes import Changes
 from barloom.storage.folders import Folder
-from barloom.storage.footers import table_statistics
+from barloom.storage.footers import table_statistics, table_symbols
 from barloom.storage.layout import BY_SYMBOL_AND_MONTH, Layout, TableSpec, bucket_level, layout_of
 from barloom.storage.notes import Notes
 from barloom.storage.table import Table
@@ -93,12 +92,11 @@ class Lake:
     def summary(self, specs: Sequence[TableSpec] = ()) -> DataFrame:
         """The row counts and last updates of ``inventory``, with each table's sorted ``symbols``.
 
-        Footers do not list those, so that one column is scanned.
+        Those come from metadata too; see ``table_symbols``.
         """
 
         def symbols_of(table: Table) -> DataFrame:
-            distinct = conform(table.read(), "symbol string").distinct()
-            return distinct.agg(F.sort_array(F.collect_list("symbol")).alias("symbols"))
+            return table_symbols(table).agg(F.sort_array(F.collect_list("symbol")).alias("symbols"))
 
         names = ["layer", "table_name"]
         listed = self.inventory(specs).join(self._by_table(specs, symbols_of), names)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import secrets
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -36,6 +36,9 @@ TEXT_LEVELS = ("vendor", "symbol")
 TEXT_TO_FOLDER = rf"if({{0}} RLIKE r'\A{_PLAIN_NAME}\z', {{0}}, '~' || hex({{0}}))"
 TEXT_FROM_FOLDER = "if(startswith({0}, '~'), string(unhex(substr({0}, 2))), {0})"
 
+# The folder that Spark gives to a null.
+_NULL_NAME = "__HIVE_DEFAULT_PARTITION__"
+
 # A level such as ``bucket8`` deals the symbols into that many folders by their CRC-32. A large
 # bucket has further folders with one file each, such as ``bucket8=3_5f0c7`` beside ``bucket8=3``.
 _BUCKET = "bucket"
@@ -129,6 +132,12 @@ def layout_of(file: str) -> Layout:
     return tuple(name.partition("=")[0] for name in file.split("/")[:-1])
 
 
+def with_levels(files: DataFrame, levels: Iterable[str]) -> DataFrame:
+    """To rows that name a ``folder`` below a table, add what it says at these levels, as text."""
+    names = F.str_to_map(F.col("folder"), F.lit("/"), F.lit("="))
+    return files.withColumns({level: F.nullif(names[level], F.lit(_NULL_NAME)) for level in levels})
+
+
 def folder_pattern(layout: Layout, values: Mapping[str, object]) -> str:
     """The glob of the folders that have these values; it is empty for a whole table."""
     if (symbol := values.get("symbol")) is not None:

@@ -4,6 +4,7 @@ import shutil
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from barloom.storage import Lake, TableSpec, catalog, footers
@@ -29,13 +30,17 @@ def table(spark, tmp_path):
     return table
 
 
-def test_statistics_come_from_the_footers_alone(spark, table):
+def wipe_pages(table):
     for name in data_files(table.path):
         file = Path(table.path, name)
         content = file.read_bytes()
         footer = int.from_bytes(content[-8:-4], "little") + 8
         # Deliberately corrupted: all pages are wiped, so that reading a row would fail.
         file.write_bytes(bytes(len(content) - footer) + content[-footer:])
+
+
+def test_statistics_come_from_the_footers_alone(spark, table):
+    wipe_pages(table)
     assert_rows(footers.table_statistics(table), EXPECTED)
     lake = Lake(spark, Path(table.path).parents[1])
     assert_rows(lake.inventory(), [("silver", "stamped", *EXPECTED[0])])
@@ -44,6 +49,7 @@ def test_statistics_come_from_the_footers_alone(spark, table):
 def test_a_file_system_that_only_spark_can_open_is_scanned(table, monkeypatch):
     monkeypatch.setattr(type(table), "uri", "elsewhere://host/table")
     assert_rows(footers.table_statistics(table), EXPECTED)
+    assert_rows(footers.table_symbols(table), zip("ABé"))
 
 
 def test_a_stopped_rewrite_does_not_falsify_the_count(spark, table, monkeypatch):
@@ -55,6 +61,40 @@ def test_a_stopped_rewrite_does_not_falsify_the_count(spark, table, monkeypatch)
     with pytest.raises(InterruptedError):
         table.upsert(frame(spark, STAMPED, [("é", at(1), at(6))]))
     assert_rows(footers.table_statistics(table), EXPECTED)
+    assert_rows(footers.table_symbols(table), zip("ABé"))
+
+
+@pytest.mark.parametrize("symbol_folders", [False, True])
+def test_files_of_one_symbol_are_listed_without_any_page(spark, tmp_path, symbol_folders):
+    lake, symbols = Lake(spark, tmp_path, symbol_folders=symbol_folders), ["", "007", "é/a=b"]
+    table = lake.table(TableSpec("silver", "stamped"))
+    rows = [(symbol, at(days=40 * n), at(n)) for n, symbol in enumerate(symbols)]
+    table.insert_new(frame(spark, STAMPED, rows))
+    wipe_pages(table)
+    assert_rows(lake.summary(), [("silver", "stamped", 3, symbols, at(2))])
+
+
+def stored_in_one_file(lake, n_rows, n_symbols):
+    table = lake.table(TableSpec("silver", "many"))
+    columns = f"'S' || id % {n_symbols} AS symbol", "timestamp_seconds(id) AS ts"
+    table.insert_new(lake.spark.range(0, n_rows, 1, 1).selectExpr(*columns), laid_out=True)
+    (file,) = (Path(table.path, name) for name in data_files(table.path))
+    return table, file, pq.read_metadata(file).row_group(0).column(0)
+
+
+def test_symbols_that_share_a_file_come_from_its_dictionary_page(lake):
+    table, file, chunk = stored_in_one_file(lake, 200_000, 500)
+    content, end = file.read_bytes(), chunk.dictionary_page_offset + chunk.total_compressed_size
+    middle = (chunk.data_page_offset + end) // 2
+    # Deliberately corrupted: the later pages of the symbol column are wiped.
+    file.write_bytes(content[:middle] + bytes(end - middle) + content[end:])
+    assert_rows(footers.table_symbols(table), [(f"S{n}",) for n in range(500)])
+
+
+def test_symbols_without_a_dictionary_are_read_from_their_column(lake):
+    table, _, chunk = stored_in_one_file(lake, 70_000, 70_000)
+    assert "PLAIN" in chunk.encodings
+    assert_rows(footers.table_symbols(table), [(f"S{n}",) for n in range(70_000)])
 
 
 def test_dates_added_columns_and_times_without_statistics(spark, lake):
@@ -71,6 +111,7 @@ def test_dates_added_columns_and_times_without_statistics(spark, lake):
         spark.conf.set(setting, usual)
     expected = [("silver", "vegetation", 1, at(days=2), at(days=2), None)]
     assert_rows(lake.inventory(), [*expected, ("bronze", "grown", 2, at(1), at(2), at(7))])
+    assert_rows(lake.summary().select("symbols"), [([],), (["A", "B"],)])
     missing = lake.table(catalog.SILVER_GAS)
     assert_rows(footers.table_statistics(missing), [(0, None, None, None)])
 
