@@ -61,7 +61,9 @@ def _add_batch_commands(add: AddCommand) -> None:
     extent.add_argument("--last-bar", action="store_true", help="add only the bar that just closed")
 
     add(Commands.train).add_argument("--by-symbol", action="store_true", help="one model for each")
-    add(Commands.compact).add_argument("--file-mb", type=int, default=TARGET_FILE_BYTES >> 20)
+    compact = add(Commands.compact)
+    compact.add_argument("--file-mb", type=int, default=TARGET_FILE_BYTES >> 20)
+    compact.add_argument("--since", type=utc, help="only the folders from then to the clock")
 
 
 def _add_live_commands(add: AddCommand) -> None:
@@ -70,7 +72,7 @@ def _add_live_commands(add: AddCommand) -> None:
     live.add_argument("--catch-up", action="store_true", help="first store what an outage missed")
     live.add_argument("--rebuild", action="store_true", help="first rebuild gold from silver")
     live.add_argument("--with-feeds", action="store_true", help="also load the overlays' feeds")
-    live.add_argument("--revise", action="store_true", help="correct bars for late history")
+    live.add_argument("--revise", action="store_true", help="correct bars for late minutes")
     stream.add_argument("feed", choices=LOADERS)
     for command in (live, stream):
         command.add_argument("--once", action="store_true", help="stop when caught up")

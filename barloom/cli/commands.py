@@ -217,8 +217,10 @@ class Commands:
         stored = self.lake.stored_tables()
         gold = (table.spec for table in stored if table.spec.layer == catalog.GOLD)
         published = (self.lake.table(catalog.publications(spec)) for spec in gold)
+        period = (self.options.since, self.options.clock) if self.options.since else ()
         for table in (*stored, *filter(Table.exists, published)):
-            print(f"{table.path}: {table.compact(self.options.file_mb << 20)} folders compacted")
+            n_folders = table.compact(self.options.file_mb << 20, *period)
+            print(f"{table.path}: {n_folders} folders compacted")
 
     def _strategies(self) -> list[Strategy]:
         timeframe, symbols = self.options.timeframe, self.options.symbols

@@ -31,6 +31,10 @@ _STAGED = "_STAGED"
 _APPLIED = "_APPLIED"
 
 
+def _any_of(patterns: Sequence[str]) -> str:
+    return "{" + ",".join(sorted(set(patterns))) + "}" if all(patterns) else ""
+
+
 class TableFiles:
     """Plain partitioned Parquet, which any other tool can read too.
 
@@ -79,14 +83,15 @@ class TableFiles:
             rows = staged.unionByName(rows.join(staged, list(self._spec.keys), "left_anti"))
         return rows
 
-    def listing(self) -> DataFrame:
-        """Every data ``file`` with its ``folder``, both from below the table, and its ``size``."""
-        if not self._root.has():
+    def listing(self, patterns: Sequence[str] = WHOLE_TABLE) -> DataFrame:
+        """Each ``file`` in these globs and its ``folder``, below the table, and its ``size``."""
+        glob = _any_of(patterns)
+        if not patterns or not self._root.has(glob):
             return no_rows(self._spark, "file string, folder string, size long")
         reader = self._spark.read.format("binaryFile").option("recursiveFileLookup", True)
         levels = len(self._spec.layout)
         below = F.substring_index("path", "/", -levels - 1)
-        return reader.load(self.path).select(
+        return reader.load(f"{self.path}/{glob}").select(
             below.alias("file"),
             F.substring_index(below, "/", levels).alias("folder"),
             F.col("length").alias("size"),
@@ -133,7 +138,7 @@ class TableFiles:
         return [stage for stage in stages if stage.has(_STAGED) and not stage.has(_APPLIED)]
 
     def _load(self, root: Folder, schema: StructType, patterns: Sequence[str]) -> DataFrame:
-        glob = "{" + ",".join(sorted(set(patterns))) + "}" if all(patterns) else ""
+        glob = _any_of(patterns)
         if not patterns or not root.has(glob):
             return no_rows(self._spark, schema)
         reader = self._spark.read.schema(schema).option("basePath", root.path)

@@ -48,6 +48,7 @@ from barloom.storage.layout import (
     span_patterns,
     with_bucket_folder,
     with_buckets,
+    with_levels,
 )
 
 log = logging.getLogger(__name__)
@@ -232,9 +233,16 @@ class Table:
                     self._files.append(added, laid_out=self._needs_one_task(changes))
         log.info("%s: %d rows inserted, %d replaced", self.path, counts["new"], counts["replaced"])
 
-    def files(self) -> DataFrame:
-        """Every data ``file``, its ``folder`` and its ``size``. None of them is opened."""
-        return self._files.listing()
+    def files(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
+        """Every data ``file``, its ``folder`` and its ``size``. None of them is opened.
+
+        A period chooses the folders that it touches. One of a few months lists no others.
+        """
+        layout = self.spec.layout
+        listed = self._files.listing(list(span_patterns(layout, Span(None, start, end))))
+        numbers = {level: F.col(level).cast("int") for level in BY_MONTH}
+        dated = with_levels(listed, BY_MONTH).withColumns(numbers)
+        return dated.where(folder_test(layout, start, end)).select(*listed.columns)
 
     def is_settled(self) -> bool:
         """Whether ``files`` hold just the table's rows, which a stopped rewrite can prevent."""
@@ -244,30 +252,40 @@ class Table:
         """The number of data files that hold the table's rows."""
         return self.files().count()
 
-    def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> int:
+    def compact(
+        self,
+        target_bytes: int = TARGET_FILE_BYTES,
+        start: datetime | None = None,
+        end: datetime | None = None,
+    ) -> int:
         """Merge the small files that live jobs leave; return the number of folders rewritten.
 
         A folder is rewritten if it has at least twice the files that its size calls for, so one
         that fits ``target_bytes`` ends with a single file. In a bucketed table every folder does,
         as a larger one is split. No row changes, even after a stop, and no other folder is read.
+
+        Only the folders from ``start`` through ``end`` are looked at, so a nightly compaction of
+        the last days costs the same however much history there is.
         """
         if not self.exists():
             return 0
         schema = self._files.stored_schema()
         self._files.finish_rewrites(schema)
-        crowded, first = self._crowded_folders(target_bytes)
+        crowded, first = self._crowded_folders(self.files(start, end), target_bytes)
         # Merged files are smaller than their parts were, so they may be worth merging again.
         files, files_before = first["files"], math.inf
         while 0 < files < files_before:
             self._merge_files(crowded, schema)
-            crowded, found = self._crowded_folders(target_bytes)
+            crowded, found = self._crowded_folders(self.files(start, end), target_bytes)
             files, files_before = found["files"], files
         return first["count"]
 
-    def _crowded_folders(self, target_bytes: int) -> tuple[DataFrame, dict[str, int]]:
+    def _crowded_folders(
+        self, files: DataFrame, target_bytes: int
+    ) -> tuple[DataFrame, dict[str, int]]:
         """Each ``folder`` that has too many ``files``, with the number that is ``wanted``."""
         wanted = F.ceil(F.sum("size") / target_bytes).alias("wanted")
-        folders = self.files().groupBy("folder").agg(F.count("*").alias("files"), wanted)
+        folders = files.groupBy("folder").agg(F.count("*").alias("files"), wanted)
         too_many = "files > 1" if bucket_counts(self.spec.layout) else "files >= 2 * wanted"
         return gathered(folders.where(too_many), files="coalesce(sum(files), 0)")
 

@@ -32,6 +32,7 @@ def test_from_landing_zone_to_a_page_of_gold(run):
     rows = int(run("extent silver/exchange --symbols ORBXUQD").splitlines()[1].split()[1])
     whole_chart = run("chart silver/exchange --symbols ORBXUQD --points 100000")
     assert len(whole_chart.splitlines()) == 1 + rows
+    assert "folders compacted" in run("compact --since 2026-06-01")
     run("compact")
     assert set(re.findall(r"(\d+) folders compacted", run("compact"))) == {"0"}
 

@@ -124,3 +124,13 @@ def test_a_compaction_opens_only_the_folders_that_it_merges(spark, table, monkey
     with unreadable_files(table.path):
         assert (table.compact(), table.file_count()) == (0, 3)
     assert table.read().count() == 5
+
+
+@pytest.mark.parametrize("end", [at(days=401), None], ids=["named months", "open end"])
+def test_a_compaction_of_a_period_leaves_older_crowded_folders_alone(spark, table, end):
+    table.insert_new(frame(spark, STAMPED, [("B", at(days=400), None)]))
+    with unreadable_files(Path(table.path, "year=2024")):
+        assert table.compact(start=at(days=399), end=end) == 1
+        assert table.compact(start=at(days=900), end=at(days=901)) == 0
+    assert_rows(table.files(at(days=399), end).select("folder"), [("year=2025/month=2",)])
+    assert (table.file_count(), table.read().count()) == (4, 5)
