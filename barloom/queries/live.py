@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -231,6 +232,20 @@ def live_late_minute_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform(lake.read(catalog.publications(strategy.gold)), ", ".join(columns))
 
 
+def live_polled_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of the hourly quote bars that was published while polls brought late minutes.
+
+    The exponential average is corrected in gold but not published, as it changes all later bars.
+    """
+    landing = Landing(spark, data_dir)
+    lake = lake_with(landing, catalog.SILVER_SPLICED)
+    strategy = replace(strategies.fx(), published=("close", "close_sma_20"))
+    live_revising(landing, lake, strategy).catch_up()
+    version = "revision int, published_at timestamp"
+    columns = (KEY, version, PRICES, "n_minutes long, close_sma_20 double")
+    return conform(lake.read(catalog.publications(strategy.gold)), ", ".join(columns))
+
+
 def _output_report(job: str, rows: DataFrame, measure: str, *, has_live: bool = False) -> DataFrame:
     """Per symbol of a job's output: its size and time range, and the mean of one measure."""
     return (

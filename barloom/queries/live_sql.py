@@ -23,6 +23,7 @@ from barloom.queries.sql_parts import (
     first_of,
     json_at,
     number,
+    sma,
     text,
     with_averages,
     with_entropy,
@@ -272,51 +273,99 @@ _ARRIVALS = f"""
     SELECT symbol, ts, {each("@", MEASURES)}, ingested_at, true FROM ({SILVER_EXCHANGE_BARS})
 """
 
-# Every bar is built anew, with all bars before it, whenever any of them gains a minute.
-LIVE_LATE_MINUTE_REPAIR = f"""
-    WITH accepted AS MATERIALIZED ({ACCEPTED_CANDLES}),
+
+def _publications(tables: str, values: str, lookback: int, scored: str, published: str) -> str:
+    """Every bar is built anew, with all bars before it, whenever any of them gains a minute.
+
+    ``tables`` define the ``minutes`` and, as ``firsts``, when each bar is first published.
+    ``scored`` adds the features to the bars that are ``seen`` at an instant.
+    """
+    return f"""
+        WITH {tables},
+        looks AS MATERIALIZED (
+            SELECT row_number() OVER () AS look, * FROM (
+                FROM firsts
+                UNION
+                SELECT f.symbol, f.bar, ingested_at FROM firsts AS f JOIN minutes AS m
+                    ON m.symbol = f.symbol AND m.bar <= f.bar AND ingested_at > published_at
+            )
+        ),
+        seen AS (
+            SELECT look AS symbol, m.bar AS ts, count(*) AS n_minutes,
+                   {values.replace("BY ts", "BY m.ts")}
+            FROM looks AS l JOIN minutes AS m
+                ON m.symbol = l.symbol AND m.bar <= l.bar AND ingested_at <= published_at
+            GROUP BY look, m.bar
+            QUALIFY row_number() OVER (PARTITION BY look ORDER BY m.bar DESC) <= {lookback + 1}
+        ),
+        scored AS (
+            SELECT *, (
+                n_minutes, list(close) OVER ({SERIES} ROWS {lookback} PRECEDING EXCLUDE CURRENT ROW)
+            ) AS state
+            FROM ({scored})
+        )
+        SELECT symbol, ts,
+               (row_number() OVER (PARTITION BY symbol, ts ORDER BY published_at) - 1)::INT
+                   AS revision,
+               * EXCLUDE (symbol, ts)
+        FROM (
+            SELECT l.symbol, ts, published_at, {published}
+            FROM looks AS l JOIN scored AS s ON s.symbol = look AND ts = bar
+            QUALIFY state IS DISTINCT FROM
+                lag(state) OVER (PARTITION BY l.symbol, ts ORDER BY published_at)
+        )
+    """
+
+
+_BIRTHS = "SELECT symbol, bar, min(ingested_at) AS born FROM minutes GROUP BY ALL"
+
+LIVE_LATE_MINUTE_REPAIR = _publications(
+    f"""
+    accepted AS MATERIALIZED ({ACCEPTED_CANDLES}),
     minutes AS MATERIALIZED (
         SELECT *, {bucket("ts", 5)} AS bar
         FROM ({first_of(_ARRIVALS, "symbol, ts", "ingested_at, filled")})
     ),
     firsts AS (
         SELECT b.symbol, bar, greatest(born, a.ingested_at) AS published_at
-        FROM (SELECT symbol, bar, min(ingested_at) AS born FROM minutes GROUP BY ALL) AS b
+        FROM ({_BIRTHS}) AS b
         ASOF JOIN accepted AS a ON a.symbol = b.symbol AND a.ts >= bar + INTERVAL 4 MINUTE
         WHERE bar + INTERVAL 4 MINUTE >= (SELECT min(ts) FROM accepted WHERE symbol = b.symbol)
+    )
+    """,
+    BAR_VALUES,
+    lookback=5,
+    scored=f"SELECT *, {SUPPLIED_SIGNAL} AS ml_signal FROM ({with_returns('FROM seen')})",
+    published=f"{each('@', MEASURES)}, ml_signal",
+)
+
+_STORED_AND_POLLED = f"""
+    SELECT symbol, ts, {each("@")}, ingested_at, payload_id, place FROM entries
+    UNION ALL
+    SELECT symbol, ts, {each("@")}, TIMESTAMPTZ '-infinity', 0, 0 FROM ({SPLICE_VENDOR_HISTORY})
+"""
+
+LIVE_POLLED_REPAIR = _publications(
+    f"""
+    entries AS MATERIALIZED (
+        FROM ({cleaned(BROKER_ENTRIES)}) WHERE ts + INTERVAL 1 MINUTE <= ingested_at
     ),
-    looks AS MATERIALIZED (
-        SELECT row_number() OVER () AS look, * FROM (
-            FROM firsts
-            UNION
-            SELECT f.symbol, f.bar, ingested_at FROM firsts AS f JOIN minutes AS m
-                ON m.symbol = f.symbol AND m.bar <= f.bar AND ingested_at > published_at
-        )
-    ),
-    seen AS (
-        SELECT look AS symbol, m.bar AS ts, count(*) AS n_minutes,
-               {BAR_VALUES.replace("BY ts", "BY m.ts")}
-        FROM looks AS l JOIN minutes AS m
-            ON m.symbol = l.symbol AND m.bar <= l.bar AND ingested_at <= published_at
-        GROUP BY look, m.bar
-        QUALIFY row_number() OVER (PARTITION BY look ORDER BY m.bar DESC) <= 6
+    minutes AS MATERIALIZED (
+        SELECT *, {bucket("ts", 60)} AS bar FROM ({first_arrival(_STORED_AND_POLLED)})
     ),
-    scored AS (
-        SELECT *, {SUPPLIED_SIGNAL} AS ml_signal,
-               (n_minutes, list(close) OVER ({SERIES} ROWS 5 PRECEDING EXCLUDE CURRENT ROW))
-                   AS state
-        FROM ({with_returns("FROM seen")})
-    )
-    SELECT symbol, ts,
-           (row_number() OVER (PARTITION BY symbol, ts ORDER BY published_at) - 1)::INT AS revision,
-           * EXCLUDE (symbol, ts)
-    FROM (
-        SELECT l.symbol, ts, published_at, {each("@", MEASURES)}, ml_signal
-        FROM looks AS l JOIN scored AS s ON s.symbol = look AND ts = bar
-        QUALIFY state IS DISTINCT FROM
-            lag(state) OVER (PARTITION BY l.symbol, ts ORDER BY published_at)
+    firsts AS (
+        SELECT b.symbol, bar, greatest(born, e.ingested_at) AS published_at
+        FROM ({_BIRTHS}) AS b
+        ASOF JOIN entries AS e ON e.symbol = b.symbol AND e.ingested_at >= bar + INTERVAL 1 HOUR
+        WHERE bar + INTERVAL 1 HOUR
+            >= (SELECT {bucket("min(ingested_at)", 1)} FROM entries WHERE symbol = b.symbol)
     )
-"""
+    """,
+    BAR_PRICES,
+    lookback=19,
+    scored=f"SELECT *, {sma('close', 20)} AS close_sma_20 FROM seen",
+    published=f"{each('@')}, n_minutes, close_sma_20",
+)
 
 
 def _output_report(job: str, rows: str, measure: str, n_live: str = "NULL::BIGINT") -> str:

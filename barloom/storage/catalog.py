@@ -165,6 +165,8 @@ PENDING_DAY_FILES = TableSpec(
 )
 # Per symbol, the first and the latest candle that the revising live job has accepted.
 PUSHED_REACH = TableSpec(WORK, "pushed_reach", f"{_SERIES}, last_ts timestamp", layout=BY_YEAR)
+# The same for polls: the minutes that had just ended at a symbol's first and latest page.
+POLLED_REACH = replace(PUSHED_REACH, name="polled_reach")
 
 
 def waiting_records(job: str, keys: Sequence[str]) -> TableSpec:

@@ -19,7 +19,7 @@ from barloom.streaming import ingest
 from barloom.streaming.gas import hourly_gas
 from barloom.streaming.polled import polled_strategies
 from barloom.streaming.pushed import gap_filler, pushed_strategies
-from barloom.streaming.revising import revising_strategies
+from barloom.streaming.revising import revising_polled_strategies, revising_strategies
 from barloom.streaming.runner import LiveJob, LiveJobs
 
 # How often the feed of each overlay table looks for new files.
@@ -135,12 +135,17 @@ def live_revising(
     feeds: Sequence[LiveJob] = (),
     rebuild: bool = False,
 ) -> LiveJob:
-    """Run exchange strategies on pushes and history together, revising bars for late minutes.
+    """Run strategies on the feed behind their source, revising bars for late minutes.
 
-    It takes the place of ``live_strategies`` on the exchange's tables. Each micro-batch takes all
-    files that have landed, because pieces of the two tables would not end at the same instant.
+    It takes the place of ``live_strategies`` on that source's tables. Exchange strategies read the
+    pushes and the history together. Each of their micro-batches takes all files that have landed,
+    because pieces of the two tables would not end at the same instant.
     """
-    candles = exchange.decode_messages(landing.stream("kline_messages", in_pieces=False))
-    deliveries = landing.stream("exchange_bars", in_pieces=False)
-    job = revising_strategies(lake, candles, deliveries, *strategies, rebuild=rebuild)
+    if strategies and strategies[0].source == catalog.SILVER_SPLICED:
+        quotes = broker.decode_pages(landing.stream("price_pages"), landing.read("instruments"))
+        job = revising_polled_strategies(lake, quotes, *strategies, rebuild=rebuild)
+    else:
+        candles = exchange.decode_messages(landing.stream("kline_messages", in_pieces=False))
+        deliveries = landing.stream("exchange_bars", in_pieces=False)
+        job = revising_strategies(lake, candles, deliveries, *strategies, rebuild=rebuild)
     return replace(job, feeds=feeds)

@@ -1,7 +1,8 @@
-"""Live strategies that correct their bars when history delivers minutes late.
+"""Live strategies that correct their bars when minutes come late.
 
-The push feed and the history service are read as one stream, and a minute comes from whichever had
-it first. No minute is too late: gold is rebuilt from the bar that gains it, for that symbol alone.
+On the exchange, the push feed and the history service are read as one stream, and a minute comes
+from whichever had it first. At the broker, a late minute simply turns up in a later poll. No minute
+is too late: gold is rebuilt from the bar that gains it, for that symbol alone.
 
 A bar that has been published is published again, with the next ``revision``, at every instant at
 which it gains a minute or the inputs that its features take from earlier bars change. Each such
@@ -11,28 +12,30 @@ that is all that it takes to repeat a micro-batch, or a whole stream, safely.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.features import WindowFeature, lookback_of
-from barloom.functions.time import MICROSECOND, MINUTE, from_micros, instant, shift, utc
+from barloom.functions.time import MICROSECOND, MINUTE, floor_time, from_micros, instant, shift, utc
 from barloom.functions.values import column
 from barloom.operators.arrivals import advancing_beyond
 from barloom.operators.asof import asof_join
 from barloom.operators.cleaning import MEASURES
-from barloom.operators.dedupe import SERIES_KEY, first_per_key, union_all
+from barloom.operators.dedupe import ARRIVAL, SERIES_KEY, first_per_key, union_all
 from barloom.operators.revisions import bar_versions, windows_over_time
 from barloom.operators.schema import conform
 from barloom.operators.slices import slice_span
 from barloom.operators.spans import Spans
 from barloom.plans.gold import Strategy, stamp_bars, stored_tail
-from barloom.plans.ingest import report_unreadable, store_in_bulk
+from barloom.plans.ingest import load_payloads, report_unreadable, store_in_bulk
 from barloom.session import broadcast_if_small, counted, gathered, in_parallel, part_of
 from barloom.sources.payloads import N_UNREADABLE, usable
-from barloom.storage import Lake, catalog
+from barloom.storage import Lake, TableSpec, catalog
 from barloom.storage.bookmarks import Bookmark
 from barloom.streaming.deploy import deploy, job_name
 from barloom.streaming.feed import RevisionFeed
@@ -45,6 +48,21 @@ _STAMPS = ("ingested_at", "live", "latency_ms")
 _PUBLISHED = "revision int, published_at timestamp, n_minutes long, preceding array<array<double>>"
 
 
+class _PriceFeed(NamedTuple):
+    """How the minutes of one silver table arrive.
+
+    ``store`` takes in a micro-batch. It returns the arrivals that moved a symbol on: each has the
+    minute ``ts`` that it reached, the ``previous_ts``, and ``ingested_at``. The table ``reach``
+    keeps the first and last of those minutes. ``arrival`` is the SQL for when a stored minute came,
+    or null for one that counts as having been there all along.
+    """
+
+    silver: TableSpec
+    reach: TableSpec
+    store: Callable[..., DataFrame]
+    arrival: str
+
+
 def revision_feed(lake: Lake, strategy: Strategy) -> RevisionFeed:
     """The JSON feed in which every version of a strategy's bars is published."""
     path = lake.feed_path(f"revisions/{strategy.gold.name}")
@@ -67,7 +85,33 @@ def revising_strategies(
     common arrival order. Rows that come out of that order still revise their bars; such a version
     is dated like the one before it.
     """
-    name = f"revising/{job_name(strategies, catalog.SILVER_EXCHANGE)}"
+    pushed = candles.withColumn("filled", F.lit(False))
+    both = union_all([pushed, deliveries.withColumn("filled", F.lit(True))])
+    feed = _PriceFeed(catalog.SILVER_EXCHANGE, catalog.PUSHED_REACH, _store_minutes, "ingested_at")
+    return _revising_job(lake, both, feed, strategies, rebuild=rebuild)
+
+
+def revising_polled_strategies(
+    lake: Lake, quotes: DataFrame, *strategies: Strategy, rebuild: bool = False
+) -> LiveJob:
+    """Run strategies on a stream of decoded broker ``quotes``, whose polls overlap.
+
+    A minute that was still forming when its page was received is ignored, and stored minutes win.
+    A page that holds an ended minute closes all bars of its symbol that have ended. Gold has every
+    closed bar; those that ended before the clock minute of a symbol's first page are not published.
+
+    Minutes that no poll stored, such as the spliced history, count as known from the start. Results
+    do not depend on micro-batches as long as files are taken in arrival order.
+    """
+    if_polled = "if(payload_id IS NULL, NULL, ingested_at)"
+    feed = _PriceFeed(catalog.SILVER_SPLICED, catalog.POLLED_REACH, _store_polls, if_polled)
+    return _revising_job(lake, quotes, feed, strategies, rebuild=rebuild)
+
+
+def _revising_job(
+    lake: Lake, rows: DataFrame, feed: _PriceFeed, strategies: Sequence[Strategy], *, rebuild: bool
+) -> LiveJob:
+    name = f"revising/{job_name(strategies, feed.silver)}"
     for strategy in strategies:
         _published_features(strategy)
 
@@ -75,9 +119,9 @@ def revising_strategies(
         batch, found = gathered(batch, failures=N_UNREADABLE, since="unix_micros(min(ingested_at))")
         if not found["count"]:
             return
-        reach = lake.table(catalog.PUSHED_REACH)
+        reach = lake.table(feed.reach)
         earlier = broadcast_if_small(reach.read().select(*SERIES_KEY, "last_ts"))
-        accepted = _store_minutes(lake, batch, earlier, has_failures=found["failures"] > 0)
+        accepted = feed.store(lake, batch, earlier, has_failures=found["failures"] > 0)
         reached, _ = counted(
             union_all([earlier, accepted.select(*SERIES_KEY)])
             .groupBy("symbol")
@@ -87,22 +131,21 @@ def revising_strategies(
                 F.max("last_ts").alias("previous"),
             )
         )
-        bookmark = Bookmark(lake, name, [catalog.SILVER_EXCHANGE])
-        changed = bookmark.spans(catalog.SILVER_EXCHANGE)
+        bookmark = Bookmark(lake, name, [feed.silver])
+        changed = bookmark.spans(feed.silver)
+        since = from_micros(found["since"])
 
         def revise(strategy: Strategy) -> None:
             if spans := _stale_spans(strategy, reached, changed):
-                versions = _versions(lake, strategy, spans, accepted, from_micros(found["since"]))
+                versions = _versions(lake, strategy, spans, accepted, feed.arrival, since)
                 _publish_and_store(lake, strategy, versions, spans, batch_id)
 
         in_parallel(lake.spark, *(partial(revise, strategy) for strategy in strategies))
         reach.upsert(part_of(reached, reached.drop("previous")))
         bookmark.advance()
 
-    pushed = candles.withColumn("filled", F.lit(False))
-    both = union_all([pushed, deliveries.withColumn("filled", F.lit(True))])
     start_up = partial(deploy, lake, name, strategies, rebuild=rebuild)
-    return LiveJob(lake, name, both, process, start_up)
+    return LiveJob(lake, name, rows, process, start_up)
 
 
 def _published_features(strategy: Strategy) -> list[WindowFeature]:
@@ -129,6 +172,23 @@ def _store_minutes(
     return accepted
 
 
+def _store_polls(
+    lake: Lake, batch: DataFrame, earlier: DataFrame, *, has_failures: bool
+) -> DataFrame:
+    """Store the first arrival of each ended minute; return each symbol's first page of a minute."""
+    ended = shift("ts", MINUTE) <= F.col("ingested_at")
+    kept = batch.where(ended | ~F.col("readable") if has_failures else ended)
+    last_ended = shift(floor_time("ingested_at", MINUTE), -MINUTE).alias("ts")
+    pages = usable(batch.where(ended)).select("symbol", last_ended, *ARRIVAL)
+    marks = earlier.selectExpr("symbol", "last_ts AS previous")
+    (accepted, _), _ = in_parallel(
+        lake.spark,
+        lambda: counted(advancing_beyond(pages.join(marks, "symbol", "left"))),
+        lambda: load_payloads(lake, kept, catalog.BRONZE_BROKER, catalog.SILVER_SPLICED),
+    )
+    return accepted
+
+
 def _stale_spans(strategy: Strategy, reached: DataFrame, changed: DataFrame | None) -> Spans:
     """Per symbol, from the first bar that has closed or gained a minute to the bar that is open."""
     timeframe, start = strategy.timeframe, instant(None)
@@ -146,14 +206,14 @@ def _stale_spans(strategy: Strategy, reached: DataFrame, changed: DataFrame | No
 
 
 def _versions(
-    lake: Lake, strategy: Strategy, spans: Spans, accepted: DataFrame, since: datetime
+    lake: Lake, strategy: Strategy, spans: Spans, accepted: DataFrame, arrival: str, since: datetime
 ) -> DataFrame:
     """The stamped versions of the bars in these spans. All that preceded the batch is ``since``."""
     timeframe = strategy.timeframe
     minutes = lake.table(strategy.source).between(spans)
-    arrived_at = F.greatest("ingested_at", instant(since))
+    arrived_at = F.greatest(F.expr(arrival), instant(since))
     versions = bar_versions(minutes.withColumn("arrived_at", arrived_at), timeframe)
-    # A candle closes the bars whose last minute lies after the candle before it.
+    # An arrival closes the bars whose last minute lies after the one reached before it.
     closes_from = F.coalesce(shift("previous_ts", MICROSECOND), instant(_BEGINNING_OF_TIME))
     closings = accepted.select(
         "symbol",
@@ -216,7 +276,8 @@ def _candidates(strategy: Strategy, versions: DataFrame, tail: DataFrame | None)
     names = sorted({name for feature in features for name in feature.inputs})
     inputs = F.array(*map(column, names)).cast("array<double>")
     preceding = F.collect_list(inputs).over(window.rowsBetween(Window.unboundedPreceding, -1))
-    measures = dict.fromkeys([*MEASURES, *strategy.published, "n_minutes"])
+    given = (name for name in MEASURES if name in versions.columns)
+    measures = dict.fromkeys([*given, *strategy.published, "n_minutes"])
     return (
         windows_over_time(versions, strategy.timeframe, lookback_of(features))
         .withColumns({**outputs, "preceding": preceding})
