@@ -10,28 +10,29 @@ averaging: documents are dealt into shards, the shards of one step each train a
 in a task, and Spark averages the copies. Shards depend on the rows alone, so reruns give the same
 model.
 
+Texts are split and hashed once, into ``word_blocks``, which counting, training and scoring read.
 Every word keeps its own count. Tasks carry the frequent words with them; all others stay in a Spark
-table, which is joined to the documents that use them.
+table, which each block asks once for each of those that it uses.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
-from itertools import groupby, pairwise
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.llm import arrays
+from barloom.llm import arrays, word_blocks
 from barloom.llm.columns import digest_of, text_of
-from barloom.llm.execution import Carried, releasing_shuffles, settle
+from barloom.llm.execution import Carried, for_hot_keys, releasing_shuffles, settle, tune
 from barloom.llm.window_network import WindowNetwork
+from barloom.llm.word_blocks import Content, Lexicon
 from barloom.llm.word_order import WordOrder
 
 # The input that stands before and after a text.
@@ -44,8 +45,6 @@ _PIECES = 256
 _LEVELS_PER_LOG = 100
 # Spark's increasing ids hold the row in these low bits, and the partition above them.
 _ROW_BITS = 33
-# A word is hashed, looked up and given its path once per chunk, so chunks are larger than usual.
-_CHUNK_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -102,26 +101,6 @@ class _Examples(NamedTuple):
     places: np.ndarray
     entries: np.ndarray
     ranks: np.ndarray
-    offsets: np.ndarray
-
-
-def _shapes(spellings: pa.Array) -> np.ndarray:
-    """0 to 3: whether a word starts with a capital, and whether it ends a sentence."""
-    capital = pc.utf8_is_upper(pc.utf8_slice_codeunits(spellings, 0, 1))
-    data, offsets = arrays.flat(spellings)
-    return np.asarray(capital) + 2 * np.isin(data[offsets[1:] - 1], list(b".!?"))
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        words = arrays.split_words(batch["text"])
-        yield pa.record_batch(
-            {
-                "word": arrays.hash_strings(words.spellings).view(np.int64),
-                "shape": _shapes(words.spellings),
-                "count": np.bincount(words.ids, minlength=len(words.spellings)),
-            }
-        )
 
 
 def _ranked(counted: DataFrame) -> DataFrame:
@@ -146,14 +125,9 @@ def _is_frequent(counted: DataFrame, most: int) -> Column:
     return level >= sizes[fitting - 1][0] if fitting else F.lit(False)
 
 
-def _untrained(texts: DataFrame, training: Training) -> tuple[MaskedModel, int]:
-    """The model that predicts every word by its frequency, and the number of words counted."""
-    counted = (
-        texts.mapInArrow(_count_words, "word long, shape long, count long")
-        .groupBy("word", "shape")
-        .agg(F.sum("count").alias("count"))
-    )
-    ranked, network = _ranked(counted), training.network
+def _untrained(blocks: DataFrame, training: Training) -> MaskedModel:
+    """The model that predicts every word by its frequency."""
+    ranked, network = _ranked(word_blocks.word_counts(blocks)), training.network
     runs = ranked.groupBy("shape", "count").agg(F.count("*").alias("kinds")).toArrow()
     runs = runs.sort_by([("shape", "descending"), ("count", "descending")])
     shapes, counts, kinds = (column.to_numpy() for column in runs.columns)
@@ -172,8 +146,7 @@ def _untrained(texts: DataFrame, training: Training) -> tuple[MaskedModel, int]:
     masses = order.class_masses()
     shares = np.pad(masses / masses.sum(), (0, network.classes - len(masses)))
     rare = ranked.where(~frequent).select("word", "rank")
-    model = MaskedModel(vocabulary, order, network, network.initial(shares, training.seed), rare)
-    return model, int(counts @ kinds)
+    return MaskedModel(vocabulary, order, network, network.initial(shares, training.seed), rare)
 
 
 def _keyed_text(*identity: str) -> dict[str, Column]:
@@ -183,96 +156,74 @@ def _keyed_text(*identity: str) -> dict[str, Column]:
     return {"key": digest_of(named), "text": text}
 
 
-def _rare_words(texts: DataFrame, model: MaskedModel) -> DataFrame:
-    """Per ``key``, as ``rare``: hash and rank in turn of the text's words beyond the vocabulary."""
+def _rare_words(blocks: DataFrame, model: MaskedModel) -> DataFrame:
+    """Per ``block``, as ``rare``: place and rank in turn of its words beyond the vocabulary."""
     frequent = model.vocabulary.hashes
 
-    def beyond(texts: pa.Array) -> pa.Array:
-        words = arrays.split_words(texts)
-        hashes = arrays.hash_strings(words.spellings).view(np.int64)
-        absent = (arrays.places_in(frequent, hashes) == len(frequent))[words.ids]
-        pairs = np.sort((words.owners[absent] << 32) | words.ids[absent])
-        pairs = pairs[np.diff(pairs, prepend=-1) != 0]
-        offsets = np.searchsorted(pairs >> 32, np.arange(len(texts) + 1))
-        return arrays.lists(hashes[pairs & 0xFFFFFFFF], offsets)
+    def beyond(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _one_by_one(batches):
+            hashes = Lexicon.read(block["lexicon"]).hashes
+            places = np.flatnonzero(arrays.places_in(frequent, hashes) == len(frequent))
+            asking = np.full(len(places), block["block"].as_py())
+            yield pa.record_batch({"block": asking, "place": places, "word": hashes[places]})
 
     return settle(
-        texts.select("key", arrays.text_udf(beyond, "array<long>", F.col("text")).alias("words"))
-        .dropDuplicates(["key"])
-        .select("key", F.explode("words").alias("word"))
-        .join(model.rare, "word")
-        .repartition("key")
-        .groupBy("key")
-        .agg(F.flatten(F.collect_list(F.array("word", "rank"))).alias("rare"))
+        blocks.select("block", "lexicon")
+        .mapInArrow(beyond, "block long, place long, word long")
+        .join(model.rare.hint("merge"), "word")
+        .repartition("block")
+        .groupBy("block")
+        .agg(F.flatten(F.collect_list(F.array("place", "rank"))).alias("rare"))
     )
 
 
-def _ranks(hashes: np.ndarray, rare: pa.Array, unseen: int) -> np.ndarray:
-    """The ranks that these lists of ``_rare_words`` give to the hashes."""
-    pairs = arrays.unlist(rare)[0].reshape(-1, 2)
-    known, firsts = np.unique(pairs[:, 0], return_index=True)
-    return np.append(pairs[firsts, 1], unseen)[arrays.places_in(known, hashes)]
+def _with_rare(blocks: DataFrame, rare: DataFrame) -> DataFrame:
+    return blocks.join(rare.hint("merge"), "block", "left")
+
 
+def _one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
+    return (row for batch in batches for row in batch.to_struct_array())
 
-def _examples(texts: pa.Array, rare: pa.Array, model: MaskedModel) -> _Examples:
-    words, network = arrays.split_words(texts), model.network
-    hashes = arrays.hash_strings(words.spellings).view(np.int64)
-    entries = arrays.places_in(model.vocabulary.hashes, hashes)
-    ranks, absent = model.vocabulary.ranks[entries], entries == len(model.vocabulary.hashes)
-    ranks[absent] = _ranks(hashes[absent], rare, model.order.last)
+
+def _examples(block: pa.StructScalar, content: Content, model: MaskedModel) -> _Examples:
+    lexicon, network = Lexicon.read(block["lexicon"]), model.network
+    entries = arrays.places_in(model.vocabulary.hashes, lexicon.hashes)
+    ranks = model.vocabulary.ranks[entries]
+    if block["rare"].is_valid:
+        answers = block["rare"].values.to_numpy()
+        ranks[answers[::2]] = answers[1::2]
     # Frequent words have inputs of their own; the others share by their first and last two bytes.
     own = network.inputs // 2
-    data, offsets = arrays.flat(words.spellings)
-    firsts, lasts = offsets[:-1], offsets[1:] - 1
-    inward = np.minimum(lasts - firsts, 1)
-    ends = np.column_stack([firsts, firsts + inward, lasts - inward, lasts])
-    affixes = np.ascontiguousarray(data[ends]).view(np.uint32).ravel()
-    shared = own + (arrays.scramble(affixes) % np.uint64(network.inputs - own)).astype(np.int64)
+    by_affix = arrays.scramble(lexicon.affixes) % np.uint64(network.inputs - own)
     inputs = np.append(model.vocabulary.inputs, own)[entries]
-    inputs = np.where(inputs < own, inputs, shared)
+    inputs = np.where(inputs < own, inputs, own + by_affix.astype(np.int64))
+    inputs = inputs.astype(np.min_scalar_type(network.inputs))
 
-    places = np.arange(len(words.ids)) + network.reach * (words.owners + 1)
-    sequence = np.full(len(words.ids) + network.reach * (len(texts) + 1), _EDGE, np.int32)
-    sequence[places] = inputs[words.ids]
-    return _Examples(sequence, places, words.ids, ranks, words.offsets)
+    edges = network.reach * np.arange(1, len(content.offsets) + 1)
+    places = np.arange(len(content.words)) + edges[:-1].repeat(np.diff(content.offsets))
+    sequence = np.full(len(places) + edges[-1], _EDGE, inputs.dtype)
+    sequence[places] = inputs.take(content.words)
+    return _Examples(sequence, places, content.words, ranks)
 
 
 def _train_shard(
-    model: MaskedModel, chunks: Iterator[list[pa.Array]], rate: float, seed: list[int]
+    model: MaskedModel, blocks: Iterable[pa.StructScalar], rate: float, seed: list[int]
 ) -> tuple[np.ndarray, int]:
     """How one pass over a shard changes the parameters, and the number of its words."""
     parameters, chance, seen = model.parameters.copy(), np.random.default_rng(seed), 0
-    for texts, rare in chunks:
-        sequence, places, entries, ranks, _ = _examples(texts, rare, model)
+    for block in blocks:
+        sequence, places, entries, ranks = _examples(block, Content.read(block["content"]), model)
         order = chance.permutation(len(places))
-        classes = model.order.classes(ranks)[entries[order]]
-        paths = model.order.paths(ranks).take(entries[order])
-        model.network.learn(parameters, sequence, places[order], classes, rate, paths)
+        places, entries = places.take(order), entries.take(order)
+        classes = model.order.classes(ranks).take(entries)
+        paths = model.order.paths(ranks).take(entries)
+        model.network.learn(parameters, sequence, places, classes, rate, paths)
         seen += len(places)
     if not np.isfinite(parameters).all():
         raise FloatingPointError("training diverged; lower the learning rate")
     return parameters - model.parameters, seen
 
 
-def _pieces_of_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        starts = np.flatnonzero(np.diff(batch["shard"].to_numpy(), prepend=-1))
-        yield from (batch[low:high] for low, high in pairwise([*starts.tolist(), len(batch)]))
-
-
-def _chunks(pieces: Iterator[pa.RecordBatch]) -> Iterator[list[pa.Array]]:
-    """Runs of texts and their rare words, cut by the texts alone and not as Spark batched them."""
-    pending: list[pa.RecordBatch] = []
-    for piece in pieces:
-        rows = pa.concat_batches([*pending, piece.select(["text", "rare"])])
-        ends, low = arrays.offsets_of(pc.binary_length(rows["text"]).to_numpy() + 1), 0
-        while (high := int(np.searchsorted(ends, ends[low] + _CHUNK_BYTES))) <= len(rows):
-            yield rows[low:high].columns
-            low = high
-        pending = [rows[low:]]
-    yield from (rest.columns for rest in pending)
-
-
 def _sum_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums: dict[int, np.ndarray] = {}
     for batch in batches:
@@ -292,8 +243,8 @@ def _averaged(
 
     def train_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(sent.parameters) + 1, np.int64)
-        for shard, own in groupby(_pieces_of_shards(batches), lambda rows: rows["shard"][0]):
-            change, seen = _train_shard(sent, _chunks(own), rate, [*seed, shard.as_py()])
+        for shard, own in groupby(_one_by_one(batches), lambda block: block["shard"]):
+            change, seen = _train_shard(sent, own, rate, [*seed, shard.as_py()])
             total += np.rint(np.append(change, 1.0) * (seen / words / _QUANTUM)).astype(np.int64)
         pieces = arrays.lists(total, np.arange(_PIECES + 1) * len(total) // _PIECES)
         if total.any():
@@ -309,57 +260,69 @@ def _averaged(
     return replace(model, parameters=model.parameters + average.astype(np.float32))
 
 
+def _dealt(texts: DataFrame, training: Training, per_step: int) -> DataFrame:
+    """The texts by ``shard`` and in a seeded order; each step has ``per_step`` shards in a row."""
+    draw = F.xxhash64(F.lit(training.seed), F.lit(0), "key")
+    shard = F.pmod("draw", training.steps) * per_step + F.pmod(F.shiftright("draw", 32), per_step)
+    return (
+        texts.withColumn("draw", draw)
+        .withColumn("shard", shard.cast("int"))
+        .repartitionById(training.steps * per_step, "shard")
+        .sortWithinPartitions("shard", "draw")
+    )
+
+
 def _trained(docs: DataFrame, training: Training) -> tuple[MaskedModel, DataFrame]:
-    """The model, and the ``_rare_words`` of the documents by id and text."""
+    """The model, and the documents' blocks with their ``_rare_words``, keyed by id and text."""
+    tune(docs.sparkSession)
     texts = docs.withColumns(_keyed_text("doc_id")).select("key", "text")
-    model, words = _untrained(texts.select("text"), training)
-    rare = _rare_words(texts, model)
-    shards = math.ceil(words / training.steps / training.shard_words)
+    words = word_blocks.total_words(texts)
+    per_step = max(math.ceil(words / training.steps / training.shard_words), 1)
+    per_shard = math.ceil(words / training.steps / per_step)
+    blocks = word_blocks.encode(_dealt(texts, training, per_step))
+    model = _untrained(blocks, training)
+    rare, shard = _rare_words(blocks, model), word_blocks.shard_of(F.col("block"))
     all_steps = training.epochs * training.steps if words else 0
     for number in range(all_steps):
-        epoch, step = divmod(number, training.steps)
-        draw = F.xxhash64(F.lit(training.seed), F.lit(epoch), "key")
-        due = F.pmod(draw, training.steps) == step
-        dealt = (
-            texts.where(due)
-            .join(rare.where(due), "key", "left")
-            .select(draw.alias("draw"), "text", "rare")
-            .withColumn("shard", F.pmod(F.shiftright("draw", 32), shards).cast("int"))
-            .repartitionById(shards, "shard")
-            .sortWithinPartitions("shard", "draw")
+        first = number % training.steps * per_step
+        due = shard.between(first, first + per_step - 1)
+        shards = (
+            _with_rare(blocks.where(due), rare.where(due))
+            .withColumn("shard", (shard - first).cast("int"))
+            .repartitionById(per_step, "shard")
+            .sortWithinPartitions("block")
         )
         rate = training.learning_rate * (1 - number / all_steps)
-        per_shard = math.ceil(words / training.steps / shards)
-        model = _averaged(dealt, model, rate, [training.seed, number], per_shard)
-    return model, rare
+        model = _averaged(shards, model, rate, [training.seed, number], per_shard)
+    return model, _with_rare(blocks, rare)
 
 
-def _scored(docs: DataFrame, model: MaskedModel, rare: DataFrame, *identity: str) -> DataFrame:
+def _scored(docs: DataFrame, model: MaskedModel, blocks: DataFrame, *identity: str) -> DataFrame:
     sent = model.for_tasks()
 
-    def judge(texts: pa.Array, rare: pa.Array) -> pa.Array:
-        sequence, places, entries, ranks, offsets = _examples(texts, rare, sent)
+    def judge(block: pa.StructScalar) -> pa.RecordBatch:
+        content = Content.read(block["content"])
+        sequence, places, entries, ranks = _examples(block, content, sent)
         classes, paths = sent.order.classes(ranks)[entries], sent.order.paths(ranks).take(entries)
         by_word = sent.network.log_probabilities(sent.parameters, sequence, places, classes, paths)
-        totals = arrays.segment_sums(by_word, offsets)
-        counts = np.diff(offsets)
-        perplexity = pa.array(np.exp(-totals / np.maximum(counts, 1)), mask=counts == 0)
-        return arrays.structs(
-            n_words=counts, pseudo_log_likelihood=totals, pseudo_perplexity=perplexity
-        )
+        sizes, totals = np.diff(content.offsets), arrays.segment_sums(by_word, content.offsets)
+        return pa.record_batch({"key": content.keys, "n_words": sizes, "total": totals})
 
-    def judge_chunks(texts: pa.Array, rare: pa.Array) -> pa.Array:
-        parts = arrays.slices(pc.binary_length(texts).to_numpy(), _CHUNK_BYTES)
-        return pa.concat_arrays([judge(texts[part], rare[part]) for part in parts])
+    def judge_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(judge, _one_by_one(batches))
 
-    fields = {"n_words": "long", "pseudo_log_likelihood": "double", "pseudo_perplexity": "double"}
-    returns = ", ".join(map(" ".join, fields.items()))
-    # Declared so only to keep Spark from scoring again below a filter on the result.
-    scores = F.arrow_udf(judge_chunks, returns).asNondeterministic()("text", "rare")
-    carried = Carried(docs)
-    rows = carried.beside(**_keyed_text(*identity)).join(rare, "key", "left")
+    scores = (
+        blocks.mapInArrow(judge_all, "key binary, n_words long, total double")
+        .groupBy("key")
+        .agg(F.max("n_words").alias("n_words"), F.max("total").alias("total"))
+    )
+    carried, total = Carried(docs), F.col("total")
+    rows = carried.beside(key=_keyed_text(*identity)["key"])
     return carried.restore(
-        rows.withColumn("scores", scores), **{name: F.col("scores")[name] for name in fields}
+        rows.join(for_hot_keys(scores).hint("merge"), "key", "left"),
+        "n_words",
+        pseudo_log_likelihood=total,
+        pseudo_perplexity=F.exp(F.try_divide(-total, F.col("n_words"))),
     )
 
 
@@ -378,9 +341,11 @@ def score(docs: DataFrame, model: MaskedModel) -> DataFrame:
     The higher the perplexity, the less the text is like the corpus. A null text, or one without
     words, has likelihood 0 and a null perplexity. Repeated rows repeat.
     """
-    return _scored(docs, model, _rare_words(docs.withColumns(_keyed_text()), model))
+    texts = docs.withColumns({**_keyed_text(), "shard": F.spark_partition_id()})
+    blocks = word_blocks.encode(texts)
+    return _scored(docs, model, _with_rare(blocks, _rare_words(blocks, model)))
 
 
 def train_and_score(docs: DataFrame, training: Training = Training()) -> DataFrame:
-    """``score(docs, train(docs))``, looking the rare words up once for both."""
+    """``score(docs, train(docs))``, coding the texts and looking their words up once for both."""
     return _scored(docs, *_trained(docs, training), "doc_id")

@@ -102,8 +102,9 @@ class WindowNetwork:
         return embedded, hidden, logits
 
     def _contexts(self, sequence: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """The inputs around each place. Laid side by side first, they are fetched as one."""
         around = [*range(-self.reach, 0), *range(1, self.reach + 1)]
-        return sequence.take(places[:, None] + around)
+        return np.column_stack([np.roll(sequence, -away) for away in around]).take(places, axis=0)
 
     def _at_forks(self, layers: Layers, hidden: np.ndarray, paths: Paths) -> tuple[np.ndarray, ...]:
         """Per fork passed: the slot of its vector, that vector, the context, and the log-odds."""
@@ -144,9 +145,10 @@ class WindowNetwork:
         A word is its class and its path; without paths, only the classes are predicted.
         """
         layers, found = self.layers(parameters), np.empty(len(places))
+        contexts = self._contexts(sequence, places)
         for low in range(0, len(places), 2 * _BATCH):
             part = slice(low, low + 2 * _BATCH)
-            _, hidden, logits = self._forward(layers, self._contexts(sequence, places[part]))
+            _, hidden, logits = self._forward(layers, contexts[part])
             chosen = logits[classes[part], np.arange(logits.shape[1])]
             found[part] = chosen - np.log(np.exp(logits, out=logits).sum(axis=0))
             if paths is not None:
@@ -171,9 +173,9 @@ class WindowNetwork:
         then learn from few examples, and frequent ones stay stable. A fork's vector does too, and
         also over the root of the batch's size, as a word passes many forks.
         """
-        layers = self.layers(parameters)
+        layers, all_contexts = self.layers(parameters), self._contexts(sequence, places)
         for low in range(0, len(places), _BATCH):
-            contexts = self._contexts(sequence, places[low : low + _BATCH])
+            contexts = all_contexts[low : low + _BATCH].astype(np.intp)
             embedded, hidden, logits = self._forward(layers, contexts)
             step = np.float32(rate / len(contexts))
             error = np.exp(logits, out=logits)
