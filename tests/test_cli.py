@@ -58,3 +58,8 @@ def test_an_unsupported_timeframe_is_a_usage_error(run):
 def test_one_command_runs_strategies_of_both_price_feeds_with_their_slow_feed(run):
     run("live bars macro-overlay --with-feeds --once")
     assert {"bars/5m", "macro_overlay/1h", "macro"} <= set(run("tables").split())
+
+
+def test_a_polled_strategy_can_be_run_with_revisions(run):
+    run("live fx --revise --once")
+    assert "fx/1h" in run("tables")
