@@ -48,12 +48,23 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOr
     return winners.selectExpr(*map(quoted, columns))
 
 
-def first_arrival(rows: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
-    """The first delivery of each key, by whichever of the arrival columns the rows carry."""
+def sort_order(order: Sequence[ColumnOrName]) -> list[Column]:
+    """The sort that begins with the row that ``first_per_key`` keeps by this order."""
+    ranks = list(map(column, order))
+    return [ranks[0].asc_nulls_last()] if len(ranks) == 1 else ranks
+
+
+def arrival_order(rows: DataFrame) -> list[str]:
+    """Whichever of the arrival columns the rows carry."""
     order = [name for name in ARRIVAL if name in rows.columns]
     if not order:
         raise ValueError(f"rows need one of the columns {ARRIVAL} to tell which arrived first")
-    return first_per_key(rows, keys, order)
+    return order
+
+
+def first_arrival(rows: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
+    """The first delivery of each key, by whichever of the arrival columns the rows carry."""
+    return first_per_key(rows, keys, arrival_order(rows))
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:

@@ -73,15 +73,23 @@ def store_new(lake: Lake, rows: DataFrame, bronze: TableSpec, silver: TableSpec)
 
 
 def store_in_bulk(
-    lake: Lake, rows: DataFrame, bronze: TableSpec, silver: TableSpec | None = None
+    lake: Lake,
+    rows: DataFrame,
+    bronze: TableSpec,
+    silver: TableSpec | None = None,
+    *,
+    laid_out: bool = False,
 ) -> None:
-    """``store`` for rows that are costly to compute, and of which bronze keeps all columns."""
+    """``store`` for rows that are costly to compute, and of which bronze keeps all columns.
+
+    A first load of rows that are ``laid_out`` for bronze takes no shuffle.
+    """
     raw = lake.table(bronze)
     if raw.exists():
         store(lake, materialise(rows), bronze, silver)
         return
     # A first load may hold all history, so bronze itself serves as the copy that silver reads.
-    raw.insert_new(rows)
+    raw.insert_new(rows, laid_out=laid_out)
     if silver:
         table = lake.table(silver)
         alike = table.spec.layout == raw.spec.layout

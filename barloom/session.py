@@ -63,6 +63,9 @@ def prepare(spark: SparkSession) -> SparkSession:
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         # Rows that were counted and put into one partition stay there, whatever Spark estimates.
         "spark.sql.maxSinglePartitionBytes": str(2**63 - 1),
+        # At the default of 4 MB, the many small files of early history count for more than all the
+        # rows do, and the few large files end up together in one task.
+        "spark.sql.files.openCostInBytes": str(256 << 10),
         # By default every symbol's folder is listed by a task of its own.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_slots(spark)),
     }

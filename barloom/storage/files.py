@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barloom.functions.values import quoted
 from barloom.operators.schema import no_rows
+from barloom.operators.slices import top_per_key
 from barloom.session import task_slots
 from barloom.storage.folders import Folder, append_options
 from barloom.storage.layout import (
@@ -29,6 +30,7 @@ _COLUMNS = "_columns"
 _REWRITES = "_rewrites"
 _STAGED = "_STAGED"
 _APPLIED = "_APPLIED"
+_SCATTER = "_scatter"
 
 
 def _any_of(patterns: Sequence[str]) -> str:
@@ -111,6 +113,14 @@ class TableFiles:
             rows = set_apart(rows, self._spec.layout, F.spark_partition_id())
         self._writer(rows).mode("append").parquet(self.path)
 
+    def lay_out_firsts(
+        self, rows: DataFrame, keys: Sequence[str], order: Sequence[Column]
+    ) -> DataFrame:
+        """Shuffle rows by folder, and keep the first of each key in the task that it lands in."""
+        # The extra columns follow from the keys. They show Spark that no other shuffle is needed.
+        groups = list(dict.fromkeys([*self._order, *keys, _SCATTER]))
+        return top_per_key(self._dealt(rows), groups, order, 1, "_place").drop("_place", _SCATTER)
+
     def rewrite(self, rows: DataFrame, *, laid_out: bool = False) -> None:
         """Make ``rows`` the whole content of the folders that they fall into."""
         writer = self._writer(rows if laid_out else self._by_folder(rows))
@@ -146,14 +156,18 @@ class TableFiles:
         return rows.selectExpr(*self._columns(schema.names, TEXT_FROM_FOLDER))
 
     def _by_folder(self, rows: DataFrame) -> DataFrame:
+        return self._dealt(rows).drop(_SCATTER)
+
+    def _dealt(self, rows: DataFrame) -> DataFrame:
         rows = with_buckets(rows, self._spec.layout)
+        rows = rows.withColumn(_SCATTER, F.hash(*self._spec.layout))
         if "symbol" in self._spec.layout:
             # Opening files is the cost here. Going by bytes alone, Spark would have one task
             # write a live micro-batch's few rows into the folders of all symbols.
             return rows.repartition(task_slots(self._spark), *self._spec.layout)
         # Equal ranges share a large folder among tasks, and let readers skip files by their keys.
         # The hash scatters the many small folders of early history, which would form one range.
-        return rows.repartitionByRange(F.hash(*self._spec.layout), *self._order)
+        return rows.repartitionByRange(_SCATTER, *self._order)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         rows = with_buckets(rows, self._spec.layout)

@@ -117,7 +117,7 @@ def set_apart(rows: DataFrame, layout: Layout, file: Column) -> DataFrame:
     rows, token = with_buckets(rows, layout), secrets.token_hex(4)
     for level in bucket_counts(layout):
         folder = F.col(level).cast("string")
-        beside = F.format_string(f"%s_{token}%d", F.substring_index(folder, "_", 1), file)
+        beside = F.concat_ws(f"_{token}", F.substring_index(folder, "_", 1), file.cast("string"))
         rows = rows.withColumn(level, F.when(file == 0, folder).otherwise(beside))
     return rows
 

@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barloom.functions.time import DAY, from_micros, instant
-from barloom.functions.values import quoted
+from barloom.functions.values import ColumnOrName, quoted
 from barloom.operators.coverage import high_water_marks
+from barloom.operators.dedupe import sort_order
 from barloom.operators.explore import select_series
 from barloom.operators.schema import conform, no_rows, refuse_type_changes, widened, with_year_month
 from barloom.operators.slices import latest_per_key
@@ -171,14 +172,26 @@ class Table:
         """Raise the ``SchemaConflictError`` that a write of these rows would."""
         self._schemas(rows.schema)
 
+    def first_per_key(
+        self, rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]
+    ) -> DataFrame:
+        """The rows of ``dedupe.first_per_key`` for this table's keys, ``laid_out`` for it.
+
+        The shuffle and the sort that a first load needs anyway also drop the repeats. All repeats
+        of a key are sorted by one task, which suits deliveries, where a key has few.
+        """
+        dated = with_year_month(rows, self.spec.time)
+        firsts = self._files.lay_out_firsts(dated, keys, sort_order(order))
+        return firsts.selectExpr(*map(quoted, rows.columns))
+
     def insert_new(
         self, rows: DataFrame, *, laid_out: bool = False, period: Span | None = None
     ) -> DataFrame:
         """Add the rows whose key is not stored yet, and return them. Stored rows always win.
 
         ``rows`` must be unique by key. They are read twice if the table exists. Rows that come
-        ``laid_out``, straight from a table of the same layout, make a new table without a shuffle.
-        ``period`` is that of ``missing``.
+        ``laid_out``, from ``first_per_key`` or straight from a table of the same layout, make a new
+        table without a shuffle. ``period`` is that of ``missing``.
         """
         rows = self._shape(rows)
         if not self.exists():

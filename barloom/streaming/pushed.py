@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 from barloom.functions.time import MINUTE, from_micros, instant, shift
 from barloom.operators.arrivals import advancing_beyond
-from barloom.operators.dedupe import SERIES_KEY, first_arrival, union_all
+from barloom.operators.dedupe import SERIES_KEY, arrival_order, first_arrival, sort_order, union_all
 from barloom.operators.spans import Span, Spans
 from barloom.plans.gold import Strategy
 from barloom.plans.ingest import report_unreadable, store, store_in_bulk, store_new
 from barloom.plans.prices import catch_up_exchange
 from barloom.session import broadcast_if_small, counted, gathered, in_parallel
 from barloom.sources.payloads import usable
-from barloom.storage import Lake, catalog
+from barloom.storage import Lake, Table, catalog
 from barloom.streaming.deploy import deploy, job_name
 from barloom.streaming.live_bars import BarStep, bar_state, before_all
 from barloom.streaming.marks import split_marks, with_marks
@@ -139,11 +139,12 @@ def _store_minutes(
         if period is None:
             return minutes
         if history and accepted.has_jumps:
-            minutes, period = _with_skipped(minutes, history()), None
-            if not lake.table(catalog.BRONZE_EXCHANGE).exists():
-                store_in_bulk(lake, minutes, *tables)
+            bronze, skipped = lake.table(catalog.BRONZE_EXCHANGE), _in_jumps(minutes, history())
+            if not bronze.exists():
+                minutes = _first_load(bronze, minutes, skipped)
+                store_in_bulk(lake, minutes, *tables, laid_out=True)
                 return minutes
-            minutes, _ = counted(minutes)
+            (minutes, _), period = counted(_with_skipped(minutes, skipped)), None
         if are_new:
             store_new(lake, minutes, *tables)
         else:
@@ -157,13 +158,24 @@ def _store_minutes(
     return in_parallel(lake.spark, write, report)[0]
 
 
-def _with_skipped(accepted: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Add the delivered minutes that the candles' ``jumps`` have left out.
+def _in_jumps(accepted: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The deliveries that may hold a minute which the candles' ``jumps`` have left out.
 
     Each symbol gets one span over all its jumps, open if its first candle counts as one. Such a
     span less the accepted candles takes two equi-joins; each gap by itself, a range join.
     """
     bounds = (shift(before_all(), MINUTE).alias("start"), F.max("ts").alias("end"))
     spans = Spans(accepted.where("jumps").groupBy("symbol").agg(*bounds))
-    missed = first_arrival(spans.clip(deliveries)).join(accepted, list(SERIES_KEY), "left_anti")
-    return union_all([accepted, missed.withColumn("filled", F.lit(True))])
+    return spans.clip(deliveries).withColumn("filled", F.lit(True))
+
+
+def _with_skipped(accepted: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Add the first delivery of each minute that has no candle."""
+    missed = first_arrival(deliveries).join(accepted, list(SERIES_KEY), "left_anti")
+    return union_all([accepted, missed])
+
+
+def _first_load(table: Table, accepted: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """``_with_skipped`` for all history, in the one shuffle that lays it out for a new table."""
+    order = [F.col("filled"), *sort_order(arrival_order(deliveries))]
+    return table.first_per_key(union_all([accepted, deliveries]), SERIES_KEY, order)
