@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +16,9 @@ SERIES_KEY = ("symbol", "ts")
 # Arrival order: when a payload was received, then its id, then the position inside it.
 ARRIVAL = ("ingested_at", "payload_id", "position")
 
+# ``first_per_key``, or a table's method of that name, which also lays the rows out for a load.
+Chooser = Callable[[DataFrame, Sequence[str], Sequence[ColumnOrName]], DataFrame]
+
 _LAST = (1 << 63) - 1
 
 
@@ -62,9 +65,11 @@ def arrival_order(rows: DataFrame) -> list[str]:
     return order
 
 
-def first_arrival(rows: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
+def first_arrival(
+    rows: DataFrame, keys: Sequence[str] = SERIES_KEY, choose: Chooser = first_per_key
+) -> DataFrame:
     """The first delivery of each key, by whichever of the arrival columns the rows carry."""
-    return first_per_key(rows, keys, arrival_order(rows))
+    return choose(rows, keys, arrival_order(rows))
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:

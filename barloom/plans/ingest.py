@@ -100,7 +100,10 @@ def load_deliveries(
     lake: Lake, deliveries: DataFrame, bronze: TableSpec, silver: TableSpec | None = None
 ) -> None:
     """Store the earliest delivery of each key, by ``ingested_at``; revisions are ignored."""
-    store_in_bulk(lake, first_arrival(deliveries, bronze.keys), bronze, silver)
+    raw = lake.table(bronze)
+    is_new = not raw.exists()
+    firsts = first_arrival(deliveries, bronze.keys, raw.first_per_key if is_new else first_per_key)
+    store_in_bulk(lake, firsts, bronze, silver, laid_out=is_new)
 
 
 def report_unreadable(lake: Lake, source: str, decoded: DataFrame) -> None:

@@ -1,11 +1,12 @@
 """A first load may hold all history, so it must move each row once and share the work evenly."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from barloom.functions.time import instant
-from barloom.plans import strategies
+from barloom.plans import prices, strategies
 from barloom.sources.landing import Landing
-from barloom.storage import TableSpec, catalog
+from barloom.storage import Lake, TableSpec, catalog
 from barloom.streaming.jobs import live_strategies
 from tests.builders import at, land, push_body, rising_minutes
 from tests.compare import assert_rows
@@ -53,3 +54,15 @@ def test_a_live_start_shuffles_the_history_once(spark, lake, tmp_path):
     stored = lake.read(catalog.SILVER_EXCHANGE).groupBy("filled", "close").count()
     assert_rows(stored, [(True, 1.0, N - 2), (False, 15.0, 1), (False, 20.0, 1)])
     assert cost.records_shuffled < 1.2 * N
+
+
+@pytest.mark.parametrize("symbol_folders", [False, True])
+def test_deliveries_are_deduplicated_and_laid_out_by_one_shuffle(spark, tmp_path, symbol_folders):
+    lake = Lake(spark, str(tmp_path), symbol_folders=symbol_folders)
+    undated, revised = minutes_back(spark, 3.0, None, n=50), minutes_back(spark, 2.0, at(2), n=100)
+    deliveries = undated.union(revised).union(minutes_back(spark, 1.0, at(1)))
+    with cost_of(spark) as cost:
+        prices.load_exchange_bars(lake, deliveries)
+    for table in (catalog.BRONZE_EXCHANGE, catalog.SILVER_EXCHANGE):
+        assert_rows(lake.read(table).groupBy("close").count(), [(1.0, N)])
+    assert cost.records_shuffled == N + 150
