@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 
 from barloom.functions.time import Timeframe, instant
 from barloom.operators.cleaning import PRICES
+from barloom.session import input_bytes
+
+# About 150,000 minutes in Parquet. A task holds the bars of all lengths that its minutes make.
+MINUTE_BYTES_PER_TASK = 4 << 20
 
 
 def bar_values(
@@ -58,11 +62,20 @@ def late_bars(minutes: DataFrame, timeframe: Timeframe | str, since: datetime) -
     )
 
 
+def _by_symbol_and_day(minutes: DataFrame) -> DataFrame:
+    days = minutes.withColumn("_day", Timeframe.D1.start("ts"))
+    if not (n_tasks := input_bytes(minutes) // MINUTE_BYTES_PER_TASK):
+        return days.repartition("symbol", "_day")
+    cores = minutes.sparkSession.sparkContext.defaultParallelism
+    return days.repartition(max(n_tasks + 1, cores), "symbol", "_day")
+
+
 def resample_many(minutes: DataFrame, timeframes: Sequence[Timeframe | str]) -> DataFrame:
     """Bars of several lengths from one scan, told apart by a ``timeframe`` column.
 
     No bar crosses midnight, so one shuffle by symbol and day serves them all. Minutes are then
-    aggregated only to the finest lengths, and the others are built from those bars.
+    aggregated only to the finest lengths, and the others are built from those bars. The number of
+    tasks follows the size of the files read, so the memory of each does not.
     """
     wanted = sorted({Timeframe(value) for value in timeframes}, key=lambda each: each.length)
     built_from = {
@@ -87,7 +100,7 @@ def resample_many(minutes: DataFrame, timeframes: Sequence[Timeframe | str]) ->
         return F.when(F.col("timeframe") == base.value, F.array(*intervals))
 
     bases = [base for base in wanted if built_from[base] is base]
-    days = minutes.withColumn("_day", Timeframe.D1.start("ts")).repartition("symbol", "_day")
+    days = _by_symbol_and_day(minutes)
     finest = aggregate(days, F.array(*map(interval, bases)))
     return aggregate(finest, F.coalesce(*map(multiples, bases))).drop("_day")
 

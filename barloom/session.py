@@ -81,6 +81,14 @@ def task_slots(spark: SparkSession) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files that ``rows`` are read from. This runs no Spark job."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    leaves = (sources.apply(n) for n in range(sources.size()))
+    files = (leaf for leaf in leaves if leaf.nodeName() == "LogicalRelation")
+    return sum(leaf.relation().sizeInBytes() for leaf in files)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 

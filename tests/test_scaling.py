@@ -10,6 +10,8 @@ from barloom.features.stress import rain_stress
 from barloom.functions.time import MINUTE
 from barloom.operators.arrivals import advancing
 from barloom.operators.asof import asof_join
+from barloom.operators.bars import resample_many
+from barloom.operators.cleaning import MEASURES
 from barloom.operators.slices import number_rows, slice_span
 from barloom.queries import explore, features, feeds, prices, vegetation
 from barloom.sources.landing import Landing
@@ -108,6 +110,17 @@ def test_all_timeframes_share_one_shuffle(spark, small_data_dir, capsys):
     assert len(re.findall(r"\(\d+\) Exchange", plan)) == 2
 
 
+def test_more_minutes_are_resampled_by_more_tasks_and_not_by_larger_ones(spark, tmp_path):
+    noise = (F.rand(seed).alias(name) for seed, name in enumerate(MEASURES))
+    minute = F.timestamp_seconds(F.col("id") * 60).alias("ts")
+    path = str(tmp_path / "minutes")
+    spark.range(2_000_000).select(F.lit("A").alias("symbol"), minute, *noise).write.parquet(path)
+    bars = resample_many(spark.read.parquet(path), ["1h", "1d"]).where("timeframe = '1d'")
+    sizes = [row[1] for row in bars.groupBy(F.spark_partition_id()).sum("n_minutes").collect()]
+    assert sum(sizes) == 2_000_000
+    assert max(sizes) < 150_000
+
+
 def test_filters_do_not_repeat_the_json_parse(spark, small_data_dir, capsys):
     plan = plan_of(explore.feed_latency_quartiles(spark, small_data_dir), capsys)
     assert not re.search(r"Condition :.*from_json", plan)
