@@ -77,7 +77,9 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def union_by_priority(frames: Sequence[DataFrame], keys: Sequence[str] = SERIES_KEY) -> DataFrame:
+def union_by_priority(
+    frames: Sequence[DataFrame], keys: Sequence[str] = SERIES_KEY, choose: Chooser = first_per_key
+) -> DataFrame:
     """Combine overlapping frames into one row per key, taken from the first frame that has it."""
     ranked = [frame.withColumn("_priority", F.lit(rank)) for rank, frame in enumerate(frames)]
-    return first_per_key(union_all(ranked), keys, ["_priority"]).drop("_priority")
+    return choose(union_all(ranked), keys, ["_priority"]).drop("_priority")

@@ -16,7 +16,7 @@ from barloom.functions.values import (
     null_to_nan,
 )
 from barloom.operators.cleaning import PRICES, clean
-from barloom.operators.dedupe import SERIES_KEY, union_by_priority
+from barloom.operators.dedupe import SERIES_KEY, Chooser, first_per_key, union_by_priority
 from barloom.operators.ranks import exact_median
 from barloom.operators.slices import top_per_key
 from barloom.session import broadcast_if_small, counted
@@ -85,7 +85,9 @@ def largest_divergences(primary: DataFrame, secondary: DataFrame, n: int = 5) ->
     return top_per_key(overlap(primary, secondary), ["symbol"], order, n, "place")
 
 
-def splice(primary: DataFrame, secondary: DataFrame, offsets: DataFrame) -> DataFrame:
+def splice(
+    primary: DataFrame, secondary: DataFrame, offsets: DataFrame, choose: Chooser = first_per_key
+) -> DataFrame:
     """One cleaned price history per symbol, on the primary vendor's price level.
 
     The primary's bar wins wherever it has one, even an invalid one. Elsewhere the secondary's is
@@ -97,4 +99,4 @@ def splice(primary: DataFrame, secondary: DataFrame, offsets: DataFrame) -> Data
     shifted = secondary.join(
         broadcast_if_small(offsets.select("symbol", "median_offset")), "symbol", "left"
     ).withColumns({name: F.col(name) + offset for name in PRICES})
-    return clean(union_by_priority([primary.select(*kept), shifted.select(*kept)]))
+    return clean(union_by_priority([primary.select(*kept), shifted.select(*kept)], choose=choose))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from barloom.functions.time import DAY, MICROSECOND, MINUTE, Timeframe, instant, shift, utc
 from barloom.operators.cleaning import clean
 from barloom.operators.coverage import high_water_marks
-from barloom.operators.dedupe import first_arrival, union_all
+from barloom.operators.dedupe import first_arrival, first_per_key, union_all
 from barloom.operators.schema import no_rows
 from barloom.operators.spans import Spans
 from barloom.operators.splice import difference_counts, month_of, offsets_from_counts, splice
@@ -137,11 +137,13 @@ def backfill_datafeed(
     end_of_yesterday = Timeframe.D1.floor(clock) - MINUTE
     spans = _spans_to_load(_stored_marks(table, listed, clock), start, end_of_yesterday)
     needed = (shift("day", DAY) > F.col("_start")) & (F.col("day") < F.col("_end"))
-    sides = materialise(datafeed.decode_sides(spans.attach(listed).where(needed)))
+    # One row per file is far cheaper to keep than one per minute and side.
+    days = materialise(datafeed.unpack_days(spans.attach(listed).where(needed)))
+    sides = datafeed.sides_of(days)
     inserted, _ = in_parallel(
         lake.spark,
         lambda: store(lake, materialise(datafeed.mid_bars(spans.clip(sides))), table.spec),
-        lambda: report_unreadable(lake, table.spec.name, sides),
+        lambda: report_unreadable(lake, table.spec.name, days),
     )
     return inserted
 
@@ -243,7 +245,9 @@ def splice_vendors(lake: Lake, clock: datetime) -> DataFrame:
     # Bronze only grows, so a recount replaces every stored count of its month.
     counts.upsert(difference_counts(*within(months, *vendors)))
     offsets = save_offsets(lake, offsets_from_counts(*within(ever, counts)), clock)
-    inserted = silver.insert_new(splice(*within(new, *vendors), offsets))
+    is_first = not silver.exists()
+    choose = silver.first_per_key if is_first else first_per_key
+    inserted = silver.insert_new(splice(*within(new, *vendors), offsets, choose), laid_out=is_first)
     bookmark.advance()
     return inserted
 

@@ -70,12 +70,21 @@ def _read_records(content: bytes) -> dict[str, np.ndarray]:
     return {name: records[name].astype(np.float64) for name in _RECORD.names}
 
 
+def unpack_days(files: DataFrame) -> DataFrame:
+    """The rows of ``day_files`` with an array for each field, and whether they are ``readable``."""
+    columns = ", ".join(f"{name} array<double>" for name in _RECORD.names)
+    days = decode_files(files, _read_records, columns)
+    return days.withColumn("readable", F.col("second").isNotNull())
+
+
 def decode_sides(files: DataFrame) -> DataFrame:
     """One-sided candles from the rows of ``day_files``."""
-    columns = ", ".join(f"{name} array<double>" for name in _RECORD.names)
-    records = explode_records(
-        decode_files(files, _read_records, columns), F.arrays_zip(*_RECORD.names)
-    )
+    return sides_of(unpack_days(files))
+
+
+def sides_of(days: DataFrame) -> DataFrame:
+    """One-sided candles from the rows of ``unpack_days``."""
+    records = explode_records(days, F.arrays_zip(*_RECORD.names))
     record = F.col("record")
     return records.select(
         *ENVELOPE,

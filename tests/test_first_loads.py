@@ -66,3 +66,14 @@ def test_deliveries_are_deduplicated_and_laid_out_by_one_shuffle(spark, tmp_path
     for table in (catalog.BRONZE_EXCHANGE, catalog.SILVER_EXCHANGE):
         assert_rows(lake.read(table).groupBy("close").count(), [(1.0, N)])
     assert cost.records_shuffled == N + 150
+
+
+def test_a_first_splice_shuffles_the_quotes_once(spark, lake):
+    recent = minutes_back(spark, 3.0, at(10), n=100).withColumn("vendor", F.lit("broker"))
+    deep = minutes_back(spark, 1.0, at(10)).withColumn("vendor", F.lit("datafeed"))
+    prices.load_quote_bars(lake, recent.union(deep))
+    with cost_of(spark) as cost:
+        prices.splice_vendors(lake, at(11))
+    stored = lake.read(catalog.SILVER_SPLICED).groupBy("close").count()
+    assert_rows(stored, [(3.0, N)])
+    assert cost.records_shuffled < 1.2 * N
