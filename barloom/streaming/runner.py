@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from barloom.operators.schema import no_rows
 from barloom.session import in_parallel, temporary_results
 from barloom.storage import Lake
+from barloom.storage.folders import Folder
 
 FLUSH_INTERVAL = timedelta(seconds=60)
 
@@ -105,6 +106,7 @@ class _Stream:
         self._flushed: object = None
         self._switching = threading.RLock()
         self._takes_batches = False
+        self._processed: int | None = None
         self._idle = threading.Event()
         self._idle.set()
 
@@ -136,6 +138,7 @@ class _Stream:
             self._every, self._takes_batches = None, False
             self._idle.wait()
             if self.query is not None:
+                self._await_commit()
                 self.query.stop()
 
     def has_ended(self) -> bool:
@@ -145,8 +148,17 @@ class _Stream:
                 raise error
             return not self.query.isActive
 
+    def _await_commit(self) -> None:
+        """Let Spark note the last micro-batch as done, or it would run again on later overlays."""
+        lake = self.job.lake
+        while self._processed is not None and self.query.isActive:
+            commits = Folder(lake.spark, lake.stream_checkpoint(self.job.name)) / "commits"
+            if commits.has(str(self._processed)):
+                return
+            time.sleep(_WATCH_SECONDS)
+
     def _launch(self, **trigger: object) -> None:
-        self._takes_batches = True
+        self._takes_batches, self._processed = True, None
         writer = self.job.stream.writeStream.foreachBatch(self._run_batch).trigger(**trigger)
         self.query = writer.start(checkpointLocation=self.job.lake.stream_checkpoint(self.job.name))
 
@@ -162,6 +174,7 @@ class _Stream:
                 # A stateful stream runs in a copy of the session that has adaptive execution turned
                 # off. Appending the batch to an empty frame moves it back to the lake's session.
                 self.job.process(no_rows(spark, batch.schema).union(batch), batch_id)
+            self._processed = batch_id
         finally:
             self._idle.set()
 
