@@ -55,7 +55,16 @@ def merge_parts(parts: DataFrame, before: Column) -> DataFrame:
     """
     is_recent = F.col("arrival.received_at") >= before
     arrival = F.when(is_recent, F.col("arrival")).otherwise(moment(instant(None)))
-    return parts.groupBy(*SERIES_KEY, arrival.alias("arrival")).agg(
+    return _one_part_per_arrival(parts.withColumn("arrival", arrival))
+
+
+def resample_parts(parts: DataFrame, timeframe: Timeframe) -> DataFrame:
+    """The ``bar_parts`` of a timeframe, from those of a shorter one that divides it."""
+    return _one_part_per_arrival(parts.withColumn("ts", timeframe.start("ts")))
+
+
+def _one_part_per_arrival(parts: DataFrame) -> DataFrame:
+    return parts.groupBy(*SERIES_KEY, "arrival").agg(
         *bar_values(parts.columns, first="first_ts", last="last_ts"),
         F.min("first_ts").alias("first_ts"),
         F.max("last_ts").alias("last_ts"),

@@ -7,10 +7,13 @@ a busy symbol's minutes are combined in many tasks and never meet in one.
 A symbol that is in the state is *warm*: its bars close without reading silver or gold, and no table
 holds anything beyond its last candle, so its rows are appended without a look at the stored ones.
 Any other symbol is *cold*. It is seeded from the tables, once, and is warm from then on.
+Alike strategies that have no state, as on a first start, read and resample that history together.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +26,7 @@ from barloom.operators.slices import latest_per_key
 from barloom.operators.spans import Spans
 from barloom.plans.gold import Strategy, stored_tail
 from barloom.plans.settings import signature
+from barloom.plans.shared import Result, SharedBars
 from barloom.session import MAX_BROADCAST_BYTES, counted, gathered, is_few, part_of, size_in_bytes
 from barloom.storage import Lake, TableSpec, catalog
 from barloom.streaming.emit import IS_NEWS, publish_news
@@ -48,18 +52,23 @@ class BarStep:
     """One strategy's share of a micro-batch. Make it before the minutes are stored."""
 
     def __init__(
-        self, lake: Lake, strategy: Strategy, state: KeptState, accepted: DataFrame, batch_id: int
+        self,
+        lake: Lake,
+        strategy: Strategy,
+        state: KeptState,
+        accepted: DataFrame,
+        batch_id: int,
+        shared: SharedBars,
     ):
-        self._lake, self._strategy = lake, strategy
+        self._lake, self._strategy, self._shared = lake, strategy, shared
         self._state, self._batch_id = state, batch_id
         self._accepted = strategy.select(accepted)
         self._kept = state.load(batch_id)
         self._filled = [one for one in (*_MINUTE_TABLES, strategy.gold) if lake.table(one).exists()]
 
         progress = self._measure_progress()
-        self._progress, found = gathered(
-            progress, cold="count_if(NOT is_warm)", size=size_in_bytes(progress)
-        )
+        totals = {"cold": "count_if(NOT is_warm)", "size": size_in_bytes(progress)}
+        self._progress, found = self._once("progress", lambda: gathered(progress, **totals))
         self._has_cold = found["cold"] > 0
         self._fits_broadcast = found["size"] <= MAX_BROADCAST_BYTES
         self._is_small = not self._has_cold and self._kept is not None and is_few(self._kept)
@@ -74,12 +83,22 @@ class BarStep:
         if self._kept is None and not self._has_cold:
             return
         self._is_small &= is_few(minutes)
-        bars, found = gathered(self._bars(minutes, warm_start), closed=f"count_if(NOT {_IS_OPEN})")
+        bars, found = self._once(
+            "bars",
+            lambda: gathered(self._bars(minutes, warm_start), closed=f"count_if(NOT {_IS_OPEN})"),
+            reads_gold=warm_start,
+        )
         tails = self._tails(bars)
         if found["closed"]:
             tails.append(self._close(bars, tails))
         self._state.save(self._next_state(bars, tails), self._batch_id)
 
+    def _once(self, step: str, build: Callable[[], Result], *, reads_gold: bool = False) -> Result:
+        """Share a step with alike strategies, unless it depends on this one's state or gold."""
+        if self._kept is not None or reads_gold:
+            return build()
+        return self._shared.once(self._strategy, step, build)
+
     def _measure_progress(self) -> DataFrame:
         """Per symbol: the bar that was open (``start``), the open one (``end``), and more."""
         timeframe = self._strategy.timeframe

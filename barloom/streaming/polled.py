@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from barloom.functions.time import MINUTE, floor_time, shift
 from barloom.plans.gold import Strategy
 from barloom.plans.ingest import load_in_layers
+from barloom.plans.shared import SharedBars
 from barloom.session import counted, in_parallel
 from barloom.storage import Lake, catalog
 from barloom.streaming.deploy import deploy, job_name
@@ -49,7 +50,8 @@ def polled_strategies(
     def process(batch: DataFrame, batch_id: int) -> None:
         decoded, marks, _ = split_marks(batch)
         kept = decoded.where(ended | ~F.col("readable"))
-        steps = [PollStep(lake, strategy, state, batch_id) for strategy, state in states]
+        shared = SharedBars(lake, strategies)
+        steps = [PollStep(lake, strategy, state, batch_id, shared) for strategy, state in states]
         (pages, _), (_, inserted) = in_parallel(
             lake.spark,
             lambda: counted(_pages(decoded.where(ended), marks)),

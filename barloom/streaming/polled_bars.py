@@ -6,14 +6,17 @@ later page may still ask for, and its last built bars with their features' input
 A symbol is *warm* if it is in the state and its pages come after that time. Its bars are then made
 of those parts and of the minutes that the micro-batch has just inserted, and are appended without a
 look at gold. Any other symbol is *cold*: it is served from the tables, which also seed its state.
+Strategies that have no state, as on a first start, read and resample that history together.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.time import instant
+from barloom.functions.time import Timeframe, instant
 from barloom.operators.dedupe import SERIES_KEY, union_all
 from barloom.operators.requests import (
     bar_parts,
@@ -21,11 +24,13 @@ from barloom.operators.requests import (
     last_bar_requests,
     merge_parts,
     moment,
+    resample_parts,
 )
 from barloom.operators.slices import latest_per_key
 from barloom.operators.spans import Spans
 from barloom.plans.gold import Strategy, stamp_bars, stored_tail
 from barloom.plans.settings import signature
+from barloom.plans.shared import Result, SharedBars
 from barloom.session import counted, gathered, part_of
 from barloom.storage import Lake
 from barloom.streaming.emit import IS_NEWS, publish_news
@@ -46,8 +51,10 @@ def poll_state(lake: Lake, strategy: Strategy) -> KeptState:
 class PollStep:
     """One strategy's share of a micro-batch of polls. Make it before the minutes are stored."""
 
-    def __init__(self, lake: Lake, strategy: Strategy, state: KeptState, batch_id: int):
-        self._lake, self._strategy = lake, strategy
+    def __init__(
+        self, lake: Lake, strategy: Strategy, state: KeptState, batch_id: int, shared: SharedBars
+    ):
+        self._lake, self._strategy, self._shared = lake, strategy, shared
         self._state, self._batch_id = state, batch_id
         self._gold = lake.table(strategy.gold)
         self._kept = state.load(batch_id)
@@ -56,19 +63,31 @@ class PollStep:
 
     def finish(self, pages: DataFrame, inserted: DataFrame) -> None:
         """Build what the ``pages`` ask for, once silver has taken the ``inserted`` minutes."""
-        pages = self._strategy.select(pages)
-        progress, found = gathered(self._progress(pages), cold="count_if(NOT is_warm)")
+        pages, inserted = map(self._strategy.select, (pages, inserted))
+        totals = {"cold": "count_if(NOT is_warm)", "running": "count(start)"}
+        progress, found = self._once("progress", lambda: gathered(self._progress(pages), **totals))
         if found["cold"]:
-            self._cold = Spans(progress.where("NOT is_warm").withColumn("end", instant(None)))
+            cold = progress.where("NOT is_warm").withColumn("end", instant(None))
+            self._cold = self._once("cold", lambda: Spans(cold))
         elif self._kept is None:
             return
-        parts, _ = counted(self._parts(self._strategy.select(inserted)))
-        bars, n_bars = counted(self._due_bars(pages, Spans(progress), parts))
+        parts = self._gather_parts(inserted, all_start_up=found["running"] == 0)
+        bars, n_bars = self._once(
+            "bars",
+            lambda: counted(self._due_bars(pages, Spans(progress), parts)),
+            reads_gold=self._gold.exists(),
+        )
         tails = self._known(_BAR)
         if n_bars:
             tails = [*tails, self._without_cold(self._emit(bars, tails))]
         self._state.save(self._next_state(progress, parts, tails), self._batch_id)
 
+    def _once(self, step: str, build: Callable[[], Result], *, reads_gold: bool = False) -> Result:
+        """Share a step with alike strategies, unless it depends on this one's state or gold."""
+        if self._kept is not None or reads_gold:
+            return build()
+        return self._shared.once(self._strategy, step, build)
+
     def _without_cold(self, rows: DataFrame) -> DataFrame:
         return rows.join(self._cold.rows, "symbol", "left_anti") if self._cold else rows
 
@@ -99,9 +118,25 @@ class PollStep:
             .drop(_POLLED_AT)
         )
 
-    def _parts(self, inserted: DataFrame) -> DataFrame:
-        """The parts of all bars that these pages, or later ones, may ask for."""
+    def _gather_parts(self, inserted: DataFrame, *, all_start_up: bool) -> DataFrame:
+        """The ``_parts``, materialised.
+
+        If all symbols start up, every timeframe takes their whole history. Only the finest then
+        reads the minutes, and the others are made of its parts.
+        """
         timeframe = self._strategy.timeframe
+        if self._kept is not None or not all_start_up:
+            return self._once("parts", lambda: counted(self._parts(inserted, timeframe)))[0]
+        finest = self._shared.finest(self._strategy)
+        parts, _ = self._shared.once(
+            finest, "parts", lambda: counted(self._parts(inserted, finest.timeframe))
+        )
+        if finest.timeframe is timeframe:
+            return parts
+        return self._once("parts", lambda: counted(resample_parts(parts, timeframe)))[0]
+
+    def _parts(self, inserted: DataFrame, timeframe: Timeframe) -> DataFrame:
+        """The parts of all bars that these pages, or later ones, may ask for."""
         new = bar_parts(self._without_cold(inserted), timeframe)
         parts = [new, *(kept.select(*new.columns) for kept in self._known(_PART))]
         if self._cold:

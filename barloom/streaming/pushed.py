@@ -17,6 +17,7 @@ from barloom.operators.spans import Span, Spans
 from barloom.plans.gold import Strategy
 from barloom.plans.ingest import report_unreadable, store, store_in_bulk, store_new
 from barloom.plans.prices import catch_up_exchange
+from barloom.plans.shared import SharedBars
 from barloom.session import broadcast_if_small, counted, gathered, in_parallel
 from barloom.sources.payloads import usable
 from barloom.storage import Lake, Table, catalog
@@ -81,7 +82,8 @@ def pushed_strategies(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         accepted = _accept(batch, caught_up is None, caught_up)
-        begin = partial(BarStep, lake, accepted=accepted.candles, batch_id=batch_id)
+        shared = SharedBars(lake, strategies)
+        begin = partial(BarStep, lake, accepted=accepted.candles, batch_id=batch_id, shared=shared)
         steps = in_parallel(lake.spark, *(partial(begin, *each) for each in kept))
         are_new = any(step.vouches_for_minutes for step in steps)
         minutes = _store_minutes(lake, accepted, history, are_new=are_new)
