@@ -12,7 +12,7 @@ from barloom.operators.bars import in_closed_bars, samples_to_bars
 from barloom.operators.spans import Spans
 from barloom.plans.ingest import load_payloads, store_silver
 from barloom.plans.updates import BarBookmark
-from barloom.session import in_parallel
+from barloom.session import in_parallel, materialise
 from barloom.sources import crops, gas, macro, weather
 from barloom.sources.query_results import SavedQuery, decode_rows
 from barloom.storage import Lake, catalog
@@ -86,11 +86,16 @@ def roll_up_gas(lake: Lake, clock: datetime) -> None:
     source, silver = catalog.BRONZE_GAS_SNAPSHOTS, catalog.SILVER_GAS
     if not lake.table(source).exists():
         return
+
+    def store_hours(samples: DataFrame) -> None:
+        # An insert reads its rows twice, and the hours are far fewer than their samples.
+        store_silver(lake, materialise(gas_hours(samples, clock)), silver)
+
     bookmark = BarBookmark(lake, silver.folder, source, timeframe=Timeframe.H1, clock=clock)
     if not lake.table(silver).exists() or (stale := bookmark.stale_bars()) is None:
-        store_silver(lake, gas_hours(lake.read(source), clock), silver)
+        store_hours(lake.read(source))
     elif spans := Spans(stale):
-        store_silver(lake, gas_hours(lake.table(source).between(spans), clock), silver)
+        store_hours(lake.table(source).between(spans))
     bookmark.advance()
 
 

@@ -22,6 +22,7 @@ from barloom.storage.files import TableFiles
 from tests.builders import (
     CANDLE,
     MINUTES,
+    NAN,
     at,
     broker_entry,
     data_files,
@@ -291,3 +292,27 @@ def test_fee_hours_are_rolled_up_when_they_close_or_come_late(spark, lake):
     assert roll_up([150], 160) == [(70, 70)]
     assert roll_up([], 180) == [(70, 70), (130, 150)]
     assert roll_up([10, 80], 181) == [(10, 10), (70, 70), (130, 150)]
+
+
+def test_a_roll_up_reads_each_fee_sample_once(spark, lake):
+    store(lake, [("MAIN", at(), *[7.0] * 4)], catalog.SILVER_GAS, CANDLE)
+    for network in ("MAIN", "LATE"):
+        samples = [(network, at(minute), 1.0 + minute) for minute in range(1_200)]
+        rows = frame(spark, "symbol string, ts timestamp, price double", samples)
+        lake.table(catalog.BRONZE_GAS_SNAPSHOTS).insert_new(rows)
+        with cost_of(spark) as cost:
+            feeds.roll_up_gas(lake, at(days=1))
+        assert len(samples) <= cost.records_read < 1.1 * len(samples)
+    assert lake.read(catalog.SILVER_GAS).count() == 40
+
+
+def test_a_roll_up_copes_with_no_closed_hour_and_with_missing_prices(spark, lake):
+    samples = [("MAIN", at(5), 3.0), ("MAIN", at(65), None), ("MAIN", at(70), 4.0)]
+    rows = frame(spark, "symbol string, ts timestamp, price double", samples)
+    lake.table(catalog.BRONZE_GAS_SNAPSHOTS).insert_new(rows)
+    feeds.roll_up_gas(lake, at(30))
+    assert lake.read(catalog.SILVER_GAS).isEmpty()
+    store(lake, [("MAIN", at(), *[7.0] * 4)], catalog.SILVER_GAS, CANDLE)
+    feeds.roll_up_gas(lake, at(120))
+    hours = lake.read(catalog.SILVER_GAS).select("ts", "open", "close")
+    assert_rows(hours, [(at(), 7.0, 7.0), (at(60), NAN, 4.0)])
