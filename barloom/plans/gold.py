refresh_whole_lake: resample the quotes once for their three gold tables

Symptom: A refresh that builds gold in full scanned the whole spliced quote history once for each of three strategies.
Evidence: The plans scan silver/spliced three times; fx and macro_overlay build the same hourly bars, and crop_stress builds days from the same minutes.
Fix: The rebuilds of one refresh share the hourly bars, which the overlay kept anyway, and days are made of those. Exchange timeframes keep a scan each, so that volumes stay the same to the last digit.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2500 -> 2565 s, shuffle 3.39 -> 3.38 GB, spill 0.00 -> 0.00 GB, read 3.78 -> 3.45 GB, longest task 15 -> 19 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 7695 -> 5726 s, shuffle 20.37 -> 20.26 GB, spill 0.00 -> 0.00 GB, read 22.17 -> 20.37 GB, longest task 68 -> 55 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 2829 -> 2636 s, shuffle 3.25 -> 3.23 GB, spill 0.00 -> 0.00 GB, read 3.71 -> 3.39 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -16,6 +16,7 @@ from barloom.operators.bars import closed_bars, resample
 from barloom.operators.dedupe import SERIES_KEY, union_all
 from barloom.operators.explore import select_series
 from barloom.operators.spans import Spans
+from barloom.plans.shared import BarBuilder, bar_builder
 from barloom.session import broadcast_if_small, counted, is_few, materialise
 from barloom.storage import Lake, Table, TableSpec, catalog
 
@@ -96,10 +97,12 @@ def stamp_bars(bars: DataFrame, timeframe: Timeframe, built_at: Column, live: Co
     )
 
 
-def gold_bars(minutes: DataFrame, strategy: Strategy, clock: datetime) -> DataFrame:
+def gold_bars(
+    minutes: DataFrame, strategy: Strategy, clock: datetime, build: BarBuilder = closed_bars
+) -> DataFrame:
     """A strategy's bars over whole histories: closed bars, transform, features, audit columns."""
     timeframe = strategy.timeframe
-    bars = closed_bars(strategy.select(minutes), timeframe, clock)
+    bars = build(strategy.select(minutes), timeframe, clock)
     return stamp_bars(strategy.enrich(bars), timeframe, instant(clock), live=F.lit(False))
 
 
@@ -107,7 +110,8 @@ def rebuild_gold(lake: Lake, strategy: Strategy, clock: datetime) -> Table:
     """Rebuild a gold table from all of its silver source, replacing the bars that have changed."""
     source, table = lake.table(strategy.source), lake.table(strategy.gold)
     if source.exists():
-        bars = gold_bars(source.scan(strategy.symbols), strategy, clock)
+        build = bar_builder(lake, strategy)
+        bars = gold_bars(source.scan(strategy.symbols), strategy, clock, build)
         table.upsert(bars, ignoring=["ingested_at"])
     return table
 

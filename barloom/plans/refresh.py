@@ -18,6 +18,7 @@ from barloom.operators.dedupe import union_all
 from barloom.plans import feeds, prices, strategies
 from barloom.plans.ingest import load_payloads
 from barloom.plans.intake import END_OF_TIME, Intake
+from barloom.plans.shared import rebuilding_together
 from barloom.plans.updates import update_gold
 from barloom.session import in_parallel
 from barloom.sources import crops, macro
@@ -89,7 +90,8 @@ def refresh_gold(lake: Lake, clock: datetime, *, rebuild: bool = False) -> dict[
     """Run ``update_gold`` for the five feature strategies; return the gold table of each job."""
     wanted = strategies.feature_strategies(lake)
     updates = (partial(update_gold, lake, strategy, clock, rebuild=rebuild) for strategy in wanted)
-    in_parallel(lake.spark, *updates)
+    with rebuilding_together(lake, wanted):
+        in_parallel(lake.spark, *updates)
     return {f"gold_{strategy.name}": strategy.gold for strategy in wanted}
 
 

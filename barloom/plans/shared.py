@@ -2,16 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Hashable, Sequence
+from collections.abc import Callable, Hashable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
+from datetime import datetime
 from threading import Lock
 from typing import TYPE_CHECKING, Any, TypeVar
 
+from pyspark.sql import DataFrame
+
+from barloom.functions.time import Timeframe
+from barloom.operators.bars import closed_bars
+from barloom.session import materialise
 from barloom.storage import Lake
 
 if TYPE_CHECKING:
     from barloom.plans.gold import Strategy
 
 Result = TypeVar("Result")
+# ``closed_bars``, or a function that gives the same bars and shares the work.
+BarBuilder = Callable[[DataFrame, Timeframe, datetime], DataFrame]
+
+# What the rebuilds inside the innermost ``rebuilding_together`` share.
+_together: ContextVar[SharedBars | None] = ContextVar("together", default=None)
 
 
 def _minutes_of(strategy: Strategy) -> Hashable:
@@ -53,3 +66,36 @@ class SharedBars:
             and not strategy.timeframe.length % other.timeframe.length
         ]
         return min([strategy, *dividing], key=lambda one: one.timeframe.length)
+
+    def has_company(self, strategy: Strategy) -> bool:
+        """Whether the ``finest`` bars of this strategy serve another one too."""
+        readers = [one for one in self._strategies if _minutes_of(one) == _minutes_of(strategy)]
+        timeframes = [self.finest(one).timeframe for one in readers]
+        return timeframes.count(self.finest(strategy).timeframe) > 1
+
+
+@contextmanager
+def rebuilding_together(lake: Lake, strategies: Sequence[Strategy]) -> Iterator[None]:
+    """Let those of the strategies that are rebuilt inside the block share their bars."""
+    outer = _together.set(SharedBars(lake, strategies))
+    try:
+        yield
+    finally:
+        _together.reset(outer)
+
+
+def bar_builder(lake: Lake, strategy: Strategy) -> BarBuilder:
+    """What makes the bars of a full rebuild. Ask for it before the source is scanned."""
+    shared = _together.get()
+    if shared is None or not shared.has_company(strategy):
+        return closed_bars
+    finest, source = shared.finest(strategy), lake.table(strategy.source)
+    # Bars that were built before a write to the source must not serve a rebuild after it.
+    writes = source.changes.finished(source.write_count())
+
+    def build(minutes: DataFrame, timeframe: Timeframe, clock: datetime) -> DataFrame:
+        shortest = closed_bars(minutes, finest.timeframe, clock)
+        bars = shared.once(finest, (clock, writes), lambda: materialise(shortest))
+        return bars if timeframe is finest.timeframe else closed_bars(bars, timeframe, clock)
+
+    return build

@@ -6,13 +6,17 @@ from dataclasses import replace
 import pytest
 
 from barloom.features import Sma
-from barloom.plans.gold import Strategy, rebuild_gold
+from barloom.plans.gold import Strategy, gold_bars, rebuild_gold
 from barloom.plans.ingest import store_silver
+from barloom.plans.refresh import refresh_gold
+from barloom.plans.shared import rebuilding_together
+from barloom.plans.strategies import feature_strategies
 from barloom.sources.landing import Landing
 from barloom.storage import Lake, Table, catalog
 from barloom.streaming.jobs import live_strategies
 from tests.builders import MINUTES, NAN, at, broker_entry, delivered, frame, land, push_body
 from tests.compare import assert_rows, tuples
+from tests.costs import cost_of
 
 EXCHANGE, SPLICED = catalog.SILVER_EXCHANGE, catalog.SILVER_SPLICED
 
@@ -109,3 +113,42 @@ def test_polled_strategies_of_all_timeframes_read_history_once(spark, tmp_path,
     assert silver_reads == ["spliced"] * 2
     for strategy in wanted:
         assert_same_gold(together, started(strategy.name, strategy), strategy)
+
+
+def assert_equals_its_own_build(lake, strategy, clock):
+    expected = gold_bars(lake.read(strategy.source), strategy, clock)
+    assert_rows(lake.read(strategy.gold).select(*expected.columns), tuples(expected), tolerance=0)
+
+
+def test_a_refresh_reads_the_quotes_once_for_its_hourly_and_daily_tables(spark, lake):
+    minutes = odd_minutes("A", range(3_000)) + odd_minutes(None, [0, 11, 1_500])
+    store_silver(lake, frame(spark, MINUTES, minutes), SPLICED)
+    with cost_of(spark) as cost:
+        refresh_gold(lake, at(2_990))
+    assert cost.records_read <= len(minutes)
+    for strategy in feature_strategies(lake):
+        if strategy.source == SPLICED:
+            assert_equals_its_own_build(lake, strategy, at(2_990))
+        else:
+            assert not lake.table(strategy.gold).exists()
+
+
+@pytest.mark.parametrize("source", [EXCHANGE, SPLICED], ids=["with volume", "without"])
+def test_shared_rebuilds_are_exact_for_any_timeframes(spark, lake, source):
+    store_silver(lake, frame(spark, MINUTES, odd_minutes("A", range(600))), source)
+    wanted = [*strategies_on(source, "3m", "15m"), Strategy("uneven", source, "5m")]
+    with rebuilding_together(lake, wanted):
+        for strategy in wanted:
+            rebuild_gold(lake, strategy, at(598))
+            assert_equals_its_own_build(lake, strategy, at(598))
+
+
+def test_shared_bars_serve_no_rebuild_after_a_write_or_at_another_clock(spark, lake):
+    longer, plain, averaged = wanted = strategies_on(SPLICED, "5m", "15m")
+    store_silver(lake, frame(spark, MINUTES, odd_minutes("A", range(60))), SPLICED)
+    with rebuilding_together(lake, wanted):
+        rebuild_gold(lake, plain, at(30))
+        store_silver(lake, frame(spark, MINUTES, odd_minutes("B", range(60))), SPLICED)
+        for strategy, clock in ((averaged, at(30)), (longer, at(60))):
+            rebuild_gold(lake, strategy, clock)
+            assert_equals_its_own_build(lake, strategy, clock)
